@@ -1,0 +1,22 @@
+"""Keeping a fitted correction, so that it can be applied in later runs."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from swellframe.operators.calibration import Correction
+from swellframe.sources.versioned import VersionedTable
+
+
+def save_correction(correction: Correction, folder: str) -> None:
+    """Store a correction as the newest version in ``folder``."""
+    table = VersionedTable(correction.offsets.sparkSession, folder)
+    table.replace(correction.offsets, intercept=correction.intercept, slope=correction.slope)
+
+
+def load_correction(spark: SparkSession, folder: str) -> Correction:
+    """The newest correction in ``folder``."""
+    table = VersionedTable(spark, folder)
+    if not table.version.number:
+        raise FileNotFoundError(f"No correction is stored in {folder}")
+    return Correction(table.version.notes["intercept"], table.version.notes["slope"], table.read())
