@@ -1,7 +1,7 @@
 """What the jobs in `analysis` return, in DuckDB's SQL."""
 
 from swellframe.jobs.interpolation_sql import IN_SPACE_AND_TIME
-from swellframe.jobs.shared_sql import CORRECTED_READINGS, interpolated, known_columns
+from swellframe.jobs.shared_sql import CORRECTED_READINGS, interpolated, known, known_columns
 
 _NUMBERED_CELLS = f"""
     SELECT time_utc, latitude, longitude, {known_columns("hs")}, dense_rank() OVER (ORDER BY time_utc) AS t,
@@ -24,13 +24,15 @@ FILL_COASTAL_GAPS = f"""
 WITH pass0 AS (SELECT *, CASE WHEN hs IS NOT NULL THEN 0 END AS fill_round FROM ({_NUMBERED_CELLS})), {_FILL_PASSES}
 SELECT time_utc, latitude, longitude, hs, fill_round FROM pass5"""
 
-_READINGS = f"SELECT station_id, time_utc, longitude, latitude, hs AS seen FROM {CORRECTED_READINGS} WHERE NOT isnan(hs)"
+_READINGS = f"""
+    SELECT station_id, time_utc, longitude, latitude, hs AS seen
+    FROM {CORRECTED_READINGS} WHERE {known("hs")} IS NOT NULL"""
 MODEL_VERSUS_OBSERVATIONS = f"""
 SELECT station_id, count(*) AS n_pairs, avg(seen) AS obs_mean, avg(hs) AS model_mean, sqrt(avg((hs - seen) ** 2)) AS rmse
 FROM {interpolated(_READINGS, "wave_grid", IN_SPACE_AND_TIME, [], ["hs"])} WHERE hs IS NOT NULL GROUP BY ALL"""
 
-FORECAST_ERROR_BY_LEAD = """
+FORECAST_ERROR_BY_LEAD = f"""
 SELECT floor(epoch(time_utc - issued) / 60)::BIGINT AS lead_minutes, count(DISTINCT issued) AS n_cycles,
     count(*) AS n_pairs, avg(f.hs - w.hs) AS bias, sqrt(avg((f.hs - w.hs) ** 2)) AS rmse
 FROM (SELECT DISTINCT * FROM forecast_grid) f JOIN wave_grid w USING (time_utc, latitude, longitude)
-WHERE NOT isnan(f.hs) AND NOT isnan(w.hs) GROUP BY ALL"""
+WHERE {known("f.hs - w.hs")} IS NOT NULL GROUP BY ALL"""

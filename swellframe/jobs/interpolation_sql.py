@@ -6,6 +6,7 @@ from swellframe.jobs.shared_sql import (
     HAS_POSITION,
     geometries,
     interpolated,
+    known,
     known_columns,
     nearest_on_axis,
 )
@@ -55,7 +56,7 @@ FROM {interpolated(_FEATURE_POINTS, "wave_grid", IN_SPACE_AND_TIME, [], ["hs"])}
 
 _READING_TIMES = _listed_times("2024-02-29 12:00:00", "2024-02-15", "2024-02-21 07:45:00", "2024-02-15", "2024-03-20")
 OBSERVATIONS_AT_TIMES = f"""
-WITH heights AS (SELECT station_id, time_utc, hs FROM {CORRECTED_READINGS} WHERE NOT isnan(hs)),
+WITH heights AS (SELECT station_id, time_utc, hs FROM {CORRECTED_READINGS} WHERE {known("hs")} IS NOT NULL),
     asked AS (FROM (SELECT DISTINCT station_id FROM heights), {_READING_TIMES})
 SELECT t.*, CASE WHEN a.time_utc = b.time_utc THEN a.hs
     ELSE a.hs + (b.hs - a.hs) * epoch(t.time_utc - a.time_utc) / epoch(b.time_utc - a.time_utc) END AS hs

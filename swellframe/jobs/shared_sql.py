@@ -16,8 +16,8 @@ CORRECTED_READINGS = """(
 
 
 def known(value: str) -> str:
-    """A value with null for NaN."""
-    return f"(CASE WHEN NOT isnan({value}) THEN {value} END)"
+    """A value with null for NaN. DuckDB 2.0 may answer ``isnan`` from Parquet statistics, which leave NaN out."""
+    return f"(CASE WHEN ({value})::VARCHAR NOT LIKE '%nan' THEN {value} END)"
 
 
 def known_columns(*names: str) -> str:

@@ -31,7 +31,7 @@ SELECT station_id, time_bucket(INTERVAL 6 HOUR, time_utc) AS bucket_start,
 FROM observations WHERE time_utc IS NOT NULL GROUP BY ALL"""
 
 _AROUND_TICKS = f"""
-WITH heights AS (SELECT station_id, time_utc, hs FROM {CORRECTED_READINGS} WHERE NOT isnan(hs)),
+WITH heights AS (SELECT station_id, time_utc, hs FROM {CORRECTED_READINGS} WHERE {known("hs")} IS NOT NULL),
     ticks AS (SELECT DISTINCT station_id, time_bucket(INTERVAL 6 HOUR, time_utc) AS tick FROM heights),
     around AS (
         SELECT t.*, a.time_utc AS t0, a.hs AS hs0, b.time_utc AS t1, b.hs AS hs1

@@ -67,7 +67,7 @@ def final_readings(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The readings left at the end of the log, each with its ``ordinal`` and the ``request_id`` that wrote it."""
     accepted = outcomes.where(f"verdict = '{ACCEPTED}'")
     restarts = grouped(accepted.where("verb != 'append'"), ["datasource_id"], {"_restart": "max(request_id)"})
-    lasting = join_summary(accepted, restarts, ["datasource_id"], "inner").where("request_id >= _restart")
+    lasting = join_summary(accepted, restarts, ["datasource_id"]).where("request_id >= _restart AND verb != 'delete'")
     placed = lasting.join(requests.select("request_id", "payload"), "request_id").selectExpr(
         "*", "posexplode(payload) AS (_n, _reading)"
     )

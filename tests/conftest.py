@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from swellframe import Store, build_session, limits
+from tests.odd_tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,11 +28,22 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
-    """The folder of tables for the jobs; TEST_TABLES picks another of those under TEST_DATA_DIR."""
+def given_tables() -> str:
+    """A folder of realistic tables; TEST_TABLES picks another of those under TEST_DATA_DIR."""
     return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_TABLES", "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def awkward_tables(spark, tmp_path_factory) -> str:
+    """A folder of small tables with every kind of odd row."""
+    return write_tables(tmp_path_factory.mktemp("tables"), odd_tables())
+
+
+@pytest.fixture(params=["given_tables", "awkward_tables"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"), clock=lambda: dt.datetime(2024, 3, 1))

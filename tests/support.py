@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections.abc import Iterable
 from functools import cache
@@ -16,6 +17,11 @@ from swellframe.jobs.tables import SCHEMAS
 NAN = math.nan
 
 
+def hours(number: float) -> dt.datetime:
+    """A time that many hours into the span of the test tables."""
+    return dt.datetime(2024, 2, 10) + dt.timedelta(hours=number)
+
+
 @cache
 def database(data_dir: str) -> Any:
     """An in-process DuckDB with each table as a view."""
@@ -37,7 +43,7 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple],
     """The same rows in any order. Null and NaN are different values."""
     got = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_order)
     wanted = sorted(map(tuple, expected), key=_order)
-    assert len(got) == len(wanted)
+    assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
     different = [(left, right) for left, right in zip(got, wanted) if not _same(left, right, tolerance)]
     assert not different, f"{len(different)} of {len(got)} rows differ, such as {different[0]}"
 

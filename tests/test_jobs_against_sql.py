@@ -43,6 +43,6 @@ def test_job_matches_its_sql(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", WITH_A_LARGE_WAY)
-def test_job_matches_its_sql_beyond_the_limits(spark, data_dir, tiny_limits, name):
+def test_job_matches_its_sql_beyond_the_limits(spark, awkward_tables, tiny_limits, name):
     job, sql = STATED[name]
-    assert_matches_sql(job(spark, data_dir), sql, data_dir)
+    assert_matches_sql(job(spark, awkward_tables), sql, awkward_tables)
