@@ -50,7 +50,9 @@ def inferred_extents(requests: DataFrame, codes: Sequence[int] = REQUEST_CRS_COD
     """
     writes = requests.where(f"verb = 'write' AND (crs IS NULL OR {one_of('crs', codes)})")
     sides = {f"_{side}": f"array_{side[1:]}(filter(payload.{side[0]}, _v -> NOT isnan(_v)))" for side in Box._fields}
-    is_origin = let("_g.geom_type = 'Point' AND _g.rings[0][0].x = 0 AND _g.rings[0][0].y = 0", _g=parse_geometry("geom"))
+    is_origin = let(
+        "_g.geom_type = 'Point' AND _g.rings[0][0].x = 0 AND _g.rings[0][0].y = 0", _g=parse_geometry("geom")
+    )
     box = let(f"IF(_xmin IS NULL OR _ymin IS NULL, NULL, {box_rings(*sides)})", **sides)
     footprint = let(_in_wgs84("_corners", codes), _corners=f"IF(geom IS NULL OR {is_origin}, {box}, NULL)")
     times = {
@@ -75,7 +77,9 @@ def check_registrations(requests: DataFrame, codes: Sequence[int] = REQUEST_CRS_
     )
     kept = [name for name in requests.columns if name not in ("payload", "geom")]
     converted = {"reason": reason, "geom": to_geojson("geom_type", "_footprint")} | bounds("_footprint")
-    return parsed.selectExpr("*", computed_once(_footprint=_in_wgs84("rings", codes))).selectExpr(*kept, *named(converted))
+    return (
+        parsed.selectExpr("*", computed_once(_footprint=_in_wgs84("rings", codes))).selectExpr(*kept, *named(converted))
+    )
 
 
 def merge_registrations(catalog: DataFrame, accepted: DataFrame) -> DataFrame:

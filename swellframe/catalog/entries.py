@@ -17,6 +17,7 @@ from swellframe.model import datasource as model
 from swellframe.model.datasource import Datasource
 from swellframe.model.times import CATALOG_PERIOD
 from swellframe.operators.columns import named
+from swellframe.operators.joins import spread
 from swellframe.operators.spatial import with_geometry
 
 # The columns of the catalog table. geom, info, dataschema and coordinates hold JSON text.
@@ -40,6 +41,7 @@ CATALOG_COLUMNS = {
 }
 _PROPERTY_OF_COLUMN = {"datasource_id": "id", "dataschema": "schema"}
 _JSON_COLUMNS = ("info", "dataschema", "coordinates")
+_EMPTY_OBJECT = r"\s*\{\s*\}\s*"
 
 VALID_ID = matches("datasource_id", model.ID_PATTERN)
 NAME_FITS = f"(name IS NULL OR length(name) <= {model.MAX_NAME_LENGTH})"
@@ -63,7 +65,9 @@ def look_up(catalog: DataFrame, datasource_id: str) -> Row:
 def entry_of_row(row: Row) -> Datasource:
     """A row of the catalog table as a checked entry."""
     try:
-        values = {name: json.loads(row[name] or "null") if name in _JSON_COLUMNS else row[name] for name in CATALOG_COLUMNS}
+        values = {
+            name: json.loads(row[name] or "null") if name in _JSON_COLUMNS else row[name] for name in CATALOG_COLUMNS
+        }
     except ValueError as error:
         raise DatasourceError(f"Datasource {row['datasource_id']!r} holds unreadable JSON: {error}") from error
     return Datasource(**{_PROPERTY_OF_COLUMN.get(name, name): value for name, value in values.items()})
@@ -95,7 +99,7 @@ def validate_entries(catalog: DataFrame) -> DataFrame:
         "pforecast": f"pforecast IS NULL OR {matches('pforecast', CATALOG_PERIOD)}",
     }
     broken = ", ".join(f"IF({rule}, NULL, '{column}')" for column, rule in rules.items())
-    checked = catalog.selectExpr("datasource_id", computed_once(problems=f"array_compact(array({broken}))"))
+    checked = spread(catalog).selectExpr("datasource_id", computed_once(problems=f"array_compact(array({broken}))"))
     return checked.selectExpr("datasource_id", "size(problems) = 0 AS is_valid", "problems")
 
 
@@ -105,7 +109,9 @@ def describe_entries(catalog: DataFrame, now: dt.datetime) -> DataFrame:
         "n_variables": f"size({_section_names('_schema', 'data_vars')})",
         "n_attributes": f"size({_section_names('_schema', 'attrs')})",
     }
-    parsed = with_geometry(catalog, "geom").selectExpr("*", computed_once(_schema=jsontext.parse_document("dataschema")))
+    parsed = with_geometry(catalog, "geom").selectExpr(
+        "*", computed_once(_schema=jsontext.parse_document("dataschema"))
+    )
     return parsed.selectExpr("datasource_id", "name", *named(bounds("rings") | time_range(now) | counts))
 
 
@@ -114,7 +120,9 @@ def describe_entry(catalog: DataFrame, datasource_id: str, now: dt.datetime) ->
     return look_up(describe_entries(catalog, now), datasource_id)
 
 
-def field_report(catalog: DataFrame, fields: Mapping[str, str], column: str = "info", separator: str = ", ") -> DataFrame:
+def field_report(
+    catalog: DataFrame, fields: Mapping[str, str], column: str = "info", separator: str = ", "
+) -> DataFrame:
     """One text column per path in ``fields``, picked from a column of free JSON.
 
     A path is dotted, and ``[]`` after a name takes every element of that list. Several matches are joined by
@@ -125,13 +133,14 @@ def field_report(catalog: DataFrame, fields: Mapping[str, str], column: str = "i
         texts = f"CAST({jsontext.path_matches('_document', path)} AS ARRAY<STRING>)"
         return let(f"IF(size(_texts) > 0, array_join(_texts, {literal(separator)}), NULL)", _texts=texts)
 
-    parsed = catalog.selectExpr("datasource_id", computed_once(_document=jsontext.parse_keeping_numbers(quote(column))))
+    document = jsontext.parse_keeping_numbers(quote(column))
+    parsed = spread(catalog).selectExpr("datasource_id", computed_once(_document=document))
     return parsed.selectExpr("datasource_id", *named({name: joined(path) for name, path in fields.items()}))
 
 
 def guess_coordinate_keys(catalog: DataFrame) -> DataFrame:
-    """For entries without a coordinate mapping, the ``coord_key`` that each ``column_name`` of their schema suggests."""
-    unmapped = catalog.where(f"coordinates IS NULL OR size({_object_in('coordinates')}) = 0")
+    """For entries without a coordinate mapping, the ``coord_key`` that each schema's ``column_name`` suggests."""
+    unmapped = spread(catalog).where(f"coordinates IS NULL OR {matches('coordinates', _EMPTY_OBJECT)}")
     is_readable = f"{jsontext.as_object(jsontext.member(jsontext.parse_document('dataschema'), 'coords'))} IS NOT NULL"
     # A variant sorts its keys, but the last name as written must win, so the names come from the text.
     names = f"IF({is_readable}, json_object_keys(get_json_object(dataschema, '$.coords')), NULL)"
@@ -155,7 +164,7 @@ def unknown_coordinates(catalog: DataFrame) -> DataFrame:
         _schema=jsontext.parse_document("dataschema"),
         _columns=f"concat({_section_names('_schema', 'coords')}, {_section_names('_schema', 'data_vars')})",
     )
-    return catalog.where("coordinates IS NOT NULL").selectExpr("datasource_id", f"inline({members})")
+    return spread(catalog).where("coordinates IS NOT NULL").selectExpr("datasource_id", f"inline({members})")
 
 
 def _object_in(column: str) -> str:

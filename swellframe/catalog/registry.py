@@ -120,7 +120,9 @@ class Registry:
                 kept = without_doomed(self.readings.read(buckets.__contains__))
                 self.readings.commit(self.readings.stage(kept, self._bucket), buckets)
 
-        staged, _ = side_by_side(self.spark, lambda: self.entries.stage(without_doomed(self.entries.read())), remove_readings)
+        staged, _ = side_by_side(
+            self.spark, lambda: self.entries.stage(without_doomed(self.entries.read())), remove_readings
+        )
         self.entries.commit(staged, self.entries.version.partitions)
         self.readings.vacuum()
         self.entries.vacuum()

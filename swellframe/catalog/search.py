@@ -67,7 +67,9 @@ def search_catalog(
 
 def _search_geometry(geofilter: Any) -> Geometry:
     if not isinstance(geofilter, GeoFilter):
-        geofilter = GeoFilter(geofilter["geom"] if isinstance(geofilter, Mapping) and "geom" in geofilter else geofilter)
+        geofilter = GeoFilter(
+            geofilter["geom"] if isinstance(geofilter, Mapping) and "geom" in geofilter else geofilter
+        )
     if isinstance(geofilter.geom, FilterGeometry):
         raise QueryError("The catalog is searched by a box or a geometry")
     return Geometry.of_box(geofilter.geom.unwrapped()) if isinstance(geofilter.geom, Box) else geofilter.geom

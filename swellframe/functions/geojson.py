@@ -6,6 +6,8 @@ A geometry is held as its type and its *rings*, an ``array<array<struct<x, y>>>`
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from swellframe.functions.positions import usable_position
 from swellframe.functions.sql import first_broken, let, one_of
 from swellframe.functions.values import plain_decimal
@@ -71,6 +73,12 @@ def bounds(rings: str) -> dict[str, str]:
     return {f"{axis}{end}": f"array_{end}(flatten({rings}).{axis})" for end in ("min", "max") for axis in "xy"}
 
 
+def bounds_meet(rings: str, box: Sequence[str]) -> str:
+    """Whether the bounds of the positions meet a box, given as expressions for xmin, ymin, xmax and ymax."""
+    (west, south, east, north), (xmin, ymin, xmax, ymax) = bounds(rings).values(), box
+    return f"({east} >= {xmin} AND {north} >= {ymin} AND {west} <= {xmax} AND {south} <= {ymax})"
+
+
 def box_rings(xmin: str, ymin: str, xmax: str, ymax: str) -> str:
     """A box as the rings of a polygon, counter-clockwise from its south-east corner."""
     corners = [(xmax, ymin), (xmax, ymax), (xmin, ymax), (xmin, ymin), (xmax, ymin)]

@@ -11,8 +11,8 @@ import math
 from itertools import pairwise
 
 from swellframe.functions.geojson import bounds
-from swellframe.functions.sql import constant, let
-from swellframe.model.geometry import Geometry
+from swellframe.functions.sql import constant, let, literal, within
+from swellframe.model.geometry import Geometry, Position
 
 SHAPE_TYPE = (
     "struct<xmin:double,ymin:double,xmax:double,ymax:double,band_scale:double,"
@@ -42,8 +42,7 @@ def shape_constant(geometry: Geometry) -> str:
     """The shape of a geometry that is given in a query, as a constant."""
     box = geometry.bounds
     if geometry.is_polygon:
-        ends = [sorted(pair, key=lambda end: end[1]) for ring in geometry.rings for pair in pairwise(ring)]
-        anchors = [ring[0] for ring in geometry.rings]
+        ends, anchors = _upward_edges(geometry), [ring[0] for ring in geometry.rings]
     else:
         ends, anchors = [(point, point) for point in geometry.positions], geometry.positions
     count = math.isqrt(len(ends))
@@ -68,6 +67,19 @@ def covers(shape: str, x: str, y: str) -> str:
         ELSE _state END) != {outside})"""
 
 
+def polygon_covers(polygon: Geometry, x: str, y: str) -> str:
+    """`covers` for a polygon with few edges, written out edge by edge so that Spark can compile it."""
+    terms = []
+    for (x1, y1), (x2, y2) in _upward_edges(polygon):
+        if y1 == y2:
+            terms.append(f"IF({y} = {literal(y1)} AND {within(x, min(x1, x2), max(x1, x2))}, NULL, 0)")
+            continue
+        side = f"{literal(x2 - x1)} * ({y} - {literal(y1)}) - {literal(y2 - y1)} * ({x} - {literal(x1)})"
+        terms.append(f"IF({within(y, y1, y2)} AND {side} >= 0, IF({side} = 0, NULL, int({y} < {literal(y2)})), 0)")
+    # An edge adds 1 if the ray crosses it, and makes the sum null if the position lies on it.
+    return f"coalesce(({' + '.join(terms)}) % 2 = 1, TRUE)"
+
+
 def touches_cell(shape: str, x: str, y: str, half_width: str, half_height: str) -> str:
     """Whether ``shape`` shares a point with the closed rectangle around a position."""
     # The line of an edge meets the rectangle unless all four corners lie on one side of it.
@@ -114,6 +126,10 @@ def intersects(shape: str, other: str, shift: str = "0D") -> str:
         FALSE)"""
 
 
+def _upward_edges(polygon: Geometry) -> list[list[Position]]:
+    return [sorted(ends, key=lambda end: end[1]) for ring in polygon.rings for ends in pairwise(ring)]
+
+
 def _edge(start: str, end: str) -> str:
     return f"named_struct('x1', {start}.x, 'y1', {start}.y, 'x2', {end}.x, 'y2', {end}.y)"
 

@@ -80,8 +80,9 @@ def first_broken(rules: Sequence[tuple[str, str]], otherwise: str | None = None)
 
 def let(body: str, **bindings: str) -> str:
     """Evaluate each binding once, in order, and then ``body``, which refers to them by name."""
+    # A fold over nothing hands its start value straight to its finishing function.
     for name, value in reversed(bindings.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
+        body = f"aggregate(array(), {value}, (_bound, _unused) -> _bound, {name} -> {body})"
     return body
 
 

@@ -57,7 +57,7 @@ def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibrate_wave_height(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn a correction from model to measured wave height on the readings before 27 February 2024; predict the rest."""
+    """Learn a correction from model to measured wave height on earlier readings, and apply it to the later ones."""
     grid = read_table(spark, data_dir, "wave_grid")
     axes = read_axes(grid, CELL)
     usable = f"{HAS_POSITION} AND NOT isnan(hs) AND hs IS NOT NULL AND {within('time_utc', *axes['time_utc'].ends)}"
@@ -67,7 +67,9 @@ def calibrate_wave_height(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def pairs(period: str) -> DataFrame:
         matched = sample_grid(grid, readings.where(period), at, ["hs"], axes=axes, many_points=True)
-        return matched.where("hs IS NOT NULL").selectExpr("obs_id", "station_id", "observed_hs", "hs AS model_hs").distinct()
+        return matched.where("hs IS NOT NULL").selectExpr(
+            "obs_id", "station_id", "observed_hs", "hs AS model_hs"
+        ).distinct()
 
     folder, is_training = work_folder(spark, "wave-height-correction"), f"time_utc < {literal(TRAINING_END)}"
     save_correction(fit_correction(pairs(is_training), "station_id", "observed_hs", "model_hs"), folder)

@@ -28,7 +28,8 @@ _READINGS = f"""
     SELECT station_id, time_utc, longitude, latitude, hs AS seen
     FROM {CORRECTED_READINGS} WHERE {known("hs")} IS NOT NULL"""
 MODEL_VERSUS_OBSERVATIONS = f"""
-SELECT station_id, count(*) AS n_pairs, avg(seen) AS obs_mean, avg(hs) AS model_mean, sqrt(avg((hs - seen) ** 2)) AS rmse
+SELECT station_id, count(*) AS n_pairs, avg(seen) AS obs_mean, avg(hs) AS model_mean,
+    sqrt(avg((hs - seen) ** 2)) AS rmse
 FROM {interpolated(_READINGS, "wave_grid", IN_SPACE_AND_TIME, [], ["hs"])} WHERE hs IS NOT NULL GROUP BY ALL"""
 
 FORECAST_ERROR_BY_LEAD = f"""

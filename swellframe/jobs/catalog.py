@@ -27,7 +27,9 @@ def catalog_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three keyword searches over ids, names, descriptions and tags, in one scan."""
     searches = [search.mentions(words) for words in ("Wave ØRLITH", "wind_forecast", "波高 coastal")]
-    return numbered_matches(_catalog(spark, data_dir), searches, "search_no").select("search_no", "datasource_id", "name")
+    return numbered_matches(_catalog(spark, data_dir), searches, "search_no").select(
+        "search_no", "datasource_id", "name"
+    )
 
 
 def catalog_time_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +48,9 @@ def catalog_geometry_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def sources_covering_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every station, the datasources that cover its position on 25 February 2024."""
     current = _catalog(spark, data_dir).where(search.overlaps(["2024-02-25", "2024-02-25"], NOW))
-    return search.sources_covering(current, read_table(spark, data_dir, "stations"), "station_id", "longitude", "latitude")
+    return search.sources_covering(
+        current, read_table(spark, data_dir, "stations"), "station_id", "longitude", "latitude"
+    )
 
 
 def catalog_validate(spark: SparkSession, data_dir: str) -> DataFrame:

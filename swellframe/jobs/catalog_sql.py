@@ -8,7 +8,9 @@ _PERIOD = r"^P(\d+Y)?(\d+M)?(\d+D)?T?(\d+H)?(\d+M)?(\d+(\.\d+)?S)?$"
 
 def _period(text: str) -> str:
     days, hours, minutes = (f"('0' || regexp_extract({text}, '{_PERIOD}', {n})[:-2])::BIGINT" for n in (3, 4, 5))
-    return f"CASE WHEN regexp_matches({text}, '{_PERIOD}') THEN to_minutes({days} * 1440 + {hours} * 60 + {minutes}) END"
+    return (
+        f"CASE WHEN regexp_matches({text}, '{_PERIOD}') THEN to_minutes({days} * 1440 + {hours} * 60 + {minutes}) END"
+    )
 
 
 def _mentions(word: str) -> str:
@@ -35,7 +37,8 @@ WHERE {_mentions("'wave'")} AND range_end >= '2024-02-01' ORDER BY datasource_id
 
 CATALOG_TEXT_SEARCH = f"""
 SELECT search_no, datasource_id, name
-FROM datasources, (VALUES (1, 'wave'), (1, 'ørlith'), (2, 'wind_forecast'), (3, '波高'), (3, 'coastal')) s(search_no, word)
+FROM datasources,
+    (VALUES (1, 'wave'), (1, 'ørlith'), (2, 'wind_forecast'), (3, '波高'), (3, 'coastal')) s(search_no, word)
 GROUP BY search_no, datasource_id, name HAVING bool_and({_mentions("word")})"""
 
 CATALOG_TIME_SEARCH = f"""
@@ -113,7 +116,8 @@ SELECT object_name, size_bytes, modified,
 FROM storage_objects WHERE regexp_full_match(object_name, '(?s)archive/(.*/)?wave_[^/]*[.]nc')"""
 
 STORAGE_FOLDER_TOTALS = """
-SELECT folder, count(*) FILTER (is_file) AS n_files, coalesce(sum(size_bytes) FILTER (is_file), 0)::BIGINT AS total_bytes,
+SELECT folder, count(*) FILTER (is_file) AS n_files,
+    coalesce(sum(size_bytes) FILTER (is_file), 0)::BIGINT AS total_bytes,
     max(modified) FILTER (is_file) AS last_modified
 FROM (SELECT *, NOT ends_with(object_name, '/') AS is_file,
           unnest([object_name[:n] FOR n IN range(1, length(object_name) + 1) IF object_name[n] = '/']) AS folder

@@ -31,13 +31,17 @@ NEW_ZEALAND_AREA = Box(160, -60, 186, -25)
 DELIVERY_SYSTEMS = {
     "continental_shelf": "EPSG:3851",
     "equal_area": "+proj=aea +lat_0=-40 +lon_0=180 +lat_1=-30 +lat_2=-50 +ellps=GRS80 +units=km",
-    "antarctic": """PROJCS["South polar", GEOGCS["WGS 84", DATUM["WGS_1984", SPHEROID["WGS 84", 6378137, 298.257223563]],
-        PRIMEM["Greenwich", 0], UNIT["degree", 0.0174532925199433]], PROJECTION["Polar_Stereographic"],
+    "antarctic": """PROJCS["South polar",
+        GEOGCS["WGS 84", DATUM["WGS_1984", SPHEROID["WGS 84", 6378137, 298.257223563]],
+            PRIMEM["Greenwich", 0], UNIT["degree", 0.0174532925199433]],
+        PROJECTION["Polar_Stereographic"],
         PARAMETER["latitude_of_origin", -71], PARAMETER["central_meridian", 180], UNIT["metre", 1]]""",
 }
 
 
-def _features(spark: SparkSession, data_dir: str, types: Sequence[str] = GEOMETRY_TYPES, where: str = "TRUE") -> DataFrame:
+def _features(
+    spark: SparkSession, data_dir: str, types: Sequence[str] = GEOMETRY_TYPES, where: str = "TRUE"
+) -> DataFrame:
     return spatial.valid_geometries(read_table(spark, data_dir, "features").where(where), "geom", types)
 
 
@@ -115,7 +119,9 @@ def features_to_wkt(spark: SparkSession, data_dir: str) -> DataFrame:
 def reproject_to_mercator(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings in the coordinates of web maps."""
     readings = read_table(spark, data_dir, "observations").where(in_box("longitude", "latitude", WEB_MAP_AREA))
-    return reproject(readings, "longitude", "latitude", 4326, 3857, ("x", "y")).select("obs_id", "time_utc", "x", "y", "hs")
+    return reproject(readings, "longitude", "latitude", 4326, 3857, ("x", "y")).select(
+        "obs_id", "time_utc", "x", "y", "hs"
+    )
 
 
 def query_in_projected_crs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,8 +142,12 @@ def raster_to_lonlat(spark: SparkSession, data_dir: str) -> DataFrame:
 def reproject_any_crs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading's position, as ``x`` and ``y``, and every feature, as ``geom``, in each of `DELIVERY_SYSTEMS`."""
     readings = read_table(spark, data_dir, "observations").where(valid_position("longitude", "latitude"))
-    readings = readings.selectExpr("'observations' AS datasource", "obs_id AS row_id", "longitude AS x", "latitude AS y")
-    features = read_table(spark, data_dir, "features").selectExpr("'features' AS datasource", "feature_id AS row_id", "geom")
+    readings = readings.selectExpr(
+        "'observations' AS datasource", "obs_id AS row_id", "longitude AS x", "latitude AS y"
+    )
+    features = read_table(spark, data_dir, "features").selectExpr(
+        "'features' AS datasource", "feature_id AS row_id", "geom"
+    )
     return union_all(
         converted.selectExpr(f"{literal(name)} AS crs", "*")
         for name, crs in DELIVERY_SYSTEMS.items()

@@ -32,7 +32,8 @@ FROM observations JOIN nearest ON x = longitude AND y = latitude"""
 
 FEATURES_INTERSECTING = f"""
 WITH {_polygons("leases", "layer = 'leases'")}, {_features("others", "layer != 'leases'")}
-SELECT left_id AS filter_id, right_id AS feature_id, layer FROM {meeting("leases", "others")} JOIN others ON id = right_id"""
+SELECT left_id AS filter_id, right_id AS feature_id, layer
+FROM {meeting("leases", "others")} JOIN others ON id = right_id"""
 
 GRID_MASK_CENTRES = f"""
 WITH {_polygons("areas", "layer = 'forecast_areas'")}

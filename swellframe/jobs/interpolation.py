@@ -12,7 +12,9 @@ from swellframe.functions.positions import grid_longitude, valid_position
 from swellframe.functions.sql import literal
 from swellframe.jobs.tables import CELL, DEPTH_CELL, open_store, read_table
 from swellframe.operators.aggregate import grouped
-from swellframe.operators.interpolate import At, grid_at_values, sample_grid
+from swellframe.operators.fields import grid_at_values
+from swellframe.operators.interpolate import At, sample_grid
+from swellframe.operators.joins import spread
 from swellframe.operators.spatial import POINT_TYPES, point_positions, valid_geometries
 from swellframe.operators.tracks import track_points, unusable_tracks
 from swellframe.session import observed, side_by_side, work_folder
@@ -26,7 +28,8 @@ def at_position(method: str) -> list[At]:
 
 
 def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "stations").where(HAS_POSITION).select("station_id", "longitude", "latitude")
+    stations = spread(read_table(spark, data_dir, "stations"))
+    return stations.where(HAS_POSITION).select("station_id", "longitude", "latitude")
 
 
 def grid_to_stations_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,5 +143,7 @@ def _sample_tracks(
         if n_tracks := totals()["n_tracks"]:
             warnings.warn(f"{n_tracks} tracks lack a list or have lists of unequal length; see {folder}", stacklevel=2)
 
-    sampled, _ = side_by_side(spark, lambda: sample_grid(read_table(spark, data_dir, grid), points, at, variables, across), report)
+    sampled, _ = side_by_side(
+        spark, lambda: sample_grid(read_table(spark, data_dir, grid), points, at, variables, across), report
+    )
     return sampled

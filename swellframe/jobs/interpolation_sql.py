@@ -81,7 +81,8 @@ LEVELS_NEAREST = f"""
 WITH levels AS (
     SELECT asked, {nearest_on_axis("depth_grid", "depth_m", "asked")} AS depth_m
     FROM (SELECT unnest([0, 15, 120, 800]::DOUBLE[]) AS asked))
-SELECT time_utc, ensemble, asked AS depth_m, latitude, longitude, c.depth_m AS grid_depth, {known_columns("temperature")}
+SELECT time_utc, ensemble, asked AS depth_m, latitude, longitude, c.depth_m AS grid_depth,
+    {known_columns("temperature")}
 FROM (FROM levels, {_WATER_COLUMNS}) c LEFT JOIN depth_grid USING (time_utc, ensemble, depth_m, latitude, longitude)"""
 
 _STATION_LEVELS = f"""

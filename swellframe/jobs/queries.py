@@ -64,9 +64,12 @@ def run_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_any_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every submitted document on the service's datasources: one row per value, or one that says why not."""
+    """Answer every submitted document on the service's datasources, and give its status and a digest of its result.
+
+    All results together are many times the size of the data, so they are computed in full but not returned.
+    """
     served = ["wave_grid", "depth_grid", "observations", "features"]
-    return open_store(spark, data_dir).answer_all(_submitted(spark, data_dir), served)
+    return open_store(spark, data_dir).answer_all(_submitted(spark, data_dir), served).digest()
 
 
 def cached_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +96,12 @@ def run_workspaces(spark: SparkSession, data_dir: str) -> DataFrame:
     The summaries are stored sorted by workspace, so that loading one workspace skips the others' files.
     """
     saved = documents.box_requests(_submitted(spark, data_dir).where("workspace IS NOT NULL"), "wave_grid", timed=True)
-    summaries = summarise_selections(saved, read_table(spark, data_dir, "wave_grid"), "longitude", "latitude", "time_utc", "hs")
-    summaries, folder = summaries.select("query_id", "workspace", "n_cells", "hs_mean", "hs_max"), work_folder(spark, "workspaces")
+    summaries = summarise_selections(
+        saved, read_table(spark, data_dir, "wave_grid"), "longitude", "latitude", "time_utc", "hs"
+    )
+    summaries, folder = summaries.select(
+        "query_id", "workspace", "n_cells", "hs_mean", "hs_max"
+    ), work_folder(spark, "workspaces")
     summaries.hint("rebalance", "workspace").sortWithinPartitions("workspace").write.parquet(folder)
     return spark.read.schema(summaries.schema).parquet(folder)
 

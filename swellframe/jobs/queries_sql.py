@@ -18,7 +18,8 @@ _TIMES = rf"""times AS (
         CASE WHEN kind = 'period' THEN submitted + to_seconds(({_SECONDS}) * IF(written[1] = '-', -1, 1))
              ELSE {time_of("written")} END AS time_utc
     FROM (SELECT query_id, submitted, e.key::INT AS ordinal, e.type AS json_kind, e.value ->> '$' AS written
-          FROM (FROM documents WHERE json_type(d, '$.timefilter.times') = 'ARRAY'), json_each(d, '$.timefilter.times') e))"""
+          FROM (FROM documents WHERE json_type(d, '$.timefilter.times') = 'ARRAY'),
+              json_each(d, '$.timefilter.times') e))"""
 
 _IS_BOX = """(json_array_length(d, '$.geofilter.geom') = 4
     AND list_has_all(['DOUBLE', 'BIGINT', 'UBIGINT'], json_type(d, '$.geofilter.geom[*]')))"""
@@ -105,7 +106,9 @@ RESOLVE_QUERY_TIMES = f"WITH {_DOCUMENTS}, {_TIMES} FROM times"
 ROUTE_QUERIES_THROUGH_CATALOG = f"""
 WITH {_DOCUMENTS}
 SELECT query_id, asked AS datasource_id,
-    CASE WHEN asked IS NULL THEN 'unreadable' WHEN e.datasource_id IS NULL THEN 'not_in_catalog' ELSE 'found' END AS status,
+    CASE WHEN asked IS NULL THEN 'unreadable' WHEN e.datasource_id IS NULL THEN 'not_in_catalog' ELSE 'found' END
+        AS status,
     driver
-FROM (SELECT query_id, CASE WHEN json_type(d, 'datasource') = 'VARCHAR' THEN d ->> 'datasource' END AS asked FROM documents)
+FROM (SELECT query_id, CASE WHEN json_type(d, 'datasource') = 'VARCHAR' THEN d ->> 'datasource' END AS asked
+      FROM documents)
     LEFT JOIN datasources e ON e.datasource_id = asked"""

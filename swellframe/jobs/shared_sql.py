@@ -60,7 +60,8 @@ def geometries(name: str, rows: str, in_degrees: bool = True) -> str:
     {name}_positions AS (
         SELECT id, geom_type, ring_no, point_no - 1 AS point_no, p[1] AS x, p[2] AS y
         FROM (SELECT *, unnest(ring) AS p, generate_subscripts(ring, 1) AS point_no
-              FROM (SELECT id, geom_type, unnest(rings) AS ring, generate_subscripts(rings, 1) AS ring_no FROM {name}))),
+              FROM (SELECT id, geom_type, unnest(rings) AS ring, generate_subscripts(rings, 1) AS ring_no
+                    FROM {name}))),
     {name}_edges AS (
         SELECT a.id, a.x AS x1, a.y AS y1, b.x AS x2, b.y AS y2
         FROM {name}_positions a JOIN {name}_positions b
@@ -113,7 +114,9 @@ def nearest_on_axis(grid: str, coordinate: str, value: str) -> str:
     return f"(SELECT node FROM {axis} WHERE {value} IS NOT NULL ORDER BY abs({gap}), node LIMIT 1)"
 
 
-def interpolated(points: str, grid: str, along: Mapping[str, str], equal: Sequence[str], variables: Sequence[str]) -> str:
+def interpolated(
+    points: str, grid: str, along: Mapping[str, str], equal: Sequence[str], variables: Sequence[str]
+) -> str:
     """The distinct rows ``points`` with the grid's ``variables``.
 
     They are interpolated linearly ``along`` some coordinates to the given expressions, at the cells whose
@@ -131,7 +134,9 @@ def interpolated(points: str, grid: str, along: Mapping[str, str], equal: Sequen
             FROM asked JOIN steps ON v > low AND v < high) w{n} ON w{n}.v = p.at{n}""")
     weight = " * ".join(f"w{n}.weight" for n in range(len(along)))
     cell = [f"g.{name} = w{n}.node" for n, name in enumerate(along)] + [f"g.{name} = p.{name}" for name in equal]
-    results = (f"CASE WHEN count({known('g.' + v)}) = count(*) THEN sum(g.{v} * {weight}) END AS {v}" for v in variables)
+    results = (
+        f"CASE WHEN count({known('g.' + v)}) = count(*) THEN sum(g.{v} * {weight}) END AS {v}" for v in variables
+    )
     return f"""(
         WITH placed AS (SELECT *, {", ".join(f"{at} AS at{n}" for n, at in enumerate(along.values()))} FROM ({points}))
         SELECT p.*, {", ".join(results)}

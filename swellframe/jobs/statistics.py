@@ -76,7 +76,9 @@ def resample_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     def means(label: str, frequency: str) -> DataFrame:
         timefilter = {"times": [None, None], "resolution": frequency, "resample": "mean"}
         resampled = store.query(datasource="wave_grid", variables=["hs"], timefilter=timefilter)
-        return resampled.selectExpr(f"'{label}' AS resolution", "time_utc AS period_start", "latitude", "longitude", "hs")
+        return resampled.selectExpr(
+            f"'{label}' AS resolution", "time_utc AS period_start", "latitude", "longitude", "hs"
+        )
 
     return union_all([means("week", "W"), means("month", "MS")])
 

@@ -49,7 +49,9 @@ def write_table_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_feature_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid features as a datasource, the others in its quarantine, and load them back with their bounds."""
     store = open_store(spark, data_dir)
-    uploads.ingest_features(store, "marine_features", read_table(spark, data_dir, "features"), "geom", row_id="feature_id")
+    uploads.ingest_features(
+        store, "marine_features", read_table(spark, data_dir, "features"), "geom", row_id="feature_id"
+    )
     return store.load_datasource("marine_features").drop("geom")
 
 
@@ -60,7 +62,9 @@ def write_projected_raster(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = entry.coordinates
     extent = {side: f"{side[1:]}({columns[side[0]]})" for side in Box._fields}
     bands = grouped(store.load_datasource(entry.id), [columns["b"]], extent | {"n_rows": "count(1)"})
-    totals = {side: f"{side[1:]}({side})" for side in Box._fields} | {"n_bands": "int(count(1))", "n_rows": "sum(n_rows)"}
+    totals = {side: f"{side[1:]}({side})" for side in Box._fields} | {
+        "n_bands": "int(count(1))", "n_rows": "sum(n_rows)"
+    }
     # The footprint runs counter-clockwise from the south-east corner.
     sides = {"se": "xmax, ymin", "ne": "xmax, ymax", "nw": "xmin, ymax", "sw": "xmin, ymin"}
     corners = ", ".join(
@@ -86,9 +90,13 @@ def append_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the readings in three batches as they were received; the entry keeps the time range of the first."""
     store, readings = open_store(spark, data_dir), read_table(spark, data_dir, "observations")
     first_cut, second_cut = "TIMESTAMP_NTZ '2024-02-27'", "TIMESTAMP_NTZ '2024-03-02'"
-    batches = [f"received < {first_cut}", f"received >= {first_cut} AND received < {second_cut}", f"received >= {second_cut}"]
+    batches = [
+        f"received < {first_cut}", f"received >= {first_cut} AND received < {second_cut}", f"received >= {second_cut}"
+    ]
     for number, received in enumerate(batches):
-        entry = store.write_datasource("readings", readings.where(received), append=number > 0, batch=("intake", number))
+        entry = store.write_datasource(
+            "readings", readings.where(received), append=number > 0, batch=("intake", number)
+        )
     totals = {"n_rows": "count(1)", "first_time": "min(time_utc)", "last_time": "max(time_utc)"}
     stations = grouped(store.load_datasource("readings"), ["station_id"], totals)
     return stations.selectExpr("*", *_literals(tstart=entry.tstart, tend=entry.tend))
@@ -120,7 +128,7 @@ def write_cycle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_cycle_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of appending each forecast cycle to the archive: what it would replace and add, or why it is refused."""
+    """A dry run of appending each forecast cycle: what it would replace and add, or why it is refused."""
     archive, cycles = (read_table(spark, data_dir, name) for name in ("wave_grid", "forecast_grid"))
     return verdict_table(spark, judge_cycles(archive, cycles, "time_utc", "issued", "step_no")).drop("reason")
 
@@ -136,7 +144,9 @@ def append_forecast_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the readings as a rolling archive and trim it to 14 days before and 7 days after a given moment."""
     store = open_store(spark, data_dir)
-    store.write_datasource("rolling_readings", read_table(spark, data_dir, "observations"), parchive="P14D", pforecast="P7D")
+    store.write_datasource(
+        "rolling_readings", read_table(spark, data_dir, "observations"), parchive="P14D", pforecast="P7D"
+    )
     store.apply_retention("rolling_readings", now="2024-02-26 06:30")
     return store.load_datasource("rolling_readings").select("obs_id", "station_id", "time_utc", "hs")
 

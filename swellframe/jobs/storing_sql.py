@@ -10,7 +10,9 @@ SELECT 'regional_wave-hindcast' AS datasource_id, 'Regional wave hindcast' AS na
     min(time_utc) AS tstart, max(time_utc) AS tend, count(*) AS n_rows
 FROM wave_grid"""
 
-WRITE_TABLE_SOURCE = "SELECT obs_id, station_id, time_utc, received, longitude, latitude, hs, u10, v10 FROM observations"
+WRITE_TABLE_SOURCE = (
+    "SELECT obs_id, station_id, time_utc, received, longitude, latitude, hs, u10, v10 FROM observations"
+)
 
 WRITE_FEATURE_SOURCE = f"""
 WITH {geometries("shapes", "SELECT feature_id AS id, geom FROM features")}

@@ -32,7 +32,9 @@ def stream_resample_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's daily mean and peak wave height, from a stream in which a reading may be any amount late."""
     store, readings = open_store(spark, data_dir), stream_table(spark, data_dir, "observations")
     progress = f"{store.root}/progress"
-    summarise_periods(readings, store, "daily_waves", ["station_id"], "time_utc", "hs", "1D", progress).awaitTermination()
+    summarise_periods(
+        readings, store, "daily_waves", ["station_id"], "time_utc", "hs", "1D", progress
+    ).awaitTermination()
     days = store.load_datasource("daily_waves")
     return days.selectExpr("station_id", "time_utc AS day_start", "n_values", "hs_mean", "hs_max")
 

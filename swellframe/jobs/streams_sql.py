@@ -16,4 +16,5 @@ FROM observations WHERE time_utc IS NOT NULL GROUP BY ALL"""
 
 STREAM_ROLLING_ARCHIVE = """
 SELECT obs_id, station_id, time_utc, hs FROM observations
-WHERE time_utc <= received + INTERVAL 7 DAY AND time_utc >= (SELECT max(received) FROM observations) - INTERVAL 14 DAY"""
+WHERE time_utc <= received + INTERVAL 7 DAY
+    AND time_utc >= (SELECT max(received) FROM observations) - INTERVAL 14 DAY"""

@@ -39,7 +39,8 @@ SCHEMAS = {
         tstart timestamp_ntz, tend timestamp_ntz, pforecast string, driver string,
         payload array<struct<time_utc: timestamp_ntz, x: double, y: double, u10: double, v10: double>>""",
     "query_requests": "query_id bigint, submitted timestamp_ntz, workspace string, body string",
-    "storage_objects": "object_name string, content_type string, size_bytes bigint, modified timestamp_ntz, body string",
+    "storage_objects": """object_name string, content_type string, size_bytes bigint, modified timestamp_ntz,
+        body string""",
 }
 
 SURFACE = {"t": "time_utc", "y": "latitude", "x": "longitude"}
@@ -54,7 +55,9 @@ def _packed(column: str, unpacked_name: str, offset: float) -> dict:
 _DATASOURCES = {
     "observations": READINGS,
     "wave_grid": {"container": GRID, "coordinates": SURFACE, "schema": _packed("tp_packed", "tp", 10)},
-    "forecast_grid": {"container": GRID, "coordinates": SURFACE, "driver": "forecast_cycles", "args": {"issued": "issued"}},
+    "forecast_grid": {
+        "container": GRID, "coordinates": SURFACE, "driver": "forecast_cycles", "args": {"issued": "issued"}
+    },
     "depth_grid": {"container": GRID, "coordinates": SURFACE | {"e": "ensemble", "z": "depth_m"}},
     "survey_raster": {
         "container": GRID,

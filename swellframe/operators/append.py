@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from swellframe.errors import WriteError
 from swellframe.functions.sql import constant, first_broken, quote, quoted
 from swellframe.operators.aggregate import grouped
-from swellframe.operators.joins import join_summary, union_all, with_totals
+from swellframe.operators.joins import join_summary, union_all
 from swellframe.session import ship_with_tasks, side_by_side
 
 ship_with_tasks(__name__)
@@ -43,21 +43,27 @@ def overlap_verdict(overlap: Sequence[Any], new: Sequence[Any]) -> str:
     return ACCEPTED if list(overlap) == list(new[: len(overlap)]) else "mismatch"
 
 
-def judge_append(
-    stored: DataFrame, new: DataFrame, coordinate: str, series: Sequence[str] = (), order: str | None = None
-) -> str:
-    """The verdict on one append of any size, from aggregates over the distinct coordinate values.
+def coordinate_steps(new: DataFrame, coordinate: str, series: Sequence[str], order: str | None = None) -> DataFrame:
+    """The distinct coordinate values of each series, for `judge_append`.
 
-    Each combination of the columns ``series`` is judged alone, and all must pass. Rows have no order of their own,
-    so the values can only be seen to fall if the column ``order`` says in which order they were sent.
+    Rows have no order of their own, so values can only be seen to fall if the column ``order`` says in which order
+    they were sent.
+    """
+    sent = {"_first_sent": f"min({quote(order)})", "_last_sent": f"max({quote(order)})"} if order else {}
+    return grouped(new, [*series, coordinate], sent)
+
+
+def judge_append(stored: DataFrame, steps: DataFrame, coordinate: str, series: Sequence[str]) -> str:
+    """The verdict on one append of any size, from aggregates over its `coordinate_steps`.
+
+    ``stored`` holds the rows from the least to the greatest new value. Each combination of the columns ``series`` is
+    judged alone, and all must pass.
     """
     value, keys = quote(coordinate), quoted(series)
-    sent = quote(order) if order else value
-    steps = grouped(new, [*series, coordinate], {"_first_sent": f"min({sent})", "_last_sent": f"max({sent})"})
-    span = {"_from": f"min({value})", "_to": f"max({value})"}
-    old = grouped(stored, [*series, coordinate], {})
-    old = join_summary(old, grouped(steps, series, span), series) if series else with_totals(old, steps, **span)
-    overlap = old.where(f"{value} >= _from AND {value} <= _to")
+    overlap = grouped(stored, [*series, coordinate], {})
+    if series:
+        spans = grouped(steps, series, {"_from": f"min({value})", "_to": f"max({value})"})
+        overlap = join_summary(overlap, spans, series).where(f"{value} >= _from AND {value} <= _to")
     both = union_all([overlap.selectExpr(*keys, value, "1 AS _old"), steps.selectExpr(*keys, value, "1 AS _new")])
     marked = grouped(both, [*series, coordinate], {"_old": "count(_old) > 0", "_new": "count(_new) > 0"})
     nothing_inserted = f"coalesce(min(IF(_old, NULL, {value})) > max(IF(_old, {value}, NULL)), TRUE)"
@@ -67,7 +73,7 @@ def judge_append(
         ("mismatch", f"count_if(NOT _new) = 0 AND {nothing_inserted}"),
     ]
     verdicts = grouped(marked, series, {"verdict": first_broken(rules, ACCEPTED)}).select("verdict")
-    if order:
+    if "_first_sent" in steps.columns:
         before = f"lag(_last_sent) OVER (PARTITION BY {', '.join(keys) or 0} ORDER BY {value})"
         verdicts = verdicts.union(steps.selectExpr(f"IF(_first_sent < {before}, 'not_monotonic', '{ACCEPTED}')"))
     found = {verdict for (verdict,) in verdicts.distinct().collect()}

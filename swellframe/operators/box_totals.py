@@ -49,8 +49,12 @@ def summarise_selections(requests: DataFrame, grid: DataFrame, x: str, y: str, t
     cells = grid.selectExpr(*named({"_x": east_longitude(quote(x)), "_y": quote(y), "_t": quote(time)} | terms))
     requests, found = measured(requests, overlap=_OVERLAP)
     combine = {"_cells": "sum", "_values": "sum", "_sum": "sum", "_max": "max"}
-    results = {"n_cells": "coalesce(_cells, 0)", f"{variable}_mean": "try_divide(_sum, _values)", f"{variable}_max": "_max"}
-    return _with_totals(requests, cells, combine, found["overlap"]).selectExpr(*quoted(requests.columns), *named(results))
+    results = {
+        "n_cells": "coalesce(_cells, 0)", f"{variable}_mean": "try_divide(_sum, _values)", f"{variable}_max": "_max"
+    }
+    return _with_totals(requests, cells, combine, found["overlap"]).selectExpr(
+        *quoted(requests.columns), *named(results)
+    )
 
 
 def estimate_box_counts(requests: DataFrame, rows: DataFrame, x: str, y: str) -> DataFrame:
@@ -95,7 +99,9 @@ def _meet_cells(boxes: DataFrame, cells: DataFrame) -> DataFrame:
 
 def _meet_blocks(boxes: DataFrame, cells: DataFrame, totals: Mapping[str, str]) -> DataFrame:
     axes = list(read_axes(cells, [name for name in ("_x", "_y", "_t") if name in cells.columns]).values())
-    ranges, widest = measured(_index_ranges(boxes, axes), **{f"w{n}": f"max(_to{n} - _from{n})" for n in range(len(axes))})
+    ranges, widest = measured(
+        _index_ranges(boxes, axes), **{f"w{n}": f"max(_to{n} - _from{n})" for n in range(len(axes))}
+    )
     codes = [f"_i{n}" for n in range(len(axes))]
     blocks, pieces = with_indices(cells, axes), ranges.hint("rebalance")
     for n, code in enumerate(codes):

@@ -29,7 +29,9 @@ class Correction:
         """Add the corrected value, which is finite and never negative, as the column ``into``."""
         value = f"({literal(self.intercept)} + {literal(self.slope)} * {quote(modelled)} + coalesce(_offset, 0))"
         joined = join_summary(rows, self.offsets.toDF(station, "_offset"), [station])
-        return joined.selectExpr("*", f"IF({is_finite(value)}, greatest({value}, 0), 0D) AS {quote(into)}").drop("_offset")
+        return (
+            joined.selectExpr("*", f"IF({is_finite(value)}, greatest({value}, 0), 0D) AS {quote(into)}").drop("_offset")
+        )
 
 
 def fit_correction(pairs: DataFrame, station: str, observed: str, modelled: str) -> Correction:

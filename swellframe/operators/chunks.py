@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from swellframe.functions.sql import let, quote
+from swellframe.functions.sql import quote, quoted
 from swellframe.operators.aggregate import grouped
 from swellframe.operators.axes import Axis, with_indices
 from swellframe.operators.columns import present_values
@@ -19,6 +19,21 @@ def row_major_strides(shape: Sequence[int]) -> list[int]:
     return [math.prod(shape[n + 1 :]) for n in range(len(shape))]
 
 
+def dense_blocks(
+    cells: DataFrame, by: Sequence[str] | Mapping[str, str], offset: str, size: int, values: Mapping[str, str]
+) -> DataFrame:
+    """Group cells into blocks, with each of ``values`` as an array of ``size`` elements; those without a cell are null.
+
+    ``offset`` is the SQL expression for a cell's place in its block, so no group has more than ``size`` cells.
+    """
+    fields = ", ".join([f"int({offset}) AS at", *(f"{value} AS v{n}" for n, value in enumerate(values.values()))])
+    blocks = grouped(cells, by, {"_cells": f"collect_list(struct({fields}))"})
+    # The union lists the free places after the taken ones, where the zip gives them nulls; sorting does the rest.
+    columns = [f"array_union(_cells.at, sequence(0, {size - 1}))", *(f"_cells.v{n}" for n in range(len(values)))]
+    ordered = blocks.selectExpr(*quoted(by), f"sort_array(arrays_zip({', '.join(columns)})) AS _cells")
+    return ordered.selectExpr(*quoted(by), *(f"_cells.v{n} AS {quote(name)}" for n, name in enumerate(values)))
+
+
 def to_chunks(grid: DataFrame, axes: Sequence[Axis], variable: str, chunk_shape: Sequence[int]) -> DataFrame:
     """One row per chunk that holds a cell: ``chunk_key``, as in ``2.0.5``, ``n_values`` and the variable as an array.
 
@@ -28,17 +43,9 @@ def to_chunks(grid: DataFrame, axes: Sequence[Axis], variable: str, chunk_shape:
     dimensions = list(enumerate(zip(chunk_shape, row_major_strides(chunk_shape))))
     numbers = {f"_chunk{n}": f"_i{n} DIV {side}" for n, (side, _) in dimensions}
     offset = " + ".join(f"_i{n} % {side} * {stride}" for n, (side, stride) in dimensions)
-    cell = f"IF({value} IS NULL, NULL, named_struct('at', {offset}, 'value', {value}))"
-    chunks = grouped(with_indices(grid, axes), numbers, {"_cells": f"sort_array(collect_list({cell}))"})
-
-    gap_before = "_cell.at - coalesce(get(_cells, _n - 1).at, -1) - 1"
-    dense = let(
-        f"concat(_head, array_repeat(NULL, {math.prod(chunk_shape)} - size(_head)))",
-        _head=f"flatten(transform(_cells, (_cell, _n) -> concat(array_repeat(NULL, {gap_before}), array(_cell.value))))",
-    )
-    return chunks.selectExpr(f"concat_ws('.', {', '.join(numbers)})", "size(_cells)", dense).toDF(
-        "chunk_key", "n_values", variable
-    )
+    chunks = dense_blocks(with_indices(grid, axes), numbers, offset, math.prod(chunk_shape), {variable: value})
+    key, values = f"concat_ws('.', {', '.join(numbers)}) AS chunk_key", quote(variable)
+    return chunks.selectExpr(key, f"size(array_compact({values})) AS n_values", values)
 
 
 def from_chunks(chunks: DataFrame, axes: Sequence[DataFrame], variable: str, chunk_shape: Sequence[int]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from swellframe.functions import clipping
-from swellframe.functions.geojson import bounds
+from swellframe.functions.geojson import bounds_meet
 from swellframe.functions.sql import computed_once, literal, quoted
 from swellframe.model.geometry import Box
 
@@ -23,10 +23,7 @@ def clip_to_box(features: DataFrame, box: Box | clipping.BoxExpressions, geograp
         box = tuple(literal(float(side)) for side in (box.unwrapped() if geographic else box))
     others = quoted(name for name in features.columns if name != "rings")
     turned = clipping.turned_towards("rings", box) if geographic else "rings"
-    own = bounds("_whole")
-    overlapping = features.selectExpr(*others, computed_once(_whole=turned)).where(
-        f"{own['xmax']} >= {box[0]} AND {own['ymax']} >= {box[1]} AND {own['xmin']} <= {box[2]} AND {own['ymin']} <= {box[3]}"
-    )
+    overlapping = features.selectExpr(*others, computed_once(_whole=turned)).where(bounds_meet("_whole", box))
     is_polygon = "geom_type = 'Polygon'"
     cut = f"IF({is_polygon}, {clipping.rings_within('_whole', box)}, {clipping.points_within('_whole', box)})"
     areas = f"zip_with(_cut, {clipping.ring_signs('_whole')}, (_ring, _sign) -> _sign * {clipping.ring_area('_ring')})"

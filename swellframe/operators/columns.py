@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
 
 from swellframe.functions.sql import any_of, literal, quote
 from swellframe.functions.times import parse_time_text
@@ -29,6 +30,11 @@ def named(expressions: Mapping[str, str]) -> list[str]:
     return [sql if sql == quote(name) else f"{sql} AS {quote(name)}" for name, sql in expressions.items()]
 
 
+def is_numeric(frame: DataFrame, name: str) -> bool:
+    """Whether a column holds numbers."""
+    return isinstance(frame.schema[name].dataType, NumericType)
+
+
 def present_values(frame: DataFrame, names: Iterable[str]) -> dict[str, str]:
     """For each column, the expression that is null wherever its value is null or NaN."""
     types = dict(frame.dtypes)

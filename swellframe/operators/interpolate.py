@@ -1,4 +1,4 @@
-"""Reading a grid between its nodes: at points, along tracks, and at requested times or levels.
+"""Reading a grid between its nodes, at points and along tracks.
 
 The rules are the same on every axis. ``linear`` blends the two enclosing axis values, uses an exact hit alone, and
 gives null outside the axis or if a cell it needs is absent or missing; weights are never shared out anew.
@@ -7,25 +7,24 @@ gives null outside the axis or if a cell it needs is absent or missing; weights
 
 from __future__ import annotations
 
-import bisect
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame
 
-from swellframe.functions.sql import all_of, constant, literal, one_of, quote, quoted, within
+from swellframe.functions.sql import all_of, computed_once, quote, quoted, within
 from swellframe.functions.times import as_number
-from swellframe.functions.values import blend, present
+from swellframe.functions.values import present
 from swellframe.limits import BROADCAST_BYTES
 from swellframe.operators.aggregate import grouped
-from swellframe.operators.axes import Axis, read_axes, to_number
+from swellframe.operators.axes import Axis, read_axes
+from swellframe.operators.chunks import dense_blocks, row_major_strides
 from swellframe.operators.columns import FLOATING_TYPES, named, present_values
-from swellframe.operators.joins import fixed_row_bytes, row_bytes, sized
+from swellframe.operators.joins import fixed_row_bytes, row_bytes, sized, union_all
 
-# Up to this many picked values per grid column get an aggregate each, which is fastest; more share one map.
-_SEPARATE_PICKS = 48
+# About how many cells a brick has: enough that few of them are shared with its neighbours.
+_BRICK_CELLS = 1024
 
 
 @dataclass(frozen=True)
@@ -51,161 +50,145 @@ def sample_grid(
     ``at`` and ``across`` together name all coordinates of the grid. The points keep their columns, which must tell
     them apart, and gain ``grid_<coordinate>`` for each axis read by ``nearest``.
 
-    Each point becomes its few enclosing nodes, which meet the cells in an equality join. If those are measured to
-    be few, they are broadcast and their extent is pushed into the scan, so the grid is never shuffled. Say
-    ``many_points`` to skip the measuring for a large table of readings.
+    The points are first measured. Their extent is pushed into the scan, and if they are few, their nodes are
+    broadcast and the grid is never shuffled. Otherwise the grid is packed into small bricks, and each point meets the
+    one brick that holds all its cells. Say ``many_points`` to skip the measuring for a large table.
     """
     axes = axes or read_axes(grid, [*(place.coordinate for place in at), *across])
-    free_axes = [axes[name] for name in across]
-    node_keys = [f"_node{n}" for n in range(len(at))]
-    values = {f"_value{n}": value for n, value in enumerate(present_values(grid, variables).values())}
-    cell_keys = {key: quote(place.coordinate) for key, place in zip(node_keys, at)}
-    cells = grid.selectExpr(*named(cell_keys), *quoted(across), *named(values))
-
-    located = _with_sides(points, at, axes)
-    identity = [name for name in located.columns if not name.startswith("_sides")]
-    corners = _to_corners(located, identity, len(at))
-    extent = None if many_points else _extent_if_small(corners, node_keys)
-    if extent is None:
-        most_cells = math.prod(axes[place.coordinate].size for place in at) * math.prod(a.size for a in free_axes)
-        cells = sized(cells, most_cells * fixed_row_bytes(len(cells.columns)))
-        rows = _spread(corners, free_axes).join(cells, [*node_keys, *across], "left")
-        if all(place.method == "nearest" for place in at):
-            return rows.selectExpr(*quoted([*identity, *across]), *named(dict(zip(variables, values))))
-    else:
-        every_result = _spread(located.selectExpr(*quoted(identity)), free_axes)
-        found = cells.where(extent).join(corners.hint("broadcast"), node_keys)
-        rows = found.unionByName(every_result, allowMissingColumns=True)
-
-    def combined(value: str) -> str:
-        if all(place.method == "nearest" for place in at):
-            return f"max({value})"
-        return f"IF(count({value}) = max(_n_corners), sum({value} * _weight), NULL)"
-
-    return grouped(rows, [*identity, *across], {name: combined(value) for name, value in zip(variables, values)})
-
-
-def _with_sides(points: DataFrame, at: Sequence[At], axes: Mapping[str, Axis]) -> DataFrame:
-    """Add ``_sides<n>``, the one or two ``(axis value, weight)`` pairs that a point draws on along each axis."""
-    frame, chosen, sides = points, {}, {}
-    for n, place in enumerate(at):
-        axis = axes[place.coordinate]
-        value, lower, upper = f"_at{n}", f"_at{n}_lower", f"_at{n}_upper"
-        wanted = present(place.value) if axis.data_type in FLOATING_TYPES else place.value
-        frame = axis.locate(frame.selectExpr("*", f"{wanted} AS {value}"), value, value)
-        if place.method == "nearest":
-            nearest = nearest_node(value, axis)
-            chosen[f"grid_{place.coordinate}"] = nearest
-            sides[f"_sides{n}"] = f"array({_side(nearest, '1D')})"
-        else:
-            fraction = fraction_of_step(value, axis)
-            sides[f"_sides{n}"] = f"""CASE WHEN {value} = {lower} THEN array({_side(lower, "1D")})
-                WHEN {lower} < {upper} THEN array({_side(lower, f"1 - {fraction}")}, {_side(upper, fraction)}) END"""
-    return frame.selectExpr(*quoted(points.columns), *named(chosen | sides))
+    sampling = _Sampling(at, [axes[place.coordinate] for place in at], [axes[name] for name in across], variables)
+    cells, located = sampling.cells(grid), sampling.locate(points)
+    if not many_points:
+        corner_bytes, extent = sampling.measure(located)
+        cells = cells.where(extent)
+        if corner_bytes <= BROADCAST_BYTES.of(grid):
+            return sampling.by_broadcast_nodes(cells, located)
+    return sampling.by_bricks(cells, located)
 
 
 def nearest_node(column: str, axis: Axis) -> str:
     """The axis value nearest to a column that `Axis.locate` has placed under its own name."""
-    number, below, above = (as_number(column + part, axis.data_type) for part in ("", "_lower", "_upper"))
-    return f"IF({column}_lower IS NULL OR {above} - {number} < {number} - {below}, {column}_upper, {column}_lower)"
+    return f"IF({_upper_is_nearer(column, axis)}, {column}_upper, {column}_lower)"
 
 
 def fraction_of_step(column: str, axis: Axis) -> str:
-    """How far such a column lies from the axis value below it to the one above."""
+    """How far such a column lies from the axis value below it to the one above; null outside the axis."""
     number, below, above = (as_number(column + part, axis.data_type) for part in ("", "_lower", "_upper"))
-    return f"(({number} - {below}) / ({above} - {below}))"
-
-
-def _side(node: str, weight: str) -> str:
-    return f"named_struct('node', {node}, 'weight', {weight})"
-
-
-def _to_corners(located: DataFrame, identity: Sequence[str], n_axes: int) -> DataFrame:
-    """One row per point and enclosing node. A point outside an axis keeps rows that match no cell."""
-    for n in range(n_axes):
-        located = located.selectExpr("*", f"inline_outer(_sides{n}) AS (_node{n}, _weight{n})")
-    return located.selectExpr(
-        *quoted(identity),
-        *(f"_node{n}" for n in range(n_axes)),
-        " * ".join(f"_weight{n}" for n in range(n_axes)) + " AS _weight",
-        " * ".join(f"array_size(_sides{n})" for n in range(n_axes)) + " AS _n_corners",
-    )
-
+    return f"IF({column} = {column}_lower, 0D, ({number} - {below}) / ({above} - {below}))"
 
-def _extent_if_small(corners: DataFrame, keys: Sequence[str]) -> str | None:
-    """A condition that holds for all nodes of ``corners``, or None if they are too many to broadcast."""
-    ends = (f"array(min({key}), max({key}))" for key in keys)
-    size, *extents = corners.selectExpr(f"coalesce(sum({row_bytes(corners)}), 0)", *ends).first()
-    if size > BROADCAST_BYTES.of(corners):
-        return None
-    return all_of("FALSE" if low is None else within(key, low, high) for key, (low, high) in zip(keys, extents))
 
-
-def _spread(frame: DataFrame, axes: Sequence[Axis]) -> DataFrame:
-    for axis in axes:
-        frame = axis.spread(frame)
-    return frame
+def _upper_is_nearer(column: str, axis: Axis) -> str:
+    number, below, above = (as_number(column + part, axis.data_type) for part in ("", "_lower", "_upper"))
+    return f"({column}_lower IS NULL OR {above} - {number} < {number} - {below})"
 
 
-def grid_at_values(
-    grid: DataFrame,
-    coordinate: str,
-    targets: Sequence[Any],
-    others: Sequence[str],
-    variables: Sequence[str],
-    method: str = "linear",
-    ordinal: str = "target_no",
-    axis: Axis | None = None,
-) -> DataFrame:
-    """Whole fields of a grid at listed values of one coordinate, such as times or depths.
+class _Sampling:
+    """One call of `sample_grid`.
 
-    There is one row per target and combination of the coordinates ``others`` that occurs in the grid. ``ordinal``
-    numbers the targets as listed; ``nearest`` also gives the axis value used as ``grid_<coordinate>``. One
-    aggregation picks the few needed values out of each grid column, so only those are shuffled.
+    Along axis ``n``, a cell lies at ``_node<n>``. A point is read from the axis value ``_base<n>``, whose number is
+    ``_i<n>``, and to the share ``_share<n>`` from the next one, ``_next<n>``.
     """
-    axis = axis or read_axes(grid, [coordinate])[coordinate]
-    known = axis.around([target for target in targets if target is not None])
-    plan = [_bracket(known, target, method) | {"n": n, "target": target} for n, target in enumerate(targets)]
-    needed = sorted({step[side] for step in plan for side in ("lower", "upper")} - {None})
-    column, kind = quote(coordinate), axis.data_type
-    values = list(present_values(grid, variables).values())
-
-    if 0 < len(needed) * len(values) <= _SEPARATE_PICKS:
-        picks = [
-            "map(" + ", ".join(f"{at}, max(IF({column} = {at}, {value}, NULL))" for at in map(literal, needed)) + ")"
-            for value in values
+
+    def __init__(self, at: Sequence[At], axes: Sequence[Axis], across: Sequence[Axis], variables: Sequence[str]):
+        self.at, self.axes, self.across, self.variables = at, axes, across, variables
+        self.numbers = range(len(at))
+        self.linear = [n for n in self.numbers if at[n].method != "nearest"]
+        self.free = quoted(axis.name for axis in across)
+        self.values = [f"_value{n}" for n in range(len(variables))]
+        self.working = {f"{name}{n}" for name in ("_base", "_next", "_share", "_i") for n in self.numbers}
+
+    def cells(self, grid: DataFrame) -> DataFrame:
+        nodes = {f"_node{n}": quote(self.axes[n].name) for n in self.numbers}
+        values = dict(zip(self.values, present_values(grid, self.variables).values()))
+        return grid.selectExpr(*self.free, *named(nodes | values))
+
+    def locate(self, points: DataFrame) -> DataFrame:
+        frame, added = points, {}
+        for n, (place, axis) in enumerate(zip(self.at, self.axes)):
+            at, wanted = f"_at{n}", present(place.value) if axis.data_type in FLOATING_TYPES else place.value
+            frame = axis.locate(frame.selectExpr("*", f"{wanted} AS {at}"), at, at)
+            base, index, share = f"{at}_lower", f"{at}_index", fraction_of_step(at, axis)
+            if n not in self.linear:
+                base, index, share = nearest_node(at, axis), f"{index} + IF({_upper_is_nearer(at, axis)}, 1, 0)", "0D"
+                added[f"grid_{axis.name}"] = base
+            added |= {f"_base{n}": base, f"_next{n}": f"{at}_upper", f"_share{n}": share, f"_i{n}": index}
+        return frame.selectExpr(*quoted(points.columns), *named(added))
+
+    def measure(self, located: DataFrame) -> tuple[int, str]:
+        """The bytes that the points' corners take, and a condition on cells that holds for all that they need."""
+        size = f"coalesce(sum({row_bytes(located.drop(*self.working))} + {8 * (len(self.at) + 2)}), 0)"
+        ends = (f"array(min(_base{n}), max(greatest(_base{n}, _next{n})))" for n in self.numbers)
+        point_bytes, *extents = located.selectExpr(size, *ends).first()
+        needed = ("FALSE" if low is None else within(f"_node{n}", low, high) for n, (low, high) in enumerate(extents))
+        return point_bytes * 2 ** len(self.linear), all_of(needed)
+
+    def by_broadcast_nodes(self, cells: DataFrame, located: DataFrame) -> DataFrame:
+        """Join each point's corners to the cells, and add up the weighted values of the points that have them all."""
+        own, corners = self._own_columns(located), located
+        for n in self.numbers:
+            sides = f"arrays_zip(array(_base{n}, _next{n}), array(1 - _share{n}, _share{n}))"
+            corners = corners.selectExpr(
+                "*", f"inline(slice({sides}, 1, 1 + int(_share{n} > 0))) AS (_node{n}, _weight{n})"
+            )
+        nodes = [f"_node{n}" for n in self.numbers]
+        weight = " * ".join(f"_weight{n}" for n in self.numbers)
+        n_corners = " * ".join(f"(1 + int(_share{n} > 0))" for n in self.numbers)
+        corners = corners.selectExpr(*quoted(own), *nodes, f"{weight} AS _weight", f"{n_corners} AS _n_corners")
+
+        every_result = self._spread(located.selectExpr(*quoted(own)))
+        rows = union_all([cells.join(corners.hint("broadcast"), nodes), every_result])
+        totals = [
+            f"IF(count({value}) = max(_n_corners), sum({value} * _weight), NULL)" if self.linear else f"max({value})"
+            for value in self.values
         ]
-    else:
-        wanted = f"FILTER (WHERE {one_of(column, needed)})"
-        picks = [f"map_from_entries(collect_list(struct({column}, {value})) {wanted})" for value in values]
-    picked = grouped(grid, others, {f"_picked{n}": pick for n, pick in enumerate(picks)})
-
-    def result(n: int) -> str:
-        lower, upper = (f"try_element_at(_picked{n}, _step.{side})" for side in ("lower", "upper"))
-        return lower if method == "nearest" else blend(lower, upper, "_step.fraction")
-
-    steps = constant(plan, f"array<struct<n:int,target:{_target_type(kind)},lower:{kind},upper:{kind},fraction:double>>")
-    labels = {ordinal: "_step.n", coordinate: "_step.target"}
-    if method == "nearest":
-        labels[f"grid_{coordinate}"] = "_step.lower"
-    results = {name: result(n) for n, name in enumerate(variables)}
-    return picked.selectExpr("*", f"explode({steps}) AS _step").selectExpr(*quoted(others), *named(labels | results))
-
-
-def _target_type(axis_type: str) -> str:
-    return axis_type if axis_type == "timestamp_ntz" else "double"
-
-
-def _bracket(axis: Sequence[Any], target: Any, method: str) -> dict[str, Any]:
-    """The axis values that a target is read from, and how far it lies from the lower to the upper."""
-    nothing = {"lower": None, "upper": None, "fraction": 0.0}
-    if not axis or target is None or math.isnan(to_number(target)):
-        return nothing
-    after = bisect.bisect_right(axis, target)
-    neighbours = axis[max(after - 1, 0) : after + 1]
-    distances = [abs(to_number(target) - to_number(value)) for value in neighbours]
-    if method == "nearest" or distances[0] == 0:
-        return nothing | {"lower": neighbours[distances.index(min(distances))]}
-    if len(neighbours) < 2:
-        return nothing
-    return {"lower": neighbours[0], "upper": neighbours[1], "fraction": distances[0] / sum(distances)}
+        return grouped(rows, [*own, *(axis.name for axis in self.across)], dict(zip(self.variables, totals)))
+
+    def by_bricks(self, cells: DataFrame, located: DataFrame) -> DataFrame:
+        """Join each point to one brick, and look its corners up there. Neighbouring bricks share a face of cells."""
+        sides = {
+            n: max(min(round(_BRICK_CELLS ** (1 / len(self.linear))) - 1, self.axes[n].size), 1) for n in self.linear
+        }
+        strides = dict(zip(sides, row_major_strides([side + 1 for side in sides.values()])))
+        n_cells = math.prod(axis.size for axis in [*self.axes, *self.across]) * math.prod(
+            1 + 1 / s for s in sides.values()
+        )
+        cell_bytes = 16 * len(self.values) if sides else fixed_row_bytes(len(cells.columns))
+        bricks = sized(self._bricks(cells, sides, strides) if sides else cells, n_cells * cell_bytes)
+
+        keys = {f"_node{n}": f"_i{n} DIV {sides[n]}" if n in sides else f"_base{n}" for n in self.numbers}
+        # On an exact hit the step is 0, so that the cell beyond it is not looked at.
+        places = {f"_step{n}": f"IF(_share{n} = 0, 0, {strides[n]})" for n in sides}
+        places["_first"] = " + ".join(f"_i{n} % {sides[n]} * {strides[n]}" for n in sides) or "0"
+        probes = self._spread(located.selectExpr("*", *named(keys | places)))
+        joined = probes.join(bricks, [*keys, *(axis.name for axis in self.across)], "left")
+        results = {
+            name: _blended(v, "_first", self.linear) if sides else v for name, v in zip(self.variables, self.values)
+        }
+        return joined.selectExpr(*quoted(self._own_columns(located)), *self.free, computed_once(**results))
+
+    def _bricks(self, cells: DataFrame, sides: Mapping[int, int], strides: Mapping[int, int]) -> DataFrame:
+        """One row per brick, numbered by ``_node<n>`` along the interpolated axes, with an array per variable."""
+        for n, side in sides.items():
+            cells = self.axes[n].locate(cells, f"_node{n}", f"_cell{n}").drop(f"_node{n}")
+            holding = f"sequence(greatest(_cell{n}_index - 1, 0) DIV {side}, _cell{n}_index DIV {side})"
+            cells = cells.selectExpr("*", f"explode({holding}) AS _node{n}")
+        offset = " + ".join(f"(_cell{n}_index - _node{n} * {sides[n]}) * {strides[n]}" for n in sides)
+        keys = [*(f"_node{n}" for n in self.numbers), *(axis.name for axis in self.across)]
+        size = math.prod(side + 1 for side in sides.values())
+        return dense_blocks(cells, keys, offset, size, {values: values for values in self.values})
+
+    def _own_columns(self, located: DataFrame) -> list[str]:
+        return [name for name in located.columns if name not in self.working]
+
+    def _spread(self, frame: DataFrame) -> DataFrame:
+        for axis in self.across:
+            frame = axis.spread(frame)
+        return frame
+
+
+def _blended(values: str, offset: str, axes: Sequence[int]) -> str:
+    """The element of a brick's array at ``offset``, blended with its neighbours along ``axes``."""
+    if not axes:
+        return f"get({values}, {offset})"
+    n, *rest = axes
+    near, far = _blended(values, offset, rest), _blended(values, f"{offset} + _step{n}", rest)
+    return f"({near} * (1 - _share{n}) + {far} * _share{n})"

@@ -14,6 +14,8 @@ from swellframe.session import measured
 
 _FIELD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 32
+_ROW_GROUP_BYTES = 128 * 2**20
+_WORTH_SPREADING_BYTES = 128 * 2**10
 
 
 def sized(frame: DataFrame, size_bytes: float) -> DataFrame:
@@ -38,6 +40,16 @@ def row_bytes(frame: DataFrame) -> str:
     return " + ".join(sizes)
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal the rows of a scan out to all cores before heavy work on each, unless it is large enough to fill them.
+
+    A scan has no more busy tasks than its files have row groups, however much each row costs afterwards.
+    """
+    n_cores = frame.sparkSession.sparkContext.defaultParallelism
+    scanned_bytes = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return frame.repartition(n_cores) if _WORTH_SPREADING_BYTES < scanned_bytes < n_cores * _ROW_GROUP_BYTES else frame
+
+
 def weighed(frame: DataFrame) -> DataFrame:
     """Compute a join side once, and mark it by the size that it turned out to have."""
     frame, totals = measured(frame, size=f"sum({row_bytes(frame)})")

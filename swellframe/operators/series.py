@@ -11,7 +11,6 @@ from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType
 
 from swellframe.functions.sql import any_of, constant, quote, quoted
 from swellframe.functions.times import as_number, epoch_micros, period_start
@@ -19,7 +18,7 @@ from swellframe.functions.values import blend
 from swellframe.model.times import Frequency
 from swellframe.operators.aggregate import grouped, means, newest_rows
 from swellframe.operators.axes import ListedAxis, to_number
-from swellframe.operators.columns import named, nan_to_null, present_values, with_columns
+from swellframe.operators.columns import is_numeric, named, nan_to_null, present_values, with_columns
 from swellframe.operators.joins import join_summary
 from swellframe.session import checkpointed
 
@@ -40,7 +39,7 @@ def current_readings(
     """
     placed = readings.where(f"{present_values(readings, [along])[along]} IS NOT NULL")
     if revision is None:
-        numbers = [name for name in variables if _is_numeric(readings, name)]
+        numbers = [name for name in variables if is_numeric(readings, name)]
         merged = {name: f"max({quote(name)})" for name in variables} | means(readings, numbers)
         return grouped(placed, [*series, along], merged)
     newest = newest_rows(placed.selectExpr(*quoted([*series, along, *variables, revision])), [*series, along], revision)
@@ -50,7 +49,7 @@ def current_readings(
 def resample_by_mean(
     readings: DataFrame, series: Sequence[str], time: str, variables: Sequence[str], frequency: Periods
 ) -> DataFrame:
-    """The mean of each variable per series and period; ``time`` becomes the period's start. Empty periods get no row."""
+    """The mean of each variable per series and period; ``time`` becomes its start. Empty periods get no row."""
     keys = {name: quote(name) for name in series} | {time: _start_of_period(time, frequency)}
     return grouped(readings.where(f"{quote(time)} IS NOT NULL"), keys, means(readings, variables))
 
@@ -70,19 +69,37 @@ def resample_at_ticks(
     closer of them, the earlier on a tie, and gives its time as ``<variable>_time``. With ``skip_missing`` each
     variable passes over its own missing values. The readings must be as `current_readings` gives them.
     """
+    ticks, around = around_ticks(readings, series, time, variables, frequency, skip_missing)
+    results = {}
+    for name, reading in around.items():
+        if method == "nearest":
+            results[f"{name}_time"] = f"{reading.nearest()}.at"
+        results[name] = reading.value(method)
+    return ticks.selectExpr(*quoted([*series, time]), *named(results))
+
+
+def around_ticks(
+    readings: DataFrame,
+    series: Sequence[str],
+    time: str,
+    variables: Sequence[str],
+    frequency: Periods,
+    skip_missing: bool,
+) -> tuple[DataFrame, dict[str, Between]]:
+    """The rows of `resample_at_ticks`, and for each variable the readings on either side of their tick."""
     ends = _period_ends(readings, series, time, variables, _start_of_period(time, frequency), skip_missing)
     if callable(frequency) or not Frequency.parse(frequency).is_under_an_hour:
         linked = _with_neighbours(ends, _window(series, "_period"), len(variables))
     else:
-        linked = _with_neighbours_in_runs(ends, series, len(variables), Frequency.parse(frequency).length * _PERIODS_PER_RUN)
-
-    results = {time: "_period"}
-    for n, name in enumerate(variables):
-        reading = Between(f"_before{n}", f"coalesce(_first{n}, _after{n})", "_period", "timestamp_ntz")
-        if method == "nearest":
-            results[f"{name}_time"] = f"{reading.nearest()}.at"
-        results[name] = reading.value(method if _is_numeric(readings, name) else "nearest")
-    return linked.selectExpr(*quoted(series), *named(results))
+        run_micros = Frequency.parse(frequency).length * _PERIODS_PER_RUN
+        linked = _with_neighbours_in_runs(ends, series, len(variables), run_micros)
+    around = {
+        name: Between(
+            f"_before{n}", f"coalesce(_first{n}, _after{n})", "_period", "timestamp_ntz", is_numeric(readings, name)
+        )
+        for n, name in enumerate(variables)
+    }
+    return linked.selectExpr("*", f"_period AS {quote(time)}"), around
 
 
 def series_at_values(
@@ -123,16 +140,16 @@ def series_at_values(
     for n, name in enumerate(variables):
         before = f"IF(_cut > _period, coalesce(_last{n}, _before{n}), _before{n})"
         after = f"IF(_cut > _period, NULL, coalesce(_first{n}, _after{n}))"
-        value = Between(before, after, "_target", kind).value(method if _is_numeric(readings, name) else "nearest")
+        value = Between(before, after, "_target", kind, is_numeric(readings, name)).value(method)
         results[name] = f"IF(_target IS NULL, NULL, {value})"
     return asked.selectExpr(*quoted(series), *named(results))
 
 
 class Between:
-    """A target between two ``struct<at, value>`` readings, either of which may be null."""
+    """A target between two ``struct<at, value>`` readings, either of which may be null. Only numbers blend."""
 
-    def __init__(self, before: str, after: str, target: str, data_type: str):
-        self.before, self.after = before, after
+    def __init__(self, before: str, after: str, target: str, data_type: str, is_number: bool):
+        self.before, self.after, self.is_number = before, after, is_number
         start, middle, end = (as_number(at, data_type) for at in (f"{before}.at", target, f"{after}.at"))
         self.back, self.ahead = f"({middle} - {start})", f"({end} - {middle})"
 
@@ -140,7 +157,7 @@ class Between:
         return f"IF({self.before} IS NULL OR {self.ahead} < {self.back}, {self.after}, {self.before})"
 
     def value(self, method: str) -> str:
-        if method == "nearest":
+        if method == "nearest" or not self.is_number:
             return f"{self.nearest()}.value"
         blended = blend(f"{self.before}.value", f"{self.after}.value", f"({self.back} / ({self.back} + {self.ahead}))")
         return f"IF({self.ahead} = 0, {self.after}.value, {blended})"
@@ -191,7 +208,3 @@ def _with_neighbours_in_runs(ends: DataFrame, series: Sequence[str], n_variables
     runs = runs.selectExpr(*quoted(run_key), *(f"{name} AS _run{name}" for name in neighbours))
     linked = join_summary(_with_neighbours(ends, _window(run_key, "_period"), n_variables), runs, run_key)
     return with_columns(linked, {name: f"coalesce({name}, _run{name})" for name in neighbours})
-
-
-def _is_numeric(frame: DataFrame, name: str) -> bool:
-    return isinstance(frame.schema[name].dataType, NumericType)

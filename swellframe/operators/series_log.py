@@ -213,7 +213,9 @@ def _wanted_bins(calls: DataFrame) -> DataFrame:
     """Per block, the time bins that its appends reach into; each append takes at most two bins of its own size."""
     appends = calls.where("verb = 'append' AND flaw IS NULL")
     bits = f"filter({_BIN_BITS}, _n -> shiftright(array_max(times) - array_min(times), _n) = 0)[0]"
-    ends = appends.selectExpr(*_BLOCK_KEY, f"{bits} AS _bits", "explode(array(array_min(times), array_max(times))) AS _end")
+    ends = appends.selectExpr(
+        *_BLOCK_KEY, f"{bits} AS _bits", "explode(array(array_min(times), array_max(times))) AS _end"
+    )
     return ends.selectExpr(*_BLOCK_KEY, "_bits", "shiftright(_end, _bits) AS _bin").distinct()
 
 
@@ -223,7 +225,7 @@ def _earlier_state(calls: DataFrame, outcomes: DataFrame, starts: DataFrame, wan
     written = f"coalesce(max(IF(verb = 'write', request_id, NULL)) {in_block}, written) AS written"
     added = outcomes.join(starts, _BLOCK_KEY, "left").selectExpr(*_BLOCK_KEY, "request_id", "n_appended", written)
     run_key = [*_BLOCK_KEY, "written"]
-    offsets = grouped(added, run_key, {"_n": "sum(n_appended)"}).selectExpr(
+    offsets = grouped(union_all([added, starts]), run_key, {"_n": "coalesce(sum(n_appended), 0)"}).selectExpr(
         *run_key, "sum(_n) OVER (PARTITION BY datasource_id, written ORDER BY block) - _n AS _offset"
     )
     resumes = starts.join(offsets, run_key).selectExpr(

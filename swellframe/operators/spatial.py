@@ -11,24 +11,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from swellframe.functions import shapes
-from swellframe.functions.geojson import bounds, parse_geometry
+from swellframe.functions.geojson import bounds_meet, parse_geometry
 from swellframe.functions.positions import in_box
-from swellframe.functions.sql import any_of, computed_once, let, literal, one_of, quote, quoted, within
-from swellframe.model.geometry import GEOMETRY_TYPES, Geometry
+from swellframe.functions.sql import any_of, computed_once, constant, let, literal, one_of, quote, quoted, within
+from swellframe.model.geometry import FULL_TURN, GEOMETRY_TYPES, Geometry
 from swellframe.operators.aggregate import grouped
 from swellframe.operators.box_index import BoxIndex, PositionTest
-from swellframe.operators.joins import fixed_row_bytes, row_bytes, weighed
+from swellframe.operators.joins import fixed_row_bytes, row_bytes, spread, weighed
 
 POINT_TYPES = ("Point", "MultiPoint")
 POLYGON_TYPES = ("Polygon",)
 
 _EDGE_BYTES = 48
 
+# The JVM does not compile a method that tests many more edges than this.
+_WRITTEN_OUT_EDGES = 16
+
 
 def with_geometry(frame: DataFrame, column: str, geographic: bool = True) -> DataFrame:
     """Parse a column of GeoJSON text once, adding ``geom_type``, ``rings`` and ``geom_problem``."""
     others = quoted(name for name in frame.columns if name not in ("geom_type", "rings", "geom_problem"))
-    return frame.selectExpr(*others, f"inline(array({parse_geometry(quote(column), geographic)}))")
+    return spread(frame).selectExpr(*others, f"inline(array({parse_geometry(quote(column), geographic)}))")
 
 
 def valid_geometries(
@@ -83,12 +86,23 @@ def rows_in_geometry(
     """The rows whose position passes `position_test` for one geometry. Its bounds are pushed into the scan."""
     x, y = quote(x), quote(y)
     box = geometry.bounds.widened(*(half_cell or (distance, distance)))
+    nearby = rows.where(in_box(x, y, box, geographic))
+    # For each longitude convention in which the geometry can be met: whether a row uses it, and the row's x then.
+    ways = [
+        (within(x, box.xmin + turn, box.xmax + turn), f"({x} - {literal(turn)})")
+        for turn in (geographic and box.turns() or [0.0])
+    ]
+    is_plain = geometry.is_polygon and not distance and half_cell is None
+    if is_plain and len(geometry.positions) <= _WRITTEN_OUT_EDGES and (
+        len(ways) == 1 or box.xmax - box.xmin < FULL_TURN
+    ):
+        local_x = "CASE " + " ".join(f"WHEN {uses} THEN {east}" for uses, east in ways) + " END"
+        return (
+            nearby.selectExpr("*", computed_once(_x=local_x)).where(shapes.polygon_covers(geometry, "_x", y)).drop("_x")
+        )
     test = position_test("_shape", distance, half_cell)
-    passes = any_of(
-        f"{within(x, box.xmin + turn, box.xmax + turn)} AND {test(f'({x} - {literal(turn)})', y)}"
-        for turn in (box.turns() if geographic else [0.0])
-    )
-    return rows.where(in_box(x, y, box, geographic)).where(let(passes, _shape=shapes.shape_constant(geometry)))
+    passes = any_of(f"{uses} AND {test(east, y)}" for uses, east in ways)
+    return nearby.where(let(passes, _shape=shapes.shape_constant(geometry)))
 
 
 def rows_in_shapes(
@@ -122,11 +136,25 @@ def rows_by_shape(
     With ``half_cell``, half the grid steps in x and y, a geometry need only touch the row's cell, and
     ``centre_inside`` tells whether it also covers the position itself.
     """
+    nearby, hits = positions_by_shape(rows, x, y, features, key, half_cell, geographic)
+    return nearby.join(weighed(hits), [x, y])
+
+
+def positions_by_shape(
+    rows: DataFrame,
+    x: str,
+    y: str,
+    features: DataFrame,
+    key: str,
+    half_cell: tuple[float, float] | None = None,
+    geographic: bool = True,
+) -> tuple[DataFrame, DataFrame]:
+    """The two sides that `rows_by_shape` joins: the rows near any geometry, and each ``key`` with its positions."""
     index = index_shapes(features, [key], tuple(map(literal, half_cell or (0, 0))), geographic)
     nearby, positions = _nearby(rows, x, y, index)
     hits = index.join_points(positions, x, y, position_test("shape", half_cell=half_cell))
     details = {} if half_cell is None else {"centre_inside": f"max({shapes.covers('shape', '_local_x', quote(y))})"}
-    return nearby.join(weighed(grouped(hits, [key, x, y], details)), [x, y])
+    return nearby, grouped(hits, [key, x, y], details)
 
 
 def rows_near_points(rows: DataFrame, x: str, y: str, features: DataFrame, key: str, radius: float) -> DataFrame:
@@ -156,19 +184,15 @@ def _nearby(rows: DataFrame, x: str, y: str, index: BoxIndex) -> tuple[DataFrame
 
 def features_meeting(features: DataFrame, geometry: Geometry, geographic: bool = True) -> DataFrame:
     """The parsed features that cover at least one point of ``geometry``."""
-    box, own = geometry.bounds, bounds("rings")
-    turns = [literal(turn) for turn in (box.turns() if geographic else [0.0])]
-    overlap = any_of(
-        f"{own['xmin']} <= {literal(box.xmax)} + {turn} AND {own['xmax']} >= {literal(box.xmin)} + {turn}"
-        for turn in turns
-    )
-    overlap += f" AND {own['ymin']} <= {literal(box.ymax)} AND {own['ymax']} >= {literal(box.ymin)}"
+    xmin, ymin, xmax, ymax = map(literal, geometry.bounds)
+    turns = constant(geometry.bounds.turns() if geographic else [0], "array<double>")
+    is_near = bounds_meet("rings", (f"{xmin} + _turn", ymin, f"{xmax} + _turn", ymax))
     meets = let(
-        f"exists(array({', '.join(turns) or '0D'}), _turn -> {shapes.intersects('_given', '_own', '(-_turn)')})",
+        shapes.intersects("_given", "_own", "(-_turn)"),
         _given=shapes.shape_constant(geometry),
         _own=shapes.to_shape("geom_type", "rings"),
     )
-    return features.where(f"IF({overlap}, {meets}, FALSE)")
+    return features.where(f"exists({turns}, _turn -> IF({is_near}, {meets}, FALSE))")
 
 
 def intersecting_pairs(

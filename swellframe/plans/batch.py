@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 from functools import partial
 from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -25,37 +27,78 @@ from swellframe.model.times import Frequency
 from swellframe.operators.aggregate import grouped
 from swellframe.operators.joins import join_summary, union_all
 from swellframe.plans import documents
-from swellframe.plans.batch_steps import answer_together, in_long_form, named_values
+from swellframe.plans.batch_steps import answer_together, in_long_form
 from swellframe.plans.documents import field, setting
 from swellframe.session import checkpointed, measured, side_by_side
 
+# Evaluates a single query, given the time that stands for now.
+AnswerOne = Callable[[Query, dt.datetime], Dataset]
+
 _PLANS_PER_JOB = 32
 _MOST_RESOLUTIONS = 1000
 
-_SELECTORS_TYPE = "ARRAY<STRUCT<coord: STRING, values: ARRAY<STRING>>>"
-_UNCOMMON_SETTINGS = ("parameters", "functions", "crs", "geofilter.resolution", "geofilter.alltouched", "geofilter.geom.properties")
+_UNCOMMON_SETTINGS = (
+    "parameters",
+    "functions",
+    "crs",
+    "geofilter.resolution",
+    "geofilter.alltouched",
+    "geofilter.geom.properties",
+)
 
 
-def answer_all(
-    requests: DataFrame, datasets: Mapping[str, Dataset], answer_one: Callable[[Query, dt.datetime], Dataset]
-) -> DataFrame:
-    """The results of all documents in ``requests`` on ``datasets``, by id; periods count from ``submitted``.
+class Answers(NamedTuple):
+    """What became of a table of queries.
 
-    A query whose ``status`` is ``ok`` has one row per value that is not missing, as `in_long_form` describes. Any
-    other query has one row, whose status says why it was refused, or is ``shared`` with the query that has the same
-    result in ``result_of``. ``answer_one`` evaluates a single query at a given now.
+    ``queries`` has one row per ``query_id``. Its ``status`` is ``ok`` or says why it was refused, and ``result_id`` is
+    the first query with the same result. ``results`` has the rows of each ``result_id``, as `in_long_form` describes.
     """
-    queries, found = measured(_with_status(_with_settings(requests), datasets), n_alone="count_if(status = 'alone')")
-    answering = [
-        partial(answer_together, queries.where(f"status = 'ok' AND datasource = {literal(key)}"), dataset)
-        for key, dataset in datasets.items()
-        if _suits_joins(dataset)
-    ]
-    results = side_by_side(requests.sparkSession, *answering)
+
+    queries: DataFrame
+    results: DataFrame
+
+    def digest(self) -> DataFrame:
+        """Per query and variable of its result: the number of values, their range and mean, and their time span."""
+        figures = {
+            "n_values": "count(1)",
+            "value_min": "min(value)",
+            "value_mean": "avg(value)",
+            "value_max": "max(value)",
+            "first_time": "min(time_utc)",
+            "last_time": "max(time_utc)",
+        }
+        digests = grouped(self.results, ["result_id", "variable"], figures)
+        return self.queries.join(digests, "result_id", "left").fillna({"n_values": 0}).select(
+            *self.queries.columns, "variable", *figures
+        )
+
+
+def answer_all(requests: DataFrame, datasets: Mapping[str, Dataset], answer_one: AnswerOne) -> Answers:
+    """Answer all documents in ``requests`` on ``datasets``, which are given by id; periods count from ``submitted``."""
+    queries, found = measured(
+        _with_status(_with_settings(requests), datasets),
+        together="collect_set(IF(status = 'ok', _datasource, NULL))",
+        n_alone="count_if(status = 'alone')",
+    )
+    firsts, statuses = queries.where("query_id = result_id"), queries.select("query_id", "status", "result_id")
+
+    def together(key: str) -> DataFrame:
+        asked = firsts.where(f"status = 'ok' AND _datasource = {literal(key)}").drop("status", "result_id")
+        return answer_together(asked, datasets[key])
+
+    no_rows = in_long_form(Dataset(statuses, {}), statuses.limit(0), [])
+    parts = side_by_side(requests.sparkSession, *(partial(together, key) for key in sorted(found["together"] or ())))
     if found["n_alone"]:
-        results += _answer_alone(requests.join(queries.where("status = 'alone'"), "query_id", "left_semi"), answer_one)
-    unanswered = queries.where("status NOT IN ('ok', 'alone')").select("query_id", "status", "result_of")
-    return union_all([unanswered, *results]).fillna({"status": "ok"})
+        uncommon = requests.join(firsts.where("status = 'alone'"), "query_id", "left_semi")
+        alone = union_all([no_rows.selectExpr("*", "string(NULL) AS refusal"), *_answer_alone(uncommon, answer_one)])
+        refusals = alone.where("refusal IS NOT NULL").selectExpr("query_id AS result_id", "refusal")
+        statuses = statuses.join(refusals, "result_id", "left").selectExpr(
+            "query_id",
+            "IF(status = 'alone', coalesce(refusal, 'ok'), status) AS status",
+            "IF(refusal IS NULL, result_id, NULL) AS result_id",
+        )
+        parts.append(alone.where("refusal IS NULL").drop("refusal"))
+    return Answers(statuses, union_all([no_rows, *parts]).withColumnRenamed("query_id", "result_id"))
 
 
 def _with_settings(requests: DataFrame) -> DataFrame:
@@ -67,110 +110,109 @@ def _with_settings(requests: DataFrame) -> DataFrame:
     def flag(name: str) -> str:
         return f"NOT {is_absent(field('aggregate'))} AND coalesce(to_json({field(f'aggregate.{name}')}) = 'true', TRUE)"
 
-    def is_one_of(path: str, *written: str) -> str:
+    def is_null_or(path: str, *written: str) -> str:
         return one_of(f"coalesce(to_json({field(path)}), 'null')", ["null", *written])
 
-    geom, operations = field("geofilter.geom"), field("aggregate.operations")
+    geom, levels = field("geofilter.geom"), as_list(field("levelfilter.levels"))
+    bare_geometry = f"coalesce({field('geofilter.geom.geometry')}, {geom})"
+    selectors = f"try_cast({field('coordfilter')} AS ARRAY<STRUCT<coord: STRING, values: ARRAY<STRING>>>)"
     settings = {
-        "datasource": as_string(field("datasource")),
-        "variables": f"coalesce(try_cast({field('variables')} AS ARRAY<STRING>), array())",
-        "selectors": f"coalesce(try_cast({field('coordfilter')} AS {_SELECTORS_TYPE}), array())",
-        "box": documents.box_numbers(),
-        "geometry": f"IF({as_object(geom)} IS NULL, NULL, to_json(coalesce({field('geofilter.geom.geometry')}, {geom})))",
-        "interp": text("geofilter.interp", "linear"),
-        "t_type": setting("timefilter", "type"),
-        "t_values": f"{documents.resolved_times()}.time_utc",
-        "t_interp": "'linear'",
-        "resolution": text("timefilter.resolution", "native"),
-        "resample": text("timefilter.resample", "linear"),
-        "z_type": setting("levelfilter", "type"),
-        "z_values": f"transform({as_list(field('levelfilter.levels'))}, _level -> {as_double('_level')})",
-        "z_interp": text("levelfilter.interp", "linear"),
-        "operations": f"coalesce(try_cast({operations} AS ARRAY<STRING>), array('mean'))",
-        "spatial": flag("spatial"),
-        "temporal": flag("temporal"),
-        "row_limit": f"try_cast({as_double(field('limit'))} AS INT)",
+        "_datasource": as_string(field("datasource")),
+        "_variables": f"coalesce(try_cast({field('variables')} AS ARRAY<STRING>), array())",
+        "_selectors": f"coalesce({selectors}, array())",
+        "_box": documents.box_numbers(),
+        "_geometry": f"IF({as_object(geom)} IS NULL, NULL, to_json({bare_geometry}))",
+        "_interp": text("geofilter.interp", "linear"),
+        "_t_listed": f"{setting('timefilter', 'type')} = 'series'",
+        "_t_values": f"{documents.resolved_times()}.time_utc",
+        "_t_interp": "'linear'",
+        "_resolution": text("timefilter.resolution", "native"),
+        "_resample": text("timefilter.resample", "linear"),
+        "_z_listed": f"{setting('levelfilter', 'type')} = 'series'",
+        "_z_values": f"transform({levels}, _level -> {as_double('_level')})",
+        "_z_interp": text("levelfilter.interp", "linear"),
+        "_operations": f"coalesce(try_cast({field('aggregate.operations')} AS ARRAY<STRING>), array('mean'))",
+        "_spatial": flag("spatial"),
+        "_temporal": flag("temporal"),
+        "_limit": f"try_cast({as_double(field('limit'))} AS INT)",
     }
     is_common = all_of(
         [
-            *(is_one_of(path, "{}", "[]", "0", "false") for path in _UNCOMMON_SETTINGS),
-            *(is_one_of(f"aggregate.{name}", "true", "false") for name in ("spatial", "temporal")),
-            f"{is_one_of('variables', '[]')} OR size(array_compact(variables)) > 0",
-            f"{is_one_of('coordfilter', '[]')} OR size(selectors) > 0 AND forall(selectors, _s -> _s.values IS NOT NULL)",
-            f"{is_one_of('limit')} OR row_limit >= 0",
-            f"NOT coalesce(to_json({field('levelfilter.levels')}) RLIKE '[\"{{tf]|.\\\\[', FALSE)",
-            f"geometry IS NULL OR {parse_geometry('geometry')}.geom_problem IS NULL",
-            "'trajectory' NOT IN (t_type, z_type) AND (t_type = 'range' OR resolution = 'native')",
-            one_of("interp", INTERPOLATIONS),
-            one_of("z_interp", INTERPOLATIONS),
-            one_of("resample", RESAMPLINGS),
+            *(is_null_or(path, "{}", "[]", "0", "false") for path in _UNCOMMON_SETTINGS),
+            *(is_null_or(f"aggregate.{name}", "true", "false") for name in ("spatial", "temporal")),
+            *(f"{setting(part, 'type')} != 'trajectory'" for part in ("timefilter", "levelfilter")),
+            f"{is_null_or('variables', '[]')} OR size(array_compact(_variables)) > 0",
+            f"{is_null_or('coordfilter', '[]')} OR size(_selectors) > 0",
+            "forall(_selectors, _s -> _s.values IS NOT NULL)",
+            f"{is_null_or('limit')} OR _limit >= 0",
+            f"_z_values IS NULL OR forall({levels}, _z -> {is_absent('_z')} OR {as_double('_z')} IS NOT NULL)",
+            f"_geometry IS NULL OR {parse_geometry('_geometry')}.geom_problem IS NULL",
+            "NOT _t_listed OR _resolution = 'native'",
+            one_of("_interp", INTERPOLATIONS),
+            one_of("_z_interp", INTERPOLATIONS),
+            one_of("_resample", RESAMPLINGS),
         ]
     )
-    identity = f"IF(is_common, to_json(struct({', '.join(settings)})), concat(body, submitted))"
+    identity = f"sha2(IF(is_common, to_json(struct({', '.join(settings)})), concat(body, submitted)), 224) AS identity"
     parsed = documents.with_document(requests).selectExpr("*", computed_once(verdict=documents.verdict(), **settings))
-    kept = ["query_id", "verdict", *settings, f"coalesce({is_common}, FALSE) AS is_common", f"sha2({identity}, 224) AS identity"]
-    return checkpointed(parsed.selectExpr(*kept))
+    return checkpointed(parsed.selectExpr("query_id", "verdict", *settings, f"{is_common} AS is_common", identity))
 
 
 def _with_status(queries: DataFrame, datasets: Mapping[str, Dataset]) -> DataFrame:
-    """Add each query's ``frequency`` and ``status``, which is ``alone`` if it needs a plan of its own."""
+    """Add each query's periods, ``result_id`` and ``status``, which is ``alone`` if it needs a plan of its own."""
 
-    def holds_for_its_dataset(condition: Callable[[Dataset], str]) -> str:
-        return any_of(f"datasource = {literal(key)} AND {condition(dataset)}" for key, dataset in datasets.items())
+    def for_its_dataset(condition: Callable[[Dataset], str]) -> str:
+        return any_of(f"_datasource = {literal(key)} AND {condition(dataset)}" for key, dataset in datasets.items())
 
     def all_among(names: str, known: list[str]) -> str:
         return f"size(array_except({names}, {constant(known, 'array<string>')})) = 0"
 
+    def suits_joins(dataset: Dataset) -> str:
+        is_placed = dataset.crs == WGS84 and (dataset.has("x", "y") or dataset.has("g"))
+        return f"{is_placed} AND {all_among('_selectors.coord', dataset.columns_without('x', 'y', 'z', 't', 'g'))}"
+
     def has_numbers(dataset: Dataset) -> str:
-        return any_of(f"size(variables) = 0 OR array_contains(variables, {literal(n)})" for n in dataset.numeric_variables)
+        numbers = dataset.numeric_variables
+        return any_of(f"size(_variables) = 0 OR array_contains(_variables, {literal(name)})" for name in numbers)
 
     rules = [
-        ("unknown_datasource", one_of("datasource", datasets)),
-        ("alone", "is_common AND (resolution = 'native' OR frequency IS NOT NULL)"),
-        ("alone", one_of("datasource", [key for key in datasets if _suits_joins(datasets[key])])),
-        ("unknown_variable", holds_for_its_dataset(lambda dataset: all_among("variables", dataset.frame.columns))),
-        ("alone", holds_for_its_dataset(lambda dataset: all_among("selectors.coord", _selectable(dataset)))),
-        ("nothing_to_aggregate", f"NOT (spatial OR temporal) OR size(operations) > 0 AND {holds_for_its_dataset(has_numbers)}"),
+        ("unknown_datasource", one_of("_datasource", datasets)),
+        ("alone", f"is_common AND (_resolution = 'native' OR _length IS NOT NULL) AND {for_its_dataset(suits_joins)}"),
+        ("unknown_variable", for_its_dataset(lambda dataset: all_among("_variables", dataset.frame.columns))),
+        (
+            "nothing_to_aggregate",
+            f"NOT (_spatial OR _temporal) OR size(_operations) > 0 AND {for_its_dataset(has_numbers)}",
+        ),
     ]
-    judged = queries.selectExpr("*", f"try_element_at({_frequencies(queries)}, resolution) AS frequency").selectExpr(
-        "*", f"IF(verdict = 'ok', {first_broken(rules, 'ok')}, verdict) AS _status"
+    periods = queries.selectExpr("*", f"inline(array(try_element_at({_frequencies(queries)}, _resolution)))")
+    firsts = grouped(queries.where("verdict = 'ok'"), ["identity"], {"first_id": "min(query_id)"})
+    return join_summary(periods, firsts, ["identity"]).selectExpr(
+        "query_id",
+        *(name for name in periods.columns if name.startswith("_")),
+        f"IF(verdict = 'ok', {first_broken(rules, 'ok')}, verdict) AS status",
+        "IF(status IN ('ok', 'alone'), first_id, NULL) AS result_id",
     )
-    firsts = grouped(queries.where("verdict = 'ok'"), ["identity"], {"_first": "min(query_id)"})
-    is_repeat = "_status IN ('ok', 'alone') AND query_id != _first"
-    return join_summary(judged, firsts, ["identity"]).selectExpr(
-        *queries.columns, "frequency", f"IF({is_repeat}, 'shared', _status) AS status", f"IF({is_repeat}, _first, NULL) AS result_of"
-    )
-
-
-def _suits_joins(dataset: Dataset) -> bool:
-    return dataset.crs == WGS84 and (dataset.has("x", "y") or dataset.has("g"))
-
-
-def _selectable(dataset: Dataset) -> list[str]:
-    """The coordinates along which nothing is ever interpolated, so that selecting by them commutes with all steps."""
-    return [name for key, name in dataset.coordinates.items() if key not in ("x", "y", "z", "t", "g")]
 
 
 def _frequencies(queries: DataFrame) -> str:
     """A map from the resolutions in use to their periods. Those that it leaves out are left to `evaluate`."""
-    known = {}
-    for (text,) in queries.select("resolution").where("resolution != 'native'").distinct().take(_MOST_RESOLUTIONS):
-        try:
-            frequency = Frequency.parse(text)
-        except ValueError:
-            continue
-        known |= {} if frequency.is_under_an_hour else {text: vars(frequency)}
-    return constant(known, "map<string,struct<unit:string,length:bigint,origin:bigint>>")
+    periods = {}
+    for (text,) in queries.select("_resolution").where("_resolution != 'native'").distinct().take(_MOST_RESOLUTIONS):
+        with suppress(ValueError):
+            found = Frequency.parse(text)
+            if not found.is_under_an_hour:
+                periods[text] = {"_in_months": found.unit == "month", "_length": found.length, "_origin": found.origin}
+    return constant(periods, "map<string,struct<_in_months:boolean,_length:bigint,_origin:bigint>>")
 
 
-def _answer_alone(requests: DataFrame, answer_one: Callable[[Query, dt.datetime], Dataset]) -> Iterator[DataFrame]:
+def _answer_alone(requests: DataFrame, answer_one: AnswerOne) -> Iterator[DataFrame]:
     def answer(query_id: int, submitted: dt.datetime, body: str) -> DataFrame:
+        label = f"{query_id}L AS query_id"
         try:
             result = answer_one(Query.parse(body), submitted)
         except SwellframeError as error:
-            return requests.sparkSession.sql(f"SELECT {query_id}L AS query_id, {literal(f'refused: {error}')} AS status")
-        values = named_values(result.frame, dict.fromkeys(result.variables, "TRUE"))
-        return in_long_form(result, result.frame.selectExpr("*", f"{query_id}L AS query_id", f"{values} AS _values"))
+            return requests.sparkSession.sql(f"SELECT {label}, {literal(f'refused: {error}')} AS refusal")
+        return in_long_form(result, result.frame.selectExpr("*", label), result.variables)
 
     for some in batched(requests.select("query_id", "submitted", "body").toLocalIterator(), _PLANS_PER_JOB):
         yield checkpointed(union_all(answer(*request) for request in some))

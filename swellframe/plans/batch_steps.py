@@ -1,7 +1,7 @@
-"""The steps of `evaluate` for many queries on one dataset at once.
+"""The reducing steps of `evaluate` for many queries on one dataset at once.
 
-Rows carry the ``query_id`` that selected them. Each step joins in the settings of the queries that ask for it and
-leaves the rows of the others alone.
+Rows carry the ``query_id`` that selected them. Each step takes the rows of the queries that ask for it. Only what a
+step has reduced is ever stored; the selections themselves, which may be many times the dataset, are not.
 """
 
 from __future__ import annotations
@@ -10,59 +10,40 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType
 
-from swellframe.functions.geojson import box_rings, to_geojson
-from swellframe.functions.sql import all_of, any_of, literal, quote, quoted
+from swellframe.functions.sql import any_of, literal, quote, quoted
 from swellframe.functions.times import period_start
 from swellframe.functions.values import blend
 from swellframe.model.dataset import Dataset
-from swellframe.model.datasource import GRID
-from swellframe.model.query import OPERATIONS, RESAMPLINGS
+from swellframe.model.query import OPERATIONS
 from swellframe.model.times import Frequency
-from swellframe.operators import series, spatial
+from swellframe.operators import series
 from swellframe.operators.aggregate import grouped, summarise
-from swellframe.operators.axes import Axis, read_axes
-from swellframe.operators.clip import clip_to_box
-from swellframe.operators.columns import named, present_values, read_as, with_columns
-from swellframe.operators.interpolate import At, fraction_of_step, nearest_node, sample_grid
-from swellframe.operators.joins import union_all, weighed
-from swellframe.plans.sampling import on_x_axis
+from swellframe.operators.columns import is_numeric, named, present_values, with_columns
+from swellframe.operators.joins import union_all
+from swellframe.plans.batch_selection import Selection
 from swellframe.session import checkpointed
 
-# Rows that all belong to one query are spread over this many keys.
-_SPREAD = 256
-
 _ORDINALS = {"x": "point_no", "t": "time_no", "z": "level_no"}
-_IS_AGGREGATED = "(_q.spatial OR _q.temporal)"
-_IS_LIMITED = "_q.row_limit IS NOT NULL"
-_HAS_PLACE = "(_q.box IS NOT NULL OR _q.geometry IS NOT NULL)"
-_BOX = ("_q.box[0]", "_q.box[1]", "least(IF(_q.box[0] > _q.box[2], _q.box[2] + 360, _q.box[2]), _q.box[0] + 360)", "_q.box[3]")
-
+_IS_AGGREGATED = "(_spatial OR _temporal)"
 
-def named_values(frame: DataFrame, wanted: Mapping[str, str]) -> str:
-    """The non-missing variables of a row for which their SQL condition holds, as ``struct<variable, value, text>``."""
-    items = []
-    for name, value in present_values(frame, wanted).items():
-        number, text = (value, "NULL") if isinstance(frame.schema[name].dataType, NumericType) else ("NULL", value)
-        item = f"named_struct('variable', {literal(name)}, 'value', double({number}), 'text', string({text}))"
-        items.append(f"IF({wanted[name]} AND {value} IS NOT NULL, {item}, NULL)")
-    return f"CAST(array({', '.join(items)}) AS ARRAY<STRUCT<variable: STRING, value: DOUBLE, text: STRING>>)"
+# A limited result is first cut down in this many slices, so that no task ranks all of it.
+_SLICES = 256
 
 
-def in_long_form(dataset: Dataset, rows: DataFrame) -> DataFrame:
-    """Rows with ``query_id`` and `named_values` as ``_values``, in the form that all datasources share.
+def in_long_form(dataset: Dataset, rows: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """Rows of ``dataset`` that have a ``query_id``, in the form that the results of all datasources share.
 
-    There is one row per ``variable``, with a numeric ``value`` or a ``text``; a geometry counts as a variable. It lies
-    at ``time_utc``, ``level``, ``x`` and ``y``, at the ``others`` of its coordinates as JSON, and has a ``row_id`` and
-    a ``point_no``. What a result does not have is null.
+    There is one row per ``variable`` that is not missing, with a numeric ``value`` or a ``text``; a geometry counts as
+    a variable. It lies at ``time_utc``, ``level``, ``x`` and ``y``, at the ``others`` of its coordinates as JSON, and
+    has a ``row_id`` and a ``point_no``. What a result does not have is null.
     """
 
     def column(name: str | None, data_type: str) -> str:
         return f"CAST({quote(name) if name in rows.columns else 'NULL'} AS {data_type})"
 
-    own = dataset.coordinates
-    others = [quote(name) for key, name in own.items() if key not in ("t", "z", "x", "y", "g") and name in rows.columns]
+    own = {key: name for key, name in dataset.coordinates.items() if name in rows.columns}
+    others = [quote(name) for key, name in own.items() if key not in ("t", "z", "x", "y", "g")]
     place = {
         "point_no": column("point_no", "INT"),
         "time_utc": column(own.get("t"), "TIMESTAMP_NTZ"),
@@ -72,179 +53,134 @@ def in_long_form(dataset: Dataset, rows: DataFrame) -> DataFrame:
         "others": f"nullif(to_json(struct({', '.join(others)})), '{{}}')" if others else "string(NULL)",
         "row_id": column(dataset.row_id, "STRING"),
     }
-    geometry = named_values(rows, {own["g"]: "TRUE"} if own.get("g") in rows.columns else {})
-    items = rows.selectExpr("query_id", *named(place), f"concat(_values, {geometry}) AS _values")
-    items = items.selectExpr("query_id", *place, "explode(_values) AS _item").where("_item IS NOT NULL")
-    return items.selectExpr("query_id", *place, "_item.*")
+    items = [
+        f"{literal(name)}, "
+        + (f"double({value}), string(NULL)" if is_numeric(rows, name) else f"double(NULL), string({value})")
+        for name, value in present_values(rows, [*variables, *filter(None, [own.get("g")])]).items()
+    ] or ["string(NULL), double(NULL), string(NULL)"]
+    stacked = rows.selectExpr(
+        "query_id", *named(place), f"stack({len(items)}, {', '.join(items)}) AS (variable, value, text)"
+    )
+    return stacked.where("value IS NOT NULL OR text IS NOT NULL")
 
 
 def answer_together(queries: DataFrame, dataset: Dataset) -> DataFrame:
     """The results in long form of ``queries``, whose settings are columns, on a dataset in WGS84."""
-    return _Steps(queries, dataset).results()
+    return _Steps(Selection(queries, dataset)).results()
 
 
 class _Steps:
-    def __init__(self, queries: DataFrame, dataset: Dataset):
-        self.dataset, self.is_grid = dataset, dataset.container == GRID
-        self.listable = [key for key in "zt" if dataset.has(key)]
-        self.axes = read_axes(dataset.frame, list(dataset.coordinates.values()) if self.is_grid else [])
-        for key in self.listable if self.is_grid else ():
-            queries = queries.join(_brackets(queries, key, self.axes[dataset.column(key)]), "query_id", "left")
-        self.queries = weighed(queries.selectExpr("query_id", "struct(*) AS _q"))
+    def __init__(self, selection: Selection):
+        self.selection, self.dataset, self.is_grid = selection, selection.dataset, selection.is_grid
+        self._stored: list[tuple[str, DataFrame]] = []
 
     def results(self) -> DataFrame:
-        by_level = {"_q.z_type = 'series'": partial(self._at_listed_values, "z")}
-        by_time = {"_q.t_type = 'series'": partial(self._at_listed_values, "t")}
-        by_time |= {f"_q.frequency IS NOT NULL AND _q.resample = '{m}'": partial(self._resample, m) for m in RESAMPLINGS}
-        stages = [{"z": by_level, "t": by_time}[key] for key in self.listable]
-        is_reduced = any_of([_IS_AGGREGATED, _IS_LIMITED, *(condition for steps in stages for condition in steps)])
-
-        selected = self._select()
-        rows = checkpointed(selected.where(is_reduced).drop("_q"))
-        for steps in stages:
-            changed = [step(self._of(rows, condition)) for condition, step in steps.items()]
-            rows = checkpointed(union_all([self._of(rows, f"NOT {any_of(steps)}").drop("_q"), *changed]))
-        reduced = union_all([self._listed(self._of(rows, f"NOT {_IS_AGGREGATED}")), *self._aggregated(rows)])
-        unlimited, limited = self._of(reduced, f"NOT {_IS_LIMITED}"), self._first_rows(self._of(reduced, _IS_LIMITED))
-        parts = [self._listed(selected.where(f"NOT {is_reduced}")), unlimited.drop("_q"), limited.drop("_q")]
-        return in_long_form(self.dataset, union_all(parts))
-
-    def _of(self, rows: DataFrame, condition: str) -> DataFrame:
-        """The rows of the queries for which a condition holds, with their settings as ``_q``."""
-        return rows.join(self.queries.where(condition), "query_id")
+        if self.dataset.has("z"):
+            self._advance({"_z_listed": partial(self._at_listed_values, "z")})
+        if self.dataset.has("t"):
+            by_time = {
+                "_t_listed": partial(self._at_listed_values, "t"),
+                "_length IS NOT NULL AND _resample = 'mean'": self._resample_by_mean,
+                "_length IS NOT NULL AND _resample != 'mean'": self._resample_at_ticks,
+            }
+            self._advance(by_time)
+        whole = self._current(f"NOT {_IS_AGGREGATED} AND _limit IS NULL")
+        to_limit = [self._current(f"NOT {_IS_AGGREGATED} AND _limit IS NOT NULL")]
+        to_limit += [self._aggregate(self._current(_IS_AGGREGATED))] if self.dataset.numeric_variables else []
+        reduced = checkpointed(self._first_rows(union_all(to_limit)))
+        return union_all(in_long_form(self.dataset, rows, self._view(rows).variables) for rows in (whole, reduced))
+
+    def _advance(self, steps: Mapping[str, Callable[[DataFrame], DataFrame]]) -> None:
+        """Apply each step to the rows of the queries that meet its condition; no query meets two."""
+        changed = union_all(step(self._current(condition)) for condition, step in steps.items())
+        self._stored.append((any_of(steps), checkpointed(changed)))
+
+    def _current(self, condition: str) -> DataFrame:
+        """The rows of the queries that meet a condition, each as its last step left it, with the query's settings."""
+        parts = []
+        for changed, rows in reversed(self._stored):
+            parts.append(self.selection.of(rows, condition))
+            condition = f"({condition}) AND NOT {changed}"
+        return union_all([self.selection.rows(condition), *parts])
 
     def _view(self, rows: DataFrame) -> Dataset:
         companions = {"query_id": "query", **{name: key for key, name in _ORDINALS.items()}}
-        return self.dataset.with_frame(rows.drop("_q"), companions=companions)
-
-    def _select(self) -> DataFrame:
-        """Every row once per query that selects it, with null for the variables which that query leaves out."""
-        frame, key = self.dataset.frame, f"pmod(hash({', '.join(quoted(self.dataset.ordering))}), {_SPREAD}) AS _key"
-        everywhere = self.queries.where(f"NOT {_HAS_PLACE}").selectExpr("query_id", f"explode(sequence(0, {_SPREAD - 1})) AS _key")
-        parts = [frame.selectExpr("*", key).join(weighed(everywhere), "_key").drop("_key"), *self._in_places()]
-        rows = self._of(union_all(parts), "TRUE").where(self._along_coordinates())
-        return with_columns(rows, {name: f"IF({_wants(name)}, {quote(name)}, NULL)" for name in self.dataset.variables})
-
-    def _in_places(self) -> list[DataFrame]:
-        dataset = self.dataset
-        drawn = spatial.valid_geometries(self.queries.selectExpr("query_id", "_q.interp", "_q.geometry"), "geometry")
-        boxes = self.queries.where(f"{_BOX[0]} <= {_BOX[2]} AND {_BOX[1]} <= {_BOX[3]}")
-        shapes = union_all([drawn, boxes.selectExpr("query_id", "'Polygon' AS geom_type", f"{box_rings(*_BOX)} AS rings")])
-        if not dataset.has("x", "y"):
-            return self._features_in(shapes)
-        x, y = dataset.column("x"), dataset.column("y")
-        if not self.is_grid:
-            return [spatial.rows_by_shape(dataset.frame, x, y, shapes, "query_id")]
-        masked = spatial.rows_by_shape(dataset.frame, x, y, shapes.where("geom_type = 'Polygon'"), "query_id")
-        return [masked, self._sampled(spatial.point_positions(drawn, ["query_id", "interp"], x, y), x, y)]
-
-    def _sampled(self, points: DataFrame, x: str, y: str) -> DataFrame:
-        """Points that ask for the nearest node are moved onto it, so that all can be interpolated alike."""
-        for name, wanted in ((x, on_x_axis(quote(x), quote(y), self.dataset, self.axes[x])), (y, quote(y))):
-            located = self.axes[name].locate(points.selectExpr("*", f"{wanted} AS _wanted"), "_wanted", "_wanted")
-            moved = f"IF(interp = 'nearest', {nearest_node('_wanted', self.axes[name])}, _wanted)"
-            points = located.selectExpr(*quoted(points.columns), f"{moved} AS {quote('_at_' + name)}")
-        at, across = [At(name, quote("_at_" + name)) for name in (x, y)], self.dataset.columns_without("x", "y")
-        sampled = sample_grid(self.dataset.frame, checkpointed(points), at, self.dataset.variables, across, self.axes)
-        return sampled.selectExpr("query_id", "point_no", *quoted(self.dataset.frame.columns))
-
-    def _features_in(self, shapes: DataFrame) -> list[DataFrame]:
-        frame, column = self.dataset.frame, self.dataset.column("g")
-        features = spatial.valid_geometries(frame, column).selectExpr("*", f"sha2({quote(column)}, 224) AS _digest")
-        met = checkpointed(features.join(spatial.intersecting_pairs(shapes, ["query_id"], features, ["_digest"]), "_digest"))
-        clipped = clip_to_box(self._of(met, "_q.box IS NOT NULL"), _BOX)
-        parts = [with_columns(clipped, {column: to_geojson("geom_type", "rings")}), self._of(met, "_q.box IS NULL")]
-        return [part.selectExpr("query_id", *quoted(frame.columns)) for part in parts]
-
-    def _along_coordinates(self) -> str:
-        types, conditions = dict(self.dataset.frame.dtypes), []
-        for key in self.listable:
-            value, values = present_values(self.dataset.frame, [self.dataset.column(key)]).popitem()[1], f"_q.{key}_values"
-            in_range = f"{value} >= coalesce(get({values}, 0), {value}) AND {value} <= coalesce(get({values}, 1), {value})"
-            # A limit also counts rows without a value, and only all cells together tell which rows there are.
-            needed = f"array_contains(_q.{key}_needed, {value}) OR {_IS_LIMITED}" if self.is_grid else "TRUE"
-            conditions.append(f"{values} IS NULL OR IF(_q.{key}_type = 'range', {in_range}, {needed})")
-        for name in self.dataset.columns_without("x", "y", "z", "t", "g"):
-            is_listed = f"exists(_s.values, _text -> {read_as('_text', types[name])} = {quote(name)})"
-            conditions.append(f"size(_q.selectors) = 0 OR forall(_q.selectors, _s -> _s.coord != {literal(name)} OR {is_listed})")
-        return all_of(conditions)
+        return self.dataset.with_frame(self.selection.without_settings(rows), companions=companions)
 
     def _at_listed_values(self, key: str, rows: DataFrame) -> DataFrame:
         view, name = self._view(rows), self.dataset.column(key)
-        others, along = view.columns_without(key), quote(name)
+        others, along, variables = view.columns_without(key), quote(name), view.variables
         if self.is_grid:
-            steps = f"filter(_q.{key}_steps, _s -> {along} IN (_s._lower, _s._upper) OR {_IS_LIMITED})"
-            paired = rows.selectExpr("*", f"inline({steps})")
-            picks = {v: [f"max(IF({along} = {side}, {quote(v)}, NULL))" for side in ("_lower", "_upper")] for v in view.variables}
-            results = {v: blend(*pick, "max(_fraction)") for v, pick in picks.items()}
+            paired = rows.selectExpr("*", f"inline(_{key}_steps)").where(
+                f"{along} IN (_lower, _upper) OR _limit IS NOT NULL"
+            )
+            results = {variable: _read_from_axis(along, quote(variable)) for variable in variables}
         else:
-            readings = series.current_readings(view.frame, others, name, view.variables, view.row_id)
-            readings = self._of(readings.where(any_of(f"{v} IS NOT NULL" for v in quoted(view.variables))), "TRUE")
-            paired = readings.selectExpr("*", f"posexplode(_q.{key}_values) AS (_number, _target)")
-            results = {v: _read_between(key, along, v, v in view.numeric_variables) for v in view.variables}
+            readings = series.current_readings(rows, others, name, variables, view.row_id)
+            readings = self.selection.of(readings.where(any_of(f"{v} IS NOT NULL" for v in quoted(variables))), "TRUE")
+            paired = readings.selectExpr("*", f"posexplode(_{key}_values) AS (_number, _target)")
+            results = {v: _read_between(key, along, quote(v), is_numeric(rows, v)) for v in variables}
         read = grouped(paired, [*others, "_number", "_target"], results)
         return read.withColumnsRenamed({"_number": _ORDINALS[key], "_target": name})
 
-    def _resample(self, method: str, rows: DataFrame) -> DataFrame:
-        def start_of_period(time: str) -> str:
-            months, fixed = (period_start(time, Frequency(unit, "_length", "_origin")) for unit in ("month", "microsecond"))
-            return f"IF(_in_months, {months}, {fixed})"
+    def _resample_by_mean(self, rows: DataFrame) -> DataFrame:
+        view = self._view(rows)
+        return series.resample_by_mean(
+            rows, view.columns_without("t"), view.column("t"), view.numeric_variables, _period
+        )
 
+    def _resample_at_ticks(self, rows: DataFrame) -> DataFrame:
         view, time = self._view(rows), self.dataset.column("t")
-        periods = {"_in_months": "_q.frequency.unit = 'month'", "_length": "_q.frequency.length", "_origin": "_q.frequency.origin"}
-        rows, keys, variables = with_columns(rows, periods), [*view.columns_without("t"), *periods], view.variables
-        if method == "mean":
-            return series.resample_by_mean(rows, keys, time, view.numeric_variables, start_of_period).drop(*periods)
+        keys = [*view.columns_without("t"), "_in_months", "_length", "_origin", "_is_nearest"]
+        rows = rows.selectExpr("*", "_resample = 'nearest' AS _is_nearest")
         if not self.is_grid:
-            rows = series.current_readings(rows, keys, time, variables, view.row_id)
-        ticks = series.resample_at_ticks(rows, keys, time, variables, start_of_period, method, not self.is_grid)
-        return ticks.selectExpr(*quoted([*view.columns_without("t"), time, *variables]))
-
-    def _listed(self, rows: DataFrame) -> DataFrame:
-        values = named_values(rows, dict.fromkeys(self.dataset.variables, "TRUE"))
-        return rows.selectExpr("*", f"{values} AS _values").drop("_q", *self.dataset.variables)
+            rows = series.current_readings(rows, keys, time, view.variables, view.row_id)
+        ticks, readings = series.around_ticks(rows, keys, time, view.variables, _period, skip_missing=not self.is_grid)
+        values = {
+            name: f"IF(_is_nearest, {reading.value('nearest')}, {reading.value('linear')})"
+            for name, reading in readings.items()
+        }
+        return ticks.selectExpr(*quoted([*view.columns_without("t"), time]), *named(values))
 
-    def _aggregated(self, rows: DataFrame) -> Sequence[DataFrame]:
+    def _aggregate(self, rows: DataFrame) -> DataFrame:
         view, variables = self._view(rows), self.dataset.numeric_variables
-        if not variables:
-            return []
-        stays = {"_q.spatial": view.columns_without(*view.space_keys), "_q.temporal": view.columns_without("t")}
+        stays = {"_spatial": view.columns_without(*view.space_keys), "_temporal": view.columns_without("t")}
         keys = {
             name: f"IF({any_of(flag for flag, kept in stays.items() if name not in kept)}, NULL, {quote(name)})"
             for name in view.columns_without()
         }
-        totals = summarise(with_columns(self._of(rows, _IS_AGGREGATED), keys), list(keys), variables, OPERATIONS, not self.is_grid)
-        wanted = {f"{name}_{op}": f"array_contains(_q.operations, '{op}')" for name in variables for op in OPERATIONS}
-        return [self._of(totals, _IS_AGGREGATED).selectExpr(*quoted(keys), f"{named_values(totals, wanted)} AS _values")]
+        totals = summarise(with_columns(rows, keys), list(keys), variables, OPERATIONS, sample=not self.is_grid)
+        wanted = {
+            f"{name}_{op}": f"IF(array_contains(_operations, '{op}'), {quote(f'{name}_{op}')}, NULL)"
+            for name in variables
+            for op in OPERATIONS
+        }
+        return with_columns(self.selection.of(totals, _IS_AGGREGATED), wanted)
 
     def _first_rows(self, rows: DataFrame) -> DataFrame:
-        """A large result is first cut down in slices, so that no task ranks all of it."""
-        order = ", ".join(quoted(self._view(rows).ordering))
-        for part in (f"query_id, pmod(hash({order}), {_SPREAD})", "query_id"):
-            ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {part} ORDER BY {order}) AS _rank")
-            rows = ranked.where("_rank <= _q.row_limit").drop("_rank")
-        return rows
+        view = self._view(rows)
+        order = ", ".join(quoted(view.ordering))
+        for part in (f"pmod(hash({order}), {_SLICES})", "0"):
+            window = f"PARTITION BY query_id, IF(_limit IS NULL, hash({order}), {part}) ORDER BY {order}"
+            ranked = rows.selectExpr(*quoted(view.frame.columns), "_limit", f"row_number() OVER ({window}) AS _rank")
+            rows = ranked.where("_limit IS NULL OR _rank <= _limit")
+        return rows.drop("_limit", "_rank")
 
 
-def _wants(variable: str) -> str:
-    return f"(size(_q.variables) = 0 OR array_contains(_q.variables, {literal(variable)}))"
+def _period(time: str) -> str:
+    """The start of the period that holds a time, by the frequency of the row's own query."""
+    months, fixed = (period_start(time, Frequency(unit, "_length", "_origin")) for unit in ("month", "microsecond"))
+    return f"IF(_in_months, {months}, {fixed})"
 
 
-def _brackets(queries: DataFrame, key: str, axis: Axis) -> DataFrame:
-    """Per query with listed times or levels: how each is read from the axis, and all axis values that this needs."""
-    listed = queries.where(f"{key}_type = 'series'").selectExpr("*", f"posexplode({key}_values) AS (_number, _target)")
-    is_single = f"({key}_interp = 'nearest' OR _target = _target_lower)"
-    step = f"""struct(_number, _target, IF({is_single}, {nearest_node("_target", axis)}, _target_lower) AS _lower,
-        IF({is_single}, NULL, _target_upper) AS _upper, IF({is_single}, 0D, {fraction_of_step("_target", axis)}) AS _fraction)"""
-    steps = grouped(axis.locate(listed, "_target", "_target"), ["query_id"], {f"{key}_steps": f"collect_list({step})"})
-    return steps.selectExpr("*", f"array_compact(array_union({key}_steps._lower, {key}_steps._upper)) AS {key}_needed")
+def _read_from_axis(along: str, value: str) -> str:
+    """The aggregate that reads a grid between ``_lower`` and ``_upper``."""
+    return blend(*(f"max(IF({along} = {side}, {value}, NULL))" for side in ("_lower", "_upper")), "max(_fraction)")
 
 
-def _read_between(key: str, along: str, variable: str, is_number: bool) -> str:
+def _read_between(key: str, along: str, value: str, is_number: bool) -> str:
     """The aggregate that reads an irregular series at ``_target``."""
-    value = quote(variable)
     before = series.end_reading("max", f"IF({along} < _target AND {value} IS NOT NULL, {along}, NULL)", value)
     after = series.end_reading("min", f"IF({along} >= _target AND {value} IS NOT NULL, {along}, NULL)", value)
-    between = series.Between(before, after, "_target", "timestamp_ntz" if key == "t" else "double")
-    nearest = between.value("nearest")
-    return f"IF(max(_q.{key}_interp = 'nearest'), {nearest}, {between.value('linear')})" if is_number else nearest
+    between = series.Between(before, after, "_target", "timestamp_ntz" if key == "t" else "double", is_number)
+    return f"IF(max(_{key}_interp = 'nearest'), {between.value('nearest')}, {between.value('linear')})"

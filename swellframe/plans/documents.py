@@ -22,7 +22,7 @@ from swellframe.functions.times import parse_time_text, query_period
 from swellframe.model import query as model
 from swellframe.model.geometry import Box
 from swellframe.operators.aggregate import grouped
-from swellframe.operators.joins import join_summary
+from swellframe.operators.joins import join_summary, spread
 from swellframe.session import checkpointed
 
 # The settings that a part of a query has when its document leaves them out.
@@ -37,7 +37,7 @@ _EMPTY_VALUES = ('""', "[]", "{}", "0", "false")
 
 def with_document(requests: DataFrame) -> DataFrame:
     """Parse ``body`` once, as the variant ``document``; it is null unless the body is well-formed JSON."""
-    return requests.selectExpr("*", computed_once(document=parse_document("body")))
+    return spread(requests).selectExpr("*", computed_once(document=parse_document("body")))
 
 
 def field(path: str) -> str:
@@ -87,7 +87,11 @@ def verdict() -> str:
     rules = [
         ("bad_json", f"{as_object('document')} IS NOT NULL"),
         ("bad_datasource", f"{id_length} >= {model.ID_LENGTHS[0]} AND {id_length} <= {model.ID_LENGTHS[-1]}"),
-        optional("timefilter", has_length("timefilter", "times", 0), f"NOT array_contains({resolved_times()}.kind, 'invalid')"),
+        optional(
+            "timefilter",
+            has_length("timefilter", "times", 0),
+            f"NOT array_contains({resolved_times()}.kind, 'invalid')",
+        ),
         optional(
             "geofilter",
             one_of(setting("geofilter", "type"), model.GEOFILTER_TYPES),
@@ -106,7 +110,9 @@ def verdict() -> str:
 def validate_documents(requests: DataFrame) -> DataFrame:
     """Each query's ``verdict`` and ``unknown_keys``. Every distinct unknown key raises one warning."""
     unknown = f"sort_array(filter(map_keys({as_object('document')}), _key -> NOT {one_of('_key', model.KNOWN_KEYS)}))"
-    report = checkpointed(with_document(requests).selectExpr("query_id", f"{verdict()} AS verdict", f"{unknown} AS unknown_keys"))
+    report = checkpointed(
+        with_document(requests).selectExpr("query_id", f"{verdict()} AS verdict", f"{unknown} AS unknown_keys")
+    )
     for key, n_queries in report.selectExpr("explode(unknown_keys) AS key").groupBy("key").count().toLocalIterator():
         warnings.warn(f"{model.unknown_key_message(key)} ({n_queries} queries)", stacklevel=2)
     return report
@@ -135,10 +141,16 @@ def fingerprint_documents(requests: DataFrame) -> DataFrame:
     meaningful = f"{one_of('_m.key', model.KNOWN_KEYS)} AND NOT {is_absent('_m.value')}"
     members = f"""transform(filter(map_entries({as_object("document")}), _m -> {meaningful}),
                             _m -> named_struct('key', _m.key, 'text', {_canonical_member("_m")}))"""
-    is_plain = f"forall(_members, _m -> {one_of('_m.key', model.DESCRIPTIVE_KEYS)} OR {one_of('_m.text', _EMPTY_VALUES)})"
-    normal = with_document(requests).selectExpr("query_id", computed_once(_members=members)).where("_members IS NOT NULL")
+    is_plain = (
+        f"forall(_members, _m -> {one_of('_m.key', model.DESCRIPTIVE_KEYS)} OR {one_of('_m.text', _EMPTY_VALUES)})"
+    )
+    normal = (
+        with_document(requests).selectExpr("query_id", computed_once(_members=members)).where("_members IS NOT NULL")
+    )
     queries = checkpointed(
-        normal.selectExpr("query_id", "sha2(to_json(sort_array(_members)), 224) AS fingerprint", f"{is_plain} AS is_plain")
+        normal.selectExpr(
+            "query_id", "sha2(to_json(sort_array(_members)), 224) AS fingerprint", f"{is_plain} AS is_plain"
+        )
     )
     sharers = grouped(queries, ["fingerprint"], {"first_query_id": "min(query_id)", "n_same": "count(1)"})
     joined = join_summary(queries, sharers, ["fingerprint"])
@@ -147,18 +159,21 @@ def fingerprint_documents(requests: DataFrame) -> DataFrame:
 
 def _canonical_member(entry: str) -> str:
     """The canonical text of one top-level member, with default settings filled in and times compared by value."""
-    defaults = {part: {name: json.dumps(value) for name, value in given.items()} for part, given in DEFAULT_SETTINGS.items()}
+    defaults = {
+        part: {name: json.dumps(value) for name, value in given.items()} for part, given in DEFAULT_SETTINGS.items()
+    }
     by_value = let(
         f"coalesce(string({parse_time_text('_text')}), string({query_period('_text')}), {canonical('_element')})",
         _text=as_string("_element"),
     )
     times = f"IF({entry}.key = 'timefilter' AND _name = 'times', {as_list('_value')}, NULL)"
     text = f"coalesce(to_json(transform({times}, _element -> {by_value})), {canonical('_value')})"
+    given = f"transform_values({as_object(f'{entry}.value')}, (_name, _value) -> {text})"
     filled = "map_zip_with(_given, _defaults, (_name, _own, _default) -> coalesce(_own, _default))"
     return let(
         f"coalesce(concat('settings', to_json(sort_array(map_entries({filled})))), {canonical(f'{entry}.value')})",
         _defaults=f"try_element_at({constant(defaults, 'map<string,map<string,string>>')}, {entry}.key)",
-        _given=f"IF(_defaults IS NULL, NULL, transform_values({as_object(f'{entry}.value')}, (_name, _value) -> {text}))",
+        _given=f"IF(_defaults IS NULL, NULL, {given})",
     )
 
 

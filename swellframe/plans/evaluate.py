@@ -21,7 +21,7 @@ from swellframe.operators import series
 from swellframe.operators.aggregate import summarise
 from swellframe.operators.axes import AxisReader, axis_reader
 from swellframe.operators.columns import among, present_values
-from swellframe.operators.interpolate import grid_at_values
+from swellframe.operators.fields import grid_at_values
 from swellframe.operators.named_functions import apply_functions
 from swellframe.plans.places import in_crs, names_points, select_places
 from swellframe.plans.sampling import Listed, sample_at_points
@@ -112,11 +112,15 @@ def _at_listed_values(dataset: Dataset, listed: Listed, axes: AxisReader) -> Dat
     column, others, variables = dataset.column(listed.key), dataset.columns_without(listed.key), dataset.variables
     if dataset.container == GRID:
         axis = axes([column])[column]
-        frame = grid_at_values(dataset.frame, column, listed.values, others, variables, listed.method, listed.ordinal, axis)
+        frame = grid_at_values(
+            dataset.frame, column, listed.values, others, variables, listed.method, listed.ordinal, axis
+        )
         frame = frame.drop(f"grid_{column}")
     else:
         readings = series.current_readings(dataset.frame, others, column, variables, dataset.row_id)
-        frame = series.series_at_values(readings, others, column, listed.values, variables, listed.method, listed.ordinal)
+        frame = series.series_at_values(
+            readings, others, column, listed.values, variables, listed.method, listed.ordinal
+        )
     if listed.per_point:
         frame = frame.where(f"{listed.ordinal} = point_no").drop(listed.ordinal)
     return dataset.with_frame(frame, companions={**dataset.companions, listed.ordinal: listed.key})
@@ -126,11 +130,15 @@ def _resample(dataset: Dataset, timefilter: TimeFilter) -> Dataset:
     """Downsample each series. Gaps in readings are bridged, but a missing cell of a grid stays missing."""
     frame, time, others = dataset.frame, dataset.column("t"), dataset.columns_without("t")
     if timefilter.resample == "mean":
-        return dataset.with_frame(series.resample_by_mean(frame, others, time, dataset.numeric_variables, timefilter.frequency))
+        return dataset.with_frame(
+            series.resample_by_mean(frame, others, time, dataset.numeric_variables, timefilter.frequency)
+        )
     variables, is_grid = dataset.variables, dataset.container == GRID
     if not is_grid:
         frame = series.current_readings(frame, others, time, variables, dataset.row_id)
-    frame = series.resample_at_ticks(frame, others, time, variables, timefilter.frequency, timefilter.resample, not is_grid)
+    frame = series.resample_at_ticks(
+        frame, others, time, variables, timefilter.frequency, timefilter.resample, not is_grid
+    )
     return dataset.with_frame(frame.selectExpr(*quoted([*others, time, *variables])))
 
 

@@ -54,7 +54,7 @@ def select_places(
     read_axes: AxisReader,
     listed: Sequence[Listed] = (),
 ) -> Dataset:
-    """The rows, cells or features that the geofilter selects, downsampled to its resolution; all in units of ``crs``."""
+    """The rows, cells or features that the geofilter selects, downsampled to its resolution, in units of ``crs``."""
     if not dataset.has("x", "y"):
         if dataset.has("g"):
             return _select_features(in_crs(dataset, crs), geofilter, layer and in_crs(layer, crs))
@@ -68,7 +68,9 @@ def select_places(
         half_cell = tuple(axis.step / 2 for axis in read_axes([x, y]).values())
         given = given if layer else reproject_geometry(dataset.frame.sparkSession, given, crs, dataset.crs)
     else:
-        reach = None if layer else given if isinstance(given, Box) else given.bounds.widened(*[geofilter.resolution] * 2)
+        reach = (
+            None if layer else given if isinstance(given, Box) else given.bounds.widened(*[geofilter.resolution] * 2)
+        )
         dataset = in_crs(_near(dataset, reach, crs), crs)
 
     frame, geographic = dataset.frame, dataset.crs.is_geographic
@@ -76,7 +78,9 @@ def select_places(
     if any(values.per_point for values in listed):
         return _rows_by_point(dataset, given, distance, listed)
     if layer:
-        frame = spatial.rows_in_shapes(frame, x, y, _geometries(in_crs(layer, dataset.crs)), distance, half_cell, geographic)
+        frame = spatial.rows_in_shapes(
+            frame, x, y, _geometries(in_crs(layer, dataset.crs)), distance, half_cell, geographic
+        )
     elif isinstance(given, Geometry):
         frame = spatial.rows_in_geometry(frame, x, y, given, distance, half_cell, geographic)
     else:
@@ -102,7 +106,9 @@ def _near(dataset: Dataset, box: Box | None, crs: Crs) -> Dataset:
         return dataset
     lattice = tuple((x, y) for x in np.linspace(box.xmin, box.xmax, 9) for y in np.linspace(box.ymin, box.ymax, 9))
     try:
-        there = reproject_geometry(dataset.frame.sparkSession, Geometry("MultiPoint", (lattice,)), crs, dataset.crs).bounds
+        there = (
+            reproject_geometry(dataset.frame.sparkSession, Geometry("MultiPoint", (lattice,)), crs, dataset.crs).bounds
+        )
     except CrsError:
         return dataset
     degrees = [side for side, system in ((there, dataset.crs), (box, crs)) if system.is_geographic]
@@ -119,7 +125,9 @@ def _rows_by_point(table: Dataset, track: Geometry, distance: float, listed: Seq
     points = given_points(table.frame.sparkSession, track, "x", "y", listed)
     features = points.selectExpr("point_no", "'Point' AS geom_type", "array(array(struct(x, y))) AS rings")
     index = spatial.index_shapes(features, ["point_no"], (literal(distance),) * 2, table.crs.is_geographic)
-    pairs = index.join_points(table.frame, table.column("x"), table.column("y"), spatial.position_test("shape", distance))
+    pairs = index.join_points(
+        table.frame, table.column("x"), table.column("y"), spatial.position_test("shape", distance)
+    )
     frame = pairs.selectExpr("point_no", *quoted(table.frame.columns))
     return table.with_frame(frame, companions={**table.companions, "point_no": "g"})
 

@@ -46,7 +46,9 @@ def given_points(spark: SparkSession, geometry: Geometry, x: str, y: str, listed
     positions = geometry.positions
     if any(values.per_point and len(values.values) != len(positions) for values in listed):
         raise QueryError(f"A trajectory over {len(positions)} points needs as many times or levels")
-    rows = constant([{"n": n, "x": x, "y": y} for n, (x, y) in enumerate(positions)], "array<struct<n:int,x:double,y:double>>")
+    rows = constant(
+        [{"n": n, "x": x, "y": y} for n, (x, y) in enumerate(positions)], "array<struct<n:int,x:double,y:double>>"
+    )
     return spark.sql(f"SELECT inline({rows}) AS (point_no, {quote(x)}, {quote(y)})")
 
 
@@ -92,7 +94,13 @@ def sample_at_points(
     at = [At(x, on_x_axis("_east", "_north", grid, axes[x]), geofilter.interp), At(y, "_north", geofilter.interp)]
     for values in listed:
         along_track = values.per_point and values.key == "t"
-        at.append(At(grid.column(values.key), quote(grid.column(values.key)), geofilter.interp if along_track else values.method))
+        at.append(
+            At(
+                grid.column(values.key),
+                quote(grid.column(values.key)),
+                geofilter.interp if along_track else values.method,
+            )
+        )
 
     across = [name for name in grid.columns_without() if name not in {place.coordinate for place in at}]
     sampled = sample_grid(grid.frame, placed, at, grid.variables, across, axes)

@@ -11,10 +11,10 @@ from swellframe.errors import AppendRefusedError, WriteError
 from swellframe.functions.sql import literal, one_of, quote, within
 from swellframe.functions.times import epoch_micros
 from swellframe.model.dataset import Dataset
-from swellframe.model.datasource import GRID
+from swellframe.model.datasource import GRID, Datasource
 from swellframe.model.times import to_utc
 from swellframe.operators import append
-from swellframe.session import side_by_side
+from swellframe.session import checkpointed, side_by_side
 from swellframe.sources.stored import GROUP_COLUMN, StoredSource
 from swellframe.sources.versioned import Staged
 
@@ -36,15 +36,17 @@ def append_along(
     layout, new = source.layout, rows.drop(order) if order else rows
     groups = [GROUP_COLUMN] if layout.grouped else []
     keys = [*dict.fromkeys([*groups, coordinate, *Dataset(new, entry.coordinates, entry.container).columns_without()])]
-    first, last = new.selectExpr(f"min({quote(coordinate)})", f"max({quote(coordinate)})").first()
+    series = groups if entry.container == GRID else [name for name in keys if name != coordinate]
+    steps = checkpointed(append.coordinate_steps(rows, coordinate, series, order))
+    first, last = steps.selectExpr(f"min({quote(coordinate)})", f"max({quote(coordinate)})").first()
     span = (first, last) if coordinate == layout.time else (None, None)
-    in_span = source.read_keys((key for key in source.keys if layout.overlaps(key, *span)), like=new)
+    stored = source.read_keys((key for key in source.keys if layout.overlaps(key, *span)), like=new)
+    in_range = "FALSE" if first is None else within(quote(coordinate), first, last)
 
-    series = groups if entry.container == GRID else [name for name in keys if name != coordinate]
-    verdict = append.judge_append(in_span.where(within(quote(coordinate), first, last)), rows, coordinate, series, order)
+    verdict = append.judge_append(stored.where(in_range), steps, coordinate, series)
     if verdict != append.ACCEPTED:
         raise AppendRefusedError(verdict, f"along {coordinate!r}, {append.REASONS[verdict]}")
-    touched = source.touched_keys(new)
+    touched = source.touched_keys(steps if coordinate == layout.time else new)
     merge = append.merge_cells if entry.container == GRID else append.replace_rows
     source.commit(source.stage(merge(source.read_keys(touched, like=new), new, keys)), touched, entry, marks)
 

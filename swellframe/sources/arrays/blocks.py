@@ -22,7 +22,7 @@ ship_with_tasks(__name__)
 ship_with_tasks(errors.__name__)
 
 # About how many values one task decodes at a time.
-VALUES_PER_RUN = 2**22
+VALUES_PER_RUN = 2**20
 
 _REAL_CALENDARS = ("standard", "gregorian", "proleptic_gregorian")
 
@@ -90,7 +90,9 @@ class Blocks:
         size = math.prod(self.block_shape)
         if self.path_pattern:
             try:
-                with open_file(self.file + self.path_pattern.format(*np.unravel_index(number, self.block_counts))) as file:
+                with open_file(
+                    self.file + self.path_pattern.format(*np.unravel_index(number, self.block_counts))
+                ) as file:
                     content = file.read()
             except FileNotFoundError:
                 return None
@@ -119,7 +121,9 @@ class Blocks:
         declared = self.attributes
         fills = [declared[name] for name in ("_FillValue", "missing_value") if declared.get(name) is not None]
         values = stored.astype(float) * declared.get("scale_factor", 1) + declared.get("add_offset", 0)
-        values[np.isin(stored, np.array(fills, float).astype(stored.dtype if stored.dtype.kind == "f" else float))] = np.nan
+        values[np.isin(stored, np.array(fills, float).astype(stored.dtype if stored.dtype.kind == "f" else float))] = (
+            np.nan
+        )
         if not self.is_time:
             return values
         if declared.get("calendar", "standard").lower() not in _REAL_CALENDARS:

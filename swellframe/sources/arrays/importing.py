@@ -43,7 +43,9 @@ def read_arrays(spark: SparkSession, folder: str, variables: Sequence[str] | Non
     """
     runs, found = measured(_dataset_paths(spark, folder).mapInArrow(_list_runs, _RUN_SCHEMA), n_runs="count(1)")
     kinds = runs.drop("blocks").distinct().take(_MOST_ARRAY_KINDS + 1)
-    fields = {kind for kind in kinds if kind.dimensions != kind.variable and kind.variable in (variables or [kind.variable])}
+    fields = {
+        kind for kind in kinds if kind.dimensions != kind.variable and kind.variable in (variables or [kind.variable])
+    }
     if not fields or len(kinds) > _MOST_ARRAY_KINDS:
         raise FormatError(f"The files in {folder} do not hold the variables of one grid")
     dimensions = max(sorted(kind.dimensions.split("/") for kind in fields), key=len)
@@ -75,7 +77,9 @@ def import_arrays(store: Store, datasource_id: str, folder: str, **properties: A
 
 def _dataset_paths(spark: SparkSession, folder: str) -> DataFrame:
     """The stores and files to read. The folders of stores, which may hold millions of chunks, are not listed."""
-    paths = [folder] if folder.endswith(".zarr") else [f"{folder}/{name}" for name in Files(spark, folder).children(folder)]
+    paths = (
+        [folder] if folder.endswith(".zarr") else [f"{folder}/{name}" for name in Files(spark, folder).children(folder)]
+    )
     stores = [path for path in paths if path.endswith(".zarr")]
     listed = spark.sql(f"SELECT explode({constant(stores, 'array<string>')}) AS path")
     if len(stores) == len(paths):
@@ -97,7 +101,9 @@ def _list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _kind_of(array: Blocks) -> tuple[str, str, str, str | None]:
     packing = (array.attributes.get("scale_factor", 1), array.attributes.get("add_offset", 0))
     is_whole = np.dtype(array.dtype).kind != "f" and all(isinstance(number, int) for number in packing)
-    data_type, crs = "timestamp_ntz" if array.is_time else "bigint" if is_whole else "double", array.attributes.get("crs")
+    data_type, crs = "timestamp_ntz" if array.is_time else "bigint" if is_whole else "double", array.attributes.get(
+        "crs"
+    )
     return array.variable, "/".join(array.dimensions), data_type, crs and str(crs)
 
 
@@ -118,12 +124,16 @@ def _decode(runs: DataFrame, dimensions: Sequence[str] | None) -> DataFrame:
     return labelled.mapInArrow(decode, ", ".join(f"{name} {data_type}" for name, data_type in zip(names, types)))
 
 
-def _with_coordinate(cells: DataFrame, index: str, name: str, axis_values: DataFrame, data_type: str | None) -> DataFrame:
+def _with_coordinate(
+    cells: DataFrame, index: str, name: str, axis_values: DataFrame, data_type: str | None
+) -> DataFrame:
     """Turn an index into the coordinate of the cell's own file. A dimension without coordinates keeps its index."""
     if data_type is None:
         return cells.withColumnRenamed(index, name)
     value = from_epoch_micros("bigint(_value)") if data_type == "timestamp_ntz" else f"CAST(_value AS {data_type})"
-    axis = axis_values.where(f"_variable = {literal(name)}").selectExpr("_file", f"_i0 AS {index}", f"{value} AS {quote(name)}")
+    axis = axis_values.where(f"_variable = {literal(name)}").selectExpr(
+        "_file", f"_i0 AS {index}", f"{value} AS {quote(name)}"
+    )
     return cells.join(axis, ["_file", index], "left").drop(index)
 
 

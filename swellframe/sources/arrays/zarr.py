@@ -62,7 +62,9 @@ def _version_3(uri: str, name: str, metadata: dict[str, Any]) -> Blocks:
     if isinstance(attributes.get("_FillValue"), str):
         attributes["_FillValue"] = metadata["fill_value"]
     layout = metadata["shape"], metadata["chunk_grid"]["configuration"]["chunk_shape"], dtype.str
-    return Blocks(uri, name, metadata.get("dimension_names"), *layout, attributes, next(iter(compressors), None), f"/{name}/{key}")
+    return Blocks(
+        uri, name, metadata.get("dimension_names"), *layout, attributes, next(iter(compressors), None), f"/{name}/{key}"
+    )
 
 
 def _read_json(uri: str) -> dict[str, Any] | None:
@@ -73,7 +75,9 @@ def _read_json(uri: str) -> dict[str, Any] | None:
         return None
 
 
-def write_zarr(grid: DataFrame, uri: str, dimensions: Sequence[str], variables: Sequence[str], chunk_shape: Sequence[int]) -> None:
+def write_zarr(
+    grid: DataFrame, uri: str, dimensions: Sequence[str], variables: Sequence[str], chunk_shape: Sequence[int]
+) -> None:
     """Write a grid with numeric or time coordinates as a new store of doubles, in the conventions of xarray.
 
     Each task writes the chunks whose cells were shuffled to it. The metadata comes last, so a store that is not
@@ -89,7 +93,9 @@ def write_zarr(grid: DataFrame, uri: str, dimensions: Sequence[str], variables:
         documents |= _array_documents(name, dimensions, [axis.size for axis in axes], chunk_shape, {})
     for axis in axes:
         name, side = quote(axis.name), [max(min(axis.size, _AXIS_CHUNK), 1)]
-        values = axis.numbered(grid.sparkSession).selectExpr("index AS _i0", f"{as_number(name, axis.data_type)} AS {name}")
+        values = axis.numbered(grid.sparkSession).selectExpr(
+            "index AS _i0", f"{as_number(name, axis.data_type)} AS {name}"
+        )
         writes.append(_write_chunks(values, uri, [axis.name], side))
         attributes = _TIME_ATTRIBUTES if axis.data_type == "timestamp_ntz" else {}
         documents |= _array_documents(axis.name, [axis.name], [axis.size], side, attributes)
@@ -121,7 +127,9 @@ def _array_documents(
 ) -> dict[str, Any]:
     layout = {"zarr_format": 2, "shape": list(shape), "chunks": list(chunks), "dtype": "<f8", "order": "C"}
     encoding = {"fill_value": "NaN", "filters": None, "compressor": {"id": "zlib", "level": 1}}
-    return {f"{name}/.zarray": layout | encoding, f"{name}/.zattrs": {"_ARRAY_DIMENSIONS": list(dimensions)} | attributes}
+    return {
+        f"{name}/.zarray": layout | encoding, f"{name}/.zattrs": {"_ARRAY_DIMENSIONS": list(dimensions)} | attributes
+    }
 
 
 def _write_file(uri: str, content: bytes) -> None:

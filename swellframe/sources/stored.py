@@ -146,7 +146,9 @@ class StoredSource:
         self, entry: Datasource | None, layout: Layout, staged: Staged | None = None, marks: Mapping | None = None
     ) -> None:
         """Replace everything: the entry (None deletes it), the layout, all rows and all marks."""
-        self.table.commit(staged, self.keys, entry=entry and entry.to_document(), layout=asdict(layout), marks=marks or {})
+        self.table.commit(
+            staged, self.keys, entry=entry and entry.to_document(), layout=asdict(layout), marks=marks or {}
+        )
 
     def touched_keys(self, rows: DataFrame) -> list[str]:
         """The stored partitions into which some of ``rows`` fall."""

@@ -14,6 +14,7 @@ from swellframe.functions.values import present
 from swellframe.model.crs import Crs
 from swellframe.model.datasource import FEATURES, Datasource
 from swellframe.operators.columns import named
+from swellframe.operators.joins import spread
 from swellframe.operators.spatial import with_geometry
 from swellframe.session import checkpointed, side_by_side
 from swellframe.store import Store
@@ -35,12 +36,18 @@ def parse_csv_series(files: DataFrame, variables: Sequence[str], time_header: st
     is not the declared one gives one such row.
     """
     header = ",".join([time_header, *variables])
-    lines = files.selectExpr("object_name", computed_once(_lines=f"split(body, {literal(chr(13) + '?' + chr(10))})"))
-    file_problem = first_broken([("no_content", "_lines IS NOT NULL"), ("wrong_header", f"_lines[0] = {literal(header)}")])
+    lines = spread(files).selectExpr(
+        "object_name", computed_once(_lines=f"split(body, {literal(chr(13) + '?' + chr(10))})")
+    )
+    file_problem = first_broken(
+        [("no_content", "_lines IS NOT NULL"), ("wrong_header", f"_lines[0] = {literal(header)}")]
+    )
     numbered = lines.selectExpr("*", f"{file_problem} AS _problem").selectExpr(
         "object_name", "_problem", "posexplode(IF(_problem IS NULL, _lines, array(_lines[0]))) AS (_n, _line)"
     )
-    data = numbered.where("_problem IS NOT NULL OR _n > 0 AND _line != ''").selectExpr("*", "split(_line, ',') AS _fields")
+    data = numbered.where("_problem IS NOT NULL OR _n > 0 AND _line != ''").selectExpr(
+        "*", "split(_line, ',') AS _fields"
+    )
     time, *values = (f"trim(get(_fields, {n}))" for n in range(len(variables) + 1))
     line_problem = first_broken(
         [
@@ -67,7 +74,9 @@ def ingest_csv_series(store: Store, datasource_id: str, files: DataFrame, variab
     """
     exists, quarantine = datasource_id in store, store.quarantine(datasource_id)
     if exists:
-        files = files.join(store.dataset(datasource_id).frame.select("object_name").distinct(), "object_name", "left_anti")
+        files = files.join(
+            store.dataset(datasource_id).frame.select("object_name").distinct(), "object_name", "left_anti"
+        )
     lines = checkpointed(parse_csv_series(files, variables))
     good = lines.where("problem IS NULL").select("object_name", "time_utc", *quoted(variables))
     bad = lines.where("problem IS NOT NULL").selectExpr("object_name", "line_no", "line", "problem AS reason")

@@ -93,7 +93,9 @@ def write_rows(source: StoredSource, entry: Datasource, rows: DataFrame, options
 
     has_groups = GROUP_COLUMN in rows.columns
     replacing = options.overwrite or not options.append and container == GRID
-    if source.entry is None or source.entry.driver != STORE_DRIVER or replacing and not (has_groups and source.layout.grouped):
+    if source.entry is None or source.entry.driver != STORE_DRIVER or replacing and not (
+        has_groups and source.layout.grouped
+    ):
         _write_anew(source, entry, rows, options)
     elif has_groups != source.layout.grouped:
         raise WriteError(f"Datasource {entry.id!r} {'has no' if has_groups else 'is kept in'} groups")

@@ -27,7 +27,7 @@ from swellframe.operators.aggregate import grouped
 from swellframe.operators.append import CycleVerdict
 from swellframe.operators.axes import AxisReader, axis_reader
 from swellframe.operators.columns import decode
-from swellframe.plans.batch import answer_all
+from swellframe.plans.batch import Answers, answer_all
 from swellframe.plans.evaluate import evaluate, first_rows
 from swellframe.session import observed
 from swellframe.sources import appending, inference, writing
@@ -71,7 +71,7 @@ class Store:
         return self._find(datasource_id) is not None
 
     def attach(self, entry: Datasource, frame: DataFrame | None = None) -> None:
-        """Make a datasource known to this object alone, with nothing written: a frame, or files that ``entry`` names."""
+        """Make a datasource known to this object alone, writing nothing: a frame, or files that ``entry`` names."""
         self._attached[entry.id] = entry, frame
 
     def get_datasource(self, datasource_id: str) -> Datasource:
@@ -144,7 +144,7 @@ class Store:
         workspace = workspace if isinstance(workspace, Workspace) else Workspace(**workspace)
         return {key: self.query(query) for key, query in workspace.queries.items()}
 
-    def answer_all(self, requests: DataFrame, datasource_ids: Sequence[str]) -> DataFrame:
+    def answer_all(self, requests: DataFrame, datasource_ids: Sequence[str]) -> Answers:
         """The results of a whole table of query documents on these datasources; see `swellframe.plans.batch`."""
         return answer_all(requests, {key: self.dataset(key) for key in datasource_ids}, self._evaluate)
 
@@ -249,7 +249,9 @@ class Store:
 
     def quarantine(self, datasource_id: str) -> VersionedTable:
         """The table of what was refused on its way into a datasource, with the reasons."""
-        return self._source(datasource_id).quarantine
+        table = self._source(datasource_id).quarantine
+        table.refresh()
+        return table
 
     def stored(self, datasource_id: str) -> StoredSource:
         """The rows and the entry of a datasource that lies in the store."""
@@ -278,7 +280,9 @@ class Store:
         layer = self.dataset(geom.id, geom.parameters) if isinstance(geom, FilterGeometry) else None
         if layer and not layer.has("g"):
             raise QueryError(f"Datasource {geom.id!r} has no geometries to filter by")
-        return evaluate(query, self.dataset(query.datasource, query.parameters, times), now, layer, self._axes_of(query))
+        return evaluate(
+            query, self.dataset(query.datasource, query.parameters, times), now, layer, self._axes_of(query)
+        )
 
     def _holds_rows(self, entry: Datasource) -> bool:
         return entry.id not in self._attached and entry.driver not in READERS

@@ -41,4 +41,6 @@ def write_batches(
         if not source.has_reached(marks):
             write(batch, marks)
 
-    return stream.writeStream.foreachBatch(write_once).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return (
+        stream.writeStream.foreachBatch(write_once).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    )

@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. All content is made up for the tests, and the broken texts are broken on purpose."""
+"""Small tables full of awkward rows. All content is made up for the tests, the broken texts too."""
 
 from __future__ import annotations
 
@@ -36,8 +36,12 @@ def odd_tables() -> dict[str, list[dict]]:
         return chance.choices([None, NAN, 0.0, 4.0, chance.randrange(-16, 64) / 8], [1, 1, 1, 2, 25])[0]
 
     def position() -> dict:
-        x = chance.choice([*LONGITUDES, 360.0, -180.0, -170.0, -176.0, -0.25, 179.0, 179.984375, 182.5, 361.0, None, NAN])
-        return {"longitude": x, "latitude": chance.choice([*LATITUDES, -44.0, -41.5, -38.0, -41.5, 85.0, 91.0, None, NAN])}
+        x = chance.choice(
+            [*LONGITUDES, 360.0, -180.0, -170.0, -176.0, -0.25, 179.0, 179.984375, 182.5, 361.0, None, NAN]
+        )
+        return {
+            "longitude": x, "latitude": chance.choice([*LATITUDES, -44.0, -41.5, -38.0, -41.5, 85.0, 91.0, None, NAN])
+        }
 
     def time() -> dt.datetime | None:
         return chance.choices([None, hours(9000), hours(chance.randrange(0, 432) * 1.5)], [2, 1, 40])[0]
@@ -57,7 +61,11 @@ def odd_tables() -> dict[str, list[dict]]:
     cycles = [[528, 546, 564, 582], [546, 564, 564, 582], [582, 600, 600], [620, 610], [500, 560], [0, 6], [600], [590]]
     # A time that a cycle sends twice comes with other cells the second time.
     forecasts = [
-        cell | {"issued": hours(530.01 + 9 * number), "step_no": chance.choice([n for n, h in enumerate(steps) if h == hour])}
+        cell
+        | {
+            "issued": hours(530.01 + 9 * number),
+            "step_no": chance.choice([n for n, h in enumerate(steps) if h == hour]),
+        }
         for number, steps in enumerate(cycles)
         for hour in sorted(set(steps))
         for cell in cells({"time_utc": [hours(hour)], **nodes}, "hs", "u10", "v10")
@@ -87,7 +95,9 @@ def odd_tables() -> dict[str, list[dict]]:
                 "track_id": n,
                 "points": [chance.choice([None, *[position()] * 9]) for _ in range(n)] if n != 3 else None,
                 "times": [time() for _ in range(n + (n == 5))] if n != 4 else None,
-                "levels": [chance.choice([None, NAN, 0.0, 1.0, 15.0, 220.0]) for _ in range(n - (n == 6))] if n % 7 else None,
+                "levels": [chance.choice([None, NAN, 0.0, 1.0, 15.0, 220.0]) for _ in range(n - (n == 6))]
+                if n % 7
+                else None,
             }
             for n in range(30)
         ],
@@ -158,9 +168,12 @@ _SCHEMAS = [
     "[]",
     None,
 ]
-_MAPPINGS = ['{"t": "time", "x": "hs", "y": "Time"}', " { } ", '{"w": "x"}', '{"t": 1, "x": null}', "[]", "{", None, None]
+_MAPPINGS = [
+    '{"t": "time", "x": "hs", "y": "Time"}', " { } ", '{"w": "x"}', '{"t": 1, "x": null}', "[]", "{", None, None
+]
 _INFOS = [
-    '{"provider": {"name": "A \\"B\\" \\u00e9 12", "tier": 2}, "licences": [{"code": "x"}, {}, {"code": 7}, {"code": "x"}]}',
+    '{"provider": {"name": "A \\"B\\" \\u00e9 12", "tier": 2},'
+    ' "licences": [{"code": "x"}, {}, {"code": 7}, {"code": "x"}]}',
     '{"provider": {"Name": "A", "tier": null}, "licences": [{"code": null}, "x"]}',
     '{"provider": "A", "licences": []}',
     '{"provider": {"name": "A"}',
@@ -196,11 +209,17 @@ def write_log(chance: random.Random, n_requests: int) -> list[dict]:
     requests, cursor = [], 0
     for n in range(n_requests):
         is_feed = chance.random() < 0.5
-        key = "series-0" if is_feed else chance.choice(["series-1", "series-2", "series-3", "9new_one-b", "newer", "Upper"])
+        key = (
+            "series-0"
+            if is_feed
+            else chance.choice(["series-1", "series-2", "series-3", "9new_one-b", "newer", "Upper"])
+        )
         verbs = {"append": 40 if is_feed else 8, "write": 2, "delete": 0.5, "register": 3, "update": 3}
         cursor += is_feed
         start, length = cursor + chance.choice([0, 0, 0, 0, -1, -1, 0.5, -30]), chance.choice([0, 1, 2, 3, 3, 3, 3, 4])
-        steps = chance.choices([range(length), [0, 0, 1], [0, 4], [2, 0, 1], [0, None], [-9000, 9000]], [20, 1, 1, 1, 1, 1])[0]
+        steps = chance.choices(
+            [range(length), [0, 0, 1], [0, 4], [2, 0, 1], [0, None], [-9000, 9000]], [20, 1, 1, 1, 1, 1]
+        )[0]
         crs = chance.choice([None, None, 4326, 2193, 3857, 9999])
         x, y, spread = origins.get(crs, (170.0, -40.0, 1.0))
         payload = [
@@ -240,9 +259,15 @@ _TIMES = [[None, None], ["-P1DT12H", "PT6H"], ["2024-02-20T13:00:00+13:00", None
 QUERY_BODIES = [
     *(_ask(geofilter={"geom": box}, timefilter={"times": times}) for box in _BOXES for times in _TIMES),
     *(_ask("observations", geofilter={"geom": box, "type": "bbox"}) for box in _BOXES),
-    _ask(timefilter={"times": ["-PT36H", "PT360M"], "type": "range", "resample": "linear"}, geofilter={"geom": _BOXES[0]}),
+    _ask(
+        timefilter={"times": ["-PT36H", "PT360M"], "type": "range", "resample": "linear"}, geofilter={"geom": _BOXES[0]}
+    ),
     _ask(timefilter={"times": ["2024-02-20", None]}, geofilter={"geom": [175.0, -45, -170, -35]}, limit=None, other=1),
-    _ask(timefilter={"type": "series", "times": ["2024-02-30", "2024-02-20T24:00:00", "P1Y", "P", "P1DT", 5, "2024-02-20Z"]}),
+    _ask(
+        timefilter={
+            "type": "series", "times": ["2024-02-30", "2024-02-20T24:00:00", "P1Y", "P", "P1DT", 5, "2024-02-20Z"]
+        }
+    ),
     _ask(timefilter={"type": "series", "times": ["2024-04-07 03:15:00.123456-00:30", "2024-09-29T03:00:00Z"]}),
     _ask(timefilter={"type": "trajectory", "times": []}, levelfilter=None),
     _ask(timefilter={"type": None, "times": [None, None]}),

@@ -9,8 +9,11 @@ from functools import cache
 from typing import Any
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from swellframe.jobs.tables import SCHEMAS
 
@@ -35,6 +38,12 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def frame_of(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """Rows as a frame that lives in the plan, so that reading it needs no Python worker."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), columns)
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 

@@ -35,7 +35,12 @@ def test_storms_are_the_connected_sets_of_high_cells(spark, data_dir):
     places = [{value: n for n, value in enumerate(sorted({cell[name] for cell in cells}))} for name in CELL]
     stormy = {tuple(axis[c[name]] for axis, name in zip(places, CELL)): c for c in cells if (c["hs"] or 0) >= 4}
     expected = [
-        (*map(stormy[min(found)].get, CELL), stormy[max(found)]["time_utc"], len(found), max(stormy[k]["hs"] for k in found))
+        (
+            *map(stormy[min(found)].get, CELL),
+            stormy[max(found)]["time_utc"],
+            len(found),
+            max(stormy[k]["hs"] for k in found),
+        )
         for found in brute_force.linked_sets(stormy)
     ]
     assert_rows(analysis.storm_events(spark, data_dir), expected)
@@ -43,10 +48,15 @@ def test_storms_are_the_connected_sets_of_high_cells(spark, data_dir):
 
 def test_quantiles_stand_within_half_a_percent_of_their_rank(spark, data_dir):
     sql = "SELECT station_id, list(hs ORDER BY hs) FROM observations WHERE NOT isnan(hs) GROUP BY station_id"
-    heights, found = dict(database(data_dir).sql(sql).fetchall()), rows_of(statistics.wave_height_quantiles(spark, data_dir))
-    assert sorted(row[:3] for row in found) == sorted((s, pct, len(v)) for s, v in heights.items() for pct in (50, 90, 99))
+    heights, found = dict(database(data_dir).sql(sql).fetchall()), rows_of(
+        statistics.wave_height_quantiles(spark, data_dir)
+    )
+    assert sorted(row[:3] for row in found) == sorted(
+        (s, pct, len(v)) for s, v in heights.items() for pct in (50, 90, 99)
+    )
     for station, pct, n, height in found:
-        assert height in heights[station][max(math.floor((pct - 0.5) * n / 100) - 1, 0) : math.ceil((pct + 0.5) * n / 100)]
+        lowest, highest = math.floor((pct - 0.5) * n / 100), math.ceil((pct + 0.5) * n / 100)
+        assert height in heights[station][max(lowest - 1, 0) : highest]
 
 
 def test_calibration_does_no_worse_than_a_line_on_later_readings(spark, data_dir):
@@ -57,7 +67,8 @@ def test_calibration_does_no_worse_than_a_line_on_later_readings(spark, data_dir
             WHERE {HAS_POSITION} AND NOT isnan(hs)
                 AND time_utc BETWEEN (SELECT min(time_utc) FROM wave_grid) AND (SELECT max(time_utc) FROM wave_grid))
         SELECT obs_id, station_id, seen, hs, t < '2024-02-27'
-        FROM (SELECT *, {nearest} FROM readings) JOIN wave_grid USING (time_utc, latitude, longitude) WHERE NOT isnan(hs)"""
+        FROM (SELECT *, {nearest} FROM readings) JOIN wave_grid USING (time_utc, latitude, longitude)
+        WHERE NOT isnan(hs)"""
     pairs, found = database(data_dir).sql(sql).fetchall(), rows_of(analysis.calibrate_wave_height(spark, data_dir))
     assert_rows([row[:4] for row in found], [pair[:4] for pair in pairs if not pair[4]])
 
@@ -142,7 +153,9 @@ def test_a_projected_raster_gets_a_footprint_in_degrees(spark, data_dir):
     with pytest.warns(UserWarning, match="has no times, so tstart is set to 1970"):
         found = storing.write_projected_raster(spark, data_dir)
     start = dt.datetime(1970, 1, 1)
-    assert_rows(found, [(name, *p, *brute_force.to_degrees(*p, 2193), 2193, start, *counts) for name, p in corners.items()])
+    assert_rows(
+        found, [(name, *p, *brute_force.to_degrees(*p, 2193), 2193, start, *counts) for name, p in corners.items()]
+    )
 
 
 def test_the_write_log_gives_the_verdicts_and_series_of_a_plain_replay(spark, data_dir):
@@ -159,8 +172,12 @@ def test_extents_come_from_the_payload_unless_they_are_given(spark, data_dir):
         payload = list(filter(None, request["payload"] or []))
         xs, ys, times = ([r[name] for r in payload if not pd.isna(r[name])] for name in ("x", "y", "time_utc"))
         box = (None,) * 4
-        if xs and ys and (request["geom"] is None or brute_force.read_geometry(request["geom"]) == ("Point", [[(0, 0)]])):
-            box = bounds_of([brute_force.to_degrees(f(xs), g(ys), request["crs"]) for f in (min, max) for g in (min, max)])
+        if xs and ys and (
+            request["geom"] is None or brute_force.read_geometry(request["geom"]) == ("Point", [[(0, 0)]])
+        ):
+            box = bounds_of(
+                [brute_force.to_degrees(f(xs), g(ys), request["crs"]) for f in (min, max) for g in (min, max)]
+            )
         start = request["tstart"] or min(times, default=dt.datetime(1970, 1, 1))
         end = request["tend"] or (None if request["pforecast"] else max(times, default=request["submitted"]))
         expected.append((request["request_id"], request["datasource_id"], *box, start, end))
@@ -177,7 +194,11 @@ def test_registrations_take_effect_in_order(spark, data_dir):
         footprint = brute_force.read_geometry(request["geom"], lambda x, y: brute_force.to_degrees(x, y, crs))
         if crs not in (None, 4326, 3857, 2193) or request["geom"] is not None and not footprint:
             continue
-        new = {"name": re.sub("[_-]", " ", key[0].upper() + key[1:]), "driver": request["driver"] or "_null", "box": (0.0,) * 4}
+        new = {
+            "name": re.sub("[_-]", " ", key[0].upper() + key[1:]),
+            "driver": request["driver"] or "_null",
+            "box": (0.0,) * 4,
+        }
         entry = entries.setdefault(key, {"crs": None, "box": (None,) * 4} | catalog.get(key, new))
         entry["name"] = request["name"] or entry["name"]
         entry["crs"] = crs if crs in (3857, 2193) else entry["crs"]
@@ -197,7 +218,9 @@ def documents_of(data_dir: str) -> dict[int, dict]:
 
 
 def test_estimated_sizes_are_close_to_the_true_ones(spark, data_dir):
-    x, y = np.array(database(data_dir).sql(f"SELECT longitude, latitude FROM observations WHERE {HAS_POSITION}").fetchall()).T
+    x, y = np.array(
+        database(data_dir).sql(f"SELECT longitude, latitude FROM observations WHERE {HAS_POSITION}").fetchall()
+    ).T
     sizes = {}
     for key, document in documents_of(data_dir).items():
         geofilter = document.get("geofilter") or {"geom": ()}
