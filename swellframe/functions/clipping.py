@@ -13,10 +13,11 @@ BoxExpressions = tuple[str, str, str, str]
 def turned_towards(rings: str, box: BoxExpressions) -> str:
     """The rings moved by the whole turns of longitude that bring them closest to ``box``.
 
-    Rings whose longitudes already overlap the box's stay where they are.
+    Rings whose longitudes already overlap the box's stay where they are. Those with longitudes of both signs count
+    as lying at 0.
     """
     own = bounds(rings)
-    apart = f"({box[0]} + {box[2]} - _west - _east) / 2"
+    apart = f"({box[0]} + {box[2]} - IF(_west < 0 AND _east >= 0, 0, _west + _east)) / 2"
     turn = f"IF(_west <= {box[2]} AND _east >= {box[0]}, 0D, rint({apart} / {FULL_TURN}D) * {FULL_TURN}D)"
     moved = map_positions(rings, "named_struct('x', _p.x + _turn, 'y', _p.y)")
     return let(f"IF(_turn = 0, {rings}, {moved})", _west=own["xmin"], _east=own["xmax"], _turn=turn)

@@ -4,3 +4,36 @@ Every job is a function of a Spark session and the folder that holds the tables,
 stores something does so in a new folder under the session's shared folder. The ``*_sql`` modules state the same
 results in DuckDB's SQL, as an independent check.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import isfunction, signature
+
+from pyspark.sql import DataFrame, SparkSession
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+_MODULES = (
+    "selections",
+    "statistics",
+    "interpolation",
+    "analysis",
+    "geometry",
+    "catalog",
+    "write_log",
+    "queries",
+    "storing",
+    "streams",
+)
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every job by its name: the public functions of ``(spark, data_dir)`` in this package."""
+    members = (member for name in _MODULES for member in vars(import_module(f"{__name__}.{name}")).items())
+    return {
+        name: value
+        for name, value in members
+        if isfunction(value) and name[0] != "_" and list(signature(value).parameters) == ["spark", "data_dir"]
+    }

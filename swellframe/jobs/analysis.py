@@ -72,5 +72,6 @@ def calibrate_wave_height(spark: SparkSession, data_dir: str) -> DataFrame:
         ).distinct()
 
     folder, is_training = work_folder(spark, "wave-height-correction"), f"time_utc < {literal(TRAINING_END)}"
-    save_correction(fit_correction(pairs(is_training), "station_id", "observed_hs", "model_hs"), folder)
+    kinds = read_table(spark, data_dir, "stations").selectExpr("station_id", "lower(trim(category)) AS kind")
+    save_correction(fit_correction(pairs(is_training), kinds, "station_id", "observed_hs", "model_hs"), folder)
     return load_correction(spark, folder).predict(pairs(f"NOT {is_training}"), "station_id", "model_hs", "predicted_hs")

@@ -18,9 +18,8 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page of datasources about waves that reach February 2024 and meet the seas around New Zealand."""
-    page = search.search_catalog(
-        _catalog(spark, data_dir), NOW, "wave", ["2024-02-01", None], [165, -47, 188, -34], limit=10
-    )
+    searched = _catalog(spark, data_dir).drop("info", "dataschema", "coordinates")
+    page = search.search_catalog(searched, NOW, "wave", ["2024-02-01", None], [165, -47, 188, -34], limit=10)
     return page.select("datasource_id", "name", "n_matches")
 
 

@@ -17,6 +17,7 @@ from swellframe.operators.aggregate import grouped
 from swellframe.operators.axes import read_axes
 from swellframe.operators.clip import clip_to_box
 from swellframe.operators.joins import union_all
+from swellframe.operators.nearest import rows_near_points
 from swellframe.operators.reproject import reproject, reproject_geometries
 from swellframe.operators.simplify import simplify
 from swellframe.operators.spatial import POINT_TYPES, POLYGON_TYPES
@@ -60,7 +61,7 @@ def observations_near_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings taken within 1/32 degree of a structure, each with the nearest one and the distance to it."""
     structures = _features(spark, data_dir, POINT_TYPES, "layer = 'structures'")
     observations = read_table(spark, data_dir, "observations")
-    near = spatial.rows_near_points(observations, "longitude", "latitude", structures, "feature_id", 0.03125)
+    near = rows_near_points(observations, "longitude", "latitude", structures, "feature_id", 0.03125)
     return near.selectExpr(*_READING, "feature_id", "distance AS distance_deg")
 
 

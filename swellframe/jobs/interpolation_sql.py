@@ -13,6 +13,7 @@ from swellframe.jobs.shared_sql import (
 
 IN_SPACE = {"longitude": f"CASE WHEN {HAS_POSITION} THEN {EAST} END", "latitude": "latitude"}
 IN_SPACE_AND_TIME = IN_SPACE | {"time_utc": "time_utc"}
+IN_THE_WATER = IN_SPACE_AND_TIME | {"depth_m": "depth_m"}
 
 
 def _stations_on(grid: str) -> str:
@@ -111,7 +112,6 @@ FROM (SELECT track_id, point_no FROM voyages) LEFT JOIN nearest USING (track_id,
 
 _DIVES = _track_points("len(points) = len(times) AND len(points) = len(levels)", ", unnest(levels) AS depth_m")
 _DIVE_MEMBERS = f"FROM ({_DIVES}), (SELECT DISTINCT ensemble FROM depth_grid)"
-_IN_THE_WATER = IN_SPACE_AND_TIME | {"depth_m": "depth_m"}
 DIVE_SAMPLE = f"""
 SELECT track_id, point_no, ensemble, time_utc, depth_m, temperature
-FROM {interpolated(_DIVE_MEMBERS, "depth_grid", _IN_THE_WATER, ["ensemble"], ["temperature"])}"""
+FROM {interpolated(_DIVE_MEMBERS, "depth_grid", IN_THE_WATER, ["ensemble"], ["temperature"])}"""

@@ -38,6 +38,27 @@ TABLE_QUERY = """{
     "limit": 1000
 }"""
 
+DIVE_QUERY = """{
+    "datasource": "depth_grid",
+    "geofilter": {"type": "feature", "geom": {
+        "type": "MultiPoint", "coordinates": [[178.5, -41.2], [179.9, -41.5], [-178.6, -41.9], [-177.2, -42.1]]}},
+    "timefilter": {"type": "trajectory", "times": ["2024-02-16", "2024-02-19 09:00:00", "-P7D", "-P2DT12H"]},
+    "levelfilter": {"type": "trajectory", "levels": [1, 35, 180, 7.5]}
+}"""
+
+LAYER_QUERY = """{
+    "datasource": "wave_grid",
+    "variables": ["hs"],
+    "geofilter": {"type": "feature", "geom": {"id": "features"}},
+    "aggregate": {"operations": ["mean", "max"], "temporal": false}
+}"""
+
+REGRID_QUERY = """{
+    "datasource": "survey_raster",
+    "crs": 4326,
+    "geofilter": {"type": "bbox", "geom": [-180, -90, 180, 90], "resolution": 0.015625}
+}"""
+
 
 def _deliver(spark: SparkSession, data_dir: str, document: str) -> Delivery:
     return open_store(spark, data_dir).deliver(work_folder(spark, "result"), document)
@@ -63,6 +84,22 @@ def run_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.selectExpr("*", f"{n_matches}L AS n_matches")
 
 
+def run_trajectory_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver each ensemble member's water along the dive of `DIVE_QUERY`, every point at its own time and depth."""
+    along_dive = _deliver(spark, data_dir, DIVE_QUERY).frame
+    return along_dive.select("point_no", "ensemble", "time_utc", "depth_m", "temperature", "salinity")
+
+
+def run_layer_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the wave statistics per time that `LAYER_QUERY` takes over the cells under another datasource."""
+    return _deliver(spark, data_dir, LAYER_QUERY).frame
+
+
+def run_regrid_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the projected seabed raster as `REGRID_QUERY` asks for it: means over squares of 1/64 degree."""
+    return _deliver(spark, data_dir, REGRID_QUERY).frame.toDF("band", "latitude", "longitude", "decoded")
+
+
 def run_any_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every submitted document on the service's datasources, and give its status and a digest of its result.
 

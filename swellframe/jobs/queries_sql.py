@@ -1,7 +1,17 @@
 """What the jobs in `queries` return, in DuckDB's SQL."""
 
-from swellframe.jobs.interpolation_sql import IN_SPACE
-from swellframe.jobs.shared_sql import PEAK_PERIOD, interpolated, json_of, known, known_columns, time_of
+from swellframe.jobs.interpolation_sql import IN_SPACE, IN_THE_WATER
+from swellframe.jobs.shared_sql import (
+    PEAK_PERIOD,
+    covered,
+    geometries,
+    interpolated,
+    json_of,
+    known,
+    known_columns,
+    positions_of,
+    time_of,
+)
 
 _DOCUMENTS = f"documents AS (SELECT *, {json_of('body')} AS d FROM query_requests)"
 
@@ -57,6 +67,22 @@ RUN_TABLE_QUERY = """
 SELECT obs_id, station_id, time_utc, longitude, latitude, hs, count(*) OVER () AS n_matches
 FROM observations WHERE time_utc >= '2024-02-25' ORDER BY time_utc, station_id, obs_id LIMIT 1000"""
 
+_DIVE = """
+    FROM (VALUES (0, 178.5::DOUBLE, -41.2::DOUBLE, TIMESTAMP '2024-02-16', 1::DOUBLE),
+                 (1, 179.9, -41.5, TIMESTAMP '2024-02-19 09:00:00', 35),
+                 (2, -178.6, -41.9, TIMESTAMP '2024-02-23', 180),
+                 (3, -177.2, -42.1, TIMESTAMP '2024-02-27 12:00:00', 7.5))
+        AS dive(point_no, longitude, latitude, time_utc, depth_m), (SELECT DISTINCT ensemble FROM depth_grid)"""
+RUN_TRAJECTORY_QUERY = f"""
+SELECT point_no, ensemble, time_utc, depth_m, temperature, salinity
+FROM {interpolated(_DIVE, "depth_grid", IN_THE_WATER, ["ensemble"], ["temperature", "salinity"])}"""
+
+RUN_LAYER_QUERY = f"""
+WITH {geometries("shapes", "SELECT feature_id AS id, geom FROM features")}
+SELECT time_utc, avg({known("hs")}) AS hs_mean, max({known("hs")}) AS hs_max
+FROM wave_grid SEMI JOIN {covered("shapes", positions_of("wave_grid"))} c ON x = longitude AND y = latitude
+GROUP BY time_utc"""
+
 CACHED_QUERY = f"""
 SELECT call_no, station_id, call_no IN (2, 4) AS from_cache, avg({known("hs")}) AS hs_mean
 FROM observations, (VALUES (1), (2), (3), (4)) AS calls(call_no)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swellframe.functions.times import period_start
 from swellframe.jobs.tables import open_store, read_table
+from swellframe.model.times import Frequency
 from swellframe.operators import series
 from swellframe.operators.aggregate import percentiles
 from swellframe.operators.downsample import coarsen, thin
-from swellframe.operators.joins import union_all
 
 _ALL_OPERATIONS = ["mean", "min", "max", "std", "sum"]
 
@@ -70,17 +71,15 @@ def _heights_at_ticks(spark: SparkSession, data_dir: str, method: str) -> DataFr
 
 
 def resample_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wave archive's means over calendar weeks, from Monday, and over calendar months."""
-    store = open_store(spark, data_dir)
+    """The wave archive's means over calendar weeks, from Monday, and over calendar months, in one scan."""
 
-    def means(label: str, frequency: str) -> DataFrame:
-        timefilter = {"times": [None, None], "resolution": frequency, "resample": "mean"}
-        resampled = store.query(datasource="wave_grid", variables=["hs"], timefilter=timefilter)
-        return resampled.selectExpr(
-            f"'{label}' AS resolution", "time_utc AS period_start", "latitude", "longitude", "hs"
-        )
+    def start(time: str) -> str:
+        week, month = (period_start(time, Frequency.parse(frequency)) for frequency in ("W", "MS"))
+        return f"IF(resolution = 'week', {week}, {month})"
 
-    return union_all([means("week", "W"), means("month", "MS")])
+    cells = read_table(spark, data_dir, "wave_grid").selectExpr("*", "stack(2, 'week', 'month') AS resolution")
+    means = series.resample_by_mean(cells, ["resolution", "latitude", "longitude"], "time_utc", ["hs"], start)
+    return means.selectExpr("resolution", "time_utc AS period_start", "latitude", "longitude", "hs")
 
 
 def thin_observations(spark: SparkSession, data_dir: str) -> DataFrame:

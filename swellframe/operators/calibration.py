@@ -1,7 +1,8 @@
 """A correction from modelled to measured values: one least-squares line, plus an offset per station.
 
-A station's offset is its mean residual, shrunk towards zero by how little it says: the best linear unbiased predictor
-of a one-way random-effects model. A station with few, noisy or no readings therefore gets the plain line.
+A station's offset is its mean residual, shrunk towards that of its kind of station by how little it says, as in a
+random-effects model. A station with few, noisy or no readings therefore gets the offset of its kind, and one that is
+not known at all gets the plain line.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from swellframe.operators.aggregate import grouped
 from swellframe.operators.joins import join_summary
 from swellframe.session import measured
 
+# A kind's own offset is held back as if it had this many more stations without any.
+_PRIOR_STATIONS = 3
+
 
 @dataclass(frozen=True)
 class Correction:
@@ -34,8 +38,11 @@ class Correction:
         )
 
 
-def fit_correction(pairs: DataFrame, station: str, observed: str, modelled: str) -> Correction:
-    """Fit a correction in one pass over the pairs, which are reduced to a few sums per station."""
+def fit_correction(pairs: DataFrame, kinds: DataFrame, station: str, observed: str, modelled: str) -> Correction:
+    """Fit a correction in one pass over the pairs, which are reduced to a few sums per station.
+
+    ``kinds`` gives the ``kind`` of each known station.
+    """
     x, y = quote(modelled), quote(observed)
     terms = {"n": "1D", "x": x, "y": y, "xx": f"{x} * {x}", "xy": f"{x} * {y}", "yy": f"{y} * {y}"}
     usable = pairs.where(f"{is_finite(x)} AND {is_finite(y)}")
@@ -57,5 +64,10 @@ def fit_correction(pairs: DataFrame, station: str, observed: str, modelled: str)
     )
     noise = "greatest(try_divide(sum(scatter), sum(n - 1)), 0D)"
     within, between = residuals.selectExpr(noise, f"avg(mean * mean) - {noise} * avg(1 / n)").first()
-    trust = f"n / (n + {literal(within / between)})" if within > 0 and between > 0 else "0"
-    return Correction(intercept, slope, residuals.selectExpr(quote(station), f"mean * {trust} AS offset"))
+    trust = f"n / (n + {literal(within / between)})" if within > 0 and between > 0 else "0D"
+    stations = residuals.selectExpr(quote(station), "mean", f"{trust} AS trust").join(kinds, station, "full")
+    typical = grouped(
+        stations, ["kind"], {"typical": f"coalesce(sum(trust * mean) / (sum(trust) + {_PRIOR_STATIONS}), 0)"}
+    )
+    offset = "typical + coalesce(trust * (mean - typical), 0) AS offset"
+    return Correction(intercept, slope, join_summary(stations, typical, ["kind"]).selectExpr(quote(station), offset))

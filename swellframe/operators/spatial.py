@@ -116,7 +116,7 @@ def rows_in_shapes(
 ) -> DataFrame:
     """The rows whose position passes `position_test` for at least one of many parsed geometries; each comes once."""
     margin = tuple(map(literal, half_cell or (distance, distance)))
-    index = index_shapes(features, [], margin, geographic)
+    index = index_shapes(features.select("geom_type", "rings").distinct(), [], margin, geographic)
     nearby, positions = _nearby(rows, x, y, index)
     hits = index.join_points(positions, x, y, position_test("shape", distance, half_cell))
     return nearby.join(weighed(grouped(hits, [x, y], {})), [x, y], "left_semi").selectExpr(*quoted(rows.columns))
@@ -157,25 +157,6 @@ def positions_by_shape(
     return nearby, grouped(hits, [key, x, y], details)
 
 
-def rows_near_points(rows: DataFrame, x: str, y: str, features: DataFrame, key: str, radius: float) -> DataFrame:
-    """The rows within ``radius`` degrees of a position of the parsed point features.
-
-    Each gains the ``key`` of the nearest feature, the lowest on a tie, and the plane ``distance`` to it.
-    """
-    targets = grouped(point_positions(features, [key], "_x", "_y"), ["_x", "_y"], {key: f"min({quote(key)})"})
-    targets = targets.selectExpr(quote(key), "named_struct('xmin', _x, 'ymin', _y, 'xmax', _x, 'ymax', _y) AS _target")
-    reach = literal(radius * (1 + 1e-9))
-    index = BoxIndex(targets, "_target", str(fixed_row_bytes(16)), (reach, reach))
-
-    def distance(east: str, north: str) -> str:
-        return f"sqrt(pow({east} - _target.xmin, 2) + pow({north} - _target.ymin, 2))"
-
-    nearby, positions = _nearby(rows, x, y, index)
-    pairs = index.join_points(positions, x, y, lambda east, north: f"{distance(east, north)} <= {literal(radius)}")
-    best = f"min(struct({distance('_local_x', quote(y))} AS distance, {quote(key)} AS key))"
-    return nearby.join(weighed(grouped(pairs, [x, y], {key: f"{best}.key", "distance": f"{best}.distance"})), [x, y])
-
-
 def _nearby(rows: DataFrame, x: str, y: str, index: BoxIndex) -> tuple[DataFrame, DataFrame]:
     """The rows within the overall extent of the index, and their distinct positions."""
     nearby = rows.where(index.near(quote(x), quote(y)))

@@ -44,7 +44,7 @@ def list_objects(
     pattern: str | None = None,
     limit: int | None = None,
 ) -> DataFrame:
-    """The objects under the folder ``path``, with ``size_text`` and the listing's ``total_objects`` and ``total_bytes``.
+    """The objects under ``path``, with ``size_text`` and the listing's ``total_objects`` and ``total_bytes``.
 
     ``name_prefix`` and the glob ``pattern`` apply to the name after the last ``/``. Without ``recursive``, whatever
     lies deeper shows as its folder. ``limit`` keeps the first names in order.

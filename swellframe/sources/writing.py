@@ -115,7 +115,8 @@ def _write_anew(source: StoredSource, entry: Datasource, rows: DataFrame, option
     layout = Layout(by_time, options.period or source.layout.period, GROUP_COLUMN in rows.columns)
     rows, extents = observed(rows, **inference.extent_metrics(entry, rows))
     staged = source.table.stage(rows, layout.key_sql)
-    entry = inference.with_extents(rows.sparkSession, entry, extents(), entry.modified)
+    # Without rows, Spark drops the part of the plan that would have reported on them.
+    entry = inference.with_extents(rows.sparkSession, entry, extents() if staged.partitions else {}, entry.modified)
     source.restart(_with_footprint(entry), layout, staged, options.marks)
 
 

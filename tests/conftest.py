@@ -20,8 +20,6 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "6g",
-        # The tests run many short plans, for which the JVM's quick compiler alone is the fastest.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -59,6 +57,7 @@ def tiny_limits(spark) -> Iterator[None]:
         limits.LISTED_AXIS_VALUES.setting: "3",
         limits.LINKS_PER_TASK.setting: "8",
         limits.CALLS_PER_BLOCK.setting: "12",
+        limits.POINTS_PER_SQUARE.setting: "4",
         limits.BOX_OVERLAP.setting: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }

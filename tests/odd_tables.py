@@ -142,6 +142,7 @@ GEOMETRIES = [
     _geojson("Point", [0, 0]),
     _geojson("MultiPoint", [[168, -45], [168, -45], [-170, -44], [1e-5, -0.1], [179, -41.5]]),
     _geojson("MultiPoint", [[-174, -36], [-100, -40]]),
+    _geojson("MultiPoint", [[-175, -37], [100, -40]]),
     _geojson("Point", [170, 91]),
     _geojson("Point", ["170", "-40"]),
     _geojson("Point", [170]),

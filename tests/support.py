@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections.abc import Iterable
-from functools import cache
 from typing import Any
 
 import duckdb
@@ -25,7 +24,6 @@ def hours(number: float) -> dt.datetime:
     return dt.datetime(2024, 2, 10) + dt.timedelta(hours=number)
 
 
-@cache
 def database(data_dir: str) -> Any:
     """An in-process DuckDB with each table as a view."""
     connection = duckdb.connect()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import bisect
+import math
 import random
 
 import pytest
@@ -13,6 +14,7 @@ from swellframe.jobs import analysis, analysis_sql, geometry, interpolation, que
 from swellframe.jobs.tables import CELL, read_table
 from swellframe.operators.axes import PagedAxis, read_axes
 from swellframe.operators.gaps import fill_gaps
+from swellframe.operators.nearest import rows_near_points
 from swellframe.operators.regions import connected_components, regions_above
 from swellframe.operators.series_log import final_readings, replay_log
 from swellframe.session import CHECKPOINT_SETTING, shared_folder, work_folder
@@ -72,6 +74,25 @@ def test_a_busy_series_is_replayed_exactly_in_blocks(spark, tmp_path, with_resta
     assert_rows(final_readings(requests, outcomes).drop("x", "y"), readings)
 
 
+def test_the_nearest_of_crowded_points_is_found_by_descent(spark, tiny_limits):
+    chance = random.Random(5)
+
+    def near_the_meridian(spread: int) -> tuple[float, float]:
+        return chance.randrange(-spread, spread) / 1024 % 360, chance.randrange(-spread, spread) / 1024
+
+    targets = [(n, *near_the_meridian(chance.choice([12, 200]))) for n in range(400)]
+    positions, expected = [near_the_meridian(chance.choice([20, 400])) for _ in range(300)], []
+    for x, y in positions:
+        distance, key = min((math.sqrt(((x - tx + 180) % 360 - 180) ** 2 + (y - ty) ** 2), n) for n, tx, ty in targets)
+        expected += [(x, y, key, distance)] * (distance <= 0.125)
+    features = frame_of(spark, targets, "key int, x double, y double").selectExpr(
+        "key", "'Point' AS geom_type", "array(array(struct(x, y))) AS rings"
+    )
+    assert_rows(
+        rows_near_points(frame_of(spark, positions, "x double, y double"), "x", "y", features, "key", 0.125), expected
+    )
+
+
 def test_block_totals_give_the_same_estimates(spark, awkward_tables, request):
     direct = rows_of(queries.estimate_result_sizes(spark, awkward_tables))
     request.getfixturevalue("tiny_limits")

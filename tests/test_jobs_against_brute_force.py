@@ -145,6 +145,14 @@ def test_raster_pixels_project_back_onto_their_centres(spark, data_dir):
         assert math.dist(brute_force.to_new_zealand_metres(longitude, latitude), (easting, northing)) < 1e-5
 
 
+def test_a_regridded_raster_holds_the_means_of_its_pixels(spark, data_dir):
+    squares = defaultdict(list)
+    for band, _, _, longitude, latitude, value in rows_of(geometry.raster_to_lonlat(spark, data_dir)):
+        squares[band, math.floor(latitude * 64) / 64, math.floor(longitude * 64) / 64] += [value] * (value is not None)
+    expected = [(*square, sum(values) / len(values) if values else None) for square, values in squares.items()]
+    assert_rows(queries.run_regrid_query(spark, data_dir), expected)
+
+
 def test_a_projected_raster_gets_a_footprint_in_degrees(spark, data_dir):
     sql = """SELECT min(easting), min(northing), max(easting), max(northing), count(DISTINCT band), count(*)
         FROM survey_raster"""

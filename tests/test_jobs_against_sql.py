@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import importlib
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
+from swellframe.__main__ import main
+from swellframe.jobs import Job, all_jobs
 from tests.support import assert_matches_sql
 
-MODULES = "selections statistics interpolation analysis geometry catalog write_log queries storing streams".split()
-
 # The jobs that work in another way once an input outgrows a limit.
 WITH_A_LARGE_WAY = [
     "grid_to_stations_nearest",
@@ -24,25 +25,42 @@ WITH_A_LARGE_WAY = [
 ]
 
 
-def stated_jobs() -> dict:
-    found = {}
-    for module in MODULES:
-        jobs, statements = (vars(importlib.import_module(f"swellframe.jobs.{module}{end}")) for end in ("", "_sql"))
-        names = [name for name, job in jobs.items() if callable(job) and not name.startswith("_")]
-        found |= {name: (jobs[name], statements[name.upper()]) for name in names if name.upper() in statements}
-    return found
+def sql_of(job: Job) -> str | None:
+    return getattr(importlib.import_module(f"{job.__module__}_sql"), job.__name__.upper(), None)
+
+
+STATED = {name: (job, sql_of(job)) for name, job in all_jobs().items() if sql_of(job)}
+
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> dict[tuple[str, str], Future]:
+    """The comparisons of the selected tests, made side by side: on small tables one job leaves most cores idle."""
 
-STATED = stated_jobs()
+    def compare(name: str, folder: str) -> None:
+        job, sql = STATED[name]
+        assert_matches_sql(job(spark, folder), sql, folder)
 
+    selected = [item for item in request.session.items if item.originalname == test_job_matches_its_sql.__name__]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {(name, tables): pool.submit(compare, name, request.getfixturevalue(tables)) for name, tables in cases}
 
+
+@pytest.mark.parametrize("tables", ["given_tables", "awkward_tables"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, data_dir, name):
-    job, sql = STATED[name]
-    assert_matches_sql(job(spark, data_dir), sql, data_dir)
+def test_job_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", WITH_A_LARGE_WAY)
 def test_job_matches_its_sql_beyond_the_limits(spark, awkward_tables, tiny_limits, name):
     job, sql = STATED[name]
     assert_matches_sql(job(spark, awkward_tables), sql, awkward_tables)
+
+
+def test_jobs_are_listed_and_run_from_a_shell(spark, awkward_tables, tmp_path, capsys, monkeypatch):
+    main([])
+    assert "storm_events: Storms" in capsys.readouterr().out
+    monkeypatch.setattr("swellframe.__main__.build_session", lambda: spark)
+    main(["station_stats", awkward_tables, str(tmp_path / "out")])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), STATED["station_stats"][1], awkward_tables)

@@ -75,6 +75,15 @@ def test_an_entry_without_data_has_its_footprint_converted(store):
         store.load_datasource("site")
 
 
+def test_data_without_rows_is_stored_and_can_be_appended_to(store, grid):
+    store.write_datasource("waves", grid([0]).repartition(2).where("rand() > 2"), container="grid")
+    with pytest.warns(UserWarning, match="No data found"):
+        assert store.load_datasource("waves").columns == grid([]).columns
+    for steps in ([], [3]):
+        store.write_datasource("waves", grid(steps), append="time")
+    assert series_at_one_node(store) == [(3,)]
+
+
 def test_updates_cannot_touch_the_storage_or_the_schema(store, grid):
     before = store.write_datasource("waves", grid([0]))
     with pytest.warns(UserWarning, match="'driver' of a datasource cannot be changed"):
