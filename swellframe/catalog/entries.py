@@ -73,12 +73,11 @@ def entry_of_row(row: Row) -> Datasource:
     return Datasource(**{_PROPERTY_OF_COLUMN.get(name, name): value for name, value in values.items()})
 
 
-def time_range(now: dt.datetime) -> dict[str, str]:
-    """The expressions for an entry's ``range_start`` (null if unbounded) and ``range_end`` at ``now``."""
-    return {
-        "range_start": f"coalesce(tstart, try_subtract({literal(now)}, {catalog_period('parchive')}))",
-        "range_end": f"coalesce(tend, try_add({literal(now)}, {catalog_period('pforecast')}), {literal(now)})",
-    }
+def with_time_range(catalog: DataFrame, now: dt.datetime) -> DataFrame:
+    """Add each entry's ``range_start`` (null if unbounded) and ``range_end`` at ``now``."""
+    start = f"coalesce(tstart, try_subtract({literal(now)}, {catalog_period('parchive')}))"
+    end = f"coalesce(tend, try_add({literal(now)}, {catalog_period('pforecast')}), {literal(now)})"
+    return catalog.selectExpr("*", computed_once(range_start=start, range_end=end))
 
 
 def validate_entries(catalog: DataFrame) -> DataFrame:
@@ -109,10 +108,10 @@ def describe_entries(catalog: DataFrame, now: dt.datetime) -> DataFrame:
         "n_variables": f"size({_section_names('_schema', 'data_vars')})",
         "n_attributes": f"size({_section_names('_schema', 'attrs')})",
     }
-    parsed = with_geometry(catalog, "geom").selectExpr(
-        "*", computed_once(_schema=jsontext.parse_document("dataschema"))
+    parsed = with_time_range(with_geometry(catalog, "geom"), now)
+    return parsed.selectExpr("*", computed_once(_schema=jsontext.parse_document("dataschema"))).selectExpr(
+        "datasource_id", "name", *named(bounds("rings")), "range_start", "range_end", *named(counts)
     )
-    return parsed.selectExpr("datasource_id", "name", *named(bounds("rings") | time_range(now) | counts))
 
 
 def describe_entry(catalog: DataFrame, datasource_id: str, now: dt.datetime) -> Row:

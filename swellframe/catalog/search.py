@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from swellframe.catalog.entries import time_range
+from swellframe.catalog.entries import with_time_range
 from swellframe.errors import QueryError
 from swellframe.functions.sql import all_of, any_of, literal, quote
 from swellframe.model.geometry import Box, Geometry
@@ -34,13 +34,12 @@ def mentions(search: str) -> str:
 
 
 def overlaps(times: TimeFilter | Sequence[Any], now: dt.datetime) -> str:
-    """The condition that an entry's time range at ``now`` meets a range, whose ends may be open or relative."""
+    """The condition that the range from `with_time_range` meets another, whose ends may be open or relative."""
     timefilter = times if isinstance(times, TimeFilter) else TimeFilter(times)
     if timefilter.type != "range":
         raise QueryError("The catalog is searched by a time range")
-    (start, end), covered = timefilter.resolved(now), time_range(now)
-    begins_in_time = f"coalesce({covered['range_start']} <= {literal(end or LATEST)}, TRUE)"
-    return f"{begins_in_time} AND {covered['range_end']} >= {literal(start or EARLIEST)}"
+    start, end = timefilter.resolved(now)
+    return f"coalesce(range_start <= {literal(end or LATEST)}, TRUE) AND range_end >= {literal(start or EARLIEST)}"
 
 
 def search_catalog(
@@ -55,8 +54,9 @@ def search_catalog(
 
     ``geofilter`` is a `GeoFilter`, a box or a geometry. With it, the result also has the footprint's ``geom_type``.
     """
-    tests = ([mentions(search)] if search else []) + ([overlaps(timefilter, now)] if timefilter else [])
-    found = catalog.where(all_of(tests))
+    found = catalog.where(mentions(search or ""))
+    if timefilter:
+        found = with_time_range(found, now).where(overlaps(timefilter, now)).drop("range_start", "range_end")
     if geofilter is not None:
         found = features_meeting(valid_geometries(found, "geom"), _search_geometry(geofilter)).drop("rings")
     if not limit:

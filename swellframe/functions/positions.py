@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from swellframe.functions.sql import all_of, any_of, within
 from swellframe.functions.values import is_finite
 from swellframe.model.geometry import FULL_TURN, WORLD, Box
@@ -29,6 +31,14 @@ def in_box(x: str, y: str, box: Box, geographic: bool = True) -> str:
     return all_of([longitudes, within(y, max(box.ymin, WORLD.ymin), min(box.ymax, WORLD.ymax))])
 
 
+def extent_meets(extent: Sequence[str], box: Box, geographic: bool = True) -> str:
+    """Whether an extent, given as expressions for xmin, ymin, xmax and ymax, shares a point with ``box``."""
+    xmin, ymin, xmax, ymax = extent
+    spans = box.longitude_ranges() if geographic else [(box.xmin, box.xmax)]
+    in_x = any_of(all_of([within(xmax, west, None), within(xmin, None, east)]) for west, east in spans)
+    return all_of([in_x, within(ymax, box.ymin, None), within(ymin, None, box.ymax)])
+
+
 def east_longitude(x: str) -> str:
     """A longitude in the convention from 0 up to 360."""
     return f"(pmod({x}, {FULL_TURN}D) + 0D)"

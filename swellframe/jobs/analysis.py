@@ -16,8 +16,8 @@ from swellframe.operators.interpolate import At, sample_grid
 from swellframe.operators.regions import regions_above
 from swellframe.operators.series import current_readings
 from swellframe.operators.verification import error_by_lead, skill
-from swellframe.session import work_folder
-from swellframe.sources.models import load_correction, save_correction
+from swellframe.session import checkpointed, work_folder
+from swellframe.sources.results import load_correction, save_correction
 
 STORM_HEIGHT_METRES = 4.0
 TRAINING_END = dt.datetime(2024, 2, 27)
@@ -64,14 +64,14 @@ def calibrate_wave_height(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = read_table(spark, data_dir, "observations").where(usable)
     readings = readings.selectExpr("obs_id", "station_id", *CELL, "hs AS observed_hs")
     at = [*at_position("nearest"), At("time_utc", "time_utc", "nearest")]
+    matched = sample_grid(grid, readings, at, ["hs"], axes=axes, many_points=True).where("hs IS NOT NULL")
+    is_training = f"time_utc < {literal(TRAINING_END)} AS is_training"
+    pairs = checkpointed(
+        matched.selectExpr("obs_id", "station_id", "observed_hs", "hs AS model_hs", is_training).distinct()
+    )
+    earlier, later = pairs.where("is_training"), pairs.where("NOT is_training").drop("is_training")
 
-    def pairs(period: str) -> DataFrame:
-        matched = sample_grid(grid, readings.where(period), at, ["hs"], axes=axes, many_points=True)
-        return matched.where("hs IS NOT NULL").selectExpr(
-            "obs_id", "station_id", "observed_hs", "hs AS model_hs"
-        ).distinct()
-
-    folder, is_training = work_folder(spark, "wave-height-correction"), f"time_utc < {literal(TRAINING_END)}"
     kinds = read_table(spark, data_dir, "stations").selectExpr("station_id", "lower(trim(category)) AS kind")
-    save_correction(fit_correction(pairs(is_training), kinds, "station_id", "observed_hs", "model_hs"), folder)
-    return load_correction(spark, folder).predict(pairs(f"NOT {is_training}"), "station_id", "model_hs", "predicted_hs")
+    folder = work_folder(spark, "wave-height-correction")
+    save_correction(fit_correction(earlier, kinds, "station_id", "observed_hs", "model_hs"), folder)
+    return load_correction(spark, folder).predict(later, "station_id", "model_hs", "predicted_hs")

@@ -8,7 +8,7 @@ from swellframe.catalog import entries, search
 from swellframe.jobs.selections import STUDY_AREA
 from swellframe.jobs.tables import NOW, read_table
 from swellframe.model.geometry import Geometry
-from swellframe.operators.columns import named, numbered_matches
+from swellframe.operators.columns import numbered_matches
 from swellframe.sources.listing import folder_totals, list_objects
 
 
@@ -34,8 +34,9 @@ def catalog_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_time_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three searches for datasources whose fixed or rolling time coverage meets a closed or an open range."""
     ranges = [("2010-01-01", "2020-01-01"), ("2024-03-02", None), (None, "2024-02-20")]
-    found = numbered_matches(_catalog(spark, data_dir), [search.overlaps(times, NOW) for times in ranges], "search_no")
-    return found.selectExpr("search_no", "datasource_id", *named(entries.time_range(NOW)))
+    searches = [search.overlaps(times, NOW) for times in ranges]
+    found = numbered_matches(entries.with_time_range(_catalog(spark, data_dir), NOW), searches, "search_no")
+    return found.select("search_no", "datasource_id", "range_start", "range_end")
 
 
 def catalog_geometry_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def catalog_geometry_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sources_covering_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every station, the datasources that cover its position on 25 February 2024."""
-    current = _catalog(spark, data_dir).where(search.overlaps(["2024-02-25", "2024-02-25"], NOW))
+    current = search.search_catalog(_catalog(spark, data_dir), NOW, timefilter=["2024-02-25", "2024-02-25"])
     return search.sources_covering(
         current, read_table(spark, data_dir, "stations"), "station_id", "longitude", "latitude"
     )

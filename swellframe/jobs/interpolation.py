@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import warnings
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,11 +14,14 @@ from swellframe.operators.fields import grid_at_values
 from swellframe.operators.interpolate import At, sample_grid
 from swellframe.operators.joins import spread
 from swellframe.operators.spatial import POINT_TYPES, point_positions, valid_geometries
-from swellframe.operators.tracks import track_points, unusable_tracks
-from swellframe.session import observed, side_by_side, work_folder
+from swellframe.operators.tracks import report_unusable_tracks, track_points
+from swellframe.session import side_by_side, work_folder
 
 HAS_POSITION = valid_position("longitude", "latitude")
 
+# The parallel lists of a track, and what one element of each is called.
+_TRACK_LISTS = {"points": "point", "times": "time_utc", "levels": "depth_m"}
+
 
 def at_position(method: str) -> list[At]:
     """The place of a row with ``longitude`` and ``latitude`` on the service's grids, which count longitude from 0."""
@@ -101,7 +102,8 @@ def station_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_sample_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wave height along every voyage, interpolated to each point's own place and time."""
     at = [*at_position("linear"), At("time_utc", "time_utc")]
-    sampled = _sample_tracks(spark, data_dir, "wave_grid", {"times": "time_utc"}, at, ["hs"])
+    voyages = read_table(spark, data_dir, "tracks").drop("levels")
+    sampled = _sample_tracks(read_table(spark, data_dir, "wave_grid"), voyages, at, ["hs"])
     return sampled.select("track_id", "point_no", "time_utc", "hs")
 
 
@@ -110,7 +112,8 @@ def track_sample_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     is_placed = f"{HAS_POSITION} AND time_utc IS NOT NULL"
     places = [*at_position("nearest"), At("time_utc", "time_utc")]
     at = [At(place.coordinate, f"IF({is_placed}, {place.value}, NULL)", "nearest") for place in places]
-    sampled = _sample_tracks(spark, data_dir, "wave_grid", {"times": "time_utc"}, at, ["hs", "dp"])
+    voyages = read_table(spark, data_dir, "tracks").drop("levels")
+    sampled = _sample_tracks(read_table(spark, data_dir, "wave_grid"), voyages, at, ["hs", "dp"])
     cell = ["grid_time_utc AS grid_time", "grid_latitude", "grid_longitude"]
     return sampled.selectExpr("track_id", "point_no", *cell, "hs", "dp")
 
@@ -118,32 +121,21 @@ def track_sample_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
 def dive_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ensemble member's temperature along every dive, at each point's own place, time and depth."""
     at = [*at_position("linear"), At("time_utc", "time_utc"), At("depth_m", "depth_m")]
-    lists = {"times": "time_utc", "levels": "depth_m"}
-    sampled = _sample_tracks(spark, data_dir, "depth_grid", lists, at, ["temperature"], across=("ensemble",))
+    dives = read_table(spark, data_dir, "tracks").where("levels IS NOT NULL")
+    sampled = _sample_tracks(read_table(spark, data_dir, "depth_grid"), dives, at, ["temperature"], ("ensemble",))
     return sampled.select("track_id", "point_no", "ensemble", "time_utc", "depth_m", "temperature")
 
 
 def _sample_tracks(
-    spark: SparkSession,
-    data_dir: str,
-    grid: str,
-    lists: Mapping[str, str],
-    at: list[At],
-    variables: list[str],
-    across: tuple[str, ...] = (),
+    grid: DataFrame, tracks: DataFrame, at: list[At], variables: list[str], across: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Sample a grid along the tracks whose ``lists`` pair up with their points, and report the other tracks."""
-    tracks, lists = read_table(spark, data_dir, "tracks"), {"points": "point", **lists}
+    """Sample a grid along the tracks whose lists pair up with their points, and report the other tracks."""
+    lists = {name: element for name, element in _TRACK_LISTS.items() if name in tracks.columns}
     points = track_points(tracks, "track_id", lists).select("*", "point.*").drop("point")
-
-    def report() -> None:
-        folder = work_folder(spark, "unusable-tracks")
-        unusable, totals = observed(unusable_tracks(tracks, "track_id", list(lists)), n_tracks="count(1)")
-        unusable.write.parquet(folder)
-        if n_tracks := totals()["n_tracks"]:
-            warnings.warn(f"{n_tracks} tracks lack a list or have lists of unequal length; see {folder}", stacklevel=2)
-
+    folder = work_folder(tracks.sparkSession, "unusable-tracks")
     sampled, _ = side_by_side(
-        spark, lambda: sample_grid(read_table(spark, data_dir, grid), points, at, variables, across), report
+        tracks.sparkSession,
+        lambda: sample_grid(grid, points, at, variables, across),
+        lambda: report_unusable_tracks(tracks, "track_id", list(lists), folder),
     )
     return sampled

@@ -14,6 +14,7 @@ from swellframe.operators.joins import union_all
 from swellframe.plans import documents
 from swellframe.session import checkpointed, work_folder
 from swellframe.sources.cache import DEFAULT_TIMEOUT_SECONDS
+from swellframe.sources.results import load_workspace_results, save_workspace_results
 from swellframe.store import LARGE_RESULT_ROWS, Delivery
 
 SUBGRID_QUERY = """{
@@ -128,19 +129,12 @@ def cached_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_workspaces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the result of every saved box-and-time query on the wave archive, all in one pass over it.
-
-    The summaries are stored sorted by workspace, so that loading one workspace skips the others' files.
-    """
+    """Summarise the result of every saved box-and-time query in one pass over the archive; store it by workspace."""
     saved = documents.box_requests(_submitted(spark, data_dir).where("workspace IS NOT NULL"), "wave_grid", timed=True)
-    summaries = summarise_selections(
-        saved, read_table(spark, data_dir, "wave_grid"), "longitude", "latitude", "time_utc", "hs"
-    )
-    summaries, folder = summaries.select(
-        "query_id", "workspace", "n_cells", "hs_mean", "hs_max"
-    ), work_folder(spark, "workspaces")
-    summaries.hint("rebalance", "workspace").sortWithinPartitions("workspace").write.parquet(folder)
-    return spark.read.schema(summaries.schema).parquet(folder)
+    grid, folder = read_table(spark, data_dir, "wave_grid"), work_folder(spark, "workspaces")
+    summaries = summarise_selections(saved, grid, "longitude", "latitude", "time_utc", "hs")
+    save_workspace_results(summaries.select("query_id", "workspace", "n_cells", "hs_mean", "hs_max"), folder)
+    return load_workspace_results(spark, folder)
 
 
 def estimate_result_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from swellframe.functions.sql import within
-from swellframe.jobs.tables import CELL, open_store
+from swellframe.jobs.tables import CELL, NOW, open_store
 from swellframe.model.geometry import Geometry
 from swellframe.operators.columns import numbered_matches
 
@@ -22,8 +22,9 @@ def select_by_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relative_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings from 36 hours before now to 6 hours after it, now being the store's clock."""
-    recent = open_store(spark, data_dir).query(datasource="observations", timefilter={"times": ["-P1DT12H", "PT6H"]})
+    """The readings from 36 hours before now to 6 hours after it."""
+    around_now = {"times": ["-P1DT12H", "PT6H"]}
+    recent = open_store(spark, data_dir).query(datasource="observations", timefilter=around_now, now=NOW)
     return recent.select("obs_id", "station_id", "time_utc", "hs", "u10", "v10")
 
 

@@ -130,7 +130,8 @@ def write_cycle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_cycle_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of appending each forecast cycle: what it would replace and add, or why it is refused."""
     archive, cycles = (read_table(spark, data_dir, name) for name in ("wave_grid", "forecast_grid"))
-    return verdict_table(spark, judge_cycles(archive, cycles, "time_utc", "issued", "step_no")).drop("reason")
+    verdicts = judge_cycles(lambda start, end: archive, cycles, "time_utc", "issued", "step_no")
+    return verdict_table(spark, verdicts).drop("reason")
 
 
 def append_forecast_cycles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ LINKS_PER_TASK = Limit("linksPerTask", 2_000_000)
 CALLS_PER_BLOCK = Limit("callsPerBlock", 100_000)
 
 # Boxes that cover their area no more often than this on average meet the cells directly; others meet block totals.
-BOX_OVERLAP = Limit("boxOverlap", 64)
+BOX_OVERLAP = Limit("boxOverlap", 200)
 
 # A position is compared with all point features of a square that holds no more than this; a fuller square is split.
 POINTS_PER_SQUARE = Limit("pointsPerSquare", 64)

@@ -7,17 +7,18 @@ if the new values begin with exactly the overlap, so that nothing is inserted be
 from __future__ import annotations
 
 import bisect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import groupby, pairwise
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from swellframe.errors import WriteError
-from swellframe.functions.sql import constant, first_broken, quote, quoted
+from swellframe.functions.sql import constant, first_broken, quote, quoted, within
 from swellframe.operators.aggregate import grouped
+from swellframe.operators.axes import even_splits
 from swellframe.operators.joins import join_summary, union_all
-from swellframe.session import ship_with_tasks, side_by_side
+from swellframe.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -73,13 +74,27 @@ def judge_append(stored: DataFrame, steps: DataFrame, coordinate: str, series: S
         ("mismatch", f"count_if(NOT _new) = 0 AND {nothing_inserted}"),
     ]
     verdicts = grouped(marked, series, {"verdict": first_broken(rules, ACCEPTED)}).select("verdict")
-    if "_first_sent" in steps.columns:
-        before = f"lag(_last_sent) OVER (PARTITION BY {', '.join(keys) or 0} ORDER BY {value})"
-        verdicts = verdicts.union(steps.selectExpr(f"IF(_first_sent < {before}, 'not_monotonic', '{ACCEPTED}')"))
+    if "_first_sent" in steps.columns and not _sent_in_order(steps.dropna(subset=[value]), coordinate, series):
+        return "not_monotonic"
     found = {verdict for (verdict,) in verdicts.distinct().collect()}
     return next((verdict for verdict in REASONS if verdict in found), ACCEPTED)
 
 
+def _sent_in_order(steps: DataFrame, coordinate: str, series: Sequence[str]) -> bool:
+    """Compare each value with the one before it within ranges of the coordinate, and then the ranges likewise."""
+    if steps.isEmpty():
+        return True
+    ranges = even_splits(steps, coordinate, steps.sparkSession.sparkContext.defaultParallelism)
+    steps = steps.selectExpr("*", f"{ranges.index(quote(coordinate))} AS _range")
+    by_range = grouped(steps, [*series, "_range"], {"_first_sent": "min(_first_sent)", "_last_sent": "max(_last_sent)"})
+
+    def falls(rows: DataFrame, part: str, order: str) -> DataFrame:
+        before = f"lag(_last_sent) OVER (PARTITION BY {', '.join([*quoted(series), part])} ORDER BY {order})"
+        return rows.selectExpr(f"_first_sent < {before} AS falls").where("falls")
+
+    return falls(steps, "_range", quote(coordinate)).union(falls(by_range, "0", "_range")).isEmpty()
+
+
 class CycleVerdict(NamedTuple):
     """What appending one forecast cycle does, or why it is refused."""
 
@@ -90,15 +105,19 @@ class CycleVerdict(NamedTuple):
     n_appended: int = 0
 
 
-def judge_cycles(archive: DataFrame, cycles: DataFrame, time: str, issued: str, step: str) -> list[CycleVerdict]:
+def judge_cycles(
+    archive: Callable[[Any, Any], DataFrame], cycles: DataFrame, time: str, issued: str, step: str
+) -> list[CycleVerdict]:
     """The verdict on each cycle, in the order of issue; an accepted cycle's times count for those after it.
 
-    Spark reduces both grids to their time steps, whose number does not grow with the grids' size.
+    ``archive(start, end)`` gives at least the stored cells between two times. Spark reduces those and the cycles to
+    their time steps, whose number does not grow with the size of the grids.
     """
-    stored_times, steps = side_by_side(
-        cycles.sparkSession, lambda: _time_steps(archive, [time]), lambda: _time_steps(cycles, [issued, step, time])
-    )
-    axis, verdicts = [value for (value,) in stored_times], []
+    if not (steps := _time_steps(cycles, [issued, step, time])):
+        return []
+    span = min(row[2] for row in steps), max(row[2] for row in steps)
+    axis = [value for (value,) in _time_steps(archive(*span).where(within(quote(time), *span)), [time])]
+    verdicts = []
     for cycle, rows in groupby(steps, key=lambda row: row[0]):
         times = [row[2] for row in rows]
         start, end = bisect.bisect_left(axis, times[0]), bisect.bisect_right(axis, times[-1])

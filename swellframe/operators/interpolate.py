@@ -126,9 +126,8 @@ class _Sampling:
         own, corners = self._own_columns(located), located
         for n in self.numbers:
             sides = f"arrays_zip(array(_base{n}, _next{n}), array(1 - _share{n}, _share{n}))"
-            corners = corners.selectExpr(
-                "*", f"inline(slice({sides}, 1, 1 + int(_share{n} > 0))) AS (_node{n}, _weight{n})"
-            )
+            used = f"slice({sides}, 1, 1 + int(_share{n} > 0))"
+            corners = corners.selectExpr("*", f"inline({used}) AS (_node{n}, _weight{n})")
         nodes = [f"_node{n}" for n in self.numbers]
         weight = " * ".join(f"_weight{n}" for n in self.numbers)
         n_corners = " * ".join(f"(1 + int(_share{n} > 0))" for n in self.numbers)
@@ -143,22 +142,24 @@ class _Sampling:
         return grouped(rows, [*own, *(axis.name for axis in self.across)], dict(zip(self.variables, totals)))
 
     def by_bricks(self, cells: DataFrame, located: DataFrame) -> DataFrame:
-        """Join each point to one brick, and look its corners up there. Neighbouring bricks share a face of cells."""
-        sides = {
-            n: max(min(round(_BRICK_CELLS ** (1 / len(self.linear))) - 1, self.axes[n].size), 1) for n in self.linear
-        }
+        """Join each point to one brick, and look its corners up there. Neighbouring bricks share a face of cells.
+
+        Nothing is grouped afterwards, so adaptive execution is free to split the points of a crowded brick.
+        """
+        longest = round(_BRICK_CELLS ** (1 / max(len(self.linear), 1))) - 1
+        sides = {n: max(min(longest, self.axes[n].size), 1) for n in self.linear}
         strides = dict(zip(sides, row_major_strides([side + 1 for side in sides.values()])))
-        n_cells = math.prod(axis.size for axis in [*self.axes, *self.across]) * math.prod(
-            1 + 1 / s for s in sides.values()
-        )
-        cell_bytes = 16 * len(self.values) if sides else fixed_row_bytes(len(cells.columns))
-        bricks = sized(self._bricks(cells, sides, strides) if sides else cells, n_cells * cell_bytes)
+        places = [axis.size for axis in [*self.axes, *self.across]]
+        for n, side in sides.items():
+            places[n] = math.ceil(places[n] / side) * (side + 1)
+        place_bytes = 1 + 9 * len(self.values) if sides else fixed_row_bytes(len(cells.columns))
+        bricks = sized(self._bricks(cells, sides, strides) if sides else cells, math.prod(places) * place_bytes)
 
         keys = {f"_node{n}": f"_i{n} DIV {sides[n]}" if n in sides else f"_base{n}" for n in self.numbers}
         # On an exact hit the step is 0, so that the cell beyond it is not looked at.
-        places = {f"_step{n}": f"IF(_share{n} = 0, 0, {strides[n]})" for n in sides}
-        places["_first"] = " + ".join(f"_i{n} % {sides[n]} * {strides[n]}" for n in sides) or "0"
-        probes = self._spread(located.selectExpr("*", *named(keys | places)))
+        offsets = {f"_step{n}": f"IF(_share{n} = 0, 0, {strides[n]})" for n in sides}
+        offsets["_first"] = " + ".join(f"_i{n} % {sides[n]} * {strides[n]}" for n in sides) or "0"
+        probes = self._spread(located.selectExpr("*", *named(keys | offsets)))
         joined = probes.join(bricks, [*keys, *(axis.name for axis in self.across)], "left")
         results = {
             name: _blended(v, "_first", self.linear) if sides else v for name, v in zip(self.variables, self.values)

@@ -14,9 +14,11 @@ from swellframe.session import measured
 
 _FIELD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 32
-_ROW_GROUP_BYTES = 128 * 2**20
 _WORTH_SPREADING_BYTES = 128 * 2**10
 
+# The usual size of a Parquet row group, which is what one task reads or writes.
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def sized(frame: DataFrame, size_bytes: float) -> DataFrame:
     """Mark a join side of known size: broadcast it if it is small, else have both sides shuffled.
@@ -40,14 +42,19 @@ def row_bytes(frame: DataFrame) -> str:
     return " + ".join(sizes)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's guess at the size of a frame: good for a scan, and far too high after a join. It runs no job."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Deal the rows of a scan out to all cores before heavy work on each, unless it is large enough to fill them.
 
     A scan has no more busy tasks than its files have row groups, however much each row costs afterwards.
     """
     n_cores = frame.sparkSession.sparkContext.defaultParallelism
-    scanned_bytes = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return frame.repartition(n_cores) if _WORTH_SPREADING_BYTES < scanned_bytes < n_cores * _ROW_GROUP_BYTES else frame
+    is_worth_it = not frame.isStreaming and _WORTH_SPREADING_BYTES < estimated_bytes(frame) < n_cores * _ROW_GROUP_BYTES
+    return frame.repartition(n_cores) if is_worth_it else frame
 
 
 def weighed(frame: DataFrame) -> DataFrame:

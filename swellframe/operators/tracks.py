@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from swellframe.functions.sql import all_of, first_broken, quote, quoted
 from swellframe.operators.joins import spread
+from swellframe.session import observed
 
 
 def track_problem(lists: Sequence[str]) -> str:
@@ -17,10 +19,14 @@ def track_problem(lists: Sequence[str]) -> str:
     return first_broken([*present, ("unequal_lengths", all_of(f"size({first}) = size({other})" for other in others))])
 
 
-def unusable_tracks(tracks: DataFrame, key: str, lists: Sequence[str]) -> DataFrame:
-    """The tracks that `track_points` leaves out, each with the ``reason`` and the length of every list."""
+def report_unusable_tracks(tracks: DataFrame, key: str, lists: Sequence[str], folder: str) -> None:
+    """Write the tracks that `track_points` leaves out to a new folder, with the ``reason``, and warn of them."""
     lengths = (f"array_size({quote(name)}) AS {quote('n_' + name)}" for name in lists)
-    return tracks.selectExpr(quote(key), f"{track_problem(lists)} AS reason", *lengths).where("reason IS NOT NULL")
+    unusable = tracks.selectExpr(quote(key), f"{track_problem(lists)} AS reason", *lengths).where("reason IS NOT NULL")
+    unusable, totals = observed(unusable, n_tracks="count(1)")
+    unusable.write.parquet(folder)
+    if n_tracks := totals()["n_tracks"]:
+        warnings.warn(f"{n_tracks} tracks lack a list or have lists of unequal length; see {folder}", stacklevel=2)
 
 
 def track_points(tracks: DataFrame, key: str, lists: Mapping[str, str]) -> DataFrame:

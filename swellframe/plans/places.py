@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import warnings
 from collections.abc import Sequence
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from swellframe.errors import CrsError
+from swellframe.errors import CrsError, QueryError
 from swellframe.functions.geojson import to_geojson
-from swellframe.functions.positions import in_box
+from swellframe.functions.positions import extent_meets, in_box
 from swellframe.functions.sql import literal, quote, quoted
 from swellframe.model.crs import Crs
 from swellframe.model.dataset import Dataset
@@ -36,7 +37,7 @@ def in_crs(dataset: Dataset, crs: Crs) -> Dataset:
         frame = reproject(frame, dataset.column("x"), dataset.column("y"), dataset.crs, crs)
     if dataset.has("g"):
         frame = reproject_geometries(frame, dataset.column("g"), dataset.crs, crs)
-    return dataset.with_frame(frame, crs=crs)
+    return dataset.with_frame(frame, crs=crs, has_bounds=False)
 
 
 def names_points(geofilter: GeoFilter, layer: Dataset | None) -> bool:
@@ -55,60 +56,75 @@ def select_places(
     listed: Sequence[Listed] = (),
 ) -> Dataset:
     """The rows, cells or features that the geofilter selects, downsampled to its resolution, in units of ``crs``."""
-    if not dataset.has("x", "y"):
-        if dataset.has("g"):
-            return _select_features(in_crs(dataset, crs), geofilter, layer and in_crs(layer, crs))
-        warnings.warn("The datasource has no positions, so the geofilter selects everything", stacklevel=3)
-        return dataset
+    if dataset.has("x", "y") and dataset.container == GRID:
+        return _select_cells(dataset, geofilter, crs, layer, read_axes)
+    if dataset.has("x", "y"):
+        return _select_rows(in_crs(_near(dataset, geofilter, crs), crs), geofilter, layer, listed)
+    if any(values.per_point for values in listed):
+        raise QueryError("A trajectory needs a datasource with x and y coordinates")
+    if dataset.has("g"):
+        return _select_features(in_crs(dataset, crs), geofilter, layer and in_crs(layer, crs))
+    warnings.warn("The datasource has no positions, so the geofilter selects everything", stacklevel=3)
+    return dataset
 
-    x, y, given = dataset.column("x"), dataset.column("y"), geofilter.geom
-    is_grid, half_cell = dataset.container == GRID, None
-    if is_grid and geofilter.alltouched and not isinstance(given, Box):
+
+def _select_cells(
+    grid: Dataset, geofilter: GeoFilter, crs: Crs, layer: Dataset | None, read_axes: AxisReader
+) -> Dataset:
+    x, y, place = grid.column("x"), grid.column("y"), layer or geofilter.geom
+    if geofilter.alltouched and not isinstance(place, Box):
         # Cells are rectangles only in the grid's own reference system, so the filter is brought there.
-        half_cell = tuple(axis.step / 2 for axis in read_axes([x, y]).values())
-        given = given if layer else reproject_geometry(dataset.frame.sparkSession, given, crs, dataset.crs)
+        place = layer or reproject_geometry(grid.frame.sparkSession, place, crs, grid.crs)
+        grid = in_crs(_inside(grid, place, half_cell=tuple(axis.step / 2 for axis in read_axes([x, y]).values())), crs)
     else:
-        reach = (
-            None if layer else given if isinstance(given, Box) else given.bounds.widened(*[geofilter.resolution] * 2)
-        )
-        dataset = in_crs(_near(dataset, reach, crs), crs)
+        grid = _inside(in_crs(_near(grid, geofilter, crs), crs), place)
+    if not geofilter.resolution:
+        return grid
+    blocks = coarsen(grid.frame, x, y, grid.columns_without("x", "y"), grid.numeric_variables, geofilter.resolution)
+    return grid.with_frame(blocks.drop("n_cells"))
 
-    frame, geographic = dataset.frame, dataset.crs.is_geographic
-    distance = 0.0 if is_grid else geofilter.resolution
+
+def _select_rows(table: Dataset, geofilter: GeoFilter, layer: Dataset | None, listed: Sequence[Listed]) -> Dataset:
     if any(values.per_point for values in listed):
-        return _rows_by_point(dataset, given, distance, listed)
-    if layer:
-        frame = spatial.rows_in_shapes(
-            frame, x, y, _geometries(in_crs(layer, dataset.crs)), distance, half_cell, geographic
-        )
-    elif isinstance(given, Geometry):
-        frame = spatial.rows_in_geometry(frame, x, y, given, distance, half_cell, geographic)
-    else:
-        frame = frame.where(in_box(quote(x), quote(y), given, geographic))
-    dataset = in_crs(dataset.with_frame(frame), crs)
-
-    if geofilter.resolution and is_grid:
-        others, variables = dataset.columns_without("x", "y"), dataset.numeric_variables
-        return dataset.with_frame(coarsen(dataset.frame, x, y, others, variables, geofilter.resolution).drop("n_cells"))
-    if geofilter.resolution and isinstance(given, Box):
-        thinned = thin(dataset.frame, x, y, geofilter.resolution, dataset.row_id, geographic)
-        return dataset.with_frame(thinned.selectExpr(*quoted(frame.columns)))
-    return dataset
+        return _rows_by_point(table, geofilter.geom, geofilter.resolution, listed)
+    table = _inside(table, layer or geofilter.geom, distance=geofilter.resolution)
+    if not (geofilter.resolution and isinstance(geofilter.geom, Box)):
+        return table
+    x, y = table.column("x"), table.column("y")
+    thinned = thin(table.frame, x, y, geofilter.resolution, table.row_id, table.crs.is_geographic)
+    return table.with_frame(thinned.selectExpr(*quoted(table.frame.columns)))
+
+
+def _inside(
+    dataset: Dataset,
+    place: Box | Geometry | Dataset,
+    distance: float = 0.0,
+    half_cell: tuple[float, float] | None = None,
+) -> Dataset:
+    """The rows in a box, or those that pass `spatial.position_test` for a geometry or for a layer of them."""
+    frame, x, y, geographic = dataset.frame, dataset.column("x"), dataset.column("y"), dataset.crs.is_geographic
+    if isinstance(place, Box):
+        return dataset.where(in_box(quote(x), quote(y), place, geographic))
+    if isinstance(place, Geometry):
+        return dataset.with_frame(spatial.rows_in_geometry(frame, x, y, place, distance, half_cell, geographic))
+    shapes = _geometries(in_crs(place, dataset.crs))
+    return dataset.with_frame(spatial.rows_in_shapes(frame, x, y, shapes, distance, half_cell, geographic))
 
 
 def _geometries(dataset: Dataset) -> DataFrame:
     return spatial.valid_geometries(dataset.frame, dataset.column("g"), geographic=dataset.crs.is_geographic)
 
 
-def _near(dataset: Dataset, box: Box | None, crs: Crs) -> Dataset:
-    """Let the scan skip what is far from a box in another reference system, before any position is converted."""
-    if box is None or crs == dataset.crs or box.xmin > box.xmax:
+def _near(dataset: Dataset, geofilter: GeoFilter, crs: Crs) -> Dataset:
+    """Let the scan skip what is far from a filter in another reference system, before any position is converted."""
+    given, margin = geofilter.geom, geofilter.resolution
+    box = given.bounds.widened(margin, margin) if isinstance(given, Geometry) else given
+    if crs == dataset.crs or not isinstance(box, Box) or box.xmin > box.xmax:
         return dataset
-    lattice = tuple((x, y) for x in np.linspace(box.xmin, box.xmax, 9) for y in np.linspace(box.ymin, box.ymax, 9))
+    xs, ys = np.linspace(box.xmin, box.xmax, 9), np.linspace(box.ymin, box.ymax, 9)
+    lattice = Geometry("MultiPoint", (tuple(product(xs, ys)),))
     try:
-        there = (
-            reproject_geometry(dataset.frame.sparkSession, Geometry("MultiPoint", (lattice,)), crs, dataset.crs).bounds
-        )
+        there = reproject_geometry(dataset.frame.sparkSession, lattice, crs, dataset.crs).bounds
     except CrsError:
         return dataset
     degrees = [side for side, system in ((there, dataset.crs), (box, crs)) if system.is_geographic]
@@ -134,6 +150,10 @@ def _rows_by_point(table: Dataset, track: Geometry, distance: float, listed: Seq
 
 def _select_features(dataset: Dataset, geofilter: GeoFilter, layer: Dataset | None) -> Dataset:
     column, geographic, given = dataset.column("g"), dataset.crs.is_geographic, geofilter.geom
+    if dataset.has_bounds and layer is None:
+        dataset = dataset.where(
+            extent_meets(Box._fields, given if isinstance(given, Box) else given.bounds, geographic)
+        )
     features = _geometries(dataset)
     if layer:
         features = features.selectExpr("*", f"sha2({quote(column)}, 224) AS _digest")

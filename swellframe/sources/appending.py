@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -32,15 +33,15 @@ def append_along(
     In a grid, the variables that ``rows`` lack keep their values. In a table, each series is judged alone and whole
     rows are replaced. Groups are always judged alone.
     """
-    _require_coordinate(source, coordinate)
+    if coordinate not in source.entry.coordinates.values():
+        raise WriteError(f"Cannot append along {coordinate!r}: the coordinates are {source.entry.coordinates}")
     layout, new = source.layout, rows.drop(order) if order else rows
     groups = [GROUP_COLUMN] if layout.grouped else []
     keys = [*dict.fromkeys([*groups, coordinate, *Dataset(new, entry.coordinates, entry.container).columns_without()])]
     series = groups if entry.container == GRID else [name for name in keys if name != coordinate]
     steps = checkpointed(append.coordinate_steps(rows, coordinate, series, order))
     first, last = steps.selectExpr(f"min({quote(coordinate)})", f"max({quote(coordinate)})").first()
-    span = (first, last) if coordinate == layout.time else (None, None)
-    stored = source.read_keys((key for key in source.keys if layout.overlaps(key, *span)), like=new)
+    stored = source.read_span(coordinate, first, last, like=new)
     in_range = "FALSE" if first is None else within(quote(coordinate), first, last)
 
     verdict = append.judge_append(stored.where(in_range), steps, coordinate, series)
@@ -66,11 +67,12 @@ def append_cycles(
     remembers the last cycle judged, so after a stop or a replay no cycle is applied twice. With ``keep_issued``, each
     cell also records which cycle set it.
     """
-    _require_coordinate(source, time)
+    if time != source.entry.coordinates.get("t"):
+        raise WriteError(f"Cannot append cycles along {time!r}: the coordinates are {source.entry.coordinates}")
     if done := source.marks.get("last_issued"):
         cycles = cycles.where(f"{quote(issued)} > {literal(to_utc(done))}")
     spark, cells = cycles.sparkSession, cycles.drop(step) if keep_issued else cycles.drop(step, issued)
-    verdicts = append.judge_cycles(source.read_keys(source.keys, like=cells), cycles, time, issued, step)
+    verdicts = append.judge_cycles(partial(source.read_span, time, like=cells), cycles, time, issued, step)
     if not verdicts:
         return []
     accepted = [verdict for verdict in verdicts if verdict.verdict == append.ACCEPTED]
@@ -90,8 +92,3 @@ def append_cycles(
     )
     source.commit(staged, touched if accepted else [], marks={**(marks or {}), "last_issued": str(verdicts[-1].issued)})
     return verdicts
-
-
-def _require_coordinate(source: StoredSource, coordinate: str) -> None:
-    if coordinate not in source.entry.coordinates.values():
-        raise WriteError(f"Cannot append along {coordinate!r}: the coordinates are {source.entry.coordinates}")

@@ -26,10 +26,6 @@ class Files:
         statuses = self._system.listStatus(self._path(folder)) if self.exists(folder) else ()
         return sorted(status.getPath().getName() for status in statuses)
 
-    def any_match(self, pattern: str) -> bool:
-        """Whether a glob matches at least one path."""
-        return len(self._system.globStatus(self._path(pattern)) or ()) > 0
-
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

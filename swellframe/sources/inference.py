@@ -70,7 +70,7 @@ def extent_metrics(entry: Datasource, frame: DataFrame) -> dict[str, str]:
     if "x" in columns and "y" in columns:
         usable = usable_position(columns["x"], columns["y"], entry.crs.is_geographic)
         sides = {side: f"IF({usable}, double({columns[side[0]]}), NULL)" for side in Box._fields}
-    elif "g" in columns and set(Box._fields) <= set(frame.columns):
+    elif entry.has_bounds:
         sides = {side: side for side in Box._fields}
     elif "g" in columns:
         sides = bounds(f"{parse_geometry(columns['g'], entry.crs.is_geographic)}.rings")

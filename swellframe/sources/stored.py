@@ -110,6 +110,12 @@ class StoredSource:
         """The partitions ``keys``. If nothing is stored at all, there are no rows and the columns of ``like``."""
         return self.table.read(set(keys).__contains__) if self.keys else like.limit(0)
 
+    def read_span(self, coordinate: str, first: Any, last: Any, like: DataFrame) -> DataFrame:
+        """`read_keys` for the partitions that may hold the values of a coordinate from ``first`` to ``last``."""
+        layout = self.layout
+        keys = (key for key in self.keys if coordinate != layout.time or layout.overlaps(key, first, last))
+        return self.read_keys(keys, like)
+
     def keys_holding(self, times: Iterable[dt.datetime]) -> list[str]:
         """The stored partitions in which rows with these times belong."""
         layout = self.layout

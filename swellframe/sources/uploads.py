@@ -97,7 +97,8 @@ def ingest_features(
     facts = {"geom_type": "geom_type", "n_positions": "array_size(flatten(rings))"} | bounds("rings")
     checked = checkpointed(parsed.selectExpr(*quoted(features.columns), *named(facts), "geom_problem AS reason"))
     valid, invalid = checked.where("reason IS NULL").drop("reason"), checked.where("reason IS NOT NULL").drop(*facts)
-    properties |= {"container": FEATURES, "coordinates": properties.get("coordinates", {}) | {"g": geometry}}
+    coordinates = properties.get("coordinates", {}) | {"g": geometry}
+    properties |= {"container": FEATURES, "coordinates": coordinates, "has_bounds": True}
     quarantine = store.quarantine(datasource_id)
     entry, _ = side_by_side(
         store.spark,

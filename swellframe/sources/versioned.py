@@ -72,6 +72,11 @@ class VersionedTable:
                 self._version = Version(newest)
         return self._version
 
+    def newest_version_file(self) -> str | None:
+        """The one-line JSON file that holds the newest `Version`, for Spark to read those of many tables at once."""
+        number = self._newest_number()
+        return self._file(number) if number else None
+
     def read(self, wanted: Callable[[str], bool] | None = None) -> DataFrame:
         """The rows of all partitions, or of those whose key is ``wanted``."""
         schema, folders = self.schema, self._folders(wanted)

@@ -23,7 +23,6 @@ from swellframe.model.dataset import Dataset
 from swellframe.model.datasource import GRID, ID_PATTERN, Datasource
 from swellframe.model.query import FilterGeometry, Query, Workspace
 from swellframe.model.times import EPOCH, to_utc, utc_now
-from swellframe.operators.aggregate import grouped
 from swellframe.operators.append import CycleVerdict
 from swellframe.operators.axes import AxisReader, axis_reader
 from swellframe.operators.columns import decode
@@ -86,14 +85,14 @@ class Store:
     ) -> Catalog:
         """The datasources that mention all words of ``search`` and meet a time range and a box or geometry."""
         attached = constant([json.dumps(entry.to_document()) for entry, _ in self._attached.values()], "array<string>")
-        documents = self.spark.sql(f"SELECT explode({attached}) AS entry")
-        versions = f"{self.root}/sources/*/versions/*.json"
-        if self._files.any_match(versions):
-            source = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 1)"
-            newest = "max_by(nullif(get_json_object(value, '$.notes.entry'), 'null'), _metadata.file_name)"
-            stored = grouped(self.spark.read.text(versions, wholetext=True), {"source": source}, {"entry": newest})
-            documents = documents.union(stored.where("entry IS NOT NULL").select("entry"))
-        catalog = catalog_of_documents(documents.selectExpr("parse_json(entry) AS document"))
+        documents = self.spark.sql(f"SELECT parse_json(col) AS document FROM explode({attached})")
+        tables = (self._source(name).table for name in self._files.children(f"{self.root}/sources"))
+        if versions := list(filter(None, (table.newest_version_file() for table in tables))):
+            stored = self.spark.read.text(versions).selectExpr(
+                "variant_get(parse_json(value), '$.notes.entry') AS document"
+            )
+            documents = documents.union(stored.where("NOT is_variant_null(document)"))
+        catalog = catalog_of_documents(documents)
         return Catalog(search_catalog(catalog, self.clock(), search, timefilter, geofilter, limit), self)
 
     def dataset(
@@ -115,7 +114,7 @@ class Store:
         elif frame is None:
             frame = READERS[entry.driver](self.spark, entry, parameters)
         frame = inference.with_utc_time(frame, coordinates)
-        dataset = Dataset(frame, coordinates, entry.container, entry.crs, entry.row_id)
+        dataset = Dataset(frame, coordinates, entry.container, entry.crs, entry.row_id, has_bounds=entry.has_bounds)
         attributes = {name: entry.variables.get(name, {}).get("attrs", {}) for name in dataset.variables}
         return dataset.with_frame(decode(frame, attributes) if entry.container == GRID else frame)
 
@@ -126,18 +125,21 @@ class Store:
             warnings.warn(f"No data found in datasource {datasource_id!r}", stacklevel=2)
         return frame
 
-    def query(self, query: QueryLike = None, /, *, cache_timeout: float = 0, **settings: Any) -> DataFrame:
+    def query(
+        self, query: QueryLike = None, /, *, cache_timeout: float = 0, now: Any = None, **settings: Any
+    ) -> DataFrame:
         """The result of a query, given as a `Query`, a mapping, JSON text or keywords.
 
         With ``cache_timeout``, a stored result of the same query is served if it is at most that many seconds old.
+        Relative times count from ``now``, by default the store's clock.
         """
-        return self.answer(Query.parse(query, **settings), cache_timeout).frame
+        return self.answer(Query.parse(query, **settings), cache_timeout, now).frame
 
-    def answer(self, query: Query, cache_timeout: float = 0) -> Answer:
+    def answer(self, query: Query, cache_timeout: float = 0, now: Any = None) -> Answer:
         """Like `query`, but also tells whether the result came from the cache."""
         if cache_timeout:
-            return self._cache.fetch(query, lambda: self._evaluate(query).frame, cache_timeout)
-        return Answer(self._evaluate(query).frame, from_cache=False)
+            return self._cache.fetch(query, lambda: self._evaluate(query, now).frame, cache_timeout)
+        return Answer(self._evaluate(query, now).frame, from_cache=False)
 
     def run_workspace(self, workspace: Workspace | Mapping[str, Any]) -> dict[str, DataFrame]:
         """The result of every query of a workspace, by the query's id."""
@@ -185,7 +187,8 @@ class Store:
 
         ``crs`` is the reference system of the data and of ``geom``. ``group`` confines the write to one named part of
         the datasource. ``batch`` is a writer's name and a rising number; a batch that is already stored is passed
-        over. ``period`` is the span of time per partition of new data: hour, day (the default), month or year.
+        over. ``period`` is the span of time per partition of new data: hour, day, month or year. The default is
+        a day, or a month for very little data.
         """
         known = self._find(datasource_id)
         if datasource_id in self._attached or data is not None and known and known.driver in READERS:
@@ -228,14 +231,14 @@ class Store:
 
     def apply_retention(self, datasource_id: str, now: Any = None) -> None:
         """Remove the rows that lie more than the archive period before ``now`` or the forecast horizon after it."""
-        source, now = self.stored(datasource_id), self.clock() if now is None else to_utc(now)
+        source, now = self.stored(datasource_id), self._now(now)
         before, after = source.entry.parchive, source.entry.pforecast
         if before is not None or after is not None:
             source.trim(None if before is None else now - before, None if after is None else now + after)
 
     def expire(self, now: Any = None) -> list[str]:
         """Delete the stored datasources whose expiry time has come, and return their ids."""
-        due = self.get_catalog().frame.where(f"expires <= {literal(self.clock() if now is None else to_utc(now))}")
+        due = self.get_catalog().frame.where(f"expires <= {literal(self._now(now))}")
         return [key for key in Catalog(due, self).ids if key not in self._attached and self.delete_datasource(key)]
 
     def vacuum(self, datasource_id: str) -> list[str]:
@@ -259,6 +262,9 @@ class Store:
             raise WriteError(f"Datasource {datasource_id!r} is attached, not stored")
         return self._source(self.get_datasource(datasource_id).id)
 
+    def _now(self, given: Any) -> dt.datetime:
+        return self.clock() if given is None else to_utc(given)
+
     def _source(self, datasource_id: str) -> StoredSource:
         if not re.fullmatch(ID_PATTERN, datasource_id):
             raise WriteError(f"{datasource_id!r} is not 3 to 80 lower-case letters, digits, '_' and '-'")
@@ -274,15 +280,14 @@ class Store:
         self._source(datasource_id).table.refresh()
         return self._source(datasource_id).entry
 
-    def _evaluate(self, query: Query, now: dt.datetime | None = None) -> Dataset:
-        now, timefilter, geom = now or self.clock(), query.timefilter, query.geofilter and query.geofilter.geom
+    def _evaluate(self, query: Query, now: Any = None) -> Dataset:
+        now, timefilter, geom = self._now(now), query.timefilter, query.geofilter and query.geofilter.geom
         times = tuple(timefilter.resolved(now)) if timefilter and timefilter.type == "range" else (None, None)
         layer = self.dataset(geom.id, geom.parameters) if isinstance(geom, FilterGeometry) else None
         if layer and not layer.has("g"):
             raise QueryError(f"Datasource {geom.id!r} has no geometries to filter by")
-        return evaluate(
-            query, self.dataset(query.datasource, query.parameters, times), now, layer, self._axes_of(query)
-        )
+        dataset = self.dataset(query.datasource, query.parameters, times)
+        return evaluate(query, dataset, now, layer, self._axes_of(query))
 
     def _holds_rows(self, entry: Datasource) -> bool:
         return entry.id not in self._attached and entry.driver not in READERS

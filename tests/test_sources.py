@@ -11,7 +11,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from swellframe import Registry
+from swellframe import Datasource, Registry
 from swellframe.catalog.entries import describe_entry, field_report
 from swellframe.errors import FormatError, UnknownDatasourceError, WriteError
 from swellframe.jobs import interpolation, queries
@@ -22,9 +22,10 @@ from swellframe.sources.arrays.importing import import_arrays, read_arrays
 from swellframe.sources.arrays.zarr import write_zarr
 from swellframe.sources.chunk_store import ChunkStore
 from swellframe.sources.listing import folder_inventory, list_objects
-from swellframe.sources.uploads import ingest_csv_series, read_uploads
+from swellframe.sources.results import load_workspace_results, save_workspace_results
+from swellframe.sources.uploads import ingest_csv_series, ingest_features, read_uploads
 from tests import brute_force
-from tests.support import assert_rows, frame_of, hours, rows_of, table_rows
+from tests.support import assert_rows, frame_of, hours, plan_of, rows_of, table_rows
 
 
 def write_files(folder: Path, contents: dict[str, bytes]) -> str:
@@ -60,6 +61,22 @@ def test_uploads_are_ingested_once_and_bad_lines_are_kept_with_a_reason(spark, s
     assert_rows(refused, [(3, "soon,2", "bad_time"), (1, "when,u", "wrong_header")])
 
 
+def test_ingested_features_are_skipped_by_their_bounds_and_bad_ones_are_kept(spark, store, awkward_tables):
+    features = read_table(spark, awkward_tables, "features")
+    ingest_features(store, "stored", features, "geom")
+    refused = store.quarantine("stored").read()
+    assert refused.count() + store.load_datasource("stored").count() == features.count()
+    reasons = {"missing", "malformed", "unsupported_type", "empty", "short_ring", "invalid_position", "unclosed_ring"}
+    assert {row.reason for row in refused.collect()} == reasons
+
+    store.attach(Datasource("uploaded", container="features", coordinates={"g": "geom"}), features)
+    stored, uploaded = (
+        store.query(datasource=key, geofilter={"geom": [179, -43, -178, -40]}) for key in ("stored", "uploaded")
+    )
+    assert "LessThanOrEqual(ymin,-40.0)" in plan_of(stored)
+    assert_rows(stored.select(features.columns), rows_of(uploaded))
+
+
 def test_chunks_unpack_to_the_cells_that_have_a_value(spark, awkward_tables, tmp_path):
     grid, chunks = read_table(spark, awkward_tables, "wave_grid"), ChunkStore(spark, str(tmp_path / "chunks"))
     chunks.write(grid, CELL, "hs", (5, 4, 3))
@@ -160,6 +177,12 @@ def test_a_registry_warns_records_and_removes(spark, awkward_tables, tmp_path):
     assert {row.datasource_id for row in on_disk.collect()} == {"series-0"}
 
 
+def test_results_load_by_workspace(spark, tmp_path):
+    rows = [(n, f"study {n % 3}") for n in range(9)]
+    save_workspace_results(frame_of(spark, rows, "query_id bigint, workspace string"), str(tmp_path))
+    assert_rows(load_workspace_results(spark, str(tmp_path), "study 1"), rows[1::3])
+
+
 def test_one_entry_is_described_by_its_id(spark, awkward_tables):
     catalog = read_table(spark, awkward_tables, "datasources")
     assert describe_entry(catalog, "ab", NOW).xmin == -180

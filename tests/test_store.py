@@ -117,7 +117,7 @@ def test_an_append_replaces_its_overlap_or_changes_nothing(store, grid, stored,
 
 
 def test_an_append_rewrites_only_the_days_that_it_touches(store, grid):
-    store.write_datasource("waves", grid([0, 24, 48]), container="grid")
+    store.write_datasource("waves", grid([0, 24, 48]), container="grid", period="day")
     before = set(store.load_datasource("waves").inputFiles())
     store.write_datasource("waves", grid([48, 72], hs=2.0), append="time")
     assert len(before & set(store.load_datasource("waves").inputFiles())) == 2
@@ -190,7 +190,7 @@ def test_a_second_writer_cannot_undo_the_first(store, grid):
 
 
 def test_retention_removes_rows_and_their_files(store, grid):
-    store.write_datasource("waves", grid([0, 29, 30, 60, 61, 99]), parchive="P1D", pforecast="PT6H")
+    store.write_datasource("waves", grid([0, 29, 30, 60, 61, 99]), period="day", parchive="P1D", pforecast="PT6H")
     for _ in range(2):
         store.apply_retention("waves", now=hours(54))
         assert series_at_one_node(store) == [(30,), (60,)] and len(data_files(store)) == 2
