@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swellframe.functions.positions import in_box
-from swellframe.functions.sql import all_of, computed_once, literal, quote, quoted
+from swellframe.functions.sql import all_of, literal, quote, quoted
 from swellframe.limits import BROADCAST_BYTES
 from swellframe.model.geometry import FULL_TURN, Box
 from swellframe.operators.joins import union_all
@@ -39,17 +39,7 @@ class BoxIndex:
         self, frame: DataFrame, box: str, row_bytes: str, margin: tuple[str, str] = ("0", "0"), geographic: bool = True
     ):
         self.columns, self.geographic = frame.columns, geographic
-        west, east = f"{box}.xmin - {margin[0]}", f"{box}.xmax + {margin[0]}"
-        south, north = f"{box}.ymin - {margin[1]}", f"{box}.ymax + {margin[1]}"
-        # A geographic box is filed once for each whole turn that puts some of it on the longitudes 0..360.
-        turns = f"sequence(ceil(-({east}) / {FULL_TURN}D), floor(1 - ({west}) / {FULL_TURN}D))"
-        side = f"greatest(({east}) - ({west}), ({north}) - ({south}))"
-        level = f"int(least(greatest(ceil(log(4, {side} / {_BINS_PER_SIDE})), {_LEVELS[0]}), {_LEVELS[-1]}))"
-        shift = f"_turn * {FULL_TURN}D"
-        filed = f"""named_struct('xmin', {west} + {shift}, 'ymin', {south}, 'xmax', {east} + {shift}, 'ymax', {north},
-                                 'shift', {shift}, 'level', {level})"""
-        copies = frame.selectExpr("*", f"explode({turns if geographic else 'array(0)'}) AS _turn")
-        copies = copies.selectExpr(*quoted(self.columns), computed_once(_filed=filed, _bytes=row_bytes))
+        copies = _filed(frame, box, margin, geographic).selectExpr("*", f"{row_bytes} AS _bytes")
         n_bins = " * ".join(f"size({_bins('_filed', axis, '_filed.level')})" for axis in "xy")
         level_bytes = ", ".join(f"sum(IF(_filed.level = {n}, bigint(_bytes) * {n_bins}, NULL))" for n in _LEVELS)
         extent = ", ".join(f"{name[1:]}(_filed.{name})" for name in _SIDES)
@@ -121,6 +111,21 @@ class BoxIndex:
             yield large, "merge"
 
 
+def _filed(frame: DataFrame, box: str, margin: tuple[str, str], geographic: bool) -> DataFrame:
+    """Add ``_filed``: the widened box, its ``level``, and the ``shift`` in longitude by which it was moved.
+
+    A geographic box comes once for each whole turn that puts some of it on the longitudes 0..360.
+    """
+    west, east = f"({box}.xmin - {margin[0]})", f"({box}.xmax + {margin[0]})"
+    south, north = f"({box}.ymin - {margin[1]})", f"({box}.ymax + {margin[1]})"
+    turns = f"sequence(ceil(-{east} / {FULL_TURN}D), floor(1 - {west} / {FULL_TURN}D))" if geographic else "array(0)"
+    side, shift = f"greatest({east} - {west}, {north} - {south})", f"_turn * {FULL_TURN}D"
+    level = f"int(least(greatest(ceil(log(4, {side} / {_BINS_PER_SIDE})), {_LEVELS[0]}), {_LEVELS[-1]}))"
+    filed = f"""named_struct('xmin', {west} + {shift}, 'ymin', {south}, 'xmax', {east} + {shift}, 'ymax', {north},
+                             'shift', {shift}, 'level', {level})"""
+    return frame.selectExpr("*", f"explode({turns}) AS _turn").selectExpr(*quoted(frame.columns), f"{filed} AS _filed")
+
+
 def _listed(levels: Sequence[int]) -> str:
     return ", ".join(map(str, levels))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from swellframe.functions.positions import east_longitude, valid_position
 from swellframe.functions.sql import all_of, computed_once, literal, quote, quoted
+from swellframe.functions.values import is_finite
 from swellframe.limits import BOX_OVERLAP
 from swellframe.model.geometry import Box
 from swellframe.operators.aggregate import grouped
@@ -24,9 +25,9 @@ from swellframe.session import measured
 
 _WIDTH = "least(IF(xmin > xmax, xmax + 360, xmax) - xmin, 360)"
 _HEIGHT = "(least(ymax, 90) - greatest(ymin, -90))"
-_NOT_EMPTY = f"{_WIDTH} >= 0 AND {_HEIGHT} >= 0"
+_NOT_EMPTY = f"{is_finite('xmin')} AND {_WIDTH} >= 0 AND {_HEIGHT} >= 0"
 
-# How often the boxes cover the area in which they lie; that area is told from the spread of their centres.
+# How often the boxes cover the area in which they lie; evenly spread values span 3.5 standard deviations.
 _SPREAD = (
     f"avg({_WIDTH}) + 3.5 * least(stddev_pop(pmod(xmin, 360)), stddev_pop(pmod(xmin + 180, 360)))",
     f"avg({_HEIGHT}) + 3.5 * stddev_pop(greatest(ymin, -90))",
@@ -50,11 +51,12 @@ def summarise_selections(requests: DataFrame, grid: DataFrame, x: str, y: str, t
     requests, found = measured(requests, overlap=_OVERLAP)
     combine = {"_cells": "sum", "_values": "sum", "_sum": "sum", "_max": "max"}
     results = {
-        "n_cells": "coalesce(_cells, 0)", f"{variable}_mean": "try_divide(_sum, _values)", f"{variable}_max": "_max"
+        "n_cells": "coalesce(_cells, 0)",
+        f"{variable}_mean": "try_divide(_sum, _values)",
+        f"{variable}_max": "_max",
     }
-    return _with_totals(requests, cells, combine, found["overlap"]).selectExpr(
-        *quoted(requests.columns), *named(results)
-    )
+    totals = _with_totals(requests, cells, combine, found["overlap"])
+    return totals.selectExpr(*quoted(requests.columns), *named(results))
 
 
 def estimate_box_counts(requests: DataFrame, rows: DataFrame, x: str, y: str) -> DataFrame:
@@ -84,7 +86,7 @@ def _with_totals(requests: DataFrame, cells: DataFrame, combine: Mapping[str, st
     key = [*Box._fields, *(["tstart", "tend"] if "_t" in cells.columns else [])]
     boxes = grouped(requests.where(_NOT_EMPTY), key, {})
     totals = {name: f"{function}({name})" for name, function in combine.items()}
-    piled_up = (overlap or 0) > BOX_OVERLAP.of(requests)
+    piled_up = float(overlap or 0) > BOX_OVERLAP.of(requests)
     pairs = _meet_blocks(boxes, cells, totals) if piled_up else _meet_cells(boxes, cells)
     return join_summary(requests, grouped(pairs, key, totals), key)
 
@@ -99,9 +101,8 @@ def _meet_cells(boxes: DataFrame, cells: DataFrame) -> DataFrame:
 
 def _meet_blocks(boxes: DataFrame, cells: DataFrame, totals: Mapping[str, str]) -> DataFrame:
     axes = list(read_axes(cells, [name for name in ("_x", "_y", "_t") if name in cells.columns]).values())
-    ranges, widest = measured(
-        _index_ranges(boxes, axes), **{f"w{n}": f"max(_to{n} - _from{n})" for n in range(len(axes))}
-    )
+    widths = {f"w{n}": f"max(_to{n} - _from{n})" for n in range(len(axes))}
+    ranges, widest = measured(_index_ranges(boxes, axes), **widths)
     codes = [f"_i{n}" for n in range(len(axes))]
     blocks, pieces = with_indices(cells, axes), ranges.hint("rebalance")
     for n, code in enumerate(codes):

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 
 from swellframe.functions.sql import literal, quote, quoted
 from swellframe.limits import POINTS_PER_SQUARE
-from swellframe.model.geometry import Box
 from swellframe.operators.aggregate import grouped
 from swellframe.operators.box_index import BoxIndex
 from swellframe.operators.columns import named
@@ -39,11 +38,9 @@ def rows_near_points(rows: DataFrame, x: str, y: str, features: DataFrame, key:
     position, north = quoted([x, y]), quote(y)
     candidates = index.join_points(grouped(nearby, [x, y], {}), x, y)
     distance = f"sqrt(pow(_local_x - _x, 2) + pow({north} - _y, 2))"
-    gaps = (
-        f"pow(greatest(_box.{a}min - {at}, {at} - _box.{a}max, 0), 2)" for a, at in (("x", "_local_x"), ("y", north))
-    )
+    gaps = [f"greatest(_box.{a}min - {at}, {at} - _box.{a}max, 0)" for a, at in (("x", "_local_x"), ("y", north))]
     bound = f"least(min({distance}) OVER (PARTITION BY {', '.join(position)}), {literal(radius)})"
-    may_hold_nearest = f"sqrt({' + '.join(gaps)}) <= {bound} AS _is_open"
+    may_hold_nearest = f"sqrt(pow({gaps[0]}, 2) + pow({gaps[1]}, 2)) <= {bound} AS _is_open"
     for level in finer:
         opened = candidates.selectExpr(*position, "_local_x", "_square AS _parent", may_hold_nearest).where("_is_open")
         candidates = opened.join(level.hint("shuffle_hash"), "_parent")
@@ -63,17 +60,16 @@ def _levels(targets: DataFrame, side: float) -> list[DataFrame]:
     def square(size: float) -> str:
         return f"struct(floor(_x / {literal(size)}) AS column, floor(_y / {literal(size)}) AS row)"
 
-    def box(side_of: str) -> str:
-        return "struct(" + ", ".join(f"{side_of.format(end=s[1:], axis=s[0])} AS {s}" for s in Box._fields) + ")"
-
-    summary = {"_box": box("{end}(_{axis})"), "_x": "min(_x)", "_y": "min_by(_y, _x)", "_n": "count(1)"}
+    around_all = "struct(min(_x) AS xmin, min(_y) AS ymin, max(_x) AS xmax, max(_y) AS ymax)"
+    around_one = "struct(_x AS xmin, _y AS ymin, _x AS xmax, _y AS ymax)"
+    summary = {"_box": around_all, "_x": "min(_x)", "_y": "min_by(_y, _x)", "_n": "count(1)"}
     levels = []
     while True:
         keys = {"_parent": square(side * _SPLIT), "_square": square(side)}
         squares, found = measured(grouped(targets, keys, summary), fullest="max(_n)")
         is_crowded = (found["fullest"] or 0) > POINTS_PER_SQUARE.of(targets) and side > 1e-14
         if not is_crowded:
-            single = targets.selectExpr("*", *named({"_box": box("_{axis}"), "_parent": square(side)}))
+            single = targets.selectExpr("*", *named({"_box": around_one, "_parent": square(side)}))
             return [*levels, squares, single] if levels else [single]
         levels.append(squares)
         side /= _SPLIT

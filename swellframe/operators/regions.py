@@ -19,7 +19,7 @@ from swellframe.operators.aggregate import grouped
 from swellframe.operators.axes import read_axes, with_indices
 from swellframe.operators.columns import present_values
 from swellframe.operators.joins import join_summary
-from swellframe.session import checkpointed, measured, ship_with_tasks
+from swellframe.session import checkpointed, measured, ship_with_tasks, written
 
 ship_with_tasks(__name__)
 
@@ -86,7 +86,7 @@ def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
         return links.groupBy().applyInArrow(_components_of_few, "node bigint, component bigint")
 
     around = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-    merges = checkpointed(grouped(around, ["node"], {"target": f"min_by(other, xxhash64(other, {seed}))"}))
+    merges = written(grouped(around, ["node"], {"target": f"min_by(other, xxhash64(other, {seed}))"}))
     for end in "ab":
         renamed = links.join(merges.withColumnRenamed("node", end), end)
         links = renamed.drop(end).withColumnRenamed("target", end)

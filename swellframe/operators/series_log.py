@@ -26,10 +26,13 @@ from swellframe.operators.aggregate import grouped, newest_rows
 from swellframe.operators.append import ACCEPTED, overlap_verdict
 from swellframe.operators.axes import even_splits
 from swellframe.operators.joins import join_summary, union_all
-from swellframe.session import checkpointed, measured, ship_with_tasks
+from swellframe.session import checkpointed, measured, ship_with_tasks, written
 
 ship_with_tasks(__name__)
 
+# The work in some calls, in which a long payload counts as several.
+_WEIGHT = "sum(1 + length DIV 16)"
+
 _BLOCK_KEY = ["datasource_id", "block"]
 _OUTCOME_FIELDS = {
     "datasource_id": "string",
@@ -54,13 +57,13 @@ def replay_log(requests: DataFrame) -> DataFrame:
     replace those from position ``replace_at``, and the other ``n_appended`` go on the end, from ``append_at``.
     """
     calls, block_size = _calls(requests), CALLS_PER_BLOCK.of(requests)
-    counts = grouped(calls, ["datasource_id"], {"n_calls": "count(1)"})
+    counts = grouped(calls, ["datasource_id"], {"n_calls": _WEIGHT})
     busy, totals = measured(counts.where(f"n_calls > {block_size}"), n_calls="sum(n_calls)")
     if not totals["n_calls"]:
         return _replay_blocks(calls.selectExpr("*", "0L AS block")).drop("block")
     quiet = _replay_blocks(calls.join(busy, "datasource_id", "left_anti").selectExpr("*", "0L AS block"))
     blocks = _cut_into_blocks(calls.join(busy, "datasource_id", "left_semi"), totals["n_calls"], block_size)
-    return quiet.unionByName(_replay_until_settled(blocks)).drop("block")
+    return quiet.unionByName(_replay_until_settled(blocks, totals["n_calls"] // block_size)).drop("block")
 
 
 def final_readings(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -96,12 +99,12 @@ def _calls(requests: DataFrame) -> DataFrame:
     )
     times = f"transform(coalesce(payload.time_utc, array()), _time -> {epoch_micros('_time')})"
     calls = requests.where("verb IN ('write', 'append', 'delete')")
-    return calls.selectExpr("datasource_id", "request_id", "verb", f"{times} AS _times").selectExpr(
+    return calls.selectExpr("*", f"{times} AS _times").selectExpr(
         "datasource_id",
         "request_id",
         "verb",
         f"{flaw} AS flaw",
-        "bigint(size(_times)) AS length",
+        "coalesce(array_size(payload.time_utc), 0L) AS length",
         "array_compact(_times) AS times",
         "array_compact(transform(_times, (_time, _n) -> IF(_time IS NULL, NULL, bigint(_n)))) AS positions",
     )
@@ -171,10 +174,11 @@ def _carry_out(series: _Series | None, call: tuple) -> tuple[_Series | None, tup
     return series, series.append(call.times.tolist()) if pd.isna(call.flaw) else _nothing(call.flaw)
 
 
-def _replay_blocks(rows: DataFrame) -> DataFrame:
+def _replay_blocks(rows: DataFrame, n_tasks: int | None = None) -> DataFrame:
     schema = ", ".join(f"{name} {data_type}" for name, data_type in _OUTCOME_FIELDS.items())
-    ordered = rows.selectExpr("*", "verb != 'resume' AS is_later").repartition(*_BLOCK_KEY)
-    return ordered.sortWithinPartitions(*_BLOCK_KEY, "is_later", "request_id").mapInPandas(_follow, schema)
+    rows = rows.selectExpr("*", "verb != 'resume' AS is_later")
+    rows = rows.repartition(n_tasks, *_BLOCK_KEY) if n_tasks else rows.repartition(*_BLOCK_KEY)
+    return rows.sortWithinPartitions(*_BLOCK_KEY, "is_later", "request_id").mapInPandas(_follow, schema)
 
 
 def _cut_into_blocks(calls: DataFrame, n_calls: int, block_size: int) -> DataFrame:
@@ -183,19 +187,20 @@ def _cut_into_blocks(calls: DataFrame, n_calls: int, block_size: int) -> DataFra
     ranges = even_splits(calls, "request_id", min(math.ceil(2 * n_calls / block_size), LISTED_AXIS_VALUES.default))
     calls = calls.selectExpr("*", f"{ranges.index('request_id')} AS _range")
     before = "sum(_n) OVER (PARTITION BY datasource_id ORDER BY _range) - _n"
-    blocks = grouped(calls, ["datasource_id", "_range"], {"_n": "count(1)"}).selectExpr(
+    blocks = grouped(calls, ["datasource_id", "_range"], {"_n": _WEIGHT}).selectExpr(
         "datasource_id", "_range", f"({before}) DIV {block_size} AS block"
     )
     return checkpointed(calls.join(blocks, ["datasource_id", "_range"]).drop("_range"))
 
 
-def _replay_until_settled(calls: DataFrame) -> DataFrame:
-    starts = checkpointed(_continued_blocks(calls))
-    wanted = checkpointed(_wanted_bins(calls).join(starts, _BLOCK_KEY))
-    outcomes = checkpointed(_replay_blocks(calls))
+def _replay_until_settled(calls: DataFrame, n_blocks: int) -> DataFrame:
+    starts = written(_continued_blocks(calls))
+    wanted = written(_wanted_bins(calls).join(starts, _BLOCK_KEY))
+    outcomes = written(_replay_blocks(calls, n_blocks))
     while True:
         assumed = outcomes.select("request_id", "n_appended")
-        outcomes = checkpointed(_replay_blocks(union_all([calls, *_earlier_state(calls, outcomes, starts, wanted)])))
+        resumed = union_all([calls, *_earlier_state(calls, outcomes, starts, wanted)])
+        outcomes = written(_replay_blocks(resumed, n_blocks))
         if outcomes.join(assumed, assumed.columns, "left_anti").isEmpty():
             return outcomes
 

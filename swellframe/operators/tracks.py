@@ -34,7 +34,7 @@ def track_points(tracks: DataFrame, key: str, lists: Mapping[str, str]) -> DataF
 
     ``lists`` maps each list column to the name for its elements.
     """
-    usable = spread(tracks).where(f"{track_problem(list(lists))} IS NULL")
+    usable = tracks.where(f"{track_problem(list(lists))} IS NULL")
     zipped = usable.selectExpr(quote(key), f"posexplode(arrays_zip({', '.join(quoted(lists))})) AS (point_no, _row)")
     elements = (f"_row.{quote(name)} AS {quote(element)}" for name, element in lists.items())
-    return zipped.selectExpr(quote(key), "point_no", *elements)
+    return spread(zipped).selectExpr(quote(key), "point_no", *elements)

@@ -25,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -67,6 +69,17 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def written(frame: DataFrame) -> DataFrame:
+    """Like `checkpointed`, for a frame that feeds the next pass of a loop.
+
+    A checkpoint inherits the size estimate of its plan, whose digits multiply with every pass of joins until planning
+    stalls. A written table starts afresh from the size of its files.
+    """
+    folder = work_folder(frame.sparkSession, "pass")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def observed(frame: DataFrame, **metrics: str) -> tuple[DataFrame, Callable[[], dict[str, Any]]]:
     """Attach SQL aggregates to a frame; they are computed on the side of its first action.
 

@@ -19,6 +19,8 @@ from swellframe.operators.spatial import with_geometry
 from swellframe.session import checkpointed, side_by_side
 from swellframe.store import Store
 
+_LINE_END = r"\r?\n"
+
 # What a value of a series may look like: empty, NaN, or a decimal number with optional sign and exponent.
 _VALUE_PATTERN = r"|NaN|[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
 
@@ -35,18 +37,15 @@ def parse_csv_series(files: DataFrame, variables: Sequence[str], time_header: st
     A good line has ``time_utc`` and the variables. A bad one has a ``problem`` and its ``line``; a file whose header
     is not the declared one gives one such row.
     """
-    header = ",".join([time_header, *variables])
-    lines = spread(files).selectExpr(
-        "object_name", computed_once(_lines=f"split(body, {literal(chr(13) + '?' + chr(10))})")
-    )
-    file_problem = first_broken(
-        [("no_content", "_lines IS NOT NULL"), ("wrong_header", f"_lines[0] = {literal(header)}")]
-    )
-    numbered = lines.selectExpr("*", f"{file_problem} AS _problem").selectExpr(
-        "object_name", "_problem", "posexplode(IF(_problem IS NULL, _lines, array(_lines[0]))) AS (_n, _line)"
-    )
-    data = numbered.where("_problem IS NOT NULL OR _n > 0 AND _line != ''").selectExpr(
-        "*", "split(_line, ',') AS _fields"
+    has_header = f"_lines[0] = {literal(','.join([time_header, *variables]))}"
+    file_problem = first_broken([("no_content", "_lines IS NOT NULL"), ("wrong_header", has_header)])
+    data = (
+        spread(files)
+        .selectExpr("object_name", computed_once(_lines=f"split(body, {literal(_LINE_END)})"))
+        .selectExpr("*", f"{file_problem} AS _problem")
+        .selectExpr("*", "posexplode(IF(_problem IS NULL, _lines, array(_lines[0]))) AS (_n, _line)")
+        .where("_problem IS NOT NULL OR _n > 0 AND _line != ''")
+        .selectExpr("*", "split(_line, ',') AS _fields")
     )
     time, *values = (f"trim(get(_fields, {n}))" for n in range(len(variables) + 1))
     line_problem = first_broken(
@@ -74,9 +73,8 @@ def ingest_csv_series(store: Store, datasource_id: str, files: DataFrame, variab
     """
     exists, quarantine = datasource_id in store, store.quarantine(datasource_id)
     if exists:
-        files = files.join(
-            store.dataset(datasource_id).frame.select("object_name").distinct(), "object_name", "left_anti"
-        )
+        ingested = store.dataset(datasource_id).frame.select("object_name").distinct()
+        files = files.join(ingested, "object_name", "left_anti")
     lines = checkpointed(parse_csv_series(files, variables))
     good = lines.where("problem IS NULL").select("object_name", "time_utc", *quoted(variables))
     bad = lines.where("problem IS NOT NULL").selectExpr("object_name", "line_no", "line", "problem AS reason")

@@ -50,9 +50,9 @@ def test_regions_are_joined_across_small_tiles(spark, awkward_tables):
 
 
 def test_a_large_graph_is_contracted_until_it_fits(spark, tiny_limits):
-    links = [(n, n + 1) for n in range(40)] + [(100, n) for n in range(101, 130)] + [(200, 201), (201, 200)]
+    links = [(-n, -n - 1) for n in range(600)] + [(100, n) for n in range(101, 130)] + [(200, 201), (201, 200)]
     components = connected_components(frame_of(spark, links, "a bigint, b bigint"))
-    assert_rows(components.groupBy("component").count().select("count"), [(41,), (30,), (2,)])
+    assert_rows(components.groupBy("component").count().select("count"), [(601,), (30,), (2,)])
 
 
 @pytest.mark.parametrize("with_restarts", [True, False])
