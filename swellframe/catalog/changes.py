@@ -77,9 +77,8 @@ def check_registrations(requests: DataFrame, codes: Sequence[int] = REQUEST_CRS_
     )
     kept = [name for name in requests.columns if name not in ("payload", "geom")]
     converted = {"reason": reason, "geom": to_geojson("geom_type", "_footprint")} | bounds("_footprint")
-    return (
-        parsed.selectExpr("*", computed_once(_footprint=_in_wgs84("rings", codes))).selectExpr(*kept, *named(converted))
-    )
+    placed = parsed.selectExpr("*", computed_once(_footprint=_in_wgs84("rings", codes)))
+    return placed.selectExpr(*kept, *named(converted))
 
 
 def merge_registrations(catalog: DataFrame, accepted: DataFrame) -> DataFrame:

@@ -21,14 +21,30 @@ from swellframe.model.crs import WGS84, Crs
 Pair = tuple[str, str]
 
 # Row j holds the coefficients of n, n^2, n^3 and n^4 in the amplitude of sin(2 j angle), n being the third flattening.
-_CONFORMAL_TO_GEODETIC = ((2, -2 / 3, -2, 116 / 45), (0, 7 / 3, -8 / 5, -227 / 45), (0, 0, 56 / 15, -136 / 35),
-                          (0, 0, 0, 4279 / 630))
-_AUTHALIC_TO_GEODETIC = ((4 / 3, 4 / 45, -16 / 35, -2582 / 14175), (0, 46 / 45, 152 / 945, -11966 / 14175),
-                         (0, 0, 3044 / 2835, 3802 / 14175), (0, 0, 0, 6059 / 4725))
-_KRUEGER_FORWARD = ((1 / 2, -2 / 3, 5 / 16, 41 / 180), (0, 13 / 48, -3 / 5, 557 / 1440), (0, 0, 61 / 240, -103 / 140),
-                    (0, 0, 0, 49561 / 161280))
-_KRUEGER_INVERSE = ((-1 / 2, 2 / 3, -37 / 96, 1 / 360), (0, -1 / 48, -1 / 15, 437 / 1440),
-                    (0, 0, -17 / 480, 37 / 840), (0, 0, 0, -4397 / 161280))
+_CONFORMAL_TO_GEODETIC = (
+    (2, -2 / 3, -2, 116 / 45),
+    (0, 7 / 3, -8 / 5, -227 / 45),
+    (0, 0, 56 / 15, -136 / 35),
+    (0, 0, 0, 4279 / 630),
+)
+_AUTHALIC_TO_GEODETIC = (
+    (4 / 3, 4 / 45, -16 / 35, -2582 / 14175),
+    (0, 46 / 45, 152 / 945, -11966 / 14175),
+    (0, 0, 3044 / 2835, 3802 / 14175),
+    (0, 0, 0, 6059 / 4725),
+)
+_KRUEGER_FORWARD = (
+    (1 / 2, -2 / 3, 5 / 16, 41 / 180),
+    (0, 13 / 48, -3 / 5, 557 / 1440),
+    (0, 0, 61 / 240, -103 / 140),
+    (0, 0, 0, 49561 / 161280),
+)
+_KRUEGER_INVERSE = (
+    (-1 / 2, 2 / 3, -37 / 96, 1 / 360),
+    (0, -1 / 48, -1 / 15, 437 / 1440),
+    (0, 0, -17 / 480, 37 / 840),
+    (0, 0, 0, -4397 / 161280),
+)
 
 # Beyond this distance from the central meridian, in earth radii on the map, Krüger's series stop converging.
 _TRANSVERSE_REACH = 1.5

@@ -19,7 +19,7 @@ ID_PATTERN = r"[a-z0-9_-]{3,80}"
 MAX_NAME_LENGTH = 128
 MAX_DESCRIPTION_LENGTH = 1500
 
-# The driver of an entry that has no data behind it.
+# The kind of storage of an entry that has no data behind it.
 NO_DRIVER = "_null"
 
 # How the rows of a datasource are to be understood: cells of an array, readings, or geometries with properties.

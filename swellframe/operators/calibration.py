@@ -33,9 +33,8 @@ class Correction:
         """Add the corrected value, which is finite and never negative, as the column ``into``."""
         value = f"({literal(self.intercept)} + {literal(self.slope)} * {quote(modelled)} + coalesce(_offset, 0))"
         joined = join_summary(rows, self.offsets.toDF(station, "_offset"), [station])
-        return (
-            joined.selectExpr("*", f"IF({is_finite(value)}, greatest({value}, 0), 0D) AS {quote(into)}").drop("_offset")
-        )
+        prediction = f"IF({is_finite(value)}, greatest({value}, 0), 0D) AS {quote(into)}"
+        return joined.selectExpr("*", prediction).drop("_offset")
 
 
 def fit_correction(pairs: DataFrame, kinds: DataFrame, station: str, observed: str, modelled: str) -> Correction:
@@ -66,8 +65,7 @@ def fit_correction(pairs: DataFrame, kinds: DataFrame, station: str, observed: s
     within, between = residuals.selectExpr(noise, f"avg(mean * mean) - {noise} * avg(1 / n)").first()
     trust = f"n / (n + {literal(within / between)})" if within > 0 and between > 0 else "0D"
     stations = residuals.selectExpr(quote(station), "mean", f"{trust} AS trust").join(kinds, station, "full")
-    typical = grouped(
-        stations, ["kind"], {"typical": f"coalesce(sum(trust * mean) / (sum(trust) + {_PRIOR_STATIONS}), 0)"}
-    )
+    held_back = f"coalesce(sum(trust * mean) / (sum(trust) + {_PRIOR_STATIONS}), 0)"
+    typical = grouped(stations, ["kind"], {"typical": held_back})
     offset = "typical + coalesce(trust * (mean - typical), 0) AS offset"
     return Correction(intercept, slope, join_summary(stations, typical, ["kind"]).selectExpr(quote(station), offset))

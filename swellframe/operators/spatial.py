@@ -97,9 +97,8 @@ def rows_in_geometry(
         len(ways) == 1 or box.xmax - box.xmin < FULL_TURN
     ):
         local_x = "CASE " + " ".join(f"WHEN {uses} THEN {east}" for uses, east in ways) + " END"
-        return (
-            nearby.selectExpr("*", computed_once(_x=local_x)).where(shapes.polygon_covers(geometry, "_x", y)).drop("_x")
-        )
+        inside = shapes.polygon_covers(geometry, "_x", y)
+        return nearby.selectExpr("*", computed_once(_x=local_x)).where(inside).drop("_x")
     test = position_test("_shape", distance, half_cell)
     passes = any_of(f"{uses} AND {test(east, y)}" for uses, east in ways)
     return nearby.where(let(passes, _shape=shapes.shape_constant(geometry)))

@@ -9,42 +9,27 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import suppress
 from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from swellframe.errors import SwellframeError
-from swellframe.functions.geojson import parse_geometry
-from swellframe.functions.jsontext import as_double, as_list, as_object, as_string, is_absent
-from swellframe.functions.sql import all_of, any_of, computed_once, constant, first_broken, literal, one_of
-from swellframe.model.crs import WGS84
+from swellframe.functions.sql import literal
 from swellframe.model.dataset import Dataset
-from swellframe.model.query import INTERPOLATIONS, RESAMPLINGS, Query
-from swellframe.model.times import Frequency
+from swellframe.model.query import Query
 from swellframe.operators.aggregate import grouped
-from swellframe.operators.joins import join_summary, union_all
-from swellframe.plans import documents
+from swellframe.operators.joins import union_all
+from swellframe.plans.batch_settings import with_settings, with_status
 from swellframe.plans.batch_steps import answer_together, in_long_form
-from swellframe.plans.documents import field, setting
 from swellframe.session import checkpointed, measured, side_by_side
 
 # Evaluates a single query, given the time that stands for now.
 AnswerOne = Callable[[Query, dt.datetime], Dataset]
 
 _PLANS_PER_JOB = 32
-_MOST_RESOLUTIONS = 1000
-
-_UNCOMMON_SETTINGS = (
-    "parameters",
-    "functions",
-    "crs",
-    "geofilter.resolution",
-    "geofilter.alltouched",
-    "geofilter.geom.properties",
-)
 
 
 class Answers(NamedTuple):
@@ -68,15 +53,14 @@ class Answers(NamedTuple):
             "last_time": "max(time_utc)",
         }
         digests = grouped(self.results, ["result_id", "variable"], figures)
-        return self.queries.join(digests, "result_id", "left").fillna({"n_values": 0}).select(
-            *self.queries.columns, "variable", *figures
-        )
+        per_query = self.queries.join(digests, "result_id", "left").fillna({"n_values": 0})
+        return per_query.select(*self.queries.columns, "variable", *figures)
 
 
 def answer_all(requests: DataFrame, datasets: Mapping[str, Dataset], answer_one: AnswerOne) -> Answers:
     """Answer all documents in ``requests`` on ``datasets``, which are given by id; periods count from ``submitted``."""
     queries, found = measured(
-        _with_status(_with_settings(requests), datasets),
+        with_status(with_settings(requests), datasets),
         together="collect_set(IF(status = 'ok', _datasource, NULL))",
         n_alone="count_if(status = 'alone')",
     )
@@ -101,116 +85,12 @@ def answer_all(requests: DataFrame, datasets: Mapping[str, Dataset], answer_one:
     return Answers(statuses, union_all([no_rows, *parts]).withColumnRenamed("query_id", "result_id"))
 
 
-def _with_settings(requests: DataFrame) -> DataFrame:
-    """Each document's ``verdict``, its settings as columns, and whether those columns say all that it asks for."""
-
-    def text(path: str, default: str) -> str:
-        return f"IF({is_absent(field(path))}, '{default}', {as_string(field(path))})"
-
-    def flag(name: str) -> str:
-        return f"NOT {is_absent(field('aggregate'))} AND coalesce(to_json({field(f'aggregate.{name}')}) = 'true', TRUE)"
-
-    def is_null_or(path: str, *written: str) -> str:
-        return one_of(f"coalesce(to_json({field(path)}), 'null')", ["null", *written])
-
-    geom, levels = field("geofilter.geom"), as_list(field("levelfilter.levels"))
-    bare_geometry = f"coalesce({field('geofilter.geom.geometry')}, {geom})"
-    selectors = f"try_cast({field('coordfilter')} AS ARRAY<STRUCT<coord: STRING, values: ARRAY<STRING>>>)"
-    settings = {
-        "_datasource": as_string(field("datasource")),
-        "_variables": f"coalesce(try_cast({field('variables')} AS ARRAY<STRING>), array())",
-        "_selectors": f"coalesce({selectors}, array())",
-        "_box": documents.box_numbers(),
-        "_geometry": f"IF({as_object(geom)} IS NULL, NULL, to_json({bare_geometry}))",
-        "_interp": text("geofilter.interp", "linear"),
-        "_t_listed": f"{setting('timefilter', 'type')} = 'series'",
-        "_t_values": f"{documents.resolved_times()}.time_utc",
-        "_t_interp": "'linear'",
-        "_resolution": text("timefilter.resolution", "native"),
-        "_resample": text("timefilter.resample", "linear"),
-        "_z_listed": f"{setting('levelfilter', 'type')} = 'series'",
-        "_z_values": f"transform({levels}, _level -> {as_double('_level')})",
-        "_z_interp": text("levelfilter.interp", "linear"),
-        "_operations": f"coalesce(try_cast({field('aggregate.operations')} AS ARRAY<STRING>), array('mean'))",
-        "_spatial": flag("spatial"),
-        "_temporal": flag("temporal"),
-        "_limit": f"try_cast({as_double(field('limit'))} AS INT)",
-    }
-    is_common = all_of(
-        [
-            *(is_null_or(path, "{}", "[]", "0", "false") for path in _UNCOMMON_SETTINGS),
-            *(is_null_or(f"aggregate.{name}", "true", "false") for name in ("spatial", "temporal")),
-            *(f"{setting(part, 'type')} != 'trajectory'" for part in ("timefilter", "levelfilter")),
-            f"{is_null_or('variables', '[]')} OR size(array_compact(_variables)) > 0",
-            f"{is_null_or('coordfilter', '[]')} OR size(_selectors) > 0",
-            "forall(_selectors, _s -> _s.values IS NOT NULL)",
-            f"{is_null_or('limit')} OR _limit >= 0",
-            f"_z_values IS NULL OR forall({levels}, _z -> {is_absent('_z')} OR {as_double('_z')} IS NOT NULL)",
-            f"_geometry IS NULL OR {parse_geometry('_geometry')}.geom_problem IS NULL",
-            "NOT _t_listed OR _resolution = 'native'",
-            one_of("_interp", INTERPOLATIONS),
-            one_of("_z_interp", INTERPOLATIONS),
-            one_of("_resample", RESAMPLINGS),
-        ]
-    )
-    identity = f"sha2(IF(is_common, to_json(struct({', '.join(settings)})), concat(body, submitted)), 224) AS identity"
-    parsed = documents.with_document(requests).selectExpr("*", computed_once(verdict=documents.verdict(), **settings))
-    return checkpointed(parsed.selectExpr("query_id", "verdict", *settings, f"{is_common} AS is_common", identity))
-
-
-def _with_status(queries: DataFrame, datasets: Mapping[str, Dataset]) -> DataFrame:
-    """Add each query's periods, ``result_id`` and ``status``, which is ``alone`` if it needs a plan of its own."""
-
-    def for_its_dataset(condition: Callable[[Dataset], str]) -> str:
-        return any_of(f"_datasource = {literal(key)} AND {condition(dataset)}" for key, dataset in datasets.items())
-
-    def all_among(names: str, known: list[str]) -> str:
-        return f"size(array_except({names}, {constant(known, 'array<string>')})) = 0"
-
-    def suits_joins(dataset: Dataset) -> str:
-        is_placed = dataset.crs == WGS84 and (dataset.has("x", "y") or dataset.has("g"))
-        return f"{is_placed} AND {all_among('_selectors.coord', dataset.columns_without('x', 'y', 'z', 't', 'g'))}"
-
-    def has_numbers(dataset: Dataset) -> str:
-        numbers = dataset.numeric_variables
-        return any_of(f"size(_variables) = 0 OR array_contains(_variables, {literal(name)})" for name in numbers)
-
-    rules = [
-        ("unknown_datasource", one_of("_datasource", datasets)),
-        ("alone", f"is_common AND (_resolution = 'native' OR _length IS NOT NULL) AND {for_its_dataset(suits_joins)}"),
-        ("unknown_variable", for_its_dataset(lambda dataset: all_among("_variables", dataset.frame.columns))),
-        (
-            "nothing_to_aggregate",
-            f"NOT (_spatial OR _temporal) OR size(_operations) > 0 AND {for_its_dataset(has_numbers)}",
-        ),
-    ]
-    periods = queries.selectExpr("*", f"inline(array(try_element_at({_frequencies(queries)}, _resolution)))")
-    firsts = grouped(queries.where("verdict = 'ok'"), ["identity"], {"first_id": "min(query_id)"})
-    return join_summary(periods, firsts, ["identity"]).selectExpr(
-        "query_id",
-        *(name for name in periods.columns if name.startswith("_")),
-        f"IF(verdict = 'ok', {first_broken(rules, 'ok')}, verdict) AS status",
-        "IF(status IN ('ok', 'alone'), first_id, NULL) AS result_id",
-    )
-
-
-def _frequencies(queries: DataFrame) -> str:
-    """A map from the resolutions in use to their periods. Those that it leaves out are left to `evaluate`."""
-    periods = {}
-    for (text,) in queries.select("_resolution").where("_resolution != 'native'").distinct().take(_MOST_RESOLUTIONS):
-        with suppress(ValueError):
-            found = Frequency.parse(text)
-            if not found.is_under_an_hour:
-                periods[text] = {"_in_months": found.unit == "month", "_length": found.length, "_origin": found.origin}
-    return constant(periods, "map<string,struct<_in_months:boolean,_length:bigint,_origin:bigint>>")
-
-
 def _answer_alone(requests: DataFrame, answer_one: AnswerOne) -> Iterator[DataFrame]:
     def answer(query_id: int, submitted: dt.datetime, body: str) -> DataFrame:
         label = f"{query_id}L AS query_id"
         try:
             result = answer_one(Query.parse(body), submitted)
-        except SwellframeError as error:
+        except (SwellframeError, AnalysisException, OverflowError) as error:
             return requests.sparkSession.sql(f"SELECT {label}, {literal(f'refused: {error}')} AS refusal")
         return in_long_form(result, result.frame.selectExpr("*", label), result.variables)
 

@@ -141,15 +141,15 @@ def fingerprint_documents(requests: DataFrame) -> DataFrame:
     meaningful = f"{one_of('_m.key', model.KNOWN_KEYS)} AND NOT {is_absent('_m.value')}"
     members = f"""transform(filter(map_entries({as_object("document")}), _m -> {meaningful}),
                             _m -> named_struct('key', _m.key, 'text', {_canonical_member("_m")}))"""
-    is_plain = (
-        f"forall(_members, _m -> {one_of('_m.key', model.DESCRIPTIVE_KEYS)} OR {one_of('_m.text', _EMPTY_VALUES)})"
-    )
-    normal = (
-        with_document(requests).selectExpr("query_id", computed_once(_members=members)).where("_members IS NOT NULL")
-    )
+    asks_nothing = f"{one_of('_m.key', model.DESCRIPTIVE_KEYS)} OR {one_of('_m.text', _EMPTY_VALUES)}"
     queries = checkpointed(
-        normal.selectExpr(
-            "query_id", "sha2(to_json(sort_array(_members)), 224) AS fingerprint", f"{is_plain} AS is_plain"
+        with_document(requests)
+        .selectExpr("query_id", computed_once(_members=members))
+        .where("_members IS NOT NULL")
+        .selectExpr(
+            "query_id",
+            "sha2(to_json(sort_array(_members)), 224) AS fingerprint",
+            f"forall(_members, _m -> {asks_nothing}) AS is_plain",
         )
     )
     sharers = grouped(queries, ["fingerprint"], {"first_query_id": "min(query_id)", "n_same": "count(1)"})

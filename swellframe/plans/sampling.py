@@ -46,9 +46,8 @@ def given_points(spark: SparkSession, geometry: Geometry, x: str, y: str, listed
     positions = geometry.positions
     if any(values.per_point and len(values.values) != len(positions) for values in listed):
         raise QueryError(f"A trajectory over {len(positions)} points needs as many times or levels")
-    rows = constant(
-        [{"n": n, "x": x, "y": y} for n, (x, y) in enumerate(positions)], "array<struct<n:int,x:double,y:double>>"
-    )
+    numbered = [{"n": n, "x": east, "y": north} for n, (east, north) in enumerate(positions)]
+    rows = constant(numbered, "array<struct<n:int,x:double,y:double>>")
     return spark.sql(f"SELECT inline({rows}) AS (point_no, {quote(x)}, {quote(y)})")
 
 
@@ -71,14 +70,7 @@ def sample_at_points(
     ``conditions`` are those that already restrict the grid along single coordinates.
     """
     x, y = grid.column("x"), grid.column("y")
-    if layer is None:
-        points = given_points(grid.frame.sparkSession, geofilter.geom, x, y, listed)
-        if geofilter.properties:
-            points = points.selectExpr("*", f"{literal(json.dumps(geofilter.properties, default=str))} AS properties")
-    else:
-        own = [name for name in layer.frame.columns if name not in (layer.column("g"), *grid.frame.columns)]
-        features = valid_geometries(layer.frame, layer.column("g"), POINT_TYPES, layer.crs.is_geographic)
-        points, crs = point_positions(features, own, x, y).distinct(), layer.crs
+    points, crs = _points_of(geofilter, layer, grid, listed), layer.crs if layer else crs
     companions = {name: "x" for name in points.columns if name not in (x, y)}
 
     for values in listed:
@@ -93,17 +85,23 @@ def sample_at_points(
     placed = reproject(points, x, y, crs, grid.crs, into=("_east", "_north"))
     at = [At(x, on_x_axis("_east", "_north", grid, axes[x]), geofilter.interp), At(y, "_north", geofilter.interp)]
     for values in listed:
-        along_track = values.per_point and values.key == "t"
-        at.append(
-            At(
-                grid.column(values.key),
-                quote(grid.column(values.key)),
-                geofilter.interp if along_track else values.method,
-            )
-        )
+        column, along_track = grid.column(values.key), values.per_point and values.key == "t"
+        at.append(At(column, quote(column), geofilter.interp if along_track else values.method))
 
     across = [name for name in grid.columns_without() if name not in {place.coordinate for place in at}]
     sampled = sample_grid(grid.frame, placed, at, grid.variables, across, axes)
     sampled = sampled.where(all_of(condition for column, condition in conditions if column in across))
     frame = sampled.selectExpr(*quoted([*points.columns, *across, *grid.variables]))
     return grid.with_frame(frame, crs=crs, companions=companions)
+
+
+def _points_of(geofilter: GeoFilter, layer: Dataset | None, grid: Dataset, listed: Sequence[Listed]) -> DataFrame:
+    """The points of a query or of a layer, with their properties, under the names of the grid's x and y."""
+    x, y = grid.column("x"), grid.column("y")
+    if layer:
+        own = [name for name in layer.frame.columns if name not in (layer.column("g"), *grid.frame.columns)]
+        features = valid_geometries(layer.frame, layer.column("g"), POINT_TYPES, layer.crs.is_geographic)
+        return point_positions(features, own, x, y).distinct()
+    points = given_points(grid.frame.sparkSession, geofilter.geom, x, y, listed)
+    properties = literal(json.dumps(geofilter.properties, default=str))
+    return points.selectExpr("*", f"{properties} AS properties") if geofilter.properties else points

@@ -121,9 +121,8 @@ class Blocks:
         declared = self.attributes
         fills = [declared[name] for name in ("_FillValue", "missing_value") if declared.get(name) is not None]
         values = stored.astype(float) * declared.get("scale_factor", 1) + declared.get("add_offset", 0)
-        values[np.isin(stored, np.array(fills, float).astype(stored.dtype if stored.dtype.kind == "f" else float))] = (
-            np.nan
-        )
+        fill_type = stored.dtype if stored.dtype.kind == "f" else float
+        values[np.isin(stored, np.array(fills, float).astype(fill_type))] = np.nan
         if not self.is_time:
             return values
         if declared.get("calendar", "standard").lower() not in _REAL_CALENDARS:

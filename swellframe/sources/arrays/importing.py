@@ -77,16 +77,14 @@ def import_arrays(store: Store, datasource_id: str, folder: str, **properties: A
 
 def _dataset_paths(spark: SparkSession, folder: str) -> DataFrame:
     """The stores and files to read. The folders of stores, which may hold millions of chunks, are not listed."""
-    paths = (
-        [folder] if folder.endswith(".zarr") else [f"{folder}/{name}" for name in Files(spark, folder).children(folder)]
-    )
-    stores = [path for path in paths if path.endswith(".zarr")]
-    listed = spark.sql(f"SELECT explode({constant(stores, 'array<string>')}) AS path")
-    if len(stores) == len(paths):
-        return listed
+    files = Files(spark, folder)
+    stores = [folder] if folder.endswith(".zarr") else [f"{folder}/{name}" for name in files.children(folder, "*.zarr")]
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{nc,tif,tiff}")
-    files = reader.load([path for path in paths if not path.endswith(".zarr")] if stores else folder).select("path")
-    return files.union(listed) if stores else files
+    if not stores:
+        return reader.load(folder).select("path")
+    listed = spark.sql(f"SELECT explode({constant(stores, 'array<string>')}) AS path")
+    beside = [] if folder in stores else sorted({f"{folder}/{name}" for name in files.children(folder)} - set(stores))
+    return listed.union(reader.load(beside).select("path")) if beside else listed
 
 
 def _list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,9 +21,9 @@ class Files:
         """The absolute form of a path, with its scheme, as Spark reports it."""
         return self._system.makeQualified(self._path(path)).toString()
 
-    def children(self, folder: str) -> list[str]:
-        """The names in a folder, ascending; none if it does not exist."""
-        statuses = self._system.listStatus(self._path(folder)) if self.exists(folder) else ()
+    def children(self, folder: str, pattern: str = "*") -> list[str]:
+        """The names in a folder that match a glob, ascending; none if the folder does not exist."""
+        statuses = self._system.globStatus(self._path(f"{folder}/{pattern}")) or ()
         return sorted(status.getPath().getName() for status in statuses)
 
     def read_text(self, path: str) -> str:

@@ -25,7 +25,7 @@ from swellframe.sources.appending import append_along
 from swellframe.sources.stored import GROUP_COLUMN, Layout, StoredSource, group_of
 from swellframe.sources.versioned import Staged
 
-# The driver of a datasource whose rows lie in the store itself.
+# The kind of storage of a datasource whose rows lie in the store itself.
 STORE_DRIVER = "store"
 
 _PROPERTY_ALIASES = {"geometry": "geom", "driver_args": "args", "dataschema": "schema"}

@@ -41,6 +41,5 @@ def write_batches(
         if not source.has_reached(marks):
             write(batch, marks)
 
-    return (
-        stream.writeStream.foreachBatch(write_once).option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    )
+    writer = stream.writeStream.foreachBatch(write_once).option("checkpointLocation", checkpoint)
+    return writer.trigger(**trigger).start()
