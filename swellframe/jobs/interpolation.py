@@ -15,7 +15,7 @@ from swellframe.operators.interpolate import At, sample_grid
 from swellframe.operators.joins import spread
 from swellframe.operators.spatial import POINT_TYPES, point_positions, valid_geometries
 from swellframe.operators.tracks import report_unusable_tracks, track_points
-from swellframe.session import side_by_side, work_folder
+from swellframe.session import checkpointed, side_by_side, work_folder
 
 HAS_POSITION = valid_position("longitude", "latitude")
 
@@ -50,7 +50,7 @@ def grid_to_stations_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wave height on 23 February 2024 at 07:30 at every position of the point features, which keep their properties."""
     features = valid_geometries(read_table(spark, data_dir, "features"), "geom", POINT_TYPES)
-    points = point_positions(features, ["feature_id", "props"], "longitude", "latitude")
+    points = checkpointed(point_positions(features, ["feature_id", "props"], "longitude", "latitude"))
     at = [*at_position("linear"), At("time_utc", literal(dt.datetime(2024, 2, 23, 7, 30)))]
     sampled = sample_grid(read_table(spark, data_dir, "wave_grid"), points, at, ["hs"])
     return sampled.select("feature_id", "point_no", "longitude", "latitude", "props", "hs")

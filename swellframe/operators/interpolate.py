@@ -10,8 +10,9 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from swellframe.functions.sql import all_of, computed_once, quote, quoted, within
 from swellframe.functions.times import as_number
@@ -20,8 +21,9 @@ from swellframe.limits import BROADCAST_BYTES
 from swellframe.operators.aggregate import grouped
 from swellframe.operators.axes import Axis, read_axes
 from swellframe.operators.chunks import dense_blocks, row_major_strides
-from swellframe.operators.columns import FLOATING_TYPES, named, present_values
+from swellframe.operators.columns import named, present_values
 from swellframe.operators.joins import fixed_row_bytes, row_bytes, sized, union_all
+from swellframe.session import side_by_side
 
 # About how many cells a brick has: enough that few of them are shared with its neighbours.
 _BRICK_CELLS = 1024
@@ -35,6 +37,10 @@ class At:
     value: str
     method: str = "linear"
 
+    def known_value(self, axis_type: str) -> str:
+        """The expression with null for NaN."""
+        return self.value if axis_type == "timestamp_ntz" else present(self.value)
+
 
 def sample_grid(
     grid: DataFrame,
@@ -54,17 +60,38 @@ def sample_grid(
     broadcast and the grid is never shuffled. Otherwise the grid is packed into small bricks, and each point meets the
     one brick that holds all its cells. Say ``many_points`` to skip the measuring for a large table.
     """
-    axes = axes or read_axes(grid, [*(place.coordinate for place in at), *across])
+    axes, size = side_by_side(
+        grid.sparkSession,
+        lambda: axes or read_axes(grid, [*(place.coordinate for place in at), *across]),
+        lambda: None if many_points else _measure(points, at, dict(grid.dtypes)),
+    )
     sampling = _Sampling(at, [axes[place.coordinate] for place in at], [axes[name] for name in across], variables)
+    if size is not None:
+        grid = grid.where(all_of(_enclosing(axis, *ends) for axis, ends in zip(sampling.axes, size.extents)))
     cells, located = sampling.cells(grid), sampling.locate(points)
-    if not many_points:
-        corner_bytes, extent = sampling.measure(located)
-        cells = cells.where(extent)
-        if corner_bytes <= BROADCAST_BYTES.of(grid):
-            return sampling.by_broadcast_nodes(cells, located)
+    if size is not None and size.point_bytes * 2 ** len(sampling.linear) <= BROADCAST_BYTES.of(grid):
+        return sampling.by_broadcast_nodes(cells, located)
     return sampling.by_bricks(cells, located)
 
 
+def _measure(points: DataFrame, at: Sequence[At], types: Mapping[str, str]) -> Row:
+    """The ``point_bytes`` of one corner per point, and the points' ``extents``: least and greatest along each axis."""
+    values = (place.known_value(types[place.coordinate]) for place in at)
+    return points.selectExpr(
+        f"coalesce(sum({row_bytes(points)} + {16 * (len(at) + 1)}), 0) AS point_bytes",
+        f"struct({', '.join(f'array(min({value}), max({value}))' for value in values)}) AS extents",
+    ).first()
+
+
+def _enclosing(axis: Axis, low: Any, high: Any) -> str:
+    """The condition that a cell lies no further out than the axis values around ``low`` to ``high``."""
+    if low is None:
+        return "FALSE"
+    known = axis.around([low, high])
+    first = max((value for value in known if value <= low), default=None)
+    return within(quote(axis.name), first, min((value for value in known if value >= high), default=None))
+
+
 def nearest_node(column: str, axis: Axis) -> str:
     """The axis value nearest to a column that `Axis.locate` has placed under its own name."""
     return f"IF({_upper_is_nearer(column, axis)}, {column}_upper, {column}_lower)"
@@ -104,7 +131,7 @@ class _Sampling:
     def locate(self, points: DataFrame) -> DataFrame:
         frame, added = points, {}
         for n, (place, axis) in enumerate(zip(self.at, self.axes)):
-            at, wanted = f"_at{n}", present(place.value) if axis.data_type in FLOATING_TYPES else place.value
+            at, wanted = f"_at{n}", place.known_value(axis.data_type)
             frame = axis.locate(frame.selectExpr("*", f"{wanted} AS {at}"), at, at)
             base, index, share = f"{at}_lower", f"{at}_index", fraction_of_step(at, axis)
             if n not in self.linear:
@@ -113,14 +140,6 @@ class _Sampling:
             added |= {f"_base{n}": base, f"_next{n}": f"{at}_upper", f"_share{n}": share, f"_i{n}": index}
         return frame.selectExpr(*quoted(points.columns), *named(added))
 
-    def measure(self, located: DataFrame) -> tuple[int, str]:
-        """The bytes that the points' corners take, and a condition on cells that holds for all that they need."""
-        size = f"coalesce(sum({row_bytes(located.drop(*self.working))} + {8 * (len(self.at) + 2)}), 0)"
-        ends = (f"array(min(_base{n}), max(greatest(_base{n}, _next{n})))" for n in self.numbers)
-        point_bytes, *extents = located.selectExpr(size, *ends).first()
-        needed = ("FALSE" if low is None else within(f"_node{n}", low, high) for n, (low, high) in enumerate(extents))
-        return point_bytes * 2 ** len(self.linear), all_of(needed)
-
     def by_broadcast_nodes(self, cells: DataFrame, located: DataFrame) -> DataFrame:
         """Join each point's corners to the cells, and add up the weighted values of the points that have them all."""
         own, corners = self._own_columns(located), located

@@ -191,6 +191,9 @@ def _window(series: Sequence[str], order: str) -> str:
 
 def _with_neighbours(ends: DataFrame, window: str, n_variables: int) -> DataFrame:
     """Add each variable's closest reading in an earlier and in a later period, as ``_before<n>`` and ``_after<n>``."""
+    if n_variables == 1:
+        # A lone variable has a reading in every period that has a row, so there is nothing to pass over.
+        return ends.selectExpr("*", f"lag(_last0) {window} AS _before0", "_first0 AS _after0")
     return ends.selectExpr(
         "*",
         *(f"lag(_last{n}) IGNORE NULLS {window} AS _before{n}" for n in range(n_variables)),

@@ -15,6 +15,7 @@ from swellframe.model.dataset import Dataset
 from swellframe.model.datasource import GRID, Datasource
 from swellframe.model.times import to_utc
 from swellframe.operators import append
+from swellframe.operators.joins import union_all
 from swellframe.session import checkpointed, side_by_side
 from swellframe.sources.stored import GROUP_COLUMN, StoredSource
 from swellframe.sources.versioned import Staged
@@ -49,7 +50,8 @@ def append_along(
         raise AppendRefusedError(verdict, f"along {coordinate!r}, {append.REASONS[verdict]}")
     touched = source.touched_keys(steps if coordinate == layout.time else new)
     merge = append.merge_cells if entry.container == GRID else append.replace_rows
-    source.commit(source.stage(merge(source.read_keys(touched, like=new), new, keys)), touched, entry, marks)
+    overlap, rest = _split(source.read_keys(touched, like=new), in_range)
+    source.commit(source.stage(union_all([merge(overlap, new, keys), rest])), touched, entry, marks)
 
 
 def append_cycles(
@@ -77,13 +79,15 @@ def append_cycles(
         return []
     accepted = [verdict for verdict in verdicts if verdict.verdict == append.ACCEPTED]
     refused = [verdict for verdict in verdicts if verdict.verdict != append.ACCEPTED]
-    touched = source.keys_holding([at for verdict in accepted for at in verdict.times])
+    times = [at for verdict in accepted for at in verdict.times]
+    touched = source.keys_holding(times)
 
     def stage_accepted() -> Staged:
         new = cycles.where(one_of(quote(issued), [verdict.issued for verdict in accepted]))
         rank = f"{epoch_micros(quote(issued))} - {epoch_micros(literal(accepted[0].issued))}"
         keys = list(source.entry.coordinates.values())
-        return source.stage(append.merge_cells(source.read_keys(touched, like=cells), new, keys, rank, cells.columns))
+        overlap, rest = _split(source.read_keys(touched, like=cells), within(quote(time), min(times), max(times)))
+        return source.stage(union_all([append.merge_cells(overlap, new, keys, rank, cells.columns), rest]))
 
     staged, _ = side_by_side(
         spark,
@@ -92,3 +96,8 @@ def append_cycles(
     )
     source.commit(staged, touched if accepted else [], marks={**(marks or {}), "last_issued": str(verdicts[-1].issued)})
     return verdicts
+
+
+def _split(stored: DataFrame, may_change: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that have to be merged with new ones, and those that merely share a partition with them."""
+    return stored.where(may_change), stored.where(f"({may_change}) IS NOT TRUE")
