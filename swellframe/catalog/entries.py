@@ -49,9 +49,13 @@ DESCRIPTION_FITS = f"(description IS NULL OR length(description) <= {model.MAX_D
 
 
 def catalog_of_documents(documents: DataFrame) -> DataFrame:
-    """The catalog table for a variant column ``document`` of entries in the form of `Datasource.to_document`."""
+    """The catalog table for a variant column ``document`` of entries in the form of `Datasource.to_document`.
+
+    The document stays, as text, since an entry has more properties than the table has columns.
+    """
     paths = {name: f"'$.{_PROPERTY_OF_COLUMN.get(name, name)}', '{kind}'" for name, kind in CATALOG_COLUMNS.items()}
-    return documents.selectExpr(*named({name: f"try_variant_get(document, {path})" for name, path in paths.items()}))
+    columns = {name: f"try_variant_get(document, {path})" for name, path in paths.items()}
+    return documents.selectExpr(*named(columns), "to_json(document) AS document")
 
 
 def look_up(catalog: DataFrame, datasource_id: str) -> Row:
@@ -64,6 +68,8 @@ def look_up(catalog: DataFrame, datasource_id: str) -> Row:
 
 def entry_of_row(row: Row) -> Datasource:
     """A row of the catalog table as a checked entry."""
+    if "document" in row:
+        return Datasource(**json.loads(row["document"]))
     try:
         values = {
             name: json.loads(row[name] or "null") if name in _JSON_COLUMNS else row[name] for name in CATALOG_COLUMNS

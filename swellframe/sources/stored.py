@@ -156,6 +156,14 @@ class StoredSource:
             staged, self.keys, entry=entry and entry.to_document(), layout=asdict(layout), marks=marks or {}
         )
 
+    def delete(self) -> None:
+        """Drop the entry, the rows and the quarantine, and remove those of their files that this object wrote."""
+        self.restart(None, Layout())
+        self.table.vacuum()
+        if self.quarantine.refresh().partitions:
+            self.quarantine.commit(drop=self.quarantine.version.partitions)
+            self.quarantine.vacuum()
+
     def touched_keys(self, rows: DataFrame) -> list[str]:
         """The stored partitions into which some of ``rows`` fall."""
         key_sql = self.layout.key_sql

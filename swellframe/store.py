@@ -33,7 +33,7 @@ from swellframe.sources import appending, inference, writing
 from swellframe.sources.cache import Answer, ResultCache
 from swellframe.sources.files import Files
 from swellframe.sources.readers import READERS
-from swellframe.sources.stored import GROUP_COLUMN, Layout, StoredSource
+from swellframe.sources.stored import GROUP_COLUMN, StoredSource
 from swellframe.sources.versioned import VersionedTable
 
 # A table result of this many rows or more draws a warning when it is delivered. It is never cut short.
@@ -225,8 +225,7 @@ class Store:
 
     def delete_datasource(self, datasource_id: str) -> bool:
         """Remove a datasource's entry and its data; see `vacuum` for which files go."""
-        self.stored(datasource_id).restart(None, Layout())
-        self.vacuum(datasource_id)
+        self.stored(datasource_id).delete()
         return True
 
     def apply_retention(self, datasource_id: str, now: Any = None) -> None:

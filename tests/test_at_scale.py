@@ -12,8 +12,11 @@ from swellframe import limits
 from swellframe.errors import SwellframeError
 from swellframe.jobs import analysis, analysis_sql, geometry, interpolation, queries, selections, statistics
 from swellframe.jobs.tables import CELL, read_table
+from swellframe.operators.aggregate import grouped
 from swellframe.operators.axes import PagedAxis, read_axes
 from swellframe.operators.gaps import fill_gaps
+from swellframe.operators.interpolate import At, sample_grid
+from swellframe.operators.joins import join_summary
 from swellframe.operators.nearest import rows_near_points
 from swellframe.operators.regions import connected_components, regions_above
 from swellframe.operators.series_log import final_readings, replay_log
@@ -128,6 +131,28 @@ def test_beyond_the_limits_nothing_is_broadcast_paired_off_or_left_to_python(spa
     assert not [word for word in ("Broadcast", "Cartesian", "SinglePartition", "Python") if word in plan]
 
 
+@pytest.fixture
+def eager_skew_splitting(spark, tiny_limits):
+    """Makes adaptive execution treat a few kilobytes as it would a few hundred megabytes."""
+    settings = ["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"]
+    settings += ["spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    for setting in settings:
+        spark.conf.set(setting, "8k")
+    yield
+    for setting in settings:
+        spark.conf.unset(setting)
+
+
+def test_the_joins_that_a_hot_station_passes_through_are_split(spark, eager_skew_splitting):
+    readings = spark.range(0, 60_000, 1, 8).selectExpr("id", "IF(id % 2 = 0, 0, id % 1999) AS station", "rand(1) AS v")
+    grid = spark.range(10_000).selectExpr("double(id) AS x", "double(id) AS hs")
+    means = grouped(readings, ["station"], {"mean": "avg(v)"})
+    sampled = sample_grid(grid, readings, [At("x", "station * 5 + v")], ["hs"], many_points=True)
+    for joined in (join_summary(readings, means, ["station"]), sampled):
+        assert len(joined.collect()) == 60_000
+        assert "skew=true" in plan_of(joined)
+
+
 def test_work_goes_to_the_shared_folder_and_a_cluster_must_name_one(spark, monkeypatch):
     assert work_folder(spark, "anything").startswith(spark.conf.get(CHECKPOINT_SETTING, None) or shared_folder(spark))
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)

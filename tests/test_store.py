@@ -157,6 +157,7 @@ def test_cycles_are_applied_once_and_refusals_are_recorded(store, grid):
     assert Store(store.spark, store.root).append_cycles("waves", cycles, "time") == []
     assert series_at_one_node(store, "hs") == [(0, 1), (6, 2), (12, 4), (18, 4)]
     assert_rows(store.quarantine("waves").read().select("issued", "verdict"), [(hours(3), "mismatch")])
+    assert store.delete_datasource("waves") and not data_files(store)
 
 
 def test_groups_are_written_loaded_and_replaced_alone(store, grid):
@@ -219,7 +220,7 @@ def test_files_outside_the_store_are_read_with_access_parameters(store, grid, tm
 
 
 def test_the_catalog_is_searched_and_serves_its_datasources(store, grid):
-    store.write_datasource("waves", grid([0, 30]), tags=["Swell"], info={"a": [1]})
+    store.write_datasource("waves", grid([0, 30]), container="grid", tags=["Swell"], info={"a": [1]})
     store.attach(Datasource("winds", parchive="P1D"), grid([0]))
     searches = [
         {"search": "SWELL"}, {"timefilter": [None, "-P2D"]}, {"geofilter": [173.5, -39, -170, -37]}, {"limit": 1}
