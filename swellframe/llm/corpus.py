@@ -17,8 +17,9 @@ TEXT = "make_valid_utf8(coalesce(CAST(text AS STRING), ''))"
 # What tells documents apart, and orders them, even where ids are null or repeated. Rows that are equal in id and text
 # are one document, and a document without an id comes after all others.
 KEY = ["_id", "_version"]
+NO_ID = f"{2**63 - 1}L"
 KEY_ITEMS = [
-    f"coalesce(CAST(doc_id AS BIGINT), {2**63 - 1}L) AS _id",
+    f"coalesce(CAST(doc_id AS BIGINT), {NO_ID}) AS _id",
     "xxhash64(doc_id, coalesce(CAST(text AS STRING), '')) AS _version",
 ]
 

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from swellframe.functions.sql import literal, one_of
 from swellframe.llm.corpus import on_all_cores, read_table
 from swellframe.llm.decontamination import find_leaks
 from swellframe.llm.exact_copies import find_exact_copies, normalised
+from swellframe.llm.jaccard_join import link_similar
+from swellframe.llm.language_id import identify_languages, train_language_model
+from swellframe.llm.line_runs import remove_repeated_lines
 from swellframe.llm.mixing import plan_mix
+from swellframe.llm.repeated_passages import remove_repeated_passages
 from swellframe.llm.secret_ledger import BASE_RULES, SecretLedger
+from swellframe.llm.token_files import read_tokens, write_tokens
 from swellframe.operators.aggregate import grouped
 from swellframe.operators.joins import join_summary
 from swellframe.session import work_folder
@@ -17,6 +24,12 @@ from swellframe.session import work_folder
 # The weights of the sources in code point order, repeated as often as needed.
 SOURCE_WEIGHTS = (5, 2, 1)
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_OF_DOCUMENT_ID = 2
+
+# A fifth of the documents never teaches the language model, so that they can measure it.
+IS_HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, TRUE)"
+
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many secrets each base rule finds, a digest of their spans, and the spans of all rules."""
@@ -56,3 +69,48 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         "coalesce(_n_items, 0) AS n_items",
         "coalesce(_containment, 0) AS containment",
     )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its text without the runs of lines that have occurred before, and which runs those were."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: where its ids lie in newly written token files, and their checksum as read back."""
+    return write_and_verify_tokens(read_table(spark, data_dir, "documents"), work_folder(spark, "tokens"))
+
+
+def write_and_verify_tokens(documents: DataFrame, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write token files, and read back each row's ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``.
+
+    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    write_tokens(documents, folder, tokenizer_file, END_OF_DOCUMENT_ID)
+    return read_tokens(documents.sparkSession, folder).selectExpr(
+        "doc_id", "start", "octet_length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its language and how many spans it has, by a model that never saw the ``held_out`` documents."""
+    documents = read_table(spark, data_dir, "documents")
+    predicted = identify_languages(documents, train_language_model(documents.where(f"NOT {IS_HELD_OUT}")))
+    return predicted.selectExpr("doc_id", f"{IS_HELD_OUT} AS held_out", "lang_pred", "score", "size(spans) AS n_spans")
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much of it lies in 50 bytes that an earlier document has too, and a digest of the rest."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its links and its component when 85% of the four-word shingles make a link."""
+    return link_similar(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
