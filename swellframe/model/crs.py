@@ -26,19 +26,36 @@ ELLIPSOIDS = {
 DATUMS = {
     "WGS84": "+ellps=WGS84",
     "NAD83": "+ellps=GRS80",
+    "NAD27": "+ellps=clrk66 +towgs84=-8,160,176",
+    "ED50": "+ellps=intl +towgs84=-87,-98,-121",
     "OSGB36": "+ellps=airy +towgs84=446.448,-125.157,542.06,0.15,0.247,0.842,-20.489",
     "nzgd49": "+ellps=intl +towgs84=59.47,-5.04,187.44,0.47,-0.1,1.024,-4.5993",
 }
 
+# How well-known text names those datums; matched in lower case, with letters and digits only.
+WKT_DATUMS = {
+    "WGS84": r"wgs(19)?84|worldgeodeticsystem1984",
+    "NAD83": (
+        r"nad83|northamerican(datum)?1983|etrs(19)?89|europeanterrestrialreferencesystem1989|nzgd2000"
+        r"|newzealandgeodeticdatum2000|gda(94|1994|2020)|geocentricdatumofaustralia(1994|2020)"
+    ),
+    "NAD27": r"nad27|northamerican(datum)?1927",
+    "ED50": r"ed50|european(datum)?1950",
+    "OSGB36": r"osgb(19)?36|ordnancesurveyofgreatbritain1936",
+    "nzgd49": r"nzgd(19)?49|newzealand(geodeticdatum)?1949",
+}
+
 METRES_PER_UNIT = {"m": 1.0, "km": 1000.0, "ft": 0.3048, "us-ft": 1200 / 3937}
 
 # PROJ definitions of the EPSG codes in common use for marine and climate data. Others can be given as text.
 EPSG_DEFINITIONS = {
+    2105: "+proj=tmerc +lat_0=-36.879722222 +lon_0=174.764166667 +k=0.9999 +x_0=400000 +y_0=800000 +ellps=GRS80",
     2154: "+proj=lcc +lat_0=46.5 +lon_0=3 +lat_1=49 +lat_2=44 +x_0=700000 +y_0=6600000 +ellps=GRS80",
     2193: "+proj=tmerc +lon_0=173 +k=0.9996 +x_0=1600000 +y_0=10000000 +ellps=GRS80",
     3031: "+proj=stere +lat_0=-90 +lat_ts=-71",
     3035: "+proj=laea +lat_0=52 +lon_0=10 +x_0=4321000 +y_0=3210000 +ellps=GRS80",
     3112: "+proj=lcc +lon_0=134 +lat_1=-18 +lat_2=-36 +ellps=GRS80",
+    3338: "+proj=aea +lat_0=50 +lon_0=-154 +lat_1=55 +lat_2=65 +ellps=GRS80",
     3395: "+proj=merc",
     3413: "+proj=stere +lat_0=90 +lat_ts=70 +lon_0=-45",
     3577: "+proj=aea +lon_0=132 +lat_1=-18 +lat_2=-36 +ellps=GRS80",
@@ -49,7 +66,9 @@ EPSG_DEFINITIONS = {
     3995: "+proj=stere +lat_0=90 +lat_ts=71",
     4087: "+proj=eqc",
     4167: "+proj=longlat +ellps=GRS80",
+    4230: "+proj=longlat +datum=ED50",
     4258: "+proj=longlat +ellps=GRS80",
+    4267: "+proj=longlat +datum=NAD27",
     4269: "+proj=longlat +ellps=GRS80",
     4272: "+proj=longlat +datum=nzgd49",
     4277: "+proj=longlat +datum=OSGB36",
@@ -68,7 +87,9 @@ EPSG_DEFINITIONS = {
 # Families of UTM zones: the EPSG code is the base plus the zone.
 UTM_FAMILIES = (
     (7800, range(46, 60), "+south +ellps=GRS80"),
+    (23000, range(28, 39), "+datum=ED50"),
     (25800, range(28, 38), "+ellps=GRS80"),
+    (26700, range(1, 23), "+datum=NAD27"),
     (26900, range(1, 24), "+ellps=GRS80"),
     (28300, range(48, 59), "+south +ellps=GRS80"),
     (32600, range(1, 61), ""),
@@ -136,6 +157,11 @@ class Crs:
     def is_geographic(self) -> bool:
         return self.method == "longlat"
 
+    @property
+    def is_cylindrical(self) -> bool:
+        """Whether x depends on longitude alone and y on latitude alone, so that a box is one in degrees too."""
+        return self.method in ("merc", "cea", "eqc")
+
     @property
     def stamp(self) -> int | str | None:
         """What a catalog entry records: nothing for WGS84, else the EPSG code, else the definition text."""
@@ -171,7 +197,8 @@ def _wkt_terms(text: str) -> dict[str, Any]:
 
     a, rf = re.findall(r'(?:SPHEROID|ELLIPSOID)\["[^"]*",\s*([\d.]+),\s*([\d.]+)', text)[0]
     terms: dict[str, Any] = {"proj": "longlat", "a": a, "rf": rf}
-    terms |= {"towgs84": shift for shift in re.findall(r"TOWGS84\[([^\]]*)\]", text)}
+    stated = re.findall(r"TOWGS84\[([^\]]*)\]", text)
+    terms["towgs84"] = stated[0] if stated else _shift_of_datum(named_numbers("DATUM|ENSEMBLE")[0][0])
     terms |= {"pm": degrees for _, degrees in named_numbers("PRIMEM") if float(degrees)}
     if not (methods := named_numbers("PROJECTION|METHOD")):
         return terms
@@ -187,6 +214,15 @@ def _wkt_terms(text: str) -> dict[str, Any]:
     return terms
 
 
+def _shift_of_datum(name: str) -> str:
+    """The shift of a datum that is only named. Guessing none could misplace positions by hundreds of metres."""
+    spelling = re.sub(r"^d_|ensemble$|[^a-z0-9]", "", name.lower())
+    for datum, pattern in WKT_DATUMS.items():
+        if re.fullmatch(pattern, spelling):
+            return _proj_terms(DATUMS[datum]).get("towgs84", "0")
+    raise ValueError(f"the datum {name!r} is not known; state its shift with TOWGS84")
+
+
 def _from_terms(terms: dict[str, Any]) -> Crs:
     method = terms["proj"]
     if method == "utm":

@@ -146,17 +146,37 @@ class FilterGeometry(_Validated):
     id: str
     parameters: Mapping[str, Any] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        self._require(isinstance(self.id, str), "id is the id of a datasource")
+        self._convert("parameters", dict)
+
+
+@dataclass(frozen=True)
+class FeatureCollection(_Validated):
+    """GeoJSON Features in longitude and latitude, which filter as the geometries of another datasource do."""
+
+    features: Sequence[Mapping[str, Any]]
+    type: str = "FeatureCollection"
+
+    def __post_init__(self) -> None:
+        self._convert("features", _list_of(_feature))
+
+
+def _feature(given: Any) -> dict[str, Any]:
+    members = {"id": dict(given).get("id"), "properties": dict(dict(given).get("properties") or {})}
+    return {"type": "Feature", "geometry": Geometry.parse(given).__geo_interface__} | members
+
 
 @dataclass(frozen=True)
 class GeoFilter(_Validated):
-    """Which places to take: a box, a GeoJSON geometry or Feature, or the geometries of another datasource.
+    """Which places to take: a box, a GeoJSON geometry, Feature or FeatureCollection, or another datasource.
 
     Boxes and polygons select. Points sample a grid by ``interp``, and select the rows of a table that are within
     ``resolution`` of them. Otherwise ``resolution`` downsamples. ``alltouched`` keeps every grid cell that a polygon
     touches rather than those whose centres it covers. The ``properties`` of a Feature stay with its points.
     """
 
-    geom: Box | Geometry | FilterGeometry
+    geom: Box | Geometry | FeatureCollection | FilterGeometry
     type: str = "bbox"
     interp: str = "linear"
     resolution: float = 0.0
@@ -174,7 +194,9 @@ class GeoFilter(_Validated):
         self._require(0 <= self.resolution < math.inf, "resolution must be a finite number, 0 or more")
 
 
-def _selection(geom: Any) -> Box | Geometry | FilterGeometry:
+def _selection(geom: Any) -> Box | Geometry | FeatureCollection | FilterGeometry:
+    if isinstance(geom, FeatureCollection) or isinstance(geom, Mapping) and geom.get("type") == "FeatureCollection":
+        return _part(FeatureCollection)(geom)
     if isinstance(geom, FilterGeometry) or isinstance(geom, Mapping) and "id" in geom and "type" not in geom:
         return _part(FilterGeometry)(geom)
     if isinstance(geom, (Mapping, str)) or hasattr(geom, "__geo_interface__"):
@@ -193,6 +215,7 @@ class CoordSelector(_Validated):
     values: Sequence[str | int | float]
 
     def __post_init__(self) -> None:
+        self._require(isinstance(self.coord, str), "coord is the name of a coordinate")
         self._convert("values", _list_of(lambda value: value.item() if hasattr(value, "item") else value))
         self._require(all(isinstance(v, (str, int, float)) for v in self.values), "values are texts or numbers")
 
@@ -221,6 +244,7 @@ class Function(_Validated):
     replace: bool = False
 
     def __post_init__(self) -> None:
+        self._require(isinstance(self.id, str), "id is the name of a function")
         self._convert("args", dict)
         self._convert("vselect", _optional(_list_of(str)))
         self._convert("replace", bool)

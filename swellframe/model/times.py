@@ -23,6 +23,12 @@ QUERY_PERIOD = r"-?P(?=T?\d)(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?)?"
 # An archive period or forecast horizon; the groups are days, hours and minutes, the only fields that count.
 CATALOG_PERIOD = r"P(?:\d+Y)?(?:\d+M)?(?:(\d+)D)?T?(?:(\d+)H)?(?:(\d+)M)?(?:\d+(?:\.\d+)?S)?"
 
+# A single query may also give weeks and fractions, or a period in the short form of pandas, such as -7D.
+_NUMBER = r"(\d+(?:\.\d+)?)"
+_ISO_PERIOD = rf"-?P(?=T?\d)(?:{_NUMBER}W)?(?:{_NUMBER}D)?(?:T(?:{_NUMBER}H)?(?:{_NUMBER}M)?(?:{_NUMBER}S)?)?"
+_ISO_UNITS = ("weeks", "days", "hours", "minutes", "seconds")
+_SHORT_PERIOD = rf"[-+]?{_NUMBER} ?(?:W|D|d|h|min|s|ms|us).*"
+
 EPOCH = dt.datetime(1970, 1, 1)
 _DAY_MICROS = 86_400_000_000
 
@@ -50,12 +56,12 @@ def to_time_or_period(value: Any) -> dt.datetime | dt.timedelta | None:
     if isinstance(value, (dt.timedelta, np.timedelta64)):
         return pd.Timedelta(value).to_pytimedelta()
     if isinstance(value, str) and value.startswith(("P", "-P")):
-        found = re.fullmatch(QUERY_PERIOD, value, re.ASCII)
+        found = re.fullmatch(_ISO_PERIOD, value, re.ASCII)
         if not found:
-            raise ValueError(f"{value!r} is not a period in whole days, hours, minutes and seconds")
-        period = dt.timedelta(**dict(zip(("days", "hours", "minutes", "seconds"), map(int, found.groups("0")))))
+            raise ValueError(f"{value!r} is not a period in weeks, days, hours, minutes and seconds")
+        period = dt.timedelta(**dict(zip(_ISO_UNITS, map(float, found.groups("0")))))
         return -period if value.startswith("-") else period
-    if isinstance(value, str) and re.fullmatch(r"-?\d+ (day|hour|minute|second)s?.*", value):
+    if isinstance(value, str) and re.fullmatch(_SHORT_PERIOD, value):
         return pd.Timedelta(value).to_pytimedelta()
     return to_utc(value)
 

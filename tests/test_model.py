@@ -165,3 +165,9 @@ def test_only_systems_other_than_wgs84_are_stamped():
 def test_unsupported_systems_are_refused(crs):
     with pytest.raises(CrsError):
         Crs.parse(crs)
+
+
+@pytest.mark.parametrize(("text", "seconds"), [("-P1W", -604_800), ("PT0.5S", 0.5), ("-7D", -604_800), ("1.5h", 5400)])
+def test_a_query_takes_weeks_fractions_and_short_periods(text, seconds):
+    query = Query(datasource="waves", timefilter={"times": [text, None]})
+    assert query.timefilter.times[0].total_seconds() == seconds and Query.parse(query.to_json()) == query

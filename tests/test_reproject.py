@@ -6,7 +6,8 @@ import json
 
 import pytest
 
-from swellframe import Geometry
+from swellframe import Crs, Geometry
+from swellframe.errors import CrsError
 from swellframe.jobs.geometry import DELIVERY_SYSTEMS, reproject_any_crs
 from swellframe.jobs.tables import read_table
 from swellframe.operators.reproject import reproject, reproject_geometries, reproject_geometry
@@ -34,13 +35,21 @@ WORKED_EXAMPLES = [
 
 @pytest.mark.parametrize(("crs", "longitude", "latitude", "x", "y"), WORKED_EXAMPLES, ids=range(len(WORKED_EXAMPLES)))
 def test_worked_examples_come_out_in_both_directions(spark, crs, longitude, latitude, x, y):
-    projected = reproject_geometry(spark, Geometry("Point", (((longitude, latitude),),)), 4326, crs)
+    degrees = 4267 if crs == TEXAS_IN_FEET else 4326
+    projected = reproject_geometry(spark, Geometry("Point", (((longitude, latitude),),)), degrees, crs)
     assert projected.positions[0] == pytest.approx((x, y), abs=0.06)
-    assert reproject_geometry(spark, projected, crs, 4326).positions[0] == pytest.approx(
+    assert reproject_geometry(spark, projected, crs, degrees).positions[0] == pytest.approx(
         (longitude, latitude), abs=1e-9
     )
 
 
+def test_a_datum_that_is_only_named_is_shifted_or_refused():
+    text = 'GEOGCS["old", DATUM["{}", SPHEROID["Airy 1830", 6377563.396, 299.3249646]], PRIMEM["Greenwich", 0]]'
+    assert Crs.parse(text.format("OSGB_1936")) == Crs.parse(text.format("D_OSGB_1936")) == Crs.parse(4277)
+    with pytest.raises(CrsError, match="datum 'Atlantis' is not known"):
+        Crs.parse(text.format("Atlantis"))
+
+
 def test_the_british_datum_puts_the_old_meridian_west_of_the_new(spark):
     (position,) = reproject_geometry(spark, Geometry("Point", (((0.0, 51.4773),),)), 4277, 4326).positions
     assert position == pytest.approx((-0.0016, 51.4778), abs=5e-5)
