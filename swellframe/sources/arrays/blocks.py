@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
@@ -12,11 +11,11 @@ from typing import Any
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyarrow import fs
 
 from swellframe import errors
 from swellframe.errors import FormatError
 from swellframe.session import ship_with_tasks
+from swellframe.sources.task_files import open_file
 
 ship_with_tasks(__name__)
 ship_with_tasks(errors.__name__)
@@ -27,24 +26,13 @@ VALUES_PER_RUN = 2**20
 _REAL_CALENDARS = ("standard", "gregorian", "proleptic_gregorian")
 
 
-def file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a path as Spark writes it."""
-    path = re.sub(r"^file:(//)?", "", uri)
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path)) if "://" in path else (fs.LocalFileSystem(), path)
-
-
-def open_file(uri: str) -> pa.NativeFile:
-    """A file opened for reading at any position."""
-    system, path = file_system(uri)
-    return system.open_input_file(path)
-
-
 @dataclass(frozen=True)
 class Blocks:
     """``n_blocks`` consecutive blocks, from number ``first``, of the array ``variable`` in the dataset ``file``.
 
     Blocks are numbered in row-major order. A block is a file of its own if there is a ``path_pattern``. Otherwise it
-    lies at one of ``spans`` (offset, length), or ``records`` (offset, stride, blocks per record) say where.
+    lies at one of ``spans`` (offset, length), or ``records`` (offset, stride, blocks per record) say where. A block
+    that is not stored holds the value ``fill``, if there is one, and else no cells.
     """
 
     file: str
@@ -59,6 +47,7 @@ class Blocks:
     spans: list[tuple[int, int]] | None = None
     records: tuple[int, int, int] | None = None
     differenced_axis: int | None = None
+    fill: float | str | None = None
     first: int = 0
     n_blocks: int = 0
 
@@ -95,7 +84,7 @@ class Blocks:
                 ) as file:
                     content = file.read()
             except FileNotFoundError:
-                return None
+                return None if self.fill is None else np.full(self.block_shape, self._fill_value())
         elif self.spans or self.records:
             offset, length = self._span(number, size * np.dtype(self.dtype).itemsize)
             with open_file(self.file) as file:
@@ -104,12 +93,27 @@ class Blocks:
                 raise FormatError(f"{self.file} ends within the data of {self.variable!r}")
         else:
             return np.arange(size) + number * size
-        if not content:
+        if not content and self.spans:
             return None
-        # The last strip of an image may be cut short, so the block is padded to its full shape.
-        values = np.resize(np.frombuffer(_decompressed(content, self.codec), self.dtype), self.block_shape)
+        values = self._shaped(_decompressed(content, self.codec), number)
         return values if self.differenced_axis is None else values.cumsum(self.differenced_axis, values.dtype.type)
 
+    def _fill_value(self) -> np.generic:
+        """``fill`` in the array's type. JSON spells some floats as words, or as their bits in hexadecimal."""
+        kind = np.dtype(self.dtype)
+        if isinstance(self.fill, str) and self.fill.startswith("0x"):
+            return np.frombuffer(bytes.fromhex(self.fill[2:]), kind.newbyteorder(">"))[0]
+        return kind.type(self.fill)
+
+    def _shaped(self, content: bytes, number: int) -> np.ndarray:
+        """A block's bytes as an array. Only the last strip of an image may lack rows, those beyond its edge."""
+        origin = np.unravel_index(number, self.block_counts) * np.array(self.block_shape)
+        within_image = np.minimum(self.block_shape, self.shape - origin).tolist()
+        for shape in [self.block_shape, *([within_image] if self.spans else [])]:
+            if len(content) == math.prod(shape) * np.dtype(self.dtype).itemsize:
+                return np.frombuffer(content, self.dtype).reshape(shape)
+        raise FormatError(f"Block {number} of {self.variable!r} in {self.file} does not have the size of its shape")
+
     def _span(self, number: int, block_bytes: int) -> tuple[int, int]:
         if self.spans:
             return self.spans[number - self.first]

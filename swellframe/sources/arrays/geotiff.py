@@ -9,7 +9,8 @@ import numpy as np
 
 from swellframe.errors import FormatError
 from swellframe.session import ship_with_tasks
-from swellframe.sources.arrays.blocks import Blocks, open_file
+from swellframe.sources.arrays.blocks import Blocks
+from swellframe.sources.task_files import open_file
 
 ship_with_tasks(__name__)
 

@@ -32,21 +32,18 @@ ship_with_tasks(__name__)
 
 _ARRAYS_BY_SUFFIX = {"nc": netcdf_arrays, "tif": geotiff_arrays, "tiff": geotiff_arrays, "zarr": zarr_arrays}
 _RUN_SCHEMA = "variable string, dimensions string, data_type string, crs string, blocks string"
-_MOST_ARRAY_KINDS = 10_000
 
 
 def read_arrays(spark: SparkSession, folder: str, variables: Sequence[str] | None = None) -> Dataset:
     """The NetCDF files and GeoTIFFs under ``folder``, and the ``*.zarr`` stores in it, as one grid.
 
-    The files may split the grid along any dimension, or by variable; where they overlap, a cell comes once, with the
-    greatest of its values. ``variables`` must share their dimensions, and default to those that have the most.
+    The files may split the grid along any dimension, or by variable; where they overlap, a cell comes once, and reading
+    it fails if they disagree. ``variables`` must share their dimensions, and default to those that have the most.
     """
     runs, found = measured(_dataset_paths(spark, folder).mapInArrow(_list_runs, _RUN_SCHEMA), n_runs="count(1)")
-    kinds = runs.drop("blocks").distinct().take(_MOST_ARRAY_KINDS + 1)
-    fields = {
-        kind for kind in kinds if kind.dimensions != kind.variable and kind.variable in (variables or [kind.variable])
-    }
-    if not fields or len(kinds) > _MOST_ARRAY_KINDS:
+    runs = runs.where(f"variable = dimensions OR {one_of('variable', variables)}") if variables else runs
+    kinds = runs.drop("blocks").distinct().collect()
+    if not (fields := {kind for kind in kinds if kind.dimensions != kind.variable}):
         raise FormatError(f"The files in {folder} do not hold the variables of one grid")
     dimensions = max(sorted(kind.dimensions.split("/") for kind in fields), key=len)
     wanted = {kind for kind in fields if set(kind.dimensions.split("/")) == set(dimensions)}
@@ -64,10 +61,17 @@ def read_arrays(spark: SparkSession, folder: str, variables: Sequence[str] | Non
     for n, dimension in enumerate(dimensions):
         types = {kind.data_type for kind in kinds if kind.variable == kind.dimensions == dimension}
         cells = _with_coordinate(cells, f"_i{n}", dimension, axis_values, max(types, default=None))
-    columns = {name: f"max(IF(_variable = {literal(name)}, _value, NULL))" for name in names}
+    columns = {name: _agreed_value(name, folder) for name in names}
     return Dataset(grouped(cells, dimensions, columns), _coordinate_keys(dimensions), GRID, crs)
 
 
+def _agreed_value(variable: str, folder: str) -> str:
+    """The aggregate for a cell's value of a variable, which fails where two files give different ones."""
+    value = f"IF(_variable = {literal(variable)}, _value, NULL)"
+    conflict = literal(f"Files in {folder} hold different values of {variable} for the same cell")
+    return f"IF(min({value}) <=> max({value}), max({value}), raise_error({conflict}))"
+
+
 def import_arrays(store: Store, datasource_id: str, folder: str, **properties: Any) -> Datasource:
     """Store the grid in a folder of array files as a datasource, replacing the data of one with that id."""
     grid = read_arrays(store.spark, folder)

@@ -19,7 +19,8 @@ from swellframe.functions.times import as_number
 from swellframe.operators.axes import read_axes, with_indices
 from swellframe.operators.joins import union_all
 from swellframe.session import ship_with_tasks
-from swellframe.sources.arrays.blocks import Blocks, file_system, open_file
+from swellframe.sources.arrays.blocks import Blocks
+from swellframe.sources.task_files import file_system, open_file
 
 ship_with_tasks(__name__)
 
@@ -47,7 +48,8 @@ def _version_2(uri: str, name: str, metadata: dict[str, Any], attributes: dict[s
     key = metadata.get("dimension_separator", ".").join("{}" for _ in metadata["shape"])
     dimensions, attributes = attributes.get("_ARRAY_DIMENSIONS"), {"_FillValue": metadata["fill_value"]} | attributes
     layout = metadata["shape"], metadata["chunks"], metadata["dtype"]
-    return Blocks(uri, name, dimensions, *layout, attributes, metadata["compressor"], f"/{name}/{key}")
+    storage = {"codec": metadata["compressor"], "path_pattern": f"/{name}/{key}", "fill": metadata["fill_value"]}
+    return Blocks(uri, name, dimensions, *layout, attributes, **storage)
 
 
 def _version_3(uri: str, name: str, metadata: dict[str, Any]) -> Blocks:
@@ -62,9 +64,9 @@ def _version_3(uri: str, name: str, metadata: dict[str, Any]) -> Blocks:
     if isinstance(attributes.get("_FillValue"), str):
         attributes["_FillValue"] = metadata["fill_value"]
     layout = metadata["shape"], metadata["chunk_grid"]["configuration"]["chunk_shape"], dtype.str
-    return Blocks(
-        uri, name, metadata.get("dimension_names"), *layout, attributes, next(iter(compressors), None), f"/{name}/{key}"
-    )
+    codec = next(iter(compressors), None)
+    storage = {"codec": codec, "path_pattern": f"/{name}/{key}", "fill": metadata.get("fill_value")}
+    return Blocks(uri, name, metadata.get("dimension_names"), *layout, attributes, **storage)
 
 
 def _read_json(uri: str) -> dict[str, Any] | None:

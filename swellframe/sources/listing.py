@@ -6,34 +6,58 @@ An inventory has the columns ``object_name``, ``size_bytes`` and ``modified``. A
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from itertools import batched
 
-from pyspark.errors import AnalysisException
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from swellframe.functions.sql import all_of, literal, matches
-from swellframe.functions.times import as_utc
 from swellframe.functions.values import readable_size
 from swellframe.operators.aggregate import grouped
+from swellframe.operators.joins import union_all
+from swellframe.session import measured, ship_with_tasks
 from swellframe.sources.files import Files
+from swellframe.sources.task_files import entries_of
+
+ship_with_tasks(__name__)
 
 _IS_FILE = "NOT endswith(object_name, '/')"
+_INVENTORY = pa.schema({"object_name": pa.string(), "size_bytes": pa.int64(), "modified": pa.timestamp("us")})
 
 
 def folder_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """The inventory of a real folder, with names relative to it. The content of the files is not read.
+    """The inventory of all files under a real folder, empty and hidden ones too, with names relative to it.
 
-    Spark does the listing, in parallel, and like everywhere else it passes over empty files and over names that
-    begin with ``.`` or ``_``.
+    Tasks list the folders, one level of depth after another. The content of the files is not read.
     """
-    try:
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    except AnalysisException as error:
-        raise FileNotFoundError(f"Nothing lies under {root!r}") from error
-    return files.selectExpr(
-        f"substr(path, {len(Files(spark, root).qualified(root)) + 2}) AS object_name",
-        "length AS size_bytes",
-        f"{as_utc('modificationTime', 'timestamp')} AS modified",
-    )
+    files = Files(spark, root)
+    if not files.exists(root):
+        raise FileNotFoundError(f"Nothing lies under {root!r}")
+    top = files.qualified(root)
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = (name for batch in batches for name in batch["object_name"].to_pylist())
+        listed = (_inventory_row(name, entry) for name in names for entry in entries_of(f"{top}/{name}"))
+        for rows in batched(listed, 8192):
+            yield pa.record_batch(list(zip(*rows)), _INVENTORY)
+
+    folders, n_folders, levels = spark.sql("SELECT '' AS object_name"), 1, []
+    while n_folders:
+        dealt = folders.repartition(min(n_folders, 4 * spark.sparkContext.defaultParallelism), "object_name")
+        listed = dealt.mapInArrow(list_folders, from_arrow_schema(_INVENTORY, prefer_timestamp_ntz=True))
+        level, found = measured(listed, n_folders=f"count_if(NOT {_IS_FILE})")
+        levels.append(level.where(_IS_FILE))
+        folders, n_folders = level.where(f"NOT {_IS_FILE}").select("object_name"), found["n_folders"]
+    return union_all(levels)
+
+
+def _inventory_row(folder: str, entry: fs.FileInfo) -> tuple[str, int | None, int | None]:
+    if entry.type == fs.FileType.Directory:
+        return f"{folder}{entry.base_name}/", None, None
+    return f"{folder}{entry.base_name}", entry.size, entry.mtime_ns and entry.mtime_ns // 1000
 
 
 def list_objects(
