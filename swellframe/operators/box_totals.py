@@ -20,7 +20,7 @@ from swellframe.operators.aggregate import grouped
 from swellframe.operators.axes import Axis, read_axes, with_indices
 from swellframe.operators.box_index import BoxIndex
 from swellframe.operators.columns import named, present_values
-from swellframe.operators.joins import fixed_row_bytes, join_summary
+from swellframe.operators.joins import fixed_row_bytes, join_summary, weighed
 from swellframe.session import measured
 
 _WIDTH = "least(IF(xmin > xmax, xmax + 360, xmax) - xmin, 360)"
@@ -114,7 +114,9 @@ def _meet_blocks(boxes: DataFrame, cells: DataFrame, totals: Mapping[str, str])
         pieces = pieces.selectExpr("*", f"concat({tiling}) AS _tiling{n}")
     for n, code in enumerate(codes):
         pieces = pieces.selectExpr("*", f"explode(_tiling{n}) AS {code}")
-    return pieces.join(blocks.hint("shuffle_hash"), codes)
+    # A coarse block meets many of the boxes. Stored and measured, the blocks are broadcast if they are few, and else
+    # get a shuffle of their own, which adaptive execution can split.
+    return pieces.join(weighed(blocks), codes)
 
 
 def _index_ranges(boxes: DataFrame, axes: Sequence[Axis]) -> DataFrame:

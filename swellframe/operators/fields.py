@@ -14,6 +14,7 @@ from swellframe.functions.values import blend
 from swellframe.operators.aggregate import grouped
 from swellframe.operators.axes import Axis, read_axes, to_number
 from swellframe.operators.columns import named, present_values
+from swellframe.operators.joins import union_all
 
 # Up to this many picked values per grid column get an aggregate each, which is fastest; more share one map.
 _SEPARATE_PICKS = 48
@@ -32,8 +33,8 @@ def grid_at_values(
     """Whole fields of a grid at listed values of one coordinate, such as times or depths.
 
     There is one row per target and combination of the coordinates ``others`` that occurs in the grid. ``ordinal``
-    numbers the targets as listed; ``nearest`` also gives the axis value used as ``grid_<coordinate>``. One
-    aggregation picks the few needed values out of each grid column, so only those are shuffled.
+    numbers the targets as listed; ``nearest`` also gives the axis value used as ``grid_<coordinate>``. Variables are
+    read only at the axis values that are needed; of the other cells just the coordinates are.
     """
     axis = axis or read_axes(grid, [coordinate])[coordinate]
     known = axis.around([target for target in targets if target is not None])
@@ -50,7 +51,9 @@ def grid_at_values(
     else:
         wanted = f"FILTER (WHERE {one_of(column, needed)})"
         picks = [f"map_from_entries(collect_list(struct({column}, {value})) {wanted})" for value in values]
-    picked = grouped(grid, others, {f"_picked{n}": pick for n, pick in enumerate(picks)})
+    cells = grid.where(one_of(column, needed)).selectExpr(*quoted([*others, coordinate, *variables]))
+    cells = union_all([cells, grid.selectExpr(*quoted(others))])
+    picked = grouped(cells, others, {f"_picked{n}": pick for n, pick in enumerate(picks)})
 
     def result(n: int) -> str:
         lower, upper = (f"try_element_at(_picked{n}, _step.{side})" for side in ("lower", "upper"))

@@ -53,8 +53,8 @@ def sample_grid(
 ) -> DataFrame:
     """The grid's ``variables`` at each point, once for every combination of the axes in ``across``.
 
-    ``at`` and ``across`` together name all coordinates of the grid. The points keep their columns, which must tell
-    them apart, and gain ``grid_<coordinate>`` for each axis read by ``nearest``.
+    ``at`` and ``across`` together name all coordinates of the grid. The points, repeated ones too, keep their columns
+    and gain ``grid_<coordinate>`` for each axis read by ``nearest``.
 
     The points are first measured. Their extent is pushed into the scan, and if they are few, their nodes are
     broadcast and the grid is never shuffled. Otherwise the grid is packed into small bricks, and each point meets the
@@ -154,11 +154,13 @@ class _Sampling:
 
         every_result = self._spread(located.selectExpr(*quoted(own)))
         rows = union_all([cells.join(corners.hint("broadcast"), nodes), every_result])
-        totals = [
-            f"IF(count({value}) = max(_n_corners), sum({value} * _weight), NULL)" if self.linear else f"max({value})"
-            for value in self.values
-        ]
-        return grouped(rows, [*own, *(axis.name for axis in self.across)], dict(zip(self.variables, totals)))
+        # Equal points fall into one group, which has a row without a weight for each of them.
+        copies = "count_if(_weight IS NULL)"
+        weighted = "IF(count({0}) = max(_n_corners) * {1}, sum({0} * _weight) / {1}, NULL)"
+        blended = weighted if self.linear else "max({0})"
+        totals = {name: blended.format(value, copies) for name, value in zip(self.variables, self.values)}
+        sums = grouped(rows, [*own, *(axis.name for axis in self.across)], totals | {"_copies": copies})
+        return sums.selectExpr("*", "explode(array_repeat(TRUE, int(_copies))) AS _copy").drop("_copies", "_copy")
 
     def by_bricks(self, cells: DataFrame, located: DataFrame) -> DataFrame:
         """Join each point to one brick, and look its corners up there. Neighbouring bricks share a face of cells.
@@ -211,4 +213,4 @@ def _blended(values: str, offset: str, axes: Sequence[int]) -> str:
         return f"get({values}, {offset})"
     n, *rest = axes
     near, far = _blended(values, offset, rest), _blended(values, f"{offset} + _step{n}", rest)
-    return f"({near} * (1 - _share{n}) + {far} * _share{n})"
+    return f"({near} * (1 - _share{n}) + IF(_share{n} = 0, 0D, {far} * _share{n}))"

@@ -1,7 +1,9 @@
 """Replaying a log of writes, overlapping appends and deletes on many time series.
 
 Whether an append fits depends on what the calls before it did, so the calls of a series must be followed in order.
-Only their times take part in that. The outcome says where each payload lands, and joins then put the readings there.
+Only their times take part in that, and only where an append may overlap: writes, deletes, flawed calls and appends
+that are known to go on the end are settled by windows. The outcome says where each payload lands, and joins then put
+the readings there.
 
 A series with very many calls is cut into blocks that are replayed side by side. Each block starts from what the
 earlier blocks stored in the pass before, and passes repeat until nothing changes. The first block is right from the
@@ -60,8 +62,8 @@ def replay_log(requests: DataFrame) -> DataFrame:
     counts = grouped(calls, ["datasource_id"], {"n_calls": _WEIGHT})
     busy, totals = measured(counts.where(f"n_calls > {block_size}"), n_calls="sum(n_calls)")
     if not totals["n_calls"]:
-        return _replay_blocks(calls.selectExpr("*", "0L AS block")).drop("block")
-    quiet = _replay_blocks(calls.join(busy, "datasource_id", "left_anti").selectExpr("*", "0L AS block"))
+        return _replay_whole(calls).drop("block")
+    quiet = _replay_whole(calls.join(busy, "datasource_id", "left_anti"))
     blocks = _cut_into_blocks(calls.join(busy, "datasource_id", "left_semi"), totals["n_calls"], block_size)
     return quiet.unionByName(_replay_until_settled(blocks, totals["n_calls"] // block_size)).drop("block")
 
@@ -110,6 +112,34 @@ def _calls(requests: DataFrame) -> DataFrame:
     )
 
 
+def _replay_whole(calls: DataFrame) -> DataFrame:
+    """Replay series that each fit one task. A *run* is a write or a delete with the appends up to the next one.
+
+    A run is followed call by call only if one of its appends starts at or before a time that was sent earlier in it.
+    """
+    earlier = "ORDER BY request_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    restart = "IF(verb != 'append' AND NOT flaw <=> 'bad_id', struct(request_id, verb), NULL)"
+    in_run = "PARTITION BY datasource_id, _run"
+    runs = calls.repartition("datasource_id").dropDuplicates(["datasource_id", "request_id"]).selectExpr(
+        "*", "0L AS block", f"max({restart}) OVER (PARTITION BY datasource_id ORDER BY request_id) AS _run"
+    )
+    refusal = """CASE WHEN flaw = 'bad_id' THEN flaw WHEN verb != 'append' THEN NULL
+        WHEN _run.verb = 'write' THEN flaw ELSE 'no_series' END AS _refusal"""
+    runs = runs.selectExpr("*", refusal, "IF(_refusal IS NULL AND verb != 'delete', length, 0) AS _added").selectExpr(
+        "*",
+        f"IF(_added > 0, coalesce(sum(_added) OVER ({in_run} {earlier}), 0), 0) AS _append_at",
+        f"max(IF(_added > 0, array_max(times), NULL)) OVER ({in_run} {earlier}) AS _latest",
+    )
+    may_overlap = f"bool_or(_added > 0 AND get(times, 0) <= _latest) OVER ({in_run}) IS TRUE"
+    runs = checkpointed(runs.selectExpr("*", f"_refusal IS NULL AND {may_overlap} AS _is_open"))
+    settled = runs.where("NOT _is_open").selectExpr(
+        *_BLOCK_KEY, "request_id", "verb",
+        f"coalesce(_refusal, '{ACCEPTED}') AS verdict",
+        "0L AS replace_at", "0 AS n_replaced", "_append_at AS append_at", "int(_added) AS n_appended",
+    )
+    return settled.unionByName(_replay_blocks(runs.where("_is_open").select(*calls.columns, "block")))
+
+
 class _Series:
     """The length of a series, and its times in ascending order with the position at which each is stored."""
 

@@ -112,6 +112,29 @@ def test_selections_reach_the_scan_and_need_no_shuffle(spark, given_tables):
         assert pushed in plan and "Exchange" not in plan and "received" not in plan and "salinity" not in plan
 
 
+@pytest.mark.parametrize(
+    ("job", "pushed"),
+    [
+        (interpolation.grid_at_times, "In(time_utc"),
+        (interpolation.levels_linear, "In(depth_m"),
+        (interpolation.levels_nearest, "In(depth_m"),
+    ],
+)
+def test_whole_fields_read_values_only_at_the_steps_that_they_need(spark, given_tables, job, pushed):
+    assert f"PushedFilters: [{pushed}" in plan_of(job(spark, given_tables))
+
+
+def test_both_ways_of_sampling_agree_on_repeated_points_and_infinite_values(spark, any_limits):
+    grid = frame_of(spark, [(0.0, 1.0), (1.0, 3.0), (2.0, math.inf)], "x double, hs double")
+    sampled = sample_grid(grid, frame_of(spark, [(0.5,), (0.5,), (2.0,)], "at double"), [At("x", "at")], ["hs"])
+    assert_rows(sampled, [(0.5, 2.0), (0.5, 2.0), (2.0, math.inf)])
+
+
+def test_few_block_totals_are_broadcast(spark, awkward_tables, tiny_limits):
+    spark.conf.unset(limits.BROADCAST_BYTES.setting)
+    assert "BroadcastHashJoin [_i0" in plan_of(queries.estimate_result_sizes(spark, awkward_tables))
+
+
 def test_few_points_do_not_shuffle_the_grid(spark, given_tables):
     plan = plan_of(interpolation.grid_to_stations_linear(spark, given_tables))
     assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1
