@@ -23,6 +23,22 @@ def turned_towards(rings: str, box: BoxExpressions) -> str:
     return let(f"IF(_turn = 0, {rings}, {moved})", _west=own["xmin"], _east=own["xmax"], _turn=turn)
 
 
+def turned_copies(rings: str, box: BoxExpressions) -> str:
+    """The rings once for each whole turn of longitude by which they can be moved to overlap those of ``box``."""
+    own, moved = bounds(rings), map_positions(rings, f"named_struct('x', _p.x + _n * {FULL_TURN}D, 'y', _p.y)")
+    return let(
+        f"IF(_least <= _most, transform(sequence(_least, _most), _n -> {moved}), array())",
+        _least=f"ceil(({box[0]} - {own['xmax']}) / {FULL_TURN}D)",
+        _most=f"floor(({box[2]} - {own['xmin']}) / {FULL_TURN}D)",
+    )
+
+
+def points_turned_into(rings: str, box: BoxExpressions) -> str:
+    """Every position outside the longitudes of ``box`` moved by whole turns to the first place east of its start."""
+    turn = f"IF(_p.x BETWEEN {box[0]} AND {box[2]}, 0, ceil(({box[0]} - _p.x) / {FULL_TURN}D))"
+    return map_positions(rings, f"named_struct('x', _p.x + {turn} * {FULL_TURN}D, 'y', _p.y)")
+
+
 def points_within(rings: str, box: BoxExpressions) -> str:
     """The one ring of a Point or MultiPoint, reduced to the positions in ``box``, edges included."""
     xmin, ymin, xmax, ymax = box

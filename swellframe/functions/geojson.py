@@ -95,6 +95,15 @@ def to_geojson(geom_type: str, rings: str) -> str:
     return f"""concat('{{"type":"', {geom_type}, '","coordinates":', {coordinates}, '}}')"""
 
 
+def parts_to_geojson(geom_type: str, rings: str, part_sizes: str) -> str:
+    """Like `to_geojson`, but a MultiPolygon if ``part_sizes`` says how many rings each of several polygons has."""
+    first = f"aggregate(slice({part_sizes}, 1, _n), 1, (_sum, _earlier) -> _sum + _earlier)"
+    numbers = map_positions(f"slice({rings}, {first}, _size)", "array(_p.x, _p.y)")
+    parts = f"to_json(transform({part_sizes}, (_size, _n) -> {numbers}))"
+    several = f"""concat('{{"type":"MultiPolygon","coordinates":', {parts}, '}}')"""
+    return f"IF(size({part_sizes}) > 1, {several}, {to_geojson(geom_type, rings)})"
+
+
 def to_wkt(geom_type: str, rings: str) -> str:
     """A geometry as well-known text, with every number in its shortest plain form."""
     pair = f"array_join(transform(array(_p.x, _p.y), _number -> {plain_decimal('_number')}), ' ')"

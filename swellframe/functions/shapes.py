@@ -94,16 +94,21 @@ def touches_cell(shape: str, x: str, y: str, half_width: str, half_height: str)
 
 def within_distance(shape: str, x: str, y: str, distance: str) -> str:
     """Whether a position is at most ``distance`` from what ``shape`` covers."""
-    dx, dy, px, py = "(_e.x2 - _e.x1)", "(_e.y2 - _e.y1)", f"({x} - _e.x1)", f"({y} - _e.y1)"
-    along = f"least(greatest(try_divide({px} * {dx} + {py} * {dy}, {dx} * {dx} + {dy} * {dy}), 0D), 1D)"
     close = _any_edge_in(
         shape,
         (f"({x} - {distance})", f"({y} - {distance})", f"({x} + {distance})", f"({y} + {distance})"),
-        f"hypot({px} - {along} * {dx}, {py} - {along} * {dy}) <= {distance}",
+        f"{_distance_to_edge(x, y)} <= {distance}",
     )
     return f"({covers(shape, x, y)} OR {close})"
 
 
+def distance_within(shape: str, x: str, y: str, reach: str) -> str:
+    """How far a position is from what ``shape`` covers; exact up to ``reach``, and else only known to be greater."""
+    bands = f"sequence({_band_of(shape, f'({y} - {reach})')}, {_band_of(shape, f'({y} + {reach})')})"
+    in_band = f"array_min(transform({shape}.bands[_n], _e -> {_distance_to_edge(x, y)}))"
+    return f"IF({covers(shape, x, y)}, 0D, array_min(transform({bands}, _n -> {in_band})))"
+
+
 def intersects(shape: str, other: str, shift: str = "0D") -> str:
     """Whether ``shape`` and ``other``, the latter moved east by ``shift``, cover a common point.
 
@@ -126,6 +131,12 @@ def intersects(shape: str, other: str, shift: str = "0D") -> str:
         FALSE)"""
 
 
+def _distance_to_edge(x: str, y: str) -> str:
+    dx, dy, px, py = "(_e.x2 - _e.x1)", "(_e.y2 - _e.y1)", f"({x} - _e.x1)", f"({y} - _e.y1)"
+    along = f"least(greatest(try_divide({px} * {dx} + {py} * {dy}, {dx} * {dx} + {dy} * {dy}), 0D), 1D)"
+    return f"hypot({px} - {along} * {dx}, {py} - {along} * {dy})"
+
+
 def _upward_edges(polygon: Geometry) -> list[list[Position]]:
     return [sorted(ends, key=lambda end: end[1]) for ring in polygon.rings for ends in pairwise(ring)]
 

@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swellframe.functions.geojson import bounds, box_rings, to_geojson, to_wkt
 from swellframe.functions.positions import in_box, valid_position
-from swellframe.functions.sql import literal
+from swellframe.functions.sql import computed_once, literal
 from swellframe.functions.values import present
 from swellframe.jobs.tables import CELL, open_store, read_table
 from swellframe.model.geometry import GEOMETRY_TYPES, Box
 from swellframe.operators import spatial
 from swellframe.operators.aggregate import grouped
 from swellframe.operators.axes import read_axes
-from swellframe.operators.clip import clip_to_box
+from swellframe.operators.clip import clip_in_one_piece
 from swellframe.operators.joins import union_all
 from swellframe.operators.nearest import rows_near_points
 from swellframe.operators.reproject import reproject, reproject_geometries
 from swellframe.operators.simplify import simplify
 from swellframe.operators.spatial import POINT_TYPES, POLYGON_TYPES
+from swellframe.plans.places import rows_near_polygons
 
 _READING = ["obs_id", "station_id", "time_utc", "hs"]
 
@@ -65,6 +66,13 @@ def observations_near_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return near.selectExpr(*_READING, "feature_id", "distance AS distance_deg")
 
 
+def observations_near_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings taken in a marine reserve or within 0.1 degrees of one, with the nearest and the distance to it."""
+    store = open_store(spark, data_dir)
+    near = rows_near_polygons(store.dataset("observations"), store.dataset("features").where("layer = 'reserves'"), 0.1)
+    return near.selectExpr(*_READING, "feature_id", "distance AS distance_deg")
+
+
 def features_intersecting(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every lease polygon, the features of the other layers that it touches or overlaps."""
     leases = _features(spark, data_dir, POLYGON_TYPES, "layer = 'leases'").withColumnRenamed("feature_id", "filter_id")
@@ -97,7 +105,7 @@ def zonal_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every feature in a box across the antimeridian, as GeoJSON with its point count or area."""
-    clipped = clip_to_box(_features(spark, data_dir), Box(168, -45, 186, -36))
+    clipped = clip_in_one_piece(_features(spark, data_dir), Box(168, -45, 186, -36))
     remains = f"{to_geojson('geom_type', 'rings')} AS clipped"
     return clipped.selectExpr("feature_id", "layer", "geom_type", "n_points", "area", remains)
 
@@ -141,7 +149,10 @@ def raster_to_lonlat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reproject_any_crs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading's position, as ``x`` and ``y``, and every feature, as ``geom``, in each of `DELIVERY_SYSTEMS`."""
+    """Every reading's position, as ``x`` and ``y``, and every feature, as ``geom``, in each of `DELIVERY_SYSTEMS`.
+
+    ``longitude``, ``latitude`` and ``geom_wgs84`` are the same converted back again.
+    """
     readings = read_table(spark, data_dir, "observations").where(valid_position("longitude", "latitude"))
     readings = readings.selectExpr(
         "'observations' AS datasource", "obs_id AS row_id", "longitude AS x", "latitude AS y"
@@ -149,8 +160,11 @@ def reproject_any_crs(spark: SparkSession, data_dir: str) -> DataFrame:
     features = read_table(spark, data_dir, "features").selectExpr(
         "'features' AS datasource", "feature_id AS row_id", "geom"
     )
-    return union_all(
-        converted.selectExpr(f"{literal(name)} AS crs", "*")
-        for name, crs in DELIVERY_SYSTEMS.items()
-        for converted in (reproject(readings, "x", "y", 4326, crs), reproject_geometries(features, "geom", 4326, crs))
-    )
+
+    def there_and_back(name: str, crs: str) -> DataFrame:
+        positions = reproject(reproject(readings, "x", "y", 4326, crs), "x", "y", crs, 4326, ("longitude", "latitude"))
+        shapes = reproject_geometries(features, "geom", 4326, crs).selectExpr("*", computed_once(geom_wgs84="geom"))
+        both = union_all([positions, reproject_geometries(shapes, "geom_wgs84", crs, 4326)])
+        return both.selectExpr(f"{literal(name)} AS crs", "*")
+
+    return union_all(there_and_back(name, crs) for name, crs in DELIVERY_SYSTEMS.items())

@@ -1,6 +1,6 @@
 """What the jobs in `geometry` return, in DuckDB's SQL."""
 
-from swellframe.jobs.shared_sql import HAS_POSITION, covered, geometries, known_columns, meeting, positions_of
+from swellframe.jobs.shared_sql import HAS_POSITION, TURNS, covered, geometries, known_columns, meeting, positions_of
 
 
 def _features(name: str, where: str = "TRUE") -> str:
@@ -18,6 +18,22 @@ WITH {_polygons("reserves", "layer = 'reserves'")}
 SELECT obs_id, station_id, time_utc, hs
 FROM observations SEMI JOIN {covered("reserves", positions_of("observations"))} c ON x = longitude AND y = latitude"""
 
+OBSERVATIONS_NEAR_POLYGONS = f"""
+WITH {_polygons("reserves", "layer = 'reserves'")},
+gaps AS (
+    SELECT id, x, y, 0::DOUBLE AS gap FROM {covered("reserves", positions_of("observations"))}
+    UNION ALL SELECT id, x, y, sqrt((px - along * dx) ^ 2 + (py - along * dy) ^ 2) FROM (
+        SELECT id, x, y, x2 - x1 AS dx, y2 - y1 AS dy, x + turn - x1 AS px, y - y1 AS py,
+            least(greatest((px * dx + py * dy) / nullif(dx * dx + dy * dy, 0), 0), 1) AS along
+        FROM (SELECT DISTINCT * FROM {positions_of("observations")}), {TURNS}, reserves_edges
+        WHERE y BETWEEN least(y1, y2) - 0.11 AND greatest(y1, y2) + 0.11
+            AND x + turn BETWEEN least(x1, x2) - 0.11 AND greatest(x1, x2) + 0.11)),
+nearest AS (
+    SELECT x, y, min(id) AS feature_id, min(gap) AS distance_deg
+    FROM (FROM gaps QUALIFY gap <= min(gap) OVER (PARTITION BY x, y) + 1e-9) GROUP BY x, y)
+SELECT obs_id, station_id, time_utc, hs, feature_id, distance_deg
+FROM observations JOIN nearest ON x = longitude AND y = latitude WHERE distance_deg <= 0.1"""
+
 OBSERVATIONS_NEAR_FEATURES = f"""
 WITH {_features("structures", "layer = 'structures'")},
     distances AS (

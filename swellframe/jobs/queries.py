@@ -12,6 +12,7 @@ from swellframe.model.query import Query
 from swellframe.operators.box_totals import estimate_box_counts, summarise_selections
 from swellframe.operators.joins import union_all
 from swellframe.plans import documents
+from swellframe.plans.sites import deliver_site_queries
 from swellframe.session import checkpointed, work_folder
 from swellframe.sources.cache import DEFAULT_TIMEOUT_SECONDS
 from swellframe.sources.results import load_workspace_results, save_workspace_results
@@ -60,6 +61,12 @@ REGRID_QUERY = """{
     "geofilter": {"type": "bbox", "geom": [-180, -90, 180, 90], "resolution": 0.015625}
 }"""
 
+WEB_MAP_QUERY = """{
+    "datasource": "features",
+    "crs": "EPSG:3857",
+    "geofilter": {"type": "bbox", "geom": [-20000000, -5600000, 20000000, 8000000], "resolution": 5000}
+}"""
+
 
 def _deliver(spark: SparkSession, data_dir: str, document: str) -> Delivery:
     return open_store(spark, data_dir).deliver(work_folder(spark, "result"), document)
@@ -101,13 +108,28 @@ def run_regrid_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return _deliver(spark, data_dir, REGRID_QUERY).frame.toDF("band", "latitude", "longitude", "decoded")
 
 
+def run_feature_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the features as `WEB_MAP_QUERY` asks for them: clipped, simplified and in web map metres."""
+    kind = "replace(get_json_object(geom, '$.type'), 'MultiPolygon', 'Polygon') AS geom_type"
+    n_positions = r"regexp_count(geom, '\\[[-\\d]') AS n_positions"
+    features = _deliver(spark, data_dir, WEB_MAP_QUERY).frame
+    return features.selectExpr("feature_id", "layer", "props", kind, n_positions, "geom")
+
+
+def run_site_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the wave and wind series of every submitted point query on the wave archive, all in one join."""
+    grid, folder = open_store(spark, data_dir).dataset("wave_grid"), work_folder(spark, "sites")
+    return deliver_site_queries(_submitted(spark, data_dir), "wave_grid", grid, ["hs", "u10", "v10"], folder).series
+
+
 def run_any_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every submitted document on the service's datasources, and give its status and a digest of its result.
 
-    All results together are many times the size of the data, so they are computed in full but not returned.
+    All results together are many times the size of the data. They are written in full, and the digest is read back.
     """
     served = ["wave_grid", "depth_grid", "observations", "features"]
-    return open_store(spark, data_dir).answer_all(_submitted(spark, data_dir), served).digest()
+    answers = open_store(spark, data_dir).answer_all(_submitted(spark, data_dir), served)
+    return answers.write(work_folder(spark, "answers")).digest()
 
 
 def cached_query(spark: SparkSession, data_dir: str) -> DataFrame:

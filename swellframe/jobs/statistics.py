@@ -91,5 +91,5 @@ def thin_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coarsen_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wave archive at a resolution of 2.5 degrees, by block means."""
-    blocks = coarsen(read_table(spark, data_dir, "wave_grid"), "longitude", "latitude", ["time_utc"], ["hs"], 2.5)
+    blocks = coarsen(read_table(spark, data_dir, "wave_grid"), ["latitude", "longitude"], ["time_utc"], ["hs"], 2.5)
     return blocks.withColumnsRenamed({"latitude": "block_latitude", "longitude": "block_longitude"})

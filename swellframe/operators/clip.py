@@ -6,35 +6,66 @@ from pyspark.sql import DataFrame
 
 from swellframe.functions import clipping
 from swellframe.functions.geojson import bounds_meet
-from swellframe.functions.sql import computed_once, literal, quoted
-from swellframe.model.geometry import Box
+from swellframe.functions.sql import computed_once, let, literal, quoted
+from swellframe.model.geometry import FULL_TURN, Box
 
 # Less area than this is rounding error along an edge of the box.
 SLIVER_AREA = 1e-9
 
+# Of the rings _whole and what is left of them, _cut: each one's area, negative for a hole, and their sum.
+_AREAS = f"zip_with(_cut, {clipping.ring_signs('_whole')}, (_ring, _sign) -> _sign * {clipping.ring_area('_ring')})"
+_AREA = "aggregate(_areas, 0D, (_sum, _area) -> _sum + _area)"
+
+# GeoJSON lists the outer ring before its holes.
+_OUTER_FIRST = "concat(filter(_cut, (_ring, _i) -> _areas[_i] > 0), filter(_cut, (_ring, _i) -> _areas[_i] < 0))"
+
 
 def clip_to_box(features: DataFrame, box: Box | clipping.BoxExpressions, geographic: bool = True) -> DataFrame:
-    """The parsed features of which something lies in ``box``, with ``rings`` cut down to that.
+    """The parsed features of which something lies in ``box``, with ``rings`` cut down to all of that.
+
+    Geographic results are in the longitudes of the box, which spans one turn at most. A polygon that lies across its
+    seam falls into parts; ``part_sizes`` says how many of the rings each part has. The box may be four SQL
+    expressions, to differ per row.
+    """
+    box = _expressions(box, geographic)
+    copies, points = "array(rings)", "rings"
+    if geographic:
+        box = (box[0], box[1], f"least({box[2]}, {box[0]} + {FULL_TURN}D)", box[3])
+        copies, points = clipping.turned_copies("rings", box), clipping.points_turned_into("rings", box)
+    part = let(
+        f"struct({_OUTER_FIRST} AS rings, {_AREA} AS area)", _cut=clipping.rings_within("_whole", box), _areas=_AREAS
+    )
+    polygons = f"transform(filter({copies}, _whole -> {bounds_meet('_whole', box)}), _whole -> {part})"
+    parts = f"""IF(geom_type = 'Polygon', filter({polygons}, _part -> _part.area > {SLIVER_AREA}D).rings,
+        filter(array({clipping.points_within(points, box)}), _part -> size(_part[0]) > 0))"""
+    others = quoted(name for name in features.columns if name != "rings")
+    cut = features.selectExpr(*others, computed_once(_parts=parts)).where("size(_parts) > 0")
+    return cut.selectExpr(*others, "flatten(_parts) AS rings", "transform(_parts, _part -> size(_part)) AS part_sizes")
+
+
+def clip_in_one_piece(features: DataFrame, box: Box) -> DataFrame:
+    """Like `clip_to_box`, for a regional box: each feature is moved as a whole into its longitudes, and cut there.
 
-    Points and MultiPoints gain ``n_points`` and polygons the plane ``area`` without holes. A geographic feature is
-    first moved into the longitude convention of the box. The box may be four SQL expressions, to differ per row.
+    Points and MultiPoints gain ``n_points`` and polygons the plane ``area`` without holes.
     """
-    if isinstance(box, Box):
-        box = tuple(literal(float(side)) for side in (box.unwrapped() if geographic else box))
+    box = _expressions(box, geographic=True)
     others = quoted(name for name in features.columns if name != "rings")
-    turned = clipping.turned_towards("rings", box) if geographic else "rings"
+    turned = clipping.turned_towards("rings", box)
     overlapping = features.selectExpr(*others, computed_once(_whole=turned)).where(bounds_meet("_whole", box))
     is_polygon = "geom_type = 'Polygon'"
     cut = f"IF({is_polygon}, {clipping.rings_within('_whole', box)}, {clipping.points_within('_whole', box)})"
-    areas = f"zip_with(_cut, {clipping.ring_signs('_whole')}, (_ring, _sign) -> _sign * {clipping.ring_area('_ring')})"
     measured = overlapping.selectExpr("*", computed_once(_cut=cut)).selectExpr(
-        *others, "_cut", computed_once(_areas=f"IF({is_polygon}, {areas}, NULL)")
+        *others, "_cut", computed_once(_areas=f"IF({is_polygon}, {_AREAS}, NULL)")
     )
-    # GeoJSON lists the outer ring before its holes.
-    outer_first = "concat(filter(_cut, (_ring, _i) -> _areas[_i] > 0), filter(_cut, (_ring, _i) -> _areas[_i] < 0))"
     return measured.selectExpr(
         *others,
-        f"IF({is_polygon}, {outer_first}, _cut) AS rings",
+        f"IF({is_polygon}, {_OUTER_FIRST}, _cut) AS rings",
         f"IF({is_polygon}, NULL, size(_cut[0])) AS n_points",
-        "aggregate(_areas, 0D, (_sum, _area) -> _sum + _area) AS area",
+        f"{_AREA} AS area",
     ).where(f"n_points > 0 OR area > {SLIVER_AREA}D")
+
+
+def _expressions(box: Box | clipping.BoxExpressions, geographic: bool) -> clipping.BoxExpressions:
+    if not isinstance(box, Box):
+        return box
+    return tuple(literal(float(side)) for side in (box.unwrapped() if geographic else box))

@@ -12,14 +12,14 @@ from swellframe.operators.aggregate import grouped, means
 
 
 def coarsen(
-    grid: DataFrame, x: str, y: str, others: Sequence[str], variables: Sequence[str], resolution: float
+    grid: DataFrame, along: Sequence[str], others: Sequence[str], variables: Sequence[str], resolution: float
 ) -> DataFrame:
-    """The mean of each variable over square blocks, with the number of cells as ``n_cells``.
+    """The mean of each variable over blocks, with the number of cells as ``n_cells``.
 
-    ``x`` and ``y`` become the block's lower corner, a multiple of ``resolution``. Empty blocks are not made.
+    The coordinates ``along`` become the block's lower corner, a multiple of ``resolution``. Empty blocks are not made.
     """
     size = literal(float(resolution))
-    corners = {name: f"floor({quote(name)} / {size}) * {size}" for name in (y, x)}
+    corners = {name: f"floor({quote(name)} / {size}) * {size}" for name in along}
     keys = {name: quote(name) for name in others} | corners
     return grouped(grid, keys, {"n_cells": "count(1)"} | means(grid, variables))
 

@@ -31,6 +31,16 @@ class Outputs:
     frame: DataFrame | None = None
 
 
+@dataclass(frozen=True)
+class PerRow:
+    """A numeric argument that differs from row to row, as a SQL expression."""
+
+    sql: str
+
+
+# The functions whose numeric arguments may be `PerRow`, so that many queries can share one plan.
+TAKE_PER_ROW = ("scale", "clip")
+
 _REGISTRY: dict[str, Callable[..., Outputs]] = {}
 
 
@@ -71,16 +81,20 @@ def _require_numbers(dataset: Dataset, names: Iterable[str]) -> None:
         raise QueryError(f"{unknown} are not among the numeric variables {dataset.numeric_variables}")
 
 
+def _number(argument: float | PerRow) -> str:
+    return argument.sql if isinstance(argument, PerRow) else literal(float(argument))
+
+
 @register_function
 def scale(dataset: Dataset, variables: Sequence[str], factor: float = 1.0, offset: float = 0.0) -> Outputs:
     """Each value times ``factor``, plus ``offset``."""
-    return Outputs({name: f"{quote(name)} * {literal(float(factor))} + {literal(float(offset))}" for name in variables})
+    return Outputs({name: f"{quote(name)} * {_number(factor)} + {_number(offset)}" for name in variables})
 
 
 @register_function
 def clip(dataset: Dataset, variables: Sequence[str], low: float | None = None, high: float | None = None) -> Outputs:
     """The nearest value from ``low`` to ``high``. Missing values stay missing."""
-    ends = [literal(None if end is None else float(end)) for end in (low, high)]
+    ends = ["NULL" if end is None else _number(end) for end in (low, high)]
     return Outputs({name: clamped(quote(name), *ends) for name in variables})
 
 

@@ -24,6 +24,9 @@ POLYGON_TYPES = ("Polygon",)
 
 _EDGE_BYTES = 48
 
+# Distances that differ by no more than this are taken to be equal.
+_ROUNDING = 1e-9
+
 # The JVM does not compile a method that tests many more edges than this.
 _WRITTEN_OUT_EDGES = 16
 
@@ -121,6 +124,25 @@ def rows_in_shapes(
     return nearby.join(weighed(grouped(hits, [x, y], {})), [x, y], "left_semi").selectExpr(*quoted(rows.columns))
 
 
+def rows_near_shapes(
+    rows: DataFrame, x: str, y: str, features: DataFrame, key: str, distance: float, geographic: bool = True
+) -> DataFrame:
+    """The rows within ``distance`` of any of many parsed geometries, with the least ``distance`` and its ``key``.
+
+    A geometry that covers a position is 0 away. Of geometries that are equally near, the lowest key is given.
+    """
+    reach = literal(distance + _ROUNDING)
+    index = index_shapes(features, [key], (reach, reach), geographic)
+    nearby, positions = _nearby(rows, x, y, index)
+    gap = shapes.distance_within("shape", "_local_x", quote(y), reach)
+    gaps = grouped(index.join_points(positions, x, y), [key, x, y], {"_gap": f"min({gap})"})
+    least = f"min(_gap) OVER (PARTITION BY {quote(x)}, {quote(y)}) AS _least"
+    nearest = gaps.where(f"_gap <= {reach}").selectExpr("*", least)
+    nearest = nearest.where(f"_least <= {literal(float(distance))} AND _gap <= _least + {literal(_ROUNDING)}")
+    hits = grouped(nearest, [x, y], {key: f"min({quote(key)})", "distance": "min(_gap)"})
+    return nearby.join(weighed(hits), [x, y])
+
+
 def rows_by_shape(
     rows: DataFrame,
     x: str,

@@ -1,20 +1,21 @@
 """Answering a whole table of query documents in one job.
 
-Equal queries are answered once. The settings of the others become columns, and all queries on a datasource are
-joined to it together (`batch_steps`), so the number of Spark jobs does not grow with the number of queries. A document
-with an uncommon setting, such as functions or a reference system, gets a plan of its own from `evaluate`.
+Equal queries are answered once. The settings of the others become columns, and all queries of one *shape* are joined
+to their datasource together (`batch_steps`). A shape is what cannot be a column: the datasource, the reference system
+and which functions are applied to what. So the number of Spark jobs follows the shapes in use, not the queries. A
+document with a rare setting, such as access parameters or a spatial resolution, gets a plan of its own from `evaluate`.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, fields
 from functools import partial
 from itertools import batched
-from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from swellframe.errors import SwellframeError
 from swellframe.functions.sql import literal
@@ -22,7 +23,7 @@ from swellframe.model.dataset import Dataset
 from swellframe.model.query import Query
 from swellframe.operators.aggregate import grouped
 from swellframe.operators.joins import union_all
-from swellframe.plans.batch_settings import with_settings, with_status
+from swellframe.plans.batch_settings import query_of_shape, with_settings, with_status
 from swellframe.plans.batch_steps import answer_together, in_long_form
 from swellframe.session import checkpointed, measured, side_by_side
 
@@ -31,21 +32,46 @@ AnswerOne = Callable[[Query, dt.datetime], Dataset]
 
 _PLANS_PER_JOB = 32
 
+# What a document can do wrong. It is then refused, and the others go on.
+_REFUSALS = (SwellframeError, AnalysisException, OverflowError)
 
-class Answers(NamedTuple):
+
+@dataclass(frozen=True)
+class Answers:
     """What became of a table of queries.
 
     ``queries`` has one row per ``query_id``. Its ``status`` is ``ok`` or says why it was refused, and ``result_id`` is
     the first query with the same result. ``results`` has the rows of each ``result_id``, as `in_long_form` describes.
+    ``properties`` has, as JSON, those of each query whose geofilter is a Feature that has any.
     """
 
     queries: DataFrame
     results: DataFrame
+    properties: DataFrame
+
+    def write(self, folder: str) -> Answers:
+        """Compute everything into a new folder, and give it as read back."""
+        spark, parts = self.queries.sparkSession, vars(self)
+        side_by_side(spark, *(partial(frame.write.parquet, f"{folder}/{name}") for name, frame in parts.items()))
+        return Answers(*(spark.read.schema(frame.schema).parquet(f"{folder}/{name}") for name, frame in parts.items()))
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> Answers:
+        """The answers that were written to a folder."""
+        return cls(*(spark.read.parquet(f"{folder}/{part.name}") for part in fields(cls)))
+
+    def load(self, query_id: int) -> DataFrame:
+        """The result of one query, with its ``properties``; no rows if the query is unknown or was refused."""
+        asked = self.queries.where(f"query_id = {literal(query_id)}").join(self.properties, "query_id", "left")
+        result_id, properties = asked.select("result_id", "properties").first() or (None, None)
+        rows = self.results.where(f"result_id = {literal(result_id)}").drop("result_id")
+        return rows.selectExpr("*", f"string({literal(properties)}) AS properties")
 
     def digest(self) -> DataFrame:
-        """Per query and variable of its result: the number of values, their range and mean, and their time span."""
+        """Per query and variable of its result: the number of rows and values, their range and mean, and time span."""
         figures = {
-            "n_values": "count(1)",
+            "n_rows": "count(1)",
+            "n_values": "count(value) + count(text)",
             "value_min": "min(value)",
             "value_mean": "avg(value)",
             "value_max": "max(value)",
@@ -53,36 +79,47 @@ class Answers(NamedTuple):
             "last_time": "max(time_utc)",
         }
         digests = grouped(self.results, ["result_id", "variable"], figures)
-        per_query = self.queries.join(digests, "result_id", "left").fillna({"n_values": 0})
+        per_query = self.queries.join(digests, "result_id", "left").fillna({"n_rows": 0, "n_values": 0})
         return per_query.select(*self.queries.columns, "variable", *figures)
 
 
 def answer_all(requests: DataFrame, datasets: Mapping[str, Dataset], answer_one: AnswerOne) -> Answers:
     """Answer all documents in ``requests`` on ``datasets``, which are given by id; periods count from ``submitted``."""
-    queries, found = measured(
-        with_status(with_settings(requests), datasets),
-        together="collect_set(IF(status = 'ok', _datasource, NULL))",
-        n_alone="count_if(status = 'alone')",
-    )
+    settings = with_settings(requests)
+    queries, found = measured(with_status(settings, datasets), n_alone="count_if(status = 'alone')")
     firsts, statuses = queries.where("query_id = result_id"), queries.select("query_id", "status", "result_id")
+    results = [in_long_form(Dataset(statuses, {}), statuses.limit(0), [])]
+    refusals = [statuses.limit(0).selectExpr("query_id", "status AS refusal")]
 
-    def together(key: str) -> DataFrame:
-        asked = firsts.where(f"status = 'ok' AND _datasource = {literal(key)}").drop("status", "result_id")
-        return answer_together(asked, datasets[key])
-
-    no_rows = in_long_form(Dataset(statuses, {}), statuses.limit(0), [])
-    parts = side_by_side(requests.sparkSession, *(partial(together, key) for key in sorted(found["together"] or ())))
+    def together(shape: str) -> None:
+        asked = firsts.where(f"status = 'ok' AND _shape = {literal(shape)}").drop("status", "result_id", "_shape")
+        try:
+            common = query_of_shape(shape)
+            results.append(answer_together(asked, datasets[common.datasource], common))
+        except _REFUSALS as error:
+            refusals.append(asked.selectExpr("query_id", _refusal(error)))
+
+    shapes = firsts.where("status = 'ok'").select("_shape").distinct().toLocalIterator()
+    for some in batched(shapes, _PLANS_PER_JOB):
+        side_by_side(requests.sparkSession, *(partial(together, shape) for (shape,) in some))
     if found["n_alone"]:
-        uncommon = requests.join(firsts.where("status = 'alone'"), "query_id", "left_semi")
-        alone = union_all([no_rows.selectExpr("*", "string(NULL) AS refusal"), *_answer_alone(uncommon, answer_one)])
-        refusals = alone.where("refusal IS NOT NULL").selectExpr("query_id AS result_id", "refusal")
-        statuses = statuses.join(refusals, "result_id", "left").selectExpr(
-            "query_id",
-            "IF(status = 'alone', coalesce(refusal, 'ok'), status) AS status",
-            "IF(refusal IS NULL, result_id, NULL) AS result_id",
-        )
-        parts.append(alone.where("refusal IS NULL").drop("refusal"))
-    return Answers(statuses, union_all([no_rows, *parts]).withColumnRenamed("query_id", "result_id"))
+        rare = requests.join(firsts.where("status = 'alone'"), "query_id", "left_semi")
+        alone = union_all([results[0], refusals[0], *_answer_alone(rare, answer_one)])
+        results.append(alone.where("refusal IS NULL").drop("refusal"))
+        refusals.append(alone.where("refusal IS NOT NULL").select("query_id", "refusal"))
+
+    refused = union_all(refusals).withColumnRenamed("query_id", "result_id")
+    statuses = statuses.join(refused, "result_id", "left").selectExpr(
+        "query_id",
+        "coalesce(refusal, IF(status = 'alone', 'ok', status)) AS status",
+        "IF(refusal IS NULL, result_id, NULL) AS result_id",
+    )
+    properties = settings.where("properties != '{}'").select("query_id", "properties")
+    return Answers(statuses, union_all(results).withColumnRenamed("query_id", "result_id"), properties)
+
+
+def _refusal(error: Exception) -> str:
+    return f"{literal(f'refused: {error}')} AS refusal"
 
 
 def _answer_alone(requests: DataFrame, answer_one: AnswerOne) -> Iterator[DataFrame]:
@@ -90,8 +127,8 @@ def _answer_alone(requests: DataFrame, answer_one: AnswerOne) -> Iterator[DataFr
         label = f"{query_id}L AS query_id"
         try:
             result = answer_one(Query.parse(body), submitted)
-        except (SwellframeError, AnalysisException, OverflowError) as error:
-            return requests.sparkSession.sql(f"SELECT {label}, {literal(f'refused: {error}')} AS refusal")
+        except _REFUSALS as error:
+            return requests.sparkSession.sql(f"SELECT {label}, {_refusal(error)}")
         return in_long_form(result, result.frame.selectExpr("*", label), result.variables)
 
     for some in batched(requests.select("query_id", "submitted", "body").toLocalIterator(), _PLANS_PER_JOB):

@@ -6,8 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from swellframe.functions.geojson import box_rings, to_geojson
+from swellframe.functions.geojson import box_rings, parts_to_geojson
 from swellframe.functions.sql import all_of, literal, quote, quoted
+from swellframe.limits import BROADCAST_BYTES
+from swellframe.model.crs import Crs
 from swellframe.model.dataset import Dataset
 from swellframe.model.datasource import GRID
 from swellframe.operators import spatial
@@ -16,24 +18,33 @@ from swellframe.operators.axes import Axis, read_axes
 from swellframe.operators.clip import clip_to_box
 from swellframe.operators.columns import present_values, read_as, with_columns
 from swellframe.operators.interpolate import At, fraction_of_step, nearest_node, sample_grid
-from swellframe.operators.joins import union_all, weighed
-from swellframe.plans.sampling import on_x_axis
-from swellframe.session import checkpointed, side_by_side
+from swellframe.operators.joins import row_bytes, sized, spread, union_all, weighed
+from swellframe.operators.reproject import reproject
+from swellframe.plans.places import in_crs
+from swellframe.plans.sampling import placed_on_grid
+from swellframe.session import checkpointed, measured, side_by_side
 
 # Queries without a place meet the rows on the number of the day, counted in a cycle of this length.
 _CYCLE_DAYS = 128
 
+# Where the queries are too many to broadcast, the rows of one day or position are dealt into this many slices.
+_SLICES = 64
+
 # The settings that decide which steps a query takes. A condition on queries may use only these.
 _STEP_SETTINGS = ("_z_listed", "_t_listed", "_length", "_resample", "_spatial", "_temporal", "_limit")
 
-_BOX = ("_box[0]", "_box[1]", "least(IF(_box[0] > _box[2], _box[2] + 360, _box[2]), _box[0] + 360)", "_box[3]")
+_PLANE_BOX = ("_box[0]", "_box[1]", "_box[2]", "_box[3]")
+_EAST = "least(IF(_box[0] > _box[2], _box[2] + 360, _box[2]), _box[0] + 360)"
+_GEOGRAPHIC_BOX = ("_box[0]", "_box[1]", _EAST, "_box[3]")
 
 
 class Selection:
-    """Relates the rows of a dataset in WGS84 to ``queries``, whose settings are columns that begin with ``_``."""
+    """Relates the rows of a dataset to ``queries`` in ``crs``, whose settings are columns that begin with ``_``."""
 
-    def __init__(self, queries: DataFrame, dataset: Dataset):
-        self.dataset, self.is_grid = dataset, dataset.container == GRID
+    def __init__(self, queries: DataFrame, dataset: Dataset, crs: Crs):
+        self._stored, self.is_grid, self._geographic = dataset, dataset.container == GRID, crs.is_geographic
+        self.dataset = in_crs(dataset.with_frame(spread(dataset.frame)), crs)
+        self._box = _GEOGRAPHIC_BOX if crs.is_geographic else _PLANE_BOX
         self.axes = read_axes(dataset.frame, list(dataset.coordinates.values()) if self.is_grid else [])
         self._ranged = [key for key in "zt" if dataset.has(key)]
         self._selectable = dataset.columns_without("x", "y", "z", "t", "g")
@@ -53,7 +64,10 @@ class Selection:
     def rows(self, condition: str) -> DataFrame:
         """Every row once per query that meets a condition and selects it, null in the variables that it leaves out."""
         joined = (rows.join(by_key.where(condition).drop(*_STEP_SETTINGS), keys) for rows, keys, by_key in self._joins)
-        selected = self.of(union_all([*joined, *self._found]).drop("_day"), condition).where(self._along_coordinates())
+        time = quote(self.dataset.column("t")) if self.dataset.has("t") else "NULL"
+        timely = (pairs.where(f"({time} < _from OR {time} > _to) IS NOT TRUE") for pairs in joined)
+        selected = self.of(union_all([*timely, *self._found]).drop("_day", "_slice", "_from", "_to"), condition)
+        selected = selected.where(self._along_coordinates())
         wanted = {name: f"IF(_wants{n}, {quote(name)}, NULL)" for n, name in enumerate(self.dataset.variables)}
         return with_columns(selected, wanted)
 
@@ -82,13 +96,21 @@ class Selection:
             (value,), ends = present_values(self.dataset.frame, [self.dataset.column(key)]).values(), f"_{key}_values"
             in_range = f"{value} >= coalesce(get({ends}, 0), {value}) AND {value} <= coalesce(get({ends}, 1), {value})"
             # A limit also counts rows without a value, and only all cells together tell which rows there are.
-            needed = f"array_contains(_{key}_needed, {value}) OR _limit IS NOT NULL" if self.is_grid else "TRUE"
+            needs_all = f"_limit IS NOT NULL OR size(_{key}_needed) = 0"
+            needed = f"array_contains(_{key}_needed, {value}) OR {needs_all}" if self.is_grid else "TRUE"
             conditions.append(f"{ends} IS NULL OR IF(_{key}_listed, {needed}, {in_range})")
         return all_of(conditions)
 
     def _add_join(self, rows: DataFrame, keys: list[str], by_key: DataFrame) -> None:
-        settings = self._queries.select("query_id", *_STEP_SETTINGS)
-        self._joins.append((rows, keys, weighed(by_key.join(settings, "query_id"))))
+        """Queries bring their time range along, so that pairs outside it end in the join."""
+        ends = (f"IF(_t_listed, NULL, get(_t_values, {n})) AS {name}" for n, name in enumerate(("_from", "_to")))
+        by_key = by_key.join(self._queries.selectExpr("query_id", *ends, *_STEP_SETTINGS), "query_id")
+        by_key, found = measured(by_key, size=f"coalesce(sum({row_bytes(by_key)}), 0)")
+        if (size := found["size"] or 0) > BROADCAST_BYTES.of(rows):
+            own_slice = f"pmod(hash({', '.join(quoted(self.dataset.ordering))}), {_SLICES}) AS _slice"
+            rows, keys = rows.selectExpr("*", own_slice), [*keys, "_slice"]
+            by_key = by_key.selectExpr("*", f"explode(sequence(0, {_SLICES - 1})) AS _slice")
+        self._joins.append((rows if size else rows.limit(0), keys, sized(by_key, size)))
 
     def _find_everywhere(self, queries: DataFrame) -> None:
         day, days = f"hash({', '.join(quoted(self.dataset.ordering))})", f"sequence(1, {_CYCLE_DAYS})"
@@ -101,20 +123,21 @@ class Selection:
         self._add_join(self.dataset.frame.selectExpr("*", f"pmod({day}, {_CYCLE_DAYS}) AS _day"), ["_day"], by_day)
 
     def _place_searches(self, queries: DataFrame) -> list[Callable[[], None]]:
-        drawn = spatial.valid_geometries(queries.select("query_id", "_interp", "_geometry"), "_geometry")
-        boxes = queries.where(f"{_BOX[0]} <= {_BOX[2]} AND {_BOX[1]} <= {_BOX[3]}")
-        shapes = union_all(
-            [drawn, boxes.selectExpr("query_id", "'Polygon' AS geom_type", f"{box_rings(*_BOX)} AS rings")]
-        )
+        box, geographic = self._box, self._geographic
+        texts = queries.select("query_id", "_interp", "_geometry")
+        drawn = spatial.valid_geometries(texts, "_geometry", geographic=False)
+        boxes = queries.where(f"{box[0]} <= {box[2]} AND {box[1]} <= {box[3]}")
+        outlines = boxes.selectExpr("query_id", "'Polygon' AS geom_type", f"{box_rings(*box)} AS rings")
+        shapes = union_all([drawn, outlines])
         if not self.dataset.has("x", "y"):
             return [lambda: self._found.append(self._features_in(shapes))]
         x, y = self.dataset.column("x"), self.dataset.column("y")
 
         def mask() -> None:
             masks = shapes.where("geom_type = 'Polygon'") if self.is_grid else shapes
-            self._add_join(
-                self.dataset.frame, [x, y], spatial.positions_by_shape(self.dataset.frame, x, y, masks, "query_id")[1]
-            )
+            positions = in_crs(self._stored, self.dataset.crs).frame
+            _, by_position = spatial.positions_by_shape(positions, x, y, masks, "query_id", geographic=geographic)
+            self._add_join(self.dataset.frame, [x, y], by_position)
 
         def sample() -> None:
             self._found.append(self._sampled(spatial.point_positions(drawn, ["query_id", "_interp"], x, y), x, y))
@@ -122,24 +145,22 @@ class Selection:
         return [mask, sample] if self.is_grid else [mask]
 
     def _sampled(self, points: DataFrame, x: str, y: str) -> DataFrame:
-        """Points that ask for the nearest node are moved onto it, so that all can be interpolated alike."""
-        for name, wanted in ((x, on_x_axis(quote(x), quote(y), self.dataset, self.axes[x])), (y, quote(y))):
-            located = self.axes[name].locate(points.selectExpr("*", f"{wanted} AS _wanted"), "_wanted", "_wanted")
-            moved = f"IF(_interp = 'nearest', {nearest_node('_wanted', self.axes[name])}, _wanted)"
-            points = located.selectExpr(*quoted(points.columns), f"{moved} AS {quote('_at_' + name)}")
-        at, across = [At(name, quote("_at_" + name)) for name in (x, y)], self.dataset.columns_without("x", "y")
-        sampled = sample_grid(self.dataset.frame, checkpointed(points), at, self.dataset.variables, across, self.axes)
+        grid = self._stored
+        points = reproject(points, x, y, self.dataset.crs, grid.crs, into=("_east", "_north"))
+        points = checkpointed(placed_on_grid(points, grid, self.axes, "_east", "_north"))
+        at, across = [At(x, "_at_x"), At(y, "_at_y")], grid.columns_without("x", "y")
+        sampled = sample_grid(grid.frame, points, at, grid.variables, across, self.axes)
         return checkpointed(sampled.selectExpr("query_id", "point_no", *quoted(self.dataset.frame.columns)))
 
     def _features_in(self, shapes: DataFrame) -> DataFrame:
         frame, column = self.dataset.frame, self.dataset.column("g")
-        features = spatial.valid_geometries(frame, column).selectExpr("*", f"sha2({quote(column)}, 224) AS _digest")
-        features = checkpointed(features)
-        met = checkpointed(
-            features.join(spatial.intersecting_pairs(shapes, ["query_id"], features, ["_digest"]), "_digest")
-        )
-        clipped = clip_to_box(self.of(met, "_box IS NOT NULL"), _BOX)
-        parts = [with_columns(clipped, {column: to_geojson("geom_type", "rings")}), self.of(met, "_box IS NULL")]
+        features = spatial.valid_geometries(frame, column, geographic=self._geographic)
+        features = checkpointed(features.selectExpr("*", f"sha2({quote(column)}, 224) AS _digest"))
+        pairs = spatial.intersecting_pairs(shapes, ["query_id"], features, ["_digest"], self._geographic)
+        met = checkpointed(features.join(pairs, "_digest"))
+        clipped = clip_to_box(self.of(met, "_box IS NOT NULL"), self._box, self._geographic)
+        clipped = with_columns(clipped, {column: parts_to_geojson("geom_type", "rings", "part_sizes")})
+        parts = [clipped, self.of(met, "_box IS NULL")]
         return checkpointed(union_all(part.selectExpr("query_id", *quoted(frame.columns)) for part in parts))
 
 
@@ -152,5 +173,6 @@ def _brackets(queries: DataFrame, key: str, axis: Axis) -> DataFrame:
         IF({is_single}, NULL, _target_upper) AS _upper,
         IF({is_single}, 0D, {fraction_of_step("_target", axis)}) AS _fraction)"""
     steps = f"_{key}_steps"
-    per_query = grouped(axis.locate(listed, "_target", "_target"), ["query_id"], {steps: f"collect_list({step})"})
+    located = axis.locate(listed, "_target", "_target")
+    per_query = grouped(located, ["query_id"], {steps: f"sort_array(collect_list({step}))"})
     return per_query.selectExpr("*", f"array_compact(array_union({steps}._lower, {steps}._upper)) AS _{key}_needed")

@@ -2,35 +2,35 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
-from contextlib import suppress
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from swellframe.functions.geojson import parse_geometry
-from swellframe.functions.jsontext import as_double, as_list, as_object, as_string, is_absent
+from swellframe.functions.jsontext import as_double, as_list, as_object, as_string, is_absent, member
+from swellframe.functions.positions import valid_position
 from swellframe.functions.sql import all_of, any_of, computed_once, constant, first_broken, literal, one_of
-from swellframe.model.crs import WGS84
 from swellframe.model.dataset import Dataset
-from swellframe.model.query import INTERPOLATIONS, RESAMPLINGS
+from swellframe.model.datasource import GRID
+from swellframe.model.query import INTERPOLATIONS, RESAMPLINGS, Query
 from swellframe.model.times import Frequency
 from swellframe.operators.aggregate import grouped
 from swellframe.operators.joins import join_summary
+from swellframe.operators.named_functions import TAKE_PER_ROW, PerRow
 from swellframe.plans import documents
 from swellframe.plans.documents import field, setting
-from swellframe.session import checkpointed
+from swellframe.session import checkpointed, ship_with_tasks
 
-_MOST_RESOLUTIONS = 1000
-_LEVELS = as_list(field("levelfilter.levels"))
+ship_with_tasks(Frequency.__module__)
+ship_with_tasks(__name__)
 
-_UNCOMMON_SETTINGS = (
-    "parameters",
-    "functions",
-    "crs",
-    "geofilter.resolution",
-    "geofilter.alltouched",
-    "geofilter.geom.properties",
-)
+_LEVELS = as_list(field("levelfilter.levels"))
+_CALLS = as_list(field("functions"))
+_RARE_SETTINGS = ("parameters", "geofilter.resolution", "geofilter.alltouched")
+_PERIOD = "_in_months boolean, _length bigint, _origin bigint"
 
 
 def with_settings(requests: DataFrame) -> DataFrame:
@@ -38,8 +38,39 @@ def with_settings(requests: DataFrame) -> DataFrame:
     settings = _settings()
     as_json = f"to_json(struct({', '.join(settings)}), map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS'))"
     identity = f"sha2(IF(is_common, {as_json}, concat(body, submitted)), 224) AS identity"
-    parsed = documents.with_document(requests).selectExpr("*", computed_once(verdict=documents.verdict(), **settings))
-    return checkpointed(parsed.selectExpr("query_id", "verdict", *settings, f"{_is_common()} AS is_common", identity))
+    others = {"verdict": documents.verdict(), "properties": documents.feature_properties()}
+    parsed = documents.with_document(requests).selectExpr("*", computed_once(**others, **settings))
+    parsed = parsed.selectExpr("*", computed_once(drawn=parse_geometry("_geometry", geographic=False)))
+    on_globe = f"forall(flatten(drawn.rings), _p -> {valid_position('_p.x', '_p.y')}) IS NOT FALSE AS is_on_globe"
+    return checkpointed(
+        parsed.selectExpr("query_id", *others, *settings, on_globe, f"{_is_common()} AS is_common", identity)
+    )
+
+
+def query_of_shape(shape: str) -> Query:
+    """What the queries with a ``_shape`` have in common. Numbers that their functions take are left to columns."""
+    common = json.loads(shape)
+    for n, call in enumerate(common.get("functions", ())):
+        call["args"] |= {name: PerRow(f"_arguments[{n}][{literal(name)}]") for name in call["own"]}
+    return Query.parse(common)
+
+
+def _arguments(are_own: bool) -> str:
+    """The arguments of a function ``_call`` that each query may have for itself, or the others, as a map."""
+    given = f"coalesce({as_object(member('_call', 'args'))}, CAST(map() AS MAP<STRING, VARIANT>))"
+    is_own = f"{one_of(as_string(member('_call', 'id')), TAKE_PER_ROW)} AND {as_double('_value')} IS NOT NULL"
+    return f"map_filter({given}, (_name, _value) -> coalesce({is_own}, FALSE) = {are_own})"
+
+
+def _shape() -> str:
+    """JSON with the settings that queries must share to be answered by one plan."""
+    members = ", ".join(f"{member('_call', name)} AS `{name}`" for name in ("id", "vselect", "replace"))
+    arguments = f"{_arguments(False)} AS args, map_keys({_arguments(True)}) AS own"
+    calls = f"transform({_CALLS}, _call -> struct({members}, {arguments}))"
+    with_calls = {"functions": calls, "variables": field("variables")}
+    optional = ", ".join(f"IF(array_size({_CALLS}) > 0, {sql}, NULL) AS {name}" for name, sql in with_calls.items())
+    crs = f"IF({is_absent(field('crs'))}, NULL, {field('crs')})"
+    return f"to_json(struct({as_string(field('datasource'))} AS datasource, {crs} AS crs, {optional}))"
 
 
 def _settings() -> dict[str, str]:
@@ -49,22 +80,31 @@ def _settings() -> dict[str, str]:
     def flag(name: str) -> str:
         return f"NOT {is_absent(field('aggregate'))} AND coalesce(to_json({field(f'aggregate.{name}')}) = 'true', TRUE)"
 
-    geom = field("geofilter.geom")
-    bare_geometry = f"coalesce({field('geofilter.geom.geometry')}, {geom})"
+    def is_type(part: str, *types: str) -> str:
+        return one_of(setting(part, "type"), types)
+
+    # Functions may read any variable; which ones stay after them is part of the shape.
+    variables = f"IF(array_size({_CALLS}) > 0, NULL, try_cast({field('variables')} AS ARRAY<STRING>))"
+    own_numbers = f"transform_values({_arguments(True)}, (_name, _value) -> {as_double('_value')})"
     selectors = f"try_cast({field('coordfilter')} AS ARRAY<STRUCT<coord: STRING, values: ARRAY<STRING>>>)"
     return {
         "_datasource": as_string(field("datasource")),
-        "_variables": f"coalesce(try_cast({field('variables')} AS ARRAY<STRING>), array())",
+        "_shape": _shape(),
+        "_has_crs": f"NOT {is_absent(field('crs'))}",
+        "_arguments": f"transform({_CALLS}, _call -> {own_numbers})",
+        "_variables": f"coalesce({variables}, array())",
         "_selectors": f"coalesce({selectors}, array())",
         "_box": documents.box_numbers(),
-        "_geometry": f"IF({as_object(geom)} IS NULL, NULL, to_json({bare_geometry}))",
+        "_geometry": documents.geometry_text(),
         "_interp": text("geofilter.interp", "linear"),
-        "_t_listed": f"{setting('timefilter', 'type')} = 'series'",
+        "_t_listed": is_type("timefilter", "series", "trajectory"),
+        "_t_per_point": is_type("timefilter", "trajectory"),
         "_t_values": f"{documents.resolved_times()}.time_utc",
-        "_t_interp": "'linear'",
+        "_t_interp": f"IF({is_type('timefilter', 'trajectory')}, {text('geofilter.interp', 'linear')}, 'linear')",
         "_resolution": text("timefilter.resolution", "native"),
         "_resample": text("timefilter.resample", "linear"),
-        "_z_listed": f"{setting('levelfilter', 'type')} = 'series'",
+        "_z_listed": is_type("levelfilter", "series", "trajectory"),
+        "_z_per_point": is_type("levelfilter", "trajectory"),
         "_z_values": f"transform({_LEVELS}, _level -> {as_double('_level')})",
         "_z_interp": text("levelfilter.interp", "linear"),
         "_operations": f"coalesce(try_cast({field('aggregate.operations')} AS ARRAY<STRING>), array('mean'))",
@@ -80,17 +120,19 @@ def _is_common() -> str:
     def is_null_or(path: str, *written: str) -> str:
         return one_of(f"coalesce(to_json({field(path)}), 'null')", ["null", *written])
 
+    n_points = "IF(drawn.geom_type = 'Polygon', NULL, size(drawn.rings[0]))"
     return all_of(
         [
-            *(is_null_or(path, "{}", "[]", "0", "false") for path in _UNCOMMON_SETTINGS),
+            *(is_null_or(path, "{}", "[]", "0", "false") for path in _RARE_SETTINGS),
             *(is_null_or(f"aggregate.{name}", "true", "false") for name in ("spatial", "temporal")),
-            *(f"{setting(part, 'type')} != 'trajectory'" for part in ("timefilter", "levelfilter")),
-            f"{is_null_or('variables', '[]')} OR size(array_compact(_variables)) > 0",
+            *(f"NOT _{key}_per_point OR size(_{key}_values) = {n_points}" for key in "tz"),
+            f"{is_null_or('functions', '{}')} OR _arguments IS NOT NULL",
+            f"{is_null_or('variables', '[]')} OR size(array_compact(_variables)) > 0 OR array_size(_arguments) > 0",
             f"{is_null_or('coordfilter', '[]')} OR size(_selectors) > 0",
             "forall(_selectors, _s -> _s.values IS NOT NULL)",
             f"{is_null_or('limit')} OR _limit >= 0",
             f"_z_values IS NULL OR forall({_LEVELS}, _z -> {is_absent('_z')} OR {as_double('_z')} IS NOT NULL)",
-            f"_geometry IS NULL OR {parse_geometry('_geometry')}.geom_problem IS NULL",
+            "_geometry IS NULL OR drawn.geom_problem IS NULL",
             "NOT _t_listed OR _resolution = 'native'",
             one_of("_interp", INTERPOLATIONS),
             one_of("_z_interp", INTERPOLATIONS),
@@ -109,8 +151,14 @@ def with_status(queries: DataFrame, datasets: Mapping[str, Dataset]) -> DataFram
         return f"size(array_except({names}, {constant(known, 'array<string>')})) = 0"
 
     def suits_joins(dataset: Dataset) -> str:
-        is_placed = dataset.crs == WGS84 and (dataset.has("x", "y") or dataset.has("g"))
-        return f"{is_placed} AND {all_among('_selectors.coord', dataset.columns_without('x', 'y', 'z', 't', 'g'))}"
+        conditions = [all_among("_selectors.coord", dataset.columns_without("x", "y", "z", "t", "g"))]
+        if not dataset.has("x", "y"):
+            conditions.append(f"{dataset.has('g')} AND NOT (_has_crs AND _box IS NOT NULL)")
+        if dataset.crs.is_geographic:
+            conditions.append("_has_crs OR is_on_globe")
+        if dataset.container != GRID:
+            conditions.append("NOT (_t_per_point OR _z_per_point)")
+        return all_of(conditions)
 
     def has_numbers(dataset: Dataset) -> str:
         numbers = dataset.numeric_variables
@@ -125,7 +173,9 @@ def with_status(queries: DataFrame, datasets: Mapping[str, Dataset]) -> DataFram
             f"NOT (_spatial OR _temporal) OR size(_operations) > 0 AND {for_its_dataset(has_numbers)}",
         ),
     ]
-    periods = queries.selectExpr("*", f"inline(array(try_element_at({_frequencies(queries)}, _resolution)))")
+    resolutions = queries.select("_resolution").where("_resolution != 'native'").distinct()
+    resolutions = resolutions.select("_resolution", F.inline(F.array(F.arrow_udf(_periods, _PERIOD)("_resolution"))))
+    periods = queries.join(resolutions, "_resolution", "left")
     firsts = grouped(queries.where("verdict = 'ok'"), ["identity"], {"first_id": "min(query_id)"})
     return join_summary(periods, firsts, ["identity"]).selectExpr(
         "query_id",
@@ -135,12 +185,15 @@ def with_status(queries: DataFrame, datasets: Mapping[str, Dataset]) -> DataFram
     )
 
 
-def _frequencies(queries: DataFrame) -> str:
-    """A map from the resolutions in use to their periods. Those that it leaves out are left to `evaluate`."""
-    periods = {}
-    for (text,) in queries.select("_resolution").where("_resolution != 'native'").distinct().take(_MOST_RESOLUTIONS):
-        with suppress(ValueError):
+def _periods(resolutions: pa.Array) -> pa.Array:
+    """The period of each resolution. It is null for those that are left to `evaluate`: unreadable or very short."""
+
+    def period(text: str) -> tuple[bool, int, int] | None:
+        try:
             found = Frequency.parse(text)
-            if not found.is_under_an_hour:
-                periods[text] = {"_in_months": found.unit == "month", "_length": found.length, "_origin": found.origin}
-    return constant(periods, "map<string,struct<_in_months:boolean,_length:bigint,_origin:bigint>>")
+        except (ValueError, OverflowError):
+            return None
+        return None if found.is_under_an_hour else (found.unit == "month", found.length, found.origin)
+
+    fields = pa.struct({"_in_months": pa.bool_(), "_length": pa.int64(), "_origin": pa.int64()})
+    return pa.array(map(period, resolutions.to_pylist()), fields)

@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame
 from swellframe.functions.sql import any_of, literal, quote, quoted
 from swellframe.functions.times import period_start
 from swellframe.functions.values import blend
+from swellframe.model.crs import Crs
 from swellframe.model.dataset import Dataset
-from swellframe.model.query import OPERATIONS
+from swellframe.model.query import OPERATIONS, Query
 from swellframe.model.times import Frequency
 from swellframe.operators import series
 from swellframe.operators.aggregate import grouped, summarise
 from swellframe.operators.columns import is_numeric, named, present_values, with_columns
 from swellframe.operators.joins import union_all
 from swellframe.plans.batch_selection import Selection
+from swellframe.plans.evaluate import with_functions
 from swellframe.session import checkpointed
 
 _ORDINALS = {"x": "point_no", "t": "time_no", "z": "level_no"}
@@ -31,12 +33,13 @@ _IS_AGGREGATED = "(_spatial OR _temporal)"
 _SLICES = 256
 
 
-def in_long_form(dataset: Dataset, rows: DataFrame, variables: Sequence[str]) -> DataFrame:
+def in_long_form(dataset: Dataset, rows: DataFrame, variables: Sequence[str] | Mapping[str, str]) -> DataFrame:
     """Rows of ``dataset`` that have a ``query_id``, in the form that the results of all datasources share.
 
-    There is one row per ``variable`` that is not missing, with a numeric ``value`` or a ``text``; a geometry counts as
-    a variable. It lies at ``time_utc``, ``level``, ``x`` and ``y``, at the ``others`` of its coordinates as JSON, and
-    has a ``row_id`` and a ``point_no``. What a result does not have is null.
+    There is one row per ``variable``, with a numeric ``value`` or a ``text``, or neither if it is missing; a geometry
+    counts as a variable. It lies at ``time_utc``, ``level``, ``x`` and ``y``, at the ``others`` of its coordinates as
+    JSON, and has a ``row_id`` and a ``point_no``. What a result does not have is null. ``variables`` may give for each
+    the condition under which a row has it.
     """
 
     def column(name: str | None, data_type: str) -> str:
@@ -53,25 +56,27 @@ def in_long_form(dataset: Dataset, rows: DataFrame, variables: Sequence[str]) ->
         "others": f"nullif(to_json(struct({', '.join(others)})), '{{}}')" if others else "string(NULL)",
         "row_id": column(dataset.row_id, "STRING"),
     }
-    items = [
-        f"{literal(name)}, "
-        + (f"double({value}), string(NULL)" if is_numeric(rows, name) else f"double(NULL), string({value})")
-        for name, value in present_values(rows, [*variables, *filter(None, [own.get("g")])]).items()
-    ] or ["string(NULL), double(NULL), string(NULL)"]
-    stacked = rows.selectExpr(
-        "query_id", *named(place), f"stack({len(items)}, {', '.join(items)}) AS (variable, value, text)"
-    )
-    return stacked.where("value IS NOT NULL OR text IS NOT NULL")
+    asked, items = variables if isinstance(variables, Mapping) else {}, []
+    for name, value in present_values(rows, [*variables, *filter(None, [own.get("g")])]).items():
+        content = f"double({value}), string(NULL)" if is_numeric(rows, name) else f"double(NULL), string({value})"
+        items.append(f"{asked.get(name, 'TRUE')}, {literal(name)}, {content}")
+    items = items or ["FALSE, string(NULL), double(NULL), string(NULL)"]
+    stack = f"stack({len(items)}, {', '.join(items)}) AS (_is_asked, variable, value, text)"
+    placed = rows.selectExpr("*", *named({f"_{name}_here": sql for name, sql in place.items()}))
+    stacked = placed.selectExpr("query_id", *(f"_{name}_here AS {name}" for name in place), stack)
+    return stacked.where("_is_asked").drop("_is_asked")
 
 
-def answer_together(queries: DataFrame, dataset: Dataset) -> DataFrame:
-    """The results in long form of ``queries``, whose settings are columns, on a dataset in WGS84."""
-    return _Steps(Selection(queries, dataset)).results()
+def answer_together(queries: DataFrame, dataset: Dataset, common: Query) -> DataFrame:
+    """The results in long form of ``queries``, whose settings are columns but for those that ``common`` holds."""
+    crs = dataset.crs if common.crs is None else Crs.parse(common.crs)
+    return _Steps(Selection(queries, dataset, crs), common).results()
 
 
 class _Steps:
-    def __init__(self, selection: Selection):
+    def __init__(self, selection: Selection, common: Query):
         self.selection, self.dataset, self.is_grid = selection, selection.dataset, selection.is_grid
+        self.common = common
         self._stored: list[tuple[str, DataFrame]] = []
 
     def results(self) -> DataFrame:
@@ -84,11 +89,41 @@ class _Steps:
                 "_length IS NOT NULL AND _resample != 'mean'": self._resample_at_ticks,
             }
             self._advance(by_time)
-        whole = self._current(f"NOT {_IS_AGGREGATED} AND _limit IS NULL")
-        to_limit = [self._current(f"NOT {_IS_AGGREGATED} AND _limit IS NOT NULL")]
-        to_limit += [self._aggregate(self._current(_IS_AGGREGATED))] if self.dataset.numeric_variables else []
+        plain = f"NOT {_IS_AGGREGATED}"
+        whole, limited, aggregated = (
+            self._with_functions(self._current(condition))
+            for condition in (f"{plain} AND _limit IS NULL", f"{plain} AND _limit IS NOT NULL", _IS_AGGREGATED)
+        )
+        asked = {name: self._is_asked(name) for name in self._view(whole).variables}
+        numbers = self._view(aggregated).numeric_variables
+        to_limit = [limited, self._aggregate(aggregated)] if numbers else [limited]
         reduced = checkpointed(self._first_rows(union_all(to_limit)))
-        return union_all(in_long_form(self.dataset, rows, self._view(rows).variables) for rows in (whole, reduced))
+        asked_of_reduced = {name: f"{plain} AND {test}" for name, test in asked.items()} | {
+            f"{name}_{op}": f"{_IS_AGGREGATED} AND {asked[name]} AND array_contains(_operations, '{op}')"
+            for name in numbers
+            for op in OPERATIONS
+        }
+        # In this order a reader of the written results can skip the pages of other queries.
+        whole = self.selection.without_settings(whole).sortWithinPartitions("query_id")
+        return union_all(
+            in_long_form(self.dataset, self.selection.of(rows, "TRUE"), variables)
+            for rows, variables in ((whole, asked), (reduced, asked_of_reduced))
+        )
+
+    def _is_asked(self, name: str) -> str:
+        """The condition that a query's result has a variable. A mean over periods leaves only the numeric ones."""
+        if name not in self.dataset.variables:
+            return "TRUE"
+        lasts = "TRUE" if name in self.dataset.numeric_variables else "(_length IS NULL OR _resample != 'mean')"
+        return f"_wants{self.dataset.variables.index(name)} AND {lasts}"
+
+    def _with_functions(self, rows: DataFrame) -> DataFrame:
+        if not self.common.functions:
+            return rows
+        view = self._view(rows)
+        frame = rows.selectExpr(*quoted(view.frame.columns), "_arguments")
+        view = view.with_frame(frame, companions={**view.companions, "_arguments": "t"})
+        return self.selection.of(with_functions(view, self.common).frame.drop("_arguments"), "TRUE")
 
     def _advance(self, steps: Mapping[str, Callable[[DataFrame], DataFrame]]) -> None:
         """Apply each step to the rows of the queries that meet its condition; no query meets two."""
@@ -111,9 +146,10 @@ class _Steps:
         view, name = self._view(rows), self.dataset.column(key)
         others, along, variables = view.columns_without(key), quote(name), view.variables
         if self.is_grid:
-            paired = rows.selectExpr("*", f"inline(_{key}_steps)").where(
-                f"{along} IN (_lower, _upper) OR _limit IS NOT NULL"
-            )
+            own_steps = f"IF(_{key}_per_point, slice(_{key}_steps, point_no + 1, 1), _{key}_steps)"
+            paired = rows.selectExpr("*", f"inline({own_steps if 'point_no' in rows.columns else f'_{key}_steps'})")
+            paired = paired.where(f"{along} IN (_lower, _upper) OR _target IS NULL OR _limit IS NOT NULL")
+            paired = with_columns(paired, {"_number": f"IF(_{key}_per_point, NULL, _number)"})
             results = {variable: _read_from_axis(along, quote(variable)) for variable in variables}
         else:
             readings = series.current_readings(rows, others, name, variables, view.row_id)
@@ -143,19 +179,14 @@ class _Steps:
         return ticks.selectExpr(*quoted([*view.columns_without("t"), time]), *named(values))
 
     def _aggregate(self, rows: DataFrame) -> DataFrame:
-        view, variables = self._view(rows), self.dataset.numeric_variables
+        view = self._view(rows)
         stays = {"_spatial": view.columns_without(*view.space_keys), "_temporal": view.columns_without("t")}
         keys = {
             name: f"IF({any_of(flag for flag, kept in stays.items() if name not in kept)}, NULL, {quote(name)})"
             for name in view.columns_without()
         }
-        totals = summarise(with_columns(rows, keys), list(keys), variables, OPERATIONS, sample=not self.is_grid)
-        wanted = {
-            f"{name}_{op}": f"IF(array_contains(_operations, '{op}'), {quote(f'{name}_{op}')}, NULL)"
-            for name in variables
-            for op in OPERATIONS
-        }
-        return with_columns(self.selection.of(totals, _IS_AGGREGATED), wanted)
+        totals = summarise(with_columns(rows, keys), list(keys), view.numeric_variables, OPERATIONS, not self.is_grid)
+        return self.selection.of(totals, _IS_AGGREGATED)
 
     def _first_rows(self, rows: DataFrame) -> DataFrame:
         view = self._view(rows)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import warnings
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from swellframe.functions.jsontext import (
     as_double,
@@ -21,9 +23,13 @@ from swellframe.functions.sql import all_of, computed_once, constant, first_brok
 from swellframe.functions.times import parse_time_text, query_period
 from swellframe.model import query as model
 from swellframe.model.geometry import Box
+from swellframe.model.query import unknown_key_message
 from swellframe.operators.aggregate import grouped
 from swellframe.operators.joins import join_summary, spread
-from swellframe.session import checkpointed
+from swellframe.session import checkpointed, ship_with_tasks, work_folder
+
+ship_with_tasks(model.__name__)
+ship_with_tasks(__name__)
 
 # The settings that a part of a query has when its document leaves them out.
 DEFAULT_SETTINGS = {
@@ -34,6 +40,9 @@ DEFAULT_SETTINGS = {
 }
 _EMPTY_VALUES = ('""', "[]", "{}", "0", "false")
 
+# This many unknown keys get a warning each; any more are only listed in a table.
+_WARNINGS_OF_KEYS = 20
+
 
 def with_document(requests: DataFrame) -> DataFrame:
     """Parse ``body`` once, as the variant ``document``; it is null unless the body is well-formed JSON."""
@@ -71,6 +80,17 @@ def box_numbers() -> str:
     return let("IF(size(_box) = 4 AND size(array_compact(_box)) = 4, _box, NULL)", _box=numbers)
 
 
+def geometry_text() -> str:
+    """The GeoJSON of the document's geometry, whether it is bare or in a Feature; null if ``geom`` is no object."""
+    geom = field("geofilter.geom")
+    return f"IF({as_object(geom)} IS NULL, NULL, to_json(coalesce({field('geofilter.geom.geometry')}, {geom})))"
+
+
+def feature_properties() -> str:
+    """The properties of the document's Feature as JSON, or null."""
+    return f"nullif(to_json({field('geofilter.geom.properties')}), 'null')"
+
+
 def verdict() -> str:
     """``ok``, or the first part of the document that breaks the query model."""
 
@@ -108,16 +128,30 @@ def verdict() -> str:
 
 
 def validate_documents(requests: DataFrame) -> DataFrame:
-    """Each query's ``verdict`` and ``unknown_keys``. Every distinct unknown key raises one warning."""
+    """Each query's ``verdict`` and ``unknown_keys``.
+
+    The most frequent unknown keys raise a warning each. If there are more, all of them are written to a table with
+    their suggestions, and a last warning says where.
+    """
     unknown = f"sort_array(filter(map_keys({as_object('document')}), _key -> NOT {one_of('_key', model.KNOWN_KEYS)}))"
     report = checkpointed(
         with_document(requests).selectExpr("query_id", f"{verdict()} AS verdict", f"{unknown} AS unknown_keys")
     )
-    for key, n_queries in report.selectExpr("explode(unknown_keys) AS key").groupBy("key").count().toLocalIterator():
-        warnings.warn(f"{model.unknown_key_message(key)} ({n_queries} queries)", stacklevel=2)
+    keys = grouped(report.selectExpr("explode(unknown_keys) AS key"), ["key"], {"n_queries": "count(1)"})
+    frequent = keys.orderBy(F.desc("n_queries"), "key").take(_WARNINGS_OF_KEYS + 1)
+    for key, n_queries in frequent[:_WARNINGS_OF_KEYS]:
+        warnings.warn(f"{unknown_key_message(key)} ({n_queries} queries)", stacklevel=2)
+    if len(frequent) > _WARNINGS_OF_KEYS:
+        folder = work_folder(requests.sparkSession, "unknown-keys")
+        keys.withColumn("message", F.arrow_udf(_key_messages, "string")("key")).write.parquet(folder)
+        warnings.warn(f"There are more unknown query keys; all are listed in {folder}", stacklevel=2)
     return report
 
 
+def _key_messages(keys: pa.Array) -> pa.Array:
+    return pa.array(map(unknown_key_message, keys.to_pylist()), pa.string())
+
+
 def document_times(requests: DataFrame) -> DataFrame:
     """One row per element of each query's times: its ``ordinal``, its ``kind`` and the instant ``time_utc``."""
     times = with_document(requests).selectExpr("query_id", f"posexplode({resolved_times()}) AS (ordinal, _time)")

@@ -35,7 +35,7 @@ def evaluate(
     ``layer`` holds the geometries if the geofilter names another datasource. ``axes`` gives the axes of a grid whose
     frame is only a part of it. A filter along a coordinate that the dataset lacks is passed over with a warning.
     """
-    whole, stored_variables = dataset.frame, dataset.variables
+    whole = dataset.frame
     axes = axes or axis_reader(lambda: whole)
     if not query.functions:
         dataset = _keep_variables(dataset, query.variables)
@@ -57,15 +57,20 @@ def evaluate(
     if query.timefilter and query.timefilter.frequency and dataset.has("t"):
         dataset = _resample(dataset, query.timefilter)
     if query.functions:
-        dataset = apply_functions(dataset, query.functions)
-        derived = [name for name in dataset.variables if name not in stored_variables]
-        asked = [name for name in query.variables or () if name in dataset.variables or name not in stored_variables]
-        dataset = _keep_variables(dataset, query.variables and [*asked, *derived])
+        dataset = with_functions(dataset, query)
     if query.aggregate:
         dataset = _aggregate(dataset, query.aggregate)
     return first_rows(in_crs(dataset, crs), query.limit)
 
 
+def with_functions(dataset: Dataset, query: Query) -> Dataset:
+    """Apply a query's functions, and keep of the variables those that it names and those that they derive."""
+    result = apply_functions(dataset, query.functions)
+    derived = [name for name in result.variables if name not in dataset.variables]
+    asked = [name for name in query.variables or () if name in result.variables or name not in dataset.variables]
+    return _keep_variables(result, query.variables and [*asked, *derived])
+
+
 def first_rows(dataset: Dataset, limit: int | None) -> Dataset:
     """The first ``limit`` rows by the dataset's ordering and then by all other columns; all rows if it is None."""
     if limit is None:

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+import json
 import warnings
 from collections.abc import Sequence
 from itertools import product
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from swellframe.errors import CrsError, QueryError
-from swellframe.functions.geojson import to_geojson
+from swellframe.functions.geojson import map_positions, parts_to_geojson
 from swellframe.functions.positions import extent_meets, in_box
-from swellframe.functions.sql import literal, quote, quoted
+from swellframe.functions.projections import convert_rings
+from swellframe.functions.sql import computed_once, literal, quote, quoted
+from swellframe.functions.values import clamped
 from swellframe.model.crs import Crs
 from swellframe.model.dataset import Dataset
-from swellframe.model.datasource import GRID
+from swellframe.model.datasource import FEATURES, GRID
 from swellframe.model.geometry import Box, Geometry
-from swellframe.model.query import GeoFilter
+from swellframe.model.query import FeatureCollection, GeoFilter
 from swellframe.operators import spatial
 from swellframe.operators.axes import AxisReader
 from swellframe.operators.clip import clip_to_box
@@ -40,6 +44,28 @@ def in_crs(dataset: Dataset, crs: Crs) -> Dataset:
     return dataset.with_frame(frame, crs=crs, has_bounds=False)
 
 
+def layer_of(spark: SparkSession, collection: FeatureCollection) -> Dataset:
+    """A collection as features. ``feature_id`` is their ``id`` if all have a whole number, else their place from 0."""
+    features = collection.features
+    ids = [feature["id"] for feature in features]
+    texts = {name: [json.dumps(own[name], default=str) for own in features] for name in ("geometry", "properties")}
+    table = pa.table(
+        {
+            "feature_id": pa.array(ids if all(type(own) is int for own in ids) else range(len(ids)), pa.int64()),
+            "geom": pa.array(texts["geometry"], pa.string()),
+            "properties": pa.array(texts["properties"], pa.string()),
+        }
+    )
+    return Dataset(spark.createDataFrame(table), {"g": "geom"}, FEATURES, row_id="feature_id")
+
+
+def rows_near_polygons(table: Dataset, layer: Dataset, distance: float) -> DataFrame:
+    """The rows within ``distance`` of any polygon of a layer, with the ``distance`` and the row id of the nearest."""
+    polygons = _geometries(in_crs(layer, table.crs)).where("geom_type = 'Polygon'")
+    x, y = table.column("x"), table.column("y")
+    return spatial.rows_near_shapes(table.frame, x, y, polygons, layer.row_id, distance, table.crs.is_geographic)
+
+
 def names_points(geofilter: GeoFilter, layer: Dataset | None) -> bool:
     """Whether a geofilter consists of points only, at which a grid is interpolated rather than masked."""
     if layer is None:
@@ -63,7 +89,7 @@ def select_places(
     if any(values.per_point for values in listed):
         raise QueryError("A trajectory needs a datasource with x and y coordinates")
     if dataset.has("g"):
-        return _select_features(in_crs(dataset, crs), geofilter, layer and in_crs(layer, crs))
+        return _select_features(dataset, geofilter, crs, layer and in_crs(layer, crs))
     warnings.warn("The datasource has no positions, so the geofilter selects everything", stacklevel=3)
     return dataset
 
@@ -72,15 +98,19 @@ def _select_cells(
     grid: Dataset, geofilter: GeoFilter, crs: Crs, layer: Dataset | None, read_axes: AxisReader
 ) -> Dataset:
     x, y, place = grid.column("x"), grid.column("y"), layer or geofilter.geom
+    finer = [y, x]
+    if geofilter.resolution and crs == grid.crs:
+        finer = [name for name, axis in read_axes(finer).items() if 0 < axis.step < geofilter.resolution]
     if geofilter.alltouched and not isinstance(place, Box):
         # Cells are rectangles only in the grid's own reference system, so the filter is brought there.
         place = layer or reproject_geometry(grid.frame.sparkSession, place, crs, grid.crs)
         grid = in_crs(_inside(grid, place, half_cell=tuple(axis.step / 2 for axis in read_axes([x, y]).values())), crs)
     else:
         grid = _inside(in_crs(_near(grid, geofilter, crs), crs), place)
-    if not geofilter.resolution:
+    if not (geofilter.resolution and finer):
         return grid
-    blocks = coarsen(grid.frame, x, y, grid.columns_without("x", "y"), grid.numeric_variables, geofilter.resolution)
+    others = [name for name in grid.columns_without() if name not in finer]
+    blocks = coarsen(grid.frame, finer, others, grid.numeric_variables, geofilter.resolution)
     return grid.with_frame(blocks.drop("n_cells"))
 
 
@@ -148,23 +178,46 @@ def _rows_by_point(table: Dataset, track: Geometry, distance: float, listed: Seq
     return table.with_frame(frame, companions={**table.companions, "point_no": "g"})
 
 
-def _select_features(dataset: Dataset, geofilter: GeoFilter, layer: Dataset | None) -> Dataset:
-    column, geographic, given = dataset.column("g"), dataset.crs.is_geographic, geofilter.geom
-    if dataset.has_bounds and layer is None:
-        dataset = dataset.where(
-            extent_meets(Box._fields, given if isinstance(given, Box) else given.bounds, geographic)
-        )
-    features = _geometries(dataset)
-    if layer:
-        features = features.selectExpr("*", f"sha2({quote(column)}, 224) AS _digest")
+def _select_features(dataset: Dataset, geofilter: GeoFilter, crs: Crs, layer: Dataset | None) -> Dataset:
+    column, geographic, given = dataset.column("g"), crs.is_geographic, geofilter.geom
+    converted = in_crs(dataset, crs)
+    if isinstance(given, Box):
+        features = _clipped(dataset, given, crs)
+    elif layer:
+        features = _geometries(converted).selectExpr("*", f"sha2({quote(column)}, 224) AS _digest")
         met = spatial.intersecting_pairs(features, ["_digest"], _geometries(layer), [], geographic)
         features = features.join(met, "_digest", "left_semi")
-    elif isinstance(given, Box):
-        features = clip_to_box(features, given, geographic)
     else:
-        features = spatial.features_meeting(features, given, geographic)
+        features = spatial.features_meeting(_geometries_near(converted, given.bounds), given, geographic)
     if geofilter.resolution:
         features = simplify(features, f"IF(geom_type = 'Polygon', {literal(geofilter.resolution)}, -1D)")
     if geofilter.resolution or isinstance(given, Box):
-        features = with_columns(features, {column: to_geojson("geom_type", "rings")})
-    return dataset.with_frame(features.selectExpr(*quoted(dataset.frame.columns)))
+        part_sizes = "part_sizes" if isinstance(given, Box) else "array(size(rings))"
+        features = with_columns(features, {column: parts_to_geojson("geom_type", "rings", part_sizes)})
+    return converted.with_frame(features.selectExpr(*quoted(dataset.frame.columns)))
+
+
+def _geometries_near(dataset: Dataset, box: Box) -> DataFrame:
+    """The parsed features, but for those whose stored bounds show them to lie outside a box."""
+    is_near = extent_meets(Box._fields, box, dataset.crs.is_geographic) if dataset.has_bounds else "TRUE"
+    return _geometries(dataset.where(is_near))
+
+
+def _clipped(dataset: Dataset, box: Box, crs: Crs) -> DataFrame:
+    """The parsed features in ``crs``, clipped to a box in it.
+
+    Where that is a box in degrees as well, they are cut in degrees, so that a shape across the edge of the map is
+    parted there rather than stretched over the whole of it.
+    """
+    if not (dataset.crs.is_geographic and crs.is_cylindrical and crs.towgs84 == dataset.crs.towgs84):
+        return clip_to_box(_geometries_near(in_crs(dataset, crs), box), box, crs.is_geographic)
+    centre = crs.x_0 / crs.to_meter
+    marks = Geometry("MultiPoint", (((centre, box.ymin), (centre + 1e6 / crs.to_meter, box.ymax)),))
+    (_, south), (east, north) = reproject_geometry(dataset.frame.sparkSession, marks, crs, dataset.crs).positions
+    turned = np.clip((np.array([box.xmin, box.xmax]) - centre) * crs.to_meter / 1e6 * (east - crs.lon_0), -180, 180)
+    degrees = Box(crs.lon_0 + turned[0], south, crs.lon_0 + turned[1], north)
+    cut = clip_to_box(_geometries_near(dataset.where(literal(box.xmin <= box.xmax)), degrees), degrees)
+    # Rounding must not leave a position just outside the box.
+    x, y = (clamped(f"_p.{axis}", literal(box[n]), literal(box[n + 2])) for n, axis in enumerate("xy"))
+    rings = map_positions(convert_rings("rings", dataset.crs, crs), f"named_struct('x', {x}, 'y', {y})")
+    return cut.selectExpr("*", computed_once(_converted=rings)).drop("rings").withColumnRenamed("_converted", "rings")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -17,7 +17,7 @@ from swellframe.model.dataset import Dataset
 from swellframe.model.geometry import Geometry
 from swellframe.model.query import GeoFilter
 from swellframe.operators.axes import Axis, AxisReader
-from swellframe.operators.interpolate import At, sample_grid
+from swellframe.operators.interpolate import At, nearest_node, sample_grid
 from swellframe.operators.reproject import reproject
 from swellframe.operators.spatial import POINT_TYPES, point_positions, valid_geometries
 
@@ -56,6 +56,19 @@ def on_x_axis(x: str, y: str, grid: Dataset, axis: Axis) -> str:
     return grid_longitude(x, y, signed=any(value < 0 for value in axis.around([0.0]))) if grid.crs.is_geographic else x
 
 
+def placed_on_grid(points: DataFrame, grid: Dataset, axes: Mapping[str, Axis], east: str, north: str) -> DataFrame:
+    """Add ``_at_x`` and ``_at_y``, where to read the grid for a position that is given in its reference system.
+
+    A point whose ``_interp`` is ``nearest`` is moved onto that node, so that all points can be interpolated alike.
+    """
+    for key, wanted in (("x", on_x_axis(east, north, grid, axes[grid.column("x")])), ("y", north)):
+        axis = axes[grid.column(key)]
+        located = axis.locate(points.selectExpr("*", f"{wanted} AS _wanted"), "_wanted", "_wanted")
+        moved = f"IF(_interp = 'nearest', {nearest_node('_wanted', axis)}, _wanted)"
+        points = located.selectExpr(*quoted(points.columns), f"{moved} AS _at_{key}")
+    return points
+
+
 def sample_at_points(
     grid: Dataset,
     geofilter: GeoFilter,
