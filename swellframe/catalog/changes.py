@@ -29,10 +29,14 @@ REQUEST_CRS_CODES = (4326, 3857, 2193)
 
 UPDATABLE = ("name", "description", "tags", "tend")
 _REGISTERED = ("description", "tags", "tstart", "tend", "pforecast", "geom")
-_NO_FOOTPRINT = literal('{"type":"Point","coordinates":[0,0]}')
 
+# What a new entry gets where its request says nothing.
+NO_FOOTPRINT = literal('{"type":"Point","coordinates":[0,0]}')
+NAME_FROM_ID = "translate(concat(upper(left(datasource_id, 1)), substr(datasource_id, 2)), '_-', '  ')"
 
-def _last_given(value: str) -> str:
+
+def last_given(value: str) -> str:
+    """The aggregate for the value in the last request that gives one."""
     return f"max_by({value}, IF({value} IS NULL, NULL, request_id))"
 
 
@@ -63,9 +67,11 @@ def inferred_extents(requests: DataFrame, codes: Sequence[int] = REQUEST_CRS_COD
     return located.selectExpr("request_id", "datasource_id", *named(bounds("_footprint")), *times).distinct()
 
 
-def check_registrations(requests: DataFrame, codes: Sequence[int] = REQUEST_CRS_CODES) -> DataFrame:
-    """The ``register`` requests with ``geom`` and its bounds in WGS84, and the ``reason`` for which each is refused."""
-    parsed = with_geometry(requests.where("verb = 'register'").drop("payload"), "geom", geographic=False)
+def check_registrations(
+    requests: DataFrame, codes: Sequence[int] = REQUEST_CRS_CODES, verbs: Sequence[str] = ("register",)
+) -> DataFrame:
+    """The requests with these ``verbs``, ``geom`` and its bounds in WGS84, and the ``reason`` for each refusal."""
+    parsed = with_geometry(requests.where(one_of("verb", verbs)).drop("payload"), "geom", geographic=False)
     reason = first_broken(
         [
             ("bad_id", VALID_ID),
@@ -87,9 +93,9 @@ def merge_registrations(catalog: DataFrame, accepted: DataFrame) -> DataFrame:
     Besides the catalog's columns there are ``is_new`` (null for an entry without requests), the ``crs_stamp`` and the
     bounds of the footprint that was registered, and ``lacks_footprint`` for a new entry that came without one.
     """
-    last = {name: _last_given(name) for name in (*_REGISTERED, *Box._fields)} | {
-        "name": _last_given("nullif(name, '')"),
-        "crs": _last_given(f"nullif(crs, {WGS84.epsg})"),
+    last = {name: last_given(name) for name in (*_REGISTERED, *Box._fields)} | {
+        "name": last_given("nullif(name, '')"),
+        "crs": last_given(f"nullif(crs, {WGS84.epsg})"),
         "driver": "min_by(driver, request_id)",
         "created": "min(submitted)",
         "modified": "max(submitted)",
@@ -100,10 +106,9 @@ def merge_registrations(catalog: DataFrame, accepted: DataFrame) -> DataFrame:
     def else_if_new(value: str, default: str) -> str:
         return f"IF(_known, {value}, {default})"
 
-    from_id = "translate(concat(upper(left(datasource_id, 1)), substr(datasource_id, 2)), '_-', '  ')"
     columns = {name: f"coalesce(new_{name}, {name})" if name in last else name for name in CATALOG_COLUMNS} | {
-        "name": f"coalesce(new_name, {else_if_new('name', from_id)})",
-        "geom": f"coalesce(new_geom, {else_if_new('geom', _NO_FOOTPRINT)})",
+        "name": f"coalesce(new_name, {else_if_new('name', NAME_FROM_ID)})",
+        "geom": f"coalesce(new_geom, {else_if_new('geom', NO_FOOTPRINT)})",
         "dataschema": f"IF(new_crs IS NULL, dataschema, {_stamped('dataschema', 'new_crs')})",
         "driver": else_if_new("driver", f"coalesce(new_driver, '{NO_DRIVER}')"),
         "created": else_if_new("created", "new_created"),
@@ -135,7 +140,7 @@ def check_updates(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def merge_updates(catalog: DataFrame, accepted: DataFrame) -> DataFrame:
     """The catalog after the accepted updates. A property that is given replaces the old value, even if it is empty."""
-    last = {name: _last_given(name) for name in UPDATABLE} | {"modified": "max(submitted)"}
+    last = {name: last_given(name) for name in UPDATABLE} | {"modified": "max(submitted)"}
     changes = grouped(accepted, ["datasource_id"], {f"new_{name}": sql for name, sql in last.items()})
     columns = {name: f"coalesce(new_{name}, {name})" if name in UPDATABLE else name for name in CATALOG_COLUMNS}
     columns["modified"] = "greatest(modified, new_modified)"

@@ -5,19 +5,28 @@ from __future__ import annotations
 import datetime as dt
 import warnings
 import zlib
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swellframe.catalog import changes
+from swellframe.catalog import changes, log
 from swellframe.catalog.entries import CATALOG_COLUMNS
 from swellframe.functions.sql import literal
+from swellframe.functions.times import catalog_period
 from swellframe.operators.aggregate import grouped
 from swellframe.operators.append import ACCEPTED
 from swellframe.operators.joins import union_all
 from swellframe.operators.series_log import final_readings, replay_log
 from swellframe.session import checkpointed, measured, side_by_side
 from swellframe.sources.files import Files
-from swellframe.sources.versioned import VersionedTable
+from swellframe.sources.versioned import VersionedTable, free_storage
+
+
+class Removed(NamedTuple):
+    """A ``report`` with a row per datasource, and the ``leftovers``: unused folders that other runs wrote."""
+
+    report: DataFrame
+    leftovers: list[str]
 
 
 class Registry:
@@ -81,10 +90,25 @@ class Registry:
         applied = grouped(accepted, ["datasource_id"], {"n_applied": "count(1)"})
         return self.entries.read().join(applied, "datasource_id", "left").fillna({"n_applied": 0})
 
-    def delete(self, ids: DataFrame) -> DataFrame:
+    def apply_log(self, requests: DataFrame) -> None:
+        """Carry out the writes, registrations, updates and deletes of a log on the catalog, in the order of their ids.
+
+        The catalog remembers how far it has come, so a log can be given again after a stop or when it has grown.
+        """
+        catalog, done = self.entries.read(), self.entries.version.notes.get("log_position")
+        fresh = requests if done is None else requests.where(f"request_id > {done}")
+        checked, found = measured(log.check_log(fresh, catalog), position="max(request_id)")
+        if found["position"] is not None:
+            merged = log.apply_log(catalog, checked.where("reason IS NULL"))
+            staged, _ = side_by_side(
+                self.spark, lambda: self.entries.stage(merged), lambda: self._record_refusals(checked)
+            )
+            self.entries.commit(staged, self.entries.version.partitions, log_position=found["position"])
+
+    def delete(self, ids: DataFrame) -> Removed:
         """Remove the entries and readings of the ``datasource_id`` values in ``ids``.
 
-        Returns each distinct id with its ``status``, ``deleted`` or ``not_found``, and the readings ``n_removed``.
+        Reports each distinct id with its ``status``, ``deleted`` or ``not_found``, and the readings ``n_removed``.
         """
         known = self.entries.read().selectExpr("datasource_id", "TRUE AS _known")
         named, found = measured(
@@ -99,13 +123,43 @@ class Registry:
         summary = {"status": "IF(max(_known), 'deleted', 'not_found')", "n_removed": "sum(_n)"}
         report = checkpointed(grouped(union_all(counted), ["datasource_id"], summary))
         self._remove(doomed, buckets)
-        return report
+        return Removed(report, free_storage(self.readings, self.entries))
 
-    def expire(self, now: dt.datetime) -> None:
-        """Remove the entries whose expiry time is ``now`` or earlier, with their readings."""
+    def expire(self, now: dt.datetime) -> list[str]:
+        """Remove the entries that expire by ``now``, with their readings, and return the `Removed.leftovers`."""
         due = self.entries.read().where(f"expires <= {literal(now)}").select("datasource_id")
         doomed, found = measured(due, buckets=f"collect_set(string({self._bucket}))")
         self._remove(doomed, set(found["buckets"] or ()))
+        return free_storage(self.readings, self.entries)
+
+    def sweep(self, now: dt.datetime) -> Removed:
+        """Remove the expired entries with their readings, and trim every rolling archive by its own periods.
+
+        Reports each entry's ``status``, ``expired``, ``rolling`` or ``kept``, and the readings ``n_removed``. An entry
+        rolls if its archive period or forecast horizon is above zero; it then also loses readings without a time.
+        """
+        before, after = (f"nullif({catalog_period(name)}, INTERVAL '0' SECOND)" for name in ("parchive", "pforecast"))
+        status = f"""CASE WHEN expires <= {literal(now)} THEN 'expired'
+            WHEN _before IS NOT NULL OR _after IS NOT NULL THEN 'rolling' ELSE 'kept' END AS status"""
+        rules = self.entries.read().selectExpr("datasource_id", f"{before} AS _before", f"{after} AS _after", status)
+        rules, age = checkpointed(rules), f"({literal(now)} - time_utc)"
+        is_out = f"time_utc IS NULL OR {age} > _before OR -{age} > _after"
+        goes = f"coalesce(status = 'expired' OR status = 'rolling' AND ({is_out}), FALSE)"
+
+        def judged(readings: DataFrame) -> DataFrame:
+            return readings.join(rules.where("status != 'kept'"), "datasource_id", "left")
+
+        report = rules.selectExpr("datasource_id", "status", "0L AS n_removed")
+        if self.readings.version.number:
+            losses = grouped(judged(self.readings.read()).where(goes), ["datasource_id"], {"n_removed": "count(1)"})
+            losses, found = measured(losses, buckets=f"collect_set(string({self._bucket}))")
+            report = report.drop("n_removed").join(losses, "datasource_id", "left").fillna({"n_removed": 0})
+            if buckets := set(found["buckets"] or ()):
+                stored = self.readings.read(buckets.__contains__)
+                kept = judged(stored).where(f"NOT {goes}").select(*stored.columns)
+                self.readings.commit(self.readings.stage(kept, self._bucket), buckets)
+        self.entries.replace(self.entries.read().where(f"(expires <= {literal(now)}) IS NOT TRUE"))
+        return Removed(report, free_storage(self.readings, self.entries))
 
     def _remove(self, doomed: DataFrame, buckets: set[str]) -> None:
         """Readings go before entries, so that after a stop in between, running again still finds the entries."""
@@ -124,8 +178,6 @@ class Registry:
             self.spark, lambda: self.entries.stage(without_doomed(self.entries.read())), remove_readings
         )
         self.entries.commit(staged, self.entries.version.partitions)
-        self.readings.vacuum()
-        self.entries.vacuum()
 
     def _replace_readings(self, readings: DataFrame) -> None:
         self.readings.replace(readings, self._bucket, buckets=self.buckets)

@@ -1,4 +1,4 @@
-"""Errors that the library raises."""
+"""Errors that the library raises, and its one kind of warning that carries data."""
 
 
 class SwellframeError(Exception):
@@ -42,3 +42,11 @@ class AppendRefusedError(WriteError):
     def __init__(self, verdict: str, reason: str):
         super().__init__(f"Append refused ({verdict}): {reason}")
         self.verdict = verdict
+
+
+class LeftoverFilesWarning(UserWarning):
+    """Removed rows still take up storage in ``folders``, as the library deletes only files that the same run wrote."""
+
+    def __init__(self, folders: list[str]):
+        super().__init__(f"{len(folders)} unused folders of other runs remain to be deleted, such as {folders[0]}")
+        self.folders = folders

@@ -1,16 +1,17 @@
 """What the jobs in `catalog` return, in DuckDB's SQL."""
 
 from swellframe.jobs.selections import STUDY_AREA
-from swellframe.jobs.shared_sql import VALID_ID, covered, geometries, json_of, meeting, polygon_row, positions_of
-
-_PERIOD = r"^P(\d+Y)?(\d+M)?(\d+D)?T?(\d+H)?(\d+M)?(\d+(\.\d+)?S)?$"
-
-
-def _period(text: str) -> str:
-    days, hours, minutes = (f"('0' || regexp_extract({text}, '{_PERIOD}', {n})[:-2])::BIGINT" for n in (3, 4, 5))
-    return (
-        f"CASE WHEN regexp_matches({text}, '{_PERIOD}') THEN to_minutes({days} * 1440 + {hours} * 60 + {minutes}) END"
-    )
+from swellframe.jobs.shared_sql import (
+    CATALOG_PERIOD,
+    VALID_ID,
+    catalog_period_of,
+    covered,
+    geometries,
+    json_of,
+    meeting,
+    polygon_row,
+    positions_of,
+)
 
 
 def _mentions(word: str) -> str:
@@ -24,8 +25,8 @@ def _names_in(section: str) -> str:
 
 _NOW = "TIMESTAMP '2024-03-01'"
 _ENTRIES = f"""
-    SELECT *, datasource_id AS id, coalesce(tstart, {_NOW} - {_period("parchive")}) AS range_start,
-        coalesce(tend, {_NOW} + {_period("pforecast")}, {_NOW}) AS range_end
+    SELECT *, datasource_id AS id, coalesce(tstart, {_NOW} - {catalog_period_of("parchive")}) AS range_start,
+        coalesce(tend, {_NOW} + {catalog_period_of("pforecast")}, {_NOW}) AS range_end
     FROM datasources"""
 _FOOTPRINTS = geometries("footprints", _ENTRIES)
 
@@ -66,8 +67,8 @@ WITH {_FOOTPRINTS},
             CASE WHEN name IS NULL OR length(name) > 128 THEN 'name' END,
             CASE WHEN length(description) > 1500 THEN 'description' END,
             CASE WHEN geom IS NOT NULL AND id IS NULL THEN 'geom' END,
-            CASE WHEN NOT regexp_matches(parchive, '{_PERIOD}') THEN 'parchive' END,
-            CASE WHEN NOT regexp_matches(pforecast, '{_PERIOD}') THEN 'pforecast' END,
+            CASE WHEN NOT regexp_matches(parchive, '{CATALOG_PERIOD}') THEN 'parchive' END,
+            CASE WHEN NOT regexp_matches(pforecast, '{CATALOG_PERIOD}') THEN 'pforecast' END,
             CASE WHEN coordinates IS NOT NULL AND (json_type(mapping) IS DISTINCT FROM 'OBJECT'
                 OR NOT list_has_all(string_split('bcdefgijkmqstxyz', ''), json_keys(mapping))
                 OR NOT list_has_all(['VARCHAR'], json_type(mapping, '$.*'))) THEN 'coordinates' END,

@@ -8,6 +8,7 @@ HAS_POSITION = "longitude BETWEEN -180 AND 360 AND latitude BETWEEN -90 AND 90"
 EAST = "(CASE WHEN longitude < 0 THEN longitude + 360 WHEN longitude = 360 THEN 0 ELSE longitude END)"
 VALID_ID = "regexp_full_match(datasource_id, '[a-z0-9_-]{3,80}')"
 PEAK_PERIOD = "nullif(tp_packed, -32768) * 0.01::DOUBLE + 10"
+CATALOG_PERIOD = r"^P(\d+Y)?(\d+M)?(\d+D)?T?(\d+H)?(\d+M)?(\d+(\.\d+)?S)?$"
 TURNS = "(VALUES (-360), (0), (360)) AS turns(turn)"
 
 CORRECTED_READINGS = """(
@@ -39,6 +40,13 @@ def time_of(text: str) -> str:
     return f"(CASE WHEN regexp_full_match({text}, '{form}') THEN {local} - to_minutes({minutes}) END)"
 
 
+def catalog_period_of(text: str) -> str:
+    """A catalog period as an interval, or null."""
+    fields = (f"('0' || regexp_extract({text}, '{CATALOG_PERIOD}', {n})[:-2])::BIGINT" for n in (3, 4, 5))
+    minutes = "{} * 1440 + {} * 60 + {}".format(*fields)
+    return f"CASE WHEN regexp_matches({text}, '{CATALOG_PERIOD}') THEN to_minutes({minutes}) END"
+
+
 def geometries(name: str, rows: str, in_degrees: bool = True) -> str:
     """Three common table expressions over the rows ``rows``, which have an ``id`` and a ``geom``.
 

@@ -5,16 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from swellframe.functions.sql import constant, literal
-from swellframe.jobs.tables import CELL, open_store, read_table
+from swellframe.jobs.tables import CELL, READINGS, open_store, read_table
 from swellframe.model.datasource import GRID
 from swellframe.model.geometry import Box
-from swellframe.operators.aggregate import grouped
-from swellframe.operators.append import judge_cycles, verdict_table
+from swellframe.operators.aggregate import grouped, newest_rows
 from swellframe.operators.axes import read_axes
 from swellframe.operators.columns import named
+from swellframe.operators.cycles import in_pieces, judge_cycles, verdict_table
 from swellframe.session import work_folder
 from swellframe.sources import uploads
 from swellframe.sources.chunk_store import ChunkStore
+from swellframe.sources.derived import refresh_product
+
+DAILY_MEANS_QUERY = """{
+    "datasource": "wave_grid",
+    "variables": ["hs", "tp"],
+    "timefilter": {"times": [null, null], "resolution": "1D", "resample": "mean"}
+}"""
 
 
 def _literals(**values: object) -> list[str]:
@@ -102,6 +109,28 @@ def append_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.selectExpr("*", *_literals(tstart=entry.tstart, tend=entry.tend))
 
 
+def append_table_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the early readings, append an overlapping batch to each station whose times fit, and read all back."""
+    store, readings = open_store(spark, data_dir), read_table(spark, data_dir, "observations")
+
+    def current(condition: str, from_batch: bool) -> DataFrame:
+        timed = readings.where(f"time_utc IS NOT NULL AND {condition}").drop("received")
+        return newest_rows(timed, ["station_id", "time_utc"], "obs_id").selectExpr("*", f"{from_batch} AS from_batch")
+
+    store.write_datasource("station_series", current("received < TIMESTAMP_NTZ '2024-02-23'", False), **READINGS)
+    store.append_series("station_series", current("time_utc >= TIMESTAMP_NTZ '2024-02-18'", True), along="time_utc")
+    return store.load_datasource("station_series")
+
+
+def refresh_derived_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish daily means of part of the wave archive, refresh them once all of it is there, and read them back."""
+    store, cells = open_store(spark, data_dir), read_table(spark, data_dir, "wave_grid")
+    for run_no, seen in enumerate([cells.where("time_utc <= TIMESTAMP_NTZ '2024-02-26 06:00:00'"), cells], start=1):
+        store.attach(store.get_datasource("wave_grid"), seen)
+        refresh_product(store, "wave_daily", DAILY_MEANS_QUERY, {"run_no": run_no})
+    return store.load_datasource("wave_daily").select(*CELL, "hs", "tp", "run_no")
+
+
 def overwrite_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the data of a datasource by the newest forecast cycle; its other properties are carried over."""
     store, archive = open_store(spark, data_dir), read_table(spark, data_dir, "wave_grid")
@@ -130,8 +159,8 @@ def write_cycle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_cycle_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of appending each forecast cycle: what it would replace and add, or why it is refused."""
     archive, cycles = (read_table(spark, data_dir, name) for name in ("wave_grid", "forecast_grid"))
-    verdicts = judge_cycles(lambda start, end: archive, cycles, "time_utc", "issued", "step_no")
-    return verdict_table(spark, verdicts).drop("reason")
+    judged = judge_cycles(lambda start, end: archive, in_pieces(cycles, "time_utc", "issued", "step_no"), "time_utc")
+    return verdict_table(spark, ([verdict for _, verdict in piece] for piece in judged)).drop("reason")
 
 
 def append_forecast_cycles(spark: SparkSession, data_dir: str) -> DataFrame:

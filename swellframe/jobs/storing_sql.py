@@ -1,6 +1,6 @@
 """What the jobs in `storing` return, in DuckDB's SQL."""
 
-from swellframe.jobs.shared_sql import JUDGED_CYCLES, geometries, known, known_columns, time_of
+from swellframe.jobs.shared_sql import JUDGED_CYCLES, PEAK_PERIOD, geometries, known, known_columns, time_of
 
 WRITE_GRID_SOURCE = """
 SELECT 'regional_wave-hindcast' AS datasource_id, 'Regional wave hindcast' AS name,
@@ -77,3 +77,27 @@ WITH cells AS (
     places AS (SELECT chunk_key, unnest(range(1792)) AS place FROM (SELECT DISTINCT chunk_key FROM cells))
 SELECT chunk_key, count(hs) AS n_values, list(hs ORDER BY place) AS hs
 FROM places LEFT JOIN cells USING (chunk_key, place) GROUP BY chunk_key"""
+
+APPEND_TABLE_SERIES = """
+WITH sent AS (
+    SELECT DISTINCT ON (from_batch, station_id, time_utc)
+        station_id, time_utc, obs_id, longitude, latitude, hs, u10, v10, from_batch
+    FROM observations, (VALUES (FALSE), (TRUE)) AS sides(from_batch)
+    WHERE time_utc IS NOT NULL AND CASE WHEN from_batch THEN time_utc >= '2024-02-18' ELSE received < '2024-02-23' END
+    ORDER BY obs_id DESC),
+times AS (
+    SELECT station_id, list(time_utc ORDER BY time_utc) FILTER (from_batch) AS batch,
+        list(time_utc ORDER BY time_utc) FILTER (NOT from_batch) AS kept
+    FROM sent GROUP BY station_id),
+refused AS (
+    SELECT station_id FROM (SELECT *, [t FOR t IN kept IF t BETWEEN batch[1] AND batch[-1]] AS met FROM times)
+    WHERE met != batch[:len(met)])
+FROM sent WHERE NOT (from_batch AND station_id IN (FROM refused))
+QUALIFY row_number() OVER (PARTITION BY station_id, time_utc ORDER BY from_batch DESC) = 1"""
+
+REFRESH_DERIVED_SOURCE = f"""
+WITH cells AS (SELECT *, time_utc::DATE::TIMESTAMP AS midnight FROM wave_grid)
+SELECT midnight AS time_utc, latitude, longitude, avg({known("hs")}) AS hs, avg({PEAK_PERIOD}) AS tp,
+    CASE WHEN midnight < (SELECT max(midnight) FROM cells WHERE time_utc <= '2024-02-26 06:00') THEN 1 ELSE 2 END
+        AS run_no
+FROM cells GROUP BY midnight, latitude, longitude"""

@@ -72,3 +72,23 @@ def expire_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = _registry(spark, data_dir, with_readings=True)
     registry.expire(NOW)
     return _entries_with_counts(registry, "n_readings").select("datasource_id", "expires", "n_readings")
+
+
+def replay_catalog_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry out the writes, registrations, updates and deletes on a stored catalog in order; return it as read back."""
+    registry = _registry(spark, data_dir)
+    registry.apply_log(_requests(spark, data_dir))
+    return registry.entries.read().select("datasource_id", "name", "tags", "tstart", "driver", "last_request_id")
+
+
+def sweep_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the catalog with all readings ever sent, sweep that store as a later run would, and say what is left."""
+    folder, catalog = work_folder(spark, "registry"), read_table(spark, data_dir, "datasources")
+    sent = _requests(spark, data_dir).where("verb IN ('write', 'append')").join(catalog, "datasource_id", "left_semi")
+    payloads = sent.select("datasource_id", "request_id", "payload").dropDuplicates(["request_id"])
+    Registry(spark, folder).seed(catalog, payloads.selectExpr("datasource_id", "request_id", "inline(payload)"))
+
+    report, _ = Registry(spark, folder).sweep(NOW)
+    totals = {"n_left": "count(1)", "first_time": "min(time_utc)"}
+    left = grouped(Registry(spark, folder).readings.read(), ["datasource_id"], totals)
+    return report.join(left, "datasource_id", "left").fillna({"n_left": 0})

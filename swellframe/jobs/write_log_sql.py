@@ -1,5 +1,7 @@
 """What the jobs in `write_log` return, in DuckDB's SQL."""
 
+from swellframe.jobs.shared_sql import catalog_period_of
+
 _STORED_READINGS = """(
     SELECT datasource_id, len(payload) AS n FROM write_requests WHERE verb = 'write'
     QUALIFY row_number() OVER (PARTITION BY datasource_id ORDER BY request_id DESC) = 1)"""
@@ -26,3 +28,22 @@ FROM (SELECT datasource_id, TRUE AS listed FROM datasources)
 EXPIRE_SOURCES = f"""
 SELECT datasource_id, expires, coalesce(n, 0) AS n_readings
 FROM datasources LEFT JOIN {_STORED_READINGS} USING (datasource_id) WHERE expires IS NULL OR expires > '2024-03-01'"""
+
+SWEEP_STORE = f"""
+WITH rules AS (
+    SELECT datasource_id, TIMESTAMP '2024-03-01' AS moment,
+        nullif(moment - {catalog_period_of("parchive")}, moment) AS earliest,
+        nullif(moment + {catalog_period_of("pforecast")}, moment) AS latest,
+        CASE WHEN expires <= moment THEN 'expired'
+             WHEN coalesce(earliest, latest) IS NULL THEN 'kept' ELSE 'rolling' END AS status
+    FROM datasources),
+readings AS (
+    SELECT datasource_id, unnest(payload).time_utc AS time_utc, TRUE AS is_reading
+    FROM (SELECT DISTINCT ON (request_id) * FROM write_requests WHERE verb IN ('write', 'append'))),
+judged AS (
+    SELECT *, status = 'expired' OR status = 'rolling'
+        AND coalesce(time_utc IS NULL OR time_utc < earliest OR time_utc > latest, FALSE) AS goes
+    FROM rules LEFT JOIN readings USING (datasource_id))
+SELECT datasource_id, status, count(is_reading) FILTER (goes) AS n_removed,
+    count(is_reading) FILTER (NOT goes) AS n_left, min(time_utc) FILTER (NOT goes) AS first_time
+FROM judged GROUP BY ALL"""

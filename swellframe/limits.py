@@ -41,3 +41,6 @@ BOX_OVERLAP = Limit("boxOverlap", 200)
 
 # A position is compared with all point features of a square that holds no more than this; a fuller square is split.
 POINTS_PER_SQUARE = Limit("pointsPerSquare", 64)
+
+# Forecast cycles are judged, merged and published this many at a time.
+CYCLES_PER_PIECE = Limit("cyclesPerPiece", 1_000)

@@ -6,15 +6,12 @@ if the new values begin with exactly the overlap, so that nothing is inserted be
 
 from __future__ import annotations
 
-import bisect
-from collections.abc import Callable, Sequence
-from itertools import groupby, pairwise
-from typing import Any, NamedTuple
+from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from swellframe.errors import WriteError
-from swellframe.functions.sql import constant, first_broken, quote, quoted, within
+from swellframe.functions.sql import first_broken, quote, quoted
 from swellframe.operators.aggregate import grouped
 from swellframe.operators.axes import even_splits
 from swellframe.operators.joins import join_summary, union_all
@@ -31,11 +28,9 @@ REASONS = {
     "non_contiguous": "the overlapping stored values do not follow one another",
     "too_short": "there are fewer new coordinate values than stored ones in their range",
     "mismatch": "the new coordinate values do not begin with the stored ones in their range",
+    "late": "these rows came after a later cycle, or after their own cycle's cells had been changed again",
 }
 
-# Cycles are judged one after another on their time steps alone. A century of hourly steps is under a million.
-MAX_TIME_STEPS = 2_000_000
-
 
 def overlap_verdict(overlap: Sequence[Any], new: Sequence[Any]) -> str:
     """The verdict on ascending new coordinate values, given the stored ones in their range."""
@@ -55,10 +50,19 @@ def coordinate_steps(new: DataFrame, coordinate: str, series: Sequence[str], ord
 
 
 def judge_append(stored: DataFrame, steps: DataFrame, coordinate: str, series: Sequence[str]) -> str:
-    """The verdict on one append of any size, from aggregates over its `coordinate_steps`.
+    """The verdict on one append of any size: all its `series_verdicts` must pass, and it must be sent in order."""
+    present = steps.dropna(subset=[quote(coordinate)])
+    if "_first_sent" in steps.columns and not _sent_in_order(present, coordinate, series):
+        return "not_monotonic"
+    verdicts = series_verdicts(stored, steps, coordinate, series)
+    found = {verdict for (verdict,) in verdicts.select("verdict").distinct().collect()}
+    return next((verdict for verdict in REASONS if verdict in found), ACCEPTED)
+
 
-    ``stored`` holds the rows from the least to the greatest new value. Each combination of the columns ``series`` is
-    judged alone, and all must pass.
+def series_verdicts(stored: DataFrame, steps: DataFrame, coordinate: str, series: Sequence[str]) -> DataFrame:
+    """The ``verdict`` on each combination of the columns ``series``, from aggregates over its `coordinate_steps`.
+
+    ``stored`` holds the rows from the least to the greatest new value.
     """
     value, keys = quote(coordinate), quoted(series)
     overlap = grouped(stored, [*series, coordinate], {})
@@ -73,11 +77,7 @@ def judge_append(stored: DataFrame, steps: DataFrame, coordinate: str, series: S
         ("too_short", "count_if(_old) <= count_if(_new)"),
         ("mismatch", f"count_if(NOT _new) = 0 AND {nothing_inserted}"),
     ]
-    verdicts = grouped(marked, series, {"verdict": first_broken(rules, ACCEPTED)}).select("verdict")
-    if "_first_sent" in steps.columns and not _sent_in_order(steps.dropna(subset=[value]), coordinate, series):
-        return "not_monotonic"
-    found = {verdict for (verdict,) in verdicts.distinct().collect()}
-    return next((verdict for verdict in REASONS if verdict in found), ACCEPTED)
+    return grouped(marked, series, {"verdict": first_broken(rules, ACCEPTED)})
 
 
 def _sent_in_order(steps: DataFrame, coordinate: str, series: Sequence[str]) -> bool:
@@ -95,61 +95,6 @@ def _sent_in_order(steps: DataFrame, coordinate: str, series: Sequence[str]) ->
     return falls(steps, "_range", quote(coordinate)).union(falls(by_range, "0", "_range")).isEmpty()
 
 
-class CycleVerdict(NamedTuple):
-    """What appending one forecast cycle does, or why it is refused."""
-
-    issued: Any
-    verdict: str
-    times: list[Any]
-    n_replaced: int = 0
-    n_appended: int = 0
-
-
-def judge_cycles(
-    archive: Callable[[Any, Any], DataFrame], cycles: DataFrame, time: str, issued: str, step: str
-) -> list[CycleVerdict]:
-    """The verdict on each cycle, in the order of issue; an accepted cycle's times count for those after it.
-
-    ``archive(start, end)`` gives at least the stored cells between two times. Spark reduces those and the cycles to
-    their time steps, whose number does not grow with the size of the grids.
-    """
-    if not (steps := _time_steps(cycles, [issued, step, time])):
-        return []
-    span = min(row[2] for row in steps), max(row[2] for row in steps)
-    axis = [value for (value,) in _time_steps(archive(*span).where(within(quote(time), *span)), [time])]
-    verdicts = []
-    for cycle, rows in groupby(steps, key=lambda row: row[0]):
-        times = [row[2] for row in rows]
-        start, end = bisect.bisect_left(axis, times[0]), bisect.bisect_right(axis, times[-1])
-        falls = any(later < earlier for earlier, later in pairwise(times))
-        verdict = "not_monotonic" if falls else overlap_verdict(axis[start:end], times)
-        if verdict == ACCEPTED:
-            axis[start:end] = sorted(set(times))
-            verdicts.append(CycleVerdict(cycle, verdict, times, end - start, len(times) - (end - start)))
-        else:
-            verdicts.append(CycleVerdict(cycle, verdict, times))
-    return verdicts
-
-
-def _time_steps(grid: DataFrame, columns: Sequence[str]) -> list[tuple]:
-    steps = [tuple(row) for row in grouped(grid, columns, {}).take(MAX_TIME_STEPS + 1)]
-    if len(steps) > MAX_TIME_STEPS:
-        raise WriteError(f"More than {MAX_TIME_STEPS} time steps; append such data one batch at a time")
-    if any(None in step for step in steps):
-        raise WriteError(f"The columns {list(columns)} of a grid cannot be null")
-    return sorted(steps)
-
-
-def verdict_table(spark: SparkSession, verdicts: Sequence[CycleVerdict]) -> DataFrame:
-    """Verdicts as rows, with ``n_times`` and, for a refusal, the ``reason`` in words."""
-    rows = [
-        verdict._asdict() | {"times": None, "n_times": len(verdict.times), "reason": REASONS.get(verdict.verdict)}
-        for verdict in verdicts
-    ]
-    fields = "issued:timestamp_ntz,verdict:string,n_times:int,n_replaced:int,n_appended:int,reason:string"
-    return spark.sql(f"SELECT inline({constant(rows, f'array<struct<{fields}>>')})")
-
-
 def merge_cells(
     stored: DataFrame, new: DataFrame, keys: Sequence[str], rank: str = "0", columns: Sequence[str] | None = None
 ) -> DataFrame:

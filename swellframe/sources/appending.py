@@ -2,102 +2,80 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from swellframe.errors import AppendRefusedError, WriteError
-from swellframe.functions.sql import literal, one_of, quote, within
-from swellframe.functions.times import epoch_micros
+from swellframe.functions.sql import constant, quote, quoted, within
 from swellframe.model.dataset import Dataset
 from swellframe.model.datasource import GRID, Datasource
-from swellframe.model.times import to_utc
 from swellframe.operators import append
-from swellframe.operators.joins import union_all
-from swellframe.session import checkpointed, side_by_side
+from swellframe.operators.joins import join_summary, union_all
+from swellframe.session import checkpointed, measured
 from swellframe.sources.stored import GROUP_COLUMN, StoredSource
-from swellframe.sources.versioned import Staged
 
 
-def append_along(
-    source: StoredSource,
-    entry: Datasource,
-    rows: DataFrame,
-    coordinate: str,
-    order: str | None = None,
-    marks: Mapping[str, Any] | None = None,
-) -> None:
-    """Append rows, replacing the stored ones that they overlap, or raise `AppendRefusedError` and change nothing.
+class Appending:
+    """New ``rows`` for a stored datasource, which replace the stored ones that they overlap along ``coordinate``.
 
-    In a grid, the variables that ``rows`` lack keep their values. In a table, each series is judged alone and whole
-    rows are replaced. Groups are always judged alone.
+    In a grid, the variables that the rows lack keep their values. In a table, each series is judged alone and whole
+    rows are replaced. The columns ``series`` name a series; by default they are the table's other coordinates but for
+    x and y, since a platform may move and a position may be corrected. Groups are always judged alone.
     """
-    if coordinate not in source.entry.coordinates.values():
-        raise WriteError(f"Cannot append along {coordinate!r}: the coordinates are {source.entry.coordinates}")
-    layout, new = source.layout, rows.drop(order) if order else rows
-    groups = [GROUP_COLUMN] if layout.grouped else []
-    keys = [*dict.fromkeys([*groups, coordinate, *Dataset(new, entry.coordinates, entry.container).columns_without()])]
-    series = groups if entry.container == GRID else [name for name in keys if name != coordinate]
-    steps = checkpointed(append.coordinate_steps(rows, coordinate, series, order))
-    first, last = steps.selectExpr(f"min({quote(coordinate)})", f"max({quote(coordinate)})").first()
-    stored = source.read_span(coordinate, first, last, like=new)
-    in_range = "FALSE" if first is None else within(quote(coordinate), first, last)
 
-    verdict = append.judge_append(stored.where(in_range), steps, coordinate, series)
-    if verdict != append.ACCEPTED:
-        raise AppendRefusedError(verdict, f"along {coordinate!r}, {append.REASONS[verdict]}")
-    touched = source.touched_keys(steps if coordinate == layout.time else new)
-    merge = append.merge_cells if entry.container == GRID else append.replace_rows
-    overlap, rest = _split(source.read_keys(touched, like=new), in_range)
-    source.commit(source.stage(union_all([merge(overlap, new, keys), rest])), touched, entry, marks)
+    def __init__(
+        self,
+        source: StoredSource,
+        entry: Datasource,
+        rows: DataFrame,
+        coordinate: str,
+        series: Sequence[str] | None = None,
+        order: str | None = None,
+    ):
+        if coordinate not in source.entry.coordinates.values():
+            raise WriteError(f"Cannot append along {coordinate!r}: the coordinates are {source.entry.coordinates}")
+        self._source, self._entry, self._coordinate = source, entry, coordinate
+        self._new, self._is_grid = rows.drop(order) if order else rows, entry.container == GRID
+        dataset = Dataset(self._new, entry.coordinates, entry.container)
+        if self._is_grid or series is None:
+            series = dataset.columns_without() if self._is_grid else dataset.columns_without("x", "y")
+        groups = [GROUP_COLUMN] if source.layout.grouped else []
+        self._keys = [*dict.fromkeys([coordinate, *groups, *series])]
+        self._series = groups if self._is_grid else self._keys[1:]
 
+        self._steps = checkpointed(append.coordinate_steps(rows, coordinate, self._series, order))
+        first, last = self._steps.selectExpr(f"min({quote(coordinate)})", f"max({quote(coordinate)})").first()
+        self._in_range = "FALSE" if first is None else within(quote(coordinate), first, last)
+        self._overlap = source.read_span(coordinate, first, last, like=self._new).where(self._in_range)
 
-def append_cycles(
-    source: StoredSource,
-    cycles: DataFrame,
-    time: str,
-    issued: str,
-    step: str,
-    keep_issued: bool = False,
-    marks: Mapping[str, Any] | None = None,
-) -> list[append.CycleVerdict]:
-    """Append forecast cycles to a stored grid in the order of their issue, and return the verdict on each.
+    def all_or_nothing(self, marks: Mapping[str, Any] | None = None) -> None:
+        """Append everything, or raise `AppendRefusedError` and change nothing."""
+        verdict = append.judge_append(self._overlap, self._steps, self._coordinate, self._series)
+        if verdict != append.ACCEPTED:
+            raise AppendRefusedError(verdict, f"along {self._coordinate!r}, {append.REASONS[verdict]}")
+        self._publish(self._new, marks)
 
-    All accepted cycles are merged and published at once, and refused ones are recorded in the quarantine. The grid
-    remembers the last cycle judged, so after a stop or a replay no cycle is applied twice. With ``keep_issued``, each
-    cell also records which cycle set it.
-    """
-    if time != source.entry.coordinates.get("t"):
-        raise WriteError(f"Cannot append cycles along {time!r}: the coordinates are {source.entry.coordinates}")
-    if done := source.marks.get("last_issued"):
-        cycles = cycles.where(f"{quote(issued)} > {literal(to_utc(done))}")
-    spark, cells = cycles.sparkSession, cycles.drop(step) if keep_issued else cycles.drop(step, issued)
-    verdicts = append.judge_cycles(partial(source.read_span, time, like=cells), cycles, time, issued, step)
-    if not verdicts:
-        return []
-    accepted = [verdict for verdict in verdicts if verdict.verdict == append.ACCEPTED]
-    refused = [verdict for verdict in verdicts if verdict.verdict != append.ACCEPTED]
-    times = [at for verdict in accepted for at in verdict.times]
-    touched = source.keys_holding(times)
-
-    def stage_accepted() -> Staged:
-        new = cycles.where(one_of(quote(issued), [verdict.issued for verdict in accepted]))
-        rank = f"{epoch_micros(quote(issued))} - {epoch_micros(literal(accepted[0].issued))}"
-        keys = list(source.entry.coordinates.values())
-        overlap, rest = _split(source.read_keys(touched, like=cells), within(quote(time), min(times), max(times)))
-        return source.stage(union_all([append.merge_cells(overlap, new, keys, rank, cells.columns), rest]))
-
-    staged, _ = side_by_side(
-        spark,
-        lambda: stage_accepted() if accepted else None,
-        lambda: refused and source.quarantine.put(str(refused[0].issued), append.verdict_table(spark, refused)),
-    )
-    source.commit(staged, touched if accepted else [], marks={**(marks or {}), "last_issued": str(verdicts[-1].issued)})
-    return verdicts
+    def series_by_series(self) -> DataFrame:
+        """Append the series that fit, and give the others with their ``verdict`` and ``reason``.
 
+        These are also recorded in the quarantine, once however often the same rows are sent.
+        """
+        verdicts = append.series_verdicts(self._overlap, self._steps, self._coordinate, self._series)
+        reason = f"{constant(append.REASONS, 'map<string,string>')}[verdict] AS reason"
+        refused = verdicts.where(f"verdict != '{append.ACCEPTED}'").selectExpr("*", reason)
+        refused, found = measured(refused, digest=f"bit_xor(xxhash64({', '.join(quoted(refused.columns))}))")
+        if found["digest"] is not None:
+            self._source.quarantine.refresh()
+            self._source.quarantine.put(f"{found['digest']} {self._in_range}", refused)
+        self._publish(join_summary(self._new, refused.selectExpr(*quoted(self._series)), self._series, "left_anti"))
+        return refused
 
-def _split(stored: DataFrame, may_change: str) -> tuple[DataFrame, DataFrame]:
-    """The rows that have to be merged with new ones, and those that merely share a partition with them."""
-    return stored.where(may_change), stored.where(f"({may_change}) IS NOT TRUE")
+    def _publish(self, new: DataFrame, marks: Mapping[str, Any] | None = None) -> None:
+        source = self._source
+        touched = source.touched_keys(self._steps if self._coordinate == source.layout.time else new)
+        stored = source.read_keys(touched, like=new)
+        merge = append.merge_cells if self._is_grid else append.replace_rows
+        parts = [merge(stored.where(self._in_range), new, self._keys), stored.where(f"({self._in_range}) IS NOT TRUE")]
+        source.commit(source.stage(union_all(parts)), touched, self._entry, marks)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from collections.abc import Callable
 from contextlib import suppress
@@ -15,7 +16,7 @@ from swellframe.errors import WriteError
 from swellframe.model.query import Query
 from swellframe.session import observed
 from swellframe.sources.files import Files
-from swellframe.sources.versioned import VersionedTable
+from swellframe.sources.versioned import VersionedTable, free_storage
 
 DEFAULT_TIMEOUT_SECONDS = 600
 
@@ -33,13 +34,21 @@ class ResultCache:
         self._files = Files(spark, folder)
         self._tables: dict[str, VersionedTable] = {}
 
-    def fetch(self, query: Query, compute: Callable[[], DataFrame], timeout: float = DEFAULT_TIMEOUT_SECONDS) -> Answer:
+    def fetch(
+        self,
+        query: Query,
+        compute: Callable[[], DataFrame],
+        timeout: float = DEFAULT_TIMEOUT_SECONDS,
+        as_of: dt.datetime | None = None,
+    ) -> Answer:
         """The stored result of ``query``, unless it is unreadable or more than ``timeout`` seconds old.
 
         Then ``compute`` gives a new one, which takes its place once it is completely written. Serving a result does
-        not renew it, and does not look at the data behind it.
+        not renew it, and does not look at the data behind it. A query that is asked ``as_of`` a stated moment has a
+        result of its own.
         """
-        path, now = f"{self._folder}/{query.fingerprint}", self._clock()
+        moment = f"-{as_of:%Y%m%d%H%M%S%f}" if as_of else ""
+        path, now = f"{self._folder}/{query.fingerprint}{moment}", self._clock()
         table = self._tables.setdefault(path, VersionedTable(self._spark, path, self._files))
         stored_at = table.refresh(forgiving=True).notes.get("stored_at")
         if stored_at is not None and now - stored_at <= timeout and _is_readable(table):
@@ -49,7 +58,7 @@ class ResultCache:
         # If another job has just stored the same query, its result is as good as this one.
         with suppress(WriteError):
             table.commit(staged, table.version.partitions, stored_at=now, n_rows=totals()["n_rows"] or 0)
-        table.vacuum()
+        free_storage(table)
         return Answer(table.read(), from_cache=False)
 
 

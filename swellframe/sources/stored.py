@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from swellframe.errors import WriteError
-from swellframe.functions.sql import quote, within
-from swellframe.model.datasource import Datasource
+from swellframe.functions.sql import literal, one_of, quote, quoted, within
+from swellframe.model.datasource import GRID, Datasource
 from swellframe.operators.joins import union_all
 from swellframe.sources.files import Files
 from swellframe.sources.inference import with_schema
@@ -71,12 +71,27 @@ def group_of(key: str) -> str:
     return key.rpartition("@")[0]
 
 
+def _record_name(folder: str, entry: Datasource) -> str:
+    """Names the coordinate values of the write that made a folder. Other coordinates would need another record."""
+    return " ".join([folder.partition("/")[0], *sorted(entry.coordinates.values())])
+
+
 class StoredSource:
-    """The stored rows and the entry of one datasource. ``marks`` record how far each writer has come."""
+    """The stored rows and the entry of one datasource. ``marks`` record how far each writer has come.
+
+    Beside its ``table`` lie the ``quarantine`` of refused input, a grid's ``open_cycle``, and the distinct coordinate
+    values of each of a grid's partitions, from which its axes are known without a scan.
+    """
 
     def __init__(self, spark: SparkSession, path: str, files: Files):
         self.table = VersionedTable(spark, path, files)
         self.quarantine = VersionedTable(spark, f"{path}/quarantine", files)
+        self.open_cycle = VersionedTable(spark, f"{path}/open_cycle", files)
+        self._axis_values = VersionedTable(spark, f"{path}/axes", files)
+
+    @property
+    def tables(self) -> tuple[VersionedTable, ...]:
+        return self.table, self.quarantine, self.open_cycle, self._axis_values
 
     @property
     def entry(self) -> Datasource | None:
@@ -116,6 +131,39 @@ class StoredSource:
         keys = (key for key in self.keys if coordinate != layout.time or layout.overlaps(key, first, last))
         return self.read_keys(keys, like)
 
+    def last_time(self) -> dt.datetime | None:
+        """The latest stored time, read from the newest partitions alone; None if there is none."""
+        if not (self.layout.time and self.keys):
+            return None
+        newest = max(map(_period, self.keys))
+        rows = self.table.read(lambda key: _period(key) == newest)
+        return rows.selectExpr(f"max({quote(self.layout.time)})").first()[0]
+
+    def axis_values(self, group: str | None = None) -> DataFrame | None:
+        """A few rows, padded with nulls, that hold all coordinate values of a grid; None if they were not recorded."""
+        partitions, recorded = self.table.version.partitions, self._axis_values.refresh().partitions
+        live = [(key, folder) for key in partitions if group in (None, group_of(key)) for folder in partitions[key]]
+        records = {_record_name(folder, self.entry) for _, folder in live}
+        if not records or records - recorded.keys():
+            return None
+        parts = (f"{_record_name(folder, self.entry)} {key}" for key, folder in live)
+        return self._axis_values.read(records.__contains__).where(one_of("_part", parts)).drop("_part")
+
+    def _record_axes(self, staged: Staged | None, entry: Datasource | None, layout: Layout) -> None:
+        if not (staged and staged.partitions and entry.container == GRID and entry.coordinates):
+            return
+        name = _record_name(next(iter(staged.partitions.values())), entry)
+        columns = quoted(dict.fromkeys([*entry.coordinates.values(), *([GROUP_COLUMN] if layout.grouped else [])]))
+        part = f"concat({literal(name + ' ')}, {layout.key_sql or literal('')}) AS _part"
+        cells = self.table.read_staged(staged).selectExpr(part, *columns)
+        self._axis_values.refresh()
+        self._axis_values.put(name, cells.groupingSets([["_part", c] for c in columns], "_part", *columns).agg({}))
+
+    def _forget_unused_axes(self) -> None:
+        entry, partitions = self.entry, self.table.version.partitions
+        if entry is None or entry.container == GRID:
+            self._axis_values.keep_only(_record_name(folder, entry) for own in partitions.values() for folder in own)
+
     def keys_holding(self, times: Iterable[dt.datetime]) -> list[str]:
         """The stored partitions in which rows with these times belong."""
         layout = self.layout
@@ -146,23 +194,26 @@ class StoredSource:
         """Publish new rows, dropped partitions, a new entry and new marks, all or nothing."""
         entry = entry or self.entry
         entry = with_schema(entry, staged.schema) if staged else entry
+        self._record_axes(staged, entry, self.layout)
         self.table.commit(staged, drop, entry=entry.to_document(), marks={**self.marks, **(marks or {})})
+        self._forget_unused_axes()
 
     def restart(
         self, entry: Datasource | None, layout: Layout, staged: Staged | None = None, marks: Mapping | None = None
     ) -> None:
         """Replace everything: the entry (None deletes it), the layout, all rows and all marks."""
+        self._record_axes(staged, entry, layout)
         self.table.commit(
             staged, self.keys, entry=entry and entry.to_document(), layout=asdict(layout), marks=marks or {}
         )
+        self._forget_unused_axes()
 
     def delete(self) -> None:
-        """Drop the entry, the rows and the quarantine, and remove those of their files that this object wrote."""
+        """Drop the entry, the rows and all that lies beside them."""
+        self.table.refresh()
         self.restart(None, Layout())
-        self.table.vacuum()
-        if self.quarantine.refresh().partitions:
-            self.quarantine.commit(drop=self.quarantine.version.partitions)
-            self.quarantine.vacuum()
+        for table in self.tables:
+            table.keep_only(())
 
     def touched_keys(self, rows: DataFrame) -> list[str]:
         """The stored partitions into which some of ``rows`` fall."""

@@ -8,17 +8,23 @@ partitions that a change does not touch are neither read nor rewritten.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+import warnings
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from urllib.parse import unquote
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from swellframe.errors import FormatError, WriteError
+from swellframe.errors import FormatError, LeftoverFilesWarning, WriteError
+from swellframe.session import ship_with_tasks
 from swellframe.sources.files import Files, OwnFolder
+from swellframe.sources.task_files import entries_of, open_file
+
+ship_with_tasks(__name__)
 
 WHOLE = ""
 _PARTITION_COLUMN = "partition_key"
@@ -72,11 +78,6 @@ class VersionedTable:
                 self._version = Version(newest)
         return self._version
 
-    def newest_version_file(self) -> str | None:
-        """The one-line JSON file that holds the newest `Version`, for Spark to read those of many tables at once."""
-        number = self._newest_number()
-        return self._file(number) if number else None
-
     def read(self, wanted: Callable[[str], bool] | None = None) -> DataFrame:
         """The rows of all partitions, or of those whose key is ``wanted``."""
         schema, folders = self.schema, self._folders(wanted)
@@ -84,6 +85,11 @@ class VersionedTable:
             return self.spark.range(0).select().to(schema.toNullable()).where("FALSE")
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def read_staged(self, staged: Staged) -> DataFrame:
+        """Rows that have been staged in at least one partition."""
+        folders = (f"{self.path}/data/{folder}" for folder in staged.partitions.values())
+        return self.spark.read.schema(staged.schema).parquet(*folders)
+
     def stage(self, rows: DataFrame, partition_key: str | None = None) -> Staged:
         """Write rows, split by the SQL expression ``partition_key``, without making them visible.
 
@@ -123,6 +129,12 @@ class VersionedTable:
         staged = self.stage(rows)
         self.commit(Staged(staged.schema, {key: staged.partitions[WHOLE]}), [key])
 
+    def keep_only(self, keys: Iterable[str | None]) -> None:
+        """Drop all other partitions, and `vacuum`."""
+        if dropped := self.refresh().partitions.keys() - set(keys):
+            self.commit(drop=dropped)
+            self.vacuum()
+
     def vacuum(self) -> None:
         """Remove the folders that this object wrote and that the table no longer uses.
 
@@ -157,3 +169,31 @@ class VersionedTable:
 
     def _file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
+
+
+def free_storage(*tables: VersionedTable) -> list[str]:
+    """Vacuum tables, and warn of and return the unused folders that remain because other runs wrote them."""
+    for table in tables:
+        table.vacuum()
+    if leftovers := [folder for table in tables for folder in table.unused_folders()]:
+        warnings.warn(LeftoverFilesWarning(leftovers), stacklevel=3)
+    return leftovers
+
+
+def newest_versions(spark: SparkSession, parent: str) -> DataFrame:
+    """The newest `Version` of every table directly under the qualified path ``parent``, as JSON in ``value``.
+
+    Tasks find and read them, so the number of tables costs the caller nothing.
+    """
+
+    def tables(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"name": pa.array([entry.base_name for entry in entries_of(parent)], pa.string())})
+
+    def newest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (f"{parent}/{name}/versions" for batch in batches for name in batch["name"].to_pylist()):
+            if names := [entry.base_name for entry in entries_of(folder) if entry.base_name[0].isdigit()]:
+                with open_file(f"{folder}/{max(names)}") as file:
+                    yield pa.record_batch({"value": [file.read().decode()]})
+
+    names = spark.range(1, numPartitions=1).mapInArrow(tables, "name string")
+    return names.repartition(spark.sparkContext.defaultParallelism).mapInArrow(newest, "value string")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import warnings
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -17,11 +17,10 @@ from swellframe.model.crs import WGS84, Crs
 from swellframe.model.datasource import FEATURES, GRID, TABLE, Datasource, guess_coordinates
 from swellframe.model.geometry import Geometry
 from swellframe.operators.columns import with_columns
-from swellframe.operators.joins import estimated_bytes
 from swellframe.operators.reproject import reproject_geometry
 from swellframe.session import observed
 from swellframe.sources import inference
-from swellframe.sources.appending import append_along
+from swellframe.sources.appending import Appending
 from swellframe.sources.stored import GROUP_COLUMN, Layout, StoredSource, group_of
 from swellframe.sources.versioned import Staged
 
@@ -30,7 +29,6 @@ STORE_DRIVER = "store"
 
 _PROPERTY_ALIASES = {"geometry": "geom", "driver_args": "args", "dataschema": "schema"}
 _FIXED_PROPERTIES = ("driver", "args", "created")
-_SMALL_DATA_BYTES = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -43,6 +41,7 @@ class WriteOptions:
     order: str | None = None
     batch: tuple[str, int] | None = None
     period: str | None = None
+    series: Sequence[str] | None = None
 
     @property
     def marks(self) -> dict[str, int]:
@@ -102,7 +101,7 @@ def write_rows(source: StoredSource, entry: Datasource, rows: DataFrame, options
     elif has_groups != source.layout.grouped:
         raise WriteError(f"Datasource {entry.id!r} {'has no' if has_groups else 'is kept in'} groups")
     elif isinstance(options.append, str) and not replacing:
-        append_along(source, entry, rows, options.append, options.order, options.marks)
+        Appending(source, entry, rows, options.append, options.series, options.order).all_or_nothing(options.marks)
     else:
         staged = source.stage(rows)
         groups = {options.group, *map(group_of, staged.partitions)} if replacing else set()
@@ -114,7 +113,7 @@ def _write_anew(source: StoredSource, entry: Datasource, rows: DataFrame, option
     entry = inference.with_schema(entry.changed(driver=STORE_DRIVER), rows.schema)
     time = entry.coordinates.get("t")
     by_time = time if dict(rows.dtypes).get(time) == "timestamp_ntz" else None
-    layout = Layout(by_time, options.period or _fitting_period(source, rows), GROUP_COLUMN in rows.columns)
+    layout = Layout(by_time, options.period or source.layout.period, GROUP_COLUMN in rows.columns)
     rows, extents = observed(rows, **inference.extent_metrics(entry, rows))
     staged = source.table.stage(rows, layout.key_sql)
     # Without rows, Spark drops the part of the plan that would have reported on them.
@@ -122,13 +121,6 @@ def _write_anew(source: StoredSource, entry: Datasource, rows: DataFrame, option
     source.restart(_with_footprint(entry), layout, staged, options.marks)
 
 
-def _fitting_period(source: StoredSource, rows: DataFrame) -> str:
-    """The period that the datasource has had, or else days, unless they would all make tiny files."""
-    if source.keys and source.layout.time:
-        return source.layout.period
-    return "day" if estimated_bytes(rows) > _SMALL_DATA_BYTES else "month"
-
-
 def _checked(entry: Datasource) -> Datasource:
     if unknown := entry.unknown_coordinates():
         raise WriteError(f"The coordinates {unknown} of {entry.id!r} are not columns of its data")

@@ -8,6 +8,7 @@ import re
 import warnings
 from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
+from itertools import batched
 from typing import Any, NamedTuple
 
 import pandas as pd
@@ -21,24 +22,29 @@ from swellframe.errors import QueryError, UnknownDatasourceError, WriteError
 from swellframe.functions.sql import constant, literal
 from swellframe.model.dataset import Dataset
 from swellframe.model.datasource import GRID, ID_PATTERN, Datasource
-from swellframe.model.query import FilterGeometry, Query, Workspace
+from swellframe.model.query import FeatureCollection, FilterGeometry, Query, Workspace
 from swellframe.model.times import EPOCH, to_utc, utc_now
-from swellframe.operators.append import CycleVerdict
 from swellframe.operators.axes import AxisReader, axis_reader
 from swellframe.operators.columns import decode
+from swellframe.operators.cycles import CycleVerdict
 from swellframe.plans.batch import Answers, answer_all
 from swellframe.plans.evaluate import evaluate, first_rows
-from swellframe.session import observed
-from swellframe.sources import appending, inference, writing
+from swellframe.plans.places import layer_of
+from swellframe.session import checkpointed, observed, side_by_side
+from swellframe.sources import inference, writing
+from swellframe.sources.appending import Appending
 from swellframe.sources.cache import Answer, ResultCache
+from swellframe.sources.cycles import append_cycles
 from swellframe.sources.files import Files
 from swellframe.sources.readers import READERS
 from swellframe.sources.stored import GROUP_COLUMN, StoredSource
-from swellframe.sources.versioned import VersionedTable
+from swellframe.sources.versioned import VersionedTable, free_storage, newest_versions
 
 # A table result of this many rows or more draws a warning when it is delivered. It is never cut short.
 LARGE_RESULT_ROWS = 2_000_000
 
+_DELETES_AT_ONCE = 256
+
 QueryLike = Query | Mapping[str, Any] | str | None
 
 
@@ -49,6 +55,13 @@ class Delivery(NamedTuple):
     n_matches: int
 
 
+class Removal(NamedTuple):
+    """The ``ids`` that are gone, and the ``leftovers``: their folders that other runs wrote, which still exist."""
+
+    ids: list[str]
+    leftovers: list[str]
+
+
 class Store:
     """Datasources under the folder ``root``, on any file system that Spark can reach. ``clock`` gives now, in UTC."""
 
@@ -86,11 +99,9 @@ class Store:
         """The datasources that mention all words of ``search`` and meet a time range and a box or geometry."""
         attached = constant([json.dumps(entry.to_document()) for entry, _ in self._attached.values()], "array<string>")
         documents = self.spark.sql(f"SELECT parse_json(col) AS document FROM explode({attached})")
-        tables = (self._source(name).table for name in self._files.children(f"{self.root}/sources"))
-        if versions := list(filter(None, (table.newest_version_file() for table in tables))):
-            stored = self.spark.read.text(versions).selectExpr(
-                "variant_get(parse_json(value), '$.notes.entry') AS document"
-            )
+        if self._files.exists(sources := f"{self.root}/sources"):
+            versions = newest_versions(self.spark, self._files.qualified(sources))
+            stored = checkpointed(versions.selectExpr("variant_get(parse_json(value), '$.notes.entry') AS document"))
             documents = documents.union(stored.where("NOT is_variant_null(document)"))
         catalog = catalog_of_documents(documents)
         return Catalog(search_catalog(catalog, self.clock(), search, timefilter, geofilter, limit), self)
@@ -126,20 +137,48 @@ class Store:
         return frame
 
     def query(
-        self, query: QueryLike = None, /, *, cache_timeout: float = 0, now: Any = None, **settings: Any
+        self,
+        query: QueryLike = None,
+        /,
+        *,
+        cache_timeout: float = 0,
+        now: Any = None,
+        check_size: bool = False,
+        **settings: Any,
     ) -> DataFrame:
         """The result of a query, given as a `Query`, a mapping, JSON text or keywords.
 
         With ``cache_timeout``, a stored result of the same query is served if it is at most that many seconds old.
-        Relative times count from ``now``, by default the store's clock.
+        Relative times count from ``now``, by default the store's clock. The result is lazy; ``check_size`` spends one
+        job on warning if it is empty or a very large table.
         """
-        return self.answer(Query.parse(query, **settings), cache_timeout, now).frame
+        query = Query.parse(query, **settings)
+        frame = self.answer(query, cache_timeout, now).frame
+        if check_size:
+            _warn_of_size(frame.count(), self.get_datasource(query.datasource).container)
+        return frame
 
     def answer(self, query: Query, cache_timeout: float = 0, now: Any = None) -> Answer:
         """Like `query`, but also tells whether the result came from the cache."""
         if cache_timeout:
-            return self._cache.fetch(query, lambda: self._evaluate(query, now).frame, cache_timeout)
-        return Answer(self._evaluate(query, now).frame, from_cache=False)
+            return self._cache.fetch(query, lambda: self.evaluate(query, now).frame, cache_timeout, now and to_utc(now))
+        return Answer(self.evaluate(query, now).frame, from_cache=False)
+
+    def evaluate(self, query: Query, now: Any = None) -> Dataset:
+        """The result of a query with the meaning of its columns."""
+        now, timefilter = self._now(now), query.timefilter
+        times = tuple(timefilter.resolved(now)) if timefilter and timefilter.type == "range" else (None, None)
+        dataset = self.dataset(query.datasource, query.parameters, times)
+        return evaluate(query, dataset, now, self.layer(query.geofilter and query.geofilter.geom), self._axes_of(query))
+
+    def layer(self, geom: Any) -> Dataset | None:
+        """The features that a geofilter's ``geom`` stands for, if it is a collection or names another datasource."""
+        if isinstance(geom, FeatureCollection):
+            return layer_of(self.spark, geom)
+        layer = self.dataset(geom.id, geom.parameters) if isinstance(geom, FilterGeometry) else None
+        if layer and not layer.has("g"):
+            raise QueryError(f"Datasource {geom.id!r} has no geometries to filter by")
+        return layer
 
     def run_workspace(self, workspace: Workspace | Mapping[str, Any]) -> dict[str, DataFrame]:
         """The result of every query of a workspace, by the query's id."""
@@ -148,20 +187,17 @@ class Store:
 
     def answer_all(self, requests: DataFrame, datasource_ids: Sequence[str]) -> Answers:
         """The results of a whole table of query documents on these datasources; see `swellframe.plans.batch`."""
-        return answer_all(requests, {key: self.dataset(key) for key in datasource_ids}, self._evaluate)
+        return answer_all(requests, {key: self.dataset(key) for key in datasource_ids}, self.evaluate)
 
     def deliver(self, folder: str, query: QueryLike = None, /, **settings: Any) -> Delivery:
         """Write the result of a query into a new folder as Parquet, warning if it is empty or a very large table."""
         query = Query.parse(query, **settings)
-        matches = self._evaluate(Query.parse(query, limit=None))
+        matches = self.evaluate(Query.parse(query, limit=None))
         result, written = observed(first_rows(matches, query.limit).frame, n_rows="count(1)")
         result.write.parquet(folder)
         n_written = written()["n_rows"] or 0
         n_matches = matches.frame.count() if n_written == query.limit else n_written
-        if n_matches == 0:
-            warnings.warn("No data found for the query", stacklevel=2)
-        elif n_matches >= LARGE_RESULT_ROWS and matches.container != GRID:
-            warnings.warn(f"The query matches {n_matches} rows; consider a more specific one", stacklevel=2)
+        _warn_of_size(n_matches, matches.container)
         return Delivery(self.spark.read.schema(result.schema).parquet(folder), n_matches)
 
     def write_datasource(
@@ -176,6 +212,7 @@ class Store:
         order: str | None = None,
         batch: tuple[str, int] | None = None,
         period: str | None = None,
+        series: Sequence[str] | None = None,
         **properties: Any,
     ) -> Datasource:
         """Store data and its catalog entry in one step, or only the entry if ``data`` is None.
@@ -183,12 +220,12 @@ class Store:
         A new id is created, and what ``properties`` do not say is inferred from the data. ``overwrite`` replaces the
         data and carries the properties over. ``append=True`` adds rows. ``append="<coordinate>"`` replaces the overlap
         along that coordinate by the rules of `swellframe.operators.append`; the column ``order``, which is not stored,
-        may say in which order the values were sent. With neither, a grid is replaced and a table is added to.
+        may say in which order the values were sent, and ``series`` which columns name a table's series. With neither
+        ``overwrite`` nor ``append``, a grid is replaced and a table is added to.
 
         ``crs`` is the reference system of the data and of ``geom``. ``group`` confines the write to one named part of
         the datasource. ``batch`` is a writer's name and a rising number; a batch that is already stored is passed
-        over. ``period`` is the span of time per partition of new data: hour, day, month or year. The default is
-        a day, or a month for very little data.
+        over. ``period`` is the span of time per partition of new data: hour, day (the default), month or year.
         """
         known = self._find(datasource_id)
         if datasource_id in self._attached or data is not None and known and known.driver in READERS:
@@ -200,7 +237,7 @@ class Store:
         if data is None:
             writing.write_entry(source, entry, drop_rows=overwrite)
         else:
-            options = writing.WriteOptions(append, overwrite, group, order, batch, period)
+            options = writing.WriteOptions(append, overwrite, group, order, batch, period, series)
             writing.write_rows(source, entry, inference.to_frame(self.spark, data), options)
         return source.entry
 
@@ -214,8 +251,17 @@ class Store:
     def append_cycles(
         self, datasource_id: str, cycles: DataFrame, along: str, issued: str = "issued", step: str = "step_no"
     ) -> list[CycleVerdict]:
-        """Append forecast cycles to a stored grid; see `swellframe.sources.appending.append_cycles`."""
-        return appending.append_cycles(self.stored(datasource_id), cycles, along, issued, step)
+        """Append forecast cycles to a stored grid; see `swellframe.sources.cycles.append_cycles`."""
+        return append_cycles(self.stored(datasource_id), cycles, along, issued, step)
+
+    def append_series(
+        self, datasource_id: str, rows: DataFrame, along: str, series: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Append to each series of a stored table on its own, and return those that are refused, with the reasons."""
+        source = self.stored(datasource_id)
+        entry = source.entry.changed(modified=self.clock())
+        rows = inference.with_utc_time(rows, entry.coordinates)
+        return Appending(source, entry, rows, along, series).series_by_series()
 
     def update_metadata(self, datasource_id: str, **properties: Any) -> Datasource:
         """Change properties of an entry. Its schema, and where its data lies, are not among them."""
@@ -223,31 +269,30 @@ class Store:
         properties.pop("schema", None)
         return self.write_datasource(datasource_id, **properties)
 
-    def delete_datasource(self, datasource_id: str) -> bool:
+    def delete_datasource(self, datasource_id: str) -> Removal:
         """Remove a datasource's entry and its data; see `vacuum` for which files go."""
-        self.stored(datasource_id).delete()
-        return True
+        return self._delete([self.stored(datasource_id).entry.id])
 
-    def apply_retention(self, datasource_id: str, now: Any = None) -> None:
-        """Remove the rows that lie more than the archive period before ``now`` or the forecast horizon after it."""
+    def apply_retention(self, datasource_id: str, now: Any = None) -> list[str]:
+        """Remove the rows more than the archive period before ``now`` or the forecast horizon after it; `vacuum`."""
         source, now = self.stored(datasource_id), self._now(now)
         before, after = source.entry.parchive, source.entry.pforecast
         if before is not None or after is not None:
             source.trim(None if before is None else now - before, None if after is None else now + after)
+        return free_storage(*source.tables)
 
-    def expire(self, now: Any = None) -> list[str]:
-        """Delete the stored datasources whose expiry time has come, and return their ids."""
+    def expire(self, now: Any = None) -> Removal:
+        """Delete the stored datasources whose expiry time has come."""
         due = self.get_catalog().frame.where(f"expires <= {literal(self._now(now))}")
-        return [key for key in Catalog(due, self).ids if key not in self._attached and self.delete_datasource(key)]
+        return self._delete([key for key in Catalog(due, self).keys() if key not in self._attached])
 
     def vacuum(self, datasource_id: str) -> list[str]:
         """Remove the files that this object wrote for a datasource and that are no longer in use.
 
-        Unused folders that other runs wrote are left alone and returned, for an operator to remove.
+        Unused folders that other runs wrote are left alone. They are returned, and named by a `LeftoverFilesWarning`,
+        for an operator or a lifecycle rule to remove.
         """
-        table = self._source(datasource_id).table
-        table.vacuum()
-        return table.unused_folders()
+        return free_storage(*self._source(datasource_id).tables)
 
     def quarantine(self, datasource_id: str) -> VersionedTable:
         """The table of what was refused on its way into a datasource, with the reasons."""
@@ -261,6 +306,12 @@ class Store:
             raise WriteError(f"Datasource {datasource_id!r} is attached, not stored")
         return self._source(self.get_datasource(datasource_id).id)
 
+    def _delete(self, ids: list[str]) -> Removal:
+        sources = [self._source(key) for key in ids]
+        for some in batched(sources, _DELETES_AT_ONCE):
+            side_by_side(self.spark, *(source.delete for source in some))
+        return Removal(ids, free_storage(*(table for source in sources for table in source.tables)))
+
     def _now(self, given: Any) -> dt.datetime:
         return self.clock() if given is None else to_utc(given)
 
@@ -279,24 +330,28 @@ class Store:
         self._source(datasource_id).table.refresh()
         return self._source(datasource_id).entry
 
-    def _evaluate(self, query: Query, now: Any = None) -> Dataset:
-        now, timefilter, geom = self._now(now), query.timefilter, query.geofilter and query.geofilter.geom
-        times = tuple(timefilter.resolved(now)) if timefilter and timefilter.type == "range" else (None, None)
-        layer = self.dataset(geom.id, geom.parameters) if isinstance(geom, FilterGeometry) else None
-        if layer and not layer.has("g"):
-            raise QueryError(f"Datasource {geom.id!r} has no geometries to filter by")
-        dataset = self.dataset(query.datasource, query.parameters, times)
-        return evaluate(query, dataset, now, layer, self._axes_of(query))
-
     def _holds_rows(self, entry: Datasource) -> bool:
         return entry.id not in self._attached and entry.driver not in READERS
 
     def _axes_of(self, query: Query) -> AxisReader | None:
-        """The axes of a whole stored grid. They are remembered until it changes, as reading them takes a scan."""
-        if not self._holds_rows(self.get_datasource(query.datasource)):
+        """The axes of a whole stored grid, from the values recorded with it. They are remembered until it changes."""
+        entry = self.get_datasource(query.datasource)
+        if not self._holds_rows(entry):
             return None
-        state = self._source(query.datasource).table.version.number, query.parameters
-        if self._axis_readers.get(query.datasource, (None,))[0] != state:
-            whole = axis_reader(lambda: self.dataset(query.datasource, query.parameters).frame)
-            self._axis_readers[query.datasource] = state, whole
-        return self._axis_readers[query.datasource][1]
+        source, parameters = self._source(entry.id), {**entry.parameters, **query.parameters}
+
+        def coordinate_values() -> DataFrame:
+            recorded = source.axis_values(parameters.get("group"))
+            return self.dataset(entry.id, parameters).frame if recorded is None else recorded
+
+        state = source.table.version.number, parameters
+        if self._axis_readers.get(entry.id, (None,))[0] != state:
+            self._axis_readers[entry.id] = state, axis_reader(coordinate_values)
+        return self._axis_readers[entry.id][1]
+
+
+def _warn_of_size(n_rows: int, container: str) -> None:
+    if n_rows == 0:
+        warnings.warn("No data found for the query", stacklevel=3)
+    elif n_rows >= LARGE_RESULT_ROWS and container != GRID:
+        warnings.warn(f"The query matches {n_rows} rows; consider a more specific one", stacklevel=3)

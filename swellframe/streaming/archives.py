@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from swellframe.errors import WriteError
 from swellframe.functions.sql import quote
 from swellframe.model.times import to_utc
-from swellframe.sources.appending import append_cycles
+from swellframe.sources.cycles import append_cycles
 from swellframe.sources.stored import StoredSource
 from swellframe.streaming.batches import UNTIL_CAUGHT_UP, write_batches
 
@@ -24,7 +24,7 @@ def append_cycle_stream(
     checkpoint: str,
     trigger: Mapping[str, Any] = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Append forecast cycles, which arrive whole and in order, to a stored grid; each cell records its cycle."""
+    """Append forecast cycles, which arrive in order and may span batches, to a grid; each cell names its cycle."""
     archive.add_columns(cycles.drop(step).schema)
 
     def write(batch: DataFrame, marks: dict[str, int]) -> None:

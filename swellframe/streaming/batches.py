@@ -31,6 +31,7 @@ def write_batches(
 
     After a stop, Spark repeats the batch that it had not confirmed. The batch's number is published together with its
     rows, under the id of the query, which lasts as long as the ``checkpoint`` folder; so a repeat is recognised.
+    The files that a batch replaces are removed at once if this run wrote them.
     """
 
     def write_once(batch: DataFrame, number: int) -> None:
@@ -40,6 +41,7 @@ def write_batches(
         source.quarantine.refresh()
         if not source.has_reached(marks):
             write(batch, marks)
+            source.table.vacuum()
 
     writer = stream.writeStream.foreachBatch(write_once).option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).start()

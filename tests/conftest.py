@@ -30,6 +30,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def given_tables() -> str:
     """A folder of realistic tables; TEST_TABLES picks another of those under TEST_DATA_DIR."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_TABLES", "sf0.01"))
 
 
@@ -59,6 +61,7 @@ def tiny_limits(spark) -> Iterator[None]:
         limits.CALLS_PER_BLOCK.setting: "12",
         limits.POINTS_PER_SQUARE.setting: "4",
         limits.BOX_OVERLAP.setting: "0",
+        limits.CYCLES_PER_PIECE.setting: "2",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
     for name, value in settings.items():

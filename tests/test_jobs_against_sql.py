@@ -21,6 +21,8 @@ WITH_A_LARGE_WAY = [
     "sources_covering_stations",
     "run_workspaces",
     "write_cycle_groups",
+    "append_cycle_verdicts",
+    "append_forecast_cycles",
     "export_grid_chunks",
 ]
 

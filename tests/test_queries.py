@@ -11,8 +11,10 @@ import pytest
 from swellframe import Datasource, Geometry, Query, register_function
 from swellframe.errors import QueryError, UnknownDatasourceError
 from swellframe.operators.named_functions import Outputs
+from swellframe.plans.batch import Answers
 from swellframe.plans.batch_steps import in_long_form
 from swellframe.plans.evaluate import evaluate
+from swellframe.plans.places import rows_near_polygons
 from tests import brute_force
 from tests.support import NAN, assert_rows, frame_of, hours, rows_of
 
@@ -235,6 +237,40 @@ def test_delivery_warns_of_empty_and_of_very_large_results(service, tmp_path, mo
         service.query(datasource="nowhere")
 
 
+def test_a_query_warns_of_an_empty_result_if_asked_to(service):
+    with pytest.warns(UserWarning, match="No data found"):
+        service.query(datasource="table", limit=0, check_size=True)
+
+
+@pytest.mark.parametrize("box", [[-180, -90, 180, 90], [0, -90, 360, 90]])
+def test_a_world_box_keeps_all_of_a_feature_across_its_seam(spark, store, box):
+    seam = box[2] % 360
+    shapes = [Geometry.of_box((seam - 5, 0, seam + 5, 1)), Geometry("MultiPoint", (((seam + 1, 0), (seam - 1, 0)),))]
+    rows = [(n, json.dumps(shape.__geo_interface__)) for n, shape in enumerate(shapes)]
+    entry = Datasource("seam", container="features", coordinates={"g": "geom"})
+    store.attach(entry, frame_of(spark, rows, "n int, geom string"))
+    clipped = store.query(datasource="seam", geofilter={"geom": box})
+    polygon, points = (json.loads(geom) for _, geom in sorted(rows_of(clipped)))
+    assert polygon["type"] == "MultiPolygon"
+    assert [brute_force.area_in_box(part, *box) for part in polygon["coordinates"]] == [5, 5]
+    assert points["coordinates"] == [[box[0] + 1, 0], [box[2] - 1, 0]]
+
+
+def test_a_resolution_finer_than_a_grid_changes_nothing(service):
+    box = {"geom": [-9, -9, 9, 9]}
+    plain, fine = (service.query(datasource="grid", geofilter=box | {"resolution": step}) for step in (0, 0.3))
+    assert_rows(fine, rows_of(plain))
+
+
+def test_a_feature_collection_filters_as_a_layer_does(service):
+    collection = {"type": "FeatureCollection", "features": [{"type": "Feature", "id": 9, "geometry": TRIANGLE}]}
+    query = Query(datasource="table", geofilter=feature(collection))
+    assert Query.parse(query.to_json()) == query
+    assert_rows(service.query(query), rows_of(service.query(datasource="table", geofilter=feature({"id": "zones"}))))
+    near = rows_near_polygons(service.dataset("table"), service.layer(query.geofilter.geom), 3)
+    assert_rows(near.where("distance > 0").select("n", "feature_id", "distance"), [(7, 9, 8**0.5)])
+
+
 def test_a_workspace_gives_each_result_by_its_id(service):
     results = service.run_workspace(
         {"data": [{"datasource": "table", "id": "few", "limit": 3}, {"datasource": "zones"}]}
@@ -279,6 +315,20 @@ MIXED_DOCUMENTS = [
     {"datasource": "table", "geofilter": feature(TWO_POINTS), "levelfilter": {"levels": [0, 1]}},
     {"datasource": "zones", "geofilter": {"geom": [-1, -1, 1, 9]}},
     {"datasource": "zones", "geofilter": feature(TWO_POINTS)},
+    {"datasource": "grid", "geofilter": {"geom": [-2, 0, 2, 4], "resolution": 4}},
+    {"datasource": "table", "crs": 3857, "geofilter": {"geom": [-2e5, -1, 1e3, 2e5]}},
+    {"datasource": "grid", "crs": 3857, "geofilter": feature({"type": "Point", "coordinates": [-1e5, 3e5]})},
+    *(
+        {"datasource": "grid", "variables": ["w"], "aggregate": aggregate}
+        | {"functions": [{"id": "scale", "args": {"factor": factor}, "vselect": ["v"]}]}
+        for factor, aggregate in [(2, None), (-0.5, {"spatial": False})]
+    ),
+    {
+        "datasource": "grid",
+        "geofilter": feature(TWO_POINTS),
+        "timefilter": {"type": "trajectory", "times": ["-PT9H", "2024-02-10"]},
+        "levelfilter": {"type": "trajectory", "levels": [10, 2.5]},
+    },
 ]
 REFUSED_DOCUMENTS = {
     "bad_timefilter": {"datasource": "grid", "timefilter": {"times": []}},
@@ -286,14 +336,44 @@ REFUSED_DOCUMENTS = {
     "unknown_variable": {"datasource": "grid", "variables": ["hs"]},
     "nothing_to_aggregate": {"datasource": "zones", "aggregate": {}},
     "refused: Query: limit cannot be negative": {"datasource": "grid", "limit": -1},
+    "refused: Function: id is the name of a function": {"datasource": "grid", "functions": [{"id": ["scale"]}]},
+    "refused: FilterGeometry: id is the id of a datasource": {"datasource": "grid", "geofilter": feature({"id": 5})},
 }
 
 
+def requests_of(spark, documents):
+    rows = [(n, hours(24), json.dumps(document)) for n, document in enumerate(documents)]
+    return frame_of(spark, rows, "query_id bigint, submitted timestamp_ntz, body string")
+
+
+def test_many_documents_of_one_shape_take_no_more_jobs_than_a_few_and_load_by_id(spark, service, tmp_path):
+    def document(n):
+        site = {"type": "Feature", "properties": {"n": n}, "geometry": {"type": "Point", "coordinates": [n / 500, 1]}}
+        return {
+            "datasource": "grid",
+            "crs": "EPSG:4326",
+            "geofilter": feature(site),
+            "timefilter": {"type": "trajectory", "times": [f"-PT{n}M"]},
+            "levelfilter": AT_SURFACE,
+            "functions": [{"id": "scale", "args": {"factor": n}, "replace": True}],
+        }
+
+    def n_jobs(n_documents):
+        scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+        before = scheduler.numTotalJobs()
+        requests = requests_of(spark, map(document, range(n_documents)))
+        service.answer_all(requests, ["grid"]).write(f"{tmp_path}/{n_documents}")
+        return scheduler.numTotalJobs() - before
+
+    # Adaptive execution may start a few jobs more or less, by the order in which stages end.
+    assert n_jobs(500) <= n_jobs(5) + 5
+    loaded = Answers.read(spark, f"{tmp_path}/500").load(120).select("variable", "value", "properties")
+    assert_rows(loaded, [("v", 120 * plane(22, 0, 1, 0.24), '{"n":120}'), ("w", None, '{"n":120}')])
+
+
 def test_a_table_of_documents_is_answered_like_each_on_its_own(spark, service):
     documents = [*MIXED_DOCUMENTS, {"description": "again", "datasource": "grid"}, *REFUSED_DOCUMENTS.values()]
-    rows = [(n, hours(24), json.dumps(document)) for n, document in enumerate(documents)]
-    requests = frame_of(spark, rows, "query_id bigint, submitted timestamp_ntz, body string")
-    answers = service.answer_all(requests, ["grid", "table", "zones"])
+    answers = service.answer_all(requests_of(spark, documents), ["grid", "table", "zones"])
 
     statuses = [
         *(("ok", n) for n in range(len(MIXED_DOCUMENTS))), ("ok", 0), *((why, None) for why in REFUSED_DOCUMENTS)

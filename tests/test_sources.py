@@ -10,14 +10,16 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from swellframe import Datasource, Registry
 from swellframe.catalog.entries import describe_entry, field_report
-from swellframe.errors import FormatError, UnknownDatasourceError, WriteError
-from swellframe.jobs import interpolation, queries
+from swellframe.errors import FormatError, LeftoverFilesWarning, UnknownDatasourceError, WriteError
+from swellframe.jobs import interpolation, queries, write_log
 from swellframe.jobs.tables import CELL, NOW, read_table
 from swellframe.operators.columns import nan_to_null
 from swellframe.operators.series_log import last_written_readings
+from swellframe.plans.documents import validate_documents
 from swellframe.sources.arrays.importing import import_arrays, read_arrays
 from swellframe.sources.arrays.zarr import write_zarr
 from swellframe.sources.chunk_store import ChunkStore
@@ -51,6 +53,12 @@ def test_a_real_folder_is_listed_like_an_inventory(spark, tmp_path):
             nothing()
 
 
+def test_a_listing_has_empty_and_hidden_files_too(spark, tmp_path):
+    files = {"wave_a.nc": b"x", "wave_empty.nc": b"", "_old/wave_b.nc": b"xy", "s.zarr/v/.zarray": b"{}"}
+    inventory = folder_inventory(spark, write_files(tmp_path, files)).where("modified IS NOT NULL")
+    assert_rows(inventory.drop("modified"), [(name, len(content)) for name, content in files.items()])
+
+
 def test_uploads_are_ingested_once_and_bad_lines_are_kept_with_a_reason(spark, store, tmp_path):
     folder = write_files(tmp_path / "in", {"a.csv": b"time,u\r\n2024-02-10,1\r\nsoon,2\r\n", "b.csv": b"when,u\n"})
     for _ in range(2):
@@ -111,6 +119,16 @@ def test_zarr_version_3_is_read(spark, tmp_path):
     folder = write_files(tmp_path, {"s.zarr/v/zarr.json": json.dumps(array).encode(), **chunks})
     assert_rows(read_arrays(spark, folder).frame, [(0, 1.5), (1, None), (2, 4.0)])
 
+    (tmp_path / "s.zarr/v/zarr.json").write_text(json.dumps(array | {"fill_value": 0, "shape": [5]}))
+    assert_rows(read_arrays(spark, folder).frame.where("site > 2"), [(3, 49.5), (4, 0.0)])
+
+    # A second store that disagrees, and then a chunk that is cut short, both made up for the test.
+    other = {"t.zarr/v/zarr.json": json.dumps(array).encode()}
+    for content, complaint in ((bytes(4), "hold different values"), (bytes(2), "does not have the size")):
+        write_files(tmp_path, other | {"t.zarr/v/c/0": gzip.compress(content)})
+        with pytest.raises(PySparkException, match=complaint):
+            read_arrays(spark, folder).frame.collect()
+
 
 def test_the_example_file_of_the_netcdf_specification_is_read(spark, tmp_path):
     tiny = bytes.fromhex(
@@ -177,6 +195,35 @@ def test_a_registry_warns_records_and_removes(spark, awkward_tables, tmp_path):
     assert {row.datasource_id for row in on_disk.collect()} == {"series-0"}
 
 
+def test_a_later_run_sweeps_once_and_names_the_files_that_it_may_not_free(spark, awkward_tables, tmp_path):
+    catalog, requests = (read_table(spark, awkward_tables, name) for name in ("datasources", "write_requests"))
+    Registry(spark, str(tmp_path)).seed(catalog, last_written_readings(requests))
+    with pytest.warns(LeftoverFilesWarning):
+        first, second = (Registry(spark, str(tmp_path)).sweep(hours(480)) for _ in range(2))
+    assert not first.report.where("status = 'expired'").isEmpty() and first.leftovers
+    assert second.report.where("status = 'expired' OR n_removed > 0").isEmpty()
+
+
+def test_a_log_gives_the_same_catalog_in_parts_and_when_given_again(spark, awkward_tables, tmp_path):
+    catalog, requests = (read_table(spark, awkward_tables, name) for name in ("datasources", "write_requests"))
+    middle = requests.selectExpr("median(request_id)").first()[0]
+    Registry(spark, str(tmp_path)).seed(catalog)
+    for part in (requests.where(f"request_id < {middle}"), requests, requests):
+        Registry(spark, str(tmp_path)).apply_log(part)
+    whole = write_log.replay_catalog_log(spark, awkward_tables)
+    assert_rows(Registry(spark, str(tmp_path)).entries.read().select(*whole.columns), rows_of(whole))
+
+
+def test_of_a_repeated_key_the_last_counts_and_many_unknown_keys_go_to_a_table(spark):
+    bodies = ['{"datasource": 1, "datasource": "waves"}', json.dumps({f"limit{n}": 0 for n in range(30)})]
+    rows = [(n, hours(0), body) for n, body in enumerate(bodies)]
+    requests = frame_of(spark, rows, "query_id long, submitted timestamp_ntz, body string")
+    with pytest.warns(UserWarning, match="all are listed in") as caught:
+        assert_rows(validate_documents(requests).select("verdict"), [("ok",), ("bad_datasource",)])
+    (folder,) = (str(warning.message).split()[-1] for warning in caught if "listed in" in str(warning.message))
+    assert spark.read.parquet(folder).where("message LIKE '%did you mean _limit_?'").count() == 30
+
+
 def test_results_load_by_workspace(spark, tmp_path):
     rows = [(n, f"study {n % 3}") for n in range(9)]
     save_workspace_results(frame_of(spark, rows, "query_id bigint, workspace string"), str(tmp_path))

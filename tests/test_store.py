@@ -9,8 +9,9 @@ import pandas as pd
 import pytest
 
 from swellframe import Box, Catalog, Datasource, Query, Store
-from swellframe.errors import AppendRefusedError, QueryError, UnknownDatasourceError, WriteError
+from swellframe.errors import AppendRefusedError, LeftoverFilesWarning, QueryError, UnknownDatasourceError, WriteError
 from swellframe.jobs.tables import read_table
+from swellframe.sources.derived import refresh_product
 from swellframe.sources.files import Files
 from tests.support import NAN, assert_rows, frame_of, hours, rows_of
 
@@ -136,17 +137,82 @@ def test_the_series_of_a_table_are_appended_to_independently(spark, store):
     assert_rows(store.load_datasource("winds"), rows_of(expected))
 
 
+def test_a_reading_with_a_corrected_position_replaces_the_old_one_unless_positions_name_the_series(spark, store):
+    def readings(*rows):
+        return frame_of(spark, [(hours(t), x, 0.0) for t, x in rows], "time timestamp_ntz, lon double, lat double")
+
+    store.write_datasource("ship", readings((0, 170.0), (1, 171.0)))
+    store.write_datasource("ship", readings((1, 171.5), (2, 172.0)), append="time")
+    assert_rows(store.load_datasource("ship").select("lon"), [(170.0,), (171.5,), (172.0,)])
+    store.write_datasource("ship", readings((2, 100.0)), append="time", series=["lon", "lat"])
+    assert store.load_datasource("ship").count() == 4
+
+
+def test_only_the_series_that_do_not_fit_are_refused_and_a_repeat_changes_nothing(spark, store):
+    def readings(*rows):
+        return frame_of(spark, [(site, hours(t), v) for site, t, v in rows], "site string, time timestamp_ntz, v int")
+
+    batch = readings(("a", 2, 1), ("a", 3, 1), ("b", 1, 1), ("b", 3, 1), ("c", 0, 1))
+    with pytest.raises(UnknownDatasourceError):
+        store.append_series("winds", batch, "time")
+    store.write_datasource("winds", readings(("a", 2, 0), ("b", 2, 0)))
+    for _ in range(2):
+        assert_rows(store.append_series("winds", batch, "time").drop("reason"), [("b", "mismatch")])
+        expected = readings(("a", 2, 1), ("a", 3, 1), ("b", 2, 0), ("c", 0, 1))
+        assert_rows(store.load_datasource("winds"), rows_of(expected))
+    assert store.quarantine("winds").read().where("reason IS NOT NULL").count() == 1
+
+
+def test_a_point_query_of_a_later_run_reads_only_the_days_that_it_asks_for(store, grid):
+    store.write_datasource("waves", grid([0, 24]), container="grid")
+    store.write_datasource("waves", grid([48], hs=3.0).replace(174.0, 173.5, "lon"), append="time")
+    # Damage that is made up for the test shows that the other days are never opened.
+    for path in data_files(store):
+        if path.parent.name.endswith(("0211", "0212")):
+            path.write_text("damaged")
+    points = {"type": "feature", "geom": {"type": "MultiPoint", "coordinates": [[173, -38], [173.25, -38]]}}
+    later_run = Store(store.spark, store.root)
+    found = later_run.query(datasource="waves", geofilter=points, timefilter={"times": [None, hours(1)]})
+    assert_rows(found.select("point_no", "hs"), [(0, 1.0), (1, None)])
+
+
+def test_a_product_is_refreshed_from_its_last_day_on(store, grid):
+    daily = {"datasource": "source", "timefilter": {"times": [None, None], "resolution": "1D", "resample": "mean"}}
+    for run_no, steps in [(1, []), (1, [0, 6, 24]), (2, [0, 6, 24, 30, 48]), (2, [0, 6, 24, 30, 48])]:
+        store.write_datasource("source", grid(steps, hs=float(run_no)), container="grid")
+        refresh_product(Store(store.spark, store.root), "waves", daily, {"run_no": run_no})
+    assert series_at_one_node(store, "hs", "run_no") == [(0, 1, 1), (24, 2, 2), (48, 2, 2)]
+    with pytest.raises(QueryError, match="stand on their own"):
+        refresh_product(store, "waves", daily | {"aggregate": {}})
+
+
 def test_a_batch_that_is_sent_again_is_stored_once(store, grid):
     for number in (0, 1, 1, 0):
         store.write_datasource("waves", grid([number]), batch=("intake", number))
     assert series_at_one_node(store) == [(0,), (1,)]
 
 
-def test_cycles_are_applied_once_and_refusals_are_recorded(store, grid):
-    def cycle(issued, steps):
+@pytest.fixture
+def cycle(grid):
+    def make(issued, steps):
         rows = grid(steps, hs=float(issued), ordered=True)
         return rows.selectExpr("*", f"TIMESTAMP_NTZ '{hours(issued)}' AS issued").withColumnRenamed("sent", "step_no")
 
+    return make
+
+
+def test_a_cycle_that_comes_in_parts_is_judged_whole_and_late_rows_are_recorded(store, grid, cycle):
+    store.write_datasource("waves", grid([0, 6, 12]), container="grid")
+    mended, spoilt = cycle(2, [0, 6, 12]), cycle(3, [12, 30, 18])
+    parts = [mended.where("step_no != 1"), mended.where("step_no = 1"), spoilt.where("step_no < 2")]
+    for part in [*parts, spoilt.where("step_no = 2"), cycle(1, [0])]:
+        Store(store.spark, store.root).append_cycles("waves", part, "time")
+    assert series_at_one_node(store, "hs") == [(0, 2), (6, 2), (12, 2)]
+    refusals = store.quarantine("waves").read().select("issued", "verdict")
+    assert_rows(refusals, [(hours(3), "not_monotonic"), (hours(1), "late")])
+
+
+def test_cycles_are_applied_once_and_refusals_are_recorded(store, grid, cycle):
     cycles = cycle(2, [6, 12]).union(cycle(3, [9, 12])).union(cycle(4, [12, 18]))
     with pytest.raises(UnknownDatasourceError):
         store.append_cycles("waves", cycles, along="time")
@@ -202,8 +268,11 @@ def test_deleting_removes_only_the_files_of_this_run(store, grid):
     store.write_datasource("lasting", expires="2024-03-02")
     later_run = Store(store.spark, store.root, store.clock)
     later_run.write_datasource("waves", grid([24]), append=True)
-    assert later_run.expire() == ["waves"] and "waves" not in store and later_run.get_catalog().ids == ["lasting"]
-    assert later_run.vacuum("waves") == [str(path.parent) for path in data_files(store)] != []
+    with pytest.warns(LeftoverFilesWarning) as caught:
+        ids, leftovers = later_run.expire()
+    assert ids == ["waves"] and "waves" not in store and later_run.get_catalog().ids == ["lasting"]
+    assert caught.pop(LeftoverFilesWarning).message.folders == leftovers
+    assert later_run.vacuum("waves") == leftovers == [str(path.parent) for path in data_files(store)] != []
     assert store.vacuum("waves") == [] and not data_files(store)
 
 
@@ -238,6 +307,13 @@ def test_a_broken_catalog_entry_comes_as_none(spark, store, awkward_tables):
     assert Catalog(read_table(spark, awkward_tables, "datasources"), store)["Upper"] is None
 
 
+def test_the_cache_keeps_the_results_for_different_moments_apart(store, grid):
+    store.attach(Datasource("waves", coordinates={"t": "time"}), grid([0, 48]))
+    for now in (hours(1), hours(49)):
+        last_day = store.query(datasource="waves", timefilter={"times": ["-P1D", "PT0S"]}, cache_timeout=600, now=now)
+        assert_rows(last_day.select("time").distinct(), [(now - dt.timedelta(hours=1),)])
+
+
 def test_the_cache_serves_until_its_timeout_and_never_serves_damage(spark, grid, tmp_path):
     now, query = hours(0), Query(datasource="waves")
     store = Store(spark, str(tmp_path), clock=lambda: now)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -80,6 +81,11 @@ def test_daily_figures(store, readings, run_with_a_stop, awkward_tables):
     assert_matches_sql(days, streams_sql.STREAM_RESAMPLE_MEAN, awkward_tables)
 
 
+def test_a_stream_removes_the_files_that_it_replaces(store, readings):
+    summarise_periods(readings, store, "daily", [], "time_utc", "hs", "1D", f"{store.root}/progress").awaitTermination()
+    assert len(list(Path(store.root).rglob("*.parquet"))) == len(store.load_datasource("daily").inputFiles())
+
+
 def test_rolling_archive(store, readings, run_with_a_stop, awkward_tables):
     def start(own, checkpoint):
         archive = own.declare("rolling", readings.schema, parchive="P14D", pforecast="P7D", **READINGS)
@@ -90,10 +96,15 @@ def test_rolling_archive(store, readings, run_with_a_stop, awkward_tables):
     assert_matches_sql(kept, streams_sql.STREAM_ROLLING_ARCHIVE, awkward_tables)
 
 
-def test_forecast_cycles(spark, store, run_with_a_stop, awkward_tables, tmp_path):
+@pytest.mark.parametrize("in_whole_cycles", [True, False])
+def test_forecast_cycles(spark, store, run_with_a_stop, awkward_tables, tmp_path, in_whole_cycles):
     table = pq.read_table(f"{awkward_tables}/forecast_grid.parquet")
     issues = table["issued"].unique().sort()
     parts = [table.filter(pc.is_in(table["issued"], some)) for some in (issues[:2], issues[2:3], issues[3:])]
+    if not in_whole_cycles:
+        third = len(table) // 3 + 1
+        shuffled = table.sort_by([("issued", "ascending"), ("step_no", "descending")])
+        parts = [shuffled.slice(n * third, third) for n in range(3)]
     cycles = as_stream(spark, tmp_path / "in", "forecast_grid", parts)
     store.write_datasource("waves", read_table(spark, awkward_tables, "wave_grid"), container="grid")
     run_with_a_stop(lambda own, at: append_cycle_stream(cycles, own.stored("waves"), "issued", "step_no", at))
