@@ -120,7 +120,8 @@ def train_language_model(labelled: DataFrame, max_documents_per_language: int =
                 seen = np.flatnonzero(counts)
                 yield pa.record_batch({"language": np.full(len(seen), language), "slot": seen, "n": counts[seen]})
 
-    counted = _sample(labelled, n_rows, max_documents_per_language).mapInArrow(count, "language long, slot long, n long")
+    sample = _sample(labelled, n_rows, max_documents_per_language)
+    counted = sample.mapInArrow(count, "language long, slot long, n long")
     found = grouped(counted, ["language", "slot"], {"n": "sum(n)"}).toArrow()
     counts = np.zeros((len(languages), N_FEATURES + N_CLASSES), np.float32)
     counts[found["language"].to_numpy(), found["slot"].to_numpy()] = found["n"].to_numpy()
@@ -145,10 +146,11 @@ def identify_languages(documents: DataFrame, model: LanguageModel, switch_penalt
 
 
 def keep_identified(
-    documents: DataFrame, model: LanguageModel, min_score: float = 0.65, switch_penalty: float = 12.0
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5, switch_penalty: float = 12.0
 ) -> DataFrame:
     """The rows, with all their columns, to which `identify_languages` gives a language with ``min_score`` or more."""
-    judged = on_all_cores(documents).select(F.struct("*").alias("row"), _verdict(model, switch_penalty).alias("verdict"))
+    verdict = _verdict(model, switch_penalty).alias("verdict")
+    judged = on_all_cores(documents).select(F.struct("*").alias("row"), verdict)
     return judged.where(f"verdict.lang_pred != '{UNDETERMINED}' AND verdict.score >= {min_score}").select("row.*")
 
 

@@ -11,7 +11,8 @@ from tests.llm.brute_force import sha256
 from tests.llm.samples import with_clashing_columns
 from tests.support import assert_rows, frame_of
 
-TRICKY = st.lists(st.sampled_from([*CHATML.control_strings, "<", "\\", "|im_end|>", "|", "\n", "{text}", "é"])).map("".join)
+PIECES = [*CHATML.control_strings, "<", "\\", "|im_end|>", "|", "\n", "{text}", "é"]
+TRICKY = st.lists(st.sampled_from(PIECES)).map("".join)
 
 
 def turns_of(spark, rows):
@@ -32,7 +33,8 @@ def test_any_turns_can_be_read_back_and_imitate_no_marker(turns):
 
 
 def test_the_template_decides_what_is_under_the_loss():
-    assert [segment["text"] for segment in CHATML.run([("user", "q"), ("assistant", "a")])[0] if segment["loss"]] == ["a"]
+    segments, _ = CHATML.run([("user", "q"), ("assistant", "a")])
+    assert [segment["text"] for segment in segments if segment["loss"]] == ["a"]
     with_end = replace(CHATML, segments=(Segment("<|im_start|>{role}: "), Segment("{text}<|im_end|>", ("assistant",))))
     assert with_end.run([("assistant", "a")])[0][1] == {"text": "a<|im_end|>", "loss": True}
 

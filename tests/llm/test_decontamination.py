@@ -37,7 +37,8 @@ def test_only_the_contaminated_rows_are_dropped(spark):
     documents = documents_of(spark, rows)
     kept = drop_leaks(documents, items_of(spark, items), min_containment=0.5)
     assert kept.columns == documents.columns
-    assert_rows(kept.select("doc_id", "text"), [row for row in rows if not brute_force.leaks([row], items, Fraction(1, 2))])
+    clean = [row for row in rows if not brute_force.leaks([row], items, Fraction(1, 2))]
+    assert_rows(kept.select("doc_id", "text"), clean)
 
 
 def test_an_empty_table_on_either_side_gives_no_pairs(spark):

@@ -20,7 +20,8 @@ def test_the_tree_finds_the_pairs_that_comparing_all_finds(n_tokens, least):
     sets += [{5000}, {5001}]
     stored, probes = np.arange(20, 82), np.arange(60)
     results = similar_sets([np.array(sorted(own)) for own in sets], stored, probes, least)
-    expected = {(a, b) for a in stored for b in probes if a != b and len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b])}
+    pairs = ((a, b) for a in stored for b in probes if a != b)
+    expected = {(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b])}
     assert expected and {(member, probe) for member, found in results for probe in found} == expected
 
 

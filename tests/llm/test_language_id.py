@@ -44,7 +44,8 @@ def test_mixed_text_is_cut_where_the_language_changes(spark, model):
     parts = [("ka", "𝄞 " + say("ka", 60)), ("br", say("br", 12)), ("el", "ΛΑ"), ("ka", say("ka", 10, 1))]
     text = ". ".join(part for _, part in parts)
     [(_, lang, score, spans)] = rows_of(identify_languages(documents_of(spark, [(1, text)]), model))
-    assert [(span["lang"], text[span["start"] : span["end"]]) for span in spans] == [(l, p.strip("𝄞 ")) for l, p in parts]
+    labelled = [(span["lang"], text[span["start"] : span["end"]]) for span in spans]
+    assert labelled == [(name, part.strip("𝄞 ")) for name, part in parts]
     own = sum(character.isalpha() for name, part in parts for character in part if name == "ka")
     assert (lang, score) == ("ka", pytest.approx(own / sum(map(str.isalpha, text)), abs=1e-3))
 
@@ -63,7 +64,7 @@ def test_awkward_rows_each_get_an_answer(spark, model):
     sure = [(None, "ru", 1.0), (6, "br", 1.0), (7, "el", 1.0), (7, "el", 1.0)]
     assert_rows(found, [*undetermined, (5, "ka", 0.0), *sure, (8, "ru", 0.5)])
 
-    kept = keep_identified(documents, model)
+    kept = keep_identified(documents, model, min_score=0.65)
     assert kept.columns == documents.columns
     assert_rows(kept.select("doc_id"), [row[:1] for row in sure])
 

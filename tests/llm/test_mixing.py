@@ -15,7 +15,8 @@ def targets_of(sizes: dict, weights: dict) -> dict:
     while True:
         left = sum(sizes.values()) - sum(3 * sizes[source] for source in full)
         level = left / sum(weight for source, weight in weights.items() if source not in full)
-        if not (over := {source for source in sizes if source not in full and level * weights[source] > 3 * sizes[source]}):
+        over = {source for source in sizes.keys() - full if level * weights[source] > 3 * sizes[source]}
+        if not over:
             return {source: 3 * sizes[source] if source in full else level * weights[source] for source in sizes}
         full |= over
 

@@ -34,7 +34,8 @@ def test_known_formats_are_found_too(spark, tmp_path):
 def test_only_new_blobs_and_new_rule_versions_are_scanned(spark, tmp_path):
     def scan(rows, rules):
         ledger = SecretLedger(spark, str(tmp_path / "ledger"))
-        found = findings(ledger.scan(frame_of(spark, rows, "path string, rev int, text string"), ["path", "rev"], rules))
+        versions = frame_of(spark, rows, "path string, rev int, text string")
+        found = findings(ledger.scan(versions, ["path", "rev"], rules))
         return sorted(found), ledger.entries().count()
 
     history = [("a", 1, HEX), ("a", 2, "mended"), ("b", 1, HEX)]
