@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from swellframe.llm.arrays import file_system, portions
+from swellframe.llm.arrays import portions
 from swellframe.llm.corpus import TEXT
 from swellframe.llm.scaling import stored
 from swellframe.llm.tokenizing import ID_TYPE, Encoder
@@ -31,6 +31,7 @@ from swellframe.operators.aggregate import grouped
 from swellframe.operators.joins import estimated_bytes
 from swellframe.session import ship_with_tasks
 from swellframe.sources.files import Files
+from swellframe.sources.task_files import file_system
 
 ship_with_tasks(__name__)
 
@@ -48,7 +49,7 @@ _ENTRY = pa.schema(
 )
 _INPUT_BYTES_PER_SHARD = 128 * 2**20
 _MOST_SHARDS = 1_000_000
-_TEXT_BYTES_PER_CALL = 4 * 2**20
+_TEXT_BYTES_PER_CALL = 2**18
 
 
 def write_tokens(
@@ -62,8 +63,8 @@ def write_tokens(
     """Encode every text, append ``end_id`` to each, and write the ids in ascending ``doc_id`` order to a new folder.
 
     The ``documents`` table gives each row's ``doc_id``, its ``start`` among all ids and its ``n_tokens``. By default
-    there is a shard for every 128 MiB of input, and at least one per core. Every attempt of a task writes a file of
-    its own and the index names only the attempt that Spark accepted, so retries and lost executors do no harm.
+    there is a shard for every 128 MiB of input, and at least one per shuffle partition. Every attempt of a task writes
+    a file of its own and the index names only the one that Spark accepted, so retries and lost executors do no harm.
 
     A null or empty text is just the end id. Null ids come last; rows with one id are all written, ordered by text.
     Other columns are ignored, and no rows give empty tables and no shards.
@@ -73,13 +74,12 @@ def write_tokens(
     if files.exists(folder):
         raise FileExistsError(f"Token files need a new folder, but {folder} exists")
     shards_folder = files.qualified(f"{folder}/shards")
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder, shard = Encoder(definition.value), _ShardWriter(shards_folder, chunk_ids)
+        encoder, shard = _encoder_in(shared.value), _ShardWriter(shards_folder, chunk_ids)
         for batch in chain([first], batches):
             for rows in portions(batch["text"], _TEXT_BYTES_PER_CALL):
                 ids, offsets = encoder.encode(batch["text"][rows])
@@ -87,7 +87,7 @@ def write_tokens(
         yield shard.close()
 
     by_size = min(estimated_bytes(documents) // _INPUT_BYTES_PER_SHARD, _MOST_SHARDS)
-    n_shards = n_shards or max(by_size, spark.sparkContext.defaultParallelism)
+    n_shards = n_shards or max(by_size, int(spark.conf.get("spark.sql.shuffle.partitions")))
     by_id = F.asc_nulls_last("doc_id")
     ranges = documents.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text").repartitionByRange(n_shards, by_id)
     entries = ranges.sortWithinPartitions(by_id, "text").mapInArrow(write_shard, from_arrow_schema(_ENTRY))
@@ -139,6 +139,14 @@ def unpack_chunk(frames: bytes, plane_bytes: Sequence[int]) -> np.ndarray:
     return np.stack([np.frombuffer(plane, np.uint8) for plane in planes], axis=1).view(ID_TYPE).ravel()
 
 
+def _encoder_in(shared: dict) -> Encoder:
+    """A worker keeps a broadcast value from task to task, and so the encoder in it with the words that it knows."""
+    if "encoder" not in shared:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        shared["encoder"] = Encoder(shared["definition"])
+    return shared["encoder"]
+
+
 class _ShardWriter:
     """Writes the ids of one task's documents to a new file, chunk by chunk."""
 

@@ -1,13 +1,13 @@
-"""Encoding texts with the ``tokenizers`` library, which is asked about each distinct word only once."""
+"""Encoding texts with the ``tokenizers`` library, which is asked only about words that it has not met lately."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
 
 from swellframe.llm.arrays import bytes_of, distinct_pieces, offsets_of, ranges
@@ -21,69 +21,109 @@ ID_TYPE = np.dtype("<u4")
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _WIDE_SPACE_ENDINGS = [int.from_bytes(chr(space).encode()[-2:]) for space in _WIDE_SPACES]
 
-_SPACE, _LINE_FEED = b" \n"
+_SPACE = ord(" ")
+_SEPARATORS, _PUNCTUATION = b" \n", b".,;:!?"
 _WORDS_PER_CALL = 256
 
+# A remembered word is known by these three numbers: its bytes, padded with zeros, and in the last byte its length.
+_KEY_BYTES = 24
+_KEY_MASKS = np.tril(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8), -1).view("<u8")
+_KEY_MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+
 
 class Encoder:
     """Gives the ids that the tokenizer with a JSON ``definition`` gives for whole texts, without added special tokens.
 
-    Plain byte-level BPE never merges across the start of white space. For such a tokenizer texts are cut there, and
-    the ids of up to ``remembered_words`` pieces are remembered. Any other tokenizer gets whole texts.
+    Plain byte-level BPE never merges across the start of white space, nor a letter with punctuation. For such a
+    tokenizer texts are cut into words there, and the ids of up to 2 ** ``memory_bits`` words are remembered. Any other
+    tokenizer gets whole texts.
     """
 
-    def __init__(self, definition: str, remembered_words: int = 1_000_000):
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, definition: str, memory_bits: int = 21):
+        self._tokenizer, described = Tokenizer.from_str(definition), json.loads(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._is_wordwise = _never_merges_words(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-        self._most_known = remembered_words
+        self._memory = _WordMemory(memory_bits) if _never_merges_words(described) else None
+        in_added_tokens = set("".join(token["content"] for token in described["added_tokens"]).encode())
+        self._may_start_word = np.isin(np.arange(256), list({*_SEPARATORS, *_PUNCTUATION} - in_added_tokens))
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the `offsets_of` the texts in them."""
-        if not self._is_wordwise:
+        if self._memory is None:
             each = [self._ids(text) for text in texts.to_pylist()]
             return np.fromiter(chain.from_iterable(each), ID_TYPE), offsets_of(np.array(list(map(len, each))))
         data, offsets = bytes_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(_is_separator(data))
-        is_cut[spaces] = _ends_word(data, spaces)
+        is_cut = np.append(self._may_start_word[data], True)
+        candidates = np.flatnonzero(is_cut[:-1])
+        is_cut[candidates] = _follows_word(data, candidates)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words, which = distinct_pieces(data, cuts)
-
-        packed = self._packed_ids(words.to_numpy(zero_copy_only=False).tolist())
-        n_ids = np.fromiter(map(len, packed), np.int64, len(packed)) // ID_TYPE.itemsize
-        ids = np.frombuffer(b"".join(packed), ID_TYPE)[ranges(offsets_of(n_ids)[which], n_ids[which])]
-        return ids, offsets_of(n_ids[which])[np.searchsorted(cuts, offsets)]
+        starts, lengths = cuts[:-1], np.diff(cuts)
+
+        keys = _keys(data, starts, lengths)
+        first_id, n_ids = self._memory.recall(keys)
+        new = np.flatnonzero((n_ids == 0) | (lengths >= _KEY_BYTES))
+        if len(new):
+            words, which = distinct_pieces(data[ranges(starts[new], lengths[new])], offsets_of(lengths[new]))
+            ids, bounds = self._encode_words(*bytes_of(words))
+            n_ids[new] = np.diff(bounds)[which]
+            first_id[new] = self._memory.remember(keys[new], ids, bounds[which], n_ids[new])
+        return self._memory.ids[ranges(first_id, n_ids)], offsets_of(n_ids)[np.searchsorted(cuts, offsets)]
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > self._most_known:
-            self._known.clear()
-        self._learn([word for word in words if word not in self._known])
-        return list(map(self._known.__getitem__, words))
-
-    def _learn(self, words: Sequence[bytes]) -> None:
-        """Encode new words, many to a call where joining them is safe, and part the ids by the bytes they stand for."""
-        if not words:
-            return
-        joined = b"".join(words)
-        data, offsets = np.frombuffer(joined, np.uint8), offsets_of(np.fromiter(map(len, words), np.int64))
-        seams = offsets[1:-1]
-        is_open = _is_separator(data[seams]) & _ends_word(data, seams)
-        is_open[_WORDS_PER_CALL::_WORDS_PER_CALL] = False
-        calls = pairwise([0, *seams[~is_open].tolist(), len(joined)])
+    def _encode_words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words, many to a call where joining them is safe, and part the ids by the bytes they stand for."""
+        seams, joined = offsets[1:-1], data.tobytes()
+        is_safe = self._may_start_word[data[seams]] & _follows_word(data, seams)
+        is_safe[_WORDS_PER_CALL::_WORDS_PER_CALL] = False
+        calls = pairwise([0, *seams[~is_safe].tolist(), len(joined)])
         ids = np.fromiter(chain.from_iterable(self._ids(joined[start:end].decode()) for start, end in calls), ID_TYPE)
-        cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets) * ID_TYPE.itemsize
-        packed = ids.tobytes()
-        self._known.update(zip(words, [packed[start:end] for start, end in pairwise(cuts.tolist())]))
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+
+
+class _WordMemory:
+    """A hash table from words to places in ``ids``, in which a new word pushes out the one that had its slot."""
+
+    def __init__(self, bits: int):
+        self._bits, self._n_ids = bits, 0
+        self._slots, self.ids = np.zeros((2**bits, len(_KEY_MIXERS) + 1), np.uint64), np.empty(0, ID_TYPE)
+
+    def recall(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each word's first id, and the number of its ids, which is 0 for an unknown word."""
+        if self._n_ids > 4 * len(self._slots):
+            self._slots[:], self._n_ids = 0, 0
+        *stored, place = self._slots.take(self._slot_of(keys), axis=0).T
+        is_same = np.logical_and.reduce([own == other for own, other in zip(keys.T, stored)])
+        place = place.astype(np.int64) * is_same
+        return place >> 32, place & 0xFFFFFFFF
+
+    def remember(self, keys: np.ndarray, ids: np.ndarray, first_id: np.ndarray, n_ids: np.ndarray) -> np.ndarray:
+        """Take in words with their places in ``ids``, and give the places of their first ids here."""
+        start, self._n_ids = self._n_ids, self._n_ids + len(ids)
+        if self._n_ids > len(self.ids):
+            self.ids = np.concatenate([self.ids[:start], np.empty(self._n_ids, ID_TYPE)])
+        self.ids[start : self._n_ids] = ids
+        slots, one_each = np.unique(self._slot_of(keys), return_index=True)
+        self._slots[slots] = np.column_stack([keys, ((start + first_id) << 32 | n_ids).astype(np.uint64)])[one_each]
+        return start + first_id
+
+    def _slot_of(self, keys: np.ndarray) -> np.ndarray:
+        hashes = sum(part * mixer for part, mixer in zip(keys.T, _KEY_MIXERS))
+        return ((hashes ^ hashes >> 32) * _KEY_MIXERS[0] >> (64 - self._bits)).view(np.int64)
+
+
+def _keys(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The key of each word. Words that are too long for one get a length that no other key has."""
+    lengths = np.minimum(lengths, _KEY_BYTES)
+    keys = sliding_window_view(np.append(data, np.zeros(_KEY_BYTES, np.uint8)), _KEY_BYTES)[starts]
+    keys.view("<u8")[:] &= _KEY_MASKS.take(lengths, axis=0)
+    keys[:, -1] = lengths
+    return keys.view("<u8")
 
 
 def _never_merges_words(definition: dict) -> bool:
@@ -104,14 +144,10 @@ def _never_merges_words(definition: dict) -> bool:
     )
 
 
-def _is_separator(data: np.ndarray) -> np.ndarray:
-    return (data == _SPACE) | (data == _LINE_FEED)
-
-
-def _ends_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Whether the character before each place is certainly not white space."""
+def _follows_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether a word certainly ends before each place: at a separator in no white space, elsewhere in a letter."""
     last = data[places - 1]
-    is_end = last > _SPACE
-    wide = np.flatnonzero(last > 127)
+    is_end = np.where(data[places] <= _SPACE, last > _SPACE, (last | 0x20) - np.uint8(ord("a")) < 26)
+    wide = np.flatnonzero(is_end & (last > 127))
     is_end[wide] = ~np.isin(data[places[wide] - 2].astype(np.int32) << 8 | last[wide], _WIDE_SPACE_ENDINGS)
     return is_end

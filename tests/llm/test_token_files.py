@@ -16,7 +16,8 @@ from swellframe.llm.tokenizing import Encoder
 from tests.llm.samples import awkward_rows, by_id, documents_of
 from tests.support import rows_of
 
-PIECES = [" ", "  ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u2028", "\u3000", "'s", "a", "é", "à", "1", "?", "<|endoftext|>"]
+SPACES = [" ", "  ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", " ", "　"]
+PIECES = [*SPACES, "'s", "a", "é", "à", "1", "?", ".", "\0", "long" * 6, "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=4)).map("".join), min_size=1)
 
 
@@ -27,7 +28,7 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoders(request):
     path = tokenizer_file(request.param)
-    return Encoder(Path(path).read_text(encoding="utf-8"), remembered_words=50), Tokenizer.from_file(path)
+    return Encoder(Path(path).read_text(encoding="utf-8"), memory_bits=6), Tokenizer.from_file(path)
 
 
 @settings(deadline=None, database=None, max_examples=300)
