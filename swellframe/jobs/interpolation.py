@@ -10,9 +10,10 @@ from swellframe.functions.positions import grid_longitude, valid_position
 from swellframe.functions.sql import literal
 from swellframe.jobs.tables import CELL, DEPTH_CELL, open_store, read_table
 from swellframe.operators.aggregate import grouped
+from swellframe.operators.axes import read_axes
 from swellframe.operators.fields import grid_at_values
-from swellframe.operators.interpolate import At, sample_grid
-from swellframe.operators.joins import spread
+from swellframe.operators.interpolate import At, nearest_node, sample_grid
+from swellframe.operators.joins import join_summary, spread
 from swellframe.operators.spatial import POINT_TYPES, point_positions, valid_geometries
 from swellframe.operators.tracks import report_unusable_tracks, track_points
 from swellframe.session import checkpointed, side_by_side, work_folder
@@ -87,16 +88,25 @@ def levels_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature statistics over time at three depths of the water column nearest each station, per member."""
-    points = _stations(spark, data_dir).selectExpr("*", "explode(array(2.5D, 35D, 150D)) AS depth_m")
-    at, grid = [*at_position("nearest"), At("depth_m", "depth_m")], read_table(spark, data_dir, "depth_grid")
-    sampled = sample_grid(grid, points, at, ["temperature"], across=["ensemble", "time_utc"])
+    grid, node = read_table(spark, data_dir, "depth_grid"), ["longitude", "latitude"]
+    axes, stations = read_axes(grid, [*node, "depth_m", "ensemble", "time_utc"]), _stations(spark, data_dir)
+    for place in at_position("nearest"):
+        axis = axes[place.coordinate]
+        located = axis.locate(stations.selectExpr("*", f"{place.value} AS _at"), "_at", "_at")
+        stations = located.selectExpr(*stations.columns, f"{nearest_node('_at', axis)} AS node_{axis.name}")
+    # Stations that share a node share its statistics, which are worked out once.
+    keys = [f"node_{name}" for name in node]
+    points = grouped(stations, keys, {}).selectExpr("*", "explode(array(2.5D, 35D, 150D)) AS depth_m")
+    at = [*(At(name, key, "nearest") for name, key in zip(node, keys)), At("depth_m", "depth_m")]
+    sampled = sample_grid(grid, points, at, ["temperature"], ["ensemble", "time_utc"], axes)
     statistics = {
         "n_times": "count(temperature)",
         "temperature_mean": "avg(temperature)",
         "temperature_min": "min(temperature)",
         "temperature_max": "max(temperature)",
     }
-    return grouped(sampled, ["station_id", "ensemble", "depth_m"], statistics)
+    profiles = grouped(sampled, [*keys, "ensemble", "depth_m"], statistics)
+    return join_summary(stations.select("station_id", *keys), profiles, keys, "inner").drop(*keys)
 
 
 def track_sample_linear(spark: SparkSession, data_dir: str) -> DataFrame:

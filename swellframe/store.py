@@ -27,6 +27,7 @@ from swellframe.model.times import EPOCH, to_utc, utc_now
 from swellframe.operators.axes import AxisReader, axis_reader
 from swellframe.operators.columns import decode
 from swellframe.operators.cycles import CycleVerdict
+from swellframe.operators.joins import estimated_bytes
 from swellframe.plans.batch import Answers, answer_all
 from swellframe.plans.evaluate import evaluate, first_rows
 from swellframe.plans.places import layer_of
@@ -85,6 +86,7 @@ class Store:
     def attach(self, entry: Datasource, frame: DataFrame | None = None) -> None:
         """Make a datasource known to this object alone, writing nothing: a frame, or files that ``entry`` names."""
         self._attached[entry.id] = entry, frame
+        self._axis_readers.pop(entry.id, None)
 
     def get_datasource(self, datasource_id: str) -> Datasource:
         """The catalog entry of a datasource."""
@@ -169,7 +171,8 @@ class Store:
         now, timefilter = self._now(now), query.timefilter
         times = tuple(timefilter.resolved(now)) if timefilter and timefilter.type == "range" else (None, None)
         dataset = self.dataset(query.datasource, query.parameters, times)
-        return evaluate(query, dataset, now, self.layer(query.geofilter and query.geofilter.geom), self._axes_of(query))
+        axes = self._axes_of(query, dataset.frame) if dataset.container == GRID else None
+        return evaluate(query, dataset, now, self.layer(query.geofilter and query.geofilter.geom), axes)
 
     def layer(self, geom: Any) -> Dataset | None:
         """The features that a geofilter's ``geom`` stands for, if it is a collection or names another datasource."""
@@ -333,18 +336,22 @@ class Store:
     def _holds_rows(self, entry: Datasource) -> bool:
         return entry.id not in self._attached and entry.driver not in READERS
 
-    def _axes_of(self, query: Query) -> AxisReader | None:
-        """The axes of a whole stored grid, from the values recorded with it. They are remembered until it changes."""
+    def _axes_of(self, query: Query, frame: DataFrame) -> AxisReader:
+        """The axes of a whole grid, remembered until it changes.
+
+        A stored grid has their values recorded with it. Those of any other take one scan of its coordinates.
+        """
         entry = self.get_datasource(query.datasource)
-        if not self._holds_rows(entry):
-            return None
         source, parameters = self._source(entry.id), {**entry.parameters, **query.parameters}
 
         def coordinate_values() -> DataFrame:
-            recorded = source.axis_values(parameters.get("group"))
+            recorded = source.axis_values(parameters.get("group")) if self._holds_rows(entry) else None
             return self.dataset(entry.id, parameters).frame if recorded is None else recorded
 
-        state = source.table.version.number, parameters
+        if self._holds_rows(entry):
+            state = source.table.version.number, parameters
+        else:
+            state = sorted(frame.inputFiles()), estimated_bytes(frame), parameters
         if self._axis_readers.get(entry.id, (None,))[0] != state:
             self._axis_readers[entry.id] = state, axis_reader(coordinate_values)
         return self._axis_readers[entry.id][1]
