@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from swellframe.functions.sql import literal
+from swellframe.functions.sql import let, literal
 from swellframe.llm.corpus import TEXT
 from swellframe.operators.aggregate import grouped
 from swellframe.session import ship_with_tasks
@@ -27,6 +27,7 @@ REJECTED = "rejected"
 
 _ESCAPE = "\\"
 _PART_CHARS = 2**20
+_BLOCKS_PER_CHAIN = 4096
 _ROWS_PER_BATCH = 128
 _PART_COLUMNS = (
     "block bigint, part bigint, n_turns bigint, segments array<struct<text: string, loss: boolean>>,"
@@ -148,11 +149,13 @@ def format_chats(turns: DataFrame, template: ChatTemplate = CHATML, turns_per_pa
 
 
 def judge_chats(parts: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
-    """Per conversation of `format_chats`: the ``end_state`` of the machine, and whether that makes it ``valid``."""
-    in_order = "array_sort(collect_list(struct(block, part, map_entries(moves) AS moves)))"
-    step = f"(state, piece) -> coalesce(try_element_at(map_from_entries(piece.moves), state), {literal(REJECTED)})"
-    start = f"string({literal(next(iter(template.transitions)))})"
-    ends = grouped(parts, ["conv_id"], {"end_state": f"aggregate({in_order}, {start}, {step})"})
+    """Per conversation of `format_chats`: the ``end_state`` of the machine, and whether that makes it ``valid``.
+
+    The moves of neighbouring blocks are chained first, so that no task gathers all parts of a very long conversation.
+    """
+    stretches = _chained(parts.selectExpr("*", f"block DIV {_BLOCKS_PER_CHAIN} AS stretch"), ["stretch"], "block, part")
+    start = literal(next(iter(template.transitions)))
+    ends = _chained(stretches, [], "stretch").selectExpr("conv_id", f"moves[{start}] AS end_state")
     return ends.selectExpr("*", f"end_state IN ({', '.join(map(literal, template.accepting))}) AS valid")
 
 
@@ -172,6 +175,15 @@ def digest_chats(parts: DataFrame, template: ChatTemplate = CHATML) -> DataFrame
     return _map_rows(ordered.select("conv_id", "segments"), digest, _DIGEST_COLUMNS)
 
 
+def _chained(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Per conversation and ``keys``, the ``moves`` of all its rows taken one after another."""
+    in_order = f"sort_array(collect_list(struct({order}, map_entries(moves) AS moves))).moves"
+    onward = f"coalesce(try_element_at(map_from_entries(next), state), {literal(REJECTED)})"
+    step = f"(so_far, next) -> transform_values(so_far, (first, state) -> {onward})"
+    chain = let(f"aggregate(slice(steps, 2, size(steps)), map_from_entries(steps[0]), {step})", steps=in_order)
+    return grouped(parts, ["conv_id", *keys], {"moves": chain})
+
+
 def _parts(rows: Iterable[dict], most_turns: int) -> Iterator[list[tuple[str, str]]]:
     part, n_chars = [], 0
     for row in rows:

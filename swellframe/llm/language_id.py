@@ -101,8 +101,8 @@ class LanguageModel:
 def train_language_model(labelled: DataFrame, max_documents_per_language: int = 2000) -> LanguageModel:
     """Learn from the ``text`` of the rows whose ``lang`` is not null.
 
-    Of a language with more than ``max_documents_per_language`` rows, a repeatable sample of at most that many is
-    used. Without any labelled row the model knows no language.
+    Copies of a text count once, and of a language with more than ``max_documents_per_language`` rows a repeatable
+    sample of at most that many is used. Without any labelled row the model knows no language.
     """
     labelled = labelled.where("lang IS NOT NULL").selectExpr("string(lang) AS lang", f"{TEXT} AS text")
     totals = grouped(labelled, ["lang"], {"n_rows": "count(1)"}).orderBy(F.desc("n_rows"), "lang")
@@ -148,7 +148,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel, switch_penalt
 def keep_identified(
     documents: DataFrame, model: LanguageModel, min_score: float = 0.5, switch_penalty: float = 12.0
 ) -> DataFrame:
-    """The rows, with all their columns, to which `identify_languages` gives a language with ``min_score`` or more."""
+    """The rows, with all their columns, to which `identify_languages` gives a language with ``min_score`` or more.
+
+    A model that knows no language has no grounds to reject any but the texts without a letter.
+    """
+    if not model.languages:
+        return documents.where(F.expr(TEXT).rlike(r"\p{L}"))
     verdict = _verdict(model, switch_penalty).alias("verdict")
     judged = on_all_cores(documents).select(F.struct("*").alias("row"), verdict)
     return judged.where(f"verdict.lang_pred != '{UNDETERMINED}' AND verdict.score >= {min_score}").select("row.*")
@@ -164,13 +169,14 @@ def _verdict(model: LanguageModel, switch_penalty: float) -> Column:
 
 
 def _sample(labelled: DataFrame, n_rows: dict[str, int], most: int) -> DataFrame:
-    """``language`` number and ``text`` of the ``most`` rows of each language whose texts have the lowest hashes."""
+    """``language`` number and ``text`` of the ``most`` distinct texts of each language with the lowest hashes."""
     number = f"array_position({constant(list(n_rows), 'array<string>')}, lang) - 1 AS language"
     drawn = labelled.selectExpr(number, "text", "xxhash64(text) AS _draw")
     # Texts that are far from being among the lowest are left out before anything is sorted.
     shares = [min((2 * most + 100) / n, 1.0) for n in n_rows.values()]
     likely = drawn.where(f"_draw / {2.0**64}D + 0.5D <= {constant(shares, 'array<double>')}[int(language)]")
-    placed = likely.selectExpr("*", "row_number() OVER (PARTITION BY language ORDER BY _draw) AS _place")
+    distinct = likely.dropDuplicates(["language", "_draw"])
+    placed = distinct.selectExpr("*", "row_number() OVER (PARTITION BY language ORDER BY _draw) AS _place")
     return placed.where(f"_place <= {most}").select("language", "text")
 
 

@@ -73,3 +73,4 @@ def test_without_labels_nothing_is_determined_and_no_rows_give_no_rows(spark):
     ignorant = train_language_model(documents_of(spark, [], ", lang string"))
     assert_rows(identify_languages(documents_of(spark, [(1, "kato")]), ignorant), [(1, "und", 0.0, [])])
     assert identify_languages(documents_of(spark, []), ignorant).isEmpty()
+    assert_rows(keep_identified(documents_of(spark, [(1, "kato"), (2, "7")]), ignorant).select("doc_id"), [(1,)])
