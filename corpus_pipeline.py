@@ -21,8 +21,8 @@ from swellframe.session import work_folder
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are mostly in one of the languages which the labelled documents teach.
 
-    Texts that are null, have no letter or are too mixed go, as does everything if no row has a ``lang``. A row's own
-    ``lang``, null or not, has no say in whether it stays. Repeated rows share their fate.
+    Texts that are null, have no letter or are too mixed go; if no row has a ``lang``, only the first two kinds do. A
+    row's own ``lang``, null or not, has no say in whether it stays. Repeated rows share their fate.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return keep_identified(docs, train_language_model(docs))
