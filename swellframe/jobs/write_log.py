@@ -62,7 +62,8 @@ def update_source_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def delete_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out every delete on a stored catalog and its readings; say what was deleted, kept or not found."""
     registry = _registry(spark, data_dir, with_readings=True)
-    named = registry.delete(_requests(spark, data_dir).where("verb = 'delete'")).selectExpr("*", "0L AS n_left")
+    report, _ = registry.delete(_requests(spark, data_dir).where("verb = 'delete'"))
+    named = report.selectExpr("*", "0L AS n_left")
     kept = _entries_with_counts(registry, "n_left")
     return named.unionByName(kept.selectExpr("datasource_id", "'kept' AS status", "0L AS n_removed", "n_left"))
 

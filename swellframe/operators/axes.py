@@ -223,5 +223,5 @@ def to_number(value: Any) -> float:
 
 def _binary_search(array: str, size: int, value: str) -> str:
     strides = ", ".join(str(2**power) for power in reversed(range(max(size.bit_length(), 1))))
-    advance = f"IF(get({array}, _at + _stride) <= {value}, _at + _stride, _at)"
-    return f"IF({value} IS NULL, NULL, aggregate(array({strides}), -1, (_at, _stride) -> {advance}))"
+    advance = f"IF(get({array}, _passed + _stride) <= {value}, _passed + _stride, _passed)"
+    return f"IF({value} IS NULL, NULL, aggregate(array({strides}), -1, (_passed, _stride) -> {advance}))"
