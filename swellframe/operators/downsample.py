@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from swellframe.functions.positions import east_longitude, usable_position
 from swellframe.functions.sql import literal, quote, quoted
 from swellframe.operators.aggregate import grouped, means
+from swellframe.operators.axes import Axis
 
 
 def coarsen(
@@ -24,16 +25,29 @@ def coarsen(
     return grouped(grid, keys, {"n_cells": "count(1)"} | means(grid, variables))
 
 
+def finer_than(resolution: float, axes: Iterable[Axis]) -> list[str]:
+    """The axes that a resolution can coarsen. On any other it would only move the coordinates."""
+    return [axis.name for axis in axes if 0 < axis.step < resolution]
+
+
 def thin(
-    rows: DataFrame, x: str, y: str, resolution: float, row_id: str | None = None, geographic: bool = True
+    rows: DataFrame,
+    x: str,
+    y: str,
+    resolution: float,
+    row_id: str | None = None,
+    geographic: bool = True,
+    apart: Sequence[str] = (),
 ) -> DataFrame:
     """One unchanged row per occupied square, with the square's ``cell_x``, ``cell_y`` and ``n_rows``.
 
     The row kept has the lowest ``row_id`` (rows that share one must be copies), or else is the lowest when compared
-    column by column. Either way the choice does not depend on the order or the partitioning of the input.
+    column by column. Either way the choice does not depend on the order or the partitioning of the input. Each
+    combination of the columns ``apart`` is thinned on its own.
     """
     size, east = literal(float(resolution)), east_longitude(quote(x)) if geographic else quote(x)
     square = {"cell_x": f"floor({east} / {size})", "cell_y": f"floor({quote(y)} / {size})"}
+    square |= {f"_apart{n}": quote(name) for n, name in enumerate(apart)}
     if row_id is None:
         kept = {name: f"min(struct({', '.join(quoted(rows.columns))})).{quote(name)}" for name in rows.columns}
     else:

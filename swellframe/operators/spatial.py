@@ -169,11 +169,12 @@ def positions_by_shape(
     key: str,
     half_cell: tuple[float, float] | None = None,
     geographic: bool = True,
+    distance: float = 0.0,
 ) -> tuple[DataFrame, DataFrame]:
     """The two sides that `rows_by_shape` joins: the rows near any geometry, and each ``key`` with its positions."""
-    index = index_shapes(features, [key], tuple(map(literal, half_cell or (0, 0))), geographic)
+    index = index_shapes(features, [key], tuple(map(literal, half_cell or (distance, distance))), geographic)
     nearby, positions = _nearby(rows, x, y, index)
-    hits = index.join_points(positions, x, y, position_test("shape", half_cell=half_cell))
+    hits = index.join_points(positions, x, y, position_test("shape", distance, half_cell))
     details = {} if half_cell is None else {"centre_inside": f"max({shapes.covers('shape', '_local_x', quote(y))})"}
     return nearby, grouped(hits, [key, x, y], details)
 

@@ -1,18 +1,19 @@
 """Answering a whole table of query documents in one job.
 
 Equal queries are answered once. The settings of the others become columns, and all queries of one *shape* are joined
-to their datasource together (`batch_steps`). A shape is what cannot be a column: the datasource, the reference system
-and which functions are applied to what. So the number of Spark jobs follows the shapes in use, not the queries. A
-document with a rare setting, such as access parameters or a spatial resolution, gets a plan of its own from `evaluate`.
+to their datasource together (`batch_steps`). A shape is what cannot be a column, such as the reference system and which
+functions are applied to what. So the number of Spark jobs follows the shapes in use, not the queries. The few documents
+that columns cannot state, such as those that filter by a whole layer, get a plan of their own from `evaluate`.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, fields
 from functools import partial
 from itertools import batched
+from typing import TYPE_CHECKING
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +24,12 @@ from swellframe.model.dataset import Dataset
 from swellframe.model.query import Query
 from swellframe.operators.aggregate import grouped
 from swellframe.operators.joins import union_all
-from swellframe.plans.batch_settings import query_of_shape, with_settings, with_status
+from swellframe.plans.batch_settings import Shape, with_settings, with_status
 from swellframe.plans.batch_steps import answer_together, in_long_form
 from swellframe.session import checkpointed, measured, side_by_side
 
-# Evaluates a single query, given the time that stands for now.
-AnswerOne = Callable[[Query, dt.datetime], Dataset]
+if TYPE_CHECKING:
+    from swellframe.store import Store
 
 _PLANS_PER_JOB = 32
 
@@ -83,19 +84,19 @@ class Answers:
         return per_query.select(*self.queries.columns, "variable", *figures)
 
 
-def answer_all(requests: DataFrame, datasets: Mapping[str, Dataset], answer_one: AnswerOne) -> Answers:
-    """Answer all documents in ``requests`` on ``datasets``, which are given by id; periods count from ``submitted``."""
-    settings = with_settings(requests)
+def answer_all(requests: DataFrame, store: Store, datasource_ids: Sequence[str]) -> Answers:
+    """Answer all documents in ``requests`` on some of a store's datasources; periods count from ``submitted``."""
+    settings, datasets = with_settings(requests), {key: store.dataset(key) for key in datasource_ids}
     queries, found = measured(with_status(settings, datasets), n_alone="count_if(status = 'alone')")
     firsts, statuses = queries.where("query_id = result_id"), queries.select("query_id", "status", "result_id")
     results = [in_long_form(Dataset(statuses, {}), statuses.limit(0), [])]
     refusals = [statuses.limit(0).selectExpr("query_id", "status AS refusal")]
 
-    def together(shape: str) -> None:
-        asked = firsts.where(f"status = 'ok' AND _shape = {literal(shape)}").drop("status", "result_id", "_shape")
+    def together(text: str) -> None:
+        asked = firsts.where(f"status = 'ok' AND _shape = {literal(text)}").drop("status", "result_id", "_shape")
         try:
-            common = query_of_shape(shape)
-            results.append(answer_together(asked, datasets[common.datasource], common))
+            shape = Shape.parse(text)
+            results.append(answer_together(asked, store.dataset(shape.query.datasource, shape.query.parameters), shape))
         except _REFUSALS as error:
             refusals.append(asked.selectExpr("query_id", _refusal(error)))
 
@@ -104,7 +105,7 @@ def answer_all(requests: DataFrame, datasets: Mapping[str, Dataset], answer_one:
         side_by_side(requests.sparkSession, *(partial(together, shape) for (shape,) in some))
     if found["n_alone"]:
         rare = requests.join(firsts.where("status = 'alone'"), "query_id", "left_semi")
-        alone = union_all([results[0], refusals[0], *_answer_alone(rare, answer_one)])
+        alone = union_all([results[0], refusals[0], *_answer_alone(rare, store)])
         results.append(alone.where("refusal IS NULL").drop("refusal"))
         refusals.append(alone.where("refusal IS NOT NULL").select("query_id", "refusal"))
 
@@ -122,11 +123,11 @@ def _refusal(error: Exception) -> str:
     return f"{literal(f'refused: {error}')} AS refusal"
 
 
-def _answer_alone(requests: DataFrame, answer_one: AnswerOne) -> Iterator[DataFrame]:
+def _answer_alone(requests: DataFrame, store: Store) -> Iterator[DataFrame]:
     def answer(query_id: int, submitted: dt.datetime, body: str) -> DataFrame:
         label = f"{query_id}L AS query_id"
         try:
-            result = answer_one(Query.parse(body), submitted)
+            result = store.evaluate(Query.parse(body), submitted)
         except _REFUSALS as error:
             return requests.sparkSession.sql(f"SELECT {label}, {_refusal(error)}")
         return in_long_form(result, result.frame.selectExpr("*", label), result.variables)

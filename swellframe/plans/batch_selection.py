@@ -20,6 +20,8 @@ from swellframe.operators.columns import present_values, read_as, with_columns
 from swellframe.operators.interpolate import At, fraction_of_step, nearest_node, sample_grid
 from swellframe.operators.joins import row_bytes, sized, spread, union_all, weighed
 from swellframe.operators.reproject import reproject
+from swellframe.operators.simplify import simplify
+from swellframe.plans.batch_settings import Shape
 from swellframe.plans.places import in_crs
 from swellframe.plans.sampling import placed_on_grid
 from swellframe.session import checkpointed, measured, side_by_side
@@ -39,11 +41,12 @@ _GEOGRAPHIC_BOX = ("_box[0]", "_box[1]", _EAST, "_box[3]")
 
 
 class Selection:
-    """Relates the rows of a dataset to ``queries`` in ``crs``, whose settings are columns that begin with ``_``."""
+    """Relates the rows of a dataset to ``queries`` of one shape, whose settings are columns that begin with ``_``."""
 
-    def __init__(self, queries: DataFrame, dataset: Dataset, crs: Crs):
+    def __init__(self, queries: DataFrame, dataset: Dataset, shape: Shape):
+        self.shape, crs = shape, Crs.parse(shape.query.crs or dataset.crs)
         self._stored, self.is_grid, self._geographic = dataset, dataset.container == GRID, crs.is_geographic
-        self.dataset = in_crs(dataset.with_frame(spread(dataset.frame)), crs)
+        self.dataset, self.is_converted = in_crs(dataset.with_frame(spread(dataset.frame)), crs), crs != dataset.crs
         self._box = _GEOGRAPHIC_BOX if crs.is_geographic else _PLANE_BOX
         self.axes = read_axes(dataset.frame, list(dataset.coordinates.values()) if self.is_grid else [])
         self._ranged = [key for key in "zt" if dataset.has(key)]
@@ -136,8 +139,10 @@ class Selection:
         def mask() -> None:
             masks = shapes.where("geom_type = 'Polygon'") if self.is_grid else shapes
             positions = in_crs(self._stored, self.dataset.crs).frame
-            _, by_position = spatial.positions_by_shape(positions, x, y, masks, "query_id", geographic=geographic)
-            self._add_join(self.dataset.frame, [x, y], by_position)
+            is_touched, distance = self.is_grid and self.shape.alltouched, 0 if self.is_grid else self.shape.resolution
+            half_cell = (self.axes[x].step / 2, self.axes[y].step / 2) if is_touched else None
+            _, hits = spatial.positions_by_shape(positions, x, y, masks, "query_id", half_cell, geographic, distance)
+            self._add_join(self.dataset.frame, [x, y], hits.drop("centre_inside"))
 
         def sample() -> None:
             self._found.append(self._sampled(spatial.point_positions(drawn, ["query_id", "_interp"], x, y), x, y))
@@ -159,10 +164,16 @@ class Selection:
         pairs = spatial.intersecting_pairs(shapes, ["query_id"], features, ["_digest"], self._geographic)
         met = checkpointed(features.join(pairs, "_digest"))
         clipped = clip_to_box(self.of(met, "_box IS NOT NULL"), self._box, self._geographic)
-        clipped = with_columns(clipped, {column: parts_to_geojson("geom_type", "rings", "part_sizes")})
-        parts = [clipped, self.of(met, "_box IS NULL")]
+        whole = self.of(met, "_box IS NULL").selectExpr("*", "array(size(rings)) AS part_sizes")
+        parts = [self._rewritten(clipped), self._rewritten(whole) if self.shape.resolution else whole]
         return checkpointed(union_all(part.selectExpr("query_id", *quoted(frame.columns)) for part in parts))
 
+    def _rewritten(self, features: DataFrame) -> DataFrame:
+        """Features whose GeoJSON is that of their rings, simplified to the resolution."""
+        if self.shape.resolution:
+            features = simplify(features, f"IF(geom_type = 'Polygon', {literal(self.shape.resolution)}, -1D)")
+        return with_columns(features, {self.dataset.column("g"): parts_to_geojson("geom_type", "rings", "part_sizes")})
+
 
 def _brackets(queries: DataFrame, key: str, axis: Axis) -> DataFrame:
     """Per query with listed times or levels: how each is read from the axis, and all axis values that this needs."""

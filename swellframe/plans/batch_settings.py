@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,10 +30,34 @@ ship_with_tasks(__name__)
 
 _LEVELS = as_list(field("levelfilter.levels"))
 _CALLS = as_list(field("functions"))
-_RARE_SETTINGS = ("parameters", "geofilter.resolution", "geofilter.alltouched")
+_RESOLUTION = as_double(field("geofilter.resolution"))
+_ALL_TOUCHED = f"to_json({field('geofilter.alltouched')}) <=> 'true'"
+_SHARED_KEYS = ("datasource", "parameters", "crs")
 _PERIOD = "_in_months boolean, _length bigint, _origin bigint"
 
 
+class Shape(NamedTuple):
+    """What the queries that share a plan have in common.
+
+    ``query`` holds their datasource, parameters, reference system and functions. A spatial ``resolution`` and
+    ``alltouched`` come with the kind of ``place`` that they apply to: ``Box`` or a type of geometry.
+    """
+
+    query: Query
+    place: str | None = None
+    resolution: float = 0.0
+    alltouched: bool = False
+
+    @classmethod
+    def parse(cls, text: str) -> Shape:
+        """Read the column ``_shape``. Numbers that the functions take are left to each query's ``_arguments``."""
+        common = json.loads(text)
+        for n, call in enumerate(common.get("functions", ())):
+            call["args"] |= {name: PerRow(f"_arguments[{n}][{literal(name)}]") for name in call["own"]}
+        spatial = common.pop("spatial", {})
+        return cls(Query.parse(common), **spatial)
+
+
 def with_settings(requests: DataFrame) -> DataFrame:
     """Each document's ``verdict``, its settings as columns, and whether those columns say all that it asks for."""
     settings = _settings()
@@ -47,14 +72,6 @@ def with_settings(requests: DataFrame) -> DataFrame:
     )
 
 
-def query_of_shape(shape: str) -> Query:
-    """What the queries with a ``_shape`` have in common. Numbers that their functions take are left to columns."""
-    common = json.loads(shape)
-    for n, call in enumerate(common.get("functions", ())):
-        call["args"] |= {name: PerRow(f"_arguments[{n}][{literal(name)}]") for name in call["own"]}
-    return Query.parse(common)
-
-
 def _arguments(are_own: bool) -> str:
     """The arguments of a function ``_call`` that each query may have for itself, or the others, as a map."""
     given = f"coalesce({as_object(member('_call', 'args'))}, CAST(map() AS MAP<STRING, VARIANT>))"
@@ -69,8 +86,10 @@ def _shape() -> str:
     calls = f"transform({_CALLS}, _call -> struct({members}, {arguments}))"
     with_calls = {"functions": calls, "variables": field("variables")}
     optional = ", ".join(f"IF(array_size({_CALLS}) > 0, {sql}, NULL) AS {name}" for name, sql in with_calls.items())
-    crs = f"IF({is_absent(field('crs'))}, NULL, {field('crs')})"
-    return f"to_json(struct({as_string(field('datasource'))} AS datasource, {crs} AS crs, {optional}))"
+    given = ", ".join(f"IF({is_absent(field(key))}, NULL, {field(key)}) AS {key}" for key in _SHARED_KEYS)
+    place = f"coalesce(get_json_object({documents.geometry_text()}, '$.type'), 'Box') AS place"
+    spatial = f"struct({place}, {_RESOLUTION} AS resolution, {_ALL_TOUCHED} AS alltouched)"
+    return f"to_json(struct({given}, {optional}, IF({_RESOLUTION} > 0 OR {_ALL_TOUCHED}, {spatial}, NULL) AS spatial))"
 
 
 def _settings() -> dict[str, str]:
@@ -123,7 +142,8 @@ def _is_common() -> str:
     n_points = "IF(drawn.geom_type = 'Polygon', NULL, size(drawn.rings[0]))"
     return all_of(
         [
-            *(is_null_or(path, "{}", "[]", "0", "false") for path in _RARE_SETTINGS),
+            f"{is_null_or('geofilter.resolution')} OR {_RESOLUTION} BETWEEN 0 AND 1e300",
+            f"{is_null_or('geofilter.alltouched', 'false')} OR {_ALL_TOUCHED} AND NOT _has_crs",
             *(is_null_or(f"aggregate.{name}", "true", "false") for name in ("spatial", "temporal")),
             *(f"NOT _{key}_per_point OR size(_{key}_values) = {n_points}" for key in "tz"),
             f"{is_null_or('functions', '{}')} OR _arguments IS NOT NULL",

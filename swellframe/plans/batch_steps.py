@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame
 from swellframe.functions.sql import any_of, literal, quote, quoted
 from swellframe.functions.times import period_start
 from swellframe.functions.values import blend
-from swellframe.model.crs import Crs
 from swellframe.model.dataset import Dataset
-from swellframe.model.query import OPERATIONS, Query
+from swellframe.model.query import OPERATIONS
 from swellframe.model.times import Frequency
 from swellframe.operators import series
 from swellframe.operators.aggregate import grouped, summarise
 from swellframe.operators.columns import is_numeric, named, present_values, with_columns
+from swellframe.operators.downsample import coarsen, finer_than, thin
 from swellframe.operators.joins import union_all
 from swellframe.plans.batch_selection import Selection
+from swellframe.plans.batch_settings import Shape
 from swellframe.plans.evaluate import with_functions
 from swellframe.session import checkpointed
 
@@ -67,19 +68,23 @@ def in_long_form(dataset: Dataset, rows: DataFrame, variables: Sequence[str] | M
     return stacked.where("_is_asked").drop("_is_asked")
 
 
-def answer_together(queries: DataFrame, dataset: Dataset, common: Query) -> DataFrame:
-    """The results in long form of ``queries``, whose settings are columns but for those that ``common`` holds."""
-    crs = dataset.crs if common.crs is None else Crs.parse(common.crs)
-    return _Steps(Selection(queries, dataset, crs), common).results()
+def answer_together(queries: DataFrame, dataset: Dataset, shape: Shape) -> DataFrame:
+    """The results in long form of ``queries``, whose settings are columns but for those that their ``shape`` holds."""
+    return _Steps(Selection(queries, dataset, shape)).results()
 
 
 class _Steps:
-    def __init__(self, selection: Selection, common: Query):
+    def __init__(self, selection: Selection):
         self.selection, self.dataset, self.is_grid = selection, selection.dataset, selection.is_grid
-        self.common = common
+        self.shape, self.common = selection.shape, selection.shape.query
         self._stored: list[tuple[str, DataFrame]] = []
 
     def results(self) -> DataFrame:
+        if self.shape.resolution and self.dataset.has("x", "y"):
+            if self.is_grid and self.shape.place in ("Box", "Polygon"):
+                self._advance({"TRUE": self._coarsen})
+            elif not self.is_grid and self.shape.place == "Box":
+                self._advance({"TRUE": self._thin})
         if self.dataset.has("z"):
             self._advance({"_z_listed": partial(self._at_listed_values, "z")})
         if self.dataset.has("t"):
@@ -142,6 +147,19 @@ class _Steps:
         companions = {"query_id": "query", **{name: key for key, name in _ORDINALS.items()}}
         return self.dataset.with_frame(self.selection.without_settings(rows), companions=companions)
 
+    def _coarsen(self, rows: DataFrame) -> DataFrame:
+        view, along, resolution = self._view(rows), [self.dataset.column(key) for key in "yx"], self.shape.resolution
+        if not self.selection.is_converted:
+            along = finer_than(resolution, (self.selection.axes[name] for name in along))
+        others = [name for name in view.columns_without() if name not in along]
+        return coarsen(rows, along, others, view.numeric_variables, resolution).drop("n_cells")
+
+    def _thin(self, rows: DataFrame) -> DataFrame:
+        view, geographic = self._view(rows), self.dataset.crs.is_geographic
+        x, y = view.column("x"), view.column("y")
+        thinned = thin(view.frame, x, y, self.shape.resolution, view.row_id, geographic, apart=["query_id"])
+        return thinned.selectExpr(*quoted(view.frame.columns))
+
     def _at_listed_values(self, key: str, rows: DataFrame) -> DataFrame:
         view, name = self._view(rows), self.dataset.column(key)
         others, along, variables = view.columns_without(key), quote(name), view.variables

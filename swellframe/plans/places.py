@@ -26,7 +26,7 @@ from swellframe.operators import spatial
 from swellframe.operators.axes import AxisReader
 from swellframe.operators.clip import clip_to_box
 from swellframe.operators.columns import with_columns
-from swellframe.operators.downsample import coarsen, thin
+from swellframe.operators.downsample import coarsen, finer_than, thin
 from swellframe.operators.reproject import reproject, reproject_geometries, reproject_geometry
 from swellframe.operators.simplify import simplify
 from swellframe.plans.sampling import Listed, given_points
@@ -100,7 +100,7 @@ def _select_cells(
     x, y, place = grid.column("x"), grid.column("y"), layer or geofilter.geom
     finer = [y, x]
     if geofilter.resolution and crs == grid.crs:
-        finer = [name for name, axis in read_axes(finer).items() if 0 < axis.step < geofilter.resolution]
+        finer = finer_than(geofilter.resolution, read_axes(finer).values())
     if geofilter.alltouched and not isinstance(place, Box):
         # Cells are rectangles only in the grid's own reference system, so the filter is brought there.
         place = layer or reproject_geometry(grid.frame.sparkSession, place, crs, grid.crs)

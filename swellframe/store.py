@@ -190,7 +190,7 @@ class Store:
 
     def answer_all(self, requests: DataFrame, datasource_ids: Sequence[str]) -> Answers:
         """The results of a whole table of query documents on these datasources; see `swellframe.plans.batch`."""
-        return answer_all(requests, {key: self.dataset(key) for key in datasource_ids}, self.evaluate)
+        return answer_all(requests, self, datasource_ids)
 
     def deliver(self, folder: str, query: QueryLike = None, /, **settings: Any) -> Delivery:
         """Write the result of a query into a new folder as Parquet, warning if it is empty or a very large table."""

@@ -13,7 +13,6 @@ from swellframe.errors import QueryError, UnknownDatasourceError
 from swellframe.operators.named_functions import Outputs
 from swellframe.plans.batch import Answers
 from swellframe.plans.batch_steps import in_long_form
-from swellframe.plans.evaluate import evaluate
 from swellframe.plans.places import rows_near_polygons
 from tests import brute_force
 from tests.support import NAN, assert_rows, frame_of, hours, rows_of
@@ -316,6 +315,11 @@ MIXED_DOCUMENTS = [
     {"datasource": "zones", "geofilter": {"geom": [-1, -1, 1, 9]}},
     {"datasource": "zones", "geofilter": feature(TWO_POINTS)},
     {"datasource": "grid", "geofilter": {"geom": [-2, 0, 2, 4], "resolution": 4}},
+    {"datasource": "grid", "geofilter": feature(TRIANGLE, alltouched=True), "parameters": {"unused": 1}},
+    {"datasource": "grid", "geofilter": feature({"id": "zones"})},
+    {"datasource": "table", "geofilter": {"geom": [-2, 0, 4, 4], "resolution": 2}},
+    {"datasource": "table", "geofilter": feature(TWO_POINTS, resolution=1.5)},
+    {"datasource": "zones", "geofilter": {"geom": [-1, -1, 1, 9], "resolution": 5}},
     {"datasource": "table", "crs": 3857, "geofilter": {"geom": [-2e5, -1, 1e3, 2e5]}},
     {"datasource": "grid", "crs": 3857, "geofilter": feature({"type": "Point", "coordinates": [-1e5, 3e5]})},
     *(
@@ -381,7 +385,7 @@ def test_a_table_of_documents_is_answered_like_each_on_its_own(spark, service):
     assert_rows(answers.queries, [(n, *status) for n, status in enumerate(statuses)])
     results = rows_of(answers.results)
     for n, document in enumerate(MIXED_DOCUMENTS):
-        alone = evaluate(Query.parse(document), service.dataset(document["datasource"]), hours(24))
+        alone = service.evaluate(Query.parse(document), hours(24))
         expected = rows_of(in_long_form(alone, alone.frame.selectExpr("*", f"{n}L AS query_id"), alone.variables))
         assert expected, document
         assert_rows([row for row in results if row[0] == n], expected)
