@@ -67,7 +67,6 @@ class Appending:
         refused = verdicts.where(f"verdict != '{append.ACCEPTED}'").selectExpr("*", reason)
         refused, found = measured(refused, digest=f"bit_xor(xxhash64({', '.join(quoted(refused.columns))}))")
         if found["digest"] is not None:
-            self._source.quarantine.refresh()
             self._source.quarantine.put(f"{found['digest']} {self._in_range}", refused)
         self._publish(join_summary(self._new, refused.selectExpr(*quoted(self._series)), self._series, "left_anti"))
         return refused

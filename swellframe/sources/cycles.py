@@ -75,7 +75,7 @@ class _Feed:
         for piece in in_pieces(cycles.where(f"{issued} <= {literal(last)}"), self.time, self.issued, self.step):
             unknown = [cycle for cycle in piece if cycle.digest not in recent]
             if unknown and unknown[-1].issued == last and is_undisturbed:
-                reopens = bool(unknown.pop())
+                reopens, unknown = True, unknown[:-1]
             self._record([(cycle, CycleVerdict(cycle.issued, "late", len(cycle.times))) for cycle in unknown])
         if not reopens:
             return cycles.where(f"{issued} > {literal(last)}")
@@ -94,12 +94,13 @@ class _Feed:
         if last in accepted:
             before = self._merged(stored, cycles, accepted[:-1]).where(self._within(state["span"]))
             kept.append(before.selectExpr("*", "TRUE AS _displaced"))
-        staged, *_ = side_by_side(
+        staged, _ = side_by_side(
             cycles.sparkSession,
             lambda: source.stage(self._merged(stored, cycles, accepted)) if accepted else None,
-            lambda: source.open_cycle.refresh() and source.open_cycle.put(state["key"], union_all(kept)),
-            lambda: (self._record(piece[:-1]), self._record(piece[-1:], state["key"])),
+            lambda: source.open_cycle.put(state["key"], union_all(kept)),
         )
+        self._record(piece[:-1])
+        self._record(piece[-1:], state["key"])
         if last in accepted:
             holds_span = partial(source.layout.overlaps, start=last.times[0], end=last.times[-1])
             state["wrote"] = {key: folder for key, folder in staged.partitions.items() if holds_span(key)}
@@ -133,7 +134,6 @@ class _Feed:
     def _record(self, judged: Sequence[tuple[Cycle, CycleVerdict]], key: str | None = None) -> None:
         if refused := [verdict for _, verdict in judged if verdict.verdict != ACCEPTED]:
             quarantine = self.source.quarantine
-            quarantine.refresh()
             quarantine.put(key or str(judged[0][0].digest), verdict_table(quarantine.spark, [refused]))
 
     def _within(self, span: Sequence[Any]) -> str:

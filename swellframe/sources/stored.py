@@ -156,7 +156,6 @@ class StoredSource:
         columns = quoted(dict.fromkeys([*entry.coordinates.values(), *([GROUP_COLUMN] if layout.grouped else [])]))
         part = f"concat({literal(name + ' ')}, {layout.key_sql or literal('')}) AS _part"
         cells = self.table.read_staged(staged).selectExpr(part, *columns)
-        self._axis_values.refresh()
         self._axis_values.put(name, cells.groupingSets([["_part", c] for c in columns], "_part", *columns).agg({}))
 
     def _forget_unused_axes(self) -> None:

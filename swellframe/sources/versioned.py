@@ -127,6 +127,7 @@ class VersionedTable:
     def put(self, key: str, rows: DataFrame) -> None:
         """Make ``rows`` the content of one partition. Doing so twice is the same as doing it once."""
         staged = self.stage(rows)
+        self.refresh()
         self.commit(Staged(staged.schema, {key: staged.partitions[WHOLE]}), [key])
 
     def keep_only(self, keys: Iterable[str | None]) -> None:

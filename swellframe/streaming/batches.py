@@ -38,7 +38,6 @@ def write_batches(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         marks = {f"stream:{query_id or checkpoint}": number}
         source.table.refresh()
-        source.quarantine.refresh()
         if not source.has_reached(marks):
             write(batch, marks)
             source.table.vacuum()
