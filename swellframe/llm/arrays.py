@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 
 from swellframe.session import ship_with_tasks
 
@@ -75,9 +73,3 @@ def portions(texts: pa.Array, most_bytes: int = 2**20) -> Iterator[slice]:
     """Cut texts into runs that start within ``most_bytes`` of each other, to bound the arrays made from one run."""
     starts = run_starts(bytes_of(texts)[1][:-1] // most_bytes).tolist()
     return (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
-
-
-def file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's way to a folder that is given as Hadoop qualifies it."""
-    scheme, _, path = folder.partition(":")
-    return (fs.LocalFileSystem(), path) if scheme == "file" else fs.FileSystem.from_uri(re.sub("^s3[an]", "s3", folder))

@@ -1,22 +1,24 @@
 """The Burrows-Wheeler transform, common prefixes and suffix array of many short strings, built column by column.
 
-Each round inserts one more symbol of every string, counting from its end (Cox, Garofalo, Rosone and Sciortino,
-"Lightweight LCP construction for very large collections of strings", 2016). The partial result lives in a file: a
-round reads the previous file and writes the next one, both from front to back. Only one chunk of it, and a few numbers
+Each pass inserts one more symbol of every string, counting from its end (Cox, Garofalo, Rosone and Sciortino,
+"Lightweight LCP construction for very large collections of strings", 2016). The partial result lives in files: a
+pass reads the previous ones and writes the next, all from front to back. Only one chunk of them, and a few numbers
 per string, are in memory.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from contextlib import closing
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from swellframe.llm.arrays import file_system, offsets_of
+from swellframe.llm.arrays import offsets_of
 from swellframe.session import ship_with_tasks
+from swellframe.sources.task_files import file_system
 
 ship_with_tasks(__name__)
 
@@ -40,11 +42,11 @@ class Rows(NamedTuple):
     suffix: np.ndarray
 
 
-_TYPES = Rows(np.dtype(np.uint8), np.dtype(np.uint8), np.dtype(np.uint32))
+_TYPES = {"bwt": np.dtype(np.uint8), "lcp": np.dtype(np.uint8), "suffix": np.dtype(np.uint32)}
 
 
 class _Insertions(NamedTuple):
-    """The suffixes that a round adds, by ascending ``row``, and their common prefixes with the rows around them."""
+    """The suffixes that a pass adds, by ascending ``row``, and their common prefixes with the rows around them."""
 
     row: np.ndarray
     string: np.ndarray
@@ -52,67 +54,88 @@ class _Insertions(NamedTuple):
     lcp_below: np.ndarray
 
 
-def sorted_suffixes(strings: np.ndarray, folder: str, chunk_rows: int = 2**18) -> Iterator[Rows]:
+def sorted_suffixes(strings: np.ndarray, folder: str, named_from: int = 0, chunk_rows: int = 2**17) -> Iterator[Rows]:
     """All suffixes, empty ones too, in ascending order and in chunks. Equal suffixes are ordered by their strings.
 
-    ``strings`` has a row of bytes per string, padded on the left with `NO_SYMBOL`. The files go into a new folder
+    ``strings`` has a row of bytes per string, padded on the left with `NO_SYMBOL`. Suffixes shorter than
+    ``named_from`` are all named 0, which spares the early passes the largest file. The files go into a new folder
     inside ``folder``, which is removed at the end.
     """
     n_strings, width = strings.shape
     if width > LONGEST_STRING or n_strings > 2**24:
         raise ValueError(f"A collection holds up to 2 ** 24 strings of up to {LONGEST_STRING} bytes")
     columns = np.vstack([strings.T[::-1], np.full(n_strings, NO_SYMBOL, np.uint8)])
-    system, parent = file_system(folder)
-    own = f"{parent}/{uuid.uuid4().hex}"
-    system.create_dir(own)
-    try:
-        numbers, zeros = np.arange(n_strings), np.zeros(n_strings, np.uint8)
-        new, n_rows, length = _Insertions(numbers, numbers, zeros, zeros), 0, 0
-        old = Rows(*(pa.BufferReader(b"") for _ in Rows._fields))
+    numbers, zeros = np.arange(n_strings), np.zeros(n_strings, np.uint8)
+    new, n_rows, length = _Insertions(numbers, numbers, zeros, zeros), 0, 0
+    with closing(_PassFiles(folder)) as files:
         while len(new.row):
-            paths = [f"{own}/{length}.{name}" for name in Rows._fields]
-            outputs, ranks = [system.open_output_stream(path) for path in paths], _Ranks()
-            n_rows += len(new.row)
-            for chunk, inserted in _merged(old, new, columns[length], length, n_rows, chunk_rows):
-                for output, column in zip(outputs, chunk):
-                    output.write(column)
-                ranks.scan(chunk, inserted)
-            for stream in (*outputs, *old):
-                stream.close()
-            for name in Rows._fields if length else ():
-                system.delete_file(f"{own}/{length - 1}.{name}")
-            old = Rows(*map(system.open_input_stream, paths))
+            added = {"bwt": columns[length][new.string], "lcp": new.lcp_above}
+            added |= {"suffix": new.string * 256 + length} if length >= named_from else {}
+            n_rows, ranks = n_rows + len(new.row), _Ranks()
+            for start in range(0, n_rows, chunk_rows):
+                chunk, inserted = _merged(files, new, added, start, min(chunk_rows, n_rows - start))
+                files.write(chunk)
+                ranks.scan(chunk["bwt"], chunk["lcp"], inserted)
+            files.next_pass()
             new, length = ranks.next_insertions(new.string, n_strings), length + 1
         for start in range(0, n_rows, chunk_rows):
-            yield _read(old, min(chunk_rows, n_rows - start))
-    finally:
-        system.delete_dir(own)
+            yield Rows(*(files.read(name, min(chunk_rows, n_rows - start)) for name in Rows._fields))
 
 
-def _read(files: Rows, n_rows: int) -> Rows:
-    return Rows(*(np.frombuffer(file.read(n_rows * kind.itemsize), kind) for file, kind in zip(files, _TYPES)))
+class _PassFiles:
+    """A file per column of `Rows`: those of the previous pass to read from, and those of this pass to write to."""
+
+    def __init__(self, parent: str):
+        self._system, path = file_system(parent)
+        self._folder, self._number = f"{path}/{uuid.uuid4().hex}", 0
+        self._system.create_dir(self._folder)
+        self._inputs: dict[str, pa.NativeFile] = {}
+        self._outputs: dict[str, pa.NativeFile] = {}
+
+    def read(self, name: str, n_rows: int) -> np.ndarray:
+        """The next rows of a column; zeros if the previous pass did not write it."""
+        if name not in self._inputs:
+            return np.zeros(n_rows, _TYPES[name])
+        return np.frombuffer(self._inputs[name].read(n_rows * _TYPES[name].itemsize), _TYPES[name])
+
+    def write(self, chunk: Mapping[str, np.ndarray]) -> None:
+        for name, column in chunk.items():
+            if name not in self._outputs:
+                self._outputs[name] = self._system.open_output_stream(self._path(name, self._number))
+            self._outputs[name].write(column)
+
+    def next_pass(self) -> None:
+        for stream in (*self._inputs.values(), *self._outputs.values()):
+            stream.close()
+        for name in self._inputs:
+            self._system.delete_file(self._path(name, self._number - 1))
+        self._inputs = {name: self._system.open_input_stream(self._path(name, self._number)) for name in self._outputs}
+        self._outputs, self._number = {}, self._number + 1
+
+    def close(self) -> None:
+        self._system.delete_dir(self._folder)
+
+    def _path(self, name: str, number: int) -> str:
+        return f"{self._folder}/{number}.{name}"
 
 
 def _merged(
-    old: Rows, new: _Insertions, symbols: np.ndarray, length: int, n_rows: int, chunk_rows: int
-) -> Iterator[tuple[Rows, np.ndarray]]:
-    """The rows of the ``old`` files with the new suffixes put in: each chunk, and where the new ones are in it."""
-    added = Rows(symbols[new.string], new.lcp_above, new.string * 256 + length)
-    for start in range(0, n_rows, chunk_rows):
-        size = min(chunk_rows, n_rows - start)
-        inside, above = (slice(*np.searchsorted(new.row, [start - up, start + size - up])) for up in (0, 1))
-        inserted = new.row[inside] - start
-        is_old = np.ones(size, bool)
-        is_old[inserted] = False
-        chunk = Rows(*(np.empty(size, kind) for kind in _TYPES))
-        for column, kept, fresh in zip(chunk, _read(old, size - len(inserted)), added):
-            column[is_old], column[inserted] = kept, fresh[inside]
-        chunk.lcp[new.row[above] + 1 - start] = new.lcp_below[above]
-        yield chunk, inserted
+    files: _PassFiles, new: _Insertions, added: Mapping[str, np.ndarray], start: int, size: int
+) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The ``size`` rows from ``start``: the next old ones with the ``added`` values put in, and where those are."""
+    inside, above = (slice(*np.searchsorted(new.row, [start - up, start + size - up])) for up in (0, 1))
+    inserted = new.row[inside] - start
+    is_old = np.ones(size, bool)
+    is_old[inserted] = False
+    chunk = {name: np.empty(size, _TYPES[name]) for name in added}
+    for name, column in chunk.items():
+        column[is_old], column[inserted] = files.read(name, size - len(inserted)), added[name][inside]
+    chunk["lcp"][new.row[above] + 1 - start] = new.lcp_below[above]
+    return chunk, inserted
 
 
 class _Ranks:
-    """Works out, from the chunks of one round as they pass, where the next round inserts.
+    """Works out, from the chunks of one pass as they pass, where the next pass inserts.
 
     A suffix that grows by the symbol c goes after all that begin with a smaller symbol, and after as many as there
     are c's above it in the transform. It shares with its new neighbour one symbol more than the least common prefix
@@ -127,30 +150,30 @@ class _Ranks:
         self._since = np.full(256, -1, np.int16)
         self._chunk_ends: list[tuple[np.ndarray, ...]] = []
 
-    def scan(self, chunk: Rows, inserted: np.ndarray) -> None:
+    def scan(self, bwt: np.ndarray, lcp: np.ndarray, inserted: np.ndarray) -> None:
         """Take in the next chunk, in which the rows ``inserted`` are new."""
-        size = len(chunk.bwt)
-        by_symbol = np.argsort(chunk.bwt, kind="stable")
-        bounds = np.append(np.searchsorted(chunk.bwt, np.arange(256, dtype=np.uint8), sorter=by_symbol), size)
+        size = len(bwt)
+        by_symbol = np.argsort(bwt, kind="stable")
+        bounds = np.append(np.searchsorted(bwt, np.arange(256, dtype=np.uint8), sorter=by_symbol), size)
         is_new = np.zeros(size, bool)
         is_new[inserted] = True
         places = np.flatnonzero(is_new.take(by_symbol[: bounds[NO_SYMBOL]]))
-        which = np.argsort(chunk.bwt[inserted], kind="stable")[: len(places)]
+        which = np.argsort(bwt[inserted], kind="stable")[: len(places)]
         rows = inserted[which]
-        symbols = chunk.bwt[rows]
+        symbols = bwt[rows]
         is_first, is_last = places == bounds[:-1][symbols], places + 1 == bounds[1:][symbols]
 
-        lcp = np.append(chunk.lcp, np.uint8(_UNBOUNDED))
+        lcp = np.append(lcp, np.uint8(_UNBOUNDED))
         above = _minima(lcp, np.where(is_first, 0, by_symbol[places - 1] + 1), rows + 1)
         below = _minima(lcp, rows + 1, np.where(is_last, size, by_symbol.take(places + 1, mode="clip") + 1))
         above[is_first] = np.minimum(above[is_first], self._since[symbols[is_first]])
         rank = (self._counts - bounds[:-1])[symbols] + places
         self._found.append((which + self._n_seen, symbols, rank, above, below))
 
-        present, least = np.flatnonzero(np.diff(bounds)), chunk.lcp.min()
-        until_first = np.minimum.accumulate(chunk.lcp)[by_symbol[bounds[present]]]
+        present, least = np.flatnonzero(np.diff(bounds)), lcp.min()
+        until_first = _minima(lcp, np.zeros_like(present), by_symbol[bounds[present]] + 1)
         self._since = np.minimum(self._since, least)
-        self._since[present] = np.minimum.accumulate(lcp[::-1])[size - 1 - by_symbol[bounds[present + 1] - 1]]
+        self._since[present] = _minima(lcp, by_symbol[bounds[present + 1] - 1] + 1, np.full_like(present, size))
         self._chunk_ends.append((is_last, present, until_first, least))
         self._counts += np.diff(bounds)
         self._n_seen += len(inserted)

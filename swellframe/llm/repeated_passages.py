@@ -21,7 +21,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, GroupedData
 
 from swellframe.llm.arrays import bytes_of, distinct_pieces, mixed, offsets_of, ranges, run_starts, runs_within
-from swellframe.llm.collection_bwt import LONGEST_STRING, NO_SYMBOL, sorted_suffixes
+from swellframe.llm.collection_bwt import LONGEST_STRING, NO_SYMBOL, Rows, sorted_suffixes
 from swellframe.llm.corpus import KEY, keyed_texts
 from swellframe.llm.scaling import stored
 from swellframe.session import ship_with_tasks, work_folder
@@ -38,9 +38,12 @@ _ANCHORS, _PIECES = range(2)
 _MOST_WINDOWS_PER_PIECE = 27
 _WINDOWS_PER_SLAB = 2**15
 _MESSAGE = "bucket bigint, _block bigint, payload binary"
-_ANCHOR_RECORD = np.dtype([("tag", "<u4"), ("n_documents", "<u2")])
+_ANCHOR_RECORD = np.dtype([("tag", "<u4"), ("n_uses", "<u2")])
 _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 
+# Answers each of the records that a bucket has been sent.
+_Judge = Callable[[np.ndarray], np.ndarray]
+
 
 def remove_repeated_passages(
     documents: DataFrame, min_bytes: int = 50, block_bytes: int = 4 * 2**20, crowd: int = 20_000
@@ -50,7 +53,7 @@ def remove_repeated_passages(
     A byte of a text's UTF-8 goes if it lies in ``min_bytes`` bytes that also occur in a document with a smaller id.
     Repeats within one document stay, and all is judged on the input. A range ``(start, end)`` excludes its end and
     may cut a character in two, which is why ``kept`` is binary. ``block_bytes`` is the text per block, and an anchor
-    in more than ``crowd`` documents is very frequent; neither changes the result.
+    with more than ``crowd`` uses is very frequent; neither changes the result.
 
     A null text is empty, and a text shorter than ``min_bytes`` is kept. A null id is greater than any other. Rows with
     the same id take nothing from each other. Other columns are ignored, and no rows give no rows.
@@ -76,7 +79,7 @@ def remove_repeated_passages(
 
         return by(texts, "_block").cogroup(by(answers, "_block")).applyInArrow(run, columns)
 
-    def in_buckets(work: Callable[[np.ndarray], np.ndarray], record: np.dtype, asked: DataFrame, topic: int) -> DataFrame:
+    def in_buckets(work: _Judge, record: np.dtype, asked: DataFrame, topic: int) -> DataFrame:
         answers = by(asked, "bucket").applyInArrow(lambda messages: _answered(messages, record, work), _MESSAGE)
         return stored(answers).selectExpr("*", f"{topic} AS topic")
 
@@ -107,17 +110,16 @@ class _Block:
         self._data, self._offsets = bytes_of(self._documents["text"])
         self._ids = self._documents["_id"].to_numpy()
         self._start, self._n_windows, self._anchor = _anchor_runs(self._data, self._offsets, min_bytes)
-        self._by_anchor = np.argsort(self._anchor, kind="stable")
+        self._by_anchor = np.argsort(self._anchor)
         self._anchor_starts = run_starts(self._anchor[self._by_anchor])
 
     def ask_anchors(self) -> pa.Table:
-        """Messages with each distinct anchor and the number of documents that have it."""
-        anchors = self._anchor[self._by_anchor]
-        in_new_document = run_starts(anchors, self._ids_at(self._start)[self._by_anchor])
-        n_documents = np.diff(np.searchsorted(in_new_document, self._anchor_starts), append=len(in_new_document))
-        records = np.empty(len(n_documents), _ANCHOR_RECORD)
-        records["n_documents"] = np.minimum(n_documents, 2**16 - 1)
-        return self._messages(records, anchors[self._anchor_starts])
+        """Messages with each distinct anchor and its uses, which count as one if they are all in one document."""
+        anchors, starts = self._anchor[self._by_anchor], self._anchor_starts
+        changes = run_starts(anchors, self._ids_at(self._start)[self._by_anchor])
+        records = np.empty(len(starts), _ANCHOR_RECORD)
+        records["n_uses"] = np.minimum(np.diff(run_starts(anchors[changes]), append=len(changes)), 2**16 - 1)
+        return self._messages(records, anchors[starts])
 
     def ask_pieces(self) -> pa.Table:
         """Messages with each distinct piece that may hold a repeat, and the first document here that has it."""
@@ -192,10 +194,11 @@ class _Block:
 
 def _payloads(records: np.ndarray, starts: np.ndarray) -> pa.Array:
     offsets = (np.append(starts, len(records)) * records.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(records.tobytes())])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
 
-def _answered(messages: pa.Table, record: np.dtype, judge: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
+def _answered(messages: pa.Table, record: np.dtype, judge: _Judge) -> pa.Table:
     """A bucket's messages, with each record replaced by what ``judge`` says of it among all the others."""
     data, offsets = bytes_of(messages["payload"])
     answers = _payloads(judge(data.view(record)), offsets[:-1] // record.itemsize)
@@ -204,8 +207,8 @@ def _answered(messages: pa.Table, record: np.dtype, judge: Callable[[np.ndarray]
 
 def _judge_anchors(records: np.ndarray, crowd: int) -> np.ndarray:
     _, anchor = np.unique(records["tag"], return_inverse=True)
-    n_documents = np.bincount(anchor, records["n_documents"])
-    return np.select([n_documents == 1, n_documents <= crowd], [_PRIVATE, _SHARED], _CROWDED).astype(np.uint8)[anchor]
+    n_uses = np.bincount(anchor, records["n_uses"])
+    return np.select([n_uses == 1, n_uses <= crowd], [_PRIVATE, _SHARED], _CROWDED).astype(np.uint8)[anchor]
 
 
 def _judge_pieces(records: np.ndarray, min_bytes: int, folder: str) -> np.ndarray:
@@ -221,7 +224,7 @@ def _judge_pieces(records: np.ndarray, min_bytes: int, folder: str) -> np.ndarra
     n_alike = np.diff(run_starts(pairs >> 32), append=len(pairs))
     rivals = np.unique(pairs[np.repeat(n_alike > 1, n_alike)].astype(np.uint32))
     earliest = np.repeat(first_ids[:, None], width - min_bytes + 1, axis=1)
-    suffixes, interval_starts = _intervals(sorted_suffixes(strings[rivals], folder), min_bytes)
+    suffixes, interval_starts = _intervals(sorted_suffixes(strings[rivals], folder, min_bytes), min_bytes)
     string, window = rivals[suffixes >> 8], (suffixes & 255) - min_bytes
     in_interval = np.minimum.reduceat(first_ids[string], interval_starts)
     earliest[string, window] = np.repeat(in_interval, np.diff(interval_starts, append=len(string)))
@@ -232,7 +235,7 @@ def _judge_pieces(records: np.ndarray, min_bytes: int, folder: str) -> np.ndarra
     return masks
 
 
-def _intervals(chunks: Iterable, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+def _intervals(chunks: Iterable[Rows], min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted suffixes of ``min_bytes`` or more, and where each run of them with that long a prefix starts."""
     suffixes, is_start = [np.empty(0, np.uint32)], [np.empty(0, bool)]
     for chunk in chunks:
@@ -277,7 +280,7 @@ def _doubling_steps(reach: int) -> list[int]:
     return [min(2**level, reach - 2**level) for level in range((reach - 1).bit_length())]
 
 
-def _distinct_rows(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _distinct_rows(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     """The distinct ranges of ``data`` as rows padded on the left, by first occurrence, and each range's row."""
     ending_at = sliding_window_view(np.concatenate([np.zeros(width, np.uint8), data]), width)
     paddings = np.where(np.arange(width) < np.arange(width, -1, -1)[:, None], NO_SYMBOL, 0).astype(np.uint8)

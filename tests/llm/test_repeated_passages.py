@@ -18,12 +18,13 @@ from tests.support import assert_rows
 def test_the_collection_is_sorted_as_a_plain_sort_does(tmp_path, chunk_rows, alphabet):
     rng = random.Random(chunk_rows)
     strings = [bytes(rng.choices(alphabet, k=rng.randint(0, 9))) for _ in range(20)]
-    matrix = np.array([list(string.rjust(9, bytes([NO_SYMBOL]))) for string in strings], np.uint8)
-    found = [row for chunk in sorted_suffixes(matrix, f"file:{tmp_path}", chunk_rows) for row in zip(*chunk)]
+    matrix = np.array([list(string.rjust(10, bytes([NO_SYMBOL]))) for string in strings], np.uint8)
+    chunks = sorted_suffixes(matrix, f"file:{tmp_path}", chunk_rows=chunk_rows)
+    found = [row for chunk in chunks for row in zip(*chunk)]
 
     ordered = sorted((string[start:], n, start) for n, string in enumerate(strings) for start in range(len(string) + 1))
     expected = [
-        (strings[n][start - 1] if start else NO_SYMBOL, len(os.path.commonprefix([suffix, above])), n * 256 + len(suffix))
+        (matrix[n, -len(suffix) - 1], len(os.path.commonprefix([suffix, above])), n * 256 + len(suffix))
         for (suffix, n, start), (above, *_) in zip(ordered, [(b"",), *ordered])
     ]
     assert found == expected
