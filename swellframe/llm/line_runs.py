@@ -69,9 +69,9 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 2, long_line_ch
 def suffix_array(lines: DataFrame) -> DataFrame:
     """Sort suffixes by prefix doubling, adding each one's ``place`` in the order.
 
-    A row of ``lines`` is a suffix with the ``end`` of its stretch and ``ranks``, a list with its line's id. Each round
+    A row of ``lines`` is a suffix with the ``end`` of its stretch and ``ranks``, a list with its line's id. Each pass
     appends the rank of twice as many lines to the lists that are still tied, so that the lists always compare as the
-    suffixes do. A document leaves the rounds when none of its suffixes is tied and longer than what has been ranked.
+    suffixes do. A document leaves the passes when none of its suffixes is tied and longer than what has been ranked.
     """
     live, settled, width = lines.selectExpr("*", "TRUE AS tied"), [], 1
     while True:
