@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from itertools import groupby
+from itertools import batched, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -20,12 +20,13 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from swellframe.llm.arrays import offsets_of
-from swellframe.llm.corpus import KEY, keyed_rows, keyed_texts, on_all_cores
+from swellframe.llm.corpus import KEY, keyed_rows, keyed_texts, on_all_cores, use_small_batches
 from swellframe.llm.prefix_tree import similar_sets
 from swellframe.llm.scaling import Sieve, join_groups, salted, salted_groups, stored
-from swellframe.llm.shingles import ShingleOrder, learn_order
+from swellframe.llm.shingles import TOKEN_LEVEL, ShingleOrder, learn_order
 from swellframe.operators.aggregate import grouped
 from swellframe.operators.regions import connected_components
 from swellframe.session import ship_with_tasks
@@ -35,7 +36,12 @@ ship_with_tasks(__name__)
 # What a set weighs in a tile besides its shingles; this bounds the number of small sets there.
 _SET_WEIGHT = 200
 
+# A token of up to this frequency level is too rare to overload a task.
+_UNSALTED_LEVELS = 4
+
+_OUTLINE = "size bigint, digest binary, prefix array<bigint>"
 _TILE = ["family", "stored_part", "probe_part"]
+_TILES_PER_BATCH = 256
 _LINKS = pa.schema({"node": pa.int64(), "root": pa.int64(), "n_links": pa.int64()})
 
 
@@ -52,7 +58,8 @@ def link_similar(
     A text that is null or has no words links with nothing. Repeated rows link with each other. A null id names no
     component unless all its ids are null. Other columns are ignored, and no rows give no rows.
     """
-    return _linked(documents, shingle_words, threshold, tile_weight).select("doc_id", "n_shingles", "component_id", "n_links")
+    linked = _linked(documents, shingle_words, threshold, tile_weight)
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def drop_near_copies(
@@ -72,6 +79,7 @@ def drop_near_copies(
 def _linked(documents: DataFrame, shingle_words: int, threshold: float, tile_weight: int) -> DataFrame:
     if not (0 < threshold <= 1 and shingle_words > 0):
         raise ValueError("The threshold must be in (0, 1], and a shingle needs a word")
+    use_small_batches(documents.sparkSession)
     least = Fraction(threshold).limit_denominator(10**6)
     texts = keyed_texts(on_all_cores(documents.select("doc_id", "text")))
     order = learn_order(texts, shingle_words)
@@ -81,18 +89,17 @@ def _linked(documents: DataFrame, shingle_words: int, threshold: float, tile_wei
     rows = rows.selectExpr("*", "IF(size = 0, _row, -1) AS _apart")
     equal = salted_groups(rows, ["digest", "_apart"], {"node": "min(_row)", "n_copies": "count(1)"})
     copies = stored(join_groups(rows.drop("prefix"), equal, ["digest", "_apart"]).drop("digest", "_apart"))
-    nodes = copies.where("_row = node").select("node", *KEY, "size", "n_copies")
+    nodes = copies.where("_row = node").select("node", *KEY, "n_copies")
 
-    prefixes = rows.selectExpr("_row AS node", "size", "prefix").join(nodes, "node", "left_semi")
-    places = stored(_tiled(_meetings(_shared_tokens(prefixes, least)), tile_weight).join(nodes.drop("size"), "node"))
+    meetings = _meetings(_shared_tokens(rows, least).join(nodes, "node", "left_semi"))
+    places = stored(_tiled(meetings, tile_weight).join(nodes, "node"))
     members = Sieve(places, "_id").passing(texts).join(places, KEY)
     return _with_components(copies, stored(_links(members, order, least)))
 
 
 def _outlines(texts: DataFrame, order: ShingleOrder, least: Fraction) -> DataFrame:
     """Each row with the ``size``, ``digest`` and ``prefix`` of its set in place of its text, and a ``_row`` number."""
-    others = texts.drop("text")
-    schema = others.selectExpr("*", "bigint(NULL) AS size", "binary(NULL) AS digest", "array(bigint(NULL)) AS prefix").schema
+    schema = StructType([*texts.drop("text").schema, *StructType.fromDDL(_OUTLINE)])
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,31 +116,40 @@ def _outlines(texts: DataFrame, order: ShingleOrder, least: Fraction) -> DataFra
     return texts.mapInArrow(outline, schema).selectExpr("*", "monotonically_increasing_id() AS _row")
 
 
-def _shared_tokens(prefixes: DataFrame, least: Fraction) -> DataFrame:
+def _shared_tokens(rows: DataFrame, least: Fraction) -> DataFrame:
     """A row for each ``token`` of a ``node``'s prefix that may be the first it has in common with a similar set.
 
     From a place in its prefix a set has only so many tokens left to share; ``reach`` is the size of the largest set
-    for which they would do.
+    for which they would do. ``family`` names the token by a number that is greater the more rows share it.
     """
     reach = f"(size - place) * {least.numerator + least.denominator} DIV {least.numerator} - size AS reach"
-    postings = prefixes.selectExpr("node", "size", "posexplode(prefix) AS (place, token)")
-    postings = postings.selectExpr("token", "node", "size", reach)
-    totals = grouped(postings, ["token"], {"n_sets": "count(1)"})
-    likely = salted(Sieve(totals.where("n_sets > 1"), "token").passing(postings), "node")
-    tokens = salted_groups(likely, ["token"], {"n_sets": "count(1)", "may_link": "max(reach) >= min(size)"})
-    return stored(join_groups(likely, tokens.where("n_sets > 1 AND may_link").drop("may_link"), ["token"]))
+    postings = rows.selectExpr("_row AS node", "size", "xxhash64(digest) AS own", "prefix")
+    postings = postings.selectExpr("node", "size", "own", "posexplode(prefix) AS (place, token)")
+    postings = postings.selectExpr("token", "node", "size", "own", reach)
+    totals = {
+        "family": f"shiftleft(least(count(1), {2**23 - 1}), 40) | token & {2**40 - 1}",
+        "may_link": "min(own) != max(own) AND max(reach) >= min(size)",
+    }
+    tokens = stored(grouped(postings, ["token"], totals).where("may_link").drop("may_link"))
+    return _join_by_token(Sieve(tokens, "token").passing(postings.drop("own")), tokens)
+
+
+def _join_by_token(postings: DataFrame, summary: DataFrame) -> DataFrame:
+    """Join on ``token``, dealing the postings of a frequent one over more tasks the higher its level is."""
+    n_salts = f"shiftleft(1, greatest({TOKEN_LEVEL} - {_UNSALTED_LEVELS}, 0))"
+    copies = summary.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
+    dealt = postings.selectExpr("*", f"pmod(hash(node), {n_salts}) AS _salt")
+    return dealt.join(copies, ["token", "_salt"]).drop("_salt")
 
 
 def _meetings(postings: DataFrame) -> DataFrame:
     """A row for each ``family`` that a ``node`` of some ``size`` ``resides`` in or visits."""
-    home = "max(struct(n_sets, token)) OVER (PARTITION BY node) AS home"
-    housed = stored(postings.selectExpr("*", home))
-    salts = salted_groups(housed, ["token"], {"lowest": "min(home)"})
+    housed = stored(postings.selectExpr("*", "max(family) OVER (PARTITION BY node) AS home").drop("family"))
     hosts = grouped(housed, {"token": "token", "host": "home"}, {"least_size": "min(size)", "most_reach": "max(reach)"})
-    hosts = hosts.join(salts, "token").where("host > lowest")
-    visits = join_groups(housed, hosts, ["token"]).where("host > home AND reach >= least_size AND most_reach >= size")
-    visits = visits.selectExpr("node", "size", "host.token AS family", "FALSE AS resides")
-    return housed.selectExpr("node", "size", "home.token AS family", "TRUE AS resides").union(visits).distinct()
+    hosts = hosts.selectExpr("*", "min(host) OVER (PARTITION BY token) AS lowest").where("host > lowest")
+    visits = _join_by_token(housed, hosts).where("host > home AND reach >= least_size AND most_reach >= size")
+    visits = visits.selectExpr("node", "size", "host AS family", "FALSE AS resides")
+    return housed.selectExpr("node", "size", "home AS family", "TRUE AS resides").union(visits).distinct()
 
 
 def _tiled(meetings: DataFrame, tile_weight: int) -> DataFrame:
@@ -183,10 +199,8 @@ def _links(members: DataFrame, order: ShingleOrder, least: Fraction) -> DataFram
             for batch in batches
             for row in zip(*(batch[name].to_pylist() for name in _Member._fields[:-1]), order.sets(batch["text"]))
         )
-        found = []
-        for _, tile in groupby(rows, lambda member: member[: len(_TILE)]):
-            found.append(_links_in_tile(tile, least))
-        if found:
+        tiles = (_links_in_tile(tile, least) for _, tile in groupby(rows, lambda member: member[: len(_TILE)]))
+        for found in batched(tiles, _TILES_PER_BATCH):
             yield pa.record_batch(list(np.concatenate(found, axis=1)), _LINKS)
 
     # The stated number of partitions keeps Spark from merging tasks that are small in bytes but long in work.

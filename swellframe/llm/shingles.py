@@ -22,13 +22,16 @@ ship_with_tasks(__name__)
 # tokens as numbers is the order. Where counts cannot tell two shingles apart, the longer one is likely the rarer.
 _HASH_BITS, _SHORTNESS_BITS, _LEVEL_BITS = 54, 6, 4
 
+# SQL for the frequency level of a ``token``.
+TOKEN_LEVEL = f"int(shiftrightunsigned(token, {_HASH_BITS + _SHORTNESS_BITS}))"
+
 _N_COUNTERS = 2**22
 _N_STRIPES = 64
 
 
 @dataclass(frozen=True)
 class ShingleOrder:
-    """Turns texts into ordered sets of ``n_words``-word shingles. ``levels`` has a byte for each of 2 ** 22 counters."""
+    """Turns texts into ordered sets of shingles of ``n_words``. ``levels`` has a byte for each of 2 ** 22 counters."""
 
     n_words: int
     levels: np.ndarray
