@@ -89,8 +89,9 @@ def write_tokens(
     by_size = min(estimated_bytes(documents) // _INPUT_BYTES_PER_SHARD, _MOST_SHARDS)
     n_shards = n_shards or max(by_size, int(spark.conf.get("spark.sql.shuffle.partitions")))
     by_id = F.asc_nulls_last("doc_id")
-    ranges = documents.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text").repartitionByRange(n_shards, by_id)
-    entries = ranges.sortWithinPartitions(by_id, "text").mapInArrow(write_shard, from_arrow_schema(_ENTRY))
+    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
+    shards = texts.repartitionByRange(n_shards, by_id).sortWithinPartitions(by_id, "text")
+    entries = shards.selectExpr("doc_id", f"{TEXT} AS text").mapInArrow(write_shard, from_arrow_schema(_ENTRY))
     _write_index(stored(entries), folder)
 
 

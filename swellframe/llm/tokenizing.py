@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+import re
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from swellframe.llm.arrays import bytes_of, distinct_pieces, offsets_of, ranges
 from swellframe.session import ship_with_tasks
@@ -23,7 +25,13 @@ _WIDE_SPACE_ENDINGS = [int.from_bytes(chr(space).encode()[-2:]) for space in _WI
 
 _SPACE = ord(" ")
 _SEPARATORS, _PUNCTUATION = b" \n", b".,;:!?"
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 64
+
+# A word that the tokenizer's own pattern would leave in one piece.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏ]+$"
+
+# A token that could span two plain words. In a vocabulary Ġ stands for a space, and Â for a byte that they never have.
+_SPANS_WORDS = re.compile("[^Â]*[^ÂĠ]Ġ[^Â]*")
 
 # A remembered word is known by these three numbers: its bytes, padded with zeros, and in the last byte its length.
 _KEY_BYTES = 24
@@ -49,11 +57,15 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        # Where no token spans plain words they need not be split by the pattern, which takes half of the time.
+        self._for_plain_words = Tokenizer(self._tokenizer.model)
+        needs_pattern = any(_SPANS_WORDS.fullmatch(token) for token in vocabulary if "Ġ" in token[1:])
+        self._for_plain_words.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=needs_pattern)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the `offsets_of` the texts in them."""
         if self._memory is None:
-            each = [self._ids(text) for text in texts.to_pylist()]
+            each = [_ids(self._tokenizer, text) for text in texts.to_pylist()]
             return np.fromiter(chain.from_iterable(each), ID_TYPE), offsets_of(np.array(list(map(len, each))))
         data, offsets = bytes_of(texts)
         is_cut = np.append(self._may_start_word[data], True)
@@ -68,22 +80,29 @@ class Encoder:
         new = np.flatnonzero((n_ids == 0) | (lengths >= _KEY_BYTES))
         if len(new):
             words, which = distinct_pieces(data[ranges(starts[new], lengths[new])], offsets_of(lengths[new]))
-            ids, bounds = self._encode_words(*bytes_of(words))
-            n_ids[new] = np.diff(bounds)[which]
-            first_id[new] = self._memory.remember(keys[new], ids, bounds[which], n_ids[new])
+            ids, first_of_word, n_of_word = self._encode_words(words)
+            n_ids[new] = n_of_word[which]
+            first_id[new] = self._memory.remember(keys[new], ids, first_of_word[which], n_ids[new])
         return self._memory.ids[ranges(first_id, n_ids)], offsets_of(n_ids)[np.searchsorted(cuts, offsets)]
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words, and for each the place of its first and their number.
 
-    def _encode_words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Encode words, many to a call where joining them is safe, and part the ids by the bytes they stand for."""
-        seams, joined = offsets[1:-1], data.tobytes()
-        is_safe = self._may_start_word[data[seams]] & _follows_word(data, seams)
+        Words go many to a call where joining them is safe, and the ids are parted by the bytes that they stand for.
+        """
+        is_plain = np.asarray(pc.match_substring_regex(words.cast(pa.large_string()), _PLAIN_WORD))
+        order = np.argsort(is_plain, kind="stable")
+        data, offsets = bytes_of(words.take(order))
+        seams, joined, plain_from = offsets[1:-1], data.tobytes(), offsets[np.count_nonzero(~is_plain)]
+        is_safe = self._may_start_word[data[seams]] & _follows_word(data, seams) & (seams != plain_from)
         is_safe[_WORDS_PER_CALL::_WORDS_PER_CALL] = False
-        calls = pairwise([0, *seams[~is_safe].tolist(), len(joined)])
-        ids = np.fromiter(chain.from_iterable(self._ids(joined[start:end].decode()) for start, end in calls), ID_TYPE)
-        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        each = (
+            _ids(self._tokenizer if start < plain_from else self._for_plain_words, joined[start:end].decode())
+            for start, end in pairwise([0, *seams[~is_safe].tolist(), len(joined)])
+        )
+        ids, place = np.fromiter(chain.from_iterable(each), ID_TYPE), np.argsort(order)
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return ids, bounds[place], np.diff(bounds)[place]
 
 
 class _WordMemory:
@@ -117,6 +136,10 @@ class _WordMemory:
         return ((hashes ^ hashes >> 32) * _KEY_MIXERS[0] >> (64 - self._bits)).view(np.int64)
 
 
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
 def _keys(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The key of each word. Words that are too long for one get a length that no other key has."""
     lengths = np.minimum(lengths, _KEY_BYTES)
