@@ -72,8 +72,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its text without the runs of lines that have occurred before, and which runs those were."""
-    return remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    """Per document: its text without the runs of one line or more that have occurred before, and those runs."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents"), min_lines=1)
 
 
 def token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -160,7 +160,8 @@ def _later_copies(suffixes: DataFrame, min_lines: int) -> DataFrame:
     of_lines = slim.where("long_id IS NOT NULL").selectExpr(
         *_SUFFIX, "line", "-1 - long_id AS interval_id", "nullif(lcp, 0) AS shared"
     )
-    members = salted(stored(of_runs.unionByName(of_lines)), *_SUFFIX)
+    # Where any one line is a run, long lines need no intervals of their own.
+    members = salted(stored(of_runs if min_lines == 1 else of_runs.unionByName(of_lines)), *_SUFFIX)
     own = f"struct({_DOCUMENT}, at)"
     intervals = salted_groups(members, ["interval_id"], {"depth": "min(shared)", "first": f"min({own})"})
     return join_groups(members, intervals, ["interval_id"]).selectExpr(

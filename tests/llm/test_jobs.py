@@ -57,7 +57,16 @@ def test_exact_copies(spark, given_tables, texts):
 
 def test_deduplicated_lines(spark, given_tables, texts):
     found = jobs.deduplicated_lines(spark, given_tables).drop("runs")
-    assert_rows(found, brute_force.without_repeated_lines(texts, 2, 200))
+    assert_rows(found, brute_force.without_repeated_lines(texts, 1, 200))
+
+
+def test_a_header_or_footer_of_one_line_stays_only_in_the_first_document(spark, tmp_path):
+    # The pages are made up for the test.
+    rows = [(n, f"Welcome to the harbour news\nstory {n}\nBye") for n in range(40)]
+    documents_of(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    runs = [{"start": 0, "end": 1, "source_id": 0}, {"start": 2, "end": 3, "source_id": 0}]
+    later = [(n, 3, 2, runs, f"story {n}") for n in range(1, 40)]
+    assert_rows(jobs.deduplicated_lines(spark, str(tmp_path)), [(0, 3, 0, [], rows[0][1]), *later])
 
 
 def test_token_checksums(spark, given_tables, texts):

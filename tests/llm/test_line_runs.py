@@ -23,7 +23,7 @@ def test_the_suffix_array_and_its_common_prefixes_are_those_of_a_plain_sort(spar
     assert_rows(with_common_prefixes(suffix_array(lines)).select("place", "_id", "at", "lcp"), expected)
 
 
-@pytest.mark.parametrize("min_lines", [2, 3])
+@pytest.mark.parametrize("min_lines", [1, 2, 3])
 def test_awkward_rows_lose_the_lines_that_brute_force_finds(spark, min_lines):
     rng = random.Random(4)
     lines = ["a", "b", "c", "", " ", "long" * 50, "LONG" * 60]
