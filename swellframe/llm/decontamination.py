@@ -7,6 +7,8 @@ tuned for each partition by its upper bound. Signatures are bottom-k MinHash: a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from swellframe.functions.sql import computed_once, let, literal
@@ -16,6 +18,11 @@ from swellframe.operators.aggregate import grouped
 from swellframe.operators.joins import fixed_row_bytes, sized
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+_WORDS = f"regexp_extract_all(lower(text), {literal(_WORD)}, 0)"
+
+# A shingle's text and its hash. Each gives the same for a list of words as for those words one by one.
+_JOINED = "concat_ws(' ', {})"
+_HASHED = "xxhash64({})"
 
 # The upper bounds of neighbouring size partitions differ by this factor.
 _PARTITION_RATIO = 2 ** (1 / 8)
@@ -34,8 +41,9 @@ def find_leaks(
     ``containment`` is ``n_shared`` over ``n_shingles``, the item's distinct shingles, counted exactly on the words.
     No pair is false, and the search misses a true one with a probability below ``miss_rate``.
 
-    A text that is null or too short for one shingle matches nothing. Repeated rows give one pair, and null ids are
-    returned as null. Other columns are ignored, and an empty table on either side gives no pairs.
+    An item with fewer words is one shingle, found where a document has all those words in a row. A text that is null
+    or has no word matches nothing. Repeated rows give one pair, and null ids are returned as null. Other columns are
+    ignored, and an empty table on either side gives no pairs.
     """
     leaks = _leaks(documents, benchmark, min_containment, shingle_words, miss_rate)
     return leaks.selectExpr("doc_id", "item_id", "n_shared", "n_shingles", "n_shared / n_shingles AS containment")
@@ -62,22 +70,27 @@ def _leaks(
     items = benchmark.selectExpr("item_id", f"{TEXT} AS text").distinct().selectExpr(
         "monotonically_increasing_id() AS _item",
         "item_id",
-        computed_once(_shingles=_shingles(shingle_words), _hashes=_sorted_hashes(shingle_words)),
+        f"least(size({_WORDS}), {shingle_words}) AS _length",
+        computed_once(
+            _shingles=_of_item(_JOINED, shingle_words), _hashes=f"sort_array({_of_item(_HASHED, shingle_words)})"
+        ),
     )
     needed = f"greatest(int(ceil(size(_shingles) * {literal(float(min_containment))} - 1e-9)), 1) AS _needed"
     items, totals = stored_with_totals(
         items.where("size(_shingles) > 0").selectExpr("*", needed),
         least_needed="min(_needed)",
+        lengths="collect_set(_length)",
         n_shingles="sum(size(_shingles))",
         n_bytes="sum(octet_length(array_join(_shingles, '')))",
     )
     index_bytes = (totals["n_shingles"] or 0) * fixed_row_bytes(3)
+    lengths = sorted(totals["lengths"] or [shingle_words])
 
     texts = keyed_texts(on_all_cores(documents.select("doc_id", "text")))
-    candidates = stored(_candidates(texts, items, index_bytes, totals["least_needed"] or 1, shingle_words, miss_rate))
+    candidates = stored(_candidates(texts, items, index_bytes, totals["least_needed"] or 1, lengths, miss_rate))
 
     suspects = Sieve(candidates, "_id").passing(texts).join(candidates, KEY, "left_semi").dropDuplicates(KEY)
-    theirs = suspects.selectExpr(*KEY, "doc_id", f"explode({_shingles(shingle_words)}) AS _shingle")
+    theirs = suspects.selectExpr(*KEY, "doc_id", f"explode({_of_document(_JOINED, lengths)}) AS _shingle")
     sought = sized(items.selectExpr("_item", "explode(_shingles) AS _shingle"), index_bytes + (totals["n_bytes"] or 0))
     shared = grouped(theirs.join(sought, "_shingle"), [*KEY, "doc_id", "_item"], {"n_shared": "count(1)"})
     sizes = items.selectExpr("_item", "item_id", "_needed", "bigint(size(_shingles)) AS n_shingles")
@@ -86,7 +99,7 @@ def _leaks(
 
 
 def _candidates(
-    texts: DataFrame, items: DataFrame, index_bytes: int, least_needed: int, shingle_words: int, miss_rate: float
+    texts: DataFrame, items: DataFrame, index_bytes: int, least_needed: int, lengths: Sequence[int], miss_rate: float
 ) -> DataFrame:
     """The distinct pairs of a document's `KEY` and an ``_item`` whose signatures meet.
 
@@ -100,7 +113,7 @@ def _candidates(
 
     bound = f"pow({_PARTITION_RATIO}D, ceil(log({_PARTITION_RATIO}D, size(_hashes) + 1)))"
     signatures = (
-        texts.selectExpr(*KEY, computed_once(_hashes=_sorted_hashes(shingle_words)))
+        texts.selectExpr(*KEY, computed_once(_hashes=f"sort_array({_of_document(_HASHED, lengths)})"))
         .selectExpr(*KEY, "_hashes", f"{bound} AS _bound")
         .selectExpr(*KEY, "_bound", f"posexplode(slice(_hashes, 1, {depth(str(least_needed))})) AS (_depth, _hash)")
     )
@@ -109,18 +122,19 @@ def _candidates(
     return met.select(*KEY, "_item").distinct()
 
 
-def _shingles(n_words: int) -> str:
-    """SQL for the distinct shingles of ``text``."""
-    return _distinct_of_shingles("concat_ws(' ', {})", n_words)
+def _of_item(function: str, n_words: int) -> str:
+    """SQL for ``function`` of each distinct shingle of ``text``, or of all its words if they are too few for one."""
+    whole = f"array({function.format('words')})"
+    values = _distinct_of_shingles(function, n_words)
+    return let(f"IF(size(words) > 0 AND size(words) < {n_words}, {whole}, {values})", words=_WORDS)
 
 
-def _sorted_hashes(n_words: int) -> str:
-    """SQL for the hashes of the distinct shingles of ``text``, ascending."""
-    return f"sort_array({_distinct_of_shingles('xxhash64({})', n_words)})"
+def _of_document(function: str, lengths: Sequence[int]) -> str:
+    """SQL for ``function`` of each distinct shingle of ``text``, in all the ``lengths`` that items' shingles have."""
+    return let(f"concat({', '.join(_distinct_of_shingles(function, n) for n in lengths)})", words=_WORDS)
 
 
 def _distinct_of_shingles(function: str, n_words: int) -> str:
     value = function.format(", ".join(f"words[start + {place}]" for place in range(n_words)))
     values = f"array_distinct(transform(sequence(0, size(words) - {n_words}), start -> {value}))"
-    words = f"regexp_extract_all(lower(text), {literal(_WORD)}, 0)"
-    return let(f"IF(size(words) < {n_words}, array(), {values})", words=words)
+    return f"IF(size(words) < {n_words}, array(), {values})"

@@ -59,13 +59,16 @@ def without_repeated_lines(rows: list[Row], min_lines: int, long_line_chars: int
 
 
 def leaks(rows: list[Row], items: list[Row], least: Fraction, n_words: int = 5) -> list[tuple]:
-    def shingles(text: str | None) -> set:
-        words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-        return {tuple(words[start : start + n_words]) for start in range(len(words) - n_words + 1)}
+    def words_of(text: str | None) -> list[str]:
+        return regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
 
-    sought = [(item_id, shingles(text)) for item_id, text in set(items)]
-    pairs = ((doc_id, item_id, len(own & theirs), len(theirs))
-             for doc_id, own in ((doc_id, shingles(text)) for doc_id, text in set(rows)) for item_id, theirs in sought)
+    def shingles(text: str | None, *lengths: int) -> set:
+        words = words_of(text)
+        return {tuple(words[start : start + n]) for n in lengths if n for start in range(len(words) - n + 1)}
+
+    sought = [(item_id, shingles(text, min(len(words_of(text)), n_words))) for item_id, text in set(items)]
+    held = ((doc_id, shingles(text, *range(1, n_words + 1))) for doc_id, text in set(rows))
+    pairs = ((doc_id, item_id, len(own & theirs), len(theirs)) for doc_id, own in held for item_id, theirs in sought)
     return [(*pair, pair[2] / pair[3]) for pair in pairs if pair[3] and pair[2] >= least * pair[3]]
 
 

@@ -41,6 +41,17 @@ def test_only_the_contaminated_rows_are_dropped(spark):
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_an_item_shorter_than_a_shingle_is_found_as_a_whole(spark, any_limits):
+    # The items and documents are made up for the test.
+    items = [(1, "Who wrote Kato?"), (2, "Zebu"), (3, "海浪有多高？"), (4, "a b c d"), (5, "a b c d e f"), (6, "?!")]
+    rows = [(1, f"{prose(random.Random(1), 3000)} WHO,\nwrote kato"), (2, "zebu, zebu"), (3, "问：海浪有多高？答：三米。"),
+            (4, "a b c d"), (5, "a b c d e f"), (6, "kato wrote who?! zebus a b c")]
+    found = [(1, 1, 1), (2, 2, 1), (3, 3, 1), (4, 4, 1), (5, 4, 1), (5, 5, 2)]
+    documents, benchmark = documents_of(spark, rows), items_of(spark, items)
+    assert_rows(find_leaks(documents, benchmark), [(doc_id, item_id, n, n, 1.0) for doc_id, item_id, n in found])
+    assert_rows(drop_leaks(documents, benchmark).select("doc_id"), [(6,)])
+
+
 def test_an_empty_table_on_either_side_gives_no_pairs(spark):
     some = [(1, "one two three four five six")]
     assert find_leaks(documents_of(spark, []), items_of(spark, some)).isEmpty()
