@@ -101,15 +101,15 @@ class LanguageModel:
 def train_language_model(labelled: DataFrame, max_documents_per_language: int = 2000) -> LanguageModel:
     """Learn from the ``text`` of the rows whose ``lang`` is not null.
 
-    Copies of a text count once, and of a language with more than ``max_documents_per_language`` rows a repeatable
-    sample of at most that many is used. Without any labelled row the model knows no language.
+    Copies of a text count once, and of a language with more than ``max_documents_per_language`` distinct texts a
+    repeatable sample of that many is used. Without any labelled row the model knows no language.
     """
     labelled = labelled.where("lang IS NOT NULL").selectExpr("string(lang) AS lang", f"{TEXT} AS text")
-    totals = grouped(labelled, ["lang"], {"n_rows": "count(1)"}).orderBy(F.desc("n_rows"), "lang")
-    n_rows = dict(totals.take(MOST_LANGUAGES + 1))
-    if len(n_rows) > MOST_LANGUAGES:
+    totals = grouped(labelled, ["lang"], {"n_rows": "count(1)", "n_texts": "count(DISTINCT xxhash64(text))"})
+    n_texts = dict(totals.orderBy(F.desc("n_rows"), "lang").select("lang", "n_texts").take(MOST_LANGUAGES + 1))
+    if len(n_texts) > MOST_LANGUAGES:
         raise ValueError(f"The labels name more than {MOST_LANGUAGES} languages")
-    languages, alphabet = tuple(n_rows), Alphabet()
+    languages, alphabet = tuple(n_texts), Alphabet()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,7 +120,7 @@ def train_language_model(labelled: DataFrame, max_documents_per_language: int =
                 seen = np.flatnonzero(counts)
                 yield pa.record_batch({"language": np.full(len(seen), language), "slot": seen, "n": counts[seen]})
 
-    sample = _sample(labelled, n_rows, max_documents_per_language)
+    sample = _sample(labelled, n_texts, max_documents_per_language)
     counted = sample.mapInArrow(count, "language long, slot long, n long")
     found = grouped(counted, ["language", "slot"], {"n": "sum(n)"}).toArrow()
     counts = np.zeros((len(languages), N_FEATURES + N_CLASSES), np.float32)
@@ -168,12 +168,12 @@ def _verdict(model: LanguageModel, switch_penalty: float) -> Column:
     return label.asNondeterministic()(F.expr(TEXT))
 
 
-def _sample(labelled: DataFrame, n_rows: dict[str, int], most: int) -> DataFrame:
+def _sample(labelled: DataFrame, n_texts: dict[str, int], most: int) -> DataFrame:
     """``language`` number and ``text`` of the ``most`` distinct texts of each language with the lowest hashes."""
-    number = f"array_position({constant(list(n_rows), 'array<string>')}, lang) - 1 AS language"
+    number = f"array_position({constant(list(n_texts), 'array<string>')}, lang) - 1 AS language"
     drawn = labelled.selectExpr(number, "text", "xxhash64(text) AS _draw")
     # Texts that are far from being among the lowest are left out before anything is sorted.
-    shares = [min((2 * most + 100) / n, 1.0) for n in n_rows.values()]
+    shares = [min((2 * most + 100) / n, 1.0) for n in n_texts.values()]
     likely = drawn.where(f"_draw / {2.0**64}D + 0.5D <= {constant(shares, 'array<double>')}[int(language)]")
     distinct = likely.dropDuplicates(["language", "_draw"])
     placed = distinct.selectExpr("*", "row_number() OVER (PARTITION BY language ORDER BY _draw) AS _place")

@@ -69,6 +69,14 @@ def test_awkward_rows_each_get_an_answer(spark, model):
     assert_rows(kept.select("doc_id"), [row[:1] for row in sure])
 
 
+def test_copies_do_not_shrink_what_a_language_learns_from(spark):
+    rows = [(n, say("ka", 8, n), "ka") for n in range(30)]
+    once = documents_of(spark, rows, ", lang string")
+    copied = once.crossJoin(spark.range(1000))
+    expected, found = (train_language_model(own, max_documents_per_language=20) for own in (once, copied))
+    assert np.array_equal(found.log_probabilities, expected.log_probabilities)
+
+
 def test_without_labels_nothing_is_determined_and_no_rows_give_no_rows(spark):
     ignorant = train_language_model(documents_of(spark, [], ", lang string"))
     assert_rows(identify_languages(documents_of(spark, [(1, "kato")]), ignorant), [(1, "und", 0.0, [])])
