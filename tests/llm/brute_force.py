@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
-from collections import defaultdict
+import zlib
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, groupby
 
+import numpy as np
 import regex
 
 from tests.llm.samples import Row, by_id
@@ -101,3 +104,70 @@ def similar(rows: list[Row], n_words: int, least: Fraction) -> list[tuple]:
                 groups[member] = joined
     firsts = [min((rows[member] for member in group), key=by_id)[0] for group in groups]
     return [(row[0], len(own), first, n) for row, own, first, n in zip(rows, sets, firsts, n_links)]
+
+
+def plain_words(text: str | None) -> list[bytes]:
+    return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
+
+
+def importance_draw(rows: list[Row], target: list, max_words: int, n_buckets: int, percent: int, seed: int) -> list:
+    """Id, number of features, weight, score and rank of each row."""
+
+    def buckets(text):
+        words = plain_words(text)
+        runs = (words[at : at + n] for n in range(1, max_words + 1) for at in range(len(words) - n + 1))
+        return [zlib.crc32(b" ".join(run)) % n_buckets for run in runs]
+
+    features = [buckets(text) for _, text in rows]
+    s, t = (Counter(bucket for own in texts for bucket in own) for texts in (features, map(buckets, target)))
+    all_s, all_t = s.total() + n_buckets, t.total() + n_buckets
+    gain = [math.floor(1000 * math.log((t[b] + 1) * all_s / ((s[b] + 1) * all_t))) for b in range(n_buckets)]
+    scored = []
+    for (doc_id, text), own in zip(rows, features):
+        uniform = (int(sha256(f"{seed}:{'' if doc_id is None else doc_id}")[:8], 16) + 0.5) / 2**32
+        weight, noise = sum(gain[bucket] for bucket in own), math.floor(-1000 * math.log(-math.log(uniform)))
+        scored.append((doc_id, len(own), weight, weight + noise, len(plain_words(text)) >= 20))
+    scored.sort(key=lambda row: (not row[4], -row[3], by_id(row)))
+    n_drawn = percent * sum(row[4] for row in scored) // 100
+    return [(*row[:4], rank if rank <= n_drawn else None) for rank, row in enumerate(scored, 1)]
+
+
+def edit_distances(pattern: list, words: list) -> list[int]:
+    """For each number of words read, the fewest edits from the pattern to a stretch that ends there."""
+    row = [0] * (len(words) + 1)
+    for n, wanted in enumerate(pattern, 1):
+        above, row = row, [n]
+        for at, word in enumerate(words):
+            row.append(min(row[-1] + 1, above[at + 1] + 1, above[at] + (word != wanted)))
+    return row
+
+
+def approximate_matches(pattern: list, words: list, max_edits: int) -> list[tuple[int, int, int]]:
+    found, done = [], 0
+    while min(distances := edit_distances(pattern, words[done:])) <= max_edits:
+        first = next(n for n, distance in enumerate(distances) if distance <= max_edits)
+        edits = min(distances[first : first + 2 * max_edits + 1])
+        end = done + distances.index(edits, first)
+        found.append((end - edit_distances(pattern[::-1], words[done:end][::-1]).index(edits), end, edits))
+        done = end
+    return found
+
+
+def periodic_runs(words: list[str], min_words: int) -> tuple[list[tuple[int, int, int]], list[str]]:
+    """Every run as start, length and period, by trying every period at every word, and the words that stay."""
+    ids, periods = np.unique(words, return_inverse=True)[1], {}
+    for period in range(1, len(words) // 2 + 1):
+        starts, ends = np.flatnonzero(np.diff(np.r_[False, ids[period:] == ids[:-period], False])).reshape(-1, 2).T
+        is_long = ends - starts >= max(period, min_words - period)
+        for start, end in zip(starts[is_long].tolist(), ends[is_long].tolist()):
+            periods.setdefault((start, end + period - start), period)
+    runs = sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda run: (run[0], run[2]))
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return runs, [word for at, word in enumerate(words) if at not in dropped]
+
+
+def periodic_run_report(doc_id: int | None, words: list[str]) -> tuple:
+    runs, kept = periodic_runs(words, 12)
+    longest = min(runs, key=lambda run: (-run[1], run[0], run[2]), default=None)
+    described = (*longest, 1000 * longest[1] // longest[2]) if runs else (None,) * 4
+    return doc_id, len(runs), *described, sha256("".join("%d,%d,%d\n" % run for run in runs)), sha256(" ".join(kept))
