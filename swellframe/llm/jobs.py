@@ -7,16 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from swellframe.functions.sql import literal, one_of
-from swellframe.llm.corpus import on_all_cores, read_table
+from swellframe.llm.corpus import TEXT, WHITE_SPACE, on_all_cores, read_table
 from swellframe.llm.decontamination import find_leaks
 from swellframe.llm.exact_copies import find_exact_copies, normalised
+from swellframe.llm.importance import draw_by_importance, fit_importance
 from swellframe.llm.jaccard_join import link_similar
 from swellframe.llm.language_id import identify_languages, train_language_model
+from swellframe.llm.license_scan import scan_licenses
+from swellframe.llm.license_texts import BASE_PHRASES
 from swellframe.llm.line_runs import remove_repeated_lines
 from swellframe.llm.mixing import plan_mix
+from swellframe.llm.periodic_runs import find_periodic_runs
 from swellframe.llm.repeated_passages import remove_repeated_passages
 from swellframe.llm.secret_ledger import BASE_RULES, SecretLedger
 from swellframe.llm.token_files import read_tokens, write_tokens
+from swellframe.llm.words import NOT_ALPHANUMERIC
 from swellframe.operators.aggregate import grouped
 from swellframe.operators.joins import join_summary
 from swellframe.session import work_folder
@@ -114,3 +119,47 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its links and its component when 85% of the four-word shingles make a link."""
     return link_similar(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much its words resemble the benchmark's, and its rank if it is in the tenth that is drawn."""
+    documents = read_table(spark, data_dir, "documents")
+    model = fit_importance(documents, read_table(spark, data_dir, "benchmark"), max_words=1, n_buckets=10_000)
+    return draw_by_importance(documents, model, share=0.1, min_words=20, seed=2024)
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how often and where it names the three base licenses, all its labels, and its best similarity."""
+
+    def labels(matches: str) -> str:
+        return f"array_join(sort_array(array_distinct({matches}.label)), ',')"
+
+    base = f"filter(licenses, found -> found.template < {len(BASE_PHRASES)})"
+    return scan_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text")).selectExpr(
+        "doc_id",
+        f"bigint(regexp_count({TEXT}, {literal(f'[^{NOT_ALPHANUMERIC}]+')})) AS n_words",
+        f"bigint(size({base})) AS n_base",
+        f"array_min({base}.start) AS first_word",
+        f"array_max({base}.start) AS last_word",
+        f"{labels(base)} AS base_labels",
+        f"{labels('licenses')} AS labels",
+        "coalesce(array_max(licenses.similarity), 0D) AS score",
+    )
+
+
+def report_periodic_runs(documents: DataFrame) -> DataFrame:
+    """Per row: its number of runs, the longest one, and digests of all runs and of the words that stay."""
+    longest = "array_min(transform(runs, run -> struct(-run.length AS shortness, run.start, run.period)))"
+    listed = "array_join(transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\\n')), '')"
+    # A lone space, which most gaps are, needs no replacing.
+    other_gaps = rf"[{WHITE_SPACE}]{{2,}}|[\x09-\x0D]"
+    return find_periodic_runs(documents, min_words=12).selectExpr("*", f"{longest} AS longest").selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "longest.start",
+        "-longest.shortness AS length",
+        "longest.period",
+        "-1000 * longest.shortness DIV longest.period AS exponent_milli",
+        f"sha2({listed}, 256) AS runs_sha256",
+        f"sha2(trim(regexp_replace(collapsed, {literal(other_gaps)}, ' ')), 256) AS collapsed_sha256",
+    )

@@ -1,6 +1,7 @@
 """The jobs and the pipeline on the given corpus, against brute force, round trips and held-out accuracy."""
 
 import os
+import re
 import zlib
 from collections import Counter
 from fractions import Fraction
@@ -98,6 +99,36 @@ def test_similar_documents(spark, given_tables, texts):
     assert_rows(jobs.similar_documents(spark, given_tables), brute_force.similar(texts, 4, Fraction(17, 20)))
 
 
+def test_benchmark_like_sample(spark, given_tables, texts, items):
+    expected = brute_force.importance_draw(texts, [text for _, text in items], 1, 10_000, percent=10, seed=2024)
+    assert_rows(jobs.benchmark_like_sample(spark, given_tables).drop("n_words"), expected)
+
+
+def test_license_findings(spark, given_tables, texts):
+    phrases = {"mit": b"mit license", "apache": b"apache license", "gpl": b"general public license"}
+    others = {"all-rights-reserved": b"all rights reserved", "cc-by-nc": b"cc by nc"}
+
+    def places(words, wanted):
+        pairs = [(label, phrase.split()) for label, phrase in wanted.items()]
+        return [(at, label) for label, own in pairs for at in range(len(words)) if words[at : at + len(own)] == own]
+
+    def expected(doc_id, text):
+        words = brute_force.plain_words(text)
+        base, every = dict(places(words, phrases)), dict(places(words, phrases | others))
+        labels = (",".join(sorted(set(found.values()))) for found in (base, every))
+        ends = min(base, default=None), max(base, default=None)
+        return doc_id, len(words), len(base), *ends, *labels, float(bool(every))
+
+    assert_rows(jobs.license_findings(spark, given_tables), [expected(*row) for row in texts])
+
+
+def test_the_report_on_periodic_runs(spark, texts):
+    # The loops are made up for the test.
+    rows = [*texts, (-1, " a\tb  c\n" * 5 + "x " * 15 + "y"), (-2, None), (None, "ab " * 11)]
+    expected = [brute_force.periodic_run_report(key, re.findall(brute_force.WORD, text or "")) for key, text in rows]
+    assert_rows(jobs.report_periodic_runs(documents_of(spark, rows)), expected)
+
+
 def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, given_tables, items):
     rows = [tuple(row[name] for name in DOCUMENT_COLUMNS) for row in table_rows(given_tables, "documents")]
     long = " ".join(text[::-1] for _, text, lang, *_ in rows[:200] if lang == "en")
