@@ -1,7 +1,8 @@
 """Reading and writing geometries.
 
 A geometry is held as its type and its *rings*, an ``array<array<struct<x, y>>>``. A Point or a MultiPoint has one
-"ring" that simply lists its positions.
+"ring" that simply lists its positions. A MultiPolygon is held as a Polygon with the rings of all its parts, and
+``part_sizes`` says how many rings each part has; it covers what any part covers.
 """
 
 from __future__ import annotations
@@ -17,16 +18,27 @@ RINGS_TYPE = "array<array<struct<x:double,y:double>>>"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def parse_geometry(text: str, geographic: bool = True) -> str:
+def parse_geometry(text: str, geographic: bool = True, multipart: bool = False) -> str:
     """GeoJSON text as a ``struct<geom_type, rings, geom_problem>``.
 
     ``geom_problem`` is null for a valid geometry; otherwise it says what is wrong and ``rings`` is null. With
-    ``geographic``, positions must be longitudes and latitudes; without, any finite numbers will do.
+    ``geographic``, positions must be longitudes and latitudes; without, any finite numbers will do. With
+    ``multipart``, a MultiPolygon is valid too, and the struct also has ``part_sizes``.
     """
     numbers = f"""CASE _type
         WHEN 'Point' THEN array(array({_coordinates(text, "array<double>")}))
         WHEN 'MultiPoint' THEN array({_coordinates(text, "array<array<double>>")})
         WHEN 'Polygon' THEN {_coordinates(text, "array<array<array<double>>>")} END"""
+    bindings, sizes = {"_type": f"get_json_object({text}, '$.type')", "_numbers": numbers}, "array(size(_numbers))"
+    if multipart:
+        parts = _coordinates(text, "array<array<array<array<double>>>>")
+        sizes = f"coalesce(transform(_members, _member -> size(_member)), {sizes})"
+        bindings = {
+            "_named": bindings["_type"],
+            "_members": f"IF(_named = 'MultiPolygon', {parts}, NULL)",
+            "_type": "IF(_named = 'MultiPolygon', 'Polygon', _named)",
+            "_numbers": f"IF(_named = 'MultiPolygon', flatten(_members), {numbers})",
+        }
     x, y = "get(_p, 0)", "get(_p, 1)"
     closed = "slice(get(_ring, 0), 1, 2) = slice(get(_ring, size(_ring) - 1), 1, 2)"
     problem = first_broken(
@@ -35,19 +47,16 @@ def parse_geometry(text: str, geographic: bool = True) -> str:
             ("malformed", "_type IS NOT NULL"),
             ("unsupported_type", one_of("_type", GEOMETRY_TYPES)),
             ("malformed", _all_positions("size(_p) = 2 OR size(_p) > 2 AND get(_p, 2) IS NOT NULL")),
-            ("empty", "size(get(_numbers, 0)) > 0"),
+            ("empty", f"size(get(_numbers, 0)) > 0 AND array_min({sizes}) > 0"),
             ("short_ring", "_type != 'Polygon' OR forall(_numbers, _ring -> size(_ring) >= 4)"),
             ("invalid_position", _all_positions(usable_position(x, y, geographic))),
             ("unclosed_ring", f"_type != 'Polygon' OR forall(_numbers, _ring -> {closed})"),
         ]
     )
     rings = map_positions("_numbers", f"named_struct('x', {x}, 'y', {y})")
-    return let(
-        f"named_struct('geom_type', _type, 'rings', IF(_problem IS NULL, {rings}, NULL), 'geom_problem', _problem)",
-        _type=f"get_json_object({text}, '$.type')",
-        _numbers=numbers,
-        _problem=problem,
-    )
+    fields = f"'geom_type', _type, 'rings', IF(_problem IS NULL, {rings}, NULL), 'geom_problem', _problem"
+    fields += f", 'part_sizes', {sizes}" if multipart else ""
+    return let(f"named_struct({fields})", **bindings, _problem=problem)
 
 
 def _coordinates(text: str, data_type: str) -> str:
@@ -95,11 +104,16 @@ def to_geojson(geom_type: str, rings: str) -> str:
     return f"""concat('{{"type":"', {geom_type}, '","coordinates":', {coordinates}, '}}')"""
 
 
+def split_parts(rings: str, part_sizes: str) -> str:
+    """The rings of a geometry as one list of rings per part."""
+    first = f"aggregate(slice({part_sizes}, 1, _n), 1, (_sum, _earlier) -> _sum + _earlier)"
+    return f"transform({part_sizes}, (_size, _n) -> slice({rings}, {first}, _size))"
+
+
 def parts_to_geojson(geom_type: str, rings: str, part_sizes: str) -> str:
     """Like `to_geojson`, but a MultiPolygon if ``part_sizes`` says how many rings each of several polygons has."""
-    first = f"aggregate(slice({part_sizes}, 1, _n), 1, (_sum, _earlier) -> _sum + _earlier)"
-    numbers = map_positions(f"slice({rings}, {first}, _size)", "array(_p.x, _p.y)")
-    parts = f"to_json(transform({part_sizes}, (_size, _n) -> {numbers}))"
+    numbers = map_positions("_part", "array(_p.x, _p.y)")
+    parts = f"to_json(transform({split_parts(rings, part_sizes)}, _part -> {numbers}))"
     several = f"""concat('{{"type":"MultiPolygon","coordinates":', {parts}, '}}')"""
     return f"IF(size({part_sizes}) > 1, {several}, {to_geojson(geom_type, rings)})"
 

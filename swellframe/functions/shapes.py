@@ -131,6 +131,14 @@ def intersects(shape: str, other: str, shift: str = "0D") -> str:
         FALSE)"""
 
 
+def edges_between(shape: str, south: str, north: str) -> str:
+    """The edges of ``shape`` that rise through some of the strip from ``south`` to ``north``, each once."""
+    rises = f"greatest(_e.y1, {south}) < least(_e.y2, {north})"
+    is_first_band = f"{_band_of(shape, f'greatest(_e.y1, {south})')} = _n"
+    bands = f"sequence({_band_of(shape, south)}, {_band_of(shape, north)})"
+    return f"flatten(transform({bands}, _n -> filter({shape}.bands[_n], _e -> {rises} AND {is_first_band})))"
+
+
 def _distance_to_edge(x: str, y: str) -> str:
     dx, dy, px, py = "(_e.x2 - _e.x1)", "(_e.y2 - _e.y1)", f"({x} - _e.x1)", f"({y} - _e.y1)"
     along = f"least(greatest(try_divide({px} * {dx} + {py} * {dy}, {dx} * {dx} + {dy} * {dy}), 0D), 1D)"

@@ -10,7 +10,8 @@ from swellframe.functions.geojson import bounds, box_rings, to_geojson, to_wkt
 from swellframe.functions.positions import in_box, valid_position
 from swellframe.functions.sql import computed_once, literal
 from swellframe.functions.values import present
-from swellframe.jobs.tables import CELL, open_store, read_table
+from swellframe.jobs.tables import CELL, SHAPES, open_store, read_table
+from swellframe.model.datasource import Datasource
 from swellframe.model.geometry import GEOMETRY_TYPES, Box
 from swellframe.operators import spatial
 from swellframe.operators.aggregate import grouped
@@ -22,6 +23,7 @@ from swellframe.operators.reproject import reproject, reproject_geometries
 from swellframe.operators.simplify import simplify
 from swellframe.operators.spatial import POINT_TYPES, POLYGON_TYPES
 from swellframe.plans.places import rows_near_polygons
+from swellframe.sources.derived import publish_overlay
 
 _READING = ["obs_id", "station_id", "time_utc", "hs"]
 
@@ -110,6 +112,15 @@ def clip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return clipped.selectExpr("feature_id", "layer", "geom_type", "n_points", "area", remains)
 
 
+def overlay_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each lease covers of each feature of the other layers, published as a datasource and read back."""
+    store, features = open_store(spark, data_dir), read_table(spark, data_dir, "features")
+    store.attach(Datasource("leases", **SHAPES), features.where("layer = 'leases'"))
+    store.attach(Datasource("other_layers", **SHAPES), features.where("layer != 'leases'"))
+    pieces = store.load_datasource(publish_overlay(store, "leased_features", "other_layers", "leases").id)
+    return pieces.select("filter_id", "feature_id", "layer", "props", "n_points", "area", "geom")
+
+
 def simplify_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every polygon without the positions that add no detail at a resolution of 0.02 degrees."""
     n_positions = "size(flatten(rings))"

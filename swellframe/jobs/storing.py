@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from swellframe.functions.sql import constant, literal
-from swellframe.jobs.tables import CELL, READINGS, open_store, read_table
+from swellframe.jobs.tables import CELL, READINGS, SHAPES, open_store, read_table
 from swellframe.model.datasource import GRID
 from swellframe.model.geometry import Box
 from swellframe.operators.aggregate import grouped, newest_rows
@@ -56,9 +56,7 @@ def write_table_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_feature_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid features as a datasource, the others in its quarantine, and load them back with their bounds."""
     store = open_store(spark, data_dir)
-    uploads.ingest_features(
-        store, "marine_features", read_table(spark, data_dir, "features"), "geom", row_id="feature_id"
-    )
+    uploads.ingest_features(store, "marine_features", read_table(spark, data_dir, "features"), "geom", **SHAPES)
     return store.load_datasource("marine_features").drop("geom")
 
 

@@ -46,6 +46,9 @@ SCHEMAS = {
 SURFACE = {"t": "time_utc", "y": "latitude", "x": "longitude"}
 READINGS = {"coordinates": SURFACE | {"s": "station_id"}, "row_id": "obs_id"}
 
+# The service takes no MultiPolygons from its users.
+SHAPES = {"container": FEATURES, "coordinates": {"g": "geom"}, "row_id": "feature_id", "multipart": False}
+
 
 def _packed(column: str, unpacked_name: str, offset: float) -> dict:
     attributes = {"scale_factor": 0.01, "add_offset": offset, "_FillValue": -32768, "unpacked_name": unpacked_name}
@@ -64,7 +67,7 @@ _DATASOURCES = {
         "coordinates": {"b": "band", "y": "northing", "x": "easting"},
         "schema": _packed("packed", "decoded", 100) | {"attrs": {"crs": 2193}},
     },
-    "features": {"container": FEATURES, "coordinates": {"g": "geom"}, "row_id": "feature_id"},
+    "features": SHAPES,
 }
 
 

@@ -21,7 +21,8 @@ class Dataset:
 
     ``coordinates`` maps standard keys to column names. ``companions`` maps further columns to the key that they
     describe, such as the place of a time in a requested series or the properties of a sampled point; they stay for as
-    long as that coordinate does. ``has_bounds`` says that columns ``xmin`` to ``ymax`` bound each row's geometry.
+    long as that coordinate does. ``has_bounds`` says that columns ``xmin`` to ``ymax`` bound each row's geometry,
+    and ``multipart`` that MultiPolygons count as valid geometries.
     """
 
     frame: DataFrame
@@ -31,6 +32,7 @@ class Dataset:
     row_id: str | None = None
     companions: Mapping[str, str] = field(default_factory=dict)
     has_bounds: bool = False
+    multipart: bool = True
 
     def column(self, key: str) -> str:
         """The name of the column for a coordinate key."""

@@ -69,7 +69,8 @@ class Datasource:
     before and after now. ``coordinates`` maps standard keys to column names. ``schema`` has the sections ``attrs``,
     ``dims``, ``coords`` and ``data_vars``. ``driver`` and ``args`` say where the data lies, and ``parameters`` holds
     the defaults of its access parameters. ``row_id`` names a column that tells rows with equal coordinates apart,
-    the higher value being the newer. ``has_bounds`` says that columns ``xmin`` to ``ymax`` bound each row's geometry.
+    the higher value being the newer. ``has_bounds`` says that columns ``xmin`` to ``ymax`` bound each row's geometry,
+    and ``multipart`` that MultiPolygons count as valid geometries of its rows.
     """
 
     id: str
@@ -89,6 +90,7 @@ class Datasource:
     container: str = TABLE
     row_id: str | None = None
     has_bounds: bool = False
+    multipart: bool = True
     details: str | None = None
     created: dt.datetime | None = None
     modified: dt.datetime | None = None

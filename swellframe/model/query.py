@@ -199,6 +199,8 @@ def _selection(geom: Any) -> Box | Geometry | FeatureCollection | FilterGeometry
         return _part(FeatureCollection)(geom)
     if isinstance(geom, FilterGeometry) or isinstance(geom, Mapping) and "id" in geom and "type" not in geom:
         return _part(FilterGeometry)(geom)
+    if isinstance(geom, Mapping) and geom.get("type") == "MultiPolygon":
+        return FeatureCollection([{"type": "Polygon", "coordinates": rings} for rings in geom.get("coordinates")])
     if isinstance(geom, (Mapping, str)) or hasattr(geom, "__geo_interface__"):
         return Geometry.parse(geom)
     numbers = _list_of(float)(geom)

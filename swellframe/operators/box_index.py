@@ -72,14 +72,15 @@ class BoxIndex:
     def join_index(self, other: BoxIndex, test: Callable[[str], str]) -> DataFrame:
         """The pairs of a row of each index whose boxes meet and for which ``test`` holds.
 
-        The test gets the whole turns, in degrees, that move the other row into the convention of this one. A pair is
-        sought at the level of its larger box. It comes twice only if both boxes lie across longitude 0.
+        The test gets the whole turns, in degrees, that move the other row into the convention of this one, and so does
+        the result, as ``_shift``. A pair is sought at the level of its larger box. It comes twice only if both boxes
+        lie across longitude 0.
         """
-        larger_here = self._join_smaller(other, ">=", test("(_probe.shift - _filed.shift)"))
-        larger_there = other._join_smaller(self, ">", test("(_filed.shift - _probe.shift)"))
+        larger_here = self._join_smaller(other, ">=", "(_probe.shift - _filed.shift)", test)
+        larger_there = other._join_smaller(self, ">", "(_filed.shift - _probe.shift)", test)
         return larger_here.unionByName(larger_there)
 
-    def _join_smaller(self, other: BoxIndex, coarser: str, test: str) -> DataFrame:
+    def _join_smaller(self, other: BoxIndex, coarser: str, shift: str, test: Callable[[str], str]) -> DataFrame:
         def probes(levels: Sequence[int]) -> DataFrame:
             own = quoted(other.columns)
             rows = other._copies.selectExpr(*own, "_filed AS _probe", f"explode(array({_listed(levels)})) AS _level")
@@ -88,8 +89,8 @@ class BoxIndex:
         meet = [f"_probe.{a}min <= _filed.{a}max AND _probe.{a}max >= _filed.{a}min" for a in "xy"]
         # Two boxes may share several bins; they are tested only in the one that holds their common lower corner.
         corner = (f"floor(greatest(_probe.{a}min, _filed.{a}min) / pow(4, _level))" for a in "xy")
-        pairs = self._join(probes, all_of([*meet, f"{_bin_key('_level', *corner)} = _probe_key", test]))
-        return pairs.selectExpr(*quoted([*self.columns, *other.columns]))
+        pairs = self._join(probes, all_of([*meet, f"{_bin_key('_level', *corner)} = _probe_key", test(shift)]))
+        return pairs.selectExpr(*quoted([*self.columns, *other.columns]), f"{shift} AS _shift")
 
     def _join(self, probes: Callable[[Sequence[int]], DataFrame], condition: str) -> DataFrame:
         joins = []

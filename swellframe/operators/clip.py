@@ -8,6 +8,7 @@ from swellframe.functions import clipping
 from swellframe.functions.geojson import bounds_meet
 from swellframe.functions.sql import computed_once, let, literal, quoted
 from swellframe.model.geometry import FULL_TURN, Box
+from swellframe.operators.spatial import parts_of
 
 # Less area than this is rounding error along an edge of the box.
 SLIVER_AREA = 1e-9
@@ -28,17 +29,18 @@ def clip_to_box(features: DataFrame, box: Box | clipping.BoxExpressions, geograp
     expressions, to differ per row.
     """
     box = _expressions(box, geographic)
-    copies, points = "array(rings)", "rings"
+    copies, points = parts_of(features), "rings"
     if geographic:
         box = (box[0], box[1], f"least({box[2]}, {box[0]} + {FULL_TURN}D)", box[3])
-        copies, points = clipping.turned_copies("rings", box), clipping.points_turned_into("rings", box)
+        copies = f"flatten(transform({copies}, _given -> {clipping.turned_copies('_given', box)}))"
+        points = clipping.points_turned_into("rings", box)
     part = let(
         f"struct({_OUTER_FIRST} AS rings, {_AREA} AS area)", _cut=clipping.rings_within("_whole", box), _areas=_AREAS
     )
     polygons = f"transform(filter({copies}, _whole -> {bounds_meet('_whole', box)}), _whole -> {part})"
     parts = f"""IF(geom_type = 'Polygon', filter({polygons}, _part -> _part.area > {SLIVER_AREA}D).rings,
         filter(array({clipping.points_within(points, box)}), _part -> size(_part[0]) > 0))"""
-    others = quoted(name for name in features.columns if name != "rings")
+    others = quoted(name for name in features.columns if name not in ("rings", "part_sizes"))
     cut = features.selectExpr(*others, computed_once(_parts=parts)).where("size(_parts) > 0")
     return cut.selectExpr(*others, "flatten(_parts) AS rings", "transform(_parts, _part -> size(_part)) AS part_sizes")
 

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from swellframe.errors import CrsError, GeometryError
-from swellframe.functions.geojson import RINGS_TYPE, parse_geometry, to_geojson
+from swellframe.functions.geojson import RINGS_TYPE, parse_geometry, parts_to_geojson
 from swellframe.functions.positions import usable_position
 from swellframe.functions.projections import conversion, convert_rings
 from swellframe.functions.sql import computed_once, constant, let, quote
@@ -33,13 +33,14 @@ def reproject(
     return converted.selectExpr(*named({name: quote(name) for name in frame.columns} | results))
 
 
-def reproject_geometries(frame: DataFrame, column: str, source: Any, target: Any) -> DataFrame:
+def reproject_geometries(frame: DataFrame, column: str, source: Any, target: Any, multipart: bool = True) -> DataFrame:
     """Convert a column of GeoJSON text. A geometry that is not valid, or does not fit the target, becomes null."""
     source, target = Crs.parse(source), Crs.parse(target)
     fits = f"forall(flatten(_rings), _p -> {usable_position('_p.x', '_p.y', target.is_geographic)})"
+    part_sizes = "_parsed.part_sizes" if multipart else "array(size(_rings))"
     converted = let(
-        f"IF({fits}, {to_geojson('_parsed.geom_type', '_rings')}, NULL)",
-        _parsed=parse_geometry(quote(column), source.is_geographic),
+        f"IF({fits}, {parts_to_geojson('_parsed.geom_type', '_rings', part_sizes)}, NULL)",
+        _parsed=parse_geometry(quote(column), source.is_geographic, multipart),
         _rings=convert_rings("_parsed.rings", source, target),
     )
     return with_columns(frame, {column: converted})

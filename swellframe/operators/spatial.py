@@ -11,12 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from swellframe.functions import shapes
-from swellframe.functions.geojson import bounds_meet, parse_geometry
+from swellframe.functions.geojson import bounds_meet, parse_geometry, split_parts
 from swellframe.functions.positions import in_box
 from swellframe.functions.sql import any_of, computed_once, constant, let, literal, one_of, quote, quoted, within
+from swellframe.model.dataset import Dataset
 from swellframe.model.geometry import FULL_TURN, GEOMETRY_TYPES, Geometry
 from swellframe.operators.aggregate import grouped
 from swellframe.operators.box_index import BoxIndex, PositionTest
+from swellframe.operators.columns import with_columns
 from swellframe.operators.joins import fixed_row_bytes, row_bytes, spread, weighed
 
 POINT_TYPES = ("Point", "MultiPoint")
@@ -31,20 +33,45 @@ _ROUNDING = 1e-9
 _WRITTEN_OUT_EDGES = 16
 
 
-def with_geometry(frame: DataFrame, column: str, geographic: bool = True) -> DataFrame:
-    """Parse a column of GeoJSON text once, adding ``geom_type``, ``rings`` and ``geom_problem``."""
-    others = quoted(name for name in frame.columns if name not in ("geom_type", "rings", "geom_problem"))
-    return spread(frame).selectExpr(*others, f"inline(array({parse_geometry(quote(column), geographic)}))")
+def with_geometry(frame: DataFrame, column: str, geographic: bool = True, multipart: bool = False) -> DataFrame:
+    """Parse a column of GeoJSON text once, adding ``geom_type``, ``rings`` and ``geom_problem``.
+
+    With ``multipart``, MultiPolygons are read too and ``part_sizes`` is added.
+    """
+    added = ["geom_type", "rings", "geom_problem", *(["part_sizes"] if multipart else [])]
+    others = quoted(name for name in frame.columns if name not in added)
+    return spread(frame).selectExpr(*others, f"inline(array({parse_geometry(quote(column), geographic, multipart)}))")
 
 
 def valid_geometries(
-    frame: DataFrame, column: str, types: Sequence[str] = GEOMETRY_TYPES, geographic: bool = True
+    frame: DataFrame,
+    column: str,
+    types: Sequence[str] = GEOMETRY_TYPES,
+    geographic: bool = True,
+    multipart: bool = False,
 ) -> DataFrame:
     """The rows whose GeoJSON is a valid geometry of one of ``types``, with its ``geom_type`` and ``rings``."""
-    parsed = with_geometry(frame, column, geographic)
+    parsed = with_geometry(frame, column, geographic, multipart)
     return parsed.where(f"geom_problem IS NULL AND {one_of('geom_type', types)}").drop("geom_problem")
 
 
+def geometries_of(features: Dataset, types: Sequence[str] = GEOMETRY_TYPES) -> DataFrame:
+    """The `valid_geometries` of a dataset, by its own rules, with ``part_sizes``."""
+    column, geographic = features.column("g"), features.crs.is_geographic
+    valid = valid_geometries(features.frame, column, types, geographic, features.multipart)
+    return valid if features.multipart else with_columns(valid, {"part_sizes": "array(size(rings))"})
+
+
+def parts_of(features: DataFrame) -> str:
+    """SQL for the rings of each part of the parsed geometries; without ``part_sizes`` they have one part."""
+    return split_parts("rings", "part_sizes") if "part_sizes" in features.columns else "array(rings)"
+
+
+def each_part(features: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per part of the parsed geometries, with the columns ``keep``, ``geom_type`` and the part's ``rings``."""
+    return features.selectExpr(*quoted(keep), "geom_type", f"explode({parts_of(features)}) AS rings")
+
+
 def point_positions(features: DataFrame, keep: Sequence[str], x: str = "x", y: str = "y") -> DataFrame:
     """One row per position of the parsed Points and MultiPoints, numbered by ``point_no`` from 0."""
     points = features.where(one_of("geom_type", POINT_TYPES))
@@ -59,8 +86,8 @@ def index_shapes(
     geographic: bool = True,
     shape: str = "shape",
 ) -> BoxIndex:
-    """Index parsed geometries as the columns ``keep`` and ``shape``. Each position of a MultiPoint is filed alone."""
-    parts = "IF(geom_type = 'Polygon', array(rings), transform(rings[0], _p -> array(array(_p))))"
+    """Index parsed geometries as the columns ``keep`` and ``shape``. Each part, and each point, is filed alone."""
+    parts = f"IF(geom_type = 'Polygon', {parts_of(features)}, transform(rings[0], _p -> array(array(_p))))"
     split = features.selectExpr(*quoted(keep), "geom_type", f"explode({parts}) AS _part")
     built = split.selectExpr(*quoted(keep), computed_once(**{shape: shapes.to_shape("geom_type", "_part")}))
     n_edges = f"aggregate({shape}.bands, 0, (_sum, _band) -> _sum + size(_band))"
@@ -118,7 +145,7 @@ def rows_in_shapes(
 ) -> DataFrame:
     """The rows whose position passes `position_test` for at least one of many parsed geometries; each comes once."""
     margin = tuple(map(literal, half_cell or (distance, distance)))
-    index = index_shapes(features.select("geom_type", "rings").distinct(), [], margin, geographic)
+    index = index_shapes(each_part(features, []).distinct(), [], margin, geographic)
     nearby, positions = _nearby(rows, x, y, index)
     hits = index.join_points(positions, x, y, position_test("shape", distance, half_cell))
     return nearby.join(weighed(grouped(hits, [x, y], {})), [x, y], "left_semi").selectExpr(*quoted(rows.columns))
@@ -189,13 +216,14 @@ def features_meeting(features: DataFrame, geometry: Geometry, geographic: bool =
     """The parsed features that cover at least one point of ``geometry``."""
     xmin, ymin, xmax, ymax = map(literal, geometry.bounds)
     turns = constant(geometry.bounds.turns() if geographic else [0], "array<double>")
-    is_near = bounds_meet("rings", (f"{xmin} + _turn", ymin, f"{xmax} + _turn", ymax))
+    is_near = bounds_meet("_part", (f"{xmin} + _turn", ymin, f"{xmax} + _turn", ymax))
     meets = let(
         shapes.intersects("_given", "_own", "(-_turn)"),
         _given=shapes.shape_constant(geometry),
-        _own=shapes.to_shape("geom_type", "rings"),
+        _own=shapes.to_shape("geom_type", "_part"),
     )
-    return features.where(f"exists({turns}, _turn -> IF({is_near}, {meets}, FALSE))")
+    part_meets = f"exists({turns}, _turn -> IF({is_near}, {meets}, FALSE))"
+    return features.where(f"exists({parts_of(features)}, _part -> {part_meets})")
 
 
 def intersecting_pairs(

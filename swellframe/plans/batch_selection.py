@@ -159,12 +159,12 @@ class Selection:
 
     def _features_in(self, shapes: DataFrame) -> DataFrame:
         frame, column = self.dataset.frame, self.dataset.column("g")
-        features = spatial.valid_geometries(frame, column, geographic=self._geographic)
+        features = spatial.geometries_of(self.dataset)
         features = checkpointed(features.selectExpr("*", f"sha2({quote(column)}, 224) AS _digest"))
         pairs = spatial.intersecting_pairs(shapes, ["query_id"], features, ["_digest"], self._geographic)
         met = checkpointed(features.join(pairs, "_digest"))
         clipped = clip_to_box(self.of(met, "_box IS NOT NULL"), self._box, self._geographic)
-        whole = self.of(met, "_box IS NULL").selectExpr("*", "array(size(rings)) AS part_sizes")
+        whole = self.of(met, "_box IS NULL")
         parts = [self._rewritten(clipped), self._rewritten(whole) if self.shape.resolution else whole]
         return checkpointed(union_all(part.selectExpr("query_id", *quoted(frame.columns)) for part in parts))
 

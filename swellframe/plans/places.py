@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from swellframe.errors import CrsError, QueryError
-from swellframe.functions.geojson import map_positions, parts_to_geojson
+from swellframe.functions.geojson import bounds, map_positions, parts_to_geojson
 from swellframe.functions.positions import extent_meets, in_box
 from swellframe.functions.projections import convert_rings
 from swellframe.functions.sql import computed_once, literal, quote, quoted
@@ -25,11 +25,15 @@ from swellframe.model.query import FeatureCollection, GeoFilter
 from swellframe.operators import spatial
 from swellframe.operators.axes import AxisReader
 from swellframe.operators.clip import clip_to_box
-from swellframe.operators.columns import with_columns
+from swellframe.operators.columns import named, with_columns
 from swellframe.operators.downsample import coarsen, finer_than, thin
+from swellframe.operators.joins import join_summary
+from swellframe.operators.overlay import overlay
 from swellframe.operators.reproject import reproject, reproject_geometries, reproject_geometry
 from swellframe.operators.simplify import simplify
+from swellframe.operators.spatial import POLYGON_TYPES, geometries_of
 from swellframe.plans.sampling import Listed, given_points
+from swellframe.session import checkpointed
 
 
 def in_crs(dataset: Dataset, crs: Crs) -> Dataset:
@@ -40,7 +44,7 @@ def in_crs(dataset: Dataset, crs: Crs) -> Dataset:
     if dataset.has("x", "y"):
         frame = reproject(frame, dataset.column("x"), dataset.column("y"), dataset.crs, crs)
     if dataset.has("g"):
-        frame = reproject_geometries(frame, dataset.column("g"), dataset.crs, crs)
+        frame = reproject_geometries(frame, dataset.column("g"), dataset.crs, crs, dataset.multipart)
     return dataset.with_frame(frame, crs=crs, has_bounds=False)
 
 
@@ -61,16 +65,38 @@ def layer_of(spark: SparkSession, collection: FeatureCollection) -> Dataset:
 
 def rows_near_polygons(table: Dataset, layer: Dataset, distance: float) -> DataFrame:
     """The rows within ``distance`` of any polygon of a layer, with the ``distance`` and the row id of the nearest."""
-    polygons = _geometries(in_crs(layer, table.crs)).where("geom_type = 'Polygon'")
+    polygons = geometries_of(in_crs(layer, table.crs), POLYGON_TYPES)
     x, y = table.column("x"), table.column("y")
     return spatial.rows_near_shapes(table.frame, x, y, polygons, layer.row_id, distance, table.crs.is_geographic)
 
 
+def cut_features(subjects: Dataset, filters: Dataset) -> Dataset:
+    """The piece that each polygon of ``filters`` covers of each feature of ``subjects``, in their reference system.
+
+    A piece has the filter's row id as ``filter_id``, the subject's columns with its geometry cut, the ``n_points`` or
+    the ``area`` that is left, and its bounds. See `swellframe.operators.overlay`.
+    """
+    if filters.row_id is None:
+        raise QueryError("The filter polygons need a row id to be named by")
+    column = subjects.column("g")
+    cutters = geometries_of(in_crs(filters, subjects.crs), POLYGON_TYPES)
+    cutters = cutters.selectExpr(f"{quote(filters.row_id)} AS filter_id", "geom_type", "rings", "part_sizes")
+    parsed = checkpointed(geometries_of(subjects).selectExpr("*", "monotonically_increasing_id() AS _subject"))
+    pieces = overlay(parsed, "_subject", cutters, "filter_id", subjects.crs.is_geographic)
+
+    described = {"n_points": "n_points", "area": "area", column: parts_to_geojson("geom_type", "rings", "part_sizes")}
+    pieces = pieces.selectExpr("_subject", "filter_id", *named(described | bounds("rings")))
+    own = quoted(name for name in subjects.frame.columns if name not in pieces.columns)
+    frame = join_summary(pieces, parsed.selectExpr("_subject", *own), ["_subject"])
+    frame = frame.selectExpr("filter_id", *own, *quoted(pieces.columns[2:]))
+    return subjects.with_frame(frame, row_id=None, has_bounds=True, multipart=True)
+
+
 def names_points(geofilter: GeoFilter, layer: Dataset | None) -> bool:
     """Whether a geofilter consists of points only, at which a grid is interpolated rather than masked."""
     if layer is None:
         return isinstance(geofilter.geom, Geometry) and not geofilter.geom.is_polygon
-    return _geometries(layer).where("geom_type = 'Polygon'").isEmpty()
+    return geometries_of(layer, POLYGON_TYPES).isEmpty()
 
 
 def select_places(
@@ -137,14 +163,10 @@ def _inside(
         return dataset.where(in_box(quote(x), quote(y), place, geographic))
     if isinstance(place, Geometry):
         return dataset.with_frame(spatial.rows_in_geometry(frame, x, y, place, distance, half_cell, geographic))
-    shapes = _geometries(in_crs(place, dataset.crs))
+    shapes = geometries_of(in_crs(place, dataset.crs))
     return dataset.with_frame(spatial.rows_in_shapes(frame, x, y, shapes, distance, half_cell, geographic))
 
 
-def _geometries(dataset: Dataset) -> DataFrame:
-    return spatial.valid_geometries(dataset.frame, dataset.column("g"), geographic=dataset.crs.is_geographic)
-
-
 def _near(dataset: Dataset, geofilter: GeoFilter, crs: Crs) -> Dataset:
     """Let the scan skip what is far from a filter in another reference system, before any position is converted."""
     given, margin = geofilter.geom, geofilter.resolution
@@ -184,23 +206,23 @@ def _select_features(dataset: Dataset, geofilter: GeoFilter, crs: Crs, layer: Da
     if isinstance(given, Box):
         features = _clipped(dataset, given, crs)
     elif layer:
-        features = _geometries(converted).selectExpr("*", f"sha2({quote(column)}, 224) AS _digest")
-        met = spatial.intersecting_pairs(features, ["_digest"], _geometries(layer), [], geographic)
+        features = geometries_of(converted).selectExpr("*", f"sha2({quote(column)}, 224) AS _digest")
+        met = spatial.intersecting_pairs(features, ["_digest"], geometries_of(layer), [], geographic)
         features = features.join(met, "_digest", "left_semi")
     else:
         features = spatial.features_meeting(_geometries_near(converted, given.bounds), given, geographic)
     if geofilter.resolution:
         features = simplify(features, f"IF(geom_type = 'Polygon', {literal(geofilter.resolution)}, -1D)")
     if geofilter.resolution or isinstance(given, Box):
-        part_sizes = "part_sizes" if isinstance(given, Box) else "array(size(rings))"
-        features = with_columns(features, {column: parts_to_geojson("geom_type", "rings", part_sizes)})
-    return converted.with_frame(features.selectExpr(*quoted(dataset.frame.columns)))
+        new_bounds = bounds("rings") if dataset.has_bounds else {}
+        features = with_columns(features, {column: parts_to_geojson("geom_type", "rings", "part_sizes")} | new_bounds)
+    return converted.with_frame(features.selectExpr(*quoted(dataset.frame.columns)), multipart=True)
 
 
 def _geometries_near(dataset: Dataset, box: Box) -> DataFrame:
     """The parsed features, but for those whose stored bounds show them to lie outside a box."""
     is_near = extent_meets(Box._fields, box, dataset.crs.is_geographic) if dataset.has_bounds else "TRUE"
-    return _geometries(dataset.where(is_near))
+    return geometries_of(dataset.where(is_near))
 
 
 def _clipped(dataset: Dataset, box: Box, crs: Crs) -> DataFrame:

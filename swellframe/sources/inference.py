@@ -73,7 +73,7 @@ def extent_metrics(entry: Datasource, frame: DataFrame) -> dict[str, str]:
     elif entry.has_bounds:
         sides = {side: side for side in Box._fields}
     elif "g" in columns:
-        sides = bounds(f"{parse_geometry(columns['g'], entry.crs.is_geographic)}.rings")
+        sides = bounds(f"{parse_geometry(columns['g'], entry.crs.is_geographic, entry.multipart)}.rings")
     else:
         sides = {}
     return metrics | {side: f"{side[1:]}({value})" for side, value in sides.items()}

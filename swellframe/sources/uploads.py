@@ -91,7 +91,7 @@ def ingest_features(
 
     Stored features gain ``geom_type``, ``n_positions`` and their bounds, by which scans can skip them.
     """
-    parsed = with_geometry(features, geometry, Crs.parse(crs).is_geographic)
+    parsed = with_geometry(features, geometry, Crs.parse(crs).is_geographic, properties.get("multipart", True))
     facts = {"geom_type": "geom_type", "n_positions": "array_size(flatten(rings))"} | bounds("rings")
     checked = checkpointed(parsed.selectExpr(*quoted(features.columns), *named(facts), "geom_problem AS reason"))
     valid, invalid = checked.where("reason IS NULL").drop("reason"), checked.where("reason IS NOT NULL").drop(*facts)

@@ -127,7 +127,8 @@ class Store:
         elif frame is None:
             frame = READERS[entry.driver](self.spark, entry, parameters)
         frame = inference.with_utc_time(frame, coordinates)
-        dataset = Dataset(frame, coordinates, entry.container, entry.crs, entry.row_id, has_bounds=entry.has_bounds)
+        described = {"has_bounds": entry.has_bounds, "multipart": entry.multipart}
+        dataset = Dataset(frame, coordinates, entry.container, entry.crs, entry.row_id, **described)
         attributes = {name: entry.variables.get(name, {}).get("attrs", {}) for name in dataset.variables}
         return dataset.with_frame(decode(frame, attributes) if entry.container == GRID else frame)
 
