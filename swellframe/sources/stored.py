@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,9 @@ from pyspark.sql.types import StructType
 from swellframe.errors import WriteError
 from swellframe.functions.sql import literal, one_of, quote, quoted, within
 from swellframe.model.datasource import GRID, Datasource
+from swellframe.model.geometry import Box
 from swellframe.operators.joins import union_all
+from swellframe.sources.clustering import PLAIN_X, Clustering
 from swellframe.sources.files import Files
 from swellframe.sources.inference import with_schema
 from swellframe.sources.versioned import Staged, VersionedTable
@@ -21,17 +24,21 @@ from swellframe.sources.versioned import Staged, VersionedTable
 GROUP_COLUMN = "group_name"
 
 # A period is named by the digits of its start, as in 20240229: each is this many hours' worth of yyyymmddhh.
-_PERIOD_DIVISORS = {"hour": 1, "day": 100, "month": 10_000, "year": 1_000_000}
+_PERIOD_DIVISORS = {"hour": 1, "day": 100, "month": 10_000, "year": 1_000_000, "all": 10**12}
 _NO_TIME = -1
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How rows are split into partitions: by the ``period`` of the column ``time``, if any, and by group."""
+    """How rows are split into partitions: by the ``period`` of the column ``time``, if any, and by group.
+
+    If they are ``clustered``, each write lays the rows of a partition out by place.
+    """
 
     time: str | None = None
     period: str = "day"
     grouped: bool = False
+    clustered: bool = False
 
     def __post_init__(self) -> None:
         if self.period not in _PERIOD_DIVISORS:
@@ -44,7 +51,8 @@ class Layout:
             t = quote(self.time)
             hour = f" + hour({t})" if self.period == "hour" else ""
             digits = f"(year({t}) * 1000000L + month({t}) * 10000 + day({t}) * 100{hour})"
-            period = f"coalesce({digits} DIV {_PERIOD_DIVISORS[self.period]}, {_NO_TIME})"
+            untimed = 0 if self.period == "all" else _NO_TIME
+            period = f"coalesce({digits} DIV {_PERIOD_DIVISORS[self.period]}, {untimed})"
         if self.grouped:
             return f"concat({GROUP_COLUMN}, '@', {period})"
         return period if self.time else None
@@ -71,6 +79,12 @@ def group_of(key: str) -> str:
     return key.rpartition("@")[0]
 
 
+def _clustering(entry: Datasource | None, layout: Layout) -> Clustering | None:
+    if not (layout.clustered and {"x", "y"} <= entry.coordinates.keys()):
+        return None
+    return Clustering(entry.coordinates["x"], entry.coordinates["y"], layout.time, entry.crs.is_geographic)
+
+
 def _record_name(folder: str, entry: Datasource) -> str:
     """Names the coordinate values of the write that made a folder. Other coordinates would need another record."""
     return " ".join([folder.partition("/")[0], *sorted(entry.coordinates.values())])
@@ -115,11 +129,35 @@ class StoredSource:
         return list(self.table.version.partitions)
 
     def read(
-        self, start: dt.datetime | None = None, end: dt.datetime | None = None, group: str | None = None
+        self,
+        start: dt.datetime | None = None,
+        end: dt.datetime | None = None,
+        group: str | None = None,
+        box: Box | None = None,
     ) -> DataFrame:
-        """The partitions that may hold the times from ``start`` to ``end``, of one group or of all."""
-        layout = self.layout
-        return self.table.read(lambda key: layout.overlaps(key, start, end) and group in (None, group_of(key)))
+        """At least the rows with times from ``start`` to ``end`` and positions in ``box``, of one group or of all."""
+        layout, clustering = self.layout, _clustering(self.entry, self.layout)
+
+        def is_wanted(key: str) -> bool:
+            return layout.overlaps(key, start, end) and group in (None, group_of(key))
+
+        if not (clustering and box):
+            return self.table.read(is_wanted)
+        return self.table.read(is_wanted, [PLAIN_X]).where(clustering.may_be_in(box)).drop(PLAIN_X.name)
+
+    def read_with_blocks(self) -> DataFrame:
+        """All rows with their ``block_no``: the number, within its write, of the file that holds each."""
+        number = "regexp_extract(_metadata.file_name, '[0-9]+', 0)" if self.keys else "NULL"
+        return self.table.read().selectExpr("*", f"bigint({number}) AS block_no")
+
+    def cluster(self, period: str, rows_per_block: int, least_blocks: int) -> None:
+        """Rewrite all rows by place within partitions of ``period``; the entry and the marks stay as they are."""
+        entry, layout = self.entry, replace(self.layout, period=period, clustered=True)
+        if not (self.table.version.schema and _clustering(entry, layout)):
+            raise WriteError(f"Datasource {entry.id!r} has no stored rows with x and y to be clustered by")
+        rows = self.table.read()
+        n_blocks = max(rows.count() // rows_per_block, least_blocks, 1)
+        self.restart(entry, layout, self.stage_as(rows, entry, layout, n_blocks), self.marks)
 
     def read_keys(self, keys: Iterable[str], like: DataFrame) -> DataFrame:
         """The partitions ``keys``. If nothing is stored at all, there are no rows and the columns of ``like``."""
@@ -171,7 +209,13 @@ class StoredSource:
 
     def stage(self, rows: DataFrame) -> Staged:
         """Write rows that will join the stored ones: columns that they lack are null, and new columns are added."""
-        return self.table.stage(rows.to(self._widened_by(rows.schema)), self.layout.key_sql)
+        return self.stage_as(rows.to(self._widened_by(rows.schema)), self.entry, self.layout)
+
+    def stage_as(self, rows: DataFrame, entry: Datasource, layout: Layout, n_blocks: int | None = None) -> Staged:
+        """Write rows in a layout of their own, for a `restart`."""
+        if clustering := _clustering(entry, layout):
+            return self.table.stage(rows, layout.key_sql, partial(clustering.arrange, n_blocks=n_blocks))
+        return self.table.stage(rows, layout.key_sql)
 
     def add_columns(self, schema: StructType) -> None:
         """Give the datasource the columns of ``schema`` that it lacks; they are null in the stored rows."""

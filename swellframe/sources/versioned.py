@@ -17,7 +17,7 @@ from urllib.parse import unquote
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from swellframe.errors import FormatError, LeftoverFilesWarning, WriteError
 from swellframe.session import ship_with_tasks
@@ -48,6 +48,11 @@ class Staged:
     partitions: Mapping[str, str]
 
 
+def _rebalanced(rows: DataFrame, *key: str) -> DataFrame:
+    """Have adaptive execution size the files of partitions: it gathers small ones and splits hot ones."""
+    return rows.hint("rebalance", *key) if key else rows
+
+
 class VersionedTable:
     """A table in the folder ``path``. One writer at a time; a second one fails instead of undoing the first."""
 
@@ -78,9 +83,9 @@ class VersionedTable:
                 self._version = Version(newest)
         return self._version
 
-    def read(self, wanted: Callable[[str], bool] | None = None) -> DataFrame:
-        """The rows of all partitions, or of those whose key is ``wanted``."""
-        schema, folders = self.schema, self._folders(wanted)
+    def read(self, wanted: Callable[[str], bool] | None = None, hidden: Iterable[StructField] = ()) -> DataFrame:
+        """The rows of all partitions, or of those whose key is ``wanted``, with any ``hidden`` columns of the files."""
+        schema, folders = StructType([*self.schema, *hidden]), self._folders(wanted)
         if not folders:
             return self.spark.range(0).select().to(schema.toNullable()).where("FALSE")
         return self.spark.read.schema(schema).parquet(*folders)
@@ -90,18 +95,20 @@ class VersionedTable:
         folders = (f"{self.path}/data/{folder}" for folder in staged.partitions.values())
         return self.spark.read.schema(staged.schema).parquet(*folders)
 
-    def stage(self, rows: DataFrame, partition_key: str | None = None) -> Staged:
+    def stage(
+        self, rows: DataFrame, partition_key: str | None = None, arrange: Callable[..., DataFrame] = _rebalanced
+    ) -> Staged:
         """Write rows, split by the SQL expression ``partition_key``, without making them visible.
 
-        Adaptive execution sizes the files: it gathers small partitions and splits hot ones.
+        ``arrange`` deals the rows out to files; it is given the rows and the name of their key's column, if any.
         """
         folder = self._files.new_folder(f"{self.path}/data")
         if partition_key is None:
-            rows.write.parquet(folder.path)
+            arrange(rows).write.parquet(folder.path)
             children = {WHOLE: ""}
         else:
             keyed = rows.selectExpr("*", f"{partition_key} AS {_PARTITION_COLUMN}")
-            keyed.hint("rebalance", _PARTITION_COLUMN).write.partitionBy(_PARTITION_COLUMN).parquet(folder.path)
+            arrange(keyed, _PARTITION_COLUMN).write.partitionBy(_PARTITION_COLUMN).parquet(folder.path)
             names = (name for name in self._files.children(folder.path) if name.startswith(_PARTITION_COLUMN))
             children = {unquote(name.partition("=")[2]): name for name in names}
         self._made |= {f"{folder.name}/{child}": (folder, child) for child in children.values()}

@@ -113,9 +113,10 @@ def _write_anew(source: StoredSource, entry: Datasource, rows: DataFrame, option
     entry = inference.with_schema(entry.changed(driver=STORE_DRIVER), rows.schema)
     time = entry.coordinates.get("t")
     by_time = time if dict(rows.dtypes).get(time) == "timestamp_ntz" else None
-    layout = Layout(by_time, options.period or source.layout.period, GROUP_COLUMN in rows.columns)
+    before = source.layout
+    layout = Layout(by_time, options.period or before.period, GROUP_COLUMN in rows.columns, before.clustered)
     rows, extents = observed(rows, **inference.extent_metrics(entry, rows))
-    staged = source.table.stage(rows, layout.key_sql)
+    staged = source.stage_as(rows, entry, layout)
     # Without rows, Spark drops the part of the plan that would have reported on them.
     entry = inference.with_extents(rows.sparkSession, entry, extents() if staged.partitions else {}, entry.modified)
     source.restart(_with_footprint(entry), layout, staged, options.marks)
