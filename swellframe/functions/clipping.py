@@ -56,15 +56,20 @@ def rings_within(rings: str, box: BoxExpressions) -> str:
             IF(_a.{axis} {keep} {limit}, array(_a), array()),
             IF(sign(_a.{axis} - {limit}) * sign(_b.{axis} - {limit}) < 0,
                array(named_struct('x', {crossing["x"]}, 'y', {crossing["y"]})), array()))"""
-        closed = let("concat(_open, slice(_open, 1, 1))", _open=f"flatten({_over_edges('_ring', kept)})")
+        closed = let("concat(_open, slice(_open, 1, 1))", _open=f"flatten({over_edges('_ring', kept)})")
         rings = f"transform({rings}, _ring -> {closed})"
     return rings
 
 
+def signed_area(ring: str) -> str:
+    """The area that a closed ring encloses; negative if it runs clockwise."""
+    trapezoids = over_edges(ring, f"(_a.x - _b.x) * (_a.y + _b.y - 2 * {ring}[0].y)")
+    return f"(aggregate({trapezoids}, 0D, (_sum, _piece) -> _sum + _piece) / 2)"
+
+
 def ring_area(ring: str) -> str:
     """The area that a closed ring encloses, in either winding."""
-    trapezoids = _over_edges(ring, f"(_b.x - _a.x) * (_a.y + _b.y - 2 * {ring}[0].y)")
-    return f"(abs(aggregate({trapezoids}, 0D, (_sum, _part) -> _sum + _part)) / 2)"
+    return f"abs({signed_area(ring)})"
 
 
 def ring_signs(rings: str) -> str:
@@ -75,14 +80,14 @@ def ring_signs(rings: str) -> str:
     side = "((_b.x - _a.x) * (_p.y - _a.y) - (_b.y - _a.y) * (_p.x - _a.x))"
     on_edge = f"{side} = 0 AND (_p.x - _a.x) * (_p.x - _b.x) <= 0 AND (_p.y - _a.y) * (_p.y - _b.y) <= 0"
     crossed = f"IF({on_edge}, NULL, (_a.y <= _p.y) != (_b.y <= _p.y) AND ({side} > 0) = (_a.y < _b.y))"
-    inside = f"aggregate({_over_edges('_outer', crossed)}, FALSE, (_odd, _crossed) -> _odd != _crossed)"
-    middles = _over_edges("_inner", "named_struct('x', (_a.x + _b.x) / 2, 'y', (_a.y + _b.y) / 2)")
+    inside = f"aggregate({over_edges('_outer', crossed)}, FALSE, (_odd, _crossed) -> _odd != _crossed)"
+    middles = over_edges("_inner", "named_struct('x', (_a.x + _b.x) / 2, 'y', (_a.y + _b.y) / 2)")
     encloses = f"aggregate(concat(_inner, {middles}), boolean(NULL), (_known, _p) -> coalesce(_known, {inside}))"
     depth = f"size(filter({rings}, (_outer, _j) -> _j != _i AND coalesce({encloses}, _j < _i)))"
     return f"transform({rings}, (_inner, _i) -> 1 - 2 * ({depth} % 2))"
 
 
-def _over_edges(ring: str, value: str) -> str:
+def over_edges(ring: str, value: str) -> str:
     """``value`` for each edge, from ``_a`` to ``_b``, of a closed or empty ring."""
     n_edges = f"greatest(size({ring}) - 1, 0)"
     return f"zip_with(slice({ring}, 1, {n_edges}), slice({ring}, 2, {n_edges}), (_a, _b) -> {value})"

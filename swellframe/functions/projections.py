@@ -17,6 +17,7 @@ from swellframe.functions.sql import let
 from swellframe.functions.sql import literal as num
 from swellframe.functions.values import clamped
 from swellframe.model.crs import WGS84, Crs
+from swellframe.model.geometry import FULL_TURN
 
 Pair = tuple[str, str]
 
@@ -92,6 +93,16 @@ def convert_rings(rings: str, source: Crs, target: Crs) -> str:
     return map_positions(rings, let(f"named_struct('x', {x}, 'y', {y})", **steps))
 
 
+def map_span(crs: Crs) -> tuple[float, float] | None:
+    """The x at which a map begins and ends if it goes round the globe from side to side; else None."""
+    if crs.is_geographic:
+        return 0.0, FULL_TURN
+    if not crs.is_cylindrical:
+        return None
+    half = math.pi * crs.a * _projection(crs, Steps()).equator_scale()
+    return (crs.x_0 - half) / crs.to_meter, (crs.x_0 + half) / crs.to_meter
+
+
 @dataclass
 class _Projection:
     """Maps radians east of the central meridian and north of the equator to metres from the origin, and back."""
@@ -155,7 +166,10 @@ class _Projection:
 class _Equirectangular(_Projection):
     @property
     def width(self) -> str:
-        return num(self.crs.a * math.cos(math.radians(self.crs.lat_ts or 0)))
+        return num(self.crs.a * self.equator_scale())
+
+    def equator_scale(self) -> float:
+        return math.cos(math.radians(self.crs.lat_ts or 0))
 
     def forward(self, turn: str, latitude: str) -> Pair:
         return f"{self.width} * {turn}", f"{num(self.crs.a)} * ({latitude} - radians({num(self.crs.lat_0)}))"

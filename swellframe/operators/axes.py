@@ -22,7 +22,7 @@ from swellframe.functions.times import as_number
 from swellframe.limits import LISTED_AXIS_VALUES
 from swellframe.model.times import EPOCH
 from swellframe.operators.aggregate import grouped
-from swellframe.operators.joins import sized
+from swellframe.operators.joins import fixed_row_bytes, sized
 from swellframe.session import checkpointed
 
 _PAGE_VALUES = 512
@@ -61,6 +61,14 @@ class Axis(ABC):
     def numbered(self, spark: SparkSession) -> DataFrame:
         """The axis as a table of ``index`` and value."""
 
+    @abstractmethod
+    def with_value(self, frame: DataFrame, index: str, alias: str) -> DataFrame:
+        """Add, as ``alias``, the axis value whose number is in the column ``index``; null if there is none."""
+
+    @abstractmethod
+    def extended(self, value: Any) -> Axis:
+        """The axis with one more value."""
+
 
 class ListedAxis(Axis):
     """An axis that is short enough to be written into the plan."""
@@ -105,6 +113,12 @@ class ListedAxis(Axis):
     def numbered(self, spark: SparkSession) -> DataFrame:
         return spark.sql(f"SELECT posexplode({self.array}) AS (index, {quote(self.name)})")
 
+    def with_value(self, frame: DataFrame, index: str, alias: str) -> DataFrame:
+        return frame.selectExpr("*", f"get({self.array}, {index}) AS {alias}")
+
+    def extended(self, value: Any) -> Axis:
+        return ListedAxis(self.name, self.data_type, [*self.values, value])
+
 
 class PagedAxis(Axis):
     """A long axis, held as a table of sorted pages. Only the first value of each page is written into the plan."""
@@ -160,6 +174,15 @@ class PagedAxis(Axis):
         values = self.pages.selectExpr("_page", "posexplode(_on_page) AS (_place, _value)")
         return values.selectExpr(f"{self._first_indices}[_page] + _place AS index", f"_value AS {quote(self.name)}")
 
+    def with_value(self, frame: DataFrame, index: str, alias: str) -> DataFrame:
+        values = self.numbered(frame.sparkSession).toDF(index, alias)
+        return frame.join(sized(values, fixed_row_bytes(2) * self.size), index, "left")
+
+    def extended(self, value: Any) -> Axis:
+        spark = self.pages.sparkSession
+        more = spark.sql(f"SELECT CAST({literal(value)} AS {self.data_type})")
+        return PagedAxis(self.numbered(spark).drop("index").union(more), self.size + 1)
+
     def _with_page(self, frame: DataFrame, how: str) -> DataFrame:
         return frame.join(sized(self.pages, 16 * self.size), "_page", how)
 
