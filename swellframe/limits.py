@@ -44,3 +44,6 @@ POINTS_PER_SQUARE = Limit("pointsPerSquare", 64)
 
 # Forecast cycles are judged, merged and published this many at a time.
 CYCLES_PER_PIECE = Limit("cyclesPerPiece", 1_000)
+
+# Scattered sites are triangulated in tiles that start with no more than this many.
+SITES_PER_TILE = Limit("sitesPerTile", 20_000)

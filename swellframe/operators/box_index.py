@@ -112,6 +112,12 @@ class BoxIndex:
             yield large, "merge"
 
 
+def box_around(corners: Sequence[tuple[str, str]]) -> str:
+    """The box, as `BoxIndex` takes it, around positions that are given as expressions for x and y."""
+    xs, ys = (", ".join(axis) for axis in zip(*corners))
+    return f"struct(least({xs}) AS xmin, least({ys}) AS ymin, greatest({xs}) AS xmax, greatest({ys}) AS ymax)"
+
+
 def _filed(frame: DataFrame, box: str, margin: tuple[str, str], geographic: bool) -> DataFrame:
     """Add ``_filed``: the widened box, its ``level``, and the ``shift`` in longitude by which it was moved.
 
