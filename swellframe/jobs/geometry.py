@@ -22,6 +22,7 @@ from swellframe.operators.nearest import rows_near_points
 from swellframe.operators.reproject import reproject, reproject_geometries
 from swellframe.operators.simplify import simplify
 from swellframe.operators.spatial import POINT_TYPES, POLYGON_TYPES
+from swellframe.plans.areas import means_over_polygons, warp
 from swellframe.plans.places import rows_near_polygons
 from swellframe.sources.derived import publish_overlay
 
@@ -105,6 +106,13 @@ def zonal_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped(cells, {"feature_id": "feature_id", "day_utc": "date(time_utc)"}, statistics)
 
 
+def grid_to_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every polygon's series of wave height, each cell weighed by the area that the polygon covers of it."""
+    store = open_store(spark, data_dir)
+    series = means_over_polygons(store.dataset("wave_grid"), store.dataset("features")).frame
+    return series.selectExpr("feature_id", "time_utc", "layer", "props", "polygon_area", "hs_weight AS valued_area", "hs")
+
+
 def clip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every feature in a box across the antimeridian, as GeoJSON with its point count or area."""
     clipped = clip_in_one_piece(_features(spark, data_dir), Box(168, -45, 186, -36))
@@ -159,6 +167,14 @@ def raster_to_lonlat(spark: SparkSession, data_dir: str) -> DataFrame:
     return located.select("band", "northing", "easting", "longitude", "latitude", "decoded")
 
 
+def warp_raster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seabed raster on squares of 1/128 degree, with the share of each that was surveyed; totals are kept."""
+    squares = warp(open_store(spark, data_dir).dataset("survey_raster"), 4326, 1 / 128).frame
+    return squares.selectExpr(
+        "band", "northing AS latitude", "easting AS longitude", "decoded_weight AS coverage", "decoded AS value"
+    )
+
+
 def reproject_any_crs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading's position, as ``x`` and ``y``, and every feature, as ``geom``, in each of `DELIVERY_SYSTEMS`.
 

@@ -6,16 +6,22 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swellframe.functions.positions import grid_longitude, valid_position
-from swellframe.functions.sql import literal
+from swellframe.functions.positions import east_longitude, grid_longitude, valid_position
+from swellframe.functions.sql import literal, within
 from swellframe.jobs.tables import CELL, DEPTH_CELL, open_store, read_table
-from swellframe.operators.aggregate import grouped
+from swellframe.model.query import Query
+from swellframe.operators.aggregate import grouped, summarise
 from swellframe.operators.axes import read_axes
+from swellframe.operators.curvilinear import Mesh, locate, read_located
 from swellframe.operators.fields import grid_at_values
 from swellframe.operators.interpolate import At, nearest_node, sample_grid
 from swellframe.operators.joins import join_summary, spread
+from swellframe.operators.series import current_readings
 from swellframe.operators.spatial import POINT_TYPES, point_positions, valid_geometries
 from swellframe.operators.tracks import report_unusable_tracks, track_points
+from swellframe.operators.triangulation import sample_sites
+from swellframe.operators.weights import for_every_target
+from swellframe.plans.sampling import sample_positions
 from swellframe.session import checkpointed, side_by_side, work_folder
 
 HAS_POSITION = valid_position("longitude", "latitude")
@@ -48,6 +54,45 @@ def grid_to_stations_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampled.select("station_id", "time_utc", "hs", "u10", "v10")
 
 
+def station_wave_directions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station's daily mean wave direction and how steady it was, from an archive that may go round the globe."""
+    archive = open_store(spark, data_dir).evaluate(Query(datasource="wave_grid", variables=["dp"]))
+    archive = archive.with_frame(archive.frame, attributes={**archive.attributes, "longitude": {"modulo": 360}})
+    samples = sample_positions(archive, _stations(spark, data_dir), archive.crs)
+    days = {"station_id": "station_id", "day_utc": "date(time_utc)"}
+    daily = summarise(samples.frame, days, ["dp"], ["count", "mean", "steadiness"], directions=samples.directions)
+    return daily.withColumnsRenamed({"dp_count": "n_values", "dp_steadiness": "steadiness"})
+
+
+def curvilinear_grid_to_stations(grid: DataFrame, stations: DataFrame) -> DataFrame:
+    """Every station's series of wave height from a grid of ``i``, ``j``, ``x``, ``y``, ``time_utc`` and ``hs``.
+
+    The grid counts longitude from 0 and does not wrap. ``i`` and ``j`` name the quadrilateral that holds the station.
+    """
+    mesh, at = Mesh("i", "j", "x", "y", geographic=False), ("east", "latitude")
+    placed = stations.where(HAS_POSITION).selectExpr("station_id", f"{east_longitude('longitude')} AS east", "latitude")
+    located, axes = side_by_side(
+        grid.sparkSession, lambda: checkpointed(locate(grid, mesh, placed, at)), lambda: read_axes(grid, ["time_utc"])
+    )
+    heights = read_located(grid, mesh, located, at, ["hs"], across=["time_utc"])
+    series = for_every_target(join_summary(placed, located, at), heights, at, axes.values())
+    return series.select("station_id", "time_utc", "i", "j", "hs")
+
+
+def stations_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily maps of measured wave height on the archive's nodes, interpolated between that day's stations."""
+    cells = read_table(spark, data_dir, "wave_grid").selectExpr("date(time_utc) AS day_utc", "latitude", "longitude")
+    nodes, axes = side_by_side(
+        spark, lambda: checkpointed(grouped(cells, CELL[1:], {})), lambda: read_axes(cells, ["day_utc"])
+    )
+    readings = current_readings(read_table(spark, data_dir, "observations"), ["station_id"], "time_utc", ["hs"], "obs_id")
+    readings = readings.selectExpr("*", "date(time_utc) AS day_utc").where(within("day_utc", *axes["day_utc"].ends))
+    places = _stations(spark, data_dir).selectExpr("station_id", f"{east_longitude('longitude')} AS x", "latitude AS y")
+    at, sited = ("longitude", "latitude"), join_summary(readings, places, ["station_id"], "inner")
+    maps = for_every_target(nodes, sample_sites(sited, "x", "y", nodes, at, ["hs"], ["day_utc"]), at, axes.values())
+    return maps.select("day_utc", "latitude", "longitude", "hs")
+
+
 def grid_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wave height on 23 February 2024 at 07:30 at every position of the point features, which keep their properties."""
     features = valid_geometries(read_table(spark, data_dir, "features"), "geom", POINT_TYPES)

@@ -115,3 +115,31 @@ _DIVE_MEMBERS = f"FROM ({_DIVES}), (SELECT DISTINCT ensemble FROM depth_grid)"
 DIVE_SAMPLE = f"""
 SELECT track_id, point_no, ensemble, time_utc, depth_m, temperature
 FROM {interpolated(_DIVE_MEMBERS, "depth_grid", IN_THE_WATER, ["ensemble"], ["temperature"])}"""
+
+_DIRECTION_VECTORS = f"""(
+    WITH steps AS (SELECT longitude, longitude - lag(longitude) OVER (ORDER BY longitude) AS gap
+                   FROM (SELECT DISTINCT longitude FROM wave_grid)),
+         seam AS (SELECT min(longitude) FROM steps HAVING min(longitude) + 360 - max(longitude) <= min(gap))
+    SELECT time_utc, latitude, longitude + turn AS longitude,
+        sin(radians({known("dp")})) AS east, cos(radians({known("dp")})) AS north
+    FROM wave_grid, (VALUES (0), (360)) AS turns(turn) WHERE turn = 0 OR longitude IN (FROM seam))"""
+
+_STATION_VECTORS = interpolated(
+    f"SELECT station_id, longitude, latitude, time_utc FROM stations, (SELECT DISTINCT time_utc FROM wave_grid)"
+    f" WHERE {HAS_POSITION}",
+    _DIRECTION_VECTORS,
+    {"longitude": EAST, "latitude": "latitude"},
+    ["time_utc"],
+    ["east", "north"],
+)
+
+STATION_WAVE_DIRECTIONS = f"""
+SELECT station_id, day_utc, n_values,
+    CASE WHEN length >= 1e-6 THEN round(degrees(atan2(east, north)) + 360, 10) % 360 END AS dp_mean,
+    length AS steadiness
+FROM (SELECT *, sqrt(east * east + north * north) AS length FROM (
+    SELECT station_id, time_utc::DATE AS day_utc, count(size) AS n_values,
+        avg(east / size) AS east, avg(north / size) AS north
+    FROM (SELECT *, sqrt(east * east + north * north) AS raw, CASE WHEN raw >= 1e-6 THEN raw END AS size
+          FROM {_STATION_VECTORS})
+    GROUP BY 1, 2))"""

@@ -53,6 +53,15 @@ def write_table_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.load_datasource("station_readings")
 
 
+def cluster_store_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all readings, rewrite them into blocks by place, and read them back with the block that holds each."""
+    store = open_store(spark, data_dir)
+    store.write_datasource("placed_readings", read_table(spark, data_dir, "observations"), period="month", **READINGS)
+    store.cluster_by_place("placed_readings")
+    blocked = store.stored("placed_readings").read_with_blocks()
+    return blocked.select("obs_id", "station_id", "time_utc", "longitude", "latitude", "hs", "block_no")
+
+
 def write_feature_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid features as a datasource, the others in its quarantine, and load them back with their bounds."""
     store = open_store(spark, data_dir)

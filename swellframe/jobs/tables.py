@@ -39,6 +39,7 @@ SCHEMAS = {
         tstart timestamp_ntz, tend timestamp_ntz, pforecast string, driver string,
         payload array<struct<time_utc: timestamp_ntz, x: double, y: double, u10: double, v10: double>>""",
     "query_requests": "query_id bigint, submitted timestamp_ntz, workspace string, body string",
+    "layer_requests": "query_id bigint, submitted timestamp_ntz, body string",
     "storage_objects": """object_name string, content_type string, size_bytes bigint, modified timestamp_ntz,
         body string""",
 }
@@ -50,14 +51,18 @@ READINGS = {"coordinates": SURFACE | {"s": "station_id"}, "row_id": "obs_id"}
 SHAPES = {"container": FEATURES, "coordinates": {"g": "geom"}, "row_id": "feature_id", "multipart": False}
 
 
-def _packed(column: str, unpacked_name: str, offset: float) -> dict:
-    attributes = {"scale_factor": 0.01, "add_offset": offset, "_FillValue": -32768, "unpacked_name": unpacked_name}
-    return {"data_vars": {column: {"attrs": attributes}}}
+def _packed(unpacked_name: str, offset: float) -> dict:
+    return {"attrs": {"scale_factor": 0.01, "add_offset": offset, "_FillValue": -32768, "unpacked_name": unpacked_name}}
 
 
+_WAVE_VARIABLES = {
+    "tp_packed": _packed("tp", 10),
+    "dp": {"attrs": {"standard_name": "sea_surface_wave_from_direction", "units": "degree"}},
+}
+
 _DATASOURCES = {
     "observations": READINGS,
-    "wave_grid": {"container": GRID, "coordinates": SURFACE, "schema": _packed("tp_packed", "tp", 10)},
+    "wave_grid": {"container": GRID, "coordinates": SURFACE, "schema": {"data_vars": _WAVE_VARIABLES}},
     "forecast_grid": {
         "container": GRID, "coordinates": SURFACE, "driver": "forecast_cycles", "args": {"issued": "issued"}
     },
@@ -65,7 +70,7 @@ _DATASOURCES = {
     "survey_raster": {
         "container": GRID,
         "coordinates": {"b": "band", "y": "northing", "x": "easting"},
-        "schema": _packed("packed", "decoded", 100) | {"attrs": {"crs": 2193}},
+        "schema": {"data_vars": {"packed": _packed("decoded", 100)}, "attrs": {"crs": 2193}},
     },
     "features": SHAPES,
 }

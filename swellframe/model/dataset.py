@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
@@ -13,6 +14,7 @@ from pyspark.sql.types import NumericType
 from swellframe.errors import QueryError
 from swellframe.model.crs import WGS84, Crs
 from swellframe.model.datasource import GRID, TABLE
+from swellframe.model.geometry import FULL_TURN
 
 
 @dataclass(frozen=True)
@@ -22,7 +24,7 @@ class Dataset:
     ``coordinates`` maps standard keys to column names. ``companions`` maps further columns to the key that they
     describe, such as the place of a time in a requested series or the properties of a sampled point; they stay for as
     long as that coordinate does. ``has_bounds`` says that columns ``xmin`` to ``ymax`` bound each row's geometry,
-    and ``multipart`` that MultiPolygons count as valid geometries.
+    and ``multipart`` that MultiPolygons count as valid geometries. ``attributes`` holds what is declared of each column.
     """
 
     frame: DataFrame
@@ -33,6 +35,7 @@ class Dataset:
     companions: Mapping[str, str] = field(default_factory=dict)
     has_bounds: bool = False
     multipart: bool = True
+    attributes: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
 
     def column(self, key: str) -> str:
         """The name of the column for a coordinate key."""
@@ -53,10 +56,37 @@ class Dataset:
     def numeric_variables(self) -> list[str]:
         return [name for name in self.variables if isinstance(self.frame.schema[name].dataType, NumericType)]
 
+    @property
+    def directions(self) -> list[str]:
+        """The variables in degrees that go round: by ``modulo: 360``, or by a CF ``standard_name`` of a direction."""
+
+        def goes_round(declared: Mapping[str, Any]) -> bool:
+            is_named = re.search("_(from|to)_direction(_|$)", str(declared.get("standard_name")))
+            return declared.get("modulo") == FULL_TURN or bool(is_named) and "deg" in declared.get("units", "degree")
+
+        numbers = self.numeric_variables
+        return [name for name, declared in self.attributes.items() if name in numbers and goes_round(declared)]
+
+    @property
+    def wraps(self) -> bool:
+        """Whether the longitudes are declared with ``modulo: 360``, so that the first may follow on the last."""
+        return self.crs.is_geographic and self.attributes.get(self.coordinates.get("x"), {}).get("modulo") == FULL_TURN
+
+    @property
+    def is_curvilinear(self) -> bool:
+        """Whether this is a grid whose nodes are numbered by i and j and each have a position of their own."""
+        return self.container == GRID and self.has("i", "j", "x", "y")
+
+    @property
+    def is_rectilinear(self) -> bool:
+        """Whether this is a grid whose x and y are axes, unlike a curvilinear one or one of stations."""
+        return self.container == GRID and self.coordinates.keys() & {*self.space_keys} - {"g"} == {"x", "y"}
+
     @property
     def space_keys(self) -> tuple[str, ...]:
         """The keys that say where a row is. ``s`` is one of them unless it stands for a season."""
-        return ("x", "y", "g") if self.coordinates.get("s", "").lower().startswith("sea") else ("x", "y", "g", "s")
+        is_season = self.coordinates.get("s", "").lower().startswith("sea")
+        return "x", "y", "g", *(() if is_season else ("s",)), *(("i", "j") if self.is_curvilinear else ())
 
     def columns_without(self, *keys: str) -> list[str]:
         """The columns that identify a row once the coordinates ``keys`` are reduced away.

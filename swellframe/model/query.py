@@ -21,6 +21,7 @@ from swellframe.model.times import Frequency, period_text, to_time_or_period
 FILTER_TYPES = ("range", "series", "trajectory")
 GEOFILTER_TYPES = ("bbox", "feature")
 INTERPOLATIONS = ("linear", "nearest")
+BY_AREA = "area"
 RESAMPLINGS = ("linear", "nearest", "mean")
 OPERATIONS = ("mean", "min", "max", "std", "sum")
 
@@ -174,6 +175,9 @@ class GeoFilter(_Validated):
     Boxes and polygons select. Points sample a grid by ``interp``, and select the rows of a table that are within
     ``resolution`` of them. Otherwise ``resolution`` downsamples. ``alltouched`` keeps every grid cell that a polygon
     touches rather than those whose centres it covers. The ``properties`` of a Feature stay with its points.
+
+    The ``interp`` of ``area`` weighs a grid's cells by area instead of selecting them: each polygon gets the means over
+    it, and a box is filled with squares of ``resolution`` in the query's reference system. For points it is linear.
     """
 
     geom: Box | Geometry | FeatureCollection | FilterGeometry
@@ -188,7 +192,7 @@ class GeoFilter(_Validated):
             self._convert("properties", lambda _: dict(self.geom["properties"]))
         self._convert("type", _choice(GEOFILTER_TYPES))
         self._convert("geom", _selection)
-        self._convert("interp", _choice(INTERPOLATIONS, optional=True))
+        self._convert("interp", _choice([*INTERPOLATIONS, BY_AREA], optional=True))
         self._convert("resolution", lambda value: float(value or 0))
         self._convert("alltouched", bool)
         self._require(0 <= self.resolution < math.inf, "resolution must be a finite number, 0 or more")

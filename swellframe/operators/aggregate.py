@@ -7,11 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swellframe.functions.angles import circular_aggregates
 from swellframe.functions.sql import literal, quote, quoted
 from swellframe.operators.columns import named, present_values
 
-# The Spark aggregate behind each operation of a query.
-POPULATION_AGGREGATES = {"mean": "avg", "min": "min", "max": "max", "std": "stddev_pop", "sum": "sum"}
+# The Spark aggregate behind each operation.
+POPULATION_AGGREGATES = {"mean": "avg", "min": "min", "max": "max", "std": "stddev_pop", "sum": "sum", "count": "count"}
 SAMPLE_AGGREGATES = POPULATION_AGGREGATES | {"std": "stddev_samp"}
 
 
@@ -24,15 +25,22 @@ def grouped(frame: DataFrame, by: Sequence[str] | Mapping[str, str], aggregates:
 
 
 def summarise(
-    frame: DataFrame, by: Sequence[str], variables: Sequence[str], operations: Sequence[str], sample: bool = False
+    frame: DataFrame,
+    by: Sequence[str] | Mapping[str, str],
+    variables: Sequence[str],
+    operations: Sequence[str],
+    sample: bool = False,
+    directions: Sequence[str] = (),
 ) -> DataFrame:
     """One ``<variable>_<operation>`` column per variable and operation, skipping null and NaN.
 
-    ``std`` is that of a population, as suits the complete cells of a grid, or with ``sample`` that of a sample.
+    ``std`` is that of a population, as suits the complete cells of a grid, or with ``sample`` that of a sample. The
+    variables among ``directions`` get a circular ``mean`` and ``std``, and may be asked for their ``steadiness``.
     """
-    functions = SAMPLE_AGGREGATES if sample else POPULATION_AGGREGATES
-    values = present_values(frame, variables)
-    statistics = {f"{name}_{op}": f"{functions[op]}({value})" for name, value in values.items() for op in operations}
+    functions, statistics = SAMPLE_AGGREGATES if sample else POPULATION_AGGREGATES, {}
+    for name, value in present_values(frame, variables).items():
+        circular = circular_aggregates(value) if name in directions else {}
+        statistics |= {f"{name}_{op}": circular.get(op) or f"{functions[op]}({value})" for op in operations}
     return grouped(frame, by, statistics)
 
 

@@ -16,13 +16,15 @@ from swellframe.functions.sql import all_of, quote, quoted, within
 from swellframe.model.crs import Crs
 from swellframe.model.dataset import Dataset
 from swellframe.model.datasource import GRID
-from swellframe.model.query import Aggregate, Query, TimeFilter
+from swellframe.model.query import BY_AREA, Aggregate, Query, TimeFilter
 from swellframe.operators import series
 from swellframe.operators.aggregate import summarise
 from swellframe.operators.axes import AxisReader, axis_reader
 from swellframe.operators.columns import among, present_values
+from swellframe.operators.directions import on_unit_vectors
 from swellframe.operators.fields import grid_at_values
 from swellframe.operators.named_functions import apply_functions
+from swellframe.plans.areas import weigh_by_area
 from swellframe.plans.places import in_crs, names_points, select_places
 from swellframe.plans.sampling import Listed, sample_at_points
 
@@ -44,15 +46,22 @@ def evaluate(
     dataset = dataset.where(all_of(condition for _, condition in conditions))
 
     at_points = query.geofilter is not None and names_points(query.geofilter, layer)
-    if any(values.per_point for values in listed) and not (at_points and layer is None):
-        raise QueryError("A trajectory needs a geofilter with as many points as it has times or levels")
-    if at_points and dataset.container == GRID:
-        dataset = sample_at_points(dataset, query.geofilter, crs, layer, listed, conditions, axes)
-    else:
-        if query.geofilter:
-            dataset = select_places(dataset, query.geofilter, crs, layer, axes, listed)
-        for values in listed:
-            dataset = _at_listed_values(dataset, values, axes)
+    n_points = len(query.geofilter.geom.positions) if at_points and layer is None else None
+    if any(values.per_point and len(values.values) != n_points for values in listed):
+        raise QueryError("A trajectory needs a geofilter of points, and as many times or levels as there are points")
+    is_grid = dataset.container == GRID
+    if at_points and dataset.is_rectilinear:
+        dataset, listed = sample_at_points(dataset, query.geofilter, crs, layer, listed, conditions, axes), []
+    elif at_points and is_grid:
+        dataset = sample_at_points(dataset, query.geofilter, crs, layer, [], conditions, axes)
+    elif query.geofilter and query.geofilter.interp == BY_AREA and is_grid:
+        across = dataset.columns_without("x", "y")
+        dataset = weigh_by_area(dataset, query.geofilter, crs, layer, axes)
+        dataset = dataset.where(all_of(condition for column, condition in conditions if column in across))
+    elif query.geofilter:
+        dataset = select_places(dataset, query.geofilter, crs, layer, axes, listed)
+    for values in listed:
+        dataset = _at_listed_values(dataset, values, axes)
 
     if query.timefilter and query.timefilter.frequency and dataset.has("t"):
         dataset = _resample(dataset, query.timefilter)
@@ -113,6 +122,7 @@ def _along_coordinates(query: Query, dataset: Dataset, now: dt.datetime) -> tupl
     return conditions, listed
 
 
+@on_unit_vectors
 def _at_listed_values(dataset: Dataset, listed: Listed, axes: AxisReader) -> Dataset:
     column, others, variables = dataset.column(listed.key), dataset.columns_without(listed.key), dataset.variables
     if dataset.container == GRID:
@@ -131,6 +141,7 @@ def _at_listed_values(dataset: Dataset, listed: Listed, axes: AxisReader) -> Dat
     return dataset.with_frame(frame, companions={**dataset.companions, listed.ordinal: listed.key})
 
 
+@on_unit_vectors
 def _resample(dataset: Dataset, timefilter: TimeFilter) -> Dataset:
     """Downsample each series. Gaps in readings are bridged, but a missing cell of a grid stays missing."""
     frame, time, others = dataset.frame, dataset.column("t"), dataset.columns_without("t")
@@ -154,4 +165,5 @@ def _aggregate(dataset: Dataset, aggregate: Aggregate) -> Dataset:
     if not (dataset.numeric_variables and aggregate.operations):
         raise QueryError("An aggregate needs at least one numeric variable and one operation")
     by, is_sample = dataset.columns_without(*reduced), dataset.container != GRID
-    return dataset.with_frame(summarise(dataset.frame, by, dataset.numeric_variables, aggregate.operations, is_sample))
+    variables, operations = dataset.numeric_variables, aggregate.operations
+    return dataset.with_frame(summarise(dataset.frame, by, variables, operations, is_sample, dataset.directions))

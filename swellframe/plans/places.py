@@ -19,13 +19,14 @@ from swellframe.functions.sql import computed_once, literal, quote, quoted
 from swellframe.functions.values import clamped
 from swellframe.model.crs import Crs
 from swellframe.model.dataset import Dataset
-from swellframe.model.datasource import FEATURES, GRID
+from swellframe.model.datasource import FEATURES, GRID, Datasource
 from swellframe.model.geometry import Box, Geometry
-from swellframe.model.query import FeatureCollection, GeoFilter
+from swellframe.model.query import BY_AREA, FeatureCollection, GeoFilter, Query
 from swellframe.operators import spatial
 from swellframe.operators.axes import AxisReader
 from swellframe.operators.clip import clip_to_box
 from swellframe.operators.columns import named, with_columns
+from swellframe.operators.directions import on_unit_vectors
 from swellframe.operators.downsample import coarsen, finer_than, thin
 from swellframe.operators.joins import join_summary
 from swellframe.operators.overlay import overlay
@@ -92,6 +93,17 @@ def cut_features(subjects: Dataset, filters: Dataset) -> Dataset:
     return subjects.with_frame(frame, row_id=None, has_bounds=True, multipart=True)
 
 
+def needed_box(query: Query, entry: Datasource) -> Box | None:
+    """A box in the datasource's own units outside which a query needs no row, if one is known without reading any."""
+    geofilter = query.geofilter
+    if geofilter is None or geofilter.interp == BY_AREA or query.crs is not None and Crs.parse(query.crs) != entry.crs:
+        return None
+    given = geofilter.geom
+    if isinstance(given, Geometry) and (entry.container != GRID or given.is_polygon and not geofilter.alltouched):
+        return given.bounds.widened(geofilter.resolution, geofilter.resolution)
+    return given if isinstance(given, Box) else None
+
+
 def names_points(geofilter: GeoFilter, layer: Dataset | None) -> bool:
     """Whether a geofilter consists of points only, at which a grid is interpolated rather than masked."""
     if layer is None:
@@ -125,24 +137,27 @@ def _select_cells(
 ) -> Dataset:
     x, y, place = grid.column("x"), grid.column("y"), layer or geofilter.geom
     finer = [y, x]
-    if geofilter.resolution and crs == grid.crs:
+    if geofilter.resolution and crs == grid.crs and grid.is_rectilinear:
         finer = finer_than(geofilter.resolution, read_axes(finer).values())
-    if geofilter.alltouched and not isinstance(place, Box):
+    if geofilter.alltouched and not isinstance(place, Box) and grid.is_rectilinear:
         # Cells are rectangles only in the grid's own reference system, so the filter is brought there.
         place = layer or reproject_geometry(grid.frame.sparkSession, place, crs, grid.crs)
         grid = in_crs(_inside(grid, place, half_cell=tuple(axis.step / 2 for axis in read_axes([x, y]).values())), crs)
     else:
         grid = _inside(in_crs(_near(grid, geofilter, crs), crs), place)
-    if not (geofilter.resolution and finer):
-        return grid
-    others = [name for name in grid.columns_without() if name not in finer]
-    blocks = coarsen(grid.frame, finer, others, grid.numeric_variables, geofilter.resolution)
-    return grid.with_frame(blocks.drop("n_cells"))
+    return _coarsened(grid, finer, geofilter.resolution) if geofilter.resolution and finer else grid
+
+
+@on_unit_vectors
+def _coarsened(grid: Dataset, along: Sequence[str], resolution: float) -> Dataset:
+    node_keys = {*grid.space_keys} - {"x", "y"}
+    others = [name for name in grid.columns_without(*node_keys) if name not in along]
+    return grid.with_frame(coarsen(grid.frame, along, others, grid.numeric_variables, resolution).drop("n_cells"))
 
 
 def _select_rows(table: Dataset, geofilter: GeoFilter, layer: Dataset | None, listed: Sequence[Listed]) -> Dataset:
     if any(values.per_point for values in listed):
-        return _rows_by_point(table, geofilter.geom, geofilter.resolution, listed)
+        return _rows_by_point(table, geofilter.geom, geofilter.resolution)
     table = _inside(table, layer or geofilter.geom, distance=geofilter.resolution)
     if not (geofilter.resolution and isinstance(geofilter.geom, Box)):
         return table
@@ -173,6 +188,14 @@ def _near(dataset: Dataset, geofilter: GeoFilter, crs: Crs) -> Dataset:
     box = given.bounds.widened(margin, margin) if isinstance(given, Geometry) else given
     if crs == dataset.crs or not isinstance(box, Box) or box.xmin > box.xmax:
         return dataset
+    return near_box(dataset, box, crs)
+
+
+def near_box(dataset: Dataset, box: Box, crs: Crs, reach: float = 0.0) -> Dataset:
+    """At least the rows within ``reach``, in their own units, of a box in ``crs``, by a condition fit for a scan."""
+    x, y = quoted([dataset.column("x"), dataset.column("y")])
+    if crs == dataset.crs:
+        return dataset.where(in_box(x, y, box.widened(reach, reach), crs.is_geographic))
     xs, ys = np.linspace(box.xmin, box.xmax, 9), np.linspace(box.ymin, box.ymax, 9)
     lattice = Geometry("MultiPoint", (tuple(product(xs, ys)),))
     try:
@@ -183,14 +206,13 @@ def _near(dataset: Dataset, geofilter: GeoFilter, crs: Crs) -> Dataset:
     # Around a pole, or over much of the globe, a few positions do not bound the rest.
     if not degrees or any(side.xmax - side.xmin > 90 or max(-side.ymin, side.ymax) > 80 for side in degrees):
         return dataset
-    margin = 0.05 * max(there.xmax - there.xmin, there.ymax - there.ymin) + 1e-3
-    x, y = quoted([dataset.column("x"), dataset.column("y")])
+    margin = 0.05 * max(there.xmax - there.xmin, there.ymax - there.ymin) + 1e-3 + reach
     return dataset.where(in_box(x, y, there.widened(margin, margin), dataset.crs.is_geographic))
 
 
-def _rows_by_point(table: Dataset, track: Geometry, distance: float, listed: Sequence[Listed]) -> Dataset:
+def _rows_by_point(table: Dataset, track: Geometry, distance: float) -> Dataset:
     """The rows of a table once for each point of a track that they lie near, labelled by ``point_no``."""
-    points = given_points(table.frame.sparkSession, track, "x", "y", listed)
+    points = given_points(table.frame.sparkSession, track, "x", "y")
     features = points.selectExpr("point_no", "'Point' AS geom_type", "array(array(struct(x, y))) AS rings")
     index = spatial.index_shapes(features, ["point_no"], (literal(distance),) * 2, table.crs.is_geographic)
     pairs = index.join_points(

@@ -14,12 +14,29 @@ from swellframe.functions.positions import grid_longitude
 from swellframe.functions.sql import all_of, constant, literal, quote, quoted
 from swellframe.model.crs import Crs
 from swellframe.model.dataset import Dataset
-from swellframe.model.geometry import Geometry
+from swellframe.model.geometry import FULL_TURN, Geometry
 from swellframe.model.query import GeoFilter
-from swellframe.operators.axes import Axis, AxisReader
+from swellframe.operators.aggregate import grouped
+from swellframe.operators.axes import Axis, AxisReader, axis_reader
+from swellframe.operators.columns import with_columns
+from swellframe.operators.curvilinear import Mesh, sample_mesh
+from swellframe.operators.directions import on_unit_vectors
 from swellframe.operators.interpolate import At, nearest_node, sample_grid
+from swellframe.operators.joins import weighed
+from swellframe.operators.nearest import rows_near_points
 from swellframe.operators.reproject import reproject
 from swellframe.operators.spatial import POINT_TYPES, point_positions, valid_geometries
+from swellframe.operators.triangulation import sample_sites
+from swellframe.operators.weights import for_every_target
+
+# Where a point lies in the grid's reference system.
+_POSITION = ("_east", "_north")
+
+# Two gaps between longitudes that differ by no more than this factor are equal but for rounding.
+_ROUNDING = 1 + 1e-9
+
+# No two positions are more plane degrees apart than this.
+_ACROSS_THE_GLOBE = 256.0
 
 
 @dataclass(frozen=True)
@@ -41,19 +58,37 @@ class Listed:
         return constant(list(self.values), "array<timestamp_ntz>" if self.key == "t" else "array<double>")
 
 
-def given_points(spark: SparkSession, geometry: Geometry, x: str, y: str, listed: Sequence[Listed]) -> DataFrame:
+def given_points(spark: SparkSession, geometry: Geometry, x: str, y: str) -> DataFrame:
     """The positions of a query's Point or MultiPoint as rows, numbered by ``point_no``."""
-    positions = geometry.positions
-    if any(values.per_point and len(values.values) != len(positions) for values in listed):
-        raise QueryError(f"A trajectory over {len(positions)} points needs as many times or levels")
-    numbered = [{"n": n, "x": east, "y": north} for n, (east, north) in enumerate(positions)]
+    numbered = [{"n": n, "x": east, "y": north} for n, (east, north) in enumerate(geometry.positions)]
     rows = constant(numbered, "array<struct<n:int,x:double,y:double>>")
     return spark.sql(f"SELECT inline({rows}) AS (point_no, {quote(x)}, {quote(y)})")
 
 
+def closed_round(grid: Dataset, axes: Mapping[str, Axis]) -> tuple[Dataset, Mapping[str, Axis]]:
+    """A grid that wraps, and its axes, with the first longitude repeated one turn on; any other as it is.
+
+    It is closed only if the gap that this bridges is no wider than its smallest step.
+    """
+    axis = axes[grid.column("x")]
+    if not (grid.wraps and axis.size and 0 < axis.ends[0] + FULL_TURN - axis.ends[1] <= axis.step * _ROUNDING):
+        return grid, axes
+    first, again = axis.ends[0], axis.ends[0] + int(FULL_TURN)
+    seam = grid.frame.where(f"{quote(axis.name)} = {literal(first)}")
+    repeated = with_columns(seam, {axis.name: f"CAST({literal(again)} AS {axis.data_type})"})
+    return grid.with_frame(grid.frame.union(repeated)), {**axes, axis.name: axis.extended(again)}
+
+
 def on_x_axis(x: str, y: str, grid: Dataset, axis: Axis) -> str:
     """A position's x as the grid counts it: a longitude takes the convention that the grid's axis follows."""
-    return grid_longitude(x, y, signed=any(value < 0 for value in axis.around([0.0]))) if grid.crs.is_geographic else x
+    if not grid.crs.is_geographic:
+        return x
+    own = grid_longitude(x, y, signed=any(value < 0 for value in axis.around([0.0])))
+    return f"({own} + IF({own} < {literal(axis.ends[0])}, {FULL_TURN}D, 0D))" if _is_closed(grid, axis) else own
+
+
+def _is_closed(grid: Dataset, axis: Axis) -> bool:
+    return grid.wraps and axis.size > 0 and axis.ends[1] >= axis.ends[0] + FULL_TURN
 
 
 def placed_on_grid(points: DataFrame, grid: Dataset, axes: Mapping[str, Axis], east: str, north: str) -> DataFrame:
@@ -83,7 +118,7 @@ def sample_at_points(
     ``conditions`` are those that already restrict the grid along single coordinates.
     """
     x, y = grid.column("x"), grid.column("y")
-    points, crs = _points_of(geofilter, layer, grid, listed), layer.crs if layer else crs
+    points, crs = _points_of(geofilter, layer, grid), layer.crs if layer else crs
     companions = {name: "x" for name in points.columns if name not in (x, y)}
 
     for values in listed:
@@ -94,27 +129,81 @@ def sample_at_points(
             points = points.selectExpr("*", f"posexplode({values.array}) AS ({values.ordinal}, {column})")
             companions[values.ordinal] = values.key
 
-    axes = read_axes(list(grid.coordinates.values()))
-    placed = reproject(points, x, y, crs, grid.crs, into=("_east", "_north"))
-    at = [At(x, on_x_axis("_east", "_north", grid, axes[x]), geofilter.interp), At(y, "_north", geofilter.interp)]
+    also_at = []
     for values in listed:
         column, along_track = grid.column(values.key), values.per_point and values.key == "t"
-        at.append(At(column, quote(column), geofilter.interp if along_track else values.method))
+        also_at.append(At(column, quote(column), geofilter.interp if along_track else values.method))
+
+    sampled = sample_positions(grid, points, crs, geofilter.interp, read_axes, also_at)
+    across = {*sampled.frame.columns} - {*points.columns, *grid.variables}
+    frame = sampled.frame.where(all_of(condition for column, condition in conditions if column in across))
+    return sampled.with_frame(frame, companions=companions, row_id=layer and layer.row_id)
 
-    across = [name for name in grid.columns_without() if name not in {place.coordinate for place in at}]
-    sampled = sample_grid(grid.frame, placed, at, grid.variables, across, axes)
-    sampled = sampled.where(all_of(condition for column, condition in conditions if column in across))
-    frame = sampled.selectExpr(*quoted([*points.columns, *across, *grid.variables]))
-    return grid.with_frame(frame, crs=crs, companions=companions)
 
+@on_unit_vectors
+def sample_positions(
+    grid: Dataset,
+    points: DataFrame,
+    crs: Crs,
+    method: str = "linear",
+    read_axes: AxisReader | None = None,
+    also_at: Sequence[At] = (),
+) -> Dataset:
+    """A grid of any kind at ``points``, which have positions in ``crs`` under the names of its x and y.
 
-def _points_of(geofilter: GeoFilter, layer: Dataset | None, grid: Dataset, listed: Sequence[Listed]) -> DataFrame:
+    Every point keeps its columns and comes once per combination of the grid's other coordinates. A rectilinear grid
+    may also be read at places ``also_at`` along some of those. A curvilinear grid is read within its quadrilaterals,
+    and a grid of stations within the triangles between them.
+    """
+    x, y, read_axes = grid.column("x"), grid.column("y"), read_axes or axis_reader(lambda: grid.frame)
+    read_at = [place.coordinate for place in also_at]
+    across = [name for name in grid.columns_without(*grid.space_keys) if name not in read_at]
+    placed = reproject(points, x, y, crs, grid.crs, into=_POSITION)
+    if grid.is_rectilinear:
+        closed, axes = closed_round(grid, read_axes([x, y, *read_at, *across]))
+        at = [At(x, on_x_axis(*_POSITION, grid, axes[x]), method), At(y, _POSITION[1], method), *also_at]
+        sampled = sample_grid(closed.frame, placed, at, grid.variables, across, axes)
+    else:
+        if grid.is_curvilinear:
+            mesh = Mesh(grid.column("i"), grid.column("j"), x, y, grid.crs.is_geographic)
+            values = sample_mesh(grid.frame, mesh, placed, _POSITION, grid.variables, across, method)
+        else:
+            placed, values = _between_stations(grid, placed, across, method)
+        sampled = for_every_target(placed, values, _POSITION, read_axes(across).values())
+    frame = sampled.selectExpr(*quoted([*points.columns, *across, *grid.variables]))
+    own = {name: "x" for name in points.columns if name not in (x, y, *read_at)}
+    return grid.with_frame(frame, crs=crs, companions=own)
+
+
+def _between_stations(
+    stations: Dataset, placed: DataFrame, across: Sequence[str], method: str
+) -> tuple[DataFrame, DataFrame]:
+    """The points, in the longitudes in which the stations lie closer together, and the values at their positions."""
+    x, y, frame = stations.column("x"), stations.column("y"), stations.frame
+    if stations.crs.is_geographic:
+        conventions = [grid_longitude(quote(x), quote(y), signed) for signed in (False, True)]
+        widths = frame.selectExpr(*(f"coalesce(max({own}) - min({own}), 0)" for own in conventions)).first()
+        signed = widths[1] * _ROUNDING < widths[0]
+        frame = with_columns(frame, {x: conventions[signed]})
+        placed = with_columns(placed, {_POSITION[0]: grid_longitude(*_POSITION, signed)})
+    if method != "nearest":
+        return placed, sample_sites(frame, x, y, placed, _POSITION, stations.variables, across)
+    if not stations.crs.is_geographic:
+        raise QueryError("The nearest station is only found among longitudes and latitudes")
+    frame = frame.dropna(subset=[quote(x)]).selectExpr("*", f"struct({quote(x)} AS x, double({quote(y)}) AS y) AS _site")
+    sites = grouped(frame, ["_site"], {}).selectExpr("_site", "'Point' AS geom_type", "array(array(_site)) AS rings")
+    nearest = rows_near_points(grouped(placed, _POSITION, {}), *_POSITION, sites, "_site", _ACROSS_THE_GLOBE)
+    values = frame.join(weighed(nearest.drop("distance")), "_site")
+    return placed, values.selectExpr(*quoted([*_POSITION, *across, *stations.variables]))
+
+
+def _points_of(geofilter: GeoFilter, layer: Dataset | None, grid: Dataset) -> DataFrame:
     """The points of a query or of a layer, with their properties, under the names of the grid's x and y."""
     x, y = grid.column("x"), grid.column("y")
     if layer:
         own = [name for name in layer.frame.columns if name not in (layer.column("g"), *grid.frame.columns)]
         features = valid_geometries(layer.frame, layer.column("g"), POINT_TYPES, layer.crs.is_geographic)
         return point_positions(features, own, x, y).distinct()
-    points = given_points(grid.frame.sparkSession, geofilter.geom, x, y, listed)
+    points = given_points(grid.frame.sparkSession, geofilter.geom, x, y)
     properties = literal(json.dumps(geofilter.properties, default=str))
     return points.selectExpr("*", f"{properties} AS properties") if geofilter.properties else points

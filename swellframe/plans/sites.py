@@ -9,15 +9,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from swellframe.functions.jsontext import as_list, as_string, is_absent
-from swellframe.functions.sql import computed_once, constant, literal, one_of, quote
+from swellframe.functions.sql import computed_once, constant, literal, one_of, quote, quoted
 from swellframe.model.dataset import Dataset
 from swellframe.model.query import INTERPOLATIONS
 from swellframe.operators.axes import read_axes
+from swellframe.operators.directions import as_angles, as_vectors
 from swellframe.operators.interpolate import At, sample_grid
 from swellframe.operators.spatial import POINT_TYPES, point_positions, valid_geometries
 from swellframe.plans import documents
 from swellframe.plans.documents import field, setting
-from swellframe.plans.sampling import placed_on_grid
+from swellframe.plans.sampling import closed_round, placed_on_grid
 from swellframe.session import checkpointed, side_by_side
 
 
@@ -56,6 +57,7 @@ def deliver_site_queries(
         lambda: checkpointed(_site_requests(requests, datasource_id, variables)),
         lambda: read_axes(grid.frame, [x, y, time]),
     )
+    grid, axes = closed_round(grid, axes)
     points = point_positions(asked, ["query_id", "_interp", "_variables", "_is_series", "_times"], x, y)
     points = placed_on_grid(points, grid, axes, quote(x), quote(y))
     at = quote(time)
@@ -65,7 +67,10 @@ def deliver_site_queries(
     timed = ranged.unionByName(listed).selectExpr("query_id", "point_no", "_variables", at, "_at_x", "_at_y")
 
     places = [At(x, "_at_x"), At(y, "_at_y"), At(time, at)]
-    sampled = sample_grid(grid.frame, timed, places, variables, axes=axes).sortWithinPartitions("query_id")
+    directions = [name for name in variables if name in grid.directions]
+    cells = as_vectors(grid.frame.select(*quoted([x, y, time, *variables])), directions)
+    sampled = as_angles(sample_grid(cells, timed, places, cells.columns[3:], axes=axes), directions)
+    sampled = sampled.sortWithinPartitions("query_id")
     values = ", ".join(f"{literal(name)}, double({quote(name)})" for name in variables)
     series = sampled.selectExpr("*", f"stack({len(variables)}, {values}) AS (variable, value)")
     series = series.where("array_contains(_variables, variable)")

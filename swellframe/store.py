@@ -30,7 +30,7 @@ from swellframe.operators.cycles import CycleVerdict
 from swellframe.operators.joins import estimated_bytes
 from swellframe.plans.batch import Answers, answer_all
 from swellframe.plans.evaluate import evaluate, first_rows
-from swellframe.plans.places import layer_of
+from swellframe.plans.places import layer_of, needed_box
 from swellframe.session import checkpointed, observed, side_by_side
 from swellframe.sources import inference, writing
 from swellframe.sources.appending import Appending
@@ -113,16 +113,18 @@ class Store:
         datasource_id: str,
         parameters: Mapping[str, Any] | None = None,
         times: tuple[dt.datetime | None, dt.datetime | None] = (None, None),
+        box: Box | None = None,
     ) -> Dataset:
         """A datasource's rows with the meaning of their columns. A grid's variables come in physical units.
 
-        The parameter ``group`` picks one group of a stored datasource. Partitions outside ``times`` may be left out.
+        The parameter ``group`` picks one group of a stored datasource. Rows outside ``times`` or outside ``box`` may be
+        left out.
         """
         entry = self.get_datasource(datasource_id)
         parameters = {**entry.parameters, **(parameters or {})}
         frame, coordinates = self._attached.get(datasource_id, (entry, None))[1], dict(entry.coordinates)
         if self._holds_rows(entry):
-            frame = self._source(entry.id).read(*times, group=parameters.get("group"))
+            frame = self._source(entry.id).read(*times, group=parameters.get("group"), box=box)
             coordinates |= {"group": GROUP_COLUMN} if self._source(entry.id).layout.grouped else {}
         elif frame is None:
             frame = READERS[entry.driver](self.spark, entry, parameters)
@@ -130,7 +132,11 @@ class Store:
         described = {"has_bounds": entry.has_bounds, "multipart": entry.multipart}
         dataset = Dataset(frame, coordinates, entry.container, entry.crs, entry.row_id, **described)
         attributes = {name: entry.variables.get(name, {}).get("attrs", {}) for name in dataset.variables}
-        return dataset.with_frame(decode(frame, attributes) if entry.container == GRID else frame)
+        if entry.container == GRID:
+            frame = decode(frame, attributes)
+            attributes = {declared.get("unpacked_name", name): declared for name, declared in attributes.items()}
+        attributes |= {name: column.get("attrs", {}) for name, column in entry.schema["coords"].items()}
+        return dataset.with_frame(frame, attributes=attributes)
 
     def load_datasource(self, datasource_id: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """All rows of a datasource, with a warning if there are none."""
@@ -171,7 +177,8 @@ class Store:
         """The result of a query with the meaning of its columns."""
         now, timefilter = self._now(now), query.timefilter
         times = tuple(timefilter.resolved(now)) if timefilter and timefilter.type == "range" else (None, None)
-        dataset = self.dataset(query.datasource, query.parameters, times)
+        box = needed_box(query, self.get_datasource(query.datasource))
+        dataset = self.dataset(query.datasource, query.parameters, times, box)
         axes = self._axes_of(query, dataset.frame) if dataset.container == GRID else None
         return evaluate(query, dataset, now, self.layer(query.geofilter and query.geofilter.geom), axes)
 
@@ -229,7 +236,7 @@ class Store:
 
         ``crs`` is the reference system of the data and of ``geom``. ``group`` confines the write to one named part of
         the datasource. ``batch`` is a writer's name and a rising number; a batch that is already stored is passed
-        over. ``period`` is the span of time per partition of new data: hour, day (the default), month or year.
+        over. ``period`` is the span of time per partition of new data: hour, day (the default), month, year or all.
         """
         known = self._find(datasource_id)
         if datasource_id in self._attached or data is not None and known and known.driver in READERS:
@@ -267,6 +274,19 @@ class Store:
         rows = inference.with_utc_time(rows, entry.coordinates)
         return Appending(source, entry, rows, along, series).series_by_series()
 
+    def cluster_by_place(
+        self, datasource_id: str, period: str = "all", rows_per_block: int = 4_000_000, least_blocks: int = 64
+    ) -> list[str]:
+        """Rewrite a stored table or grid so that rows near each other lie together, and `vacuum`.
+
+        A box or a polygon then reads only the blocks that it meets, and later writes are laid out the same way. The
+        new layout appears in one step, and the catalog entry does not change. With the ``period`` of ``all``, a block
+        holds all times of its place, which suits long series best; choose a shorter one for a datasource that is
+        trimmed or has overlaps replaced, since that rewrites whole periods.
+        """
+        self.stored(datasource_id).cluster(period, rows_per_block, least_blocks)
+        return self.vacuum(datasource_id)
+
     def update_metadata(self, datasource_id: str, **properties: Any) -> Datasource:
         """Change properties of an entry. Its schema, and where its data lies, are not among them."""
         self.stored(datasource_id)

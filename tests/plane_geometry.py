@@ -73,5 +73,37 @@ def distances(rings: list, is_polygon: bool, points: np.ndarray) -> np.ndarray:
     return np.where((passes & ((side > 0) == ((b - a).imag > 0))).sum(axis=1) % 2, 0, gaps.min(axis=1))
 
 
+def place_in_mesh(nodes: np.ndarray, point: complex) -> tuple[int | None, int | None, dict]:
+    """The first quadrilateral of nodes that holds a point, and the weight of each corner, by Newton's method."""
+    corners = np.stack([nodes[:-1, :-1], nodes[1:, :-1], nodes[1:, 1:], nodes[:-1, 1:], nodes[:-1, :-1]]) - point
+    for i, j in np.argwhere(abs(np.angle(corners[1:] * corners[:-1].conj()).sum(axis=0)) > np.pi).tolist():
+        (a, c), (b, d), s, t = *nodes[i : i + 2, j : j + 2], 0.5, 0.5
+        for _ in range(40):
+            along_i, along_j = (b - a) * (1 - t) + (d - c) * t, (c - a) * (1 - s) + (d - b) * s
+            miss, size = point - (a + (c - a) * t + along_i * s), cross(along_i, along_j)
+            s, t = s + cross(miss, along_j) / size, t + cross(along_i, miss) / size
+        return i, j, {(i + u, j + v): (s if u else 1 - s) * (t if v else 1 - t) for u in (0, 1) for v in (0, 1)}
+    return None, None, {}
+
+
+def delaunay_triangles(sites: np.ndarray) -> np.ndarray:
+    """Every counter-clockwise triangle whose circle holds no site, so for sites on one circle all that might be chosen.
+
+    From an edge that is known to belong, the triangles on its left are those with the widest angle opposite it.
+    """
+    if len(sites) < 3:
+        return np.zeros((0, 3), int)
+    nearest = int(np.abs(sites[1:] - sites[0]).argmin()) + 1
+    edges, found = [(0, nearest), (nearest, 0)], set()
+    for a, b in edges:
+        turns = (sites[a] - sites).conj() * (sites[b] - sites)
+        angles = np.where(turns.imag > 0, np.angle(turns), 0)
+        for c in np.flatnonzero((angles > 0) & (angles >= angles.max() - 1e-13)).tolist():
+            if (triangle := min((a, b, c), (b, c, a), (c, a, b))) not in found:
+                found.add(triangle)
+                edges += [(c, b), (a, c), (b, c), (c, a)]
+    return np.array(sorted(found), int).reshape(-1, 3)
+
+
 def _without_repeats(corners: list[complex]) -> list[complex]:
     return [corner for n, corner in enumerate(corners) if abs(corner - corners[n - 1]) > 1e-11]

@@ -78,6 +78,13 @@ def _same(left: Any, right: Any, tolerance: float) -> bool:
     return False
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a frame that needs no shuffle, and tell how many rows its scans delivered before any filter."""
+    frame.collect()
+    scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text, with nothing cut short."""
     frame.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "5000")
