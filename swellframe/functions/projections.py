@@ -2,11 +2,13 @@
 
 The formulas are those of Snyder, "Map Projections: A Working Manual" (1987), and, for the transverse Mercator,
 Krüger's series as given by Karney, "Transverse Mercator with an accuracy of a few nanometers" (2011). The series
-stop at the fourth power of the third flattening, which is good to well under a millimetre.
+stop at the fourth power of the third flattening, which is good to well under a millimetre. The oblique projections
+follow IOGP Guidance Note 7-2, and the New Zealand Map Grid is that of Reilly (1973).
 """
 
 from __future__ import annotations
 
+import cmath
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -50,6 +52,19 @@ _KRUEGER_INVERSE = (
 # Beyond this distance from the central meridian, in earth radii on the map, Krüger's series stop converging.
 _TRANSVERSE_REACH = 1.5
 
+# The coefficients of the first to sixth power in the complex series of the New Zealand Map Grid.
+_NEW_ZEALAND_SERIES = (
+    0.7557853228,
+    0.249204646 + 0.003371507j,
+    -0.001541739 + 0.041058560j,
+    -0.10162907 + 0.01727609j,
+    -0.26623489 - 0.36249218j,
+    -0.6870983 - 1.1651967j,
+)
+
+# Within this many radians of its origin that series is one to one, and three steps of Newton's method invert it.
+_SERIES_REACH, _NEWTON_STEPS = 0.35, 3
+
 
 class Steps(dict[str, str]):
     """Named intermediate results, each of which may refer to the earlier ones."""
@@ -338,6 +353,117 @@ class _ObliqueEqualArea(_Projection):
         return turn, self.from_zone_area(f"{sin_beta} * {num(self.zone_area_at(90))}")
 
 
+class _ConformalSphere(_Projection):
+    """A double projection: by Gauss's conformal map onto the sphere that fits best at the centre, and on from there.
+
+    Between the two, a position is a unit vector with parts to the east, to the north and straight up at the centre.
+    """
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        e2, origin = self.e**2, math.radians(self.crs.lat_0)
+        self.stretch = math.sqrt(1 + e2 * math.cos(origin) ** 4 / (1 - e2))
+        self.centre = math.asin(math.sin(origin) / self.stretch)
+        self.offset = num(math.atanh(math.sin(self.centre)) - self.stretch * self.isometric_at(self.crs.lat_0))
+        self.radius = num(self.crs.k * self.crs.a * math.sqrt(1 - e2) / (1 - e2 * math.sin(origin) ** 2))
+
+    def flattened(self, east: str, north: str, up: str) -> Pair:
+        raise NotImplementedError
+
+    def lifted(self, x: str, y: str) -> tuple[str, str, str]:
+        raise NotImplementedError
+
+    def forward(self, turn: str, latitude: str) -> Pair:
+        isometric = self.steps.add(f"{num(self.stretch)} * {self.isometric(latitude)} + {self.offset}")
+        east, outward = (self.steps.add(f"{f}({num(self.stretch)} * {turn}) / cosh({isometric})") for f in ("sin", "cos"))
+        up, north = self.turned(outward, f"tanh({isometric})", self.centre)
+        x, y = self.flattened(east, north, up)
+        return f"{self.radius} * {x}", f"{self.radius} * {y}"
+
+    def inverse(self, east: str, north: str) -> Pair:
+        east, north, up = self.lifted(f"({east} / {self.radius})", f"({north} / {self.radius})")
+        outward, sine = self.turned(up, north, -self.centre)
+        isometric = f"(atanh({clamped(sine, '-1D', '1D')}) - {self.offset}) / {num(self.stretch)}"
+        return f"atan2({east}, {outward}) / {num(self.stretch)}", self.from_isometric(isometric)
+
+    def turned(self, first: str, second: str, angle: float) -> Pair:
+        """A vector's parts along axes that are turned by ``angle`` from the first towards the second."""
+        cos, sin, add = num(math.cos(angle)), num(math.sin(angle)), self.steps.add
+        return add(f"{first} * {cos} + {second} * {sin}"), add(f"{second} * {cos} - {first} * {sin}")
+
+
+class _ObliqueStereographic(_ConformalSphere):
+    def flattened(self, east: str, north: str, up: str) -> Pair:
+        return f"try_divide(2 * {east}, 1 + {up})", f"try_divide(2 * {north}, 1 + {up})"
+
+    def lifted(self, x: str, y: str) -> tuple[str, str, str]:
+        scale = self.steps.add(f"1 + ({x} * {x} + {y} * {y}) / 4")
+        return f"({x} / {scale})", f"({y} / {scale})", f"(2 / {scale} - 1)"
+
+
+class _ObliqueMercator(_ConformalSphere):
+    """Hotine's projection, a Mercator along any great circle. The Swiss one is the case in which that heads east."""
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self.alpha, self.gamma = math.radians(self.crs.alpha), math.radians(self.crs.gamma)
+        self.start = num(math.atan(math.tan(self.centre) / math.cos(self.alpha)) if self.crs.no_uoff else 0.0)
+
+    def flattened(self, east: str, north: str, up: str) -> Pair:
+        ahead, aside = self.turned(north, east, self.alpha)
+        return self.turned(f"(atan2({ahead}, {up}) + {self.start})", f"atanh({aside})", -self.gamma)[::-1]
+
+    def lifted(self, x: str, y: str) -> tuple[str, str, str]:
+        along, across = self.turned(y, x, self.gamma)
+        ahead, up = (f"({f}({along} - {self.start}) / cosh({across}))" for f in ("sin", "cos"))
+        north, east = self.turned(ahead, f"tanh({across})", -self.alpha)
+        return east, north, up
+
+
+class _NewZealandMapGrid(_Projection):
+    """North plus i times east is a polynomial in isometric latitude plus i times longitude, both from the origin.
+
+    Complex numbers are held by size and angle, in which form every power is one step.
+    """
+
+    def forward(self, turn: str, latitude: str) -> Pair:
+        size, angle = self._polar(f"({self.isometric(latitude)} - {num(self.isometric_at(self.crs.lat_0))})", turn)
+        north, east = self._polynomial([0, *_NEW_ZEALAND_SERIES], self._in_reach(size), angle)
+        return f"{num(self.crs.a)} * {east}", f"{num(self.crs.a)} * {north}"
+
+    def inverse(self, east: str, north: str) -> Pair:
+        """Newton's step for p(w) = z is w' = (z + w p'(w) - p(w)) / p'(w)."""
+        real, imaginary = (f"({side} / {num(self.crs.a)})" for side in (north, east))
+        size, angle = self._polar(*(f"{part} / {num(_NEW_ZEALAND_SERIES[0])}" for part in (real, imaginary)))
+        for _ in range(_NEWTON_STEPS):
+            excess = self._polynomial([0, *(n * c for n, c in enumerate(_NEW_ZEALAND_SERIES))], size, angle)
+            slope = self._polynomial([n * c for n, c in enumerate(_NEW_ZEALAND_SERIES, 1)], size, angle)
+            above, below = f"{imaginary} + {excess[1]}, {real} + {excess[0]}", f"{slope[1]}, {slope[0]}"
+            size = self.steps.add(f"try_divide(hypot({above}), hypot({below}))")
+            angle = self.steps.add(f"atan2({above}) - atan2({below})")
+        size = self._in_reach(size)
+        isometric = f"{size} * cos({angle}) + {num(self.isometric_at(self.crs.lat_0))}"
+        return f"{size} * sin({angle})", self.from_isometric(isometric)
+
+    def _polar(self, real: str, imaginary: str) -> Pair:
+        return self.steps.add(f"hypot({real}, {imaginary})"), self.steps.add(f"atan2({imaginary}, {real})")
+
+    def _in_reach(self, size: str) -> str:
+        return self.steps.add(f"IF({size} <= {num(_SERIES_REACH)}, {size}, NULL)")
+
+    def _polynomial(self, coefficients: Sequence[complex], size: str, angle: str) -> Pair:
+        """The real and the imaginary part."""
+
+        def part(wave: str) -> str:
+            total = "0D"
+            for power, c in reversed(list(enumerate(coefficients))):
+                term = f"{num(abs(c))} * {wave}({power} * {angle} + {num(cmath.phase(c))}) + " if c else ""
+                total = f"({term}{size} * {total})"
+            return self.steps.add(total)
+
+        return part("cos"), part("sin")
+
+
 def _projection(crs: Crs, steps: Steps) -> _Projection:
     by_method = {
         "eqc": _Equirectangular,
@@ -346,6 +472,9 @@ def _projection(crs: Crs, steps: Steps) -> _Projection:
         "tmerc": _TransverseMercator,
         "lcc": _ConformalCone,
         "stere": _ConformalCone,
+        "sterea": _ObliqueStereographic,
+        "omerc": _ObliqueMercator,
+        "nzmg": _NewZealandMapGrid,
         "aea": _EqualAreaCone,
         "laea": _EqualAreaCone if abs(crs.lat_0) == 90 else _ObliqueEqualArea,
     }

@@ -43,6 +43,14 @@ DELIVERY_SYSTEMS = {
         PARAMETER["latitude_of_origin", -71], PARAMETER["central_meridian", 180], UNIT["metre", 1]]""",
 }
 
+# Conformal grids that distort little in the service's waters: the old national one, one for the round plateau east of
+# it, and one for the long ridge to the north-east.
+LOCAL_GRIDS = {
+    "national": "EPSG:27200",
+    "plateau": "+proj=sterea +lat_0=-43.5 +lon_0=180 +k=0.9995 +x_0=2000000 +y_0=2000000 +ellps=GRS80",
+    "ridge": "+proj=omerc +lat_0=-35 +lonc=179 +alpha=25 +k=0.9996 +x_0=2000000 +y_0=2000000 +ellps=GRS80",
+}
+
 
 def _features(
     spark: SparkSession, data_dir: str, types: Sequence[str] = GEOMETRY_TYPES, where: str = "TRUE"
@@ -195,3 +203,15 @@ def reproject_any_crs(spark: SparkSession, data_dir: str) -> DataFrame:
         return both.selectExpr(f"{literal(name)} AS crs", "*")
 
     return union_all(there_and_back(name, crs) for name, crs in DELIVERY_SYSTEMS.items())
+
+
+def reproject_to_local_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with a valid position in each of the `LOCAL_GRIDS`, as ``<grid>_x`` and ``<grid>_y``.
+
+    They are null where a grid does not reach.
+    """
+    readings = read_table(spark, data_dir, "observations").where(valid_position("longitude", "latitude"))
+    readings = readings.select(*_READING, "longitude", "latitude")
+    for name, crs in LOCAL_GRIDS.items():
+        readings = reproject(readings, "longitude", "latitude", 4326, crs, (f"{name}_x", f"{name}_y"))
+    return readings

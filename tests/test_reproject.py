@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
 import pytest
 
 from swellframe import Crs, Geometry
 from swellframe.errors import CrsError
-from swellframe.jobs.geometry import DELIVERY_SYSTEMS, reproject_any_crs
+from swellframe.jobs.geometry import DELIVERY_SYSTEMS, LOCAL_GRIDS, reproject_any_crs, reproject_to_local_grids
 from swellframe.jobs.tables import read_table
 from swellframe.operators.reproject import reproject, reproject_geometries, reproject_geometry
-from tests.support import NAN, assert_rows
+from swellframe.session import checkpointed
+from tests.support import NAN, assert_rows, frame_of, rows_of
 
 TEXAS_IN_FEET = """PROJCRS["Texas South Central", BASEGEOGCRS["NAD27", DATUM["NAD27",
     ELLIPSOID["Clarke 1866", 6378206.4, 294.978698213898, LENGTHUNIT["metre", 1]]]],
@@ -20,7 +22,12 @@ TEXAS_IN_FEET = """PROJCRS["Texas South Central", BASEGEOGCRS["NAD27", DATUM["NA
     PARAMETER["Latitude of 2nd standard parallel", 30.2833333333333], PARAMETER["Easting at false origin", 2000000]],
     CS[Cartesian, 2], LENGTHUNIT["US foot", 0.304800609601219]]"""
 
-# From IOGP Guidance Note 7-2 and from the appendix of Snyder's manual: system, longitude, latitude, x, y.
+BORNEO = "+proj=omerc +lat_0=4 +lonc=115 +alpha=53.3158204722 +gamma=53.1301023611 +k=0.99984 +a=6377298.556 +rf=300.8017"
+
+# The longitudes and latitudes on a system's own datum.
+OWN_DEGREES = {TEXAS_IN_FEET: 4267, 28992: 4289, 2056: 4150, 27200: 4272, 31467: 4314}
+
+# From IOGP Guidance Note 7-2, Snyder's manual and national survey offices: system, longitude, latitude, x, y.
 WORKED_EXAMPLES = [
     ("+proj=tmerc +lat_0=49 +lon_0=-2 +k=0.9996012717 +x_0=4e5 +y_0=-1e5 +ellps=airy", 0.5, 50.5, 577274.99, 69740.50),
     (TEXAS_IN_FEET, -96, 28.5, 2963503.91, 254759.80),
@@ -30,12 +37,18 @@ WORKED_EXAMPLES = [
     (3857, -100 - 1 / 3, 24 + 22 / 60 + 54.433 / 3600, -11169055.58, 2800000.00),
     ("+proj=merc +lat_ts=42 +lon_0=51 +ellps=krass", 53, 53, 165704.29, 5171848.07),
     ("+proj=aea +lat_1=29.5 +lat_2=45.5 +lat_0=23 +lon_0=-96 +ellps=clrk66", -75, 35, 1885472.7, 1535925.0),
+    (28992, 6, 53, 196105.283, 557057.739),
+    (2056, 8 + 29 / 60 + 11.11127154 / 3600, 47 + 3 / 60 + 28.95659233 / 3600, 2679520.05, 1212273.44),
+    (f"{BORNEO} +x_0=590476.87 +y_0=442857.65", 115.8055054444, 5.3872535833, 679245.73, 596562.78),
+    (f"{BORNEO} +no_uoff", 115.8055054444, 5.3872535833, 679245.73, 596562.78),
+    (27200, 172.739194, -34.444066, 2487100.638, 6751049.719),
+    (27200, 169.172062, -46.651295, 2216746.425, 5388508.765),
 ]
 
 
 @pytest.mark.parametrize(("crs", "longitude", "latitude", "x", "y"), WORKED_EXAMPLES, ids=range(len(WORKED_EXAMPLES)))
 def test_worked_examples_come_out_in_both_directions(spark, crs, longitude, latitude, x, y):
-    degrees = 4267 if crs == TEXAS_IN_FEET else 4326
+    degrees = OWN_DEGREES.get(crs, 4326)
     projected = reproject_geometry(spark, Geometry("Point", (((longitude, latitude),),)), degrees, crs)
     assert projected.positions[0] == pytest.approx((x, y), abs=0.06)
     assert reproject_geometry(spark, projected, crs, degrees).positions[0] == pytest.approx(
@@ -65,6 +78,9 @@ def test_the_british_datum_puts_the_old_meridian_west_of_the_new(spark):
         (6933, 179, 0),
         (4087, 0, 0),
         (27700, -2, 54),
+        (28992, 5, 52),
+        (2056, 8, 47),
+        (27200, 179, -42),
     ],
 )
 def test_positions_return_from_a_projection(spark, crs, longitude, latitude):
@@ -75,6 +91,51 @@ def test_positions_return_from_a_projection(spark, crs, longitude, latitude):
     ).count() == 49
 
 
+@pytest.mark.parametrize(
+    ("code", "scale"), [(28992, 0.9999079), (2056, 1), (27200, 0.999975), (26931, 0.9999), (31467, 1), (3006, 0.9996)]
+)
+def test_a_conformal_grid_stretches_alike_in_all_directions_and_has_its_scale_at_the_origin(spark, code, scale):
+    crs, step = Crs.parse(code), 1e-4
+    places = complex(crs.lon_0, crs.lat_0) + np.array([0, 3 + 2j, -4 + 5j, -2 - 5j])
+    probes = (places[:, None] + step * np.array([1, -1, 1j, -1j])).ravel()
+    frame = frame_of(spark, [(n, probe.real, probe.imag) for n, probe in enumerate(probes)], "n int, x double, y double")
+    mapped = sorted(rows_of(reproject(frame, "x", "y", OWN_DEGREES.get(code, 4326), code)))
+    east, west, north, south = np.array([complex(x, y) for _, x, y in mapped]).reshape(-1, 4).T
+
+    e2, latitude = crs.flattening * (2 - crs.flattening), np.radians(places.imag)
+    bulge, arc = 1 - e2 * np.sin(latitude) ** 2, crs.a * np.radians(2 * step)
+    along_parallel = (east - west) / (arc * np.cos(latitude) / np.sqrt(bulge))
+    assert (north - south) / (arc * (1 - e2) / bulge**1.5) == pytest.approx(1j * along_parallel, abs=1e-8)
+    assert abs(along_parallel[0]) == pytest.approx(scale, abs=2e-6)
+
+
+def test_oblique_systems_are_read_from_well_known_text():
+    text = """PROJCS["LV95", GEOGCS["CH1903+", DATUM["CH1903+", SPHEROID["Bessel 1841", 6377397.155, 299.1528128]]],
+        PROJECTION["Hotine_Oblique_Mercator_Azimuth_Center"], PARAMETER["latitude_of_center", 46.9524055556],
+        PARAMETER["longitude_of_center", 7.4395833333], PARAMETER["azimuth", 90], PARAMETER["rectified_grid_angle", 90],
+        PARAMETER["false_easting", 2600000], PARAMETER["false_northing", 1200000], UNIT["metre", 1]]"""
+    assert Crs.parse(text).epsg == 2056
+
+
+@pytest.mark.parametrize(
+    "terms",
+    ["lcc +lat_1=0 +lat_2=0", "aea +lat_1=30 +lat_2=-30", "lcc +lat_1=90", "merc +a=0 +b=0", "merc +to_meter=0",
+     "tmerc +k=0", "merc +a=1 +b=2", "merc +x_0=nan", "laea +lat_0=91", "sterea +lat_0=90", "omerc +lat_0=4"],
+)
+def test_a_definition_that_cannot_work_is_refused_when_it_is_read(terms):
+    with pytest.raises(CrsError):
+        Crs.parse(f"+proj={terms}")
+
+
+def test_readings_return_from_the_local_grids(spark, data_dir):
+    delivered = checkpointed(reproject_to_local_grids(spark, data_dir))
+    for name, crs in LOCAL_GRIDS.items():
+        back = reproject(delivered.dropna(subset=f"{name}_x"), f"{name}_x", f"{name}_y", crs, 4326, ("x", "y"))
+        error = "coalesce(abs(sin(radians(x - longitude) / 2)) + abs(y - latitude), 1)"
+        assert back.where("cos(radians(longitude)) < 0 AND abs(latitude) < 80").selectExpr(f"max({error})").first()[0] < 1e-6
+    assert delivered.where("national_x IS NULL AND longitude BETWEEN 165 AND 185 AND abs(latitude + 41) < 8").isEmpty()
+
+
 def test_positions_without_a_place_become_null(spark):
     odd = spark.createDataFrame(
         [(NAN, 0.0), (None, 0.0), (400.0, 0.0), (0.0, 90.0), (360.0, 0.0)], "x double, y double"
