@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from swellframe.jobs.tables import CELL, READINGS, open_store, read_table, stream_table
 from swellframe.model.datasource import GRID
 from swellframe.streaming.archives import append_cycle_stream, feed_rolling_archive
 from swellframe.streaming.readings import summarise_periods, upsert_readings
+from swellframe.streaming.windows import ClosedWindows, Windows
+
+WAVE_WINDOWS = Windows(["station_id"], "time_utc", "received", "obs_id", ["hs"], "6h", grace=dt.timedelta(hours=2))
 
 
 def stream_append_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +44,14 @@ def stream_resample_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.selectExpr("station_id", "time_utc AS day_start", "n_values", "hs_mean", "hs_max")
 
 
+def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station's six-hour wave statistics as published two hours after each window, and the readings too late."""
+    store, readings = open_store(spark, data_dir), stream_table(spark, data_dir, "observations")
+    published = ClosedWindows(store, "wave_windows", WAVE_WINDOWS)
+    published.feed(readings, f"{store.root}/progress").awaitTermination()
+    return published.read().withColumnRenamed("hs_count", "n_values")
+
+
 def stream_rolling_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """An archive of the last 14 days of a stream of readings, which refuses those more than 7 days ahead."""
     store, readings = open_store(spark, data_dir), stream_table(spark, data_dir, "observations")

@@ -14,6 +14,18 @@ SELECT station_id, time_utc::DATE::TIMESTAMP AS day_start,
     count({known("hs")}) AS n_values, avg({known("hs")}) AS hs_mean, max({known("hs")}) AS hs_max
 FROM observations WHERE time_utc IS NOT NULL GROUP BY ALL"""
 
+STREAM_CLOSED_WINDOWS = f"""
+WITH timed AS (
+    SELECT DISTINCT obs_id, station_id, time_utc, {known("hs")} AS hs,
+        time_utc::DATE::TIMESTAMP + to_hours(hour(time_utc) // 6 * 6) AS window_start,
+        received >= window_start + INTERVAL 8 HOUR AS is_late
+    FROM observations WHERE time_utc <= received)
+SELECT station_id, window_start, count(value) AS n_values, avg(value) AS hs_mean, max(value) AS hs_max,
+    count(*) FILTER (is_late) AS n_late
+FROM (SELECT *, CASE WHEN NOT is_late AND obs_id = max(obs_id) OVER (PARTITION BY station_id, time_utc, is_late)
+                     THEN hs END AS value FROM timed)
+WHERE window_start + INTERVAL 8 HOUR <= (SELECT max(received) FROM observations) GROUP BY 1, 2"""
+
 STREAM_ROLLING_ARCHIVE = """
 SELECT obs_id, station_id, time_utc, hs FROM observations
 WHERE time_utc <= received + INTERVAL 7 DAY

@@ -1,5 +1,6 @@
 """Streams that keep stored datasources current.
 
-State lives in the stored table rather than in Spark's state store, so a row may be any amount late, and a batch
-rewrites only the partitions that it touches. Each function starts a query and returns it.
+In `archives` and `readings`, state lives in the stored table, so a row may be any amount late, and a batch rewrites
+only the partitions that it touches. In `windows` it lives in Spark's state store under a watermark, and what is stored
+never changes. Each entry point starts a query and returns it.
 """

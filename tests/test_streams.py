@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -12,13 +13,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from swellframe import Store
+from swellframe.errors import WriteError
 from swellframe.jobs import streams_sql
+from swellframe.jobs.streams import WAVE_WINDOWS
 from swellframe.jobs.tables import CELL, READINGS, SCHEMAS, read_table
 from swellframe.sources.stored import StoredSource
 from swellframe.streaming.archives import append_cycle_stream, feed_rolling_archive
 from swellframe.streaming.batches import parquet_stream
 from swellframe.streaming.readings import summarise_periods, upsert_readings
-from tests.support import assert_matches_sql, table_rows
+from swellframe.streaming.windows import ClosedWindows
+from tests.odd_tables import write_tables
+from tests.support import NAN, assert_matches_sql, assert_rows, hours, table_rows
 
 
 def as_stream(spark, folder, name, parts):
@@ -43,7 +48,7 @@ def readings(spark, awkward_tables, tmp_path):
 def run_with_a_stop(store, monkeypatch):
     """Runs a stream until its first batch is stored, lets it fail there, and runs it again as a new process would."""
 
-    def run(start):
+    def run(start, last_batch=2):
         commit, checkpoint = StoredSource.commit, f"{store.root}/progress"
 
         def commit_and_stop(self, *arguments, **options):
@@ -56,7 +61,7 @@ def run_with_a_stop(store, monkeypatch):
             start(store, checkpoint).awaitTermination()
         resumed = start(Store(store.spark, store.root), checkpoint)
         resumed.awaitTermination()
-        assert resumed.lastProgress["batchId"] == 2
+        assert resumed.lastProgress["batchId"] == last_batch
 
     return run
 
@@ -110,3 +115,63 @@ def test_forecast_cycles(spark, store, run_with_a_stop, awkward_tables, tmp_path
     run_with_a_stop(lambda own, at: append_cycle_stream(cycles, own.stored("waves"), "issued", "step_no", at))
     archive = store.load_datasource("waves").select(*CELL, "hs", "issued")
     assert_matches_sql(archive, streams_sql.STREAM_APPEND_CYCLES, awkward_tables)
+
+
+def arrivals(folder, readings):
+    """A folder of tables whose observations are ``(station, hour taken, hour received, hs)``, numbered unless repeated."""
+    numbers = {reading: n for n, reading in enumerate(readings)}
+    rows = [
+        dict(obs_id=numbers[own], station_id=own[0], time_utc=own[1] and hours(own[1]), received=hours(own[2]), hs=own[3])
+        for own in readings
+    ]
+    folder.mkdir()
+    return pq.read_table(f"{write_tables(folder, {'observations': rows})}/observations.parquet")
+
+
+def test_closed_windows_do_not_depend_on_batches_or_a_stop(spark, store, run_with_a_stop, tmp_path):
+    chance, readings = random.Random(3), []
+    for _ in range(900):
+        taken, delay = chance.randrange(1, 60), chance.choice([-1, 0, 0, 1, 2, 3, 8, 30])
+        hs = chance.choice([None, NAN, 1.0, 2.5, 7.0])
+        readings.append((min(chance.randrange(9), 3), chance.choice([None, *[taken] * 9]), taken + delay, hs))
+    # Cuts in the order of receipt part some copies, and some readings that arrived together.
+    table = arrivals(tmp_path / "tables", [*readings, *readings[::2]]).sort_by("received")
+    stream = as_stream(spark, tmp_path / "in", "observations", (table.slice(450 * n, 450) for n in range(3)))
+    run_with_a_stop(lambda own, at: ClosedWindows(own, "windows", WAVE_WINDOWS).feed(stream, at), last_batch=3)
+
+    published = ClosedWindows(store, "windows", WAVE_WINDOWS)
+    result = published.read().withColumnRenamed("hs_count", "n_values")
+    assert_matches_sql(result, streams_sql.STREAM_CLOSED_WINDOWS, str(tmp_path / "tables"))
+    stored = store.load_datasource("windows")
+    assert stored.count() == stored.select("station_id", "window_start").distinct().count()
+    set_aside = published.refusals().where("reason != 'late'").groupBy("reason").count()
+    n_untimed = sum(taken is None for _, taken, _, _ in set(readings))
+    n_early = sum((taken or 0) > received for _, taken, received, _ in set(readings))
+    assert_rows(set_aside, [("no_time", n_untimed), ("after_receipt", n_early)])
+
+
+def test_a_window_is_published_when_the_clock_reaches_it_and_then_leaves_the_state(spark, store, tmp_path):
+    readings = [(1, 1, 2, 1.0), (1, 1, 7.99, 3.0), (1, 7, 7.5, 9.0), (2, None, 8, None), (1, 2, 3, 5.0), (3, 5, 8, 1.0)]
+    table, published = arrivals(tmp_path / "tables", readings), ClosedWindows(store, "windows", WAVE_WINDOWS)
+    stream = as_stream(spark, tmp_path / "in", "observations", [])
+
+    def arrive(start, end):
+        pq.write_table(table[start:end], tmp_path / "in" / f"{start}.parquet")
+        query = published.feed(stream, f"{store.root}/progress")
+        query.awaitTermination()
+        return sum(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"])
+
+    assert arrive(0, 3) == 2 and published.read().isEmpty()
+    # A reading without a time moves the clock like any other.
+    assert arrive(3, 4) == 1
+    assert_rows(published.read(), [(1, hours(0), 1, 3.0, 3.0, 0)])
+    files = store.load_datasource("windows").inputFiles()
+    # The first of these claims to have been received in time, but comes after its window was published.
+    arrive(4, 6)
+    assert_rows(published.read(), [(1, hours(0), 1, 3.0, 3.0, 1), (3, hours(0), 0, None, None, 1)])
+    assert store.load_datasource("windows").inputFiles() == files
+
+
+def test_windows_that_cannot_close_are_refused():
+    with pytest.raises(WriteError, match="fixed length"):
+        replace(WAVE_WINDOWS, frequency="MS")
