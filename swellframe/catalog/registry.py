@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import warnings
 import zlib
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from swellframe.catalog import changes, log
 from swellframe.catalog.entries import CATALOG_COLUMNS
+from swellframe.catalog.text_index import TextIndex
+from swellframe.errors import QueryError
 from swellframe.functions.sql import literal
 from swellframe.functions.times import catalog_period
 from swellframe.operators.aggregate import grouped
@@ -19,7 +21,7 @@ from swellframe.operators.joins import union_all
 from swellframe.operators.series_log import final_readings, replay_log
 from swellframe.session import checkpointed, measured, side_by_side
 from swellframe.sources.files import Files
-from swellframe.sources.versioned import VersionedTable, free_storage
+from swellframe.sources.versioned import Staged, VersionedTable, free_storage
 
 
 class Removed(NamedTuple):
@@ -34,10 +36,12 @@ class Registry:
 
     Readings are spread over ``buckets`` by their datasource's id, so that loading or deleting a few series touches
     only their buckets. The number is fixed when readings are first stored; aim at some tens of gigabytes per bucket.
+
+    Once `index_texts` has been called, a search index lies beside the catalog and changes in the same step as it does.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
-        self.spark, self._buckets, files = spark, buckets, Files(spark, root)
+        self.spark, self.root, self._buckets, files = spark, root, buckets, Files(spark, root)
         self.entries = VersionedTable(spark, f"{root}/entries", files)
         self.readings = VersionedTable(spark, f"{root}/readings", files)
         self.refusals = VersionedTable(spark, f"{root}/refusals", files)
@@ -50,10 +54,26 @@ class Registry:
     def _bucket(self) -> str:
         return f"crc32(datasource_id) % {self.buckets}"
 
+    @property
+    def _index(self) -> TextIndex:
+        return TextIndex(self.spark, f"{self.root}/text_index", self.entries.version.notes.get("text_index", ()))
+
     def seed(self, catalog: DataFrame, readings: DataFrame | None = None) -> None:
         """Store a copy of a catalog table and, if given, of its readings, which have a ``datasource_id``."""
         more = [] if readings is None else [lambda: self._replace_readings(readings)]
-        side_by_side(self.spark, lambda: self.entries.replace(catalog.selectExpr(*CATALOG_COLUMNS)), *more)
+        staged, *_ = side_by_side(self.spark, lambda: self.entries.stage(catalog.selectExpr(*CATALOG_COLUMNS)), *more)
+        self._publish(staged, None)
+
+    def index_texts(self) -> None:
+        """Index the whole catalog for `search`. Every later change adds a segment, and calling this again merges them."""
+        self.entries.commit(text_index=self._index.rebuilt(self.entries.read()).segments)
+
+    def search(self, searches: DataFrame, text: str, limit: int) -> DataFrame:
+        """Answer a table of text searches from the index, as the catalog is now; see `TextIndex.search`."""
+        self.entries.refresh()
+        if not self._index.segments:
+            raise QueryError("The catalog has no search index yet; call index_texts first")
+        return self._index.search(searches, text, limit)
 
     def load(self, datasource_id: str) -> DataFrame:
         """The stored readings of one series."""
@@ -103,7 +123,7 @@ class Registry:
             staged, _ = side_by_side(
                 self.spark, lambda: self.entries.stage(merged), lambda: self._record_refusals(checked)
             )
-            self.entries.commit(staged, self.entries.version.partitions, log_position=found["position"])
+            self._publish(staged, checked.where("reason IS NULL"), log_position=found["position"])
 
     def delete(self, ids: DataFrame) -> Removed:
         """Remove the entries and readings of the ``datasource_id`` values in ``ids``.
@@ -158,7 +178,8 @@ class Registry:
                 stored = self.readings.read(buckets.__contains__)
                 kept = judged(stored).where(f"NOT {goes}").select(*stored.columns)
                 self.readings.commit(self.readings.stage(kept, self._bucket), buckets)
-        self.entries.replace(self.entries.read().where(f"(expires <= {literal(now)}) IS NOT TRUE"))
+        lasting = self.entries.read().where(f"(expires <= {literal(now)}) IS NOT TRUE")
+        self._publish(self.entries.stage(lasting), rules.where("status = 'expired'"))
         return Removed(report, free_storage(self.readings, self.entries))
 
     def _remove(self, doomed: DataFrame, buckets: set[str]) -> None:
@@ -177,14 +198,22 @@ class Registry:
         staged, _ = side_by_side(
             self.spark, lambda: self.entries.stage(without_doomed(self.entries.read())), remove_readings
         )
-        self.entries.commit(staged, self.entries.version.partitions)
+        self._publish(staged, doomed)
+
+    def _publish(self, catalog: Staged, changed: DataFrame | None, **notes: Any) -> None:
+        """Replace the catalog and bring its index along, by the ids that have ``changed`` or, if None, as a whole."""
+        if (index := self._index).segments:
+            entries = self.entries.read_staged(catalog)
+            notes["text_index"] = (index.rebuilt(entries) if changed is None else index.updated(entries, changed)).segments
+        self.entries.commit(catalog, self.entries.version.partitions, **notes)
 
     def _replace_readings(self, readings: DataFrame) -> None:
         self.readings.replace(readings, self._bucket, buckets=self.buckets)
 
     def _replace_entries(self, merged: DataFrame, checked: DataFrame) -> None:
         entries = merged.selectExpr(*CATALOG_COLUMNS)
-        side_by_side(self.spark, lambda: self.entries.replace(entries), lambda: self._record_refusals(checked))
+        staged, _ = side_by_side(self.spark, lambda: self.entries.stage(entries), lambda: self._record_refusals(checked))
+        self._publish(staged, checked.where("reason IS NULL"))
 
     def _record_refusals(self, checked: DataFrame) -> None:
         refused = checked.where("reason IS NOT NULL").select("request_id", "datasource_id", "reason").distinct()

@@ -20,7 +20,7 @@ from swellframe.session import measured
 # What the open ends of a searched time range stand for.
 EARLIEST, LATEST = dt.datetime(1, 1, 1), dt.datetime(2500, 1, 1)
 
-_SEARCHED_TEXTS = ("datasource_id", "name", "description")
+SEARCHED_TEXTS = ("datasource_id", "name", "description")
 
 
 def mentions(search: str) -> str:
@@ -28,7 +28,7 @@ def mentions(search: str) -> str:
 
     def occurs(word: str) -> str:
         in_tag = f"exists(tags, _tag -> contains(lower(_tag), {word}))"
-        return any_of([*(f"contains(lower({column}), {word})" for column in _SEARCHED_TEXTS), in_tag])
+        return any_of([*(f"contains(lower({column}), {word})" for column in SEARCHED_TEXTS), in_tag])
 
     return all_of(occurs(f"lower({literal(word)})") for word in search.split())
 

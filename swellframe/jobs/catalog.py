@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from swellframe.catalog import entries, search
+from swellframe.catalog.registry import Registry
 from swellframe.jobs.selections import STUDY_AREA
 from swellframe.jobs.tables import NOW, read_table
 from swellframe.model.geometry import Geometry
 from swellframe.operators.columns import numbered_matches
+from swellframe.plans.documents import document_texts
+from swellframe.session import checkpointed, side_by_side, work_folder
 from swellframe.sources.listing import folder_totals, list_objects
 
 
@@ -31,6 +34,20 @@ def catalog_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_catalog_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the searches in all submitted documents from an index, before and after the logged updates and deletes."""
+    registry, submitted = Registry(spark, work_folder(spark, "registry")), read_table(spark, data_dir, "query_requests")
+    searches, _ = side_by_side(
+        spark,
+        lambda: checkpointed(document_texts(submitted, ["datasource", "description"])),
+        lambda: registry.seed(_catalog(spark, data_dir)),
+    )
+    registry.index_texts()
+    before = registry.search(searches, "text", limit=10).selectExpr("1 AS pass_no", "*")
+    registry.apply_log(read_table(spark, data_dir, "write_requests").where("verb IN ('update', 'delete')"))
+    return before.union(registry.search(searches, "text", limit=10).selectExpr("2 AS pass_no", "*")).drop("text")
+
+
 def catalog_time_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three searches for datasources whose fixed or rolling time coverage meets a closed or an open range."""
     ranges = [("2010-01-01", "2020-01-01"), ("2024-03-02", None), (None, "2024-02-20")]

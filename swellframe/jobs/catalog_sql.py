@@ -124,3 +124,30 @@ FROM (SELECT *, NOT ends_with(object_name, '/') AS is_file,
           unnest([object_name[:n] FOR n IN range(1, length(object_name) + 1) IF object_name[n] = '/']) AS folder
       FROM storage_objects)
 GROUP BY folder"""
+
+_LAST_GIVEN = ", ".join(f"arg_max({name}, request_id) AS {name}" for name in ("name", "description", "tags"))
+RUN_CATALOG_SEARCHES = rf"""
+WITH updates AS (
+    SELECT datasource_id, {_LAST_GIVEN} FROM write_requests
+    WHERE verb = 'update' AND coalesce(length(name), 0) <= 128 AND coalesce(length(description), 0) <= 1500 GROUP BY 1),
+catalogs AS (
+    SELECT 1 AS pass_no, datasource_id, name, description, tags FROM datasources
+    UNION ALL
+    SELECT 2, datasource_id, coalesce(u.name, d.name), coalesce(u.description, d.description), coalesce(u.tags, d.tags)
+    FROM datasources d LEFT JOIN updates u USING (datasource_id)
+    WHERE datasource_id NOT IN (SELECT datasource_id FROM write_requests WHERE verb = 'delete')),
+texts AS (
+    SELECT pass_no, datasource_id, lower(concat_ws(' ', datasource_id, name, description, array_to_string(tags, ' '))) AS t
+    FROM catalogs),
+words AS (
+    SELECT DISTINCT query_id, field, unnest(regexp_extract_all(lower(d ->> field), '[^\s\pZ]+')) AS word
+    FROM (SELECT query_id, {json_of("body")} AS d FROM query_requests), (VALUES ('datasource'), ('description')) f(field)
+    WHERE json_type(d, '$.' || field) = 'VARCHAR'),
+searches AS (
+    SELECT pass_no, query_id, field, count(*) AS n_words FROM words, (VALUES (1), (2)) p(pass_no) GROUP BY 1, 2, 3),
+found AS (
+    SELECT pass_no, query_id, field, datasource_id, count(*) AS n_words FROM words JOIN texts ON contains(t, word)
+    GROUP BY 1, 2, 3, 4)
+SELECT pass_no, query_id, field, count(datasource_id) AS n_matches,
+    coalesce(list_sort(list(datasource_id) FILTER (datasource_id IS NOT NULL))[1:10], []) AS first_ids
+FROM searches LEFT JOIN found USING (pass_no, query_id, field, n_words) GROUP BY 1, 2, 3"""

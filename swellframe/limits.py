@@ -42,8 +42,14 @@ BOX_OVERLAP = Limit("boxOverlap", 200)
 # A position is compared with all point features of a square that holds no more than this; a fuller square is split.
 POINTS_PER_SQUARE = Limit("pointsPerSquare", 64)
 
-# Forecast cycles are judged, merged and published this many at a time.
+# A task judges about this many consecutive forecast cycles.
 CYCLES_PER_PIECE = Limit("cyclesPerPiece", 1_000)
 
 # Scattered sites are triangulated in tiles that start with no more than this many.
 SITES_PER_TILE = Limit("sitesPerTile", 20_000)
+
+# A lookup of no more keys than this is written into the scan, which then skips the pages of other keys.
+PUSHED_KEYS = Limit("pushedKeys", 200)
+
+# A posting list of the text index meets the searches for its word in slices of about this many blocks.
+POSTINGS_PER_SLICE = Limit("postingsPerSlice", 1_000)

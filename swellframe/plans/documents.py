@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import warnings
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -158,6 +159,13 @@ def document_times(requests: DataFrame) -> DataFrame:
     return times.selectExpr("query_id", "ordinal", "_time.*")
 
 
+def document_texts(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per query and top-level member among ``keys`` that is a string, as ``field`` and ``text``."""
+    pairs = ", ".join(f"{literal(key)}, {as_string(field(key))}" for key in keys)
+    texts = with_document(requests).selectExpr("query_id", f"stack({len(keys)}, {pairs}) AS (field, text)")
+    return texts.where("text IS NOT NULL")
+
+
 def route_documents(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each query's ``datasource_id``, its ``status`` in the catalog, and the ``driver`` that serves it."""
     asked = with_document(requests).selectExpr("query_id", f"{as_string(field('datasource'))} AS datasource_id")

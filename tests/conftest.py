@@ -62,6 +62,8 @@ def tiny_limits(spark) -> Iterator[None]:
         limits.POINTS_PER_SQUARE.setting: "4",
         limits.BOX_OVERLAP.setting: "0",
         limits.CYCLES_PER_PIECE.setting: "2",
+        limits.PUSHED_KEYS.setting: "1",
+        limits.POSTINGS_PER_SLICE.setting: "1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
     for name, value in settings.items():
