@@ -11,7 +11,7 @@ from swellframe.model.geometry import Box
 from swellframe.operators.aggregate import grouped, newest_rows
 from swellframe.operators.axes import read_axes
 from swellframe.operators.columns import named
-from swellframe.operators.cycles import in_pieces, judge_cycles, verdict_table
+from swellframe.operators.cycles import judge_cycles, summarise_cycles, verdict_report
 from swellframe.session import work_folder
 from swellframe.sources import uploads
 from swellframe.sources.chunk_store import ChunkStore
@@ -166,8 +166,8 @@ def write_cycle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_cycle_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of appending each forecast cycle: what it would replace and add, or why it is refused."""
     archive, cycles = (read_table(spark, data_dir, name) for name in ("wave_grid", "forecast_grid"))
-    judged = judge_cycles(lambda start, end: archive, in_pieces(cycles, "time_utc", "issued", "step_no"), "time_utc")
-    return verdict_table(spark, ([verdict for _, verdict in piece] for piece in judged)).drop("reason")
+    judged = judge_cycles(summarise_cycles(cycles, "time_utc", "issued", "step_no"), lambda *_: archive, "time_utc")
+    return verdict_report(judged).drop("reason", "digest")
 
 
 def append_forecast_cycles(spark: SparkSession, data_dir: str) -> DataFrame:

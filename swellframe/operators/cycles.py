@@ -1,102 +1,118 @@
-"""Judging forecast cycles one after another by the rules of `swellframe.operators.append`."""
+"""Judging forecast cycles one after another by the rules of `swellframe.operators.append`.
+
+Spark reduces each cycle to its list of times, and tasks judge them in blocks of consecutive cycles. All that a block
+needs from those before it is the times that they add to the archive within its own span. So the blocks are judged side
+by side, and again with what the earlier ones turned out to add, until no verdict changes. The first block is right
+after one pass and each pass settles at least one more; in practice two or three passes settle all.
+"""
 
 from __future__ import annotations
 
 import bisect
 import datetime as dt
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import math
+from collections.abc import Callable
 from itertools import pairwise
-from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from swellframe.errors import WriteError
-from swellframe.functions.sql import any_of, literal, quote, quoted, within
+from swellframe.functions.sql import any_of, constant, literal, quote, quoted, within
 from swellframe.limits import CYCLES_PER_PIECE
 from swellframe.operators.aggregate import grouped
 from swellframe.operators.append import ACCEPTED, REASONS, overlap_verdict
+from swellframe.operators.axes import even_splits
 from swellframe.operators.joins import union_all
-from swellframe.session import checkpointed, written
-
-_VERDICT_COLUMNS = "issued timestamp_ntz, verdict string, n_times int, n_replaced int, n_appended int, reason string"
-
+from swellframe.session import checkpointed, measured, observed, ship_with_tasks, written
 
-class Cycle(NamedTuple):
-    """A cycle's times in the order of their steps, and a digest of its rows by which a repeat is known."""
+ship_with_tasks(__name__)
 
-    issued: dt.datetime
-    times: list[dt.datetime]
-    digest: int
+IS_ACCEPTED = f"verdict = {literal(ACCEPTED)}"
 
+_VERDICT = pa.schema({"verdict": pa.string(), "n_replaced": pa.int32(), "n_appended": pa.int32()})
+_CYCLE = pa.schema({"_block": pa.int32(), "issued": pa.timestamp("us"), "times": pa.list_(pa.timestamp("us"))})
+_JUDGED = pa.schema([*_CYCLE, ("digest", pa.int64()), ("_was_accepted", pa.bool_()), *_VERDICT])
 
-class CycleVerdict(NamedTuple):
-    """What appending one forecast cycle does, or why it is refused."""
 
-    issued: dt.datetime
-    verdict: str
-    n_times: int
-    n_replaced: int = 0
-    n_appended: int = 0
-
-
-def in_pieces(cycles: DataFrame, time: str, issued: str, step: str) -> Iterator[list[Cycle]]:
-    """The cycles in the order of issue, a bounded number at a time. Spark reduces each to one row first."""
+def summarise_cycles(cycles: DataFrame, time: str, issued: str, step: str) -> DataFrame:
+    """One row per cycle: when it was ``issued``, its ``times`` in the order of their steps, and a ``digest`` of its rows."""
     keys = [issued, step, time]
-    steps = grouped(cycles, keys, {"_sum": f"sum(hash({', '.join(quoted(cycles.columns))}))"})
+    steps = grouped(cycles, keys, {"_sum": f"sum(hash({', '.join(quoted(sorted(cycles.columns)))}))"})
     totals = {
         "times": f"sort_array(collect_list(struct({quote(step)}, {quote(time)} AS at))).at",
         "digest": f"bit_xor(xxhash64({', '.join(quoted(keys))}, _sum))",
-        "has_null": f"bool_or({any_of(f'{key} IS NULL' for key in quoted(keys))})",
+        "_has_null": f"bool_or({any_of(f'{key} IS NULL' for key in quoted(keys))})",
     }
-    summaries, size = grouped(steps, {"issued": quote(issued)}, totals), CYCLES_PER_PIECE.of(cycles)
-    rows = summaries.orderBy("issued").take(size + 1)
-    summaries = checkpointed(summaries) if len(rows) > size else summaries
-    while rows:
-        if any(row.has_null for row in rows):
-            raise WriteError(f"The columns {keys} of a forecast cycle cannot be null")
-        yield [Cycle(*row[:3]) for row in rows[:size]]
-        rows = rows[size:] and summaries.where(f"issued >= {literal(rows[-1].issued)}").orderBy("issued").take(size + 1)
-
-
-def judge_cycles(
-    archive: Callable[[dt.datetime, dt.datetime], DataFrame], pieces: Iterable[Sequence[Cycle]], time: str
-) -> Iterator[list[tuple[Cycle, CycleVerdict]]]:
-    """Each piece of cycles with the verdicts on them; an accepted cycle's times count for all cycles after it.
-
-    ``archive(start, end)`` gives at least the stored cells between two times. Only their time axis is looked at.
-    """
-    axis: list[dt.datetime] = []
-    for piece in pieces:
-        span = min(min(cycle.times) for cycle in piece), max(max(cycle.times) for cycle in piece)
-        stored = grouped(archive(*span).where(within(quote(time), *span)), [time], {})
-        axis = sorted({*axis, *(value for (value,) in stored.collect())})
-        yield [(cycle, _judge(cycle, axis)) for cycle in piece]
+    summaries, found = measured(grouped(steps, {"issued": quote(issued)}, totals), has_null="bool_or(_has_null)")
+    if found["has_null"]:
+        raise WriteError(f"The columns {keys} of a forecast cycle cannot be null")
+    return summaries.drop("_has_null")
 
 
-def _judge(cycle: Cycle, axis: list[dt.datetime]) -> CycleVerdict:
-    """The verdict on a cycle; if it is accepted, its times are put on ``axis``."""
-    times = cycle.times
+def judge_cycles(summaries: DataFrame, archive: Callable[[dt.datetime, dt.datetime], DataFrame], time: str) -> DataFrame:
+    """Add to each summary its ``verdict``, ``n_replaced`` and ``n_appended``.
+
+    An accepted cycle's times count for all cycles after it. ``archive(start, end)`` gives at least the stored cells
+    between two times, of which only the column ``time`` is read.
+    """
+    n_cycles, *span = summaries.selectExpr("count(1)", "min(array_min(times))", "max(array_max(times))").first()
+    if not n_cycles:
+        return refused(summaries, "empty")
+    stored = archive(*span).where(within(quote(time), *span))
+    stored = grouped(stored, {"_time": quote(time)}, {}).selectExpr("_time", "-1 AS _since")
+    n_blocks = math.ceil(n_cycles / CYCLES_PER_PIECE.of(summaries))
+    block = even_splits(summaries, "issued", n_blocks).index("issued") if n_blocks > 1 else "0"
+    stored = checkpointed(stored) if n_blocks > 1 else stored
+
+    judged, is_settled = summaries.selectExpr("*", f"{block} AS _block", "'' AS verdict"), False
+    while not is_settled:
+        cycles = judged.selectExpr(*_CYCLE.names, "digest", f"{IS_ACCEPTED} AS _was_accepted")
+        known = _known_times(stored, cycles) if n_blocks > 1 else stored.selectExpr("_time", "0 AS _block")
+        blocks = union_all([cycles, known.selectExpr("_block", "array(_time) AS times")]).groupBy("_block")
+        judged = blocks.applyInArrow(_judge_block, from_arrow_schema(_JUDGED, prefer_timestamp_ntz=True))
+        judged, changes = observed(judged, n=f"count_if(_was_accepted != ({IS_ACCEPTED}))")
+        judged = written(judged)
+        is_settled = n_blocks == 1 or not changes()["n"]
+    return judged.drop("_block", "_was_accepted")
+
+
+def refused(summaries: DataFrame, verdict: str) -> DataFrame:
+    """Summaries in the form of `judge_cycles`, all with one verdict other than acceptance."""
+    return summaries.selectExpr("*", f"{literal(verdict)} AS verdict", "0 AS n_replaced", "0 AS n_appended")
+
+
+def verdict_report(judged: DataFrame) -> DataFrame:
+    """What appending each judged cycle does, or the ``reason`` in words for which it is refused."""
+    reason = f"try_element_at({constant(REASONS, 'map<string,string>')}, verdict) AS reason"
+    return judged.selectExpr("issued", "verdict", "size(times) AS n_times", "n_replaced", "n_appended", reason, "digest")
+
+
+def _known_times(stored: DataFrame, cycles: DataFrame) -> DataFrame:
+    """For each ``_block``, every ``_time`` within its span that is stored or that an earlier block is thought to add."""
+    added = cycles.where("_was_accepted").selectExpr("explode(times) AS _time", "_block AS _since")
+    times = grouped(stored.union(added), ["_time"], {"_since": "min(_since)"}).selectExpr("*", "year(_time) AS _year")
+    spans = grouped(cycles, ["_block"], {"_from": "min(array_min(times))", "_to": "max(array_max(times))"})
+    years = spans.selectExpr("*", "explode(sequence(year(_from), year(_to))) AS _year")
+    return times.join(years.hint("merge"), "_year").where("_since < _block AND _time BETWEEN _from AND _to")
+
+
+def _judge_block(block: pa.Table) -> pa.Table:
+    """Judge a block's cycles in the order of issue. Its rows without an issue hold the times that it starts from."""
+    is_cycle = block["issued"].is_valid()
+    axis = sorted(time for (time,) in block["times"].filter(block["issued"].is_null()).to_pylist())
+    cycles = block.filter(is_cycle).sort_by("issued")
+    verdicts = zip(*(_judge(times, axis) for times in cycles["times"].to_pylist()))
+    return pa.table([*cycles.columns, *map(pa.array, verdicts)], _JUDGED.names).cast(_JUDGED)
+
+
+def _judge(times: list[dt.datetime], axis: list[dt.datetime]) -> tuple[str, int, int]:
+    """The verdict on a cycle and how many times it replaces and adds; if it is accepted, they are put on ``axis``."""
     start, end = bisect.bisect_left(axis, times[0]), bisect.bisect_right(axis, times[-1])
     falls = any(later < earlier for earlier, later in pairwise(times))
     verdict = "not_monotonic" if falls else overlap_verdict(axis[start:end], times)
     if verdict != ACCEPTED:
-        return CycleVerdict(cycle.issued, verdict, len(times))
+        return verdict, 0, 0
     axis[start:end] = sorted(set(times))
-    return CycleVerdict(cycle.issued, verdict, len(times), end - start, len(times) - (end - start))
-
-
-def verdict_table(spark: SparkSession, pieces: Iterable[Sequence[CycleVerdict]]) -> DataFrame:
-    """Verdicts as rows, with the ``reason`` for a refusal in words. All pieces but the last are written out."""
-    tables, last = [], None
-    for piece in pieces:
-        tables += [] if last is None else [written(_rows_of(spark, last))]
-        last = piece
-    return union_all([*tables, _rows_of(spark, last or [])])
-
-
-def _rows_of(spark: SparkSession, verdicts: Sequence[CycleVerdict]) -> DataFrame:
-    columns = {name: [getattr(verdict, name) for verdict in verdicts] for name in CycleVerdict._fields}
-    reasons = pa.array(map(REASONS.get, columns["verdict"]), pa.string())
-    issued = pa.array(columns["issued"], pa.timestamp("us"))
-    return spark.createDataFrame(pa.table(columns | {"issued": issued, "reason": reasons}), _VERDICT_COLUMNS)
+    return verdict, end - start, len(times) - (end - start)

@@ -2,6 +2,9 @@
 
 The newest cycle may have been cut short by the end of a batch, so it stays *open*: its rows are kept beside the grid,
 together with the cells that it displaced. If more of it arrives, it is taken back and judged again as a whole.
+
+Every cycle, and every part of one, leaves a *receipt* with the digest of its rows, by which it is known if it is ever
+sent again. The receipts and the open cycle are written first and count only once the grid's commit names them.
 """
 
 from __future__ import annotations
@@ -13,17 +16,21 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from swellframe.errors import WriteError
-from swellframe.functions.sql import literal, one_of, quote, quoted, within
+from swellframe.functions.sql import literal, quote, quoted, within
 from swellframe.functions.times import epoch_micros
 from swellframe.model.times import to_utc
-from swellframe.operators.append import ACCEPTED, merge_cells
-from swellframe.operators.cycles import Cycle, CycleVerdict, in_pieces, judge_cycles, verdict_table
+from swellframe.operators.append import merge_cells
+from swellframe.operators.cycles import IS_ACCEPTED, judge_cycles, refused, summarise_cycles, verdict_report
 from swellframe.operators.joins import union_all
-from swellframe.session import side_by_side
+from swellframe.session import checkpointed, side_by_side
 from swellframe.sources.stored import StoredSource
+from swellframe.sources.versioned import VersionedTable
+
+_LATE = "late"
+_QUARANTINE_KEY = "cycles"
 
 
 def append_cycles(
@@ -34,27 +41,21 @@ def append_cycles(
     step: str,
     keep_issued: bool = False,
     marks: Mapping[str, Any] | None = None,
-) -> list[CycleVerdict]:
-    """Append forecast cycles to a stored grid in the order of their issue, and return the verdict on each.
+) -> DataFrame:
+    """Append forecast cycles to a stored grid in the order of their issue, and return the `verdict_report` on them.
 
     Refused cycles are recorded in the quarantine, and so are, as ``late``, rows that come after a later cycle. Cycles
-    that are sent again after a stop are passed over. With ``keep_issued``, each cell records which cycle set it.
+    that were sent before, however long ago, are passed over. With ``keep_issued``, each cell records which cycle set it.
     """
     if time != source.entry.coordinates.get("t"):
         raise WriteError(f"Cannot append cycles along {time!r}: the coordinates are {source.entry.coordinates}")
     feed = _Feed(source, time, issued, step, (step,) if keep_issued else (step, issued))
-    if last := source.marks.get("last_issued"):
-        cycles = feed.still_to_judge(cycles, to_utc(last))
-    archive = partial(source.read_span, time, like=cycles.drop(*feed.not_stored))
-    pieces, verdicts = judge_cycles(archive, in_pieces(cycles, time, issued, step), time), []
-    piece = next(pieces, None)
-    while piece:
-        following = next(pieces, None)
-        feed.apply(cycles, piece, {} if following else marks or {})
-        verdicts += [verdict for _, verdict in piece]
-        piece = following
-    source.open_cycle.keep_only([source.marks.get("open_cycle", {}).get("key")])
-    return verdicts
+    sent = feed.summarise(cycles)
+    cycles, to_judge, late = feed.sort_out(cycles, sent)
+    judged = judge_cycles(to_judge, partial(source.read_span, time, like=cycles.drop(*feed.not_stored)), time)
+    verdicts = union_all([judged, refused(late, _LATE)])
+    feed.apply(cycles, verdicts, sent, marks or {})
+    return verdict_report(verdicts)
 
 
 @dataclass(frozen=True)
@@ -67,74 +68,101 @@ class _Feed:
     step: str
     not_stored: tuple[str, ...]
 
-    def still_to_judge(self, cycles: DataFrame, last: dt.datetime) -> DataFrame:
-        """The cycles after the one issued ``last``, and the whole of that one if more of it has come."""
-        source, issued, reopens = self.source, quote(self.issued), False
-        state, recent = source.marks.get("open_cycle"), set(source.marks.get("recent_cycles", ()))
-        is_undisturbed = state and all(source.table.version.partitions.get(k) == [v] for k, v in state["wrote"].items())
-        for piece in in_pieces(cycles.where(f"{issued} <= {literal(last)}"), self.time, self.issued, self.step):
-            unknown = [cycle for cycle in piece if cycle.digest not in recent]
-            if unknown and unknown[-1].issued == last and is_undisturbed:
-                reopens, unknown = True, unknown[:-1]
-            self._record([(cycle, CycleVerdict(cycle.issued, "late", len(cycle.times))) for cycle in unknown])
-        if not reopens:
-            return cycles.where(f"{issued} > {literal(last)}")
-        return self._taken_back(state).selectExpr(*quoted(cycles.columns)).union(
-            cycles.where(f"{issued} >= {literal(last)}")
-        )
-
-    def apply(self, cycles: DataFrame, piece: Sequence[tuple[Cycle, CycleVerdict]], marks: Mapping[str, Any]) -> None:
-        """Merge and publish the accepted cycles of a piece at once, and leave its last cycle open."""
-        source, last = self.source, piece[-1][0]
-        accepted = [cycle for cycle, verdict in piece if verdict.verdict == ACCEPTED]
-        touched = source.keys_holding(at for cycle in accepted for at in cycle.times) if accepted else []
+    def summarise(self, cycles: DataFrame) -> DataFrame:
+        return summarise_cycles(cycles, self.time, self.issued, self.step)
+
+    def sort_out(self, cycles: DataFrame, sent: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The rows and the summaries of the cycles that are still to be judged, and the summaries of late ones."""
+        source, state = self.source, self.source.marks.get("open_cycle")
+        if state is None:
+            return cycles, sent, sent.limit(0)
+        last, issued = literal(to_utc(source.marks["last_issued"])), quote(self.issued)
+        unseen = sent.where(f"issued <= {last}").join(self._receipts(sent), ["issued", "digest"], "left_anti")
+        unseen = checkpointed(unseen)
+        is_undisturbed = all(source.table.version.partitions.get(key) == [own] for key, own in state["wrote"].items())
+        if not is_undisturbed or unseen.where(f"issued = {last}").isEmpty():
+            return cycles.where(f"{issued} > {last}"), sent.where(f"issued > {last}"), unseen
+        whole = self._taken_back(state).selectExpr(*quoted(cycles.columns)).union(cycles.where(f"{issued} >= {last}"))
+        return whole, self.summarise(whole), unseen.where(f"issued < {last}")
+
+    def apply(self, cycles: DataFrame, verdicts: DataFrame, sent: DataFrame, marks: Mapping[str, Any]) -> None:
+        """Record the refusals, merge and publish all accepted cycles at once, and leave the last cycle open."""
+        source, found = self.source, _outline(verdicts)
+        if found.last is None:
+            return self._record(verdicts, found)
+        accepted, key = verdicts.where(IS_ACCEPTED), uuid.uuid4().hex
+        touched = source.touched_keys(accepted.selectExpr(f"explode(times) AS {quote(self.time)}"))
         stored = source.read_keys(touched, like=cycles.drop(*self.not_stored))
-        state = {"key": uuid.uuid4().hex, "span": [str(last.times[0]), str(last.times[-1])], "wrote": {}}
-        kept = [cycles.where(f"{quote(self.issued)} = {literal(last.issued)}").selectExpr("*", "FALSE AS _displaced")]
-        if last in accepted:
-            before = self._merged(stored, cycles, accepted[:-1]).where(self._within(state["span"]))
-            kept.append(before.selectExpr("*", "TRUE AS _displaced"))
-        staged, _ = side_by_side(
+        kept = [cycles.where(f"{quote(self.issued)} = {literal(found.last)}").selectExpr("*", "FALSE AS _displaced")]
+        if found.last_is_accepted:
+            before = self._merged(stored, cycles, accepted.where(f"issued < {literal(found.last)}"), found.span)
+            kept.append(before.where(self._within(found.last_span)).selectExpr("*", "TRUE AS _displaced"))
+        receipts = union_all(part.select("issued", "digest") for part in (self._receipts(sent), sent, verdicts))
+        staged, *_ = side_by_side(
             cycles.sparkSession,
-            lambda: source.stage(self._merged(stored, cycles, accepted)) if accepted else None,
-            lambda: source.open_cycle.put(state["key"], union_all(kept)),
+            lambda: source.stage(self._merged(stored, cycles, accepted, found.span)) if found.n_accepted else None,
+            lambda: source.open_cycle.put(key, union_all(kept)),
+            lambda: source.receipts.put(key, receipts.distinct()),
+            lambda: self._record(verdicts, found),
         )
-        self._record(piece[:-1])
-        self._record(piece[-1:], state["key"])
-        if last in accepted:
-            holds_span = partial(source.layout.overlaps, start=last.times[0], end=last.times[-1])
-            state["wrote"] = {key: folder for key, folder in staged.partitions.items() if holds_span(key)}
-        recent = [cycle.digest for cycle, _ in piece]
-        progress = {"last_issued": str(last.issued), "open_cycle": state, "recent_cycles": recent}
-        source.commit(staged, touched, marks={**marks, **progress})
-
-    def _merged(self, stored: DataFrame, cycles: DataFrame, accepted: Sequence[Cycle]) -> DataFrame:
-        """The stored cells after the ``accepted`` cycles. Cells outside their times are not shuffled."""
-        if not accepted:
-            return stored
-        new = cycles.where(one_of(quote(self.issued), [cycle.issued for cycle in accepted]))
-        rank = f"{epoch_micros(quote(self.issued))} - {epoch_micros(literal(accepted[0].issued))}"
-        span = self._within([min(cycle.times[0] for cycle in accepted), max(cycle.times[-1] for cycle in accepted)])
+        wrote = staged.partitions if found.last_is_accepted else {}
+        wrote = {part: folder for part, folder in wrote.items() if source.layout.overlaps(part, *found.last_span)}
+        state = {"key": key, "span": list(map(str, found.last_span)), "wrote": wrote}
+        source.commit(staged, touched, marks={**marks, "last_issued": str(found.last), "open_cycle": state})
+        for table in (source.open_cycle, source.receipts):
+            table.keep_only([key])
+
+    def _merged(
+        self, stored: DataFrame, cycles: DataFrame, accepted: DataFrame, span: Sequence[dt.datetime]
+    ) -> DataFrame:
+        """The stored cells after the ``accepted`` cycles. Cells outside the ``span`` of their times are not shuffled."""
+        new = cycles.join(accepted.selectExpr(f"issued AS {quote(self.issued)}"), self.issued, "left_semi")
+        rank = f"{epoch_micros(quote(self.issued))} - {epoch_micros(literal(dt.datetime.min))}"
         keys, columns = list(self.source.entry.coordinates.values()), cycles.drop(*self.not_stored).columns
-        merged = merge_cells(stored.where(span), new, keys, rank, columns)
-        return union_all([merged, stored.where(f"{span} IS NOT TRUE")])
+        merged = merge_cells(stored.where(self._within(span)), new, keys, rank, columns)
+        return union_all([merged, stored.where(f"{self._within(span)} IS NOT TRUE")])
 
     def _taken_back(self, state: Mapping[str, Any]) -> DataFrame:
-        """Undo what the open cycle did to the grid or the quarantine, and give its rows."""
-        source = self.source
-        source.open_cycle.refresh()
-        kept = source.open_cycle.read(state["key"].__eq__)
+        """Undo what the open cycle did to the grid, and give its rows."""
+        source, kept = self.source, self._committed(self.source.open_cycle)
         if touched := list(state["wrote"]):
             others = source.table.read(touched.__contains__).where(f"{self._within(state['span'])} IS NOT TRUE")
             restored = union_all([others, kept.where("_displaced")]).selectExpr(*quoted(others.columns))
             source.commit(source.stage(restored), touched, marks={"open_cycle": {**state, "wrote": {}}})
-        source.quarantine.keep_only(source.quarantine.refresh().partitions.keys() - {state["key"]})
         return kept.where("NOT _displaced")
 
-    def _record(self, judged: Sequence[tuple[Cycle, CycleVerdict]], key: str | None = None) -> None:
-        if refused := [verdict for _, verdict in judged if verdict.verdict != ACCEPTED]:
-            quarantine = self.source.quarantine
-            quarantine.put(key or str(judged[0][0].digest), verdict_table(quarantine.spark, [refused]))
+    def _receipts(self, like: DataFrame) -> DataFrame:
+        return self._committed(self.source.receipts) if self.source.receipts.refresh().schema else like.limit(0)
+
+    def _committed(self, table: VersionedTable) -> DataFrame:
+        table.refresh()
+        return table.read(self.source.marks.get("open_cycle", {}).get("key", "").__eq__)
+
+    def _record(self, verdicts: DataFrame, found: Row) -> None:
+        """Add the refusals to the quarantine. Only a new verdict on the same cycle takes an earlier one's place."""
+        quarantine, refusals = self.source.quarantine, verdict_report(verdicts.where(f"NOT {IS_ACCEPTED}"))
+        if _QUARANTINE_KEY in quarantine.refresh().partitions and (found.last or found.n_refused):
+            earlier = quarantine.read(_QUARANTINE_KEY.__eq__).selectExpr("*", f"verdict = '{_LATE}' AS _is_late")
+            judged_now = verdicts.where(f"verdict != '{_LATE}'").selectExpr("issued", "FALSE AS _is_late")
+            standing = earlier.join(judged_now, ["issued", "_is_late"], "left_anti").drop("_is_late")
+            quarantine.put(_QUARANTINE_KEY, union_all([standing, refusals]).distinct())
+            quarantine.vacuum()
+        elif found.n_refused:
+            quarantine.put(_QUARANTINE_KEY, refusals)
 
     def _within(self, span: Sequence[Any]) -> str:
         return within(quote(self.time), *map(to_utc, span))
+
+
+def _outline(verdicts: DataFrame) -> Row:
+    """The numbers of accepted and refused cycles, the ``span`` of the former, and what the ``last`` judged one is like."""
+    order = f"IF(verdict = '{_LATE}', NULL, issued)"
+    first, last = "times[0]", "element_at(times, -1)"
+    return verdicts.selectExpr(
+        f"count_if({IS_ACCEPTED}) AS n_accepted",
+        f"count_if(NOT {IS_ACCEPTED}) AS n_refused",
+        f"array(min({first}) FILTER (WHERE {IS_ACCEPTED}), max({last}) FILTER (WHERE {IS_ACCEPTED})) AS span",
+        f"max({order}) AS last",
+        f"max_by({IS_ACCEPTED}, {order}) AS last_is_accepted",
+        f"max_by(array({first}, {last}), {order}) AS last_span",
+    ).first()

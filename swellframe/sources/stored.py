@@ -93,19 +93,20 @@ def _record_name(folder: str, entry: Datasource) -> str:
 class StoredSource:
     """The stored rows and the entry of one datasource. ``marks`` record how far each writer has come.
 
-    Beside its ``table`` lie the ``quarantine`` of refused input, a grid's ``open_cycle``, and the distinct coordinate
-    values of each of a grid's partitions, from which its axes are known without a scan.
+    Beside its ``table`` lie the ``quarantine`` of refused input, a grid's ``open_cycle`` and the ``receipts`` of its
+    cycles, and the distinct coordinate values of each of a grid's partitions, which give its axes without a scan.
     """
 
     def __init__(self, spark: SparkSession, path: str, files: Files):
         self.table = VersionedTable(spark, path, files)
         self.quarantine = VersionedTable(spark, f"{path}/quarantine", files)
         self.open_cycle = VersionedTable(spark, f"{path}/open_cycle", files)
+        self.receipts = VersionedTable(spark, f"{path}/receipts", files)
         self._axis_values = VersionedTable(spark, f"{path}/axes", files)
 
     @property
     def tables(self) -> tuple[VersionedTable, ...]:
-        return self.table, self.quarantine, self.open_cycle, self._axis_values
+        return self.table, self.quarantine, self.open_cycle, self.receipts, self._axis_values
 
     @property
     def entry(self) -> Datasource | None:

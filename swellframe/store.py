@@ -22,11 +22,11 @@ from swellframe.errors import QueryError, UnknownDatasourceError, WriteError
 from swellframe.functions.sql import constant, literal
 from swellframe.model.dataset import Dataset
 from swellframe.model.datasource import GRID, ID_PATTERN, Datasource
+from swellframe.model.geometry import Box
 from swellframe.model.query import FeatureCollection, FilterGeometry, Query, Workspace
 from swellframe.model.times import EPOCH, to_utc, utc_now
 from swellframe.operators.axes import AxisReader, axis_reader
 from swellframe.operators.columns import decode
-from swellframe.operators.cycles import CycleVerdict
 from swellframe.operators.joins import estimated_bytes
 from swellframe.plans.batch import Answers, answer_all
 from swellframe.plans.evaluate import evaluate, first_rows
@@ -261,7 +261,7 @@ class Store:
 
     def append_cycles(
         self, datasource_id: str, cycles: DataFrame, along: str, issued: str = "issued", step: str = "step_no"
-    ) -> list[CycleVerdict]:
+    ) -> DataFrame:
         """Append forecast cycles to a stored grid; see `swellframe.sources.cycles.append_cycles`."""
         return append_cycles(self.stored(datasource_id), cycles, along, issued, step)
 

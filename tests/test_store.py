@@ -217,10 +217,9 @@ def test_cycles_are_applied_once_and_refusals_are_recorded(store, grid, cycle):
     with pytest.raises(UnknownDatasourceError):
         store.append_cycles("waves", cycles, along="time")
     store.write_datasource("waves", grid([0, 6]), container="grid")
-    assert [found.verdict for found in store.append_cycles("waves", cycles, "time")] == [
-        "accepted", "mismatch", "accepted"
-    ]
-    assert Store(store.spark, store.root).append_cycles("waves", cycles, "time") == []
+    verdicts = store.append_cycles("waves", cycles, "time").select("issued", "verdict")
+    assert_rows(verdicts, [(hours(2), "accepted"), (hours(3), "mismatch"), (hours(4), "accepted")])
+    assert Store(store.spark, store.root).append_cycles("waves", cycles, "time").isEmpty()
     assert series_at_one_node(store, "hs") == [(0, 1), (6, 2), (12, 4), (18, 4)]
     assert_rows(store.quarantine("waves").read().select("issued", "verdict"), [(hours(3), "mismatch")])
     assert store.delete_datasource("waves") and not data_files(store)
