@@ -112,6 +112,11 @@ class BoxIndex:
             yield large, "merge"
 
 
+def widest_margin(geographic: bool) -> float:
+    """A distance within which all positions lie of each other. A box that is widened by more meets no more of them."""
+    return FULL_TURN if geographic else 1e9
+
+
 def box_around(corners: Sequence[tuple[str, str]]) -> str:
     """The box, as `BoxIndex` takes it, around positions that are given as expressions for x and y."""
     xs, ys = (", ".join(axis) for axis in zip(*corners))
@@ -123,6 +128,7 @@ def _filed(frame: DataFrame, box: str, margin: tuple[str, str], geographic: bool
 
     A geographic box comes once for each whole turn that puts some of it on the longitudes 0..360.
     """
+    margin = [f"least({own}, {literal(widest_margin(geographic))})" for own in margin]
     west, east = f"({box}.xmin - {margin[0]})", f"({box}.xmax + {margin[0]})"
     south, north = f"({box}.ymin - {margin[1]})", f"({box}.ymax + {margin[1]})"
     turns = f"sequence(ceil(-{east} / {FULL_TURN}D), floor(1 - {west} / {FULL_TURN}D))" if geographic else "array(0)"

@@ -17,7 +17,7 @@ from swellframe.functions.sql import any_of, computed_once, constant, let, liter
 from swellframe.model.dataset import Dataset
 from swellframe.model.geometry import FULL_TURN, GEOMETRY_TYPES, Geometry
 from swellframe.operators.aggregate import grouped
-from swellframe.operators.box_index import BoxIndex, PositionTest
+from swellframe.operators.box_index import BoxIndex, PositionTest, widest_margin
 from swellframe.operators.columns import with_columns
 from swellframe.operators.joins import fixed_row_bytes, row_bytes, spread, weighed
 
@@ -104,6 +104,23 @@ def position_test(shape: str, distance: float = 0.0, half_cell: tuple[float, flo
     return lambda x, y: shapes.covers(shape, x, y)
 
 
+def index_reaches(
+    features: DataFrame, keep: Sequence[str], half_cell: tuple[float, float] = (0.0, 0.0), geographic: bool = True
+) -> BoxIndex:
+    """`index_shapes` for geometries that each say how they select, for `reach_test`.
+
+    One with ``_touched`` reaches the positions whose cells it touches, and any other those within its ``_reach``.
+    """
+    margin = tuple(f"IF(_touched, {literal(half)}, _reach)" for half in half_cell)
+    return index_shapes(features, [*keep, "_reach", "_touched"], margin, geographic)
+
+
+def reach_test(half_cell: tuple[float, float] = (0.0, 0.0)) -> PositionTest:
+    """The test that a row of `index_reaches` reaches a position."""
+    return lambda x, y: f"""CASE WHEN _touched THEN {shapes.touches_cell("shape", x, y, *map(literal, half_cell))}
+        WHEN _reach > 0 THEN {shapes.within_distance("shape", x, y, "_reach")} ELSE {shapes.covers("shape", x, y)} END"""
+
+
 def rows_in_geometry(
     rows: DataFrame,
     x: str,
@@ -114,7 +131,7 @@ def rows_in_geometry(
     geographic: bool = True,
 ) -> DataFrame:
     """The rows whose position passes `position_test` for one geometry. Its bounds are pushed into the scan."""
-    x, y = quote(x), quote(y)
+    x, y, distance = quote(x), quote(y), min(distance, widest_margin(geographic))
     box = geometry.bounds.widened(*(half_cell or (distance, distance)))
     nearby = rows.where(in_box(x, y, box, geographic))
     # For each longitude convention in which the geometry can be met: whether a row uses it, and the row's x then.
@@ -184,26 +201,11 @@ def rows_by_shape(
     With ``half_cell``, half the grid steps in x and y, a geometry need only touch the row's cell, and
     ``centre_inside`` tells whether it also covers the position itself.
     """
-    nearby, hits = positions_by_shape(rows, x, y, features, key, half_cell, geographic)
-    return nearby.join(weighed(hits), [x, y])
-
-
-def positions_by_shape(
-    rows: DataFrame,
-    x: str,
-    y: str,
-    features: DataFrame,
-    key: str,
-    half_cell: tuple[float, float] | None = None,
-    geographic: bool = True,
-    distance: float = 0.0,
-) -> tuple[DataFrame, DataFrame]:
-    """The two sides that `rows_by_shape` joins: the rows near any geometry, and each ``key`` with its positions."""
-    index = index_shapes(features, [key], tuple(map(literal, half_cell or (distance, distance))), geographic)
+    index = index_shapes(features, [key], tuple(map(literal, half_cell or (0.0, 0.0))), geographic)
     nearby, positions = _nearby(rows, x, y, index)
-    hits = index.join_points(positions, x, y, position_test("shape", distance, half_cell))
+    hits = index.join_points(positions, x, y, position_test("shape", half_cell=half_cell))
     details = {} if half_cell is None else {"centre_inside": f"max({shapes.covers('shape', '_local_x', quote(y))})"}
-    return nearby, grouped(hits, [key, x, y], details)
+    return nearby.join(weighed(grouped(hits, [key, x, y], details)), [x, y])
 
 
 def _nearby(rows: DataFrame, x: str, y: str, index: BoxIndex) -> tuple[DataFrame, DataFrame]:
