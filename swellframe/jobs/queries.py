@@ -12,6 +12,7 @@ from swellframe.model.query import Query
 from swellframe.operators.box_totals import estimate_box_counts, summarise_selections
 from swellframe.operators.joins import union_all
 from swellframe.plans import documents
+from swellframe.plans.layers import deliver_layer_queries, named_filters
 from swellframe.plans.sites import deliver_site_queries
 from swellframe.session import checkpointed, work_folder
 from swellframe.sources.cache import DEFAULT_TIMEOUT_SECONDS
@@ -122,6 +123,15 @@ def run_site_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliver_site_queries(_submitted(spark, data_dir), "wave_grid", grid, ["hs", "u10", "v10"], folder).series
 
 
+def run_layer_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver every submitted query that filters by a layer, a catalog footprint or a FeatureCollection, in one job."""
+    store, requests = open_store(spark, data_dir), read_table(spark, data_dir, "layer_requests")
+    served = {key: store.dataset(key) for key in ("wave_grid", "observations", "features")}
+    filters = named_filters(served["features"], "layer", "props", read_table(spark, data_dir, "datasources"))
+    results = deliver_layer_queries(requests, served, filters, ["hs", "u10", "v10"], work_folder(spark, "layers"))
+    return results.rows.withColumnsRenamed({"x": "longitude", "y": "latitude"})
+
+
 def run_any_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every submitted document on the service's datasources, and give its status and a digest of its result.
 

@@ -13,14 +13,21 @@ from swellframe.operators.axes import Axis
 
 
 def coarsen(
-    grid: DataFrame, along: Sequence[str], others: Sequence[str], variables: Sequence[str], resolution: float
+    grid: DataFrame,
+    along: Sequence[str],
+    others: Sequence[str],
+    variables: Sequence[str],
+    resolution: float | Sequence[str],
 ) -> DataFrame:
     """The mean of each variable over blocks, with the number of cells as ``n_cells``.
 
     The coordinates ``along`` become the block's lower corner, a multiple of ``resolution``. Empty blocks are not made.
+    The resolution may also be a SQL expression per coordinate; where that is null, the coordinate stays as it is.
     """
-    size = literal(float(resolution))
-    corners = {name: f"floor({quote(name)} / {size}) * {size}" for name in along}
+    sizes = resolution if isinstance(resolution, Sequence) else [literal(float(resolution))] * len(along)
+    corners = {
+        name: f"coalesce(floor({quote(name)} / {size}) * {size}, {quote(name)})" for name, size in zip(along, sizes)
+    }
     keys = {name: quote(name) for name in others} | corners
     return grouped(grid, keys, {"n_cells": "count(1)"} | means(grid, variables))
 
@@ -34,7 +41,7 @@ def thin(
     rows: DataFrame,
     x: str,
     y: str,
-    resolution: float,
+    resolution: float | str,
     row_id: str | None = None,
     geographic: bool = True,
     apart: Sequence[str] = (),
@@ -43,9 +50,10 @@ def thin(
 
     The row kept has the lowest ``row_id`` (rows that share one must be copies), or else is the lowest when compared
     column by column. Either way the choice does not depend on the order or the partitioning of the input. Each
-    combination of the columns ``apart`` is thinned on its own.
+    combination of the columns ``apart`` is thinned on its own, and may have its own ``resolution``, given as SQL.
     """
-    size, east = literal(float(resolution)), east_longitude(quote(x)) if geographic else quote(x)
+    size = resolution if isinstance(resolution, str) else literal(float(resolution))
+    east = east_longitude(quote(x)) if geographic else quote(x)
     square = {"cell_x": f"floor({east} / {size})", "cell_y": f"floor({quote(y)} / {size})"}
     square |= {f"_apart{n}": quote(name) for n, name in enumerate(apart)}
     if row_id is None:

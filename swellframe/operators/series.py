@@ -25,7 +25,7 @@ from swellframe.session import checkpointed
 # Periods of an hour or more are under 9,000 a year per series. Shorter ones are windowed in runs of this many.
 _PERIODS_PER_RUN = 65_536
 
-# A frequency, or a function from a time to the start of its period, both in SQL, for periods of an hour or more.
+# A frequency, or a function from a time to the start of its period, both in SQL.
 Periods = Frequency | str | Callable[[str], str]
 
 
@@ -85,14 +85,19 @@ def around_ticks(
     variables: Sequence[str],
     frequency: Periods,
     skip_missing: bool,
+    short_length: int | str | None = None,
 ) -> tuple[DataFrame, dict[str, Between]]:
-    """The rows of `resample_at_ticks`, and for each variable the readings on either side of their tick."""
+    """The rows of `resample_at_ticks`, and for each variable the readings on either side of their tick.
+
+    If ``frequency`` is a function for periods of under an hour, ``short_length`` is SQL for their microseconds.
+    """
     ends = _period_ends(readings, series, time, variables, _start_of_period(time, frequency), skip_missing)
-    if callable(frequency) or not Frequency.parse(frequency).is_under_an_hour:
+    if not callable(frequency) and Frequency.parse(frequency).is_under_an_hour:
+        short_length = Frequency.parse(frequency).length
+    if short_length is None:
         linked = _with_neighbours(ends, _window(series, "_period"), len(variables))
     else:
-        run_micros = Frequency.parse(frequency).length * _PERIODS_PER_RUN
-        linked = _with_neighbours_in_runs(ends, series, len(variables), run_micros)
+        linked = _with_neighbours_in_runs(ends, series, len(variables), f"({short_length} * {_PERIODS_PER_RUN}L)")
     around = {
         name: Between(
             f"_before{n}", f"coalesce(_first{n}, _after{n})", "_period", "timestamp_ntz", is_numeric(readings, name)
@@ -201,7 +206,7 @@ def _with_neighbours(ends: DataFrame, window: str, n_variables: int) -> DataFram
     )
 
 
-def _with_neighbours_in_runs(ends: DataFrame, series: Sequence[str], n_variables: int, run_micros: int) -> DataFrame:
+def _with_neighbours_in_runs(ends: DataFrame, series: Sequence[str], n_variables: int, run_micros: str) -> DataFrame:
     """Link periods within bounded runs of time, and the runs to each other, so that no window is long."""
     numbers, run_key = range(n_variables), [*series, "_run"]
     neighbours = [f"{side}{n}" for side in ("_before", "_after") for n in numbers]

@@ -3,7 +3,7 @@
 Equal queries are answered once. The settings of the others become columns, and all queries of one *shape* are joined
 to their datasource together (`batch_steps`). A shape is what cannot be a column, such as the reference system and which
 functions are applied to what. So the number of Spark jobs follows the shapes in use, not the queries. The few documents
-that columns cannot state, such as those that filter by a whole layer, get a plan of their own from `evaluate`.
+that columns cannot state, such as those that weigh a grid by area, get a plan of their own from `evaluate`.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from swellframe.model.dataset import Dataset
 from swellframe.model.query import Query
 from swellframe.operators.aggregate import grouped
 from swellframe.operators.joins import union_all
-from swellframe.plans.batch_settings import Shape, with_settings, with_status
+from swellframe.plans.batch_settings import common_query, with_settings, with_status
 from swellframe.plans.batch_steps import answer_together, in_long_form
 from swellframe.session import checkpointed, measured, side_by_side
 
@@ -85,7 +85,10 @@ class Answers:
 
 
 def answer_all(requests: DataFrame, store: Store, datasource_ids: Sequence[str]) -> Answers:
-    """Answer all documents in ``requests`` on some of a store's datasources; periods count from ``submitted``."""
+    """Answer all documents in ``requests`` on some of a store's datasources; periods count from ``submitted``.
+
+    A document may filter by the geometries of any of those datasources, and of no other.
+    """
     settings, datasets = with_settings(requests), {key: store.dataset(key) for key in datasource_ids}
     queries, found = measured(with_status(settings, datasets), n_alone="count_if(status = 'alone')")
     firsts, statuses = queries.where("query_id = result_id"), queries.select("query_id", "status", "result_id")
@@ -95,8 +98,8 @@ def answer_all(requests: DataFrame, store: Store, datasource_ids: Sequence[str])
     def together(text: str) -> None:
         asked = firsts.where(f"status = 'ok' AND _shape = {literal(text)}").drop("status", "result_id", "_shape")
         try:
-            shape = Shape.parse(text)
-            results.append(answer_together(asked, store.dataset(shape.query.datasource, shape.query.parameters), shape))
+            common = common_query(text)
+            results.append(answer_together(asked, store.dataset(common.datasource, common.parameters), common, datasets))
         except _REFUSALS as error:
             refusals.append(asked.selectExpr("query_id", _refusal(error)))
 

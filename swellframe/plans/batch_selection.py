@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
 from swellframe.functions.geojson import box_rings, parts_to_geojson
-from swellframe.functions.sql import all_of, literal, quote, quoted
+from swellframe.functions.projections import convert_rings
+from swellframe.functions.sql import all_of, any_of, literal, quote, quoted
 from swellframe.limits import BROADCAST_BYTES
 from swellframe.model.crs import Crs
 from swellframe.model.dataset import Dataset
-from swellframe.model.datasource import GRID
+from swellframe.model.datasource import FEATURES, GRID
+from swellframe.model.query import Query
 from swellframe.operators import spatial
 from swellframe.operators.aggregate import grouped
 from swellframe.operators.axes import Axis, read_axes
 from swellframe.operators.clip import clip_to_box
-from swellframe.operators.columns import present_values, read_as, with_columns
-from swellframe.operators.interpolate import At, fraction_of_step, nearest_node, sample_grid
-from swellframe.operators.joins import row_bytes, sized, spread, union_all, weighed
+from swellframe.operators.columns import is_numeric, present_values, read_as, with_columns
+from swellframe.operators.interpolate import fraction_of_step, nearest_node
+from swellframe.operators.joins import join_summary, row_bytes, sized, spread, union_all
 from swellframe.operators.reproject import reproject
 from swellframe.operators.simplify import simplify
-from swellframe.plans.batch_settings import Shape
+from swellframe.plans.batch_settings import FILTER_SETTINGS
 from swellframe.plans.places import in_crs
-from swellframe.plans.sampling import placed_on_grid
+from swellframe.plans.sampling import sample_by_own_method
 from swellframe.session import checkpointed, measured, side_by_side
 
 # Queries without a place meet the rows on the number of the day, counted in a cycle of this length.
@@ -32,8 +34,21 @@ _CYCLE_DAYS = 128
 # Where the queries are too many to broadcast, the rows of one day or position are dealt into this many slices.
 _SLICES = 64
 
-# The settings that decide which steps a query takes. A condition on queries may use only these.
-_STEP_SETTINGS = ("_z_listed", "_t_listed", "_length", "_resample", "_spatial", "_temporal", "_limit")
+_AT_TICKS = "_length IS NOT NULL AND _resample != 'mean'"
+_IS_SHORT = "(NOT _in_months AND _length < 3600000000)"
+
+# The steps that a query may take, each with the condition under which it does. They become columns of the queries,
+# and a condition on queries may use only these.
+STEPS = {
+    "_downsamples": "_is_coarser AND _masks <=> TRUE",
+    "_lists_levels": "_z_listed",
+    "_lists_times": "_t_listed",
+    "_takes_means": "_length IS NOT NULL AND _resample = 'mean'",
+    "_reads_long_ticks": f"{_AT_TICKS} AND NOT {_IS_SHORT}",
+    "_reads_short_ticks": f"{_AT_TICKS} AND {_IS_SHORT}",
+    "_aggregates": "_spatial OR _temporal",
+    "_is_only_cut": "NOT (_spatial OR _temporal) AND _limit IS NOT NULL",
+}
 
 _PLANE_BOX = ("_box[0]", "_box[1]", "_box[2]", "_box[3]")
 _EAST = "least(IF(_box[0] > _box[2], _box[2] + 360, _box[2]), _box[0] + 360)"
@@ -41,21 +56,43 @@ _GEOGRAPHIC_BOX = ("_box[0]", "_box[1]", _EAST, "_box[3]")
 
 
 class Selection:
-    """Relates the rows of a dataset to ``queries`` of one shape, whose settings are columns that begin with ``_``."""
+    """Relates the rows of a dataset to ``queries`` of one shape, whose settings are columns that begin with ``_``.
+
+    ``common`` holds what the queries share, and ``layers`` the datasets whose geometries they may filter by. Places
+    are searched once per distinct ``_filter``. ``steps`` has those of the `STEPS` that some query takes.
+    """
 
-    def __init__(self, queries: DataFrame, dataset: Dataset, shape: Shape):
-        self.shape, crs = shape, Crs.parse(shape.query.crs or dataset.crs)
+    def __init__(self, queries: DataFrame, dataset: Dataset, common: Query, layers: Mapping[str, Dataset]):
+        spark, crs = queries.sparkSession, Crs.parse(common.crs or dataset.crs)
         self._stored, self.is_grid, self._geographic = dataset, dataset.container == GRID, crs.is_geographic
-        self.dataset, self.is_converted = in_crs(dataset.with_frame(spread(dataset.frame)), crs), crs != dataset.crs
-        self._box = _GEOGRAPHIC_BOX if crs.is_geographic else _PLANE_BOX
-        self.axes = read_axes(dataset.frame, list(dataset.coordinates.values()) if self.is_grid else [])
+        self.dataset, self._is_converted = in_crs(dataset.with_frame(spread(dataset.frame)), crs), crs != dataset.crs
+        self.common, self._box = common, _GEOGRAPHIC_BOX if crs.is_geographic else _PLANE_BOX
         self._ranged = [key for key in "zt" if dataset.has(key)]
         self._selectable = dataset.columns_without("x", "y", "z", "t", "g")
-        self._queries = weighed(self._with_lookups(queries))
+        self.axes, shapes = side_by_side(
+            spark,
+            lambda: read_axes(dataset.frame, list(dataset.coordinates.values()) if self.is_grid else []),
+            lambda: checkpointed(self._shapes_of(queries, layers)),
+        )
+        kinds = grouped(shapes, ["_filter"], {"_masks": "bool_or(geom_type = 'Polygon')"})
+        queries = with_columns(self._with_lookups(join_summary(queries, kinds, ["_filter"])), STEPS)
+        uses = {"everywhere": "_filter IS NULL", "polygons": "_masks", "points": "NOT _masks", **{s: s for s in STEPS}}
+        queries, found = measured(
+            queries, size=f"sum({row_bytes(queries)})", **{name: f"bool_or({test})" for name, test in uses.items()}
+        )
+        self._queries, self.steps = sized(queries, found["size"] or 0), {step for step in STEPS if found[step]}
         # Rows that already have their query, and (rows, keys, queries by key) for those that are joined when needed.
-        self._found: list[DataFrame] = []
+        self._found = [self.dataset.frame.limit(0).selectExpr("*", "bigint(NULL) AS query_id")]
         self._joins: list[tuple[DataFrame, list[str], DataFrame]] = []
-        side_by_side(queries.sparkSession, lambda: self._find_everywhere(queries), *self._place_searches(queries))
+        searches = self._place_searches(join_summary(shapes, kinds, ["_filter"]), found["polygons"], found["points"])
+        side_by_side(spark, *searches, *([lambda: self._find_everywhere(queries)] if found["everywhere"] else []))
+
+    def block_sizes(self) -> list[str]:
+        """SQL for a query's resolution along a grid's y and x; null where the axis is no finer than that."""
+        if self._is_converted:
+            return ["nullif(_spacing, 0)"] * 2
+        steps = (self.axes[self.dataset.column(key)].step or None for key in "yx")
+        return [f"IF(_spacing > {literal(step)}, _spacing, NULL)" for step in steps]
 
     def of(self, rows: DataFrame, condition: str) -> DataFrame:
         """Those ``rows`` whose query meets a condition, with the settings of that query."""
@@ -66,7 +103,7 @@ class Selection:
 
     def rows(self, condition: str) -> DataFrame:
         """Every row once per query that meets a condition and selects it, null in the variables that it leaves out."""
-        joined = (rows.join(by_key.where(condition).drop(*_STEP_SETTINGS), keys) for rows, keys, by_key in self._joins)
+        joined = (rows.join(by_key.where(condition).drop(*STEPS), keys) for rows, keys, by_key in self._joins)
         time = quote(self.dataset.column("t")) if self.dataset.has("t") else "NULL"
         timely = (pairs.where(f"({time} < _from OR {time} > _to) IS NOT TRUE") for pairs in joined)
         selected = self.of(union_all([*timely, *self._found]).drop("_day", "_slice", "_from", "_to"), condition)
@@ -88,7 +125,10 @@ class Selection:
             lookups[f"_allowed{n}"] = (
                 f"aggregate({lists}, get({lists}, 0), (_all, _one) -> array_intersect(_all, _one))"
             )
-        return with_columns(queries.drop("_geometry"), lookups)
+        lookups["_is_coarser"] = f"{self.dataset.has('x', 'y')} AND _spacing > 0 AND _box IS NOT NULL"
+        if self.dataset.is_rectilinear:
+            lookups["_is_coarser"] = any_of(f"{size} IS NOT NULL" for size in self.block_sizes())
+        return with_columns(queries.drop("_geometry", "_members"), lookups)
 
     def _along_coordinates(self) -> str:
         conditions = [
@@ -107,7 +147,8 @@ class Selection:
     def _add_join(self, rows: DataFrame, keys: list[str], by_key: DataFrame) -> None:
         """Queries bring their time range along, so that pairs outside it end in the join."""
         ends = (f"IF(_t_listed, NULL, get(_t_values, {n})) AS {name}" for n, name in enumerate(("_from", "_to")))
-        by_key = by_key.join(self._queries.selectExpr("query_id", *ends, *_STEP_SETTINGS), "query_id")
+        settings = self._queries.selectExpr("query_id", "_filter", *ends, *STEPS)
+        by_key = by_key.join(settings, "_filter" if "_filter" in by_key.columns else "query_id").drop("_filter")
         by_key, found = measured(by_key, size=f"coalesce(sum({row_bytes(by_key)}), 0)")
         if (size := found["size"] or 0) > BROADCAST_BYTES.of(rows):
             own_slice = f"pmod(hash({', '.join(quoted(self.dataset.ordering))}), {_SLICES}) AS _slice"
@@ -121,58 +162,103 @@ class Selection:
             day = f"coalesce(unix_date(date({quote(self.dataset.column('t'))})), 0)"
             first, last = (f"unix_date(date(get(_t_values, {n})))" for n in (0, 1))
             days = f"IF(NOT _t_listed AND abs({last} - {first}) < {_CYCLE_DAYS}, sequence({first}, {last}), {days})"
-        asked = queries.where("_box IS NULL AND _geometry IS NULL").selectExpr("query_id", f"explode({days}) AS _day")
+        asked = queries.where("_filter IS NULL").selectExpr("query_id", f"explode({days}) AS _day")
         by_day = asked.selectExpr("query_id", f"pmod(_day, {_CYCLE_DAYS}) AS _day")
         self._add_join(self.dataset.frame.selectExpr("*", f"pmod({day}, {_CYCLE_DAYS}) AS _day"), ["_day"], by_day)
 
-    def _place_searches(self, queries: DataFrame) -> list[Callable[[], None]]:
-        box, geographic = self._box, self._geographic
-        texts = queries.select("query_id", "_interp", "_geometry")
-        drawn = spatial.valid_geometries(texts, "_geometry", geographic=False)
-        boxes = queries.where(f"{box[0]} <= {box[2]} AND {box[1]} <= {box[3]}")
-        outlines = boxes.selectExpr("query_id", "'Polygon' AS geom_type", f"{box_rings(*box)} AS rings")
-        shapes = union_all([drawn, outlines])
+    def _shapes_of(self, queries: DataFrame, layers: Mapping[str, Dataset]) -> DataFrame:
+        """The parsed geometries of each ``_filter`` in the queries' reference system, with the settings that it has.
+
+        Those of a layer or a collection say from which ``_feature`` they are.
+        """
+        box, crs = self._box, self.dataset.crs
+        filters = queries.where("_filter IS NOT NULL").select("_filter", *FILTER_SETTINGS).dropDuplicates(["_filter"])
+        filters, found = measured(filters, layers="collect_set(_layer)", n_collections="count(_members)")
+        boxes = filters.where(f"{box[0]} <= {box[2]} AND {box[1]} <= {box[3]}")
+        parts = [
+            spatial.valid_geometries(filters, "_geometry", geographic=False, multipart=True),
+            boxes.selectExpr("*", "'Polygon' AS geom_type", f"{box_rings(*box)} AS rings", "array(1) AS part_sizes"),
+        ]
+        for key in found["layers"] or ():
+            features = _features_of(in_crs(layers[key], crs), [f"{literal(key)} AS _layer"])
+            parts.append(features.join(filters.drop("_geometry", "_members"), "_layer"))
+        if found["n_collections"]:
+            members = Dataset(filters.selectExpr("_filter", "inline(_members)"), {"g": "geom"}, FEATURES, row_id="id")
+            parts.append(_features_of(in_crs(members, crs), ["_filter"]).join(filters.drop("_members"), "_filter"))
+        shapes = union_all(parts)
+        settings = {
+            "_reach": f"IF({self.is_grid} OR _box IS NOT NULL, 0, _spacing)",
+            "_touched": f"{self.is_grid} AND _touched AND _box IS NULL",
+        }
+        return with_columns(shapes, settings).drop("_box", "_geometry", "_layer", "_members")
+
+    def _place_searches(self, shapes: DataFrame, has_polygons: bool, has_points: bool) -> list[Callable[[], None]]:
+        if not (has_polygons or has_points):
+            return []
         if not self.dataset.has("x", "y"):
             return [lambda: self._found.append(self._features_in(shapes))]
-        x, y = self.dataset.column("x"), self.dataset.column("y")
-
-        def mask() -> None:
-            masks = shapes.where("geom_type = 'Polygon'") if self.is_grid else shapes
-            positions = in_crs(self._stored, self.dataset.crs).frame
-            is_touched, distance = self.is_grid and self.shape.alltouched, 0 if self.is_grid else self.shape.resolution
-            half_cell = (self.axes[x].step / 2, self.axes[y].step / 2) if is_touched else None
-            _, hits = spatial.positions_by_shape(positions, x, y, masks, "query_id", half_cell, geographic, distance)
-            self._add_join(self.dataset.frame, [x, y], hits.drop("centre_inside"))
+        if not self.is_grid:
+            return [lambda: self._mask_table(shapes)]
+        masking = [lambda: self._mask_grid(shapes.where("_masks"))] if has_polygons else []
+        return masking + ([lambda: self._found.append(self._sampled(shapes.where("NOT _masks")))] if has_points else [])
 
-        def sample() -> None:
-            self._found.append(self._sampled(spatial.point_positions(drawn, ["query_id", "_interp"], x, y), x, y))
+    def _mask_table(self, shapes: DataFrame) -> None:
+        """Along a track, a row comes once for each point that it is near."""
+        tracks = shapes.where("_is_track").selectExpr("*", "posexplode(rings[0]) AS (point_no, _p)")
+        shapes = union_all([shapes.where("NOT _is_track"), with_columns(tracks, {"rings": "array(array(_p))"})])
+        hits = _positions_reached(in_crs(self._stored, self.dataset.crs), shapes, ["_filter", "point_no"])
+        self._add_join(self.dataset.frame, hits.columns[-2:], hits)
 
-        return [mask, sample] if self.is_grid else [mask]
+    def _mask_grid(self, shapes: DataFrame) -> None:
+        grid, crs = self._stored, self.dataset.crs
+        x, y = grid.column("x"), grid.column("y")
+        half_cell = self.axes[x].step / 2, self.axes[y].step / 2
+        if not self._is_converted:
+            return self._add_join(self.dataset.frame, [x, y], _positions_reached(grid, shapes, ["_filter"], half_cell))
+        # Cells are rectangles only in the grid's own reference system, so the shapes that touch them are brought there.
+        touching = with_columns(shapes.where("_touched"), {"rings": convert_rings("rings", crs, grid.crs)})
+        touched = reproject(_positions_reached(grid, touching, ["_filter"], half_cell), x, y, grid.crs, crs)
+        covered = _positions_reached(in_crs(grid, crs), shapes.where("NOT _touched"), ["_filter"])
+        self._add_join(self.dataset.frame, [x, y], covered.unionByName(touched))
 
-    def _sampled(self, points: DataFrame, x: str, y: str) -> DataFrame:
-        grid = self._stored
-        points = reproject(points, x, y, self.dataset.crs, grid.crs, into=("_east", "_north"))
-        points = checkpointed(placed_on_grid(points, grid, self.axes, "_east", "_north"))
-        at, across = [At(x, "_at_x"), At(y, "_at_y")], grid.columns_without("x", "y")
-        sampled = sample_grid(grid.frame, points, at, grid.variables, across, self.axes)
-        return checkpointed(sampled.selectExpr("query_id", "point_no", *quoted(self.dataset.frame.columns)))
+    def _sampled(self, shapes: DataFrame) -> DataFrame:
+        own = [name for name in ("_filter", "_interp", "_feature") if name in shapes.columns]
+        points = spatial.point_positions(shapes, own, self.dataset.column("x"), self.dataset.column("y")).distinct()
+        sampled = sample_by_own_method(self._stored, checkpointed(points), self.dataset.crs, self.axes).frame
+        return checkpointed(sampled).join(self._queries.select("query_id", "_filter"), "_filter").drop("_filter")
 
     def _features_in(self, shapes: DataFrame) -> DataFrame:
         frame, column = self.dataset.frame, self.dataset.column("g")
         features = spatial.geometries_of(self.dataset)
         features = checkpointed(features.selectExpr("*", f"sha2({quote(column)}, 224) AS _digest"))
-        pairs = spatial.intersecting_pairs(shapes, ["query_id"], features, ["_digest"], self._geographic)
-        met = checkpointed(features.join(pairs, "_digest"))
-        clipped = clip_to_box(self.of(met, "_box IS NOT NULL"), self._box, self._geographic)
-        whole = self.of(met, "_box IS NULL")
-        parts = [self._rewritten(clipped), self._rewritten(whole) if self.shape.resolution else whole]
+        pairs = spatial.intersecting_pairs(shapes, ["_filter"], features, ["_digest"], self._geographic)
+        met = checkpointed(features.join(pairs, "_digest")).join(self._queries, "_filter")
+        clipped = clip_to_box(met.where("_box IS NOT NULL"), self._box, self._geographic)
+        changed = union_all([clipped, met.where("_box IS NULL AND _spacing > 0")])
+        changed = simplify(changed, "IF(geom_type = 'Polygon' AND _spacing > 0, _spacing, -1D)")
+        changed = with_columns(changed, {column: parts_to_geojson("geom_type", "rings", "part_sizes")})
+        parts = [changed, met.where("_box IS NULL AND _spacing = 0")]
         return checkpointed(union_all(part.selectExpr("query_id", *quoted(frame.columns)) for part in parts))
 
-    def _rewritten(self, features: DataFrame) -> DataFrame:
-        """Features whose GeoJSON is that of their rings, simplified to the resolution."""
-        if self.shape.resolution:
-            features = simplify(features, f"IF(geom_type = 'Polygon', {literal(self.shape.resolution)}, -1D)")
-        return with_columns(features, {self.dataset.column("g"): parts_to_geojson("geom_type", "rings", "part_sizes")})
+
+def _features_of(layer: Dataset, more: list[str]) -> DataFrame:
+    """A layer's parsed geometries, each with a ``_feature`` that tells it apart, sorts as its row id and has its ``id``."""
+    key = quote(layer.row_id) if layer.row_id else "NULL"
+    number = key if layer.row_id and is_numeric(layer.frame, layer.row_id) else "NULL"
+    others = quoted(name for name in layer.frame.columns if name != layer.column("g"))
+    digest = f"xxhash64(to_json(struct({', '.join(others)})))" if others else "0L"
+    feature = f"struct(double({number}) AS number, string({key}) AS id, {digest} AS digest) AS _feature"
+    return spatial.geometries_of(layer).selectExpr(*more, feature, "geom_type", "rings", "part_sizes")
+
+
+def _positions_reached(
+    dataset: Dataset, shapes: DataFrame, keep: list[str], half_cell: tuple[float, float] = (0.0, 0.0)
+) -> DataFrame:
+    """The distinct combinations of the shapes' columns ``keep`` and an x and y of the dataset that they reach."""
+    x, y = dataset.column("x"), dataset.column("y")
+    index = spatial.index_reaches(shapes, keep, half_cell, dataset.crs.is_geographic)
+    positions = spread(grouped(dataset.frame.where(index.near(quote(x), quote(y))), [x, y], {}))
+    return grouped(index.join_points(positions, x, y, spatial.reach_test(half_cell)), [*keep, x, y], {})
 
 
 def _brackets(queries: DataFrame, key: str, axis: Axis) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,12 +12,13 @@ from pyspark.sql import functions as F
 from swellframe.functions.geojson import parse_geometry
 from swellframe.functions.jsontext import as_double, as_list, as_object, as_string, is_absent, member
 from swellframe.functions.positions import valid_position
-from swellframe.functions.sql import all_of, any_of, computed_once, constant, first_broken, literal, one_of
+from swellframe.functions.sql import all_of, any_of, computed_once, constant, first_broken, let, literal, one_of
 from swellframe.model.dataset import Dataset
 from swellframe.model.datasource import GRID
 from swellframe.model.query import INTERPOLATIONS, RESAMPLINGS, Query
 from swellframe.model.times import Frequency
 from swellframe.operators.aggregate import grouped
+from swellframe.operators.columns import named
 from swellframe.operators.joins import join_summary
 from swellframe.operators.named_functions import TAKE_PER_ROW, PerRow
 from swellframe.plans import documents
@@ -35,40 +35,40 @@ _ALL_TOUCHED = f"to_json({field('geofilter.alltouched')}) <=> 'true'"
 _SHARED_KEYS = ("datasource", "parameters", "crs")
 _PERIOD = "_in_months boolean, _length bigint, _origin bigint"
 
+# A geofilter is one of these: four numbers, GeoJSON text, the id of a datasource, or the members of a collection.
+_PLACES = ("_box", "_geometry", "_layer", "_members")
+FILTER_SETTINGS = (*_PLACES, "_interp", "_spacing", "_touched", "_is_track")
 
-class Shape(NamedTuple):
-    """What the queries that share a plan have in common.
 
-    ``query`` holds their datasource, parameters, reference system and functions. A spatial ``resolution`` and
-    ``alltouched`` come with the kind of ``place`` that they apply to: ``Box`` or a type of geometry.
-    """
-
-    query: Query
-    place: str | None = None
-    resolution: float = 0.0
-    alltouched: bool = False
+def common_query(shape: str) -> Query:
+    """What the queries of one ``_shape`` have in common: their datasource, parameters, reference system and functions.
 
-    @classmethod
-    def parse(cls, text: str) -> Shape:
-        """Read the column ``_shape``. Numbers that the functions take are left to each query's ``_arguments``."""
-        common = json.loads(text)
-        for n, call in enumerate(common.get("functions", ())):
-            call["args"] |= {name: PerRow(f"_arguments[{n}][{literal(name)}]") for name in call["own"]}
-        spatial = common.pop("spatial", {})
-        return cls(Query.parse(common), **spatial)
+    Numbers that the functions take are left to each query's ``_arguments``.
+    """
+    common = json.loads(shape)
+    for n, call in enumerate(common.get("functions", ())):
+        call["args"] |= {name: PerRow(f"_arguments[{n}][{literal(name)}]") for name in call["own"]}
+    return Query.parse(common)
 
 
 def with_settings(requests: DataFrame) -> DataFrame:
-    """Each document's ``verdict``, its settings as columns, and whether those columns say all that it asks for."""
+    """Each document's ``verdict``, its settings as columns, and whether those columns say all that it asks for.
+
+    ``_filter`` is a digest of the settings that decide which places a query gets, or null if it has no geofilter.
+    """
     settings = _settings()
     as_json = f"to_json(struct({', '.join(settings)}), map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS'))"
-    identity = f"sha2(IF(is_common, {as_json}, concat(body, submitted)), 224) AS identity"
+    has_place = any_of(f"{name} IS NOT NULL" for name in _PLACES)
+    digests = {
+        "identity": f"sha2(IF(is_common, {as_json}, concat(body, submitted)), 224)",
+        "_filter": f"IF({has_place}, left(unhex(sha2(to_json(struct({', '.join(FILTER_SETTINGS)})), 256)), 16), NULL)",
+    }
     others = {"verdict": documents.verdict(), "properties": documents.feature_properties()}
     parsed = documents.with_document(requests).selectExpr("*", computed_once(**others, **settings))
     parsed = parsed.selectExpr("*", computed_once(drawn=parse_geometry("_geometry", geographic=False)))
     on_globe = f"forall(flatten(drawn.rings), _p -> {valid_position('_p.x', '_p.y')}) IS NOT FALSE AS is_on_globe"
     return checkpointed(
-        parsed.selectExpr("query_id", *others, *settings, on_globe, f"{_is_common()} AS is_common", identity)
+        parsed.selectExpr("query_id", *others, *settings, on_globe, f"{_is_common()} AS is_common", *named(digests))
     )
 
 
@@ -87,9 +87,21 @@ def _shape() -> str:
     with_calls = {"functions": calls, "variables": field("variables")}
     optional = ", ".join(f"IF(array_size({_CALLS}) > 0, {sql}, NULL) AS {name}" for name, sql in with_calls.items())
     given = ", ".join(f"IF({is_absent(field(key))}, NULL, {field(key)}) AS {key}" for key in _SHARED_KEYS)
-    place = f"coalesce(get_json_object({documents.geometry_text()}, '$.type'), 'Box') AS place"
-    spatial = f"struct({place}, {_RESOLUTION} AS resolution, {_ALL_TOUCHED} AS alltouched)"
-    return f"to_json(struct({given}, {optional}, IF({_RESOLUTION} > 0 OR {_ALL_TOUCHED}, {spatial}, NULL) AS spatial))"
+    return f"to_json(struct({given}, {optional}))"
+
+
+def _members() -> str:
+    """The ``struct<id, geom>`` of each member of a FeatureCollection, as `layer_of` numbers them, or of a MultiPolygon."""
+    own_id = f"try_cast(to_json({member('_member', 'id')}) AS BIGINT)"
+    text = f"to_json(coalesce({member('_member', 'geometry')}, _member))"
+    listed = let(
+        f"transform(_all, (_member, _n) -> struct(IF(_have_ids, {own_id}, _n) AS id, {text} AS geom))",
+        _all=documents.collection_members(),
+        _have_ids=f"forall(_all, _member -> {own_id} IS NOT NULL)",
+    )
+    part = """concat('{"type":"Polygon","coordinates":', to_json(_part), '}')"""
+    parts = f"transform({as_list(field('geofilter.geom.coordinates'))}, (_part, _n) -> struct(_n + 0L AS id, {part} AS geom))"
+    return f"IF({as_string(field('geofilter.geom.type'))} = 'MultiPolygon', {parts}, {listed})"
 
 
 def _settings() -> dict[str, str]:
@@ -102,6 +114,7 @@ def _settings() -> dict[str, str]:
     def is_type(part: str, *types: str) -> str:
         return one_of(setting(part, "type"), types)
 
+    has_members = one_of(as_string(field("geofilter.geom.type")), ["FeatureCollection", "MultiPolygon"])
     # Functions may read any variable; which ones stay after them is part of the shape.
     variables = f"IF(array_size({_CALLS}) > 0, NULL, try_cast({field('variables')} AS ARRAY<STRING>))"
     own_numbers = f"transform_values({_arguments(True)}, (_name, _value) -> {as_double('_value')})"
@@ -114,8 +127,13 @@ def _settings() -> dict[str, str]:
         "_variables": f"coalesce({variables}, array())",
         "_selectors": f"coalesce({selectors}, array())",
         "_box": documents.box_numbers(),
-        "_geometry": documents.geometry_text(),
+        "_geometry": f"IF({documents.layer_id()} IS NOT NULL OR {has_members}, NULL, {documents.geometry_text()})",
+        "_layer": documents.layer_id(),
+        "_members": _members(),
         "_interp": text("geofilter.interp", "linear"),
+        "_spacing": f"coalesce({_RESOLUTION}, 0)",
+        "_touched": _ALL_TOUCHED,
+        "_is_track": f"({is_type('timefilter', 'trajectory')} OR {is_type('levelfilter', 'trajectory')})",
         "_t_listed": is_type("timefilter", "series", "trajectory"),
         "_t_per_point": is_type("timefilter", "trajectory"),
         "_t_values": f"{documents.resolved_times()}.time_utc",
@@ -142,8 +160,11 @@ def _is_common() -> str:
     n_points = "IF(drawn.geom_type = 'Polygon', NULL, size(drawn.rings[0]))"
     return all_of(
         [
-            f"{is_null_or('geofilter.resolution')} OR {_RESOLUTION} BETWEEN 0 AND 1e300",
-            f"{is_null_or('geofilter.alltouched', 'false')} OR {_ALL_TOUCHED} AND NOT _has_crs",
+            f"{is_null_or('geofilter.resolution')} OR {_RESOLUTION} = 0 OR {_RESOLUTION} BETWEEN 1e-9 AND 1e300",
+            f"{is_null_or('geofilter.alltouched', 'false')} OR _touched",
+            f"{is_null_or('geofilter')} OR {any_of(f'{name} IS NOT NULL' for name in _PLACES)}",
+            f"_layer IS NULL OR {is_null_or('geofilter.geom.parameters', '{}')}",
+            f"_members IS NULL OR forall(_members, _own -> {parse_geometry('_own.geom')}.geom_problem IS NULL)",
             *(is_null_or(f"aggregate.{name}", "true", "false") for name in ("spatial", "temporal")),
             *(f"NOT _{key}_per_point OR size(_{key}_values) = {n_points}" for key in "tz"),
             f"{is_null_or('functions', '{}')} OR _arguments IS NOT NULL",
@@ -173,11 +194,11 @@ def with_status(queries: DataFrame, datasets: Mapping[str, Dataset]) -> DataFram
     def suits_joins(dataset: Dataset) -> str:
         conditions = [all_among("_selectors.coord", dataset.columns_without("x", "y", "z", "t", "g"))]
         if not dataset.has("x", "y"):
-            conditions.append(f"{dataset.has('g')} AND NOT (_has_crs AND _box IS NOT NULL)")
+            conditions.append(f"{dataset.has('g')} AND NOT (_has_crs AND _box IS NOT NULL OR _is_track)")
         if dataset.crs.is_geographic:
             conditions.append("_has_crs OR is_on_globe")
-        if dataset.container != GRID:
-            conditions.append("NOT (_t_per_point OR _z_per_point)")
+        if dataset.container == GRID and not dataset.is_rectilinear:
+            conditions.append("_filter IS NULL")
         return all_of(conditions)
 
     def has_numbers(dataset: Dataset) -> str:
@@ -186,6 +207,7 @@ def with_status(queries: DataFrame, datasets: Mapping[str, Dataset]) -> DataFram
 
     rules = [
         ("unknown_datasource", one_of("_datasource", datasets)),
+        ("unknown_layer", f"_layer IS NULL OR {one_of('_layer', [key for key in datasets if datasets[key].has('g')])}"),
         ("alone", f"is_common AND (_resolution = 'native' OR _length IS NOT NULL) AND {for_its_dataset(suits_joins)}"),
         ("unknown_variable", for_its_dataset(lambda dataset: all_among("_variables", dataset.frame.columns))),
         (
@@ -206,14 +228,14 @@ def with_status(queries: DataFrame, datasets: Mapping[str, Dataset]) -> DataFram
 
 
 def _periods(resolutions: pa.Array) -> pa.Array:
-    """The period of each resolution. It is null for those that are left to `evaluate`: unreadable or very short."""
+    """The period of each resolution. It is null for an unreadable one, which `evaluate` refuses with the reason."""
 
     def period(text: str) -> tuple[bool, int, int] | None:
         try:
             found = Frequency.parse(text)
         except (ValueError, OverflowError):
             return None
-        return None if found.is_under_an_hour else (found.unit == "month", found.length, found.origin)
+        return found.unit == "month", found.length, found.origin
 
     fields = pa.struct({"_in_months": pa.bool_(), "_length": pa.int64(), "_origin": pa.int64()})
     return pa.array(map(period, resolutions.to_pylist()), fields)

@@ -15,20 +15,20 @@ from swellframe.functions.sql import any_of, literal, quote, quoted
 from swellframe.functions.times import period_start
 from swellframe.functions.values import blend
 from swellframe.model.dataset import Dataset
-from swellframe.model.query import OPERATIONS
+from swellframe.model.query import OPERATIONS, Query
 from swellframe.model.times import Frequency
 from swellframe.operators import series
 from swellframe.operators.aggregate import grouped, summarise
 from swellframe.operators.columns import is_numeric, named, present_values, with_columns
-from swellframe.operators.downsample import coarsen, finer_than, thin
+from swellframe.operators.directions import as_angles, as_vectors
+from swellframe.operators.downsample import coarsen, thin
 from swellframe.operators.joins import union_all
 from swellframe.plans.batch_selection import Selection
-from swellframe.plans.batch_settings import Shape
 from swellframe.plans.evaluate import with_functions
 from swellframe.session import checkpointed
 
-_ORDINALS = {"x": "point_no", "t": "time_no", "z": "level_no"}
-_IS_AGGREGATED = "(_spatial OR _temporal)"
+_ORDINALS = {"g": "point_no", "t": "time_no", "z": "level_no"}
+_Step = Callable[[DataFrame], DataFrame]
 
 # A limited result is first cut down in this many slices, so that no task ranks all of it.
 _SLICES = 256
@@ -55,7 +55,7 @@ def in_long_form(dataset: Dataset, rows: DataFrame, variables: Sequence[str] | M
         "x": column(own.get("x"), "DOUBLE"),
         "y": column(own.get("y"), "DOUBLE"),
         "others": f"nullif(to_json(struct({', '.join(others)})), '{{}}')" if others else "string(NULL)",
-        "row_id": column(dataset.row_id, "STRING"),
+        "row_id": "_feature.id" if "_feature" in rows.columns else column(dataset.row_id, "STRING"),
     }
     asked, items = variables if isinstance(variables, Mapping) else {}, []
     for name, value in present_values(rows, [*variables, *filter(None, [own.get("g")])]).items():
@@ -68,52 +68,52 @@ def in_long_form(dataset: Dataset, rows: DataFrame, variables: Sequence[str] | M
     return stacked.where("_is_asked").drop("_is_asked")
 
 
-def answer_together(queries: DataFrame, dataset: Dataset, shape: Shape) -> DataFrame:
-    """The results in long form of ``queries``, whose settings are columns but for those that their ``shape`` holds."""
-    return _Steps(Selection(queries, dataset, shape)).results()
+def answer_together(queries: DataFrame, dataset: Dataset, common: Query, layers: Mapping[str, Dataset]) -> DataFrame:
+    """The results in long form of ``queries``, whose settings are columns but for those that ``common`` holds."""
+    return _Steps(Selection(queries, dataset, common, layers)).results()
 
 
 class _Steps:
     def __init__(self, selection: Selection):
         self.selection, self.dataset, self.is_grid = selection, selection.dataset, selection.is_grid
-        self.shape, self.common = selection.shape, selection.shape.query
+        self.common = selection.common
         self._stored: list[tuple[str, DataFrame]] = []
 
     def results(self) -> DataFrame:
-        if self.shape.resolution and self.dataset.has("x", "y"):
-            if self.is_grid and self.shape.place in ("Box", "Polygon"):
-                self._advance({"TRUE": self._coarsen})
-            elif not self.is_grid and self.shape.place == "Box":
-                self._advance({"TRUE": self._thin})
+        self._advance({"_downsamples": self._blending(self._coarsen) if self.is_grid else self._thin})
         if self.dataset.has("z"):
-            self._advance({"_z_listed": partial(self._at_listed_values, "z")})
+            self._advance({"_lists_levels": self._blending(partial(self._at_listed_values, "z"))})
         if self.dataset.has("t"):
             by_time = {
-                "_t_listed": partial(self._at_listed_values, "t"),
-                "_length IS NOT NULL AND _resample = 'mean'": self._resample_by_mean,
-                "_length IS NOT NULL AND _resample != 'mean'": self._resample_at_ticks,
+                "_lists_times": partial(self._at_listed_values, "t"),
+                "_takes_means": self._resample_by_mean,
+                "_reads_long_ticks": partial(self._resample_at_ticks, None),
+                "_reads_short_ticks": partial(self._resample_at_ticks, "_length"),
             }
-            self._advance(by_time)
-        plain = f"NOT {_IS_AGGREGATED}"
-        whole, limited, aggregated = (
-            self._with_functions(self._current(condition))
-            for condition in (f"{plain} AND _limit IS NULL", f"{plain} AND _limit IS NOT NULL", _IS_AGGREGATED)
-        )
+            self._advance({name: self._blending(step) for name, step in by_time.items()})
+        whole = self._with_functions(self._current("NOT (_aggregates OR _is_only_cut)"))
         asked = {name: self._is_asked(name) for name in self._view(whole).variables}
-        numbers = self._view(aggregated).numeric_variables
-        to_limit = [limited, self._aggregate(aggregated)] if numbers else [limited]
-        reduced = checkpointed(self._first_rows(union_all(to_limit)))
-        asked_of_reduced = {name: f"{plain} AND {test}" for name, test in asked.items()} | {
-            f"{name}_{op}": f"{_IS_AGGREGATED} AND {asked[name]} AND array_contains(_operations, '{op}')"
-            for name in numbers
-            for op in OPERATIONS
-        }
         # In this order a reader of the written results can skip the pages of other queries.
-        whole = self.selection.without_settings(whole).sortWithinPartitions("query_id")
-        return union_all(
-            in_long_form(self.dataset, self.selection.of(rows, "TRUE"), variables)
-            for rows, variables in ((whole, asked), (reduced, asked_of_reduced))
-        )
+        results = [(self.selection.without_settings(whole).sortWithinPartitions("query_id"), asked)]
+        if reduced := self._reduced(asked):
+            results.append(reduced)
+        return union_all(in_long_form(self.dataset, self.selection.of(rows, "TRUE"), own) for rows, own in results)
+
+    def _reduced(self, asked: Mapping[str, str]) -> tuple[DataFrame, dict[str, str]] | None:
+        """The rows of the aggregated and the limited queries, if there are any, and when a row has each variable."""
+        parts, variables = [], {}
+        if "_is_only_cut" in self.selection.steps:
+            parts.append(self._with_functions(self._current("_is_only_cut")))
+            variables |= {name: f"_is_only_cut AND {test}" for name, test in asked.items()}
+        if "_aggregates" in self.selection.steps:
+            rows = self._with_functions(self._current("_aggregates"))
+            parts += [self._aggregate(rows)] if (numbers := self._view(rows).numeric_variables) else []
+            variables |= {
+                f"{name}_{op}": f"_aggregates AND {asked[name]} AND array_contains(_operations, '{op}')"
+                for name in numbers
+                for op in OPERATIONS
+            }
+        return (checkpointed(self._first_rows(union_all(parts))), variables) if parts else None
 
     def _is_asked(self, name: str) -> str:
         """The condition that a query's result has a variable. A mean over periods leaves only the numeric ones."""
@@ -130,10 +130,16 @@ class _Steps:
         view = view.with_frame(frame, companions={**view.companions, "_arguments": "t"})
         return self.selection.of(with_functions(view, self.common).frame.drop("_arguments"), "TRUE")
 
-    def _advance(self, steps: Mapping[str, Callable[[DataFrame], DataFrame]]) -> None:
-        """Apply each step to the rows of the queries that meet its condition; no query meets two."""
-        changed = union_all(step(self._current(condition)) for condition, step in steps.items())
-        self._stored.append((any_of(steps), checkpointed(changed)))
+    def _blending(self, step: _Step) -> _Step:
+        """A step that blends values, made to blend directions as unit vectors."""
+        directions = self.dataset.directions
+        return lambda rows: as_angles(step(as_vectors(rows, directions)), directions)
+
+    def _advance(self, steps: Mapping[str, _Step]) -> None:
+        """Apply each of the named `STEPS` to the rows of the queries that take it; no query takes two."""
+        if taken := [name for name in steps if name in self.selection.steps]:
+            changed = union_all(steps[name](self._current(name)) for name in taken)
+            self._stored.append((any_of(taken), checkpointed(changed)))
 
     def _current(self, condition: str) -> DataFrame:
         """The rows of the queries that meet a condition, each as its last step left it, with the query's settings."""
@@ -144,21 +150,19 @@ class _Steps:
         return union_all([self.selection.rows(condition), *parts])
 
     def _view(self, rows: DataFrame) -> Dataset:
-        companions = {"query_id": "query", **{name: key for key, name in _ORDINALS.items()}}
+        companions = {"query_id": "query", "_feature": "g", **{name: key for key, name in _ORDINALS.items()}}
         return self.dataset.with_frame(self.selection.without_settings(rows), companions=companions)
 
     def _coarsen(self, rows: DataFrame) -> DataFrame:
-        view, along, resolution = self._view(rows), [self.dataset.column(key) for key in "yx"], self.shape.resolution
-        if not self.selection.is_converted:
-            along = finer_than(resolution, (self.selection.axes[name] for name in along))
+        view, along = self._view(rows), [self.dataset.column(key) for key in "yx"]
         others = [name for name in view.columns_without() if name not in along]
-        return coarsen(rows, along, others, view.numeric_variables, resolution).drop("n_cells")
+        return coarsen(rows, along, others, view.numeric_variables, self.selection.block_sizes()).drop("n_cells")
 
     def _thin(self, rows: DataFrame) -> DataFrame:
         view, geographic = self._view(rows), self.dataset.crs.is_geographic
         x, y = view.column("x"), view.column("y")
-        thinned = thin(view.frame, x, y, self.shape.resolution, view.row_id, geographic, apart=["query_id"])
-        return thinned.selectExpr(*quoted(view.frame.columns))
+        own = quoted(view.frame.columns)
+        return thin(rows.select(*own, "_spacing"), x, y, "_spacing", view.row_id, geographic, ["query_id"]).select(*own)
 
     def _at_listed_values(self, key: str, rows: DataFrame) -> DataFrame:
         view, name = self._view(rows), self.dataset.column(key)
@@ -167,13 +171,14 @@ class _Steps:
             own_steps = f"IF(_{key}_per_point, slice(_{key}_steps, point_no + 1, 1), _{key}_steps)"
             paired = rows.selectExpr("*", f"inline({own_steps if 'point_no' in rows.columns else f'_{key}_steps'})")
             paired = paired.where(f"{along} IN (_lower, _upper) OR _target IS NULL OR _limit IS NOT NULL")
-            paired = with_columns(paired, {"_number": f"IF(_{key}_per_point, NULL, _number)"})
             results = {variable: _read_from_axis(along, quote(variable)) for variable in variables}
         else:
             readings = series.current_readings(rows, others, name, variables, view.row_id)
             readings = self.selection.of(readings.where(any_of(f"{v} IS NOT NULL" for v in quoted(variables))), "TRUE")
             paired = readings.selectExpr("*", f"posexplode(_{key}_values) AS (_number, _target)")
+            paired = paired.where(f"NOT _{key}_per_point OR _number = point_no" if "point_no" in others else "TRUE")
             results = {v: _read_between(key, along, quote(v), is_numeric(rows, v)) for v in variables}
+        paired = with_columns(paired, {"_number": f"IF(_{key}_per_point, NULL, _number)"})
         read = grouped(paired, [*others, "_number", "_target"], results)
         return read.withColumnsRenamed({"_number": _ORDINALS[key], "_target": name})
 
@@ -183,13 +188,13 @@ class _Steps:
             rows, view.columns_without("t"), view.column("t"), view.numeric_variables, _period
         )
 
-    def _resample_at_ticks(self, rows: DataFrame) -> DataFrame:
+    def _resample_at_ticks(self, short_length: str | None, rows: DataFrame) -> DataFrame:
         view, time = self._view(rows), self.dataset.column("t")
         keys = [*view.columns_without("t"), "_in_months", "_length", "_origin", "_is_nearest"]
         rows = rows.selectExpr("*", "_resample = 'nearest' AS _is_nearest")
         if not self.is_grid:
             rows = series.current_readings(rows, keys, time, view.variables, view.row_id)
-        ticks, readings = series.around_ticks(rows, keys, time, view.variables, _period, skip_missing=not self.is_grid)
+        ticks, readings = series.around_ticks(rows, keys, time, view.variables, _period, not self.is_grid, short_length)
         values = {
             name: f"IF(_is_nearest, {reading.value('nearest')}, {reading.value('linear')})"
             for name, reading in readings.items()
@@ -203,8 +208,9 @@ class _Steps:
             name: f"IF({any_of(flag for flag, kept in stays.items() if name not in kept)}, NULL, {quote(name)})"
             for name in view.columns_without()
         }
-        totals = summarise(with_columns(rows, keys), list(keys), view.numeric_variables, OPERATIONS, not self.is_grid)
-        return self.selection.of(totals, _IS_AGGREGATED)
+        reduced, is_sample = with_columns(rows, keys), not self.is_grid
+        totals = summarise(reduced, list(keys), view.numeric_variables, OPERATIONS, is_sample, view.directions)
+        return self.selection.of(totals, "_aggregates")
 
     def _first_rows(self, rows: DataFrame) -> DataFrame:
         view = self._view(rows)

@@ -87,6 +87,17 @@ def geometry_text() -> str:
     return f"IF({as_object(geom)} IS NULL, NULL, to_json(coalesce({field('geofilter.geom.geometry')}, {geom})))"
 
 
+def layer_id() -> str:
+    """The id of the datasource by whose geometries the document filters, or null."""
+    return f"IF({is_absent(field('geofilter.geom.type'))}, {as_string(field('geofilter.geom.id'))}, NULL)"
+
+
+def collection_members() -> str:
+    """The members of the document's FeatureCollection as a list of variants, or null."""
+    is_collection = f"{as_string(field('geofilter.geom.type'))} = 'FeatureCollection'"
+    return f"IF({is_collection}, {as_list(field('geofilter.geom.features'))}, NULL)"
+
+
 def feature_properties() -> str:
     """The properties of the document's Feature as JSON, or null."""
     return f"nullif(to_json({field('geofilter.geom.properties')}), 'null')"
@@ -153,6 +164,14 @@ def _key_messages(keys: pa.Array) -> pa.Array:
     return pa.array(map(unknown_key_message, keys.to_pylist()), pa.string())
 
 
+def warn_of_empty(queries: DataFrame, results: DataFrame) -> None:
+    """Warn once of all ``queries`` whose ``query_id`` none of the ``results`` has."""
+    empty = queries.join(grouped(results, ["query_id"], {}), "query_id", "left_anti")
+    n_empty, first = empty.selectExpr("count(1)", "min(query_id)").first()
+    if n_empty:
+        warnings.warn(f"No data found for {n_empty} queries, such as query {first}", stacklevel=3)
+
+
 def document_times(requests: DataFrame) -> DataFrame:
     """One row per element of each query's times: its ``ordinal``, its ``kind`` and the instant ``time_utc``."""
     times = with_document(requests).selectExpr("query_id", f"posexplode({resolved_times()}) AS (ordinal, _time)")

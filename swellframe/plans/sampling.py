@@ -91,17 +91,30 @@ def _is_closed(grid: Dataset, axis: Axis) -> bool:
     return grid.wraps and axis.size > 0 and axis.ends[1] >= axis.ends[0] + FULL_TURN
 
 
-def placed_on_grid(points: DataFrame, grid: Dataset, axes: Mapping[str, Axis], east: str, north: str) -> DataFrame:
-    """Add ``_at_x`` and ``_at_y``, where to read the grid for a position that is given in its reference system.
+def _placed_on_grid(points: DataFrame, grid: Dataset, axes: Mapping[str, Axis]) -> DataFrame:
+    """Turn each point's position in the grid's reference system into ``_at_x`` and ``_at_y``, where to read the grid.
 
     A point whose ``_interp`` is ``nearest`` is moved onto that node, so that all points can be interpolated alike.
     """
-    for key, wanted in (("x", on_x_axis(east, north, grid, axes[grid.column("x")])), ("y", north)):
+    for key, wanted in (("x", on_x_axis(*_POSITION, grid, axes[grid.column("x")])), ("y", _POSITION[1])):
         axis = axes[grid.column(key)]
         located = axis.locate(points.selectExpr("*", f"{wanted} AS _wanted"), "_wanted", "_wanted")
         moved = f"IF(_interp = 'nearest', {nearest_node('_wanted', axis)}, _wanted)"
         points = located.selectExpr(*quoted(points.columns), f"{moved} AS _at_{key}")
-    return points
+    return points.drop(*_POSITION)
+
+
+@on_unit_vectors
+def sample_by_own_method(
+    grid: Dataset, points: DataFrame, crs: Crs, axes: Mapping[str, Axis], also_at: Sequence[At] = ()
+) -> Dataset:
+    """`sample_positions` for a rectilinear grid and points that each name their method as ``_interp``."""
+    x, y, read_at = grid.column("x"), grid.column("y"), [place.coordinate for place in also_at]
+    across = [name for name in grid.columns_without("x", "y") if name not in read_at]
+    closed, axes = closed_round(grid, axes)
+    placed = _placed_on_grid(reproject(points, x, y, crs, grid.crs, into=_POSITION), closed, axes).drop("_interp")
+    sampled = sample_grid(closed.frame, placed, [At(x, "_at_x"), At(y, "_at_y"), *also_at], grid.variables, across, axes)
+    return grid.with_frame(sampled.drop("_at_x", "_at_y"), crs=crs)
 
 
 def sample_at_points(

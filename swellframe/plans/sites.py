@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,12 +12,11 @@ from swellframe.functions.sql import computed_once, constant, literal, one_of, q
 from swellframe.model.dataset import Dataset
 from swellframe.model.query import INTERPOLATIONS
 from swellframe.operators.axes import read_axes
-from swellframe.operators.directions import as_angles, as_vectors
-from swellframe.operators.interpolate import At, sample_grid
+from swellframe.operators.interpolate import At
 from swellframe.operators.spatial import POINT_TYPES, point_positions, valid_geometries
 from swellframe.plans import documents
 from swellframe.plans.documents import field, setting
-from swellframe.plans.sampling import closed_round, placed_on_grid
+from swellframe.plans.sampling import sample_by_own_method
 from swellframe.session import checkpointed, side_by_side
 
 
@@ -57,20 +55,15 @@ def deliver_site_queries(
         lambda: checkpointed(_site_requests(requests, datasource_id, variables)),
         lambda: read_axes(grid.frame, [x, y, time]),
     )
-    grid, axes = closed_round(grid, axes)
     points = point_positions(asked, ["query_id", "_interp", "_variables", "_is_series", "_times"], x, y)
-    points = placed_on_grid(points, grid, axes, quote(x), quote(y))
     at = quote(time)
     in_range = f"{at} BETWEEN coalesce(get(_times, 0), {at}) AND coalesce(get(_times, 1), {at})"
     ranged = axes[time].spread(points.where("NOT _is_series")).where(in_range)
     listed = points.where("_is_series").selectExpr("*", f"explode(array_distinct(_times)) AS {at}")
-    timed = ranged.unionByName(listed).selectExpr("query_id", "point_no", "_variables", at, "_at_x", "_at_y")
+    timed = ranged.unionByName(listed).drop("_is_series", "_times")
 
-    places = [At(x, "_at_x"), At(y, "_at_y"), At(time, at)]
-    directions = [name for name in variables if name in grid.directions]
-    cells = as_vectors(grid.frame.select(*quoted([x, y, time, *variables])), directions)
-    sampled = as_angles(sample_grid(cells, timed, places, cells.columns[3:], axes=axes), directions)
-    sampled = sampled.sortWithinPartitions("query_id")
+    cells = grid.with_frame(grid.frame.select(*quoted([x, y, time, *variables])))
+    sampled = sample_by_own_method(cells, timed, grid.crs, axes, [At(time, at)]).frame.sortWithinPartitions("query_id")
     values = ", ".join(f"{literal(name)}, double({quote(name)})" for name in variables)
     series = sampled.selectExpr("*", f"stack({len(variables)}, {values}) AS (variable, value)")
     series = series.where("array_contains(_variables, variable)")
@@ -81,7 +74,7 @@ def deliver_site_queries(
         lambda: asked.select("query_id", "properties").write.parquet(f"{folder}/queries"),
     )
     results = SiteResults.read(spark, folder)
-    _warn_of_empty(results)
+    documents.warn_of_empty(results.queries, results.series.where("value IS NOT NULL"))
     return results
 
 
@@ -105,10 +98,3 @@ def _site_requests(requests: DataFrame, datasource_id: str, variables: Sequence[
     asked = asked.where(f"{has_times} AND {one_of('_interp', INTERPOLATIONS)}")
     asked = asked.selectExpr("*", "_kind = 'series' AS _is_series", "_given.time_utc AS _times")
     return valid_geometries(asked, "_geometry", POINT_TYPES).drop("_geometry", "_kind", "_given")
-
-
-def _warn_of_empty(results: SiteResults) -> None:
-    empty = results.queries.join(results.series.where("value IS NOT NULL"), "query_id", "left_anti")
-    n_empty, first = empty.selectExpr("count(1)", "min(query_id)").first()
-    if n_empty:
-        warnings.warn(f"No data found for {n_empty} queries, such as query {first}", stacklevel=3)

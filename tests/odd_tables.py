@@ -107,6 +107,7 @@ def odd_tables() -> dict[str, list[dict]]:
             {"query_id": n, "submitted": hours(300 + n), "workspace": None if n % 9 == 8 else "é/x", "body": body}
             for n, body in enumerate(QUERY_BODIES)
         ],
+        "layer_requests": [{"query_id": n, "submitted": hours(300), "body": body} for n, body in enumerate(LAYER_BODIES)],
         "storage_objects": [
             {"object_name": name, "content_type": "text/csv", "size_bytes": size, "modified": time(), "body": body}
             for name, size, body in STORAGE_OBJECTS
@@ -297,6 +298,54 @@ QUERY_BODIES = [
     None,
 ]
 
+
+def _by_shapes(datasource: str, geom: object, more: dict | None = None, **settings: object) -> str:
+    return _ask(datasource, geofilter={"type": "feature", "geom": geom, **settings}, **more or {})
+
+
+def _collection(*texts: str) -> dict:
+    members = ({"geometry": json.loads(text), "properties": {"n": n}} for n, text in enumerate(texts))
+    return {"type": "FeatureCollection", "features": [None, *members, {"geometry": None}, 7]}
+
+
+_FILTERS = [
+    {"id": "reserves"},
+    {"id": "ab", "type": None},
+    {"id": "series-7", "parameters": {}},
+    _collection(*GEOMETRIES[2:30], GEOMETRIES[2], GEOMETRIES[17]),
+]
+_LAYER_SETTINGS = [
+    ({}, {}),
+    ({"timefilter": {"times": [None, None], "type": None}, "variables": []}, {"resolution": 1.25, "interp": None}),
+    ({"timefilter": {"times": _TIMES[1]}, "variables": ["v10", "tp"]}, {"alltouched": True, "interp": "nearest"}),
+]
+SKIPPED_LAYER_BODIES = {
+    "bad_json": _by_shapes("features", {"id": "leases"})[:-1],
+    "not_a_layer_query": _by_shapes("features", {"id": "leases", "type": "Feature"}),
+    "unknown_datasource": _by_shapes("depth_grid", {"id": "leases"}),
+    "bad_variables": _by_shapes("features", {"id": "leases"}, {"variables": ["hs", None]}),
+    "bad_interp": _by_shapes("features", {"id": "leases"}, interp="cubic"),
+    "bad_resolution": _by_shapes("features", {"id": "leases"}, resolution="1"),
+    "bad_alltouched": _by_shapes("features", {"id": "leases"}, alltouched="true"),
+    "bad_timefilter": _by_shapes("features", {"id": "leases"}, {"timefilter": {"times": ["P1Y", None]}}),
+    "unknown_filter_id": _by_shapes("wave_grid", {"id": "Leases"}),
+    "no_shape": _by_shapes("observations", {"id": "series-14"}),
+}
+LAYER_BODIES = [
+    *SKIPPED_LAYER_BODIES.values(),
+    *(
+        _by_shapes(datasource, geom, more, **settings)
+        for datasource in ("wave_grid", "observations", "features")
+        for geom in _FILTERS
+        for more, settings in _LAYER_SETTINGS
+    ),
+    _by_shapes("observations", _FILTERS[0], {"timefilter": {"times": _TIMES[2]}}),
+    _by_shapes("observations", _FILTERS[0], {"timefilter": {"times": _TIMES[3]}}),
+    _by_shapes("observations", _FILTERS[2], resolution=1e300),
+    _by_shapes("wave_grid", _collection()),
+    None,
+]
+
 STORAGE_OBJECTS = [
     ("archive/", 9, None),
     ("archive/wave_.nc", 1023, ""),

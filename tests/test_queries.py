@@ -33,15 +33,19 @@ def feature(geometry: dict, **settings: object) -> dict:
 
 @pytest.fixture
 def service(spark, store):
-    """A grid with signed longitudes, a table of readings, and two layers of features."""
+    """A grid with signed longitudes, a worldwide one of directions, a table of readings, and two layers of features."""
 
-    def attach(key: str, rows: list, schema: str, **properties: object) -> None:
-        store.attach(Datasource(key, **properties), frame_of(spark, rows, schema))
+    def attach(key: str, rows: list, columns: str, **properties: object) -> None:
+        store.attach(Datasource(key, **properties), frame_of(spark, rows, columns))
 
     places = product([0, 6, 12, 24], [0.0, 10.0], [0.0, 2.0, 4.0], [-2.0, 0.0, 2.0])
     cells = [(hours(t), z, y, x, plane(t, z, y, x), NAN if x == 2 else 1.0) for t, z, y, x in places]
     columns = "t timestamp_ntz, z double, y double, x double, v double, w double"
     attach("grid", cells, columns, container="grid", coordinates={key: key for key in "tzyx"})
+    winds = [(hours(t), y, x, (350.0 + 3 * t + x / 9) % 360) for t, y, x in product([0, 6], [0.0, 4.0], range(0, 360, 90))]
+    circular = {"coords": {"x": {"attrs": {"modulo": 360}}}, "data_vars": {"v": {"attrs": {"modulo": 360}}}}
+    columns = "t timestamp_ntz, y double, x double, v double"
+    attach("globe", winds, columns, container="grid", coordinates={key: key for key in "tyx"}, schema=circular)
     readings = [
         (1, "a", hours(0), 0.0, 0.0, 1.0, "calm"),
         (2, "a", hours(4), 0.0, 0.0, 9.0, None),
@@ -277,6 +281,12 @@ def test_a_workspace_gives_each_result_by_its_id(service):
     assert {key: frame.count() for key, frame in results.items()} == {"few": 3, "1": 2}
 
 
+def collection(*geometries: dict, ids: list | None = None) -> dict:
+    members = [{"type": "Feature", "geometry": own, "id": ids and ids[n]} for n, own in enumerate(geometries)]
+    return {"type": "FeatureCollection", "features": members}
+
+
+SMALL_TRIANGLE_IN_METRES = {"type": "Polygon", "coordinates": [[[1e5, 1e5], [1.2e5, 1e5], [1e5, 1.1e5], [1e5, 1e5]]]}
 LISTED_TIMES = {"type": "series", "times": ["2024-02-09", "-PT9H", "2024-02-10 06:00:00", None]}
 MIXED_DOCUMENTS = [
     {"datasource": "grid"},
@@ -333,10 +343,40 @@ MIXED_DOCUMENTS = [
         "timefilter": {"type": "trajectory", "times": ["-PT9H", "2024-02-10"]},
         "levelfilter": {"type": "trajectory", "levels": [10, 2.5]},
     },
+    *({"datasource": "grid", "geofilter": {"geom": [-2, 0, 1.5, 3.5], "resolution": size}} for size in (1, 3)),
+    {"datasource": "grid", "geofilter": {"geom": [-2, 0, 1.5, 3.5], "alltouched": True}},
+    {"datasource": "grid", "geofilter": feature({"id": "zones"}, resolution=3, alltouched=True)},
+    {"datasource": "grid", "geofilter": feature({"id": "buoys"}, resolution=3), "timefilter": LISTED_TIMES},
+    {"datasource": "grid", "geofilter": feature(collection(TWO_POINTS, TWO_POINTS, ids=[10, 9])), "limit": 3},
+    {"datasource": "grid", "geofilter": feature(collection(TRIANGLE, {"type": "Point", "coordinates": [2, 4]}))},
+    {"datasource": "grid", "geofilter": feature({"type": "MultiPolygon", "coordinates": [TRIANGLE["coordinates"]] * 2})},
+    {"datasource": "grid", "crs": 3857, "geofilter": feature(SMALL_TRIANGLE_IN_METRES, alltouched=True)},
+    {"datasource": "table", "geofilter": {"geom": [-2, 0, 2, 2], "resolution": 1.5}},
+    {"datasource": "table", "geofilter": feature({"id": "buoys"}, resolution=1.5), "aggregate": {"spatial": False}},
+    {"datasource": "table", "crs": 3857, "geofilter": feature(collection(TRIANGLE), resolution=10)},
+    {"datasource": "table", "geofilter": feature(TWO_POINTS, resolution=1e200)},
+    {"datasource": "zones", "geofilter": feature({"id": "buoys"}, resolution=0.5)},
+    {"datasource": "buoys", "geofilter": feature(collection(TRIANGLE))},
+    *(
+        {"datasource": key, "timefilter": {"times": [None, None], "resolution": period, "resample": method}}
+        for key, period, method in [("table", "7min", "linear"), ("table", "50min", "mean"), ("grid", "11min", "nearest")]
+    ),
+    {
+        "datasource": "table",
+        "geofilter": feature(TWO_POINTS, resolution=4),
+        "timefilter": {"type": "trajectory", "times": ["-PT21H", "-PT15H"]},
+    },
+    {"datasource": "globe", "geofilter": feature(TWO_POINTS), "timefilter": {"type": "series", "times": ["-PT21H"]}},
+    {"datasource": "globe", "geofilter": {"geom": [0, 0, 360, 4], "resolution": 200}},
+    {"datasource": "globe", "timefilter": {"times": [None, None], "resolution": "1D", "resample": "mean"}},
+    {"datasource": "globe", "aggregate": {"operations": ["mean", "std"]}},
+    {"datasource": "grid", "geofilter": feature(TRIANGLE, interp="area")},
 ]
+SERVED = ["grid", "globe", "table", "zones", "buoys"]
 REFUSED_DOCUMENTS = {
     "bad_timefilter": {"datasource": "grid", "timefilter": {"times": []}},
     "unknown_datasource": {"datasource": "nowhere"},
+    "unknown_layer": {"datasource": "grid", "geofilter": feature({"id": "table"})},
     "unknown_variable": {"datasource": "grid", "variables": ["hs"]},
     "nothing_to_aggregate": {"datasource": "zones", "aggregate": {}},
     "refused: Query: limit cannot be negative": {"datasource": "grid", "limit": -1},
@@ -350,6 +390,34 @@ def requests_of(spark, documents):
     return frame_of(spark, rows, "query_id bigint, submitted timestamp_ntz, body string")
 
 
+def jobs_taken(service, documents, folder):
+    scheduler = service.spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    service.answer_all(requests_of(service.spark, documents), SERVED).write(folder)
+    return scheduler.numTotalJobs() - before
+
+
+def test_resolutions_periods_and_layers_add_no_jobs_and_a_bad_system_stops_no_other(service, tmp_path):
+    def documents(n_documents):
+        for n in range(n_documents):
+            site = {"type": "Point", "coordinates": [n / 500, 1]}
+            place = [[-2, 0, 4, 4], {"id": "zones"}, {"id": "buoys"}, collection(site), site][n % 5]
+            times = {"times": [None, None], "resolution": f"{n + 1}s"}
+            yield {"datasource": "table", "geofilter": feature(place, resolution=2 + n / 100), "timefilter": times}
+        yield from ({"datasource": "table", "crs": crs} for crs in ("+proj=merc +a=0 +b=0", "+proj=merc +to_meter=0"))
+
+    def plans_and_jobs(n_documents):
+        first_plan = service.spark.range(0)._jdf.queryExecution().id()
+        n_jobs = jobs_taken(service, documents(n_documents), f"{tmp_path}/{n_documents}")
+        return service.spark.range(0)._jdf.queryExecution().id() - first_plan, n_jobs
+
+    # The larger table is dealt out over the cores, and adaptive execution cuts its plans into a few more jobs.
+    assert all(many < 1.25 * few for few, many in zip(plans_and_jobs(5), plans_and_jobs(500)))
+    answers = Answers.read(service.spark, f"{tmp_path}/500")
+    assert_rows(answers.queries.selectExpr("left(status, 7) AS s").groupBy("s").count(), [("ok", 500), ("refused", 2)])
+    assert answers.results.select("result_id").distinct().count() == 500
+
+
 def test_many_documents_of_one_shape_take_no_more_jobs_than_a_few_and_load_by_id(spark, service, tmp_path):
     def document(n):
         site = {"type": "Feature", "properties": {"n": n}, "geometry": {"type": "Point", "coordinates": [n / 500, 1]}}
@@ -362,22 +430,16 @@ def test_many_documents_of_one_shape_take_no_more_jobs_than_a_few_and_load_by_id
             "functions": [{"id": "scale", "args": {"factor": n}, "replace": True}],
         }
 
-    def n_jobs(n_documents):
-        scheduler = spark.sparkContext._jsc.sc().dagScheduler()
-        before = scheduler.numTotalJobs()
-        requests = requests_of(spark, map(document, range(n_documents)))
-        service.answer_all(requests, ["grid"]).write(f"{tmp_path}/{n_documents}")
-        return scheduler.numTotalJobs() - before
-
+    few, many = (jobs_taken(service, map(document, range(n)), f"{tmp_path}/{n}") for n in (5, 500))
     # Adaptive execution may start a few jobs more or less, by the order in which stages end.
-    assert n_jobs(500) <= n_jobs(5) + 5
+    assert many <= few + 5
     loaded = Answers.read(spark, f"{tmp_path}/500").load(120).select("variable", "value", "properties")
     assert_rows(loaded, [("v", 120 * plane(22, 0, 1, 0.24), '{"n":120}'), ("w", None, '{"n":120}')])
 
 
 def test_a_table_of_documents_is_answered_like_each_on_its_own(spark, service):
     documents = [*MIXED_DOCUMENTS, {"description": "again", "datasource": "grid"}, *REFUSED_DOCUMENTS.values()]
-    answers = service.answer_all(requests_of(spark, documents), ["grid", "table", "zones"])
+    answers = service.answer_all(requests_of(spark, documents), SERVED)
 
     statuses = [
         *(("ok", n) for n in range(len(MIXED_DOCUMENTS))), ("ok", 0), *((why, None) for why in REFUSED_DOCUMENTS)
