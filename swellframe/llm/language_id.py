@@ -15,39 +15,52 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from swellframe.functions.sql import constant
 from swellframe.llm.arrays import offsets_of, portions
 from swellframe.llm.corpus import TEXT, on_all_cores
 from swellframe.llm.scripts import LONGEST_GRAM, MARK, N_CLASSES, N_FEATURES, Alphabet, Words
 from swellframe.llm.viterbi import Spans, best_spans
 from swellframe.operators.aggregate import grouped
+from swellframe.operators.joins import fixed_row_bytes, sized
 from swellframe.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 UNDETERMINED = "und"
 
-# With this many languages a model takes 128 MiB, which every executor gets a copy of.
-MOST_LANGUAGES = 1024
-
 # Scores are log probabilities in these whole units per nat, so that decoding is exact.
 _UNITS = 64
 _SMOOTHING = 0.05
 _LEAST_SCRIPT_SHARE = 0.01
 
+# A task decodes this many bytes of text times languages at once, but no less than one text.
+_DECODED_AT_ONCE = 2**25
+
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "lang": pa.string()})
 _VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "spans": pa.list_(_SPAN)})
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each of the ``languages``, most frequent first: its n-grams' log probabilities and the scripts it writes."""
+    """For each of any number of ``languages``, most frequent first: its n-grams and the scripts that it ``writes``.
+
+    Only the n-grams ``seen`` in a language are held, with their ``log_probabilities``; ``offsets`` part both by
+    language. So a stray label takes no more room than the text that bears it.
+    """
 
     languages: tuple[str, ...]
+    offsets: np.ndarray
+    seen: np.ndarray
     log_probabilities: np.ndarray
     writes: np.ndarray
     alphabet: Alphabet
 
+    def table(self, language: int) -> np.ndarray:
+        """The log probability of every n-gram feature in the language with that number."""
+        own = slice(*self.offsets[language : language + 2])
+        table = np.full(N_FEATURES, _log_probability(np.float32(0)))
+        table[self.seen[own]] = self.log_probabilities[own]
+        return table
+
     def label(self, texts: pa.Array, switch_penalty: float) -> pa.StructArray:
         """``lang_pred``, ``score`` and ``spans`` of each text, as `identify_languages` describes them."""
         words = self.alphabet.words(texts)
@@ -84,7 +97,7 @@ class LanguageModel:
         features, starts = list(words.features()), offsets_of(words.length + 1)[:-1]
         allowed = self.writes[candidates][:, words.script]
         scores = np.empty(allowed.shape, np.int64)
-        for row, table in zip(scores, self.log_probabilities[candidates]):
+        for row, table in zip(scores, map(self.table, candidates)):
             row[:] = np.add.reduceat(sum(table.take(grams) for grams in features), starts, dtype=np.int64)
         scores = np.where(allowed, scores // LONGEST_GRAM, -(2**62))
         return np.maximum(scores - scores.max(axis=0), np.where(allowed, -penalty, -2 * penalty - 1)).astype(np.int32)
@@ -106,10 +119,8 @@ def train_language_model(labelled: DataFrame, max_documents_per_language: int =
     """
     labelled = labelled.where("lang IS NOT NULL").selectExpr("string(lang) AS lang", f"{TEXT} AS text")
     totals = grouped(labelled, ["lang"], {"n_rows": "count(1)", "n_texts": "count(DISTINCT xxhash64(text))"})
-    n_texts = dict(totals.orderBy(F.desc("n_rows"), "lang").select("lang", "n_texts").take(MOST_LANGUAGES + 1))
-    if len(n_texts) > MOST_LANGUAGES:
-        raise ValueError(f"The labels name more than {MOST_LANGUAGES} languages")
-    languages, alphabet = tuple(n_texts), Alphabet()
+    totals = totals.toArrow().sort_by([("n_rows", "descending"), ("lang", "ascending")])
+    languages, alphabet = tuple(totals["lang"].to_pylist()), Alphabet()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,14 +131,17 @@ def train_language_model(labelled: DataFrame, max_documents_per_language: int =
                 seen = np.flatnonzero(counts)
                 yield pa.record_batch({"language": np.full(len(seen), language), "slot": seen, "n": counts[seen]})
 
-    sample = _sample(labelled, n_texts, max_documents_per_language)
+    sample = _sample(labelled, totals, max_documents_per_language)
     counted = sample.mapInArrow(count, "language long, slot long, n long")
     found = grouped(counted, ["language", "slot"], {"n": "sum(n)"}).toArrow()
-    counts = np.zeros((len(languages), N_FEATURES + N_CLASSES), np.float32)
-    counts[found["language"].to_numpy(), found["slot"].to_numpy()] = found["n"].to_numpy()
-    grams, scripts = (part / np.maximum(part.sum(axis=1, keepdims=True), 1) for part in np.hsplit(counts, [N_FEATURES]))
-    log_probabilities = np.log((1 - _SMOOTHING) * grams + _SMOOTHING / N_FEATURES) * _UNITS
-    return LanguageModel(languages, log_probabilities.astype(np.int16), scripts >= _LEAST_SCRIPT_SHARE, alphabet)
+    found = found.sort_by([("language", "ascending"), ("slot", "ascending")])
+    language, slot, n = (column.to_numpy() for column in found.columns)
+    is_script = slot >= N_FEATURES
+    share = (n / np.bincount(2 * language + is_script, n)[2 * language + is_script]).astype(np.float32)
+    writes = np.zeros((len(languages), N_CLASSES), bool)
+    writes[language[is_script], slot[is_script] - N_FEATURES] = share[is_script] >= _LEAST_SCRIPT_SHARE
+    offsets, seen = np.searchsorted(language[~is_script], np.arange(len(languages) + 1)), slot[~is_script]
+    return LanguageModel(languages, offsets, seen.astype(np.uint16), _log_probability(share[~is_script]), writes, alphabet)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, switch_penalty: float = 12.0) -> DataFrame:
@@ -139,7 +153,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, switch_penalt
 
     A text that is null or has no letter is ``und`` with score 0 and no spans, and so is every text if the model knows
     no language. Letters of a script that no language writes add nothing to the score; a text of those alone gets the
-    most frequent language. Null and repeated ids are returned as they come, and other columns are ignored.
+    most frequent language. A very long text is decoded whole, in memory for its words times the languages that write
+    its scripts. Null and repeated ids are returned as they come, and other columns are ignored.
     """
     texts = on_all_cores(documents.select("doc_id", "text"))
     return texts.select("doc_id", _verdict(model, switch_penalty).alias("verdict")).select("doc_id", "verdict.*")
@@ -162,19 +177,25 @@ def keep_identified(
 def _verdict(model: LanguageModel, switch_penalty: float) -> Column:
     @F.arrow_udf(from_arrow_type(_VERDICT))
     def label(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([model.label(texts[rows], switch_penalty) for rows in portions(texts)])
+        most_bytes = max(_DECODED_AT_ONCE // max(len(model.languages), 32), 1)
+        return pa.concat_arrays([model.label(texts[rows], switch_penalty) for rows in portions(texts, most_bytes)])
 
     # Spark would else run the function again for every filter on its result.
     return label.asNondeterministic()(F.expr(TEXT))
 
 
-def _sample(labelled: DataFrame, n_texts: dict[str, int], most: int) -> DataFrame:
+def _log_probability(share: np.ndarray) -> np.ndarray:
+    """The smoothed score of an n-gram that makes up a share of all those of a language."""
+    return (np.log((1 - _SMOOTHING) * share + _SMOOTHING / N_FEATURES) * _UNITS).astype(np.int16)
+
+
+def _sample(labelled: DataFrame, totals: pa.Table, most: int) -> DataFrame:
     """``language`` number and ``text`` of the ``most`` distinct texts of each language with the lowest hashes."""
-    number = f"array_position({constant(list(n_texts), 'array<string>')}, lang) - 1 AS language"
-    drawn = labelled.selectExpr(number, "text", "xxhash64(text) AS _draw")
+    numbered = totals.append_column("language", pa.array(np.arange(len(totals))))
+    languages = sized(labelled.sparkSession.createDataFrame(numbered), numbered.nbytes + len(totals) * fixed_row_bytes(4))
+    drawn = labelled.join(languages, "lang").selectExpr("language", "n_texts", "text", "xxhash64(text) AS _draw")
     # Texts that are far from being among the lowest are left out before anything is sorted.
-    shares = [min((2 * most + 100) / n, 1.0) for n in n_texts.values()]
-    likely = drawn.where(f"_draw / {2.0**64}D + 0.5D <= {constant(shares, 'array<double>')}[int(language)]")
+    likely = drawn.where(f"_draw / {2.0**64}D + 0.5D <= {2 * most + 100} / n_texts")
     distinct = likely.dropDuplicates(["language", "_draw"])
     placed = distinct.selectExpr("*", "row_number() OVER (PARTITION BY language ORDER BY _draw) AS _place")
     return placed.where(f"_place <= {most}").select("language", "text")

@@ -1,11 +1,18 @@
 """Language identification. The languages here are made up for the tests."""
 
+import math
 import random
-from itertools import pairwise
+import unicodedata
+import zlib
+from collections import Counter
+from functools import cache
+from itertools import groupby, pairwise
 
 import numpy as np
 import pytest
+import regex
 
+from swellframe.llm import jobs
 from swellframe.llm.language_id import identify_languages, keep_identified, train_language_model
 from swellframe.llm.viterbi import best_spans
 from tests.llm.samples import documents_of, prose
@@ -77,6 +84,74 @@ def test_copies_do_not_shrink_what_a_language_learns_from(spark):
     assert np.array_equal(found.log_probabilities, expected.log_probabilities)
 
 
+def test_thousands_of_stray_labels_are_learnt_like_any_other(spark):
+    rows = [(n, say("ka", 60, n), "ka") for n in range(30)] + [(n, say("br", 3, n), f"x{n}") for n in range(30, 2030)]
+    many = train_language_model(documents_of(spark, [*rows, (0, say("el", 40), "el")], ", lang string"))
+    assert len(many.languages) == 2002 and many.seen.nbytes < 2**20
+    found = identify_languages(documents_of(spark, [(1, say("ka", 900, 99)), (2, say("el", 9, 1))]), many)
+    assert_rows(found.select("doc_id", "lang_pred"), [(1, "ka"), (2, "el")])
+
+
+def plain_words(text):
+    """Each word's letters, script, and hashed n-grams of 1 to 4 characters that end at a letter or after the last."""
+    for word in regex.findall(r"\p{L}+", (text or "").lower()):
+        grams, hashes = [], [0] * (len(word) + 1)
+        for n in range(4):
+            hashes = [((h ^ h >> 15) + ord(c)) * 0x9E3779B1 % 2**32 for h, c in zip([n << 24, *hashes], word + " ")]
+            grams += [h >> 16 for h in hashes]
+        yield len(word), unicodedata.name(word[0]).split()[0], grams
+
+
+def identified_plainly(taught: dict, text, penalty=12 * 64):
+    """The language, the score and the number of spans, by a textbook Viterbi pass that keeps whole paths."""
+    words, paths = list(plain_words(text)), {lang: (0, []) for lang in taught}
+    if not words:
+        return "und", 0.0, 0
+    for length, script, grams in words:
+        raw = {lang: sum(map(table, grams)) // 4 for lang, (scripts, table) in taught.items() if script in scripts}
+        own = {lang: max(raw[lang] - max(raw.values()), -penalty) if lang in raw else -2 * penalty - 1 for lang in taught}
+        top, leading = max(paths.values(), key=lambda path: path[0])
+        paths = {lang: path if path[0] >= top - penalty else (top - penalty, leading) for lang, path in paths.items()}
+        paths = {lang: (total + own[lang], [*steps, (lang, length, raw, own)]) for lang, (total, steps) in paths.items()}
+    letters, trusted = Counter(dict.fromkeys(taught, 0)), Counter()
+    spans = [list(span) for _, span in groupby(max(paths.values(), key=lambda path: path[0])[1], lambda step: step[0])]
+    for span in spans:
+        lang, n_letters = span[0][0], sum(step[1] for step in span)
+        rivals = {rival for step in span for rival in step[2]}
+        letters[lang] += n_letters
+        trusted[lang] += n_letters / sum(math.exp(min(sum(s[3][r] - s[3][lang] for s in span), 0) / 64) for r in rivals)
+    best = max(letters, key=letters.get)
+    return best, trusted[best] / letters.total(), len(spans)
+
+
+def learnt_plainly(texts):
+    words = [word for text in set(texts) for word in plain_words(text)]
+    counts = Counter(gram for _, _, grams in words for gram in grams)
+    total = counts.total()
+
+    @cache
+    def score(gram):
+        return int(np.log(0.95 * np.float32(counts[gram] / total) + 0.05 / 2**16) * 64)
+
+    return {script for _, script, _ in words}, score
+
+
+def test_the_job_predicts_and_scores_as_a_plain_model_does(spark, tmp_path):
+    rng, dialects = random.Random(9), SYLLABLES | {"ko": "ka to mi su no"}
+    labels = [lang for n, lang in enumerate(dialects) for _ in range(60 - 10 * n)]
+    rows = [(n, prose(rng, 20, dialects[lang]), lang) for n, lang in enumerate(labels)]
+    parts = ([prose(rng, rng.randint(1, 9), rng.choice([*dialects.values()])) for _ in range(n % 4)] for n in range(150))
+    rows += [(1000 + n, ", ".join(own).title(), None) for n, own in enumerate(parts)]
+    documents_of(spark, rows, ", lang string").write.parquet(str(tmp_path / "documents.parquet"))
+
+    held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id, *_ in rows}
+    teaching = [(text, lang) for doc_id, text, lang in rows if lang and not held_out[doc_id]]
+    by_frequency = Counter(sorted(lang for _, lang in teaching)).most_common()
+    taught = {lang: learnt_plainly([text for text, own in teaching if own == lang]) for lang, _ in by_frequency}
+    expected = [(doc_id, held_out[doc_id], *identified_plainly(taught, text)) for doc_id, text, _ in rows]
+    assert_rows(jobs.predicted_languages(spark, str(tmp_path)), expected)
+
+
 def test_without_labels_nothing_is_determined_and_no_rows_give_no_rows(spark):
     ignorant = train_language_model(documents_of(spark, [], ", lang string"))
     assert_rows(identify_languages(documents_of(spark, [(1, "kato")]), ignorant), [(1, "und", 0.0, [])])
