@@ -3,22 +3,31 @@
 A short item inside a long document has almost no Jaccard similarity with it, so signatures of one length would miss
 it. As in Zhu, Nargesian, Pu and Miller, "LSH Ensemble" (2016), documents are partitioned by size, and the search is
 tuned for each partition by its upper bound. Signatures are bottom-k MinHash: a set's smallest hashes, in order.
+Each item probes them as deep as its own size calls for. It leaves out the shingles that many documents have, such as a
+question stem, since those would pair it with all of them.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from swellframe.functions.sql import computed_once, let, literal
 from swellframe.llm.corpus import KEY, TEXT, keyed_rows, keyed_texts, on_all_cores
-from swellframe.llm.scaling import Sieve, stored, stored_with_totals
+from swellframe.llm.scaling import Sieve, join_groups, salted, salted_groups, stored, stored_with_totals
 from swellframe.operators.aggregate import grouped
-from swellframe.operators.joins import fixed_row_bytes, sized
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
-_WORDS = f"regexp_extract_all(lower(text), {literal(_WORD)}, 0)"
+
+# The scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana, and the Han ideographs.
+_UNSPACED = (
+    r"[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{323AF}]"
+)
+_WORDS = f"regexp_extract_all(regexp_replace(lower(text), {literal(_UNSPACED)}, ' $0 '), {literal(_WORD)}, 0)"
 
 # A shingle's text and its hash. Each gives the same for a list of words as for those words one by one.
 _JOINED = "concat_ws(' ', {})"
@@ -27,6 +36,12 @@ _HASHED = "xxhash64({})"
 # The upper bounds of neighbouring size partitions differ by this factor.
 _PARTITION_RATIO = 2 ** (1 / 8)
 
+# A shingle is common if more documents than this have it.
+_RARE_DOCUMENTS = 8
+
+# An item draws a warning if it is found in more than this share of all documents, and in more than a few.
+_SUSPICIOUS_SHARE = 0.05
+
 
 def find_leaks(
     documents: DataFrame,
@@ -37,13 +52,14 @@ def find_leaks(
 ) -> DataFrame:
     """The pairs of ``doc_id`` and ``item_id`` in which the document holds ``min_containment`` of the item or more.
 
-    Words are runs of letters and digits, in lower case, and a shingle is ``shingle_words`` of them in a row.
-    ``containment`` is ``n_shared`` over ``n_shingles``, the item's distinct shingles, counted exactly on the words.
-    No pair is false, and the search misses a true one with a probability below ``miss_rate``.
+    Words are runs of letters and digits, in lower case, or single characters of a script without spaces. A shingle is
+    ``shingle_words`` of them in a row. ``containment`` is ``n_shared`` over ``n_shingles``, the item's distinct
+    shingles, counted exactly on the words. No pair is false, and the search misses a true one with a probability below
+    ``miss_rate``. An item that is found in much of the corpus is likely a mere phrase, and draws a warning.
 
     An item with fewer words is one shingle, found where a document has all those words in a row. A text that is null
-    or has no word matches nothing. Repeated rows give one pair, and null ids are returned as null. Other columns are
-    ignored, and an empty table on either side gives no pairs.
+    or has no word matches nothing, and a very long one is searched whole. Repeated rows give one pair, and null ids are
+    returned as null. Other columns are ignored, and an empty table on either side gives no pairs.
     """
     leaks = _leaks(documents, benchmark, min_containment, shingle_words, miss_rate)
     return leaks.selectExpr("doc_id", "item_id", "n_shared", "n_shingles", "n_shared / n_shingles AS containment")
@@ -57,11 +73,16 @@ def drop_leaks(
     miss_rate: float = 1e-6,
 ) -> DataFrame:
     """The rows of ``documents``, with all their columns, in which `find_leaks` finds no item."""
-    leaky = stored(_leaks(documents, benchmark, min_containment, shingle_words, miss_rate).select(*KEY))
+    leaky = _leaks(documents, benchmark, min_containment, shingle_words, miss_rate).select(*KEY)
     rows, sieve = keyed_rows(documents), Sieve(leaky, "_id")
     return sieve.held_back(rows).unionByName(sieve.passing(rows).join(leaky, KEY, "left_anti")).select("_columns.*")
 
 
+def leaks_per_item(leaks: DataFrame) -> DataFrame:
+    """For each ``item_id`` among the pairs of `find_leaks`, the ``n_documents`` that hold it, the most first."""
+    return grouped(leaks, ["item_id"], {"n_documents": "count(1)"}).orderBy(F.desc("n_documents"), "item_id")
+
+
 def _leaks(
     documents: DataFrame, benchmark: DataFrame, min_containment: float, shingle_words: int, miss_rate: float
 ) -> DataFrame:
@@ -76,50 +97,76 @@ def _leaks(
         ),
     )
     needed = f"greatest(int(ceil(size(_shingles) * {literal(float(min_containment))} - 1e-9)), 1) AS _needed"
-    items, totals = stored_with_totals(
-        items.where("size(_shingles) > 0").selectExpr("*", needed),
-        least_needed="min(_needed)",
-        lengths="collect_set(_length)",
-        n_shingles="sum(size(_shingles))",
-        n_bytes="sum(octet_length(array_join(_shingles, '')))",
-    )
-    index_bytes = (totals["n_shingles"] or 0) * fixed_row_bytes(3)
+    items = items.where("size(_shingles) > 0").selectExpr("*", needed, "bigint(size(_shingles)) AS n_shingles")
+    items, totals = stored_with_totals(items, lengths="collect_set(_length)")
     lengths = sorted(totals["lengths"] or [shingle_words])
-
     texts = keyed_texts(on_all_cores(documents.select("doc_id", "text")))
-    candidates = stored(_candidates(texts, items, index_bytes, totals["least_needed"] or 1, lengths, miss_rate))
-
-    suspects = Sieve(candidates, "_id").passing(texts).join(candidates, KEY, "left_semi").dropDuplicates(KEY)
-    theirs = suspects.selectExpr(*KEY, "doc_id", f"explode({_of_document(_JOINED, lengths)}) AS _shingle")
-    sought = sized(items.selectExpr("_item", "explode(_shingles) AS _shingle"), index_bytes + (totals["n_bytes"] or 0))
-    shared = grouped(theirs.join(sought, "_shingle"), [*KEY, "doc_id", "_item"], {"n_shared": "count(1)"})
-    sizes = items.selectExpr("_item", "item_id", "_needed", "bigint(size(_shingles)) AS n_shingles")
-    verified = shared.join(candidates, [*KEY, "_item"], "left_semi").join(sized(sizes, index_bytes), "_item")
-    return verified.where("n_shared >= _needed")
+    candidates = stored(_candidates(texts, items, lengths, miss_rate))
+    leaks = stored(_verified(candidates, texts, items, lengths))
+    _warn_of_phrases(leaks, documents)
+    return leaks
 
 
-def _candidates(
-    texts: DataFrame, items: DataFrame, index_bytes: int, least_needed: int, lengths: Sequence[int], miss_rate: float
-) -> DataFrame:
+def _candidates(texts: DataFrame, items: DataFrame, lengths: Sequence[int], miss_rate: float) -> DataFrame:
     """The distinct pairs of a document's `KEY` and an ``_item`` whose signatures meet.
 
-    If s of an item's m hashes are in a document, the smallest of them is among the item's first m - s + 1. It is
-    beyond the first k of a document with u hashes or fewer with a probability below (1 - k / u) ** s. That sets how
-    deep each item probes the signatures of each partition, and the shortest item sets how long they are.
+    If a document with u hashes or fewer has s of an item's, the smallest of them is beyond its first k with a
+    probability below (1 - k / u) ** s. That sets how deep an item probes the signatures of each partition.
     """
+    hashes = items.selectExpr("_item", "_needed", "n_shingles", "explode(_hashes) AS _hash")
+    bound = f"pow({_PARTITION_RATIO}D, ceil(log({_PARTITION_RATIO}D, size(_hashes) + 1))) AS _bound"
+    ranked = (
+        texts.selectExpr(*KEY, computed_once(_hashes=f"sort_array({_of_document(_HASHED, lengths)})"))
+        .selectExpr(*KEY, "_hashes", bound)
+        .selectExpr(*KEY, "_bound", "posexplode(_hashes) AS (_depth, _hash)")
+    )
+    # A hash that no item has is never probed, so it is not kept.
+    ranked = stored(Sieve(hashes, "_hash").passing(ranked))
+    probes = _probes(hashes, grouped(ranked, ["_hash"], {"_n_documents": "count(1)"}))
+    depth = f"ceil(_bound * (1 - pow({literal(float(miss_rate))}, 1 / _n_certain)))"
+    return _joined(ranked, probes, "_hash").where(f"_depth < {depth}").select(*KEY, "_item").distinct()
 
-    def depth(needed: str) -> str:
-        return f"int(ceil(_bound * (1 - pow({literal(float(miss_rate))}, 1 / {needed}))))"
 
-    bound = f"pow({_PARTITION_RATIO}D, ceil(log({_PARTITION_RATIO}D, size(_hashes) + 1)))"
-    signatures = (
-        texts.selectExpr(*KEY, computed_once(_hashes=f"sort_array({_of_document(_HASHED, lengths)})"))
-        .selectExpr(*KEY, "_hashes", f"{bound} AS _bound")
-        .selectExpr(*KEY, "_bound", f"posexplode(slice(_hashes, 1, {depth(str(least_needed))})) AS (_depth, _hash)")
+def _probes(hashes: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """The signature of each ``_item``, and the ``_n_certain`` of its remaining hashes that any leak of it has.
+
+    An item of m shingles, of which a leak has s, leaves out up to s - 1 common ones, the commonest first. If those are
+    c, a leak has s - c of the others, and the smallest of these is among the item's smallest m - s + 1.
+    """
+    counted = hashes.join(frequencies.where(f"_n_documents > {_RARE_DOCUMENTS}"), "_hash", "left")
+    # Ties must not go by the hash itself, or those that remain would no longer be spread evenly.
+    commonest = "row_number() OVER (PARTITION BY _item ORDER BY _n_documents DESC, xxhash64(_hash))"
+    remaining = counted.selectExpr("*", f"_n_documents IS NULL OR {commonest} >= _needed AS _remains").where("_remains")
+    placed = remaining.selectExpr(
+        "*",
+        "row_number() OVER (PARTITION BY _item ORDER BY _hash) AS _place",
+        "greatest(_needed - n_shingles + count(1) OVER (PARTITION BY _item), 1) AS _n_certain",
     )
-    probes = items.selectExpr("_item", "_needed", "explode(slice(_hashes, 1, size(_shingles) - _needed + 1)) AS _hash")
-    met = signatures.join(sized(probes, index_bytes), "_hash").where(f"_depth < {depth('_needed')}")
-    return met.select(*KEY, "_item").distinct()
+    return placed.where("_place <= n_shingles - _needed + 1").select("_hash", "_item", "_n_certain")
+
+
+def _verified(candidates: DataFrame, texts: DataFrame, items: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """The candidate pairs that share enough shingles, word for word. An item meets only its own candidates."""
+    suspects = Sieve(candidates, "_id").passing(texts).join(candidates, KEY, "left_semi").dropDuplicates(KEY)
+    held = suspects.selectExpr(*KEY, "doc_id", f"explode({_of_document(_JOINED, lengths)}) AS _shingle")
+    held = Sieve(items.selectExpr("explode(_shingles) AS _shingle"), "_shingle").passing(held)
+    pair = [*KEY, "_item", "item_id", "_needed", "n_shingles"]
+    sought = _joined(candidates, items, "_item").selectExpr(*pair, "explode(_shingles) AS _shingle")
+    shared = sought.join(held.hint("merge"), [*KEY, "_shingle"])
+    return grouped(shared, [*pair, "doc_id"], {"n_shared": "count(1)"}).where("n_shared >= _needed")
+
+
+def _joined(of_documents: DataFrame, of_items: DataFrame, key: str) -> DataFrame:
+    """Join on a key that most documents may have, dealing those over many tasks."""
+    rows = salted(of_documents, *KEY)
+    return join_groups(rows, salted_groups(rows, [key], {}).join(of_items, key).hint("merge"), [key]).drop("_salt")
+
+
+def _warn_of_phrases(leaks: DataFrame, documents: DataFrame) -> None:
+    item_id, n_found = leaks_per_item(leaks).first() or (None, 0)
+    if n_found > _RARE_DOCUMENTS and n_found > _SUSPICIOUS_SHARE * (n_documents := documents.count()):
+        message = f"Item {item_id} is in {n_found} of {n_documents} documents and may be a mere phrase; see leaks_per_item"
+        warnings.warn(message, stacklevel=4)
 
 
 def _of_item(function: str, n_words: int) -> str:

@@ -63,7 +63,8 @@ def without_repeated_lines(rows: list[Row], min_lines: int, long_line_chars: int
 
 def leaks(rows: list[Row], items: list[Row], least: Fraction, n_words: int = 5) -> list[tuple]:
     def words_of(text: str | None) -> list[str]:
-        return regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
+        spaced = regex.sub(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]", r" \g<0> ", (text or "").lower())
+        return regex.findall(r"[\p{L}\p{M}\p{N}]+", spaced)
 
     def shingles(text: str | None, *lengths: int) -> set:
         words = words_of(text)

@@ -3,7 +3,10 @@
 import random
 from fractions import Fraction
 
-from swellframe.llm.decontamination import drop_leaks, find_leaks
+import pytest
+
+from swellframe.llm import decontamination
+from swellframe.llm.decontamination import drop_leaks, find_leaks, leaks_per_item
 from tests.llm import brute_force
 from tests.llm.samples import awkward_rows, documents_of, edited, prose, with_clashing_columns
 from tests.support import assert_rows, frame_of
@@ -52,6 +55,32 @@ def test_an_item_shorter_than_a_shingle_is_found_as_a_whole(spark, any_limits):
     assert_rows(drop_leaks(documents, benchmark).select("doc_id"), [(6,)])
 
 
+def test_a_shared_question_stem_makes_no_candidates(spark, monkeypatch):
+    # The questions are made up for the test.
+    rng, stem = random.Random(8), "which one of the following statements about the passage above is most likely true"
+    items = [(n, f"{stem} q{n} {prose(rng, rng.randint(3, 30))}") for n in range(500)]
+    rows = [(n, f"{prose(rng, 40)} {stem if n >= 30 else items[n % 3][1]} {prose(rng, 40)}") for n in range(2000)]
+    verify, n_candidates = decontamination._verified, []
+
+    def counting(candidates, *others):
+        n_candidates.append(candidates.count())
+        return verify(candidates, *others)
+
+    monkeypatch.setattr(decontamination, "_verified", counting)
+    found = find_leaks(documents_of(spark, rows), items_of(spark, items))
+    assert_rows(found.select("doc_id", "item_id"), [(n, n % 3) for n in range(30)])
+    assert n_candidates == [30]
+
+
+def test_an_item_inside_a_sentence_without_spaces_is_found_and_a_mere_phrase_draws_a_warning(spark):
+    # The items and documents are made up for the test.
+    items = [(1, "明天外海的浪有多高"), (2, "The")]
+    rows = [(0, "请问明天外海的浪有多高呢"), (1, "外海的浪明天有多高"), *((n, f"the {n}") for n in range(2, 40))]
+    with pytest.warns(UserWarning, match="Item 2 is in 38 of 40 documents"):
+        found = find_leaks(documents_of(spark, rows), items_of(spark, items))
+    assert [tuple(row) for row in leaks_per_item(found).collect()] == [(2, 38), (1, 1)]
+
+
 def test_an_empty_table_on_either_side_gives_no_pairs(spark):
     some = [(1, "one two three four five six")]
     assert find_leaks(documents_of(spark, []), items_of(spark, some)).isEmpty()
