@@ -1,13 +1,21 @@
 """Mixing sources to target weights."""
 
+import math
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
+from itertools import cycle
 
 import pytest
 
+from swellframe.llm import jobs
+from swellframe.llm.corpus import KEY_ITEMS, read_table
 from swellframe.llm.mixing import mix_sources, plan_mix
+from tests.llm.brute_force import WORD
 from tests.llm.samples import documents_of
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, table_rows
+
+DRAW = "xxhash64(0L, _id, _version)"
 
 
 def targets_of(sizes: dict, weights: dict) -> dict:
@@ -49,6 +57,27 @@ def test_sources_come_within_half_a_document_of_their_capped_targets(spark, rows
     assert_rows(mixed.select("doc_id"), [(row[0],) for row in plan for _ in range(row[5])])
 
 
+def test_the_job_takes_the_documents_that_a_plain_pareto_ranking_takes(spark, given_tables):
+    # Only the random numbers come from Spark.
+    hashes = read_table(spark, given_tables, "documents").selectExpr("doc_id", *KEY_ITEMS)
+    draws = {key: (h % 2**64 // 2**12 + 0.5) / 2**52 for key, h in rows_of(hashes.selectExpr("doc_id", DRAW))}
+    sources, expected = defaultdict(dict), []
+    for row in table_rows(given_tables, "documents"):
+        sources[row["source"]][row["doc_id"]] = len(re.findall(WORD, row["text"] or ""))
+    names = sorted(sources, key=lambda name: (name is None, name or ""))
+    totals = {name: sum(sources[name].values()) for name in names}
+    for name, target in targets_of(totals, dict(zip(names, cycle([5, 2, 1])))).items():
+        sizes, (whole, rest) = sources[name], divmod(target, totals[name])
+        mass = sum(size * math.log(1 + size) for size in sizes.values())
+        chances = {key: min(rest * math.log(1 + size) / mass, 1) for key, size in sizes.items()}
+        odds = {key: draws[key] / (1 - draws[key]) * (1 - p) / p if p else math.inf for key, p in chances.items()}
+        for key in sorted(sizes, key=lambda key: (odds[key], key)):
+            copies = int(whole + (sizes[key] / 2 < rest)) if sizes[key] else 0
+            expected.append((key, sizes[key], totals[name], float(target), copies * sizes[key], copies))
+            rest -= sizes[key]
+    assert_rows(jobs.source_mix(spark, given_tables), expected)
+
+
 def test_documents_are_drawn_in_proportion_to_their_importance(spark):
     rows = [(n, "w " * (1 + 2 * (n % 2)), "only") for n in range(6000)] + [(-1, "w " * 12_000, "unwanted")]
     plan = plan_mix(documents_of(spark, rows, ", source string"), {"only": 1}, budget=0.25, importance="size")
