@@ -21,6 +21,7 @@ from swellframe.operators.joins import union_all
 from swellframe.operators.series_log import final_readings, replay_log
 from swellframe.session import checkpointed, measured, side_by_side
 from swellframe.sources.files import Files
+from swellframe.sources.stored import Layout
 from swellframe.sources.versioned import Staged, VersionedTable, free_storage
 
 
@@ -35,13 +36,14 @@ class Registry:
     """Three tables under ``root``: the catalog's ``entries``, the ``readings`` of all series, and ``refusals``.
 
     Readings are spread over ``buckets`` by their datasource's id, so that loading or deleting a few series touches
-    only their buckets. The number is fixed when readings are first stored; aim at some tens of gigabytes per bucket.
+    only their buckets, and each bucket is partitioned by ``period`` of time, so that a sweep rewrites only the periods
+    that lose readings. Both are fixed when readings are first stored; aim at some tens of gigabytes per partition.
 
     Once `index_texts` has been called, a search index lies beside the catalog and changes in the same step as it does.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
-        self.spark, self.root, self._buckets, files = spark, root, buckets, Files(spark, root)
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 8, period: str = "month"):
+        self.spark, self.root, self._buckets, self._period, files = spark, root, buckets, period, Files(spark, root)
         self.entries = VersionedTable(spark, f"{root}/entries", files)
         self.readings = VersionedTable(spark, f"{root}/readings", files)
         self.refusals = VersionedTable(spark, f"{root}/refusals", files)
@@ -50,10 +52,19 @@ class Registry:
     def buckets(self) -> int:
         return self.readings.version.notes.get("buckets", self._buckets)
 
+    @property
+    def period(self) -> str | None:
+        """None for readings that were stored by bucket alone."""
+        return self.readings.version.notes.get("period") if self.readings.version.number else self._period
+
     @property
     def _bucket(self) -> str:
         return f"crc32(datasource_id) % {self.buckets}"
 
+    @property
+    def _partition(self) -> str:
+        return f"concat_ws('@', {self._bucket}, {Layout('time_utc', self.period).key_sql if self.period else 'NULL'})"
+
     @property
     def _index(self) -> TextIndex:
         return TextIndex(self.spark, f"{self.root}/text_index", self.entries.version.notes.get("text_index", ()))
@@ -65,7 +76,7 @@ class Registry:
         self._publish(staged, None)
 
     def index_texts(self) -> None:
-        """Index the whole catalog for `search`. Every later change adds a segment, and calling this again merges them."""
+        """Index the whole catalog for `search`. Each later change adds a segment; calling this again merges them."""
         self.entries.commit(text_index=self._index.rebuilt(self.entries.read()).segments)
 
     def search(self, searches: DataFrame, text: str, limit: int) -> DataFrame:
@@ -78,7 +89,8 @@ class Registry:
     def load(self, datasource_id: str) -> DataFrame:
         """The stored readings of one series."""
         bucket = str(zlib.crc32(datasource_id.encode()) % self.buckets)
-        return self.readings.read(bucket.__eq__).where(f"datasource_id = {literal(datasource_id)}")
+        own_bucket = self.readings.read(self._partitions_of({bucket}).__contains__)
+        return own_bucket.where(f"datasource_id = {literal(datasource_id)}")
 
     def replay(self, requests: DataFrame) -> None:
         """Make the readings what the whole log of writes, appends and deletes leaves."""
@@ -138,7 +150,8 @@ class Registry:
         doomed, buckets = named.where("_known").select("datasource_id"), set(found["buckets"] or ())
         counted = [named.selectExpr("*", "0L AS _n")]
         if self.readings.version.number:
-            removed = self.readings.read(buckets.__contains__).join(doomed, "datasource_id", "left_semi")
+            stored = self.readings.read(self._partitions_of(buckets).__contains__)
+            removed = stored.join(doomed, "datasource_id", "left_semi")
             counted.append(removed.selectExpr("datasource_id", "1L AS _n"))
         summary = {"status": "IF(max(_known), 'deleted', 'not_found')", "n_removed": "sum(_n)"}
         report = checkpointed(grouped(union_all(counted), ["datasource_id"], summary))
@@ -171,13 +184,15 @@ class Registry:
 
         report = rules.selectExpr("datasource_id", "status", "0L AS n_removed")
         if self.readings.version.number:
-            losses = grouped(judged(self.readings.read()).where(goes), ["datasource_id"], {"n_removed": "count(1)"})
-            losses, found = measured(losses, buckets=f"collect_set(string({self._bucket}))")
+            going = judged(self.readings.read()).where(goes)
+            losses = grouped(going, {"datasource_id": "datasource_id", "_part": self._partition}, {"_n": "count(1)"})
+            losses, found = measured(losses, partitions="collect_set(_part)")
+            losses = grouped(losses, ["datasource_id"], {"n_removed": "sum(_n)"})
             report = report.drop("n_removed").join(losses, "datasource_id", "left").fillna({"n_removed": 0})
-            if buckets := set(found["buckets"] or ()):
-                stored = self.readings.read(buckets.__contains__)
+            if touched := set(found["partitions"] or ()):
+                stored = self.readings.read(touched.__contains__)
                 kept = judged(stored).where(f"NOT {goes}").select(*stored.columns)
-                self.readings.commit(self.readings.stage(kept, self._bucket), buckets)
+                self.readings.commit(self.readings.stage(kept, self._partition), touched)
         lasting = self.entries.read().where(f"(expires <= {literal(now)}) IS NOT TRUE")
         self._publish(self.entries.stage(lasting), rules.where("status = 'expired'"))
         return Removed(report, free_storage(self.readings, self.entries))
@@ -191,9 +206,9 @@ class Registry:
             return rows.join(doomed, "datasource_id", "left_anti")
 
         def remove_readings() -> None:
-            if buckets & self.readings.version.partitions.keys():
-                kept = without_doomed(self.readings.read(buckets.__contains__))
-                self.readings.commit(self.readings.stage(kept, self._bucket), buckets)
+            if touched := self._partitions_of(buckets):
+                kept = without_doomed(self.readings.read(touched.__contains__))
+                self.readings.commit(self.readings.stage(kept, self._partition), touched)
 
         staged, _ = side_by_side(
             self.spark, lambda: self.entries.stage(without_doomed(self.entries.read())), remove_readings
@@ -204,15 +219,21 @@ class Registry:
         """Replace the catalog and bring its index along, by the ids that have ``changed`` or, if None, as a whole."""
         if (index := self._index).segments:
             entries = self.entries.read_staged(catalog)
-            notes["text_index"] = (index.rebuilt(entries) if changed is None else index.updated(entries, changed)).segments
+            index = index.rebuilt(entries) if changed is None else index.updated(entries, changed)
+            notes["text_index"] = index.segments
         self.entries.commit(catalog, self.entries.version.partitions, **notes)
 
     def _replace_readings(self, readings: DataFrame) -> None:
-        self.readings.replace(readings, self._bucket, buckets=self.buckets)
+        self.readings.replace(readings, self._partition, buckets=self.buckets, period=self.period)
+
+    def _partitions_of(self, buckets: set[str]) -> set[str]:
+        return {key for key in self.readings.version.partitions if key.partition("@")[0] in buckets}
 
     def _replace_entries(self, merged: DataFrame, checked: DataFrame) -> None:
         entries = merged.selectExpr(*CATALOG_COLUMNS)
-        staged, _ = side_by_side(self.spark, lambda: self.entries.stage(entries), lambda: self._record_refusals(checked))
+        staged, _ = side_by_side(
+            self.spark, lambda: self.entries.stage(entries), lambda: self._record_refusals(checked)
+        )
         self._publish(staged, checked.where("reason IS NULL"))
 
     def _record_refusals(self, checked: DataFrame) -> None:

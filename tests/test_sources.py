@@ -17,7 +17,7 @@ from swellframe.catalog.entries import describe_entry, field_report
 from swellframe.errors import FormatError, LeftoverFilesWarning, UnknownDatasourceError, WriteError
 from swellframe.jobs import interpolation, queries, write_log
 from swellframe.jobs.tables import CELL, NOW, read_table
-from swellframe.operators.columns import nan_to_null
+from swellframe.operators.columns import nan_to_null, with_columns
 from swellframe.operators.series_log import last_written_readings
 from swellframe.plans.documents import validate_documents
 from swellframe.sources.arrays.importing import import_arrays, read_arrays
@@ -204,6 +204,22 @@ def test_a_later_run_sweeps_once_and_names_the_files_that_it_may_not_free(spark,
     assert second.report.where("status = 'expired' OR n_removed > 0").isEmpty()
 
 
+def test_a_sweep_rewrites_only_the_periods_that_lose_readings(spark, awkward_tables, tmp_path):
+    entry = read_table(spark, awkward_tables, "datasources").where("datasource_id = 'series-0'")
+    entry = with_columns(
+        entry, {"parchive": "'P100D'", "pforecast": "string(NULL)", "expires": "nullif(expires, expires)"}
+    )
+    days = [("series-0", hours(-24 * n)) for n in range(200)]
+    registry = Registry(spark, str(tmp_path))
+    registry.seed(entry, frame_of(spark, days, "datasource_id string, time_utc timestamp_ntz"))
+    before = set(registry.readings.read().inputFiles())
+    assert registry.sweep(hours(0)).leftovers == []
+    assert_rows(registry.load("series-0"), days[:101])
+    after = set(registry.readings.read().inputFiles())
+    assert (len(before), len(after), len(after - before)) == (8, 4, 1)
+    assert len(list((tmp_path / "readings").rglob("*.parquet"))) == 4
+
+
 def test_a_log_gives_the_same_catalog_in_parts_and_when_given_again(spark, awkward_tables, tmp_path):
     catalog, requests = (read_table(spark, awkward_tables, name) for name in ("datasources", "write_requests"))
     middle = requests.selectExpr("median(request_id)").first()[0]
