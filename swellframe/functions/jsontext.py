@@ -6,8 +6,6 @@ from an absent key. Validation needs all of these distinctions.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
-
 from swellframe.functions.sql import let, literal, matches
 from swellframe.functions.values import plain_decimal
 
@@ -18,9 +16,9 @@ _NUMBER = r"-?\d[\d.eE+-]*+"
 def parse_document(text: str) -> str:
     """``text`` as a variant; null unless it is exactly one well-formed JSON value.
 
-    Of a repeated key the last value counts, as in Python. Spark has only a setting for that, which this turns on.
+    Of a repeated key the last value counts, as in Python, if the session has `swellframe.session.JSON_SETTINGS`. In
+    any other, such a text is not well-formed.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value, so a closing marker proves that nothing followed the text.
     return let(
         "IF(try_variant_get(_framed, '$[1]', 'string') = 'end of text', try_variant_get(_framed, '$[0]'), NULL)",

@@ -34,10 +34,14 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Lets a JSON document repeat a key, of which the last value then counts. Spark has no option for this per call.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start, or get, a session with the recommended settings overlaid by ``settings``."""
-    builder = SparkSession.builder.appName("swellframe").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    chosen = {**RECOMMENDED_SETTINGS, **JSON_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("swellframe").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
