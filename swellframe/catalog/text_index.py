@@ -50,7 +50,7 @@ def words_of(text: str) -> str:
 
 @dataclass(frozen=True)
 class TextIndex:
-    """The index that consists of the named ``segments`` under ``folder``. Whoever stores the catalog keeps the names."""
+    """The index of the named ``segments`` under ``folder``. Whoever stores the catalog keeps the names."""
 
     spark: SparkSession
     folder: str
@@ -147,7 +147,8 @@ class TextIndex:
         These are the word's rarest trigrams; for a shorter word, all that begin with it count as one probe.
         """
         lengths = grouped(self._read("trigrams"), ["trigram"], {"_n_terms": "count(1)"})
-        starts = lengths.selectExpr("*", "explode(transform(sequence(1, length(trigram)), _n -> left(trigram, _n))) AS _piece")
+        beginnings = "transform(sequence(1, length(trigram)), _n -> left(trigram, _n))"
+        starts = lengths.selectExpr("*", f"explode({beginnings}) AS _piece")
         pieces = "array_distinct(transform(sequence(1, greatest(length(word) - 2, 1)), _at -> substr(word, _at, 3)))"
         known = words.selectExpr("word", f"explode({pieces}) AS _piece").join(starts.hint("merge"), "_piece")
         rank = "IF(length(word) < 3, 1, row_number() OVER (PARTITION BY word ORDER BY _n_terms, trigram))"
@@ -184,7 +185,9 @@ def _intersections(searches: DataFrame, postings: DataFrame) -> DataFrame:
     rarest = sized_words.selectExpr("*", rank).where("_rank = 1").selectExpr(
         "_search", "_words", "word", "explode(sequence(0, _n_slices - 1)) AS _slice"
     )
-    sliced = postings.join(lengths, "word").selectExpr("word", *_PLACE, "pmod(hash(segment, block), _n_slices) AS _slice")
+    sliced = postings.join(lengths, "word").selectExpr(
+        "word", *_PLACE, "pmod(hash(segment, block), _n_slices) AS _slice"
+    )
     visits = sliced.join(weighed(rarest), ["word", "_slice"]).selectExpr(
         "_search", *_PLACE, "size(_words) AS _n_words", "explode(_words) AS word"
     )

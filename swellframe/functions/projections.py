@@ -375,7 +375,8 @@ class _ConformalSphere(_Projection):
 
     def forward(self, turn: str, latitude: str) -> Pair:
         isometric = self.steps.add(f"{num(self.stretch)} * {self.isometric(latitude)} + {self.offset}")
-        east, outward = (self.steps.add(f"{f}({num(self.stretch)} * {turn}) / cosh({isometric})") for f in ("sin", "cos"))
+        stretched = f"{num(self.stretch)} * {turn}"
+        east, outward = (self.steps.add(f"{f}({stretched}) / cosh({isometric})") for f in ("sin", "cos"))
         up, north = self.turned(outward, f"tanh({isometric})", self.centre)
         x, y = self.flattened(east, north, up)
         return f"{self.radius} * {x}", f"{self.radius} * {y}"

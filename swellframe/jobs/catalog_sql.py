@@ -137,11 +137,13 @@ catalogs AS (
     FROM datasources d LEFT JOIN updates u USING (datasource_id)
     WHERE datasource_id NOT IN (SELECT datasource_id FROM write_requests WHERE verb = 'delete')),
 texts AS (
-    SELECT pass_no, datasource_id, lower(concat_ws(' ', datasource_id, name, description, array_to_string(tags, ' '))) AS t
+    SELECT pass_no, datasource_id,
+        lower(concat_ws(' ', datasource_id, name, description, array_to_string(tags, ' '))) AS t
     FROM catalogs),
 words AS (
     SELECT DISTINCT query_id, field, unnest(regexp_extract_all(lower(d ->> field), '[^\s\pZ]+')) AS word
-    FROM (SELECT query_id, {json_of("body")} AS d FROM query_requests), (VALUES ('datasource'), ('description')) f(field)
+    FROM (SELECT query_id, {json_of("body")} AS d FROM query_requests),
+        (VALUES ('datasource'), ('description')) f(field)
     WHERE json_type(d, '$.' || field) = 'VARCHAR'),
 searches AS (
     SELECT pass_no, query_id, field, count(*) AS n_words FROM words, (VALUES (1), (2)) p(pass_no) GROUP BY 1, 2, 3),

@@ -118,7 +118,9 @@ def grid_to_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every polygon's series of wave height, each cell weighed by the area that the polygon covers of it."""
     store = open_store(spark, data_dir)
     series = means_over_polygons(store.dataset("wave_grid"), store.dataset("features")).frame
-    return series.selectExpr("feature_id", "time_utc", "layer", "props", "polygon_area", "hs_weight AS valued_area", "hs")
+    return series.selectExpr(
+        "feature_id", "time_utc", "layer", "props", "polygon_area", "hs_weight AS valued_area", "hs"
+    )
 
 
 def clip_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,9 @@ def stations_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes, axes = side_by_side(
         spark, lambda: checkpointed(grouped(cells, CELL[1:], {})), lambda: read_axes(cells, ["day_utc"])
     )
-    readings = current_readings(read_table(spark, data_dir, "observations"), ["station_id"], "time_utc", ["hs"], "obs_id")
+    readings = current_readings(
+        read_table(spark, data_dir, "observations"), ["station_id"], "time_utc", ["hs"], "obs_id"
+    )
     readings = readings.selectExpr("*", "date(time_utc) AS day_utc").where(within("day_utc", *axes["day_utc"].ends))
     places = _stations(spark, data_dir).selectExpr("station_id", f"{east_longitude('longitude')} AS x", "latitude AS y")
     at, sited = ("longitude", "latitude"), join_summary(readings, places, ["station_id"], "inner")

@@ -329,7 +329,8 @@ def _from_terms(terms: dict[str, Any]) -> Crs:
 def _rules(crs: Crs) -> dict[str, bool]:
     """What the formulas need of a definition, so that one that cannot work is refused here and not in a job."""
     numbers = [value for value in (*astuple(crs), *crs.towgs84) if isinstance(value, float)]
-    latitudes, tilt, gap = (crs.lat_0, crs.lat_1, crs.lat_2, crs.lat_ts or 0), crs.lat_1 + crs.lat_2, crs.lat_1 - crs.lat_2
+    latitudes = (crs.lat_0, crs.lat_1, crs.lat_2, crs.lat_ts or 0)
+    tilt, gap = crs.lat_1 + crs.lat_2, crs.lat_1 - crs.lat_2
     off_poles = max(abs(crs.lat_1), abs(crs.lat_2), -math.copysign(1, tilt) * crs.lat_0) < _NEAR_POLE
     return {
         "all numbers must be finite": all(map(math.isfinite, numbers)),

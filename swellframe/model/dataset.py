@@ -24,7 +24,7 @@ class Dataset:
     ``coordinates`` maps standard keys to column names. ``companions`` maps further columns to the key that they
     describe, such as the place of a time in a requested series or the properties of a sampled point; they stay for as
     long as that coordinate does. ``has_bounds`` says that columns ``xmin`` to ``ymax`` bound each row's geometry,
-    and ``multipart`` that MultiPolygons count as valid geometries. ``attributes`` holds what is declared of each column.
+    and ``multipart`` that MultiPolygons are valid geometries. ``attributes`` holds what is declared of each column.
     """
 
     frame: DataFrame

@@ -42,7 +42,9 @@ def cell_weights(polygons: DataFrame, key: str, x: Axis, y: Axis, geographic: bo
     westward = f"OVER (PARTITION BY {quote(key)}, _turn, _y ORDER BY _column DESC)"
     residue = literal(_RESIDUE * x.step * y.step)
     carried = marks.selectExpr("*", f"sum(_strip) {westward} AS _carried", f"lead(_column, 1, -1) {westward} AS _next")
-    cells = carried.selectExpr("*", f"explode(sequence(IF(_carried > {residue}, _next + 1, _column), _column)) AS _cell")
+    cells = carried.selectExpr(
+        "*", f"explode(sequence(IF(_carried > {residue}, _next + 1, _column), _column)) AS _cell"
+    )
     weighted = cells.selectExpr(quote(key), "_y", "_cell", "_carried + IF(_cell = _column, _own, 0D) AS weight")
     placed = x.with_value(weighted.where(f"weight > {residue}"), "_cell", "_x")
     return placed.selectExpr(quote(key), f"_x AS {quote(x.name)}", f"_y AS {quote(y.name)}", "weight")
@@ -68,10 +70,12 @@ def _rising_edges(polygons: DataFrame, key: str, x: Axis, y: Axis, geographic: b
 
 
 def _in_rows(edges: DataFrame, y: Axis) -> DataFrame:
-    """The piece of each edge in each row ``_y``: its signed ``_height``, and how far ``_west`` and ``_east`` it goes."""
+    """The piece of each edge in each row ``_y``: its signed ``_height``, and its ends ``_west`` and ``_east``."""
     half = literal(y.step / 2)
     located = y.locate(y.locate(edges, f"(_from.y - {half})", "_below"), f"(_to.y + {half})", "_top")
-    rows = located.selectExpr(*edges.columns, "explode(sequence(least(_below_index + 1, _top_index), _top_index)) AS _n")
+    rows = located.selectExpr(
+        *edges.columns, "explode(sequence(least(_below_index + 1, _top_index), _top_index)) AS _n"
+    )
     low, high = f"greatest(_from.y, _y - {half})", f"least(_to.y, _y + {half})"
     start, end = (x_at(level, "_from.x", "_from.y", "_to.x", "_to.y") for level in (low, high))
     piece = computed_once(
@@ -86,7 +90,9 @@ def _in_columns(pieces: DataFrame, x: Axis) -> DataFrame:
     located = x.locate(x.locate(pieces, f"(_west + _turn - {half})", "_clear"), f"(_east + _turn + {half})", "_last")
     cells = located.selectExpr(*pieces.columns, "posexplode(sequence(_clear_index, _last_index)) AS (_nth, _column)")
     low, high = (f"try_divide({end} - (_x - {half} - _turn), {width})" for end in ("_west", "_east"))
-    cells = x.with_value(cells.where("_column >= 0"), "_column", "_x").selectExpr("*", computed_once(_low=low, _high=high))
+    cells = x.with_value(cells.where("_column >= 0"), "_column", "_x").selectExpr(
+        "*", computed_once(_low=low, _high=high)
+    )
     return cells.selectExpr(
         "*",
         f"IF(_nth = 0, _height * {width}, 0D) AS _strip",

@@ -37,7 +37,7 @@ _JUDGED = pa.schema([*_CYCLE, ("digest", pa.int64()), ("_was_accepted", pa.bool_
 
 
 def summarise_cycles(cycles: DataFrame, time: str, issued: str, step: str) -> DataFrame:
-    """One row per cycle: when it was ``issued``, its ``times`` in the order of their steps, and a ``digest`` of its rows."""
+    """One row per cycle: when it was ``issued``, its ``times`` step by step, and a ``digest`` of its rows."""
     keys = [issued, step, time]
     steps = grouped(cycles, keys, {"_sum": f"sum(hash({', '.join(quoted(sorted(cycles.columns)))}))"})
     totals = {
@@ -51,7 +51,9 @@ def summarise_cycles(cycles: DataFrame, time: str, issued: str, step: str) -> Da
     return summaries.drop("_has_null")
 
 
-def judge_cycles(summaries: DataFrame, archive: Callable[[dt.datetime, dt.datetime], DataFrame], time: str) -> DataFrame:
+def judge_cycles(
+    summaries: DataFrame, archive: Callable[[dt.datetime, dt.datetime], DataFrame], time: str
+) -> DataFrame:
     """Add to each summary its ``verdict``, ``n_replaced`` and ``n_appended``.
 
     An accepted cycle's times count for all cycles after it. ``archive(start, end)`` gives at least the stored cells
@@ -86,11 +88,13 @@ def refused(summaries: DataFrame, verdict: str) -> DataFrame:
 def verdict_report(judged: DataFrame) -> DataFrame:
     """What appending each judged cycle does, or the ``reason`` in words for which it is refused."""
     reason = f"try_element_at({constant(REASONS, 'map<string,string>')}, verdict) AS reason"
-    return judged.selectExpr("issued", "verdict", "size(times) AS n_times", "n_replaced", "n_appended", reason, "digest")
+    return judged.selectExpr(
+        "issued", "verdict", "size(times) AS n_times", "n_replaced", "n_appended", reason, "digest"
+    )
 
 
 def _known_times(stored: DataFrame, cycles: DataFrame) -> DataFrame:
-    """For each ``_block``, every ``_time`` within its span that is stored or that an earlier block is thought to add."""
+    """For each ``_block``, every ``_time`` in its span that is stored or that an earlier block is thought to add."""
     added = cycles.where("_was_accepted").selectExpr("explode(times) AS _time", "_block AS _since")
     times = grouped(stored.union(added), ["_time"], {"_since": "min(_since)"}).selectExpr("*", "year(_time) AS _year")
     spans = grouped(cycles, ["_block"], {"_from": "min(array_min(times))", "_to": "max(array_max(times))"})

@@ -30,7 +30,9 @@ def as_angles(frame: DataFrame, directions: Sequence[str]) -> DataFrame:
     return with_columns(frame, angles).drop(*(name for name in frame.columns if name.startswith(_NORTH)))
 
 
-def on_unit_vectors[**P](step: Callable[Concatenate[Dataset, P], Dataset]) -> Callable[Concatenate[Dataset, P], Dataset]:
+def on_unit_vectors[**P](step: Callable[Concatenate[Dataset, P], Dataset]) -> Callable[
+    Concatenate[Dataset, P], Dataset
+]:
     """Make a step that blends the variables of a dataset do right by those that are declared to be directions."""
 
     @wraps(step)
@@ -38,7 +40,9 @@ def on_unit_vectors[**P](step: Callable[Concatenate[Dataset, P], Dataset]) -> Ca
         if not (directions := dataset.directions):
             return step(dataset, *arguments, **options)
         others = {name: declared for name, declared in dataset.attributes.items() if name not in directions}
-        result = step(dataset.with_frame(as_vectors(dataset.frame, directions), attributes=others), *arguments, **options)
+        result = step(
+            dataset.with_frame(as_vectors(dataset.frame, directions), attributes=others), *arguments, **options
+        )
         return result.with_frame(as_angles(result.frame, directions), attributes=dataset.attributes)
 
     return blend

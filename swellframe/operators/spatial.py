@@ -118,7 +118,8 @@ def index_reaches(
 def reach_test(half_cell: tuple[float, float] = (0.0, 0.0)) -> PositionTest:
     """The test that a row of `index_reaches` reaches a position."""
     return lambda x, y: f"""CASE WHEN _touched THEN {shapes.touches_cell("shape", x, y, *map(literal, half_cell))}
-        WHEN _reach > 0 THEN {shapes.within_distance("shape", x, y, "_reach")} ELSE {shapes.covers("shape", x, y)} END"""
+        WHEN _reach > 0 THEN {shapes.within_distance("shape", x, y, "_reach")}
+        ELSE {shapes.covers("shape", x, y)} END"""
 
 
 def rows_in_geometry(

@@ -106,11 +106,13 @@ def _settled(sites: DataFrame, by: Sequence[str], width: float, finer_width: flo
     schema, tile = StructType([*(sites.schema[name] for name in by), *corners]), [*quoted(by), "_column", "_row"]
     # Sites are few bytes and much work, so adaptive execution must not gather the tiles into a few tasks.
     n_tasks = int(sites.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _tiled(sites, width).repartition(n_tasks, *tile).groupBy(*tile).applyInArrow(settle_tile, schema.toNullable())
+    return _tiled(sites, width).repartition(n_tasks, *tile).groupBy(*tile).applyInArrow(
+        settle_tile, schema.toNullable()
+    )
 
 
 def _blended(triangles: DataFrame, positions: DataFrame, at: tuple[str, str]) -> DataFrame:
-    """Each position with each triangle that holds it: the ``_value`` by barycentric weights, and twice its ``_area``."""
+    """Each position with each triangle that holds it: the barycentric ``_value``, and twice its ``_area``."""
     boxed = triangles.selectExpr("*", f"{box_around([(f'_x{n}', f'_y{n}') for n in _CORNERS])} AS _box")
     index = BoxIndex(boxed, "_box", f"{row_bytes(triangles)} + {fixed_row_bytes(12)}", geographic=False)
 

@@ -38,7 +38,8 @@ def square_weights(pixels: DataFrame, x: Axis, y: Axis, source: Crs, target: Crs
     west, east = (literal(edge / resolution) for edge in span or (float("-inf"), float("inf")))
     footprints = _on_both_sides(footprints, west, east) if span else footprints.where(_is_whole())
 
-    columns = f"sequence(floor(greatest({_end('least', 'u')}, {west})), ceil(least({_end('greatest', 'u')}, {east})) - 1)"
+    first, last = f"floor(greatest({_end('least', 'u')}, {west}))", f"ceil(least({_end('greatest', 'u')}, {east})) - 1"
+    columns = f"sequence({first}, {last})"
     rows = f"sequence(floor({_end('least', 'v')}), ceil({_end('greatest', 'v')}) - 1)"
     pairs = footprints.selectExpr("*", f"explode({columns}) AS _column").selectExpr("*", f"explode({rows}) AS _row")
     # The map's edge may cut the outermost squares short.
@@ -55,7 +56,9 @@ def square_weights(pixels: DataFrame, x: Axis, y: Axis, source: Crs, target: Crs
 
 def _footprints(pixels: DataFrame, x: Axis, y: Axis, source: Crs, target: Crs, resolution: float) -> DataFrame:
     """Each pixel's `_MARKS` in the target, counted in squares, as ``_u<n>`` and ``_v<n>``."""
-    marks = ", ".join(f"{n}, {literal(dx * x.step / 2)}, {literal(dy * y.step / 2)}" for n, (dx, dy) in enumerate(_MARKS))
+    marks = ", ".join(
+        f"{n}, {literal(dx * x.step / 2)}, {literal(dy * y.step / 2)}" for n, (dx, dy) in enumerate(_MARKS)
+    )
     east, north = f"({quote(x.name)} + _dx)", f"({quote(y.name)} + _dy)"
     if source.is_geographic:
         east, north = east_longitude(east), clamped(north, "-90D", "90D")

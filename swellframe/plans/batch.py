@@ -99,7 +99,8 @@ def answer_all(requests: DataFrame, store: Store, datasource_ids: Sequence[str])
         asked = firsts.where(f"status = 'ok' AND _shape = {literal(text)}").drop("status", "result_id", "_shape")
         try:
             common = common_query(text)
-            results.append(answer_together(asked, store.dataset(common.datasource, common.parameters), common, datasets))
+            dataset = store.dataset(common.datasource, common.parameters)
+            results.append(answer_together(asked, dataset, common, datasets))
         except _REFUSALS as error:
             refusals.append(asked.selectExpr("query_id", _refusal(error)))
 

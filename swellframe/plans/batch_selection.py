@@ -242,7 +242,7 @@ class Selection:
 
 
 def _features_of(layer: Dataset, more: list[str]) -> DataFrame:
-    """A layer's parsed geometries, each with a ``_feature`` that tells it apart, sorts as its row id and has its ``id``."""
+    """A layer's parsed geometries, each with a ``_feature`` that holds its row ``id`` and sorts as that does."""
     key = quote(layer.row_id) if layer.row_id else "NULL"
     number = key if layer.row_id and is_numeric(layer.frame, layer.row_id) else "NULL"
     others = quoted(name for name in layer.frame.columns if name != layer.column("g"))

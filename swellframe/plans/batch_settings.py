@@ -91,7 +91,7 @@ def _shape() -> str:
 
 
 def _members() -> str:
-    """The ``struct<id, geom>`` of each member of a FeatureCollection, as `layer_of` numbers them, or of a MultiPolygon."""
+    """The members of a FeatureCollection or a MultiPolygon as ``struct<id, geom>``, numbered as by `layer_of`."""
     own_id = f"try_cast(to_json({member('_member', 'id')}) AS BIGINT)"
     text = f"to_json(coalesce({member('_member', 'geometry')}, _member))"
     listed = let(
@@ -100,7 +100,8 @@ def _members() -> str:
         _have_ids=f"forall(_all, _member -> {own_id} IS NOT NULL)",
     )
     part = """concat('{"type":"Polygon","coordinates":', to_json(_part), '}')"""
-    parts = f"transform({as_list(field('geofilter.geom.coordinates'))}, (_part, _n) -> struct(_n + 0L AS id, {part} AS geom))"
+    polygons = as_list(field("geofilter.geom.coordinates"))
+    parts = f"transform({polygons}, (_part, _n) -> struct(_n + 0L AS id, {part} AS geom))"
     return f"IF({as_string(field('geofilter.geom.type'))} = 'MultiPolygon', {parts}, {listed})"
 
 

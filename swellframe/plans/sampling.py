@@ -113,7 +113,9 @@ def sample_by_own_method(
     across = [name for name in grid.columns_without("x", "y") if name not in read_at]
     closed, axes = closed_round(grid, axes)
     placed = _placed_on_grid(reproject(points, x, y, crs, grid.crs, into=_POSITION), closed, axes).drop("_interp")
-    sampled = sample_grid(closed.frame, placed, [At(x, "_at_x"), At(y, "_at_y"), *also_at], grid.variables, across, axes)
+    sampled = sample_grid(
+        closed.frame, placed, [At(x, "_at_x"), At(y, "_at_y"), *also_at], grid.variables, across, axes
+    )
     return grid.with_frame(sampled.drop("_at_x", "_at_y"), crs=crs)
 
 
@@ -203,7 +205,9 @@ def _between_stations(
         return placed, sample_sites(frame, x, y, placed, _POSITION, stations.variables, across)
     if not stations.crs.is_geographic:
         raise QueryError("The nearest station is only found among longitudes and latitudes")
-    frame = frame.dropna(subset=[quote(x)]).selectExpr("*", f"struct({quote(x)} AS x, double({quote(y)}) AS y) AS _site")
+    frame = frame.dropna(subset=[quote(x)]).selectExpr(
+        "*", f"struct({quote(x)} AS x, double({quote(y)}) AS y) AS _site"
+    )
     sites = grouped(frame, ["_site"], {}).selectExpr("_site", "'Point' AS geom_type", "array(array(_site)) AS rings")
     nearest = rows_near_points(grouped(placed, _POSITION, {}), *_POSITION, sites, "_site", _ACROSS_THE_GLOBE)
     values = frame.join(weighed(nearest.drop("distance")), "_site")

@@ -45,7 +45,7 @@ def append_cycles(
     """Append forecast cycles to a stored grid in the order of their issue, and return the `verdict_report` on them.
 
     Refused cycles are recorded in the quarantine, and so are, as ``late``, rows that come after a later cycle. Cycles
-    that were sent before, however long ago, are passed over. With ``keep_issued``, each cell records which cycle set it.
+    that were ever sent before are passed over. With ``keep_issued``, each cell records which cycle set it.
     """
     if time != source.entry.coordinates.get("t"):
         raise WriteError(f"Cannot append cycles along {time!r}: the coordinates are {source.entry.coordinates}")
@@ -115,7 +115,7 @@ class _Feed:
     def _merged(
         self, stored: DataFrame, cycles: DataFrame, accepted: DataFrame, span: Sequence[dt.datetime]
     ) -> DataFrame:
-        """The stored cells after the ``accepted`` cycles. Cells outside the ``span`` of their times are not shuffled."""
+        """The stored cells after the ``accepted`` cycles. Cells outside their ``span`` are not shuffled."""
         new = cycles.join(accepted.selectExpr(f"issued AS {quote(self.issued)}"), self.issued, "left_semi")
         rank = f"{epoch_micros(quote(self.issued))} - {epoch_micros(literal(dt.datetime.min))}"
         keys, columns = list(self.source.entry.coordinates.values()), cycles.drop(*self.not_stored).columns
@@ -155,7 +155,7 @@ class _Feed:
 
 
 def _outline(verdicts: DataFrame) -> Row:
-    """The numbers of accepted and refused cycles, the ``span`` of the former, and what the ``last`` judged one is like."""
+    """The numbers of accepted and refused cycles, the ``span`` of the former, and the ``last`` that was judged."""
     order = f"IF(verdict = '{_LATE}', NULL, issued)"
     first, last = "times[0]", "element_at(times, -1)"
     return verdicts.selectExpr(

@@ -107,7 +107,9 @@ def odd_tables() -> dict[str, list[dict]]:
             {"query_id": n, "submitted": hours(300 + n), "workspace": None if n % 9 == 8 else "é/x", "body": body}
             for n, body in enumerate(QUERY_BODIES)
         ],
-        "layer_requests": [{"query_id": n, "submitted": hours(300), "body": body} for n, body in enumerate(LAYER_BODIES)],
+        "layer_requests": [
+            {"query_id": n, "submitted": hours(300), "body": body} for n, body in enumerate(LAYER_BODIES)
+        ],
         "storage_objects": [
             {"object_name": name, "content_type": "text/csv", "size_bytes": size, "modified": time(), "body": body}
             for name, size, body in STORAGE_OBJECTS

@@ -49,7 +49,9 @@ def test_blocks_hold_all_rows_and_are_nearly_as_tight_as_strips(spark, data_dir)
     assert_rows([row[:-1] for row in rows], given)
     assert len({row[-1] for row in rows}) <= 64
 
-    key, x, y, block = np.array([(row[0], row[3] % 360, row[4], row[6]) for row in rows if is_valid_position(*row[3:5])]).T
+    key, x, y, block = np.array(
+        [(row[0], row[3] % 360, row[4], row[6]) for row in rows if is_valid_position(*row[3:5])]
+    ).T
     strips = np.array_split(np.lexsort((key, y, x)), 8)
     yardstick = [part for own in strips for part in np.array_split(own[np.lexsort((key[own], x[own], y[own]))], 8)]
 

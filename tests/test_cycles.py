@@ -41,7 +41,9 @@ def judged_plainly(archive: set[int], cycles: dict[int, list[int]]) -> list[tupl
 
 def assert_judged_alike(spark, archive: set[int], cycles: dict[int, list[int]]) -> None:
     stored = frame_of(spark, [(hours(time),) for time in archive], "time timestamp_ntz")
-    judged = judge_cycles(summarise_cycles(cells_of(spark, cycles), "time", "issued", "step_no"), lambda *_: stored, "time")
+    judged = judge_cycles(
+        summarise_cycles(cells_of(spark, cycles), "time", "issued", "step_no"), lambda *_: stored, "time"
+    )
     assert_rows(judged.select("issued", "verdict", "n_replaced", "n_appended"), judged_plainly(archive, cycles))
 
 
@@ -86,9 +88,12 @@ def test_cycles_of_any_earlier_call_are_known_again_whole_or_in_their_parts(spar
     first_part = f"issued < '{hours(3)}' OR issued = '{hours(3)}' AND step_no = 0"
     store.write_datasource("waves", cells_of(spark, {0: [0]}).drop("issued", "step_no"), container="grid")
     store.append_cycles("waves", cycles.where(first_part), "time")
+
+    def stop_before_publishing(*changes, marks, commit=StoredSource.commit):
+        return 1 / 0 if "last_issued" in marks else commit(*changes, marks=marks)
+
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
-        commit = StoredSource.commit
-        patched.setattr(StoredSource, "commit", lambda *all, marks: commit(*all, marks=marks) if len(marks) == 1 else 1 / 0)
+        patched.setattr(StoredSource, "commit", stop_before_publishing)
         store.append_cycles("waves", cycles.where(f"NOT ({first_part})"), "time")
     Store(spark, store.root).append_cycles("waves", cycles.where(f"NOT ({first_part})"), "time")
     for again in (cycles.where(first_part), cycles):

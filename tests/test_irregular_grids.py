@@ -100,7 +100,8 @@ def test_tiles_of_any_size_give_the_same_delaunay_triangles(spark):
     for name, own in groups.items():
         points = np.array([complex(*site) for site in own])
         allowed = set(map(frozenset, points[delaunay_triangles(points)].tolist()))
-        assert found[name] <= allowed and len(found[name]) == {"lattice": 2 * 17 * 11, "ring": 18}.get(name, len(allowed))
+        assert found[name] <= allowed
+        assert len(found[name]) == {"lattice": 2 * 17 * 11, "ring": 18}.get(name, len(allowed))
 
 
 def test_daily_maps_blend_the_stations_of_a_delaunay_triangle(spark, data_dir):
@@ -136,7 +137,9 @@ def test_a_dataset_of_stations_reproduces_a_plane_around_its_gaps(spark, store):
     store.attach(Datasource("gauges", container="grid", coordinates={"s": "station", **{k: k for k in "txy"}}), frame)
     positions = (359.5, 1), (0.5, -0.5), (9, 9)
     found = store.query(datasource="gauges", geofilter=at_points(*positions)).select("point_no", "t", "v", "w")
-    planes = [(n, hours(t), t + value if n < 2 else None, None) for t in (0, 6) for n, value in enumerate([0.0, 0.5, 0])]
+    planes = [
+        (n, hours(t), t + value if n < 2 else None, None) for t in (0, 6) for n, value in enumerate([0.0, 0.5, 0])
+    ]
     assert_rows(found, planes)
     at_start = {"times": [None, hours(0)]}
     nearest = store.query(datasource="gauges", geofilter=at_points(*positions, interp="nearest"), timefilter=at_start)
@@ -147,7 +150,9 @@ def test_a_dataset_of_stations_reproduces_a_plane_around_its_gaps(spark, store):
 def winds(spark, store):
     """Directions all round the globe, declared as such in ``winds`` and not in ``plain``."""
     at_start = {-180.0: 10.0, -90.0: 190.0, 0.0: 20.0, 90.0: 350.0}
-    cells = [(hours(t), y, x, (start - 5 * t) % 360) for t in (0, 4) for y in (0.0, 1.0) for x, start in at_start.items()]
+    cells = [
+        (hours(t), y, x, (start - 5 * t) % 360) for t in (0, 4) for y in (0.0, 1.0) for x, start in at_start.items()
+    ]
     frame = frame_of(spark, cells, "t timestamp_ntz, y double, x double, d double")
     declared = {
         "coords": {"x": {"attrs": {"modulo": 360}}},

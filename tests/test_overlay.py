@@ -41,8 +41,12 @@ def assert_well_formed(text: str, area: float) -> None:
 
 
 def test_leases_cut_the_other_layers_as_brute_force_does(spark, data_dir):
-    rows = [(row, shape) for row in table_rows(data_dir, "features") if (shape := brute_force.read_geometry(row["geom"]))]
-    leases = [(row["feature_id"], rings) for row, (kind, rings) in rows if (row["layer"], kind) == ("leases", "Polygon")]
+    rows = [
+        (row, shape) for row in table_rows(data_dir, "features") if (shape := brute_force.read_geometry(row["geom"]))
+    ]
+    leases = [
+        (row["feature_id"], rings) for row, (kind, rings) in rows if (row["layer"], kind) == ("leases", "Polygon")
+    ]
     others = [(row, kind, rings, trapezoids(rings) if kind == "Polygon" else None)
               for row, (kind, rings) in rows if row["layer"] != "leases"]
     expected, covers = [], {}
@@ -83,7 +87,9 @@ def test_pieces_cover_just_the_common_points_of_tangled_rings_and_are_found_agai
     attach(store, "subjects", [geojson("Polygon", rings) for rings in subjects])
     attach(store, "filters", [geojson("MultiPolygon", parts) for parts in filters])
     publish_overlay(store, "pieces", "subjects", "filters")
-    pieces = {(a, b): rest for a, b, *rest in rows_of(store.load_datasource("pieces")["filter_id", "n", "geom", "area"])}
+    pieces = {
+        (a, b): rest for a, b, *rest in rows_of(store.load_datasource("pieces")["filter_id", "n", "geom", "area"])
+    }
 
     probes = np.array([complex(rng.uniform(0, 5 / 3), rng.uniform(0, 5 / 7)) for _ in range(1500)])
     for (a, cutter), (b, subject) in product(enumerate(filters), enumerate(subjects)):
@@ -102,7 +108,9 @@ def test_a_cut_across_a_ring_gives_two_parts_without_needless_corners(store):
     attach(store, "rings", [geojson("Polygon", [box(-179, 0, -170, 9), box(-176, 3, -173, 6)])])
     attach(store, "bars", [geojson("Polygon", [box(170, 4, 200, 5)]), geojson("Polygon", [box(182, 1, 189, 8)])])
     publish_overlay(store, "pieces", "rings", "bars")
-    (_, _, across), (_, _, around) = found = sorted(rows_of(store.load_datasource("pieces")["filter_id", "area", "geom"]))
+    (_, _, across), (_, _, around) = found = sorted(
+        rows_of(store.load_datasource("pieces")["filter_id", "area", "geom"])
+    )
     assert [area for _, area, _ in found] == [6, 40]
     assert [[len(ring) for ring in rings] for rings in parts_of(across) + parts_of(around)] == [[5], [5], [5, 5]]
     assert store.get_datasource("pieces").bounds == (-179, 1, -170, 8)

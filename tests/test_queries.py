@@ -42,7 +42,9 @@ def service(spark, store):
     cells = [(hours(t), z, y, x, plane(t, z, y, x), NAN if x == 2 else 1.0) for t, z, y, x in places]
     columns = "t timestamp_ntz, z double, y double, x double, v double, w double"
     attach("grid", cells, columns, container="grid", coordinates={key: key for key in "tzyx"})
-    winds = [(hours(t), y, x, (350.0 + 3 * t + x / 9) % 360) for t, y, x in product([0, 6], [0.0, 4.0], range(0, 360, 90))]
+    winds = [
+        (hours(t), y, x, (350.0 + 3 * t + x / 9) % 360) for t, y, x in product([0, 6], [0.0, 4.0], range(0, 360, 90))
+    ]
     circular = {"coords": {"x": {"attrs": {"modulo": 360}}}, "data_vars": {"v": {"attrs": {"modulo": 360}}}}
     columns = "t timestamp_ntz, y double, x double, v double"
     attach("globe", winds, columns, container="grid", coordinates={key: key for key in "tyx"}, schema=circular)
@@ -286,6 +288,7 @@ def collection(*geometries: dict, ids: list | None = None) -> dict:
     return {"type": "FeatureCollection", "features": members}
 
 
+TRIANGLE_TWICE = {"type": "MultiPolygon", "coordinates": [TRIANGLE["coordinates"]] * 2}
 SMALL_TRIANGLE_IN_METRES = {"type": "Polygon", "coordinates": [[[1e5, 1e5], [1.2e5, 1e5], [1e5, 1.1e5], [1e5, 1e5]]]}
 LISTED_TIMES = {"type": "series", "times": ["2024-02-09", "-PT9H", "2024-02-10 06:00:00", None]}
 MIXED_DOCUMENTS = [
@@ -349,7 +352,7 @@ MIXED_DOCUMENTS = [
     {"datasource": "grid", "geofilter": feature({"id": "buoys"}, resolution=3), "timefilter": LISTED_TIMES},
     {"datasource": "grid", "geofilter": feature(collection(TWO_POINTS, TWO_POINTS, ids=[10, 9])), "limit": 3},
     {"datasource": "grid", "geofilter": feature(collection(TRIANGLE, {"type": "Point", "coordinates": [2, 4]}))},
-    {"datasource": "grid", "geofilter": feature({"type": "MultiPolygon", "coordinates": [TRIANGLE["coordinates"]] * 2})},
+    {"datasource": "grid", "geofilter": feature(TRIANGLE_TWICE)},
     {"datasource": "grid", "crs": 3857, "geofilter": feature(SMALL_TRIANGLE_IN_METRES, alltouched=True)},
     {"datasource": "table", "geofilter": {"geom": [-2, 0, 2, 2], "resolution": 1.5}},
     {"datasource": "table", "geofilter": feature({"id": "buoys"}, resolution=1.5), "aggregate": {"spatial": False}},
@@ -359,7 +362,9 @@ MIXED_DOCUMENTS = [
     {"datasource": "buoys", "geofilter": feature(collection(TRIANGLE))},
     *(
         {"datasource": key, "timefilter": {"times": [None, None], "resolution": period, "resample": method}}
-        for key, period, method in [("table", "7min", "linear"), ("table", "50min", "mean"), ("grid", "11min", "nearest")]
+        for key, period, method in [
+            ("table", "7min", "linear"), ("table", "50min", "mean"), ("grid", "11min", "nearest")
+        ]
     ),
     {
         "datasource": "table",

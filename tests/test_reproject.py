@@ -22,7 +22,9 @@ TEXAS_IN_FEET = """PROJCRS["Texas South Central", BASEGEOGCRS["NAD27", DATUM["NA
     PARAMETER["Latitude of 2nd standard parallel", 30.2833333333333], PARAMETER["Easting at false origin", 2000000]],
     CS[Cartesian, 2], LENGTHUNIT["US foot", 0.304800609601219]]"""
 
-BORNEO = "+proj=omerc +lat_0=4 +lonc=115 +alpha=53.3158204722 +gamma=53.1301023611 +k=0.99984 +a=6377298.556 +rf=300.8017"
+BORNEO = (
+    "+proj=omerc +lat_0=4 +lonc=115 +alpha=53.3158204722 +gamma=53.1301023611 +k=0.99984 +a=6377298.556 +rf=300.8017"
+)
 
 # The longitudes and latitudes on a system's own datum.
 OWN_DEGREES = {TEXAS_IN_FEET: 4267, 28992: 4289, 2056: 4150, 27200: 4272, 31467: 4314}
@@ -98,7 +100,9 @@ def test_a_conformal_grid_stretches_alike_in_all_directions_and_has_its_scale_at
     crs, step = Crs.parse(code), 1e-4
     places = complex(crs.lon_0, crs.lat_0) + np.array([0, 3 + 2j, -4 + 5j, -2 - 5j])
     probes = (places[:, None] + step * np.array([1, -1, 1j, -1j])).ravel()
-    frame = frame_of(spark, [(n, probe.real, probe.imag) for n, probe in enumerate(probes)], "n int, x double, y double")
+    frame = frame_of(
+        spark, [(n, probe.real, probe.imag) for n, probe in enumerate(probes)], "n int, x double, y double"
+    )
     mapped = sorted(rows_of(reproject(frame, "x", "y", OWN_DEGREES.get(code, 4326), code)))
     east, west, north, south = np.array([complex(x, y) for _, x, y in mapped]).reshape(-1, 4).T
 
@@ -132,7 +136,8 @@ def test_readings_return_from_the_local_grids(spark, data_dir):
     for name, crs in LOCAL_GRIDS.items():
         back = reproject(delivered.dropna(subset=f"{name}_x"), f"{name}_x", f"{name}_y", crs, 4326, ("x", "y"))
         error = "coalesce(abs(sin(radians(x - longitude) / 2)) + abs(y - latitude), 1)"
-        assert back.where("cos(radians(longitude)) < 0 AND abs(latitude) < 80").selectExpr(f"max({error})").first()[0] < 1e-6
+        near_side = back.where("cos(radians(longitude)) < 0 AND abs(latitude) < 80")
+        assert near_side.selectExpr(f"max({error})").first()[0] < 1e-6
     assert delivered.where("national_x IS NULL AND longitude BETWEEN 165 AND 185 AND abs(latitude + 41) < 8").isEmpty()
 
 

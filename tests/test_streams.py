@@ -118,10 +118,12 @@ def test_forecast_cycles(spark, store, run_with_a_stop, awkward_tables, tmp_path
 
 
 def arrivals(folder, readings):
-    """A folder of tables whose observations are ``(station, hour taken, hour received, hs)``, numbered unless repeated."""
+    """Write tables whose observations are ``(station, hour taken, hour received, hs)``; repeats share their id."""
     numbers = {reading: n for n, reading in enumerate(readings)}
     rows = [
-        dict(obs_id=numbers[own], station_id=own[0], time_utc=own[1] and hours(own[1]), received=hours(own[2]), hs=own[3])
+        dict(
+            obs_id=numbers[own], station_id=own[0], time_utc=own[1] and hours(own[1]), received=hours(own[2]), hs=own[3]
+        )
         for own in readings
     ]
     folder.mkdir()

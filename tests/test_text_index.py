@@ -17,8 +17,8 @@ from tests.support import assert_rows, frame_of, rows_of
 
 ENTRIES = "datasource_id string, name string, description string, tags array<string>"
 SEARCHES = [
-    "wave", "WAVE  ørlith", "ørlith\twave wave", "wa ve", "波", "波高 coast", "😀😀😀😀", "s-1", "1", "name 3", "text", "n" * 129,
-    "n" * 130, "wave nowhere", "tag", "wave%", "", " \n", None, "new",
+    "wave", "WAVE  ørlith", "ørlith\twave wave", "wa ve", "波", "波高 coast", "😀😀😀😀", "s-1", "1", "name 3",
+    "text", "n" * 129, "n" * 130, "wave nowhere", "tag", "wave%", "", " \n", None, "new",
 ]
 
 
@@ -27,7 +27,7 @@ def searched_plainly(entries: list[tuple], searches: list, limit: int) -> list[t
         return sorted(
             key
             for key, *texts, tags in entries
-            if all(any(word in (text or "").lower() for text in (key, *texts, *(tags or ()))) for word in search.split())
+            if all(any(word in (own or "").lower() for own in (key, *texts, *(tags or ()))) for word in search.split())
         )
 
     found = [(search, matches(search.lower())) for search in searches if search and search.split()]
@@ -95,7 +95,7 @@ def test_a_stop_leaves_catalog_and_index_as_they_were(spark, registry, awkward_t
     files = set(Path(registry.root, "text_index").rglob("*.parquet"))
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
         publish = Files.publish_text
-        patched.setattr(Files, "publish_text", lambda *all: 1 / 0 if "/entries/" in all[1] else publish(*all))
+        patched.setattr(Files, "publish_text", lambda *given: 1 / 0 if "/entries/" in given[1] else publish(*given))
         registry.apply_log(read_table(spark, awkward_tables, "write_requests"))
     assert_is_current(registry)
     assert files < set(Path(registry.root, "text_index").rglob("*.parquet"))
