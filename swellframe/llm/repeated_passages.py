@@ -5,27 +5,31 @@ overlapping *pieces*, each holding consecutive *windows* of the least length tha
 lowest hash of a shorter string inside it. Equal windows have equal anchors, so dealing the pieces into buckets by
 anchor splits the suffix array into parts that are built side by side and lose no match.
 
-Documents are read in blocks, three times. A block first asks the buckets which of its anchors occur in another document
-at all. It then sends each distinct piece with such an anchor, once, and learns which of its windows have an earlier
-occurrence. Last, it cuts them out. The windows of a very frequent anchor are dealt out singly, by their own hashes.
+Documents are shuffled once, into blocks that are kept as files and read three times. A block first asks the buckets
+which of its anchors occur in another document at all. It then sends each distinct piece with such an anchor, once, and
+learns which of its windows have an earlier occurrence. Last, it cuts them out. The windows of a very frequent anchor
+are dealt out singly, by their own hashes. Questions and answers travel through `Relays`.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
 from swellframe.llm.arrays import bytes_of, distinct_pieces, mixed, offsets_of, ranges, run_starts, runs_within
 from swellframe.llm.collection_bwt import LONGEST_STRING, NO_SYMBOL, Rows, sorted_suffixes
 from swellframe.llm.corpus import KEY, keyed_texts
+from swellframe.llm.relays import PARCEL, Relays, cut_at, unpacked
 from swellframe.llm.scaling import stored
 from swellframe.session import ship_with_tasks, work_folder
 from swellframe.sources.files import Files
+from swellframe.sources.task_files import file_system, open_file
 
 ship_with_tasks(__name__)
 
@@ -35,9 +39,11 @@ _PRIVATE, _SHARED, _CROWDED = range(3)
 # The two exchanges between blocks and buckets.
 _ANCHORS, _PIECES = range(2)
 
+# A bucket with more pieces than this sorts them as several collections, which it parts between anchors.
+_PIECES_PER_COLLECTION = 2**20
+
 _MOST_WINDOWS_PER_PIECE = 27
 _WINDOWS_PER_SLAB = 2**15
-_MESSAGE = "bucket bigint, _block bigint, payload binary"
 _ANCHOR_RECORD = np.dtype([("tag", "<u4"), ("n_uses", "<u2")])
 _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 
@@ -46,49 +52,67 @@ _Judge = Callable[[np.ndarray], np.ndarray]
 
 
 def remove_repeated_passages(
-    documents: DataFrame, min_bytes: int = 50, block_bytes: int = 4 * 2**20, crowd: int = 20_000
+    documents: DataFrame, min_bytes: int = 50, block_bytes: int = 4 * 2**20, crowd: int = 20_000, fan_out: int = 1024
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_bytes``, the ``removed`` byte ranges and the ``kept`` bytes.
 
     A byte of a text's UTF-8 goes if it lies in ``min_bytes`` bytes that also occur in a document with a smaller id.
     Repeats within one document stay, and all is judged on the input. A range ``(start, end)`` excludes its end and
-    may cut a character in two, which is why ``kept`` is binary. ``block_bytes`` is the text per block, and an anchor
-    with more than ``crowd`` uses is very frequent; neither changes the result.
+    may cut a character in two, which is why ``kept`` is binary. ``block_bytes`` is the text per block, an anchor with
+    more than ``crowd`` uses is very frequent, and a task sends ``fan_out`` rows per block; none changes the result.
 
-    A null text is empty, and a text shorter than ``min_bytes`` is kept. A null id is greater than any other. Rows with
-    the same id take nothing from each other. Other columns are ignored, and no rows give no rows.
+    A null text is empty, and a text shorter than ``min_bytes`` is kept. A very long text is judged whole, in a block
+    that is that much larger. A null id is greater than any other. Rows with the same id take nothing from each other.
+    Other columns are ignored, and no rows give no rows.
     """
     if not 8 <= min_bytes <= LONGEST_STRING + 1 - _MOST_WINDOWS_PER_PIECE:
         raise ValueError(f"A passage must have 8 to {LONGEST_STRING + 1 - _MOST_WINDOWS_PER_PIECE} bytes")
+    if fan_out < 2:
+        raise ValueError("Messages need a fan-out of 2 or more to reach every bucket")
     spark = documents.sparkSession
     folder = work_folder(spark, "suffixes")
     folder = Files(spark, folder).qualified(folder)
     n_bytes = documents.selectExpr("sum(coalesce(octet_length(text), 0) + 32L)").first()[0] or 0
     n_blocks = n_bytes // block_bytes + 1
     texts = keyed_texts(documents).selectExpr(
-        f"pmod(xxhash64({', '.join(KEY)}), {n_blocks}) AS _block", *KEY, "bigint(doc_id) AS doc_id", "text"
+        f"pmod(xxhash64({', '.join(KEY)}), {n_blocks}) AS stop", *KEY, "bigint(doc_id) AS doc_id", "text"
     )
-    n_tasks = min(n_blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    relays = Relays(n_blocks, fan_out)
 
-    def by(frame: DataFrame, key: str) -> GroupedData:
-        return frame.repartition(n_tasks, key).groupBy(key)
+    def keep_and_ask(own: pa.Table) -> pa.Table:
+        own = own.sort_by([(name, "ascending") for name in KEY])
+        _write_block(own, f"{folder}/blocks/{own['stop'][0]}")
+        return relays.parcels(_Block(own, None, min_bytes, n_blocks).ask_anchors())
 
-    def in_blocks(work: Callable[[_Block], pa.Table], answers: DataFrame, columns: str) -> DataFrame:
-        def run(own: pa.Table, heard: pa.Table) -> pa.Table:
-            return work(_Block(own, heard, min_bytes, n_blocks))
+    def block_of(heard: pa.Table) -> _Block:
+        with open_file(f"{folder}/blocks/{heard['stop'][0]}") as file:
+            return _Block(pa.ipc.open_stream(file).read_all(), heard, min_bytes, n_blocks)
 
-        return by(texts, "_block").cogroup(by(answers, "_block")).applyInArrow(run, columns)
+    def in_buckets(judge: _Judge, record: np.dtype, asked: DataFrame, topic: int) -> DataFrame:
+        def answer(arrived: pa.Table) -> pa.Table:
+            return relays.parcels(_answered(unpacked(arrived), record, judge))
 
-    def in_buckets(work: _Judge, record: np.dtype, asked: DataFrame, topic: int) -> DataFrame:
-        answers = by(asked, "bucket").applyInArrow(lambda messages: _answered(messages, record, work), _MESSAGE)
+        answers = relays.relayed(relays.at_stops(relays.relayed(asked), answer, PARCEL))
         return stored(answers).selectExpr("*", f"{topic} AS topic")
 
-    asked = by(texts, "_block").applyInArrow(lambda own: _Block(own, None, min_bytes, n_blocks).ask_anchors(), _MESSAGE)
-    answers = in_buckets(partial(_judge_anchors, crowd=crowd), _ANCHOR_RECORD, asked, _ANCHORS)
-    asked = in_blocks(_Block.ask_pieces, answers, _MESSAGE)
-    judge = partial(_judge_pieces, min_bytes=min_bytes, folder=folder)
+    # An anchor that is not very frequent must fit into one collection.
+    judge = partial(_judge_anchors, crowd=min(crowd, _PIECES_PER_COLLECTION))
+    answers = in_buckets(judge, _ANCHOR_RECORD, relays.at_stops(texts, keep_and_ask, PARCEL), _ANCHORS)
+    asked = relays.at_stops(answers, lambda heard: relays.parcels(block_of(heard).ask_pieces()), PARCEL)
+    judge = partial(_judge_pieces, min_bytes=min_bytes, folder=folder, per_collection=_PIECES_PER_COLLECTION)
     answers = answers.unionByName(in_buckets(judge, _piece_record(min_bytes), asked, _PIECES))
-    return in_blocks(_Block.cut, answers, _RESULT)
+    return relays.at_stops(answers, lambda heard: block_of(heard).cut(), _RESULT)
+
+
+def _write_block(documents: pa.Table, uri: str) -> None:
+    """Make a block's file appear whole. Every attempt of a task writes the same rows, so any of them may stay."""
+    system, path = file_system(uri)
+    draft = f"{path}-{uuid.uuid4().hex}"
+    system.create_dir(path.rpartition("/")[0])
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with system.open_output_stream(draft) as file, pa.ipc.new_stream(file, documents.schema, options=options) as writer:
+        writer.write_table(documents)
+    system.move(draft, path)
 
 
 def _windows_per_piece(min_bytes: int) -> int:
@@ -102,11 +126,10 @@ def _piece_record(min_bytes: int) -> np.dtype:
 
 
 class _Block:
-    """Some documents, laid end to end in a fixed order, and what the buckets have answered about them so far."""
+    """Some documents, laid end to end in the order of their keys, and what the buckets have answered so far."""
 
     def __init__(self, documents: pa.Table, answers: pa.Table | None, min_bytes: int, n_buckets: int):
-        self._documents = documents.sort_by([(name, "ascending") for name in KEY])
-        self._answers, self._min_bytes, self._n_buckets = answers, min_bytes, n_buckets
+        self._documents, self._answers, self._min_bytes, self._n_buckets = documents, answers, min_bytes, n_buckets
         self._data, self._offsets = bytes_of(self._documents["text"])
         self._ids = self._documents["_id"].to_numpy()
         self._start, self._n_windows, self._anchor = _anchor_runs(self._data, self._offsets, min_bytes)
@@ -179,30 +202,28 @@ class _Block:
         return self._ids[np.searchsorted(self._offsets, places, side="right") - 1]
 
     def _messages(self, records: np.ndarray, keys: np.ndarray) -> pa.Table:
-        """Deal out records by their ascending keys: the high bits choose the bucket, and the low bits are the tag."""
-        records["tag"] = keys.astype(np.uint32)
+        """Deal out records by their ascending keys: the high bits choose the bucket, and the low bits are the tag.
+
+        Without any, the block sends one empty message, so that the answer to it calls the block up again.
+        """
+        records["tag"], number = keys.astype(np.uint32), self._documents["stop"][0].as_py()
         buckets = ((keys >> 32) * np.uint64(self._n_buckets) >> 32).astype(np.int64)
+        buckets = buckets if len(keys) else np.array([number])
         starts = run_starts(buckets)
-        block = np.full(len(starts), self._documents["_block"][0].as_py())
-        return pa.table({"bucket": buckets[starts], "_block": block, "payload": _payloads(records, starts)})
+        senders = np.full(len(starts), number)
+        return pa.table({"sender": senders, "receiver": buckets[starts], "payload": cut_at(records, starts)})
 
     def _heard(self, topic: int, kind: np.dtype | str | type) -> np.ndarray:
         """The answer to each record of the `_messages` on a topic."""
-        own = self._answers.filter(self._answers["topic"].to_numpy() == topic).sort_by("bucket")
-        return np.frombuffer(b"".join(own["payload"].to_pylist()), kind)
-
-
-def _payloads(records: np.ndarray, starts: np.ndarray) -> pa.Array:
-    offsets = (np.append(starts, len(records)) * records.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.tobytes())]
-    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+        own = unpacked(self._answers.filter(self._answers["topic"].to_numpy() == topic)).sort_by("sender")
+        return bytes_of(own["payload"])[0].view(kind)
 
 
 def _answered(messages: pa.Table, record: np.dtype, judge: _Judge) -> pa.Table:
-    """A bucket's messages, with each record replaced by what ``judge`` says of it among all the others."""
+    """The replies to a bucket's messages: what ``judge`` says of each record among all the others."""
     data, offsets = bytes_of(messages["payload"])
-    answers = _payloads(judge(data.view(record)), offsets[:-1] // record.itemsize)
-    return messages.select(["bucket", "_block"]).append_column("payload", answers)
+    answers = cut_at(judge(data.view(record)), offsets[:-1] // record.itemsize) if len(data) else messages["payload"]
+    return pa.table({"sender": messages["receiver"], "receiver": messages["sender"], "payload": answers})
 
 
 def _judge_anchors(records: np.ndarray, crowd: int) -> np.ndarray:
@@ -211,7 +232,7 @@ def _judge_anchors(records: np.ndarray, crowd: int) -> np.ndarray:
     return np.select([n_uses == 1, n_uses <= crowd], [_PRIVATE, _SHARED], _CROWDED).astype(np.uint8)[anchor]
 
 
-def _judge_pieces(records: np.ndarray, min_bytes: int, folder: str) -> np.ndarray:
+def _judge_pieces(records: np.ndarray, min_bytes: int, folder: str, per_collection: int) -> np.ndarray:
     """For each piece, a bit per window that occurs in an earlier document; the lowest bit is the last window's."""
     width = records["bytes"].shape[1]
     distinct, which = distinct_pieces(records["bytes"].ravel(), np.arange(len(records) + 1) * width)
@@ -222,12 +243,15 @@ def _judge_pieces(records: np.ndarray, min_bytes: int, folder: str) -> np.ndarra
     # Equal pieces enter the collection once. A piece that is then alone with its anchor has no neighbour to find.
     pairs = np.unique(records["tag"].astype(np.uint64) << 32 | which.astype(np.uint64))
     n_alike = np.diff(run_starts(pairs >> 32), append=len(pairs))
-    rivals = np.unique(pairs[np.repeat(n_alike > 1, n_alike)].astype(np.uint32))
+    with_rivals, anchor_starts = pairs[np.repeat(n_alike > 1, n_alike)], offsets_of(n_alike[n_alike > 1])[:-1]
     earliest = np.repeat(first_ids[:, None], width - min_bytes + 1, axis=1)
-    suffixes, interval_starts = _intervals(sorted_suffixes(strings[rivals], folder, min_bytes), min_bytes)
-    string, window = rivals[suffixes >> 8], (suffixes & 255) - min_bytes
-    in_interval = np.minimum.reduceat(first_ids[string], interval_starts)
-    earliest[string, window] = np.repeat(in_interval, np.diff(interval_starts, append=len(string)))
+    for collection in np.split(with_rivals, anchor_starts[run_starts(anchor_starts // per_collection)])[1:]:
+        rivals = np.unique(collection.astype(np.uint32))
+        suffixes, interval_starts = _intervals(sorted_suffixes(strings[rivals], folder, min_bytes), min_bytes)
+        string, window = rivals[suffixes >> 8], (suffixes & 255) - min_bytes
+        in_interval = np.minimum.reduceat(first_ids[string], interval_starts)
+        found = np.repeat(in_interval, np.diff(interval_starts, append=len(string)))
+        earliest[string, window] = np.minimum(earliest[string, window], found)
 
     masks = np.zeros(len(records), "<u4")
     for window, (own, first_byte) in enumerate(zip(earliest.T, strings.T[width - min_bytes :: -1])):

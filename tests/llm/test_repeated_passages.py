@@ -4,9 +4,11 @@ import os.path
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from swellframe.llm.collection_bwt import NO_SYMBOL, sorted_suffixes
+from swellframe.llm.relays import Relays, unpacked
 from swellframe.llm.repeated_passages import remove_repeated_passages
 from tests.llm import brute_force
 from tests.llm.samples import awkward_rows, documents_of
@@ -40,6 +42,29 @@ def test_awkward_rows_lose_the_bytes_that_brute_force_finds(spark, min_bytes, se
     assert_rows(found, brute_force.without_repeated_passages(rows, min_bytes))
 
 
+def test_relayed_messages_and_buckets_of_several_collections_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr("swellframe.llm.repeated_passages._PIECES_PER_COLLECTION", 16)
+    found = remove_repeated_passages(documents_of(spark, awkward_rows()), block_bytes=30_000, fan_out=3)
+    assert_rows(found, brute_force.without_repeated_passages(awkward_rows(), 50))
+
+
+@pytest.mark.parametrize("n_places, n_hops", [(1, 1), (8, 1), (50, 2), (100, 3)])
+def test_every_message_arrives_and_no_stop_sends_more_parcels_than_the_fan_out(n_places, n_hops):
+    relays, places = Relays(n_places, fan_out=8), range(n_places)
+    held = {
+        a: pa.Table.from_pylist([{"sender": a, "receiver": b, "payload": bytes([a, b]) * (b % 3)} for b in places])
+        for a in places
+    }
+    assert relays.n_hops == n_hops
+    for hop in range(n_hops):
+        sent = [relays.parcels(messages, hop) for messages in held.values()]
+        assert max(map(len, sent)) <= 8
+        sent = pa.concat_tables(sent)
+        held = {stop: unpacked(sent.filter(sent["stop"].to_numpy() == stop)) for stop in set(sent["stop"].to_pylist())}
+    arrived = [(stop, *message.values()) for stop, messages in held.items() for message in messages.to_pylist()]
+    assert sorted(arrived) == [(b, a, b, bytes([a, b]) * (b % 3)) for b in places for a in places]
+
+
 def test_a_passage_needs_its_full_length_within_one_document(spark):
     passage = bytes(range(48, 98)).decode()
     rows = [(1, passage[:25]), (2, passage[25:]), (3, passage), (4, f"#{passage[:49]}#"), (5, f"!{passage}é")]
