@@ -3,7 +3,8 @@
 A line that occurs only once is in no repeat, so such lines cut documents into *stretches* of repeated lines, and only
 the suffixes of stretches are sorted. Prefix doubling ranks them (Manber and Myers, 1993), the longest common prefixes
 of neighbours follow from the few that cannot be derived from another (Kärkkäinen, Manzini and Puglisi, "Permuted
-longest-common-prefix array", 2009), and each interval of long enough common prefixes holds all copies of one run.
+longest-common-prefix array", 2009), and the nested intervals of those prefixes give each maximal repeated run with
+its length, its copies and its first occurrence.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from swellframe.functions.sql import let, literal
+from swellframe.functions.sql import computed_once, let, literal
 from swellframe.llm.corpus import KEY, NO_ID, WHITE_SPACE, keyed_texts, on_all_cores
+from swellframe.llm.lcp_intervals import longest_earlier_matches
 from swellframe.llm.scaling import (
     Sieve,
     join_groups,
@@ -41,28 +43,40 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 2, long_line_ch
 
     A run of ``min_lines`` lines or more, or one line of ``long_line_chars`` code points or more, is deleted wherever
     the same lines have come before: in a document with a smaller id, or earlier in the same one. Lines end at line
-    feeds and are compared exactly. Blank lines are passed over, and go only from the inside of a deleted run. A run
-    is ``(start, end, source_id)``: line numbers from 0, the end excluded, and a document that had its beginning first.
+    feeds and are compared exactly. Blank lines are passed over, and go only from between two deleted lines.
 
-    A null text is empty, which is one blank line. A null id is greater than any other. Repeated rows are one document
-    and get one result. Other columns are ignored, and no rows give no rows.
+    A run is ``(start, end, n_lines, n_copies, source_id)``, and no longer run around it has come before. It reaches
+    from line ``start``, counted from 0, to before ``end``, and has ``n_lines`` that are not blank. These occur
+    ``n_copies`` times in the corpus, first in the document ``source_id``. Runs may touch or overlap.
+
+    A null text is empty, which is one blank line. A very long text is judged whole, and a run of any length takes one
+    more pass for each doubling. A null id is greater than any other. Repeated rows are one document and get one result.
+    Other columns are ignored, and no rows give no rows.
     """
     texts = keyed_texts(on_all_cores(documents.select("doc_id", "text")))
     suffixes = with_common_prefixes(suffix_array(_stretches(texts, min_lines, long_line_chars)))
-    runs = stored(_maximal_runs(_later_copies(suffixes, min_lines)))
-
-    sieve = Sieve(runs, "_id")
-    touched = sieve.passing(texts).join(runs, KEY, "left")
-    rows = union_all([touched, sieve.held_back(texts)]).selectExpr("doc_id", "text", "coalesce(runs, array()) AS runs")
-    after = "coalesce(get(runs, n - 1).end, 0)"
-    between = f"slice(lines, {after} + 1, coalesce(get(runs, n).start, size(lines)) - {after})"
-    kept = let(rf"array_join(flatten(transform(sequence(0, size(runs)), n -> {between})), '\n')", lines=_LINES)
-    return rows.selectExpr(
+    repeats = stored(_maximal_runs(longest_earlier_matches(_run_starts(suffixes, min_lines)), min_lines))
+
+    sieve = Sieve(repeats, "_id")
+    rows = union_all([sieve.passing(texts).join(repeats, KEY, "left"), sieve.held_back(texts)])
+    run = """named_struct('start', filled[own.at], 'end', filled[own.at + own.n_lines - 1] + 1,
+        'n_lines', own.n_lines, 'n_copies', own.n_copies, 'source_id', own.source_id)"""
+    filled = f"filter(sequence(0, size(lines) - 1), n -> lines[n] RLIKE {_NOT_BLANK})"
+    after, is_joined = "coalesce(get(runs, n - 1).end, 0)", "get(repeats, n).at <= get(repeats, n).reached"
+    between = f"slice(lines, {after} + 1, IF({is_joined}, 0, coalesce(get(runs, n).start, size(lines)) - {after}))"
+    outcome = let(
+        r"struct(runs AS runs, size(lines) - size(kept) AS n_removed, array_join(kept, '\n') AS text)",
+        lines=_LINES,
+        filled=filled,
+        runs=f"transform(repeats, own -> {run})",
+        kept=f"flatten(transform(sequence(0, size(runs)), n -> {between}))",
+    )
+    return rows.selectExpr("doc_id", "text", computed_once(cut=f"IF(repeats IS NULL, NULL, {outcome})")).selectExpr(
         "doc_id",
         r"regexp_count(text, '\n') + 1L AS n_lines",
-        "aggregate(runs, 0L, (total, run) -> total + run.end - run.start) AS n_removed",
-        "runs",
-        f"IF(size(runs) = 0, text, {kept}) AS text",
+        "coalesce(cut.n_removed, 0L) AS n_removed",
+        "coalesce(cut.runs, array()) AS runs",
+        "coalesce(cut.text, text) AS text",
     )
 
 
@@ -117,10 +131,10 @@ def with_common_prefixes(suffixes: DataFrame) -> DataFrame:
 
 
 def _stretches(texts: DataFrame, min_lines: int, long_line_chars: int) -> DataFrame:
-    """The input of `suffix_array`. Lines are told apart by 128 bits of hash, and keep their ``line`` numbers."""
+    """The input of `suffix_array`. Lines are told apart by 128 bits of hash."""
     hashes = "xxhash64(body) AS high, xxhash64(1, body) AS low"
-    outline = f"struct(line, {hashes}, length(body) >= {long_line_chars} AS is_long)"
-    outlines = f"array_compact(transform({_LINES}, (body, line) -> IF(body RLIKE {_NOT_BLANK}, {outline}, NULL)))"
+    outline = f"struct({hashes}, length(body) >= {long_line_chars} AS is_long)"
+    outlines = f"array_compact(transform({_LINES}, body -> IF(body RLIKE {_NOT_BLANK}, {outline}, NULL)))"
     lines = texts.selectExpr(*KEY, f"posexplode({outlines}) AS (at, outline)").select(*_SUFFIX, "outline.*")
     lines = stored(lines)
     likely = Sieve(grouped(lines, ["high"], {"n": "count(1)"}).where("n > 1"), "high").passing(lines)
@@ -130,7 +144,6 @@ def _stretches(texts: DataFrame, min_lines: int, long_line_chars: int) -> DataFr
     in_stretch = f"PARTITION BY {_DOCUMENT}, stretch"
     stretches = numbered.selectExpr(
         *_SUFFIX,
-        "line",
         "is_long",
         f"max(at) OVER ({in_stretch}) + 1 AS end",
         f"lag(rank) OVER ({in_stretch} ORDER BY at) AS before",
@@ -147,33 +160,28 @@ def _ranked(suffixes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return join_groups(suffixes, groups.selectExpr("*", "monotonically_increasing_id() AS rank"), keys)
 
 
-def _later_copies(suffixes: DataFrame, min_lines: int) -> DataFrame:
-    """For each suffix and interval of it: the ``depth`` that all suffixes there share, or 0 if it is their first.
+def _run_starts(suffixes: DataFrame, min_lines: int) -> DataFrame:
+    """The input of `longest_earlier_matches`: all suffixes of the lines with which a maximal run may begin.
 
-    An interval is a range of the suffix array whose common prefixes are ``min_lines`` or more, or one long line.
+    A line that always follows the same one is only ever inside a run, unless it is a run by its own length.
     """
-    slim = stored(suffixes.selectExpr(*_SUFFIX, "line", "place", "lcp", "IF(is_long, ranks[0], NULL) AS long_id"))
-    opens = f"int(lcp < {min_lines})"
-    of_runs = with_running_totals(slim, ["place"], n_opened=opens).selectExpr(
-        *_SUFFIX, "line", f"n_opened + {opens} AS interval_id", f"IF(lcp < {min_lines}, NULL, lcp) AS shared"
-    )
-    of_lines = slim.where("long_id IS NOT NULL").selectExpr(
-        *_SUFFIX, "line", "-1 - long_id AS interval_id", "nullif(lcp, 0) AS shared"
+    slim = suffixes.selectExpr(*_SUFFIX, "is_long", "place", "lcp", "before", "ranks[0] AS line_id")
+    slim = salted(stored(slim), *_SUFFIX)
+    may_begin = f"count(before) < count(1) OR min(before) != max(before) OR {min_lines > 1} AND bool_or(is_long)"
+    beginnings = salted_groups(slim, ["line_id"], {"may_begin": may_begin}).where("may_begin")
+    starts = join_groups(slim, beginnings, ["line_id"], "left_semi")
+    return stored(starts.selectExpr(f"struct({_DOCUMENT}, at, is_long) AS suffix", "place", "lcp"))
+
+
+def _maximal_runs(matches: DataFrame, min_lines: int) -> DataFrame:
+    """Per document, the ``repeats`` that count and lie in no other, and how far those before each ``reached``."""
+    counted = matches.selectExpr(
+        "suffix.*",
+        f"IF(length >= {min_lines}, length, int(suffix.is_long)) AS n_lines",
+        "n_copies",
+        f"nullif(source._id, {NO_ID}) AS source_id",
     )
-    # Where any one line is a run, long lines need no intervals of their own.
-    members = salted(stored(of_runs if min_lines == 1 else of_runs.unionByName(of_lines)), *_SUFFIX)
-    own = f"struct({_DOCUMENT}, at)"
-    intervals = salted_groups(members, ["interval_id"], {"depth": "min(shared)", "first": f"min({own})"})
-    return join_groups(members, intervals, ["interval_id"]).selectExpr(
-        *_SUFFIX, "line", f"IF({own} > first, depth, 0) AS depth", "first._id AS source_id"
-    )
-
-
-def _maximal_runs(copies: DataFrame) -> DataFrame:
-    """Per document, the ``runs`` of lines that later copies cover, merged where they touch."""
-    reach = f"max(at + depth) OVER ({_IN_DOCUMENT}) AS reach"
-    covered = copies.selectExpr("*", reach).where("at < reach")
-    covered = covered.selectExpr("*", f"at - dense_rank() OVER ({_IN_DOCUMENT}) AS run")
-    source = f"nullif(min_by(source_id, struct(at, -depth)), {NO_ID})"
-    runs = grouped(covered, [*KEY, "run"], {"start": "min(line)", "end": "max(line) + 1", "source_id": source})
-    return grouped(runs, KEY, {"runs": "sort_array(collect_list(struct(start, end, source_id)))"})
+    reached = f"max(at + n_lines) OVER ({_IN_DOCUMENT} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached"
+    maximal = counted.where("n_lines > 0").selectExpr("*", reached).where("reached IS NULL OR at + n_lines > reached")
+    repeats = "sort_array(collect_list(struct(at, n_lines, n_copies, source_id, reached)))"
+    return grouped(maximal, KEY, {"repeats": repeats})

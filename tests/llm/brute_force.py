@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os.path
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -61,6 +62,24 @@ def without_repeated_lines(rows: list[Row], min_lines: int, long_line_chars: int
     return [results[row] for row in rows]
 
 
+def maximal_line_runs(rows: list[Row]) -> list[tuple]:
+    """Id, start, end, lines, copies and source of each run that has come before and lies in no longer one that has."""
+    places, runs = defaultdict(list), []
+    for doc_id, text in sorted(set(rows), key=by_id):
+        filled = {n: line for n, line in enumerate((text or "").split("\n")) if re.search(WORD, line)}
+        document = (doc_id, list(filled), list(filled.values()))
+        for at, line in enumerate(filled.values()):
+            places[line].append((document, at))
+    for same_line in places.values():
+        for n, ((doc_id, numbers, lines), at) in enumerate(same_line):
+            shared = [len(os.path.commonprefix([lines[at:], other[2][there:]])) for other, there in same_line]
+            if length := max(shared[:n], default=0):
+                source, n_copies = same_line[shared.index(length)][0][0], sum(own >= length for own in shared)
+                runs.append((doc_id, numbers[at], numbers[at + length - 1] + 1, length, n_copies, source))
+    longest = {(run[0], run[2]): run for run in sorted(runs, key=lambda run: run[3])}
+    return list(longest.values())
+
+
 def leaks(rows: list[Row], items: list[Row], least: Fraction, n_words: int = 5) -> list[tuple]:
     def words_of(text: str | None) -> list[str]:
         spaced = regex.sub(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]", r" \g<0> ", (text or "").lower())

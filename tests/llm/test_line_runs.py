@@ -6,6 +6,7 @@ import random
 import pytest
 
 from swellframe.llm.line_runs import remove_repeated_lines, suffix_array, with_common_prefixes
+from swellframe.llm.scaling import stored
 from tests.llm import brute_force
 from tests.llm.samples import awkward_rows, documents_of
 from tests.support import assert_rows, frame_of, rows_of
@@ -35,7 +36,19 @@ def test_awkward_rows_lose_the_lines_that_brute_force_finds(spark, min_lines):
 def test_a_run_is_reported_whole_with_its_source(spark):
     rows = [(7, "head\na\nb\nc\nd"), (9, "other\na\nb\n\nc\nd\ntail\nb")]
     later = rows_of(remove_repeated_lines(documents_of(spark, rows)).where("doc_id = 9"))
-    assert later == [(9, 8, 5, [{"start": 1, "end": 6, "source_id": 7}], "other\ntail\nb")]
+    run = {"start": 1, "end": 6, "n_lines": 4, "n_copies": 2, "source_id": 7}
+    assert later == [(9, 8, 5, [run], "other\ntail\nb")]
+
+
+def test_runs_of_up_to_a_thousand_lines_get_their_length_copies_and_source(spark):
+    rng, book = random.Random(6), [f"line {n}" for n in range(1000)]
+    texts = [book, ["preface", *book, "index"], book[:300] + book[250:700], book[990:] + ["index"], ["echo"] * 70]
+    texts += [["header", *rng.choices("abc ", k=rng.randint(0, 6))] for _ in range(300)]
+    rows = list(enumerate(map("\n".join, texts)))
+    found = stored(remove_repeated_lines(documents_of(spark, rows), min_lines=1))
+    assert_rows(found.where("doc_id = 1").selectExpr("inline(runs)"), [(1, 1001, 1000, 2, 0)])
+    assert_rows(found.selectExpr("doc_id", "inline(runs)"), brute_force.maximal_line_runs(rows))
+    assert_rows(found.drop("runs"), brute_force.without_repeated_lines(rows, 1, 200))
 
 
 def test_no_rows_give_no_rows(spark):
