@@ -24,7 +24,6 @@ KEY_ITEMS = [
 ]
 
 _WORTH_SPREADING_BYTES = 2**20
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,8 +48,3 @@ def on_all_cores(documents: DataFrame) -> DataFrame:
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     is_small = _WORTH_SPREADING_BYTES < estimated_bytes(documents) < n_cores * split_bytes / 2
     return documents.repartition(n_cores) if is_small and len(documents.inputFiles()) < n_cores / 2 else documents
-
-
-def use_small_batches(spark: SparkSession) -> None:
-    """Have texts handed to Python 4 MiB at a time rather than 64, unless the session names a size of its own."""
-    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, "4m"))

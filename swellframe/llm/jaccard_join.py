@@ -6,6 +6,10 @@ shared token of its prefix, so near copies end up together. The *residents* of a
 which they search themselves. A set also *visits* each greater family with which it shares a token, so every pair that
 may be similar meets in exactly one tree. Large families are cut into *tiles* of bounded size. No pairs leave a tile,
 only a count of links and a representative for each set.
+
+All tiles of a large family would be quadratic work, and components do not need them. A first search takes only so many
+that each set is stored in one and searches another, which ties a group of near copies together. A second search then
+compares just the sets that are still outside their family's largest component, with all others.
 """
 
 from __future__ import annotations
@@ -23,9 +27,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from swellframe.llm.arrays import offsets_of
-from swellframe.llm.corpus import KEY, keyed_rows, keyed_texts, on_all_cores, use_small_batches
+from swellframe.llm.corpus import KEY, keyed_rows, keyed_texts, on_all_cores
 from swellframe.llm.prefix_tree import similar_sets
-from swellframe.llm.scaling import Sieve, join_groups, salted, salted_groups, stored
+from swellframe.llm.scaling import Sieve, join_groups, salted, salted_groups, small_batches, stored, stored_with_totals
 from swellframe.llm.shingles import TOKEN_LEVEL, ShingleOrder, learn_order
 from swellframe.operators.aggregate import grouped
 from swellframe.operators.regions import connected_components
@@ -46,27 +50,34 @@ _LINKS = pa.schema({"node": pa.int64(), "root": pa.int64(), "n_links": pa.int64(
 
 
 def link_similar(
-    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_weight: int = 400_000
+    documents: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    tile_weight: int = 400_000,
+    count_links: bool = False,
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links``.
 
     A document's set is that of `ShingleOrder.sets`, and two documents link if the Jaccard similarity of their sets is
-    ``threshold`` or more. ``n_links`` counts the other rows that a row links with, and ``component_id`` is the smallest
-    id that links lead to, its own included. ``tile_weight``, about the shingles per tree, changes no result. Shingles
-    are compared by their length and a 54-bit hash.
+    ``threshold`` or more. ``component_id`` is the smallest id that links lead to, its own included. ``n_links`` counts
+    the other rows that a row links with, which for g distinct near copies is g squared work. ``tile_weight``, about the
+    shingles per tree, changes no result. Shingles are compared by their length and a 54-bit hash.
 
-    A text that is null or has no words links with nothing. Repeated rows link with each other. A null id names no
-    component unless all its ids are null. Other columns are ignored, and no rows give no rows.
+    A text that is null or has no words links with nothing, and a very long one is compared whole. Repeated rows link
+    with each other. A null id names no component unless all its ids are null. Other columns are ignored, and no rows
+    give no rows.
     """
-    linked = _linked(documents, shingle_words, threshold, tile_weight)
-    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+    with small_batches(documents.sparkSession):
+        linked = _linked(documents, shingle_words, threshold, tile_weight, count_links)
+    return linked.select("doc_id", "n_shingles", "component_id", *(["n_links"] if count_links else []))
 
 
 def drop_near_copies(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_weight: int = 400_000
 ) -> DataFrame:
     """One row, with all its columns, of each component of `link_similar`: the one with the smallest id."""
-    linked = _linked(documents, shingle_words, threshold, tile_weight)
+    with small_batches(documents.sparkSession):
+        linked = _linked(documents, shingle_words, threshold, tile_weight, every_tile=False)
     verdicts = grouped(linked, KEY, {"_stays": "bool_or(is_first)", "_all_stay": "bool_and(is_first)"})
     verdicts = stored(verdicts.where("NOT _all_stay"))
     rows, sieve = keyed_rows(documents), Sieve(verdicts, "_id")
@@ -76,10 +87,11 @@ def drop_near_copies(
     return sieve.held_back(rows).select("_columns").union(staying.select("_columns")).select("_columns.*")
 
 
-def _linked(documents: DataFrame, shingle_words: int, threshold: float, tile_weight: int) -> DataFrame:
+def _linked(
+    documents: DataFrame, shingle_words: int, threshold: float, tile_weight: int, every_tile: bool
+) -> DataFrame:
     if not (0 < threshold <= 1 and shingle_words > 0):
         raise ValueError("The threshold must be in (0, 1], and a shingle needs a word")
-    use_small_batches(documents.sparkSession)
     least = Fraction(threshold).limit_denominator(10**6)
     texts = keyed_texts(on_all_cores(documents.select("doc_id", "text")))
     order = learn_order(texts, shingle_words)
@@ -91,10 +103,22 @@ def _linked(documents: DataFrame, shingle_words: int, threshold: float, tile_wei
     copies = stored(join_groups(rows.drop("prefix"), equal, ["digest", "_apart"]).drop("digest", "_apart"))
     nodes = copies.where("_row = node").select("node", *KEY, "n_copies")
 
-    meetings = _meetings(_shared_tokens(rows, least).join(nodes, "node", "left_semi"))
-    places = stored(_tiled(meetings, tile_weight).join(nodes, "node"))
-    members = Sieve(places, "_id").passing(texts).join(places, KEY)
-    return _with_components(copies, stored(_links(members, order, least)))
+    def search(places: DataFrame) -> DataFrame:
+        return stored(_links(Sieve(places, "_id").passing(texts).join(places, KEY), order, least))
+
+    meetings = stored(_meetings(_shared_tokens(rows, least).join(nodes, "node", "left_semi")))
+    places, totals = stored_with_totals(
+        _tiled(meetings.selectExpr("*", "TRUE AS searches"), tile_weight, every_tile).join(nodes, "node"),
+        has_large_family="bool_or(array_max(tiles.stored_part) > 0)",
+    )
+    links = search(places)
+    found = _components(links)
+    if totals["has_large_family"] and not every_tile:
+        unsettled, totals = stored_with_totals(_unsettled(meetings, found, tile_weight), n_rows="count(1)")
+        if totals["n_rows"]:
+            places = stored(_tiled(unsettled, tile_weight, every_tile=True).join(nodes, "node"))
+            found = _components(links.union(search(places)))
+    return _with_components(copies, found)
 
 
 def _outlines(texts: DataFrame, order: ShingleOrder, least: Fraction) -> DataFrame:
@@ -152,28 +176,55 @@ def _meetings(postings: DataFrame) -> DataFrame:
     return housed.selectExpr("node", "size", "home AS family", "TRUE AS resides").union(visits).distinct()
 
 
-def _tiled(meetings: DataFrame, tile_weight: int) -> DataFrame:
+def _unsettled(meetings: DataFrame, found: DataFrame, tile_weight: int) -> DataFrame:
+    """The meetings that hold every pair of a large family but those within the largest component ``found`` there.
+
+    All members search the residents outside that component. Under the family's complement, the visitors outside it
+    search the residents inside it.
+    """
+    labelled = meetings.join(found.select("node", "component"), "node", "left").selectExpr(
+        *meetings.columns, "coalesce(component, node) AS component", f"size + {_SET_WEIGHT} AS weight"
+    )
+    labelled = salted(stored(labelled), "node")
+    weights = {"weight": "sum(weight)", "housed": "sum(IF(resides, weight, 0))"}
+    largest = f"IF(count(1) > 1 AND sum(housed) > {tile_weight}, max(struct(weight, component)).component, NULL)"
+    families = grouped(grouped(labelled, ["family", "component"], weights), ["family"], {"largest": largest})
+    families = salted_groups(labelled, ["family"], {}).join(families.where("largest IS NOT NULL"), "family")
+    roles = """stack(2,
+        family, resides AND component != largest, TRUE,
+        ~family, resides AND component = largest, NOT resides AND component != largest
+    ) AS (family, resides, searches)"""
+    return join_groups(labelled, families, ["family"]).selectExpr("node", "size", roles).where("resides OR searches")
+
+
+def _tiled(meetings: DataFrame, tile_weight: int, every_tile: bool) -> DataFrame:
     """For each ``node``, the ``tiles`` that it takes part in.
 
-    A family's residents are dealt into parts, and so are all who search it; a tile pairs one part of each kind.
+    A family's residents are dealt into parts, and so are all who search it; a tile pairs one part of each kind. Unless
+    ``every_tile`` is asked for, each searching part meets just one part of residents.
     """
-    meetings = salted(stored(meetings), "node")
+    meetings = salted(meetings, "node")
     totals = {
         "n_members": "count(1)",
         "n_stored": f"int(ceil(sum(IF(resides, size + {_SET_WEIGHT}, 0)) / {tile_weight}))",
-        "n_probe": f"int(ceil(sum(size + {_SET_WEIGHT}) / {tile_weight}))",
+        "n_probe": f"int(ceil(sum(IF(searches, size + {_SET_WEIGHT}, 0)) / {tile_weight}))",
     }
-    parted = join_groups(meetings, salted_groups(meetings, ["family"], totals).where("n_members > 1"), ["family"])
+    families = salted_groups(meetings, ["family"], totals).where("n_members > 1 AND n_stored > 0 AND n_probe > 0")
 
-    def tiles(n_parts: str, stored_part: str, probe_part: str) -> str:
-        roles = f"resides, resides AND {stored_part} = own_stored AS is_stored, {probe_part} = own_probe AS is_probe"
-        tile = f"struct(family, {stored_part} AS stored_part, {probe_part} AS probe_part, {roles})"
-        return f"transform(sequence(0, {n_parts} - 1), part -> {tile})"
+    def tiles(role: str, parts: str, stored_part: str, probe_part: str) -> str:
+        tile = f"""struct(family, {stored_part} AS stored_part, {probe_part} AS probe_part, resides,
+            resides AND {stored_part} = own_stored AS is_stored, searches AND {probe_part} = own_probe AS is_probe)"""
+        return f"IF({role}, transform({parts}, part -> {tile}), array())"
 
-    as_probe, as_stored = tiles("n_stored", "part", "own_probe"), tiles("n_probe", "own_stored", "part")
-    own_parts = ["int(pmod(xxhash64(node), n_stored)) AS own_stored", "int(pmod(xxhash64(node), n_probe)) AS own_probe"]
-    own_tiles = f"array_union({as_probe}, IF(resides, {as_stored}, array()))"
-    return grouped(parted.selectExpr("*", *own_parts), ["node"], {"tiles": f"flatten(collect_list({own_tiles}))"})
+    searched, searching = "sequence(0, n_stored - 1)", "sequence(0, n_probe - 1)"
+    if not every_tile:
+        searched, searching = "array(own_probe % n_stored)", "sequence(own_stored, n_probe - 1, n_stored)"
+    as_probe = tiles("searches", searched, "part", "own_probe")
+    as_stored = tiles("resides", searching, "own_stored", "part")
+    # The two parts of a set are drawn apart, so that it ties the two tiles together.
+    own_parts = (f"int(pmod(xxhash64(node, '{kind}'), n_{kind})) AS own_{kind}" for kind in ("stored", "probe"))
+    parted = join_groups(meetings, families, ["family"]).selectExpr("*", *own_parts)
+    return grouped(parted, ["node"], {"tiles": f"flatten(collect_list(array_union({as_probe}, {as_stored})))"})
 
 
 class _Member(NamedTuple):
@@ -217,27 +268,32 @@ def _links_in_tile(tile: Iterable[_Member], least: Fraction) -> np.ndarray:
     if is_stored.any() and is_probe.any() and len(node) > 1:
         for member, found in similar_sets(sets, np.flatnonzero(is_stored), np.flatnonzero(is_probe), least):
             # Two residents find each other twice, here or in another tile.
-            found = found[~resides[found] | (found < member)]
-            n_links[member] += n_copies[found].sum()
-            n_links[found] += n_copies[member]
+            counted = found[~resides[found] | (found < member)]
+            n_links[member] += n_copies[counted].sum()
+            n_links[counted] += n_copies[member]
             is_joined = np.zeros(len(node), bool)
             is_joined[root[found]] = is_joined[root[member]] = True
             root[is_joined[root]] = is_joined.argmax()
-    return np.stack([node, node[root], n_links])[:, n_links > 0]
+    return np.stack([node, node[root], n_links])[:, np.bincount(root)[root] > 1]
 
 
-def _with_components(copies: DataFrame, links: DataFrame) -> DataFrame:
-    """Merge the components of the tiles where they have a node in common, and hand the outcome to every row."""
+def _components(links: DataFrame) -> DataFrame:
+    """Each linked ``node`` with its ``n_links`` and ``component``; those of tiles merge where they overlap."""
     found = stored(grouped(links, ["node"], {"roots": "sort_array(collect_set(root))", "n_links": "sum(n_links)"}))
     merged = connected_components(found.selectExpr("roots[0] AS a", "explode(roots) AS b"))
     found = found.selectExpr("node", "n_links", "roots[0] AS root")
     found = found.join(merged.withColumnRenamed("node", "root"), "root", "left")
+    return found.selectExpr("node", "n_links", "coalesce(component, root) AS component")
+
+
+def _with_components(copies: DataFrame, found: DataFrame) -> DataFrame:
+    """Hand what was ``found`` for each node to all its rows, and name the components by their first rows."""
     found = salted_groups(copies, ["node"], {}).join(found, "node")
     rows = join_groups(copies, found, ["node"], "left").selectExpr(
         *KEY, "doc_id", "_row", "_salt",
         "size AS n_shingles",
         "coalesce(n_links, 0) + n_copies - 1 AS n_links",
-        "coalesce(component, root, node) AS component",
+        "coalesce(component, node) AS component",
     )
     rows = stored(rows)
     firsts = salted_groups(rows, ["component"], {"first": f"min(struct({', '.join(KEY)}, _row, doc_id))"})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,17 +19,30 @@ _SALTS = 1024
 _SIEVE_BITS = 24
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @contextmanager
-def shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of the actions inside as each ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def shuffles_freed(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark drop the shuffle files of the actions inside as each ends, not at some later garbage collection."""
+    return _setting(spark, _SHUFFLE_CLEANUP, "true")
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the actions inside hand texts to Python 4 MiB at a time rather than 64, unless the session names a size."""
+    return _setting(spark, _BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "4m"))
 
 
 def stored(frame: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from swellframe.llm import jaccard_join
 from swellframe.llm.jaccard_join import drop_near_copies, link_similar
 from swellframe.llm.prefix_tree import similar_sets
 from tests.llm import brute_force
@@ -32,8 +33,27 @@ def test_awkward_rows_link_as_in_brute_force(spark, n_words, least, tile_weight)
     for _ in range(40):
         chain.append(edited(rng, chain[-1], 1))
     rows = awkward_rows() + list(enumerate(chain[::-1] + [edited(rng, crowd, n % 4) for n in range(150)], 2000))
-    found = link_similar(documents_of(spark, rows), n_words, float(least), tile_weight)
-    assert_rows(found, brute_force.similar(rows, n_words, least))
+    documents, expected = documents_of(spark, rows), brute_force.similar(rows, n_words, least)
+    assert_rows(link_similar(documents, n_words, float(least), tile_weight, count_links=True), expected)
+    # Tiles of two or three sets leave most links to the second search.
+    assert_rows(link_similar(documents, n_words, float(least), 700), [row[:3] for row in expected])
+
+
+def test_a_group_of_near_copies_is_shuffled_twice_at_most_however_large(spark, monkeypatch):
+    search, n_shuffled, template = jaccard_join._links, [], prose(random.Random(6), 60)
+
+    def counting(members, *settings):
+        n_shuffled[-1] += members.selectExpr("sum(size(tiles))").first()[0]
+        return search(members, *settings)
+
+    monkeypatch.setattr(jaccard_join, "_links", counting)
+    settings = dict(spark.conf.getAll)
+    for n_pages in (1000, 4000):
+        n_shuffled.append(0)
+        pages = documents_of(spark, [(n, f"{template} page {n}") for n in range(n_pages)])
+        assert_rows(link_similar(pages, tile_weight=20_000).groupBy("component_id").count(), [(0, n_pages)])
+        assert n_pages <= n_shuffled[-1] <= 2 * n_pages
+    assert spark.conf.getAll == settings
 
 
 def test_one_row_of_each_component_stays_and_the_threshold_itself_links(spark):
