@@ -126,8 +126,9 @@ def format_chats(turns: DataFrame, template: ChatTemplate = CHATML, turns_per_pa
     turn numbers are formatted side by side, so each part carries as ``moves`` the state that it leads to from every
     state, which `judge_chats` chains. Conversations whose roles are out of order are formatted in full as well.
 
-    A null text or role is empty. Null turn numbers come last, and ties go by role and then text. Repeated rows are
-    turns of their own. A null ``conv_id`` names one conversation. Other columns are ignored; no rows give no rows.
+    A null text or role is empty, and a very long text is one segment that ends its part. Null turn numbers come last,
+    and ties go by role and then text. Repeated rows are turns of their own. A null ``conv_id`` names one conversation.
+    Other columns are ignored; no rows give no rows.
     """
     rows = turns.selectExpr(
         "conv_id",

@@ -165,8 +165,8 @@ def _joined(of_documents: DataFrame, of_items: DataFrame, key: str) -> DataFrame
 def _warn_of_phrases(leaks: DataFrame, documents: DataFrame) -> None:
     item_id, n_found = leaks_per_item(leaks).first() or (None, 0)
     if n_found > _RARE_DOCUMENTS and n_found > _SUSPICIOUS_SHARE * (n_documents := documents.count()):
-        message = f"Item {item_id} is in {n_found} of {n_documents} documents and may be a mere phrase; see leaks_per_item"
-        warnings.warn(message, stacklevel=4)
+        finding = f"Item {item_id} is in {n_found} of {n_documents} documents"
+        warnings.warn(f"{finding} and may be a mere phrase; see leaks_per_item", stacklevel=4)
 
 
 def _of_item(function: str, n_words: int) -> str:

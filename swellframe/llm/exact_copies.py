@@ -25,8 +25,8 @@ def find_exact_copies(documents: DataFrame, ignored: str | None = WHITE_SPACE, p
     A document that is alone with its length, or then with the hash of its first ``prefix_chars`` characters, has no
     copy. Only the others are read again and hashed in full, with SHA-256. No text is shuffled.
 
-    Null and empty texts are equal. A null id loses every tie. Repeated rows are copies of each other, so one of
-    them at most is ``kept``. Other columns are ignored, and no rows give no rows.
+    Null and empty texts are equal, and very long ones are compared whole. A null id loses every tie. Repeated rows are
+    copies of each other, so one of them at most is ``kept``. Other columns are ignored, and no rows give no rows.
     """
     body = computed_once(_body=normalised(ignored))
     texts = on_all_cores(documents.select("doc_id", "text"))

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from swellframe.functions.sql import literal, one_of
+from swellframe.llm.chat import digest_chats, format_chats, judge_chats
 from swellframe.llm.corpus import TEXT, WHITE_SPACE, on_all_cores, read_table
 from swellframe.llm.decontamination import find_leaks
 from swellframe.llm.exact_copies import find_exact_copies, normalised
@@ -19,6 +20,7 @@ from swellframe.llm.line_runs import remove_repeated_lines
 from swellframe.llm.mixing import plan_mix
 from swellframe.llm.periodic_runs import find_periodic_runs
 from swellframe.llm.repeated_passages import remove_repeated_passages
+from swellframe.llm.scaling import stored
 from swellframe.llm.secret_ledger import BASE_RULES, SecretLedger
 from swellframe.llm.token_files import read_tokens, write_tokens
 from swellframe.llm.words import NOT_ALPHANUMERIC
@@ -36,6 +38,12 @@ END_OF_DOCUMENT_ID = 2
 IS_HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, TRUE)"
 
 
+def report_chats(turns: DataFrame) -> DataFrame:
+    """Format and store every conversation, and read back its digests and the verdict on its turn order."""
+    parts = stored(format_chats(turns))
+    return join_summary(digest_chats(parts), judge_chats(parts), ["conv_id"])
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many secrets each base rule finds, a digest of their spans, and the spans of all rules."""
     scanned = SecretLedger(spark, work_folder(spark, "ledger")).scan(read_table(spark, data_dir, "documents"))
@@ -117,7 +125,7 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its links and its component when 85% of the four-word shingles make a link."""
+    """Per document: its component of near copies when 85% of the four-word shingles make a link."""
     return link_similar(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
 
 

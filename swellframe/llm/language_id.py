@@ -141,7 +141,9 @@ def train_language_model(labelled: DataFrame, max_documents_per_language: int =
     writes = np.zeros((len(languages), N_CLASSES), bool)
     writes[language[is_script], slot[is_script] - N_FEATURES] = share[is_script] >= _LEAST_SCRIPT_SHARE
     offsets, seen = np.searchsorted(language[~is_script], np.arange(len(languages) + 1)), slot[~is_script]
-    return LanguageModel(languages, offsets, seen.astype(np.uint16), _log_probability(share[~is_script]), writes, alphabet)
+    return LanguageModel(
+        languages, offsets, seen.astype(np.uint16), _log_probability(share[~is_script]), writes, alphabet
+    )
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, switch_penalty: float = 12.0) -> DataFrame:
@@ -192,7 +194,9 @@ def _log_probability(share: np.ndarray) -> np.ndarray:
 def _sample(labelled: DataFrame, totals: pa.Table, most: int) -> DataFrame:
     """``language`` number and ``text`` of the ``most`` distinct texts of each language with the lowest hashes."""
     numbered = totals.append_column("language", pa.array(np.arange(len(totals))))
-    languages = sized(labelled.sparkSession.createDataFrame(numbered), numbered.nbytes + len(totals) * fixed_row_bytes(4))
+    languages = sized(
+        labelled.sparkSession.createDataFrame(numbered), numbered.nbytes + len(totals) * fixed_row_bytes(4)
+    )
     drawn = labelled.join(languages, "lang").selectExpr("language", "n_texts", "text", "xxhash64(text) AS _draw")
     # Texts that are far from being among the lowest are left out before anything is sorted.
     likely = drawn.where(f"_draw / {2.0**64}D + 0.5D <= {2 * most + 100} / n_texts")

@@ -38,8 +38,9 @@ def plan_mix(
     ``size`` is; documents are ranked by random odds over inclusion odds; and the first ones are taken up to the point
     nearest the target. So a source misses its target by half a document at most. The same ``seed`` gives the same mix.
 
-    A text that is null or has no words has size 0 and is not taken. Null is a source like any other. Rows with null
-    or repeated ids each count on their own. Other columns are ignored, and no rows give no rows.
+    A text that is null or has no words has size 0 and is not taken, and a very long one is taken whole or not at all.
+    Null is a source like any other. Rows with null or repeated ids each count on their own. Other columns are ignored,
+    and no rows give no rows.
     """
     plan = _plan(documents, weights, budget, max_copies, importance, seed)
     return plan.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "copies")

@@ -78,8 +78,8 @@ class SecretLedger:
         A finding is ``(kind, start, end)`` in code points, the end excluded; they are ordered by start and then as
         the rules are. Only pairs of text and rule that the ledger lacks are scanned, and they are added to it.
 
-        A null text is an empty one. Null and repeated paths are returned as they come, one row for each. Other
-        columns are ignored, and no rows give no rows.
+        A null text is an empty one, and a very long one is scanned whole. Null and repeated paths are returned as they
+        come, one row for each. Other columns are ignored, and no rows give no rows.
         """
         texts = on_all_cores(versions).selectExpr(f"struct({', '.join(quoted(paths))}) AS _path", f"{TEXT} AS text")
         texts = texts.selectExpr("*", "xxhash64(_path) AS _holder")

@@ -66,8 +66,9 @@ def write_tokens(
     there is a shard for every 128 MiB of input, and at least one per shuffle partition. Every attempt of a task writes
     a file of its own and the index names only the one that Spark accepted, so retries and lost executors do no harm.
 
-    A null or empty text is just the end id. Null ids come last; rows with one id are all written, ordered by text.
-    Other columns are ignored, and no rows give empty tables and no shards.
+    A null or empty text is just the end id, and a very long one is encoded whole and spans several chunks. Null ids
+    come last; rows with one id are all written, ordered by text. Other columns are ignored, and no rows give empty
+    tables and no shards.
     """
     spark = documents.sparkSession
     files = Files(spark, folder)

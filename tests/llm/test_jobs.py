@@ -1,9 +1,10 @@
 """The jobs and the pipeline on the given corpus, against brute force, round trips and held-out accuracy."""
 
 import os
+import random
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import accumulate
 
@@ -13,11 +14,11 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from swellframe.llm import jobs, jobs_sql
-from swellframe.llm.corpus import DOCUMENT_COLUMNS
+from swellframe.llm.corpus import DOCUMENT_COLUMNS, read_table
 from swellframe.llm.scaling import stored
 from tests.llm import brute_force
-from tests.llm.samples import documents_of, with_clashing_columns
-from tests.support import assert_rows, rows_of, table_rows
+from tests.llm.samples import documents_of, prose, with_clashing_columns
+from tests.support import assert_rows, frame_of, rows_of, table_rows
 
 MORE_COLUMNS = ", lang string, source string, n_chars bigint"
 
@@ -40,6 +41,18 @@ def token_rows(texts):
     return list(zip(doc_ids, accumulate(map(len, encoded), initial=0), map(len, encoded), checksums))
 
 
+def test_the_report_on_chats(spark, given_tables):
+    turns, expected = defaultdict(list), []
+    for row in sorted(table_rows(given_tables, "conversations"), key=lambda row: row["turn"]):
+        turns[row["conv_id"]].append((row["role"], row["text"] or ""))
+    for conv_id, own in turns.items():
+        learnt = "".join(text for role, text in own if role == "assistant")
+        whole = "".join(f"{role}\n{text}\n" for role, text in own)
+        expected.append((conv_id, len(own), brute_force.sha256(whole), len(learnt), brute_force.sha256(learnt)))
+    found = jobs.report_chats(read_table(spark, given_tables, "conversations"))
+    assert_rows(found.select(*found.columns[:5]), expected)
+
+
 def test_secret_findings(spark, given_tables, texts):
     def expected(doc_id, text):
         spans = brute_force.base_secrets(text)
@@ -57,15 +70,16 @@ def test_exact_copies(spark, given_tables, texts):
 
 
 def test_deduplicated_lines(spark, given_tables, texts):
-    found = jobs.deduplicated_lines(spark, given_tables).drop("runs")
-    assert_rows(found, brute_force.without_repeated_lines(texts, 1, 200))
+    found = stored(jobs.deduplicated_lines(spark, given_tables))
+    assert_rows(found.drop("runs"), brute_force.without_repeated_lines(texts, 1, 200))
+    assert_rows(found.selectExpr("doc_id", "inline(runs)"), brute_force.maximal_line_runs(texts))
 
 
 def test_a_header_or_footer_of_one_line_stays_only_in_the_first_document(spark, tmp_path):
     # The pages are made up for the test.
     rows = [(n, f"Welcome to the harbour news\nstory {n}\nBye") for n in range(40)]
     documents_of(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    runs = [{"start": 0, "end": 1, "source_id": 0}, {"start": 2, "end": 3, "source_id": 0}]
+    runs = [{"start": n, "end": n + 1, "n_lines": 1, "n_copies": 40, "source_id": 0} for n in (0, 2)]
     later = [(n, 3, 2, runs, f"story {n}") for n in range(1, 40)]
     assert_rows(jobs.deduplicated_lines(spark, str(tmp_path)), [(0, 3, 0, [], rows[0][1]), *later])
 
@@ -96,7 +110,8 @@ def test_deduplicated_passages(spark, given_tables, texts):
 
 
 def test_similar_documents(spark, given_tables, texts):
-    assert_rows(jobs.similar_documents(spark, given_tables), brute_force.similar(texts, 4, Fraction(17, 20)))
+    expected = brute_force.similar(texts, 4, Fraction(17, 20))
+    assert_rows(jobs.similar_documents(spark, given_tables), [row[:3] for row in expected])
 
 
 def test_benchmark_like_sample(spark, given_tables, texts, items):
@@ -149,6 +164,17 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, give
     assert_rows(corpus_pipeline.STAGES[-1][1](spark, documents, given_tables), token_rows(mixed))
 
 
+def test_the_pipeline_writes_the_tokens_of_the_clean_distinct_documents(spark, tmp_path):
+    # The documents and the benchmark item are made up for the test.
+    rng = random.Random(1)
+    clean, item = [(n, prose(rng, 150)) for n in range(20)], prose(rng, 30)
+    spoilt = [(20, f"{clean[0][1]} again"), (21, f"{prose(rng, 90)} {item}"), (22, "1 + 2"), (23, None)]
+    rows = [(*row, "ka", "only", 0) for row in clean + spoilt]
+    documents_of(spark, rows, MORE_COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
+    frame_of(spark, [(1, item)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert_rows(corpus_pipeline.run(spark, str(tmp_path)), token_rows(clean))
+
+
 def test_the_pipeline_takes_an_empty_corpus(spark, tmp_path):
     documents_of(spark, [], MORE_COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     spark.sql("SELECT 1L AS item_id, '' AS text").write.parquet(str(tmp_path / "benchmark.parquet"))

@@ -109,10 +109,14 @@ def identified_plainly(taught: dict, text, penalty=12 * 64):
         return "und", 0.0, 0
     for length, script, grams in words:
         raw = {lang: sum(map(table, grams)) // 4 for lang, (scripts, table) in taught.items() if script in scripts}
-        own = {lang: max(raw[lang] - max(raw.values()), -penalty) if lang in raw else -2 * penalty - 1 for lang in taught}
+        own = {
+            lang: max(raw[lang] - max(raw.values()), -penalty) if lang in raw else -2 * penalty - 1 for lang in taught
+        }
         top, leading = max(paths.values(), key=lambda path: path[0])
         paths = {lang: path if path[0] >= top - penalty else (top - penalty, leading) for lang, path in paths.items()}
-        paths = {lang: (total + own[lang], [*steps, (lang, length, raw, own)]) for lang, (total, steps) in paths.items()}
+        paths = {
+            lang: (total + own[lang], [*steps, (lang, length, raw, own)]) for lang, (total, steps) in paths.items()
+        }
     letters, trusted = Counter(dict.fromkeys(taught, 0)), Counter()
     spans = [list(span) for _, span in groupby(max(paths.values(), key=lambda path: path[0])[1], lambda step: step[0])]
     for span in spans:
@@ -140,7 +144,9 @@ def test_the_job_predicts_and_scores_as_a_plain_model_does(spark, tmp_path):
     rng, dialects = random.Random(9), SYLLABLES | {"ko": "ka to mi su no"}
     labels = [lang for n, lang in enumerate(dialects) for _ in range(60 - 10 * n)]
     rows = [(n, prose(rng, 20, dialects[lang]), lang) for n, lang in enumerate(labels)]
-    parts = ([prose(rng, rng.randint(1, 9), rng.choice([*dialects.values()])) for _ in range(n % 4)] for n in range(150))
+    parts = (
+        [prose(rng, rng.randint(1, 9), rng.choice([*dialects.values()])) for _ in range(n % 4)] for n in range(150)
+    )
     rows += [(1000 + n, ", ".join(own).title(), None) for n, own in enumerate(parts)]
     documents_of(spark, rows, ", lang string").write.parquet(str(tmp_path / "documents.parquet"))
 

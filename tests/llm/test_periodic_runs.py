@@ -73,7 +73,9 @@ def test_odd_rows_match_brute_force(spark):
 
 def test_a_very_long_text_is_searched_whole_for_a_very_long_period(spark):
     period = prose(random.Random(1), 150_000)
-    ((_, n_words, runs, collapsed),) = rows_of(find_periodic_runs(documents_of(spark, [(1, f"go {period}\n{period} .")])))
+    ((_, n_words, runs, collapsed),) = rows_of(
+        find_periodic_runs(documents_of(spark, [(1, f"go {period}\n{period} .")]))
+    )
     assert (n_words, runs) == (300_002, [{"start": 1, "length": 300_000, "period": 150_000}])
     assert collapsed == f"go {period} ."
 
