@@ -1,7 +1,8 @@
 """From raw documents to token files: language filter, near copies, benchmark leaks, source mix, tokens.
 
 Every stage takes a session, the documents that the stage before kept, and the folder of tables. All but the last
-return the columns of the documents table, and leave any others behind. No rows give no rows.
+return the columns of the documents table, and leave any others behind. No rows give no rows. A very long text is
+judged, kept and written whole by every stage.
 """
 
 from __future__ import annotations
