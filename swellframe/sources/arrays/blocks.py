@@ -67,13 +67,23 @@ class Blocks:
             yield replace(self, first=first, n_blocks=min(length, total - first), spans=spans)
 
     def cells(self) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
-        """Per block of the run: its cells' indices along each dimension, and their values in physical units."""
+        """Per block of the run: the indices that it spans along each dimension, and its values in physical units."""
         for number in range(self.first, self.first + self.n_blocks):
             origin = np.unravel_index(number, self.block_counts) * np.array(self.block_shape)
             extent = np.minimum(self.block_shape, self.shape - origin)
             if (stored := self._stored_values(number)) is not None:
-                indices = np.indices(extent).reshape(len(extent), -1) + origin[:, np.newaxis]
-                yield list(indices), self._physical(stored[tuple(map(slice, extent))].ravel())
+                indices = list(map(np.arange, origin, origin + extent))
+                yield indices, self._physical(stored[tuple(map(slice, extent))].ravel())
+
+    def values_at(self, indices: np.ndarray) -> np.ndarray:
+        """The values of a whole one-dimensional array at distinct ascending indices; only their blocks are read."""
+        values = np.full(len(indices), np.nan)
+        for number in np.unique(indices[indices < self.shape[0]] // self.block_shape[0]).tolist():
+            block = replace(self, first=number, n_blocks=1, spans=self.spans and self.spans[number:])
+            for (own,), stored in block.cells():
+                inside = slice(*np.searchsorted(indices, [own[0], own[-1] + 1]))
+                values[inside] = stored[indices[inside] - own[0]]
+        return values
 
     def _stored_values(self, number: int) -> np.ndarray | None:
         size = math.prod(self.block_shape)

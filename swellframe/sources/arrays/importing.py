@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import warnings
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import batched
 from typing import Any
 
@@ -13,13 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from swellframe.errors import FormatError
-from swellframe.functions.sql import constant, literal, one_of, quote
+from swellframe.functions.sql import constant, literal, one_of
 from swellframe.functions.times import from_epoch_micros
 from swellframe.model.crs import Crs
 from swellframe.model.dataset import Dataset
 from swellframe.model.datasource import GRID, Datasource, guess_coordinates
 from swellframe.operators.aggregate import grouped
-from swellframe.operators.joins import weighed
+from swellframe.operators.columns import named
 from swellframe.session import measured, ship_with_tasks
 from swellframe.sources.arrays.blocks import Blocks
 from swellframe.sources.arrays.geotiff import geotiff_arrays
@@ -31,7 +31,8 @@ from swellframe.store import Store
 ship_with_tasks(__name__)
 
 _ARRAYS_BY_SUFFIX = {"nc": netcdf_arrays, "tif": geotiff_arrays, "tiff": geotiff_arrays, "zarr": zarr_arrays}
-_RUN_SCHEMA = "variable string, dimensions string, data_type string, crs string, blocks string"
+_RUN_COLUMNS = ["variable", "dimensions", "data_type", "crs", "blocks", "axes"]
+_RUN_SCHEMA = ", ".join(f"{name} string" for name in _RUN_COLUMNS)
 
 
 def read_arrays(spark: SparkSession, folder: str, variables: Sequence[str] | None = None) -> Dataset:
@@ -42,7 +43,7 @@ def read_arrays(spark: SparkSession, folder: str, variables: Sequence[str] | Non
     """
     runs, found = measured(_dataset_paths(spark, folder).mapInArrow(_list_runs, _RUN_SCHEMA), n_runs="count(1)")
     runs = runs.where(f"variable = dimensions OR {one_of('variable', variables)}") if variables else runs
-    kinds = runs.drop("blocks").distinct().collect()
+    kinds = runs.drop("blocks", "axes").distinct().collect()
     if not (fields := {kind for kind in kinds if kind.dimensions != kind.variable}):
         raise FormatError(f"The files in {folder} do not hold the variables of one grid")
     dimensions = max(sorted(kind.dimensions.split("/") for kind in fields), key=len)
@@ -56,11 +57,9 @@ def read_arrays(spark: SparkSession, folder: str, variables: Sequence[str] | Non
     names = sorted({kind.variable for kind in wanted})
     chosen = runs.where(f"{one_of('variable', names)} AND {one_of('dimensions', {kind.dimensions for kind in wanted})}")
     n_tasks = max(min(found["n_runs"], spark.sparkContext.defaultParallelism), found["n_runs"] // 8)
-    cells = _decode(chosen.repartition(n_tasks), dimensions)
-    axis_values = weighed(_decode(runs.where(f"variable = dimensions AND {one_of('variable', dimensions)}"), None))
-    for n, dimension in enumerate(dimensions):
-        types = {kind.data_type for kind in kinds if kind.variable == kind.dimensions == dimension}
-        cells = _with_coordinate(cells, f"_i{n}", dimension, axis_values, max(types, default=None))
+    # Where files differ in the type of a coordinate, the wider one sorts last and stays.
+    types = dict(sorted((kind.variable, kind.data_type) for kind in kinds if kind.variable == kind.dimensions))
+    cells = _decode(chosen.repartition(n_tasks), {name: types.get(name) for name in dimensions})
     columns = {name: _agreed_value(name, folder) for name in names}
     return Dataset(grouped(cells, dimensions, columns), _coordinate_keys(dimensions), GRID, crs)
 
@@ -92,51 +91,60 @@ def _dataset_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    paths = (path for batch in batches for path in batch["path"].to_pylist())
-    arrays = (array for path in paths for array in _ARRAYS_BY_SUFFIX[path.rpartition(".")[2]](path))
-    rows = ((*_kind_of(array), json.dumps(vars(run))) for array in arrays for run in array.runs())
+    rows = (row for batch in batches for path in batch["path"].to_pylist() for row in _runs_in(path))
     for some in batched(rows, 1024):
-        names = ["variable", "dimensions", "data_type", "crs", "blocks"]
-        yield pa.record_batch([pa.array(column, pa.string()) for column in zip(*some)], names=names)
+        yield pa.record_batch([pa.array(column, pa.string()) for column in zip(*some)], names=_RUN_COLUMNS)
+
+
+def _runs_in(path: str) -> Iterator[tuple]:
+    """The runs of a file's arrays, each with where the file keeps the coordinates of its dimensions."""
+    arrays = list(_ARRAYS_BY_SUFFIX[path.rpartition(".")[2]](path))
+    coordinates = {array.variable: vars(array) for array in arrays if list(array.dimensions) == [array.variable]}
+    for array in arrays:
+        axes = json.dumps({name: coordinates[name] for name in array.dimensions if name in coordinates})
+        yield from ((*_kind_of(array), json.dumps(vars(run)), axes) for run in array.runs())
 
 
 def _kind_of(array: Blocks) -> tuple[str, str, str, str | None]:
     packing = (array.attributes.get("scale_factor", 1), array.attributes.get("add_offset", 0))
     is_whole = np.dtype(array.dtype).kind != "f" and all(isinstance(number, int) for number in packing)
-    data_type, crs = "timestamp_ntz" if array.is_time else "bigint" if is_whole else "double", array.attributes.get(
-        "crs"
-    )
+    data_type = "timestamp_ntz" if array.is_time else "bigint" if is_whole else "double"
+    crs = array.attributes.get("crs")
     return array.variable, "/".join(array.dimensions), data_type, crs and str(crs)
 
 
-def _decode(runs: DataFrame, dimensions: Sequence[str] | None) -> DataFrame:
-    """One row per value of the runs, with its index along each of ``dimensions``, or along the array's only one."""
-    names = ["_file", "_variable", *(f"_i{n}" for n in range(len(dimensions or [None]))), "_value"]
+def _decode(runs: DataFrame, dimensions: Mapping[str, str | None]) -> DataFrame:
+    """One row per ``_value`` of the runs, with its ``_variable`` and its coordinates in the types of ``dimensions``.
+
+    A task reads the few coordinate values that its run needs from the same file, so no cell is joined to anything. A
+    dimension without a type has no coordinates and keeps its index.
+    """
+    names = [*(f"_c{n}" for n in range(len(dimensions))), "_value"]
+
+    def along(name: str, indices: Sequence[np.ndarray], axis: dict | None) -> list[np.ndarray]:
+        wanted = np.unique(np.concatenate(indices))
+        values = Blocks(**axis).values_at(wanted) if axis else wanted * (np.nan if dimensions[name] else 1.0)
+        return [values[np.searchsorted(wanted, own)] for own in indices]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            run = Blocks(**json.loads(row["blocks"]))
-            for indices, values in run.cells():
-                labels = [pa.repeat(label, len(values)) for label in (row["file"], run.variable)]
-                ordered = [indices[run.dimensions.index(name)] for name in dimensions or run.dimensions]
-                yield pa.record_batch([*labels, *ordered, pa.array(values, from_pandas=True)], names=names)
-
-    types = ["bigint", "string", *["bigint"] * (len(names) - 3), "double"]
-    labelled = runs.selectExpr("blocks", "xxhash64(get_json_object(blocks, '$.file')) AS file")
-    return labelled.mapInArrow(decode, ", ".join(f"{name} {data_type}" for name, data_type in zip(names, types)))
-
-
-def _with_coordinate(
-    cells: DataFrame, index: str, name: str, axis_values: DataFrame, data_type: str | None
-) -> DataFrame:
-    """Turn an index into the coordinate of the cell's own file. A dimension without coordinates keeps its index."""
-    if data_type is None:
-        return cells.withColumnRenamed(index, name)
-    value = from_epoch_micros("bigint(_value)") if data_type == "timestamp_ntz" else f"CAST(_value AS {data_type})"
-    axis = axis_values.where(f"_variable = {literal(name)}").selectExpr(
-        "_file", f"_i0 AS {index}", f"{value} AS {quote(name)}"
+            run, axes = Blocks(**json.loads(row["blocks"])), json.loads(row["axes"])
+            blocks = list(run.cells())
+            spans = zip(run.dimensions, zip(*(indices for indices, _ in blocks)))
+            for (_, values), *sides in zip(blocks, *(along(name, own, axes.get(name)) for name, own in spans)):
+                places = dict(zip(run.dimensions, np.meshgrid(*sides, indexing="ij")))
+                columns = [pa.array(own.ravel(), from_pandas=True) for own in (*map(places.get, dimensions), values)]
+                yield pa.record_batch([pa.repeat(run.variable, len(values)), *columns], names=["_variable", *names])
+
+    def typed(value: str, data_type: str | None) -> str:
+        is_time = data_type == "timestamp_ntz"
+        return from_epoch_micros(f"bigint({value})") if is_time else f"CAST({value} AS {data_type or 'bigint'})"
+
+    schema = ", ".join(["_variable string", *(f"{name} double" for name in names)])
+    coordinates = {name: typed(value, data_type) for (name, data_type), value in zip(dimensions.items(), names)}
+    return runs.select("blocks", "axes").mapInArrow(decode, schema).selectExpr(
+        "_variable", "_value", *named(coordinates)
     )
-    return cells.join(axis, ["_file", index], "left").drop(index)
 
 
 def _coordinate_keys(dimensions: Sequence[str]) -> dict[str, str]:
