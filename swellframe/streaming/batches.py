@@ -25,13 +25,19 @@ def parquet_stream(spark: SparkSession, path: str, schema: str, bytes_per_batch:
 
 
 def write_batches(
-    stream: DataFrame, source: StoredSource, write: BatchWriter, checkpoint: str, trigger: Mapping[str, Any]
+    stream: DataFrame,
+    source: StoredSource,
+    write: BatchWriter,
+    checkpoint: str,
+    trigger: Mapping[str, Any],
+    has_state: bool = False,
 ) -> StreamingQuery:
     """Start a query that gives each batch to ``write``, except those that the datasource has already stored.
 
     After a stop, Spark repeats the batch that it had not confirmed. The batch's number is published together with its
     rows, under the id of the query, which lasts as long as the ``checkpoint`` folder; so a repeat is recognised.
-    The files that a batch replaces are removed at once if this run wrote them.
+    The files that a batch replaces are removed at once if this run wrote them. If the stream ``has_state`` in Spark's
+    state store, a repeated batch is still computed, since that is what brings the state up to date.
     """
 
     def write_once(batch: DataFrame, number: int) -> None:
@@ -41,6 +47,8 @@ def write_batches(
         if not source.has_reached(marks):
             write(batch, marks)
             source.table.vacuum()
+        elif has_state:
+            batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.foreachBatch(write_once).option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).start()

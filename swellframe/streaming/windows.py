@@ -146,7 +146,7 @@ class ClosedWindows:
             published.commit(new_windows, marks=marks | progress)
 
         both = union_all([closing.selectExpr("struct(*) AS _closed"), readings.selectExpr("struct(*) AS _reading")])
-        return write_batches(both, published, write, checkpoint, trigger)
+        return write_batches(both, published, write, checkpoint, trigger, has_state=True)
 
     def refusals(self) -> DataFrame:
         """The stored readings that count in no window: ``no_time``, ``no_receipt``, ``after_receipt`` or ``late``."""

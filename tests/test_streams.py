@@ -48,12 +48,12 @@ def readings(spark, awkward_tables, tmp_path):
 def run_with_a_stop(store, monkeypatch):
     """Runs a stream until its first batch is stored, lets it fail there, and runs it again as a new process would."""
 
-    def run(start, last_batch=2):
+    def run(start, last_batch=2, after_storing=None):
         commit, checkpoint = StoredSource.commit, f"{store.root}/progress"
 
         def commit_and_stop(self, *arguments, **options):
             commit(self, *arguments, **options)
-            if options.get("marks"):
+            if options.get("marks") and after_storing in (None, self.entry.id):
                 raise InterruptedError("stopped for the test")
 
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped for the test"):
@@ -130,7 +130,8 @@ def arrivals(folder, readings):
     return pq.read_table(f"{write_tables(folder, {'observations': rows})}/observations.parquet")
 
 
-def test_closed_windows_do_not_depend_on_batches_or_a_stop(spark, store, run_with_a_stop, tmp_path):
+@pytest.mark.parametrize("last_stored", ["windows_refused", "windows"])
+def test_closed_windows_do_not_depend_on_batches_or_a_stop(spark, store, run_with_a_stop, tmp_path, last_stored):
     chance, readings = random.Random(3), []
     for _ in range(900):
         taken, delay = chance.randrange(1, 60), chance.choice([-1, 0, 0, 1, 2, 3, 8, 30])
@@ -139,7 +140,7 @@ def test_closed_windows_do_not_depend_on_batches_or_a_stop(spark, store, run_wit
     # Cuts in the order of receipt part some copies, and some readings that arrived together.
     table = arrivals(tmp_path / "tables", [*readings, *readings[::2]]).sort_by("received")
     stream = as_stream(spark, tmp_path / "in", "observations", (table.slice(450 * n, 450) for n in range(3)))
-    run_with_a_stop(lambda own, at: ClosedWindows(own, "windows", WAVE_WINDOWS).feed(stream, at), last_batch=3)
+    run_with_a_stop(lambda own, at: ClosedWindows(own, "windows", WAVE_WINDOWS).feed(stream, at), 3, last_stored)
 
     published = ClosedWindows(store, "windows", WAVE_WINDOWS)
     result = published.read().withColumnRenamed("hs_count", "n_values")
