@@ -75,9 +75,10 @@ class Registry:
         staged, *_ = side_by_side(self.spark, lambda: self.entries.stage(catalog.selectExpr(*CATALOG_COLUMNS)), *more)
         self._publish(staged, None)
 
-    def index_texts(self) -> None:
+    def index_texts(self) -> TextIndex:
         """Index the whole catalog for `search`. Each later change adds a segment; calling this again merges them."""
         self.entries.commit(text_index=self._index.rebuilt(self.entries.read()).segments)
+        return self._index
 
     def search(self, searches: DataFrame, text: str, limit: int) -> DataFrame:
         """Answer a table of text searches from the index, as the catalog is now; see `TextIndex.search`."""

@@ -23,8 +23,8 @@ from swellframe.errors import QueryError
 from swellframe.functions.sql import literal, one_of, quote, quoted
 from swellframe.limits import POSTINGS_PER_SLICE, PUSHED_KEYS
 from swellframe.operators.aggregate import grouped
-from swellframe.operators.joins import join_summary, union_all, weighed
-from swellframe.session import checkpointed, side_by_side
+from swellframe.operators.joins import join_summary, row_bytes, sized, union_all, weighed
+from swellframe.session import checkpointed, measured, side_by_side
 
 _BLOCK = 64
 
@@ -122,11 +122,13 @@ class TextIndex:
         segments = self.segments[1:] if table == "retired" else self.segments
         return self.spark.read.schema(_TABLES[table]).parquet(*(f"{self.folder}/{name}/{table}" for name in segments))
 
-    def _looked_up(self, table: str, wanted: DataFrame, key: str) -> DataFrame:
-        """The rows of a table joined to ``wanted``. If those have few keys, the scan skips all others."""
-        wanted, most = weighed(wanted), PUSHED_KEYS.of(wanted)
-        keys = [value for (value,) in wanted.select(key).distinct().take(most + 1)]
-        return self._read(table).where(one_of(key, keys) if len(keys) <= most else "TRUE").join(wanted, key)
+    def _looked_up(self, table: str, wanted: DataFrame, key: str, *more_keys: str) -> DataFrame:
+        """The rows of a table joined to ``wanted``. If those are few, the scan skips all other values of ``key``."""
+        wanted, found = measured(wanted, n_rows="count(1)", size=f"sum({row_bytes(wanted)})")
+        rows = self._read(table)
+        if (found["n_rows"] or 0) <= PUSHED_KEYS.of(wanted):
+            rows = rows.where(one_of(key, {value for (value,) in wanted.select(key).collect()}))
+        return rows.join(sized(wanted, found["size"] or 0), [key, *more_keys])
 
     def _postings_of(self, words: DataFrame) -> DataFrame:
         """Per ``word`` and block in which it occurs, the ``mask`` of the live entries that hold it."""
@@ -165,9 +167,8 @@ class TextIndex:
 
         blocks = first(matches, "PARTITION BY _search, segment ORDER BY block")
         slots = f"slice(filter(sequence(0, {_BLOCK - 1}), _slot -> getbit(mask, _slot) = 1), 1, {limit})"
-        named = blocks.selectExpr("_search", *_PLACE, f"explode({slots}) AS slot").join(
-            self._read("slots"), [*_PLACE, "slot"], "left"
-        )
+        places = blocks.selectExpr("_search", *_PLACE, f"explode({slots}) AS slot")
+        named = self._looked_up("slots", places, "block", "segment", "slot")
         pages = first(named, "PARTITION BY _search ORDER BY datasource_id").select("_search", "datasource_id")
         totals = {"n_matches": "sum(bit_count(mask))", "first_ids": "sort_array(collect_list(datasource_id))"}
         return grouped(union_all([matches.select("_search", "mask"), pages]), ["_search"], totals)

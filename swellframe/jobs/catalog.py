@@ -10,6 +10,7 @@ from swellframe.jobs.selections import STUDY_AREA
 from swellframe.jobs.tables import NOW, read_table
 from swellframe.model.geometry import Geometry
 from swellframe.operators.columns import numbered_matches
+from swellframe.operators.joins import union_all
 from swellframe.plans.documents import document_texts
 from swellframe.session import checkpointed, side_by_side, work_folder
 from swellframe.sources.listing import folder_totals, list_objects
@@ -37,15 +38,18 @@ def catalog_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_catalog_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the searches in all submitted documents from an index, before and after the logged updates and deletes."""
     registry, submitted = Registry(spark, work_folder(spark, "registry")), read_table(spark, data_dir, "query_requests")
-    searches, _ = side_by_side(
-        spark,
-        lambda: checkpointed(document_texts(submitted, ["datasource", "description"])),
-        lambda: registry.seed(_catalog(spark, data_dir)),
+    registry.seed(_catalog(spark, data_dir))
+    searches, index = side_by_side(
+        spark, lambda: checkpointed(document_texts(submitted, ["datasource", "description"])), registry.index_texts
     )
-    registry.index_texts()
-    before = registry.search(searches, "text", limit=10).selectExpr("1 AS pass_no", "*")
-    registry.apply_log(read_table(spark, data_dir, "write_requests").where("verb IN ('update', 'delete')"))
-    return before.union(registry.search(searches, "text", limit=10).selectExpr("2 AS pass_no", "*")).drop("text")
+
+    def after_the_changes() -> DataFrame:
+        registry.apply_log(read_table(spark, data_dir, "write_requests").where("verb IN ('update', 'delete')"))
+        return registry.search(searches, "text", limit=10)
+
+    # The segments of an index never change, so the first pass can go on while the catalog does.
+    passes = side_by_side(spark, lambda: index.search(searches, "text", limit=10), after_the_changes)
+    return union_all(found.selectExpr(f"{n} AS pass_no", "*") for n, found in enumerate(passes, 1)).drop("text")
 
 
 def catalog_time_search(spark: SparkSession, data_dir: str) -> DataFrame:
