@@ -13,6 +13,10 @@ from swellframe.errors import GeometryError
 GEOMETRY_TYPES = ("Point", "MultiPoint", "Polygon")
 FULL_TURN = 360.0
 
+# The ends of the valid longitudes, which may follow either convention, -180..180 or 0..360.
+_WESTMOST, _EASTMOST = -180.0, 360.0
+
+
 Position = tuple[float, float]
 
 
@@ -35,19 +39,19 @@ class Box(NamedTuple):
     def turns(self) -> list[float]:
         """The multiples of 360 which, added to the box, leave some of it on valid longitudes."""
         west, _, east, _ = self.unwrapped()
-        first, last = math.ceil((WORLD.xmin - east) / FULL_TURN), math.floor((WORLD.xmax - west) / FULL_TURN)
+        first, last = math.ceil((_WESTMOST - east) / FULL_TURN), math.floor((_EASTMOST - west) / FULL_TURN)
         return [turn * FULL_TURN for turn in range(first, last + 1)]
 
     def longitude_ranges(self) -> list[tuple[float, float]]:
         """The ranges of valid longitudes, in either convention, that lie in the box."""
         west, _, east, _ = self.unwrapped()
         if east - west >= FULL_TURN:
-            return [(WORLD.xmin, WORLD.xmax)]
-        return [(max(west + turn, WORLD.xmin), min(east + turn, WORLD.xmax)) for turn in self.turns()]
+            return [(_WESTMOST, _EASTMOST)]
+        return [(max(west + turn, _WESTMOST), min(east + turn, _EASTMOST)) for turn in self.turns()]
 
 
-# All valid positions. Longitudes may follow either convention, -180..180 or 0..360.
-WORLD = Box(-180.0, -90.0, 360.0, 90.0)
+# All valid positions.
+WORLD = Box(_WESTMOST, -90.0, _EASTMOST, 90.0)
 
 
 @dataclass(frozen=True)

@@ -26,6 +26,7 @@ from swellframe.operators.aggregate import grouped
 from swellframe.operators.joins import union_all
 from swellframe.plans.batch_settings import common_query, with_settings, with_status
 from swellframe.plans.batch_steps import answer_together, in_long_form
+from swellframe.plans.documents import with_faults
 from swellframe.session import checkpointed, measured, side_by_side
 
 if TYPE_CHECKING:
@@ -108,8 +109,9 @@ def answer_all(requests: DataFrame, store: Store, datasource_ids: Sequence[str])
     for some in batched(shapes, _PLANS_PER_JOB):
         side_by_side(requests.sparkSession, *(partial(together, shape) for (shape,) in some))
     if found["n_alone"]:
-        rare = requests.join(firsts.where("status = 'alone'"), "query_id", "left_semi")
-        alone = union_all([results[0], refusals[0], *_answer_alone(rare, store)])
+        rare = checkpointed(with_faults(requests.join(firsts.where("status = 'alone'"), "query_id", "left_semi")))
+        refusals.append(rare.where("fault IS NOT NULL").selectExpr("query_id", "concat('refused: ', fault) AS refusal"))
+        alone = union_all([results[0], refusals[0], *_answer_alone(rare.where("fault IS NULL"), store)])
         results.append(alone.where("refusal IS NULL").drop("refusal"))
         refusals.append(alone.where("refusal IS NOT NULL").select("query_id", "refusal"))
 

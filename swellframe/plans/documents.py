@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swellframe import errors
 from swellframe.functions.jsontext import (
     as_double,
     as_list,
@@ -22,15 +23,17 @@ from swellframe.functions.jsontext import (
 )
 from swellframe.functions.sql import all_of, computed_once, constant, first_broken, let, literal, one_of
 from swellframe.functions.times import parse_time_text, query_period
+from swellframe.model import crs, geometry
 from swellframe.model import query as model
 from swellframe.model.geometry import Box
-from swellframe.model.query import unknown_key_message
+from swellframe.model.query import Query, unknown_key_message
+from swellframe.model.times import Frequency
 from swellframe.operators.aggregate import grouped
 from swellframe.operators.joins import join_summary, spread
 from swellframe.session import checkpointed, ship_with_tasks, work_folder
 
-ship_with_tasks(model.__name__)
-ship_with_tasks(__name__)
+for _module in (errors.__name__, crs.__name__, geometry.__name__, Frequency.__module__, model.__name__, __name__):
+    ship_with_tasks(_module)
 
 # The settings that a part of a query has when its document leaves them out.
 DEFAULT_SETTINGS = {
@@ -164,6 +167,23 @@ def _key_messages(keys: pa.Array) -> pa.Array:
     return pa.array(map(unknown_key_message, keys.to_pylist()), pa.string())
 
 
+def with_faults(requests: DataFrame) -> DataFrame:
+    """Add each document's ``fault``, in the words in which `Query` refuses it, or null. Tasks work them out."""
+    return requests.withColumn("fault", F.arrow_udf(_faults, "string")("body"))
+
+
+def _faults(bodies: pa.Array) -> pa.Array:
+    def fault(body: str) -> str | None:
+        try:
+            with warnings.catch_warnings(action="ignore"):
+                Query.parse(body)
+        except (ValueError, OverflowError) as error:
+            return str(error)
+        return None
+
+    return pa.array(map(fault, bodies.to_pylist()), pa.string())
+
+
 def warn_of_empty(queries: DataFrame, results: DataFrame) -> None:
     """Warn once of all ``queries`` whose ``query_id`` none of the ``results`` has."""
     empty = queries.join(grouped(results, ["query_id"], {}), "query_id", "left_anti")
