@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import bisect
 import json
 import math
 import re
@@ -15,21 +14,11 @@ import pytest
 from swellframe.jobs import queries, write_log
 from swellframe.model.times import EPOCH, QUERY_PERIOD, TIME_TEXT, to_time_or_period
 from tests import brute_force
-from tests.brute_force import EARTH_RADIUS
+from tests.brute_force import EARTH_RADIUS, weights_along
 from tests.odd_tables import write_tables
 from tests.support import assert_rows, hours, rows_of, table_rows
 
 
-def weights_along(axis: list, value, interp: str) -> list[tuple]:
-    if interp == "nearest":
-        return [(min(axis, key=lambda node: (abs(node - value), node)), 1)]
-    above = bisect.bisect_left(axis, value)
-    if value in axis or not 0 < above < len(axis):
-        return [(value, 1)]
-    share = (value - axis[above - 1]) / (axis[above] - axis[above - 1])
-    return [(axis[above - 1], 1 - share), (axis[above], share)]
-
-
 def asked_times(timefilter: dict | None, submitted, axis: list) -> list:
     def instant(text):
         assert re.fullmatch(f"{TIME_TEXT}|{QUERY_PERIOD}", text)
