@@ -2,7 +2,8 @@
 
 A row per pair of places would be a row per record in a large corpus. So messages travel in *parcels* through a
 butterfly network: each hop turns one more digit of the sender's number into the receiver's, and no stop sends more than
-``fan_out`` parcels. Up to that many places, there is just one hop.
+``fan_out`` parcels. Up to that many places, there is just one hop. Every hop shuffles all bytes again, so the fan-out
+is best set where a parcel still outweighs the row that carries it.
 """
 
 from __future__ import annotations

@@ -52,14 +52,14 @@ _Judge = Callable[[np.ndarray], np.ndarray]
 
 
 def remove_repeated_passages(
-    documents: DataFrame, min_bytes: int = 50, block_bytes: int = 4 * 2**20, crowd: int = 20_000, fan_out: int = 1024
+    documents: DataFrame, min_bytes: int = 50, block_bytes: int = 4 * 2**20, crowd: int = 20_000, fan_out: int = 2**14
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_bytes``, the ``removed`` byte ranges and the ``kept`` bytes.
 
     A byte of a text's UTF-8 goes if it lies in ``min_bytes`` bytes that also occur in a document with a smaller id.
     Repeats within one document stay, and all is judged on the input. A range ``(start, end)`` excludes its end and
     may cut a character in two, which is why ``kept`` is binary. ``block_bytes`` is the text per block, an anchor with
-    more than ``crowd`` uses is very frequent, and a task sends ``fan_out`` rows per block; none changes the result.
+    more than ``crowd`` uses is very frequent, and a block sends up to ``fan_out`` rows; none changes the result.
 
     A null text is empty, and a text shorter than ``min_bytes`` is kept. A very long text is judged whole, in a block
     that is that much larger. A null id is greater than any other. Rows with the same id take nothing from each other.
