@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from swellframe.functions.sql import let, literal
+from swellframe.functions.sql import constant, let, literal, one_of
 from swellframe.llm.corpus import TEXT
 from swellframe.operators.aggregate import grouped
 from swellframe.session import ship_with_tasks
@@ -29,12 +29,11 @@ _ESCAPE = "\\"
 _PART_CHARS = 2**20
 _BLOCKS_PER_CHAIN = 4096
 _ROWS_PER_BATCH = 128
-_PART_COLUMNS = (
-    "block bigint, part bigint, n_turns bigint, segments array<struct<text: string, loss: boolean>>,"
-    " moves map<string, string>"
-)
 _DIGEST_COLUMNS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
+# Where Spark's encoding of form fields differs from plain percent-encoding, in which roles are written.
+_URL_SPELLINGS = {"+": "%20", "*": "%2A", "%7E": "~"}
+
 
 @dataclass(frozen=True)
 class Segment:
@@ -84,7 +83,10 @@ class ChatTemplate:
         return text
 
     def run(self, turns: Iterable[tuple[str, str]]) -> tuple[list[dict], dict[str, str]]:
-        """Feed ``(role, text)`` turns to the machine: the segments it emits, and where it ends from each state."""
+        """Feed ``(role, text)`` turns to the machine: the segments it emits, and where it ends from each state.
+
+        This formats one prompt, without Spark, exactly as `format_chats` formats the training data.
+        """
         segments, moves = [], {state: state for state in self.transitions}
         for role, text in turns:
             moves = {first: self.transitions.get(state, {}).get(role, REJECTED) for first, state in moves.items()}
@@ -137,16 +139,17 @@ def format_chats(turns: DataFrame, template: ChatTemplate = CHATML, turns_per_pa
         "make_valid_utf8(coalesce(string(role), '')) AS role",
         f"{TEXT} AS text",
     )
-    ordered = rows.repartition("conv_id", "block").sortWithinPartitions("conv_id", "_turn", "role", "text")
-
-    def format_blocks(rows: Iterator[dict]) -> Iterator[dict]:
-        for (conv_id, block), own in groupby(rows, itemgetter("conv_id", "block")):
-            for number, part in enumerate(_parts(own, turns_per_part)):
-                segments, moves = template.run(part)
-                place = {"conv_id": conv_id, "block": block, "part": number}
-                yield place | {"n_turns": len(part), "segments": segments, "moves": moves}
-
-    return _map_rows(ordered, format_blocks, _PART_COLUMNS)
+    in_block = "PARTITION BY conv_id, block ORDER BY _turn, role, text"
+    n_before = f"sum(length(text)) OVER ({in_block} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    placed = rows.selectExpr("*", f"row_number() OVER ({in_block}) - 1 AS _n", f"coalesce({n_before}, 0) AS _n_before")
+    part = {"conv_id": "conv_id", "block": "block", "part": f"_n DIV {turns_per_part} + _n_before DIV {_PART_CHARS}"}
+    turn = f"struct(_n, role, {_segments(template)} AS segments)"
+    return grouped(placed, part, {"turns": f"sort_array(collect_list({turn}))"}).selectExpr(
+        *part,
+        "bigint(size(turns)) AS n_turns",
+        "flatten(turns.segments) AS segments",
+        f"{_moves(template, 'turns.role')} AS moves",
+    )
 
 
 def judge_chats(parts: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
@@ -185,15 +188,30 @@ def _chained(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return grouped(parts, ["conv_id", *keys], {"moves": chain})
 
 
-def _parts(rows: Iterable[dict], most_turns: int) -> Iterator[list[tuple[str, str]]]:
-    part, n_chars = [], 0
-    for row in rows:
-        if len(part) == most_turns or n_chars >= _PART_CHARS:
-            yield part
-            part, n_chars = [], 0
-        part.append((row["role"], row["text"]))
-        n_chars += len(row["text"])
-    yield part
+def _segments(template: ChatTemplate) -> str:
+    """SQL for the segments that the machine emits for a row's ``role`` and ``text``."""
+    role, text = "url_encode(role)", "text"
+    for as_form, as_path in _URL_SPELLINGS.items():
+        role = f"replace({role}, {literal(as_form)}, {literal(as_path)})"
+    for control in template.control_strings:
+        first, *rest = (f"\\x{{{ord(character):x}}}" for character in control)
+        pattern = rf"{first}(?=\\*{''.join(rest)})"
+        text = f"regexp_replace({text}, {literal(pattern)}, {literal('$0' + 2 * _ESCAPE)})"
+
+    def filled(segment: Segment) -> str:
+        slots = {"{role}": role, "{text}": text}
+        pieces = (slots.get(piece) or literal(piece) for piece in re.split(r"(\{role\}|\{text\})", segment.pattern))
+        return f"struct(concat({', '.join(pieces)}) AS text, {one_of('role', segment.loss_for)} AS loss)"
+
+    return f"array({', '.join(map(filled, template.segments))})"
+
+
+def _moves(template: ChatTemplate, roles: str) -> str:
+    """SQL for the state in which an array of roles leaves the machine, from each state."""
+    transitions = {state: dict(onward) for state, onward in template.transitions.items()}
+    table = constant(transitions, "map<string, map<string, string>>")
+    step = f"(state, said) -> coalesce(try_element_at(try_element_at({table}, state), said), {literal(REJECTED)})"
+    return f"transform_values({table}, (first, onward) -> aggregate({roles}, first, {step}))"
 
 
 def _digest(parts: Iterable[Sequence[dict]], template: ChatTemplate) -> dict:

@@ -1,5 +1,6 @@
 """Chat formatting. All turns here are made up for the tests."""
 
+import random
 from dataclasses import replace
 
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from swellframe.llm.chat import CHATML, Segment, digest_chats, format_chats, judge_chats
 from tests.llm.brute_force import sha256
 from tests.llm.samples import with_clashing_columns
-from tests.support import assert_rows, frame_of
+from tests.support import assert_rows, frame_of, plan_of
 
 PIECES = [*CHATML.control_strings, "<", "\\", "|im_end|>", "|", "\n", "{text}", "é"]
 TRICKY = st.lists(st.sampled_from(PIECES)).map("".join)
@@ -47,6 +48,23 @@ def test_a_template_that_could_not_be_read_back_is_refused(change):
         replace(CHATML, **change)
 
 
+@pytest.mark.parametrize("end", ["<|im_end|>", "\U0001f6d1$[.]'"])
+def test_tables_are_formatted_like_single_prompts_and_without_python(spark, end):
+    layout = Segment("{role}: "), Segment(f"{{text}}{end} of {{role}}\n", ("assistant", "tool"))
+    template, rng = replace(CHATML, segments=layout, control_strings=(end,)), random.Random(0)
+
+    def tricky():
+        return "".join(rng.choices([*PIECES, end, end[0], end[1:], " +*~%/"], k=rng.randint(0, 12)))
+
+    roles = ["user", "assistant", "tool"]
+    chats = [[(rng.choice([*roles, tricky()]), tricky()) for _ in range(rng.randint(1, 4))] for _ in range(300)]
+    rows = [(conv_id, n, *turn) for conv_id, turns in enumerate(chats) for n, turn in enumerate(turns)]
+    parts = format_chats(turns_of(spark, rows), template)
+    found = {row["conv_id"]: (row["segments"], dict(row["moves"])) for row in parts.toArrow().to_pylist()}
+    assert found == dict(enumerate(map(template.run, chats)))
+    assert "Arrow" not in plan_of(parts) and "Python" not in plan_of(parts)
+
+
 def test_the_order_of_roles_is_judged_across_parts(spark):
     chats = {1: "system user assistant user assistant", 2: "user assistant assistant user assistant",
              3: "user assistant user", 4: "user assistant tool assistant", 5: "user assistant system"}
