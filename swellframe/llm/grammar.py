@@ -13,6 +13,9 @@ from swellframe.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# After this many passes, pairs whose counts have the same number of binary digits rank as equally frequent.
+_STRICT_PASSES = 32
+
 
 class Rules(NamedTuple):
     """Nonterminals that each stand for two symbols.
@@ -52,15 +55,20 @@ def _replace_pairs(symbols: np.ndarray, widths: np.ndarray) -> Iterator[Rules]:
     A pair that is more frequent than all pairs that it ever overlaps keeps its count until its turn comes, so all such
     pairs are replaced in the same pass. A pair that occurs once is never looked at again, as nothing that holds it
     can repeat; in prose that leaves few after the first pass.
+
+    Where counts fall steadily along a phrase, as in a list that grows by a word a line, only its first pair wins a
+    pass. Ranking by rounded counts after the `_STRICT_PASSES` lets such a phrase shrink everywhere at once.
     """
-    left, n_symbols = np.arange(len(symbols) - 1), len(symbols)
+    left, n_symbols, n_passes = np.arange(len(symbols) - 1), len(symbols), 0
     while len(left):
         right = left + widths[left]
         pairs = numbered(symbols[left] << 32 | symbols[right])
         overlaps_next = right[:-1] == left[1:]
         counts = _every_other(overlaps_next & (pairs[:-1] == pairs[1:]))
         frequency = np.bincount(pairs[counts])
-        is_chosen = _beats_its_neighbours(pairs, frequency, overlaps_next) & (frequency > 1)
+        n_passes += 1
+        standing = frequency if n_passes <= _STRICT_PASSES else np.frexp(frequency)[1].astype(np.int64)
+        is_chosen = _beats_its_neighbours(pairs, standing, overlaps_next) & (frequency > 1)
         is_replaced = is_chosen[pairs] & counts
 
         n_uses, uses = frequency[is_chosen], np.flatnonzero(is_replaced)

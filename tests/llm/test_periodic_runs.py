@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from swellframe.llm.grammar import re_pair
+from swellframe.llm.grammar import _replace_pairs, re_pair
 from swellframe.llm.periodic_runs import collapse_periodic_runs, find_periodic_runs
 from swellframe.llm.words import numbered
 from tests.llm import brute_force
@@ -58,6 +58,15 @@ def test_a_long_loop_takes_few_rules():
     assert len(re_pair(np.arange(300_000) % 30, np.array([0, 300_000])).length) < 60
 
 
+def test_a_list_that_grows_line_by_line_takes_few_passes_and_keeps_its_runs(spark):
+    def growing(n_lines):
+        return [word for length in range(1, n_lines) for word in range(length)]
+
+    symbols = np.array(growing(600))
+    assert len(list(_replace_pairs(symbols, np.ones_like(symbols)))) < 100
+    assert_matches_brute_force(spark, [(1, " ".join(map(str, growing(70))))], 12)
+
+
 @pytest.mark.parametrize("min_words", [2, 12])
 def test_nested_and_overlapping_runs_match_brute_force(spark, min_words):
     rng = random.Random(min_words)
