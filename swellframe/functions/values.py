@@ -29,6 +29,11 @@ def clamped(value: str, low: str, high: str) -> str:
     return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
 
 
+def nearer(lower: str, upper: str, fraction: str) -> str:
+    """Of two values, the one that a place ``fraction`` of the way between them is nearer to; halfway, the first."""
+    return f"CASE WHEN {fraction} > 0.5 THEN {upper} WHEN {fraction} <= 0.5 THEN {lower} END"
+
+
 def blend(lower: str, upper: str, fraction: str) -> str:
     """The value ``fraction`` of the way from ``lower`` to ``upper``; at fraction 0, ``upper`` is not looked at."""
     return f"IF({fraction} = 0, {lower}, {lower} * (1 - {fraction}) + {upper} * {fraction})"

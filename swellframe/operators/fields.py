@@ -10,10 +10,10 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from swellframe.functions.sql import constant, literal, one_of, quote, quoted
-from swellframe.functions.values import blend
+from swellframe.functions.values import blend, nearer
 from swellframe.operators.aggregate import grouped
 from swellframe.operators.axes import Axis, read_axes, to_number
-from swellframe.operators.columns import named, present_values
+from swellframe.operators.columns import is_numeric, named, present_values
 from swellframe.operators.joins import union_all
 
 # Up to this many picked values per grid column get an aggregate each, which is fastest; more share one map.
@@ -57,7 +57,8 @@ def grid_at_values(
 
     def result(n: int) -> str:
         lower, upper = (f"try_element_at(_picked{n}, _step.{side})" for side in ("lower", "upper"))
-        return lower if method == "nearest" else blend(lower, upper, "_step.fraction")
+        between = blend if is_numeric(grid, variables[n]) else nearer
+        return lower if method == "nearest" else between(lower, upper, "_step.fraction")
 
     steps = constant(
         plan, f"array<struct<n:int,target:{_target_type(kind)},lower:{kind},upper:{kind},fraction:double>>"

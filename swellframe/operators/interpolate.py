@@ -2,7 +2,8 @@
 
 The rules are the same on every axis. ``linear`` blends the two enclosing axis values, uses an exact hit alone, and
 gives null outside the axis or if a cell it needs is absent or missing; weights are never shared out anew.
-``nearest`` takes the closest axis value at any distance, the lower one on a tie. Axes do not wrap.
+``nearest`` takes the closest axis value at any distance, the lower one on a tie. Axes do not wrap. A variable that
+is no number cannot be blended, so between nodes it takes the value of the nearest.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from swellframe.limits import BROADCAST_BYTES
 from swellframe.operators.aggregate import grouped
 from swellframe.operators.axes import Axis, read_axes
 from swellframe.operators.chunks import dense_blocks, row_major_strides
-from swellframe.operators.columns import named, present_values
+from swellframe.operators.columns import is_numeric, named, present_values
 from swellframe.operators.joins import fixed_row_bytes, row_bytes, sized, union_all
 from swellframe.session import side_by_side
 
@@ -65,7 +66,8 @@ def sample_grid(
         lambda: axes or read_axes(grid, [*(place.coordinate for place in at), *across]),
         lambda: None if many_points else _measure(points, at, dict(grid.dtypes)),
     )
-    sampling = _Sampling(at, [axes[place.coordinate] for place in at], [axes[name] for name in across], variables)
+    blends = {name: is_numeric(grid, name) for name in variables}
+    sampling = _Sampling(at, [axes[place.coordinate] for place in at], [axes[name] for name in across], blends)
     if size is not None:
         grid = grid.where(all_of(_enclosing(axis, *ends) for axis, ends in zip(sampling.axes, size.extents)))
     cells, located = sampling.cells(grid), sampling.locate(points)
@@ -112,15 +114,16 @@ class _Sampling:
     """One call of `sample_grid`.
 
     Along axis ``n``, a cell lies at ``_node<n>``. A point is read from the axis value ``_base<n>``, whose number is
-    ``_i<n>``, and to the share ``_share<n>`` from the next one, ``_next<n>``.
+    ``_i<n>``, and to the share ``_share<n>`` from the next one, ``_next<n>``. ``blends`` says of each variable
+    whether it can be blended.
     """
 
-    def __init__(self, at: Sequence[At], axes: Sequence[Axis], across: Sequence[Axis], variables: Sequence[str]):
-        self.at, self.axes, self.across, self.variables = at, axes, across, variables
+    def __init__(self, at: Sequence[At], axes: Sequence[Axis], across: Sequence[Axis], blends: Mapping[str, bool]):
+        self.at, self.axes, self.across, self.variables, self.blends = at, axes, across, list(blends), blends
         self.numbers = range(len(at))
         self.linear = [n for n in self.numbers if at[n].method != "nearest"]
         self.free = quoted(axis.name for axis in across)
-        self.values = [f"_value{n}" for n in range(len(variables))]
+        self.values = [f"_value{n}" for n in range(len(blends))]
         self.working = {f"{name}{n}" for name in ("_base", "_next", "_share", "_i") for n in self.numbers}
 
     def cells(self, grid: DataFrame) -> DataFrame:
@@ -150,15 +153,20 @@ class _Sampling:
         nodes = [f"_node{n}" for n in self.numbers]
         weight = " * ".join(f"_weight{n}" for n in self.numbers)
         n_corners = " * ".join(f"(1 + int(_share{n} > 0))" for n in self.numbers)
-        corners = corners.selectExpr(*quoted(own), *nodes, f"{weight} AS _weight", f"{n_corners} AS _n_corners")
+        is_nearest = all_of(f"_node{n} = IF(_share{n} > 0.5, _next{n}, _base{n})" for n in self.linear)
+        described = {"_weight": weight, "_n_corners": n_corners, "_is_nearest": is_nearest}
+        corners = corners.selectExpr(*quoted(own), *nodes, *named(described))
 
         every_result = self._spread(located.selectExpr(*quoted(own)))
         rows = union_all([cells.join(corners.hint("broadcast"), nodes), every_result])
         # Equal points fall into one group, which has a row without a weight for each of them.
         copies = "count_if(_weight IS NULL)"
         weighted = "IF(count({0}) = max(_n_corners) * {1}, sum({0} * _weight) / {1}, NULL)"
-        blended = weighted if self.linear else "max({0})"
-        totals = {name: blended.format(value, copies) for name, value in zip(self.variables, self.values)}
+        nearest = "max(IF(_is_nearest, {0}, NULL))"
+        totals = {
+            name: (weighted if self.linear and self.blends[name] else nearest).format(value, copies)
+            for name, value in zip(self.variables, self.values)
+        }
         sums = grouped(rows, [*own, *(axis.name for axis in self.across)], totals | {"_copies": copies})
         return sums.selectExpr("*", "explode(array_repeat(TRUE, int(_copies))) AS _copy").drop("_copies", "_copy")
 
@@ -182,11 +190,14 @@ class _Sampling:
         offsets["_first"] = " + ".join(f"_i{n} % {sides[n]} * {strides[n]}" for n in sides) or "0"
         probes = self._spread(located.selectExpr("*", *named(keys | offsets)))
         joined = probes.join(bricks, [*keys, *(axis.name for axis in self.across)], "left")
-        results = {
-            name: _blended(v, "_first", self.linear) if sides else v for name, v in zip(self.variables, self.values)
-        }
+        results = {name: self._from_brick(name, v) if sides else v for name, v in zip(self.variables, self.values)}
         return joined.selectExpr(*quoted(self._own_columns(located)), *self.free, computed_once(**results))
 
+    def _from_brick(self, variable: str, values: str) -> str:
+        if self.blends[variable]:
+            return _blended(values, "_first", self.linear)
+        return f"get({values}, _first + {' + '.join(f'int(_share{n} > 0.5) * _step{n}' for n in self.linear)})"
+
     def _bricks(self, cells: DataFrame, sides: Mapping[int, int], strides: Mapping[int, int]) -> DataFrame:
         """One row per brick, numbered by ``_node<n>`` along the interpolated axes, with an array per variable."""
         for n, side in sides.items():
