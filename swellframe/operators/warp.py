@@ -5,17 +5,24 @@ The weights depend on the pixels' places alone, so they are made once and then s
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from swellframe.functions.areas import in_unit, share_west_of, x_at
+from swellframe.functions.clipping import BoxExpressions
 from swellframe.functions.positions import east_longitude
 from swellframe.functions.projections import map_span
 from swellframe.functions.sql import all_of, computed_once, literal, quote, quoted
 from swellframe.functions.values import clamped
 from swellframe.model.crs import Crs
+from swellframe.model.geometry import FULL_TURN, Box
 from swellframe.operators.aggregate import grouped
 from swellframe.operators.axes import Axis
-from swellframe.operators.columns import with_columns
+from swellframe.operators.box_index import BoxIndex, box_around, widest_margin
+from swellframe.operators.columns import named, with_columns
+from swellframe.operators.joins import fixed_row_bytes, row_bytes
 from swellframe.operators.reproject import reproject
 
 # A pixel's corners in order around it, in half steps from its centre, and last the centre itself.
@@ -23,39 +30,107 @@ _MARKS = ((-1, -1), (1, -1), (1, 1), (-1, 1), (0, 0))
 _CORNERS = range(4)
 _CENTRE = 4
 
+_WHOLE_PLANE = tuple(map(literal, Box(-math.inf, -math.inf, math.inf, math.inf)))
+_WANTED = tuple(f"_wanted.{side}" for side in Box._fields)
+
 
-def square_weights(pixels: DataFrame, x: Axis, y: Axis, source: Crs, target: Crs, resolution: float) -> DataFrame:
+def square_weights(
+    pixels: DataFrame, x: Axis, y: Axis, source: Crs, target: Crs, resolution: float, box: Box | None = None
+) -> DataFrame:
     """The ``weight`` of each distinct pixel in each target square that it overlaps: its share of that square's area.
 
     Squares are ``resolution`` wide, with edges at its multiples, and are named by their centre, ``square_x`` and
     ``square_y``. Longitudes run from 0 to 360. A pixel reaches half a step each way, and its footprint is the
     quadrilateral through its converted corners. One that lies across the edge of a cylindrical map counts on both
     sides; one that the target cannot hold in one piece has no weights.
+
+    With a ``box`` in the target, a pixel is cut only into the squares whose centres lie in it, however much larger the
+    pixel is. A square whose centre lies on both sides of a box that goes all round the globe has each weight twice.
     """
-    pixel = quoted([x.name, y.name])
-    footprints = _footprints(pixels, x, y, source, target, resolution)
-    span = map_span(target)
-    west, east = (literal(edge / resolution) for edge in span or (float("-inf"), float("inf")))
-    footprints = _on_both_sides(footprints, west, east) if span else footprints.where(_is_whole())
-
-    first, last = f"floor(greatest({_end('least', 'u')}, {west}))", f"ceil(least({_end('greatest', 'u')}, {east})) - 1"
-    columns = f"sequence({first}, {last})"
-    rows = f"sequence(floor({_end('least', 'v')}), ceil({_end('greatest', 'v')}) - 1)"
-    pairs = footprints.selectExpr("*", f"explode({columns}) AS _column").selectExpr("*", f"explode({rows}) AS _row")
+    footprints, sides = _footprints(pixels, x, y, source, target), _WHOLE_PLANE
+    if box is not None:
+        given = tuple(literal(float(side)) for side in (box.unwrapped() if target.is_geographic else box))
+        footprints, sides = _with_wanted(footprints, given, target), _WANTED
+    return _overlaps(footprints, [x.name, y.name], target, literal(float(resolution)), sides)
+
+
+def square_weights_in_boxes(
+    pixels: DataFrame,
+    x: Axis,
+    y: Axis,
+    source: Crs,
+    target: Crs,
+    boxes: DataFrame,
+    key: str,
+    box: BoxExpressions,
+    resolution: str,
+) -> DataFrame:
+    """`square_weights` by ``key`` for many ``boxes``: of the squares whose centres lie in each, at its own resolution.
+
+    ``box`` and ``resolution`` are SQL on those rows, in units of ``target``. Footprints are made once for all boxes.
+    """
+    boxes = _with_wanted(boxes, box, target).selectExpr(quote(key), "_wanted", f"{resolution} AS _size")
+    boxes = boxes.where("_wanted.xmin <= _wanted.xmax AND _wanted.ymin <= _wanted.ymax")
+    wanted = BoxIndex(boxes, "_wanted", row_bytes(boxes), ("_size", "_size"), geographic=False)
+
+    bounds = box_around([(f"_u{n}", f"_v{n}") for n in _CORNERS])
+    footprints = _footprints(pixels, x, y, source, target).selectExpr("*", f"{bounds} AS _bounds")
+    covered = BoxIndex(footprints, "_bounds", str(fixed_row_bytes(len(footprints.columns) + 4)), geographic=False)
+    return _overlaps(wanted.join_index(covered, lambda _: "TRUE"), [key, x.name, y.name], target, "_size", _WANTED)
+
+
+def _with_wanted(rows: DataFrame, box: BoxExpressions, target: Crs) -> DataFrame:
+    """Add a box as ``_wanted``, ending where any map does. A geographic one comes for each side of longitude 0."""
+    west, south, east, north = box
+    if target.is_geographic:
+        shift = f"(_turn - floor({west} / {FULL_TURN}D)) * {FULL_TURN}D"
+        rows = rows.selectExpr("*", "explode(array(0D, -1D)) AS _turn")
+        west, east = f"{west} + {shift}", f"least({east}, {west} + {FULL_TURN}D) + {shift}"
+    far = widest_margin(target.is_geographic)
+    sides = (clamped(side, literal(-far), literal(far)) for side in (west, south, east, north))
+    return rows.selectExpr("*", f"struct({', '.join(named(dict(zip(Box._fields, sides))))}) AS _wanted")
+
+
+def _overlaps(footprints: DataFrame, keep: Sequence[str], target: Crs, size: str, box: BoxExpressions) -> DataFrame:
+    """Cut footprints into the squares of a ``size`` whose centres lie in a box."""
+    west, east = (f"({literal(edge)} / {size})" for edge in map_span(target) or (-math.inf, math.inf))
+    scaled = {f"_{axis}{n}": f"_{axis}{n} / {size}" for n in _CORNERS for axis in "uv"}
+    pairs = _each_square(with_columns(footprints, scaled), "u", "_column", size, box[0::2], (west, east))
+    pairs = _each_square(pairs, "v", "_row", size, box[1::2], _WHOLE_PLANE[1::2])
     # The map's edge may cut the outermost squares short.
     start, width = f"greatest(_column, {west})", f"(least(_column + 1, {east}) - greatest(_column, {west}))"
     local = {f"_u{n}": f"try_divide(_u{n} - {start}, {width})" for n in _CORNERS}
     local |= {f"_v{n}": f"_v{n} - _row" for n in _CORNERS}
-    pairs = pairs.selectExpr(*pixel, "_column", "_row", computed_once(_width=width, **local))
+    centres = {"square_x": _centre("_column", size), "square_y": _centre("_row", size)}
+    pairs = pairs.selectExpr(*quoted(keep), computed_once(**centres, _width=width, **local))
 
-    size, cut = literal(float(resolution)), pairs.selectExpr(*pixel, "_column", "_row", "_width", _edges_in_square())
+    kept = quoted([*keep, *centres])
+    cut = pairs.selectExpr(*kept, "_width", _edges_in_square())
     area = " + ".join(f"_height{n} * {share_west_of(f'_low{n}', f'_high{n}')}" for n in _CORNERS)
-    centres = f"(_column + 0.5D) * {size} AS square_x", f"(_row + 0.5D) * {size} AS square_y"
-    return cut.selectExpr(*pixel, *centres, computed_once(weight=f"abs({area}) * _width")).where("weight > 1e-14")
+    return cut.selectExpr(*kept, computed_once(weight=f"abs({area}) * _width")).where("weight > 1e-14")
+
+
+def _each_square(
+    footprints: DataFrame, axis: str, number: str, size: str, centres: Sequence[str], span: Sequence[str]
+) -> DataFrame:
+    """Repeat footprints for the ``number`` of each square that they reach along an axis.
+
+    It must lie on the map's ``span``, counted in squares, and have its centre in the range ``centres``.
+    """
+    low, high = centres
+    first = f"floor(greatest({_end('least', axis)}, {span[0]}, {low} / {size} - 1))"
+    beyond = f"ceil(least({_end('greatest', axis)}, {span[1]}, {high} / {size} + 1))"
+    numbers = f"IF({first} < {beyond}, sequence({first}, {beyond} - 1), NULL)"
+    squares = footprints.selectExpr("*", f"explode({numbers}) AS {number}")
+    return squares.where(f"{_centre(number, size)} >= {low} AND {_centre(number, size)} <= {high}")
+
+
+def _centre(number: str, size: str) -> str:
+    return f"({number} + 0.5D) * {size}"
 
 
-def _footprints(pixels: DataFrame, x: Axis, y: Axis, source: Crs, target: Crs, resolution: float) -> DataFrame:
-    """Each pixel's `_MARKS` in the target, counted in squares, as ``_u<n>`` and ``_v<n>``."""
+def _footprints(pixels: DataFrame, x: Axis, y: Axis, source: Crs, target: Crs) -> DataFrame:
+    """Each pixel's `_MARKS` in the target, as ``_u<n>`` and ``_v<n>``, once per side of the map that it reaches."""
     marks = ", ".join(
         f"{n}, {literal(dx * x.step / 2)}, {literal(dy * y.step / 2)}" for n, (dx, dy) in enumerate(_MARKS)
     )
@@ -64,12 +139,9 @@ def _footprints(pixels: DataFrame, x: Axis, y: Axis, source: Crs, target: Crs, r
         east, north = east_longitude(east), clamped(north, "-90D", "90D")
     marked = grouped(pixels, [x.name, y.name], {}).selectExpr("*", f"stack({len(_MARKS)}, {marks}) AS (_n, _dx, _dy)")
     converted = reproject(marked.selectExpr("*", computed_once(_u=east, _v=north)), "_u", "_v", source, target)
-    gathered = {
-        f"_{axis}{n}": f"max(IF(_n = {n}, _{axis}, NULL)) / {literal(float(resolution))}"
-        for n in range(len(_MARKS))
-        for axis in "uv"
-    }
-    return grouped(converted, [x.name, y.name], gathered).dropna()
+    gathered = {f"_{axis}{n}": f"max(IF(_n = {n}, _{axis}, NULL))" for n in range(len(_MARKS)) for axis in "uv"}
+    footprints, span = grouped(converted, [x.name, y.name], gathered).dropna(), map_span(target)
+    return _on_both_sides(footprints, *map(literal, span)) if span else footprints.where(_is_whole())
 
 
 def _on_both_sides(footprints: DataFrame, west: str, east: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from swellframe.functions.sql import literal, quote, quoted
+from swellframe.functions.sql import any_of, literal, quote, quoted
 from swellframe.operators.aggregate import grouped
 from swellframe.operators.axes import Axis
 from swellframe.operators.columns import named, present_values
@@ -17,12 +17,18 @@ LEAST_WEIGHT = 1e-9
 
 
 def weighted_means(
-    cells: DataFrame, weights: DataFrame, on: Sequence[str], across: Sequence[str], variables: Sequence[str]
+    cells: DataFrame,
+    weights: DataFrame,
+    on: Sequence[str],
+    across: Sequence[str],
+    variables: Sequence[str],
+    condition: str = "TRUE",
 ) -> DataFrame:
     """Per target and combination of the coordinates ``across``: each variable's mean and its ``<variable>_weight``.
 
     ``weights`` has the coordinates ``on``, a ``weight``, and any other columns, which name the target. Missing values
-    carry no weight. If the weights are measured to be small, the cells are combined where they are and not shuffled.
+    carry no weight, nor does a cell for a target with which it fails the ``condition``. If the weights are measured to
+    be small, the cells are combined where they are and not shuffled.
     """
     targets = [name for name in weights.columns if name not in (*on, "weight")]
     values = cells.selectExpr(*quoted([*on, *across]), *named(present_values(cells, variables)))
@@ -32,7 +38,12 @@ def weighted_means(
         mean = f"IF({weight} > {literal(LEAST_WEIGHT)}, sum({quote(name)} * _weight) / {weight}, NULL)"
         totals |= {name: mean, f"{name}_weight": weight}
     pairs = values.join(weighed(weights.withColumnRenamed("weight", "_weight")), list(on))
-    return grouped(pairs, [*targets, *across], totals)
+    return grouped(pairs.where(condition), [*targets, *across], totals)
+
+
+def has_weight(variables: Sequence[str]) -> str:
+    """The condition that a row of `weighted_means` has a mean of any of the variables."""
+    return any_of(f"{quote(f'{name}_weight')} > {literal(LEAST_WEIGHT)}" for name in variables)
 
 
 def for_every_target(targets: DataFrame, values: DataFrame, on: Sequence[str], across: Iterable[Axis]) -> DataFrame:

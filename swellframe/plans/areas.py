@@ -5,8 +5,7 @@ from __future__ import annotations
 import math
 
 from swellframe.errors import QueryError
-from swellframe.functions.positions import in_box
-from swellframe.functions.sql import any_of, computed_once, literal, quote, quoted
+from swellframe.functions.sql import computed_once, quote, quoted
 from swellframe.model.crs import Crs
 from swellframe.model.dataset import Dataset
 from swellframe.model.geometry import Box
@@ -16,10 +15,13 @@ from swellframe.operators.coverage import cell_weights, covered_area
 from swellframe.operators.directions import on_unit_vectors
 from swellframe.operators.spatial import POLYGON_TYPES, geometries_of
 from swellframe.operators.warp import square_weights
-from swellframe.operators.weights import LEAST_WEIGHT, for_every_target, weighted_means
+from swellframe.operators.weights import for_every_target, has_weight, weighted_means
 from swellframe.plans.places import in_crs, layer_of, near_box
 from swellframe.session import checkpointed, side_by_side
 
+NEEDS_RESOLUTION = "Warping needs a resolution above 0"
+NEEDS_AXES = "Weighing by area needs a grid with axes for x and y, and a numeric variable"
+
 
 @on_unit_vectors
 def means_over_polygons(grid: Dataset, layer: Dataset, read_axes: AxisReader | None = None) -> Dataset:
@@ -43,26 +45,28 @@ def means_over_polygons(grid: Dataset, layer: Dataset, read_axes: AxisReader | N
     own = [*layer.frame.drop(x, y, "polygon_area", *series.columns).columns, "polygon_area"]
     frame = polygons.select("_polygon", *quoted(own)).join(series, "_polygon").drop("_polygon")
     frame = frame.fillna(0.0, [quote(f"{name}_weight") for name in variables])
-    described = {name: "g" for name in own if name != layer.column("g")}
-    return grid.with_frame(frame, coordinates={**grid.coordinates, "g": layer.column("g")}, companions=described)
+    coordinates = {**grid.coordinates, "g": layer.column("g")}
+    return grid.with_frame(frame, coordinates=coordinates, companions=dict.fromkeys(own, "g"), row_id=layer.row_id)
 
 
 @on_unit_vectors
-def warp(raster: Dataset, crs: object, resolution: float, read_axes: AxisReader | None = None) -> Dataset:
+def warp(
+    raster: Dataset, crs: object, resolution: float, read_axes: AxisReader | None = None, box: Box | None = None
+) -> Dataset:
     """A grid resampled onto squares that are ``resolution`` wide in ``crs``; x and y become their centres.
 
     Each numeric variable is the mean of the pixels by the area that they cover, and ``<variable>_weight`` the share of
     the square that had a value. So there are no holes at any resolution, and the sum of mean times weight is the
-    area-weighted total of the pixels. Squares without any value have no row. See `swellframe.operators.warp`.
+    area-weighted total of the pixels. Squares without any value have no row, nor those whose centres lie outside a
+    given ``box``. See `swellframe.operators.warp`.
     """
     if not 0 < resolution < math.inf:
-        raise QueryError("Warping needs a resolution above 0")
+        raise QueryError(NEEDS_RESOLUTION)
     x, y, across, variables = *_plane_axes(raster), raster.columns_without("x", "y"), raster.numeric_variables
     crs, axes = Crs.parse(crs), (read_axes or axis_reader(lambda: raster.frame))([x, y])
-    weights = square_weights(raster.frame, axes[x], axes[y], raster.crs, crs, resolution)
-    squares = weighted_means(raster.frame, weights, [x, y], across, variables)
-    valued = squares.where(any_of(f"{quote(f'{name}_weight')} > {literal(LEAST_WEIGHT)}" for name in variables))
-    return raster.with_frame(valued.withColumnsRenamed({"square_x": x, "square_y": y}), crs=crs)
+    weights = square_weights(raster.frame, axes[x], axes[y], raster.crs, crs, resolution, box)
+    squares = weighted_means(raster.frame, weights, [x, y], across, variables).where(has_weight(variables))
+    return raster.with_frame(squares.withColumnsRenamed({"square_x": x, "square_y": y}), crs=crs)
 
 
 def weigh_by_area(
@@ -74,8 +78,7 @@ def weigh_by_area(
         x, y = _plane_axes(grid)
         reach = max(axis.step for axis in read_axes([x, y]).values())
         roomy = (given.unwrapped() if crs.is_geographic else given).widened(resolution, resolution)
-        warped = warp(near_box(grid, roomy, crs, reach), crs, resolution, read_axes)
-        result = warped.where(in_box(quote(x), quote(y), given, crs.is_geographic))
+        result = warp(near_box(grid, roomy, crs, reach), crs, resolution, read_axes, given)
     elif layer:
         result = means_over_polygons(grid, layer, read_axes)
     else:
@@ -87,5 +90,5 @@ def weigh_by_area(
 
 def _plane_axes(grid: Dataset) -> tuple[str, str]:
     if not (grid.is_rectilinear and grid.numeric_variables):
-        raise QueryError("Weighing by area needs a grid with axes for x and y, and a numeric variable")
+        raise QueryError(NEEDS_AXES)
     return grid.column("x"), grid.column("y")
