@@ -21,7 +21,11 @@ def direction_of(east: str, north: str) -> str:
 
 def circular_aggregates(direction: str) -> dict[str, str]:
     """Aggregates for the direction of the ``mean`` vector, its length or ``steadiness``, and the circular ``std``."""
-    east, north = (f"avg({part})" for part in unit_vector(direction))
+    return circular_statistics(*(f"avg({part})" for part in unit_vector(direction)))
+
+
+def circular_statistics(east: str, north: str) -> dict[str, str]:
+    """The `circular_aggregates` of directions whose mean unit vector is known."""
     length = f"hypot({east}, {north})"
     spread = f"IF({length} >= 1, 0D, degrees(sqrt(-2 * ln({length}))))"
     return {"mean": direction_of(east, north), "steadiness": length, "std": spread}

@@ -36,7 +36,7 @@ LINKS_PER_TASK = Limit("linksPerTask", 2_000_000)
 # A series with more write calls than this is replayed in blocks of about this many, side by side.
 CALLS_PER_BLOCK = Limit("callsPerBlock", 100_000)
 
-# Boxes that cover their area no more often than this on average meet the cells directly; others meet block totals.
+# Selections that cover their area no more often than this on average meet the rows directly; others meet block totals.
 BOX_OVERLAP = Limit("boxOverlap", 200)
 
 # A position is compared with all point features of a square that holds no more than this; a fuller square is split.
