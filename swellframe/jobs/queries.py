@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swellframe.jobs.tables import NOW, READINGS, open_store, read_table
 from swellframe.model.datasource import Datasource
-from swellframe.model.query import Query
+from swellframe.model.query import BY_AREA, Query
 from swellframe.operators.box_totals import estimate_box_counts, summarise_selections
 from swellframe.operators.joins import union_all
 from swellframe.plans import documents
@@ -142,6 +142,29 @@ def run_any_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.write(work_folder(spark, "answers")).digest()
 
 
+def run_area_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the area-weighted means over the polygon of every submitted query that draws one on a grid, in one job.
+
+    A polygon gets values however few cell centres it covers. All other settings of its query then apply to them.
+    """
+    grids = ["wave_grid", "depth_grid"]
+    drawn = documents.polygon_requests(_submitted(spark, data_dir), grids)
+    answers = open_store(spark, data_dir).answer_all(drawn, grids, interp=BY_AREA).write(work_folder(spark, "areas"))
+    series = answers.queries.join(answers.results, "result_id")
+    return series.select("query_id", "time_utc", "level", "others", "variable", "value")
+
+
+def run_mixed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `run_any_query` for the log of layer requests, whose ids may name a layer or a catalog footprint.
+
+    Unlike `run_layer_queries`, it honours every setting, and answers the documents that filter by no layer as well.
+    """
+    store, requests = open_store(spark, data_dir), read_table(spark, data_dir, "layer_requests")
+    filters = named_filters(store.dataset("features"), "layer", "props", read_table(spark, data_dir, "datasources"))
+    answers = store.answer_all(requests, ["wave_grid", "observations", "features"], filters)
+    return answers.write(work_folder(spark, "answers")).digest()
+
+
 def cached_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask for the stations' mean wave heights four times through the result cache, while more readings arrive.
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from swellframe.functions import clipping
-from swellframe.functions.geojson import bounds_meet
+from swellframe.functions.geojson import bounds_meet, map_positions
+from swellframe.functions.projections import convert_rings, map_span
 from swellframe.functions.sql import computed_once, let, literal, quoted
+from swellframe.functions.values import clamped
+from swellframe.model.crs import Crs
 from swellframe.model.geometry import FULL_TURN, Box
 from swellframe.operators.spatial import parts_of
 
@@ -45,6 +48,38 @@ def clip_to_box(features: DataFrame, box: Box | clipping.BoxExpressions, geograp
     return cut.selectExpr(*others, "flatten(_parts) AS rings", "transform(_parts, _part -> size(_part)) AS part_sizes")
 
 
+def is_cut_in_degrees(source: Crs, target: Crs) -> bool:
+    """Whether features in ``source`` are cut before they are converted, since a box in ``target`` is one there too.
+
+    A shape across the edge of the map is then parted there, rather than stretched over the whole of it.
+    """
+    return source.is_geographic and target.is_cylindrical and target.towgs84 == source.towgs84
+
+
+def box_in_degrees(box: Box | clipping.BoxExpressions, source: Crs, target: Crs) -> str:
+    """SQL for the sides in ``source``, as an array, of a box that `is_cut_in_degrees`. It ends where the map does."""
+    xmin, ymin, xmax, ymax = _expressions(box, geographic=False)
+    centre, equator = target.x_0 / target.to_meter, target.y_0 / target.to_meter
+    per_unit = literal(180 / (map_span(target)[1] - centre))
+
+    def longitude(x: str) -> str:
+        return f"{literal(float(target.lon_0))} + {clamped(f'({x} - {literal(centre)}) * {per_unit}', '-180D', '180D')}"
+
+    def latitude(y: str) -> str:
+        converted = convert_rings(f"array(array(named_struct('x', {literal(centre)}, 'y', {y})))", target, source)
+        return f"coalesce(nanvl({converted}[0][0].y, NULL), IF({y} < {literal(equator)}, -90D, 90D))"
+
+    return f"array({longitude(xmin)}, {latitude(ymin)}, {longitude(xmax)}, {latitude(ymax)})"
+
+
+def converted_into(cut: DataFrame, box: Box | clipping.BoxExpressions, source: Crs, target: Crs) -> DataFrame:
+    """Convert features that were cut in degrees, letting no rounding leave a position just outside their box."""
+    box = _expressions(box, geographic=False)
+    x, y = (clamped(f"_p.{axis}", box[n], box[n + 2]) for n, axis in enumerate("xy"))
+    rings = map_positions(convert_rings("rings", source, target), f"named_struct('x', {x}, 'y', {y})")
+    return cut.selectExpr("*", computed_once(_converted=rings)).drop("rings").withColumnRenamed("_converted", "rings")
+
+
 def clip_in_one_piece(features: DataFrame, box: Box) -> DataFrame:
     """Like `clip_to_box`, for a regional box: each feature is moved as a whole into its longitudes, and cut there.
 

@@ -3,14 +3,14 @@
 Equal queries are answered once. The settings of the others become columns, and all queries of one *shape* are joined
 to their datasource together (`batch_steps`). A shape is what cannot be a column, such as the reference system and which
 functions are applied to what. So the number of Spark jobs follows the shapes in use, not the queries. The few documents
-that columns cannot state, such as those that weigh a grid by area, get a plan of their own from `evaluate`.
+that columns cannot state, such as those that write a number as text, get a plan of their own from `evaluate`.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from functools import partial
 from itertools import batched
 from typing import TYPE_CHECKING
@@ -18,13 +18,14 @@ from typing import TYPE_CHECKING
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from swellframe.errors import SwellframeError
+from swellframe.errors import QueryError, SwellframeError
 from swellframe.functions.sql import literal
 from swellframe.model.dataset import Dataset
-from swellframe.model.query import Query
+from swellframe.model.query import BY_AREA, INTERPOLATIONS, Query
 from swellframe.operators.aggregate import grouped
 from swellframe.operators.joins import union_all
 from swellframe.plans.batch_settings import common_query, with_settings, with_status
+from swellframe.plans.batch_shapes import Layers
 from swellframe.plans.batch_steps import answer_together, in_long_form
 from swellframe.plans.documents import with_faults
 from swellframe.session import checkpointed, measured, side_by_side
@@ -85,13 +86,24 @@ class Answers:
         return per_query.select(*self.queries.columns, "variable", *figures)
 
 
-def answer_all(requests: DataFrame, store: Store, datasource_ids: Sequence[str]) -> Answers:
+def answer_all(
+    requests: DataFrame,
+    store: Store,
+    datasource_ids: Sequence[str],
+    filters: DataFrame | None = None,
+    interp: str | None = None,
+) -> Answers:
     """Answer all documents in ``requests`` on some of a store's datasources; periods count from ``submitted``.
 
-    A document may filter by the geometries of any of those datasources, and of no other.
+    A document may filter by the geometries of any of those datasources, or else by any id among ``filters``, such as
+    `swellframe.plans.layers.named_filters` gives for layers and catalog footprints. With ``interp``, every geofilter
+    is read by that method, whichever it names.
     """
-    settings, datasets = with_settings(requests), {key: store.dataset(key) for key in datasource_ids}
-    queries, found = measured(with_status(settings, datasets), n_alone="count_if(status = 'alone')")
+    if interp not in (None, *INTERPOLATIONS, BY_AREA):
+        raise QueryError(f"{interp!r} is no way to read a grid")
+    settings, datasets = with_settings(requests, interp), {key: store.dataset(key) for key in datasource_ids}
+    layers = Layers({key: dataset for key, dataset in datasets.items() if dataset.has("g")}, filters)
+    queries, found = measured(with_status(settings, datasets, layers), n_alone="count_if(status = 'alone')")
     firsts, statuses = queries.where("query_id = result_id"), queries.select("query_id", "status", "result_id")
     results = [in_long_form(Dataset(statuses, {}), statuses.limit(0), [])]
     refusals = [statuses.limit(0).selectExpr("query_id", "status AS refusal")]
@@ -100,8 +112,10 @@ def answer_all(requests: DataFrame, store: Store, datasource_ids: Sequence[str])
         asked = firsts.where(f"status = 'ok' AND _shape = {literal(text)}").drop("status", "result_id", "_shape")
         try:
             common = common_query(text)
-            dataset = store.dataset(common.datasource, common.parameters)
-            results.append(answer_together(asked, dataset, common, datasets))
+            dataset, own = store.dataset(common.datasource, common.parameters), layers
+            if common.geofilter and (layer := common.geofilter.geom).id in layers.datasets:
+                own = Layers({layer.id: store.layer(layer)})
+            results.append(answer_together(asked, dataset, common, own))
         except _REFUSALS as error:
             refusals.append(asked.selectExpr("query_id", _refusal(error)))
 
@@ -111,7 +125,8 @@ def answer_all(requests: DataFrame, store: Store, datasource_ids: Sequence[str])
     if found["n_alone"]:
         rare = checkpointed(with_faults(requests.join(firsts.where("status = 'alone'"), "query_id", "left_semi")))
         refusals.append(rare.where("fault IS NOT NULL").selectExpr("query_id", "concat('refused: ', fault) AS refusal"))
-        alone = union_all([results[0], refusals[0], *_answer_alone(rare.where("fault IS NULL"), store)])
+        answered = _answer_alone(rare.where("fault IS NULL"), store, layers, interp)
+        alone = union_all([results[0], refusals[0], *answered])
         results.append(alone.where("refusal IS NULL").drop("refusal"))
         refusals.append(alone.where("refusal IS NOT NULL").select("query_id", "refusal"))
 
@@ -129,11 +144,14 @@ def _refusal(error: Exception) -> str:
     return f"{literal(f'refused: {error}')} AS refusal"
 
 
-def _answer_alone(requests: DataFrame, store: Store) -> Iterator[DataFrame]:
+def _answer_alone(requests: DataFrame, store: Store, layers: Layers, interp: str | None) -> Iterator[DataFrame]:
     def answer(query_id: int, submitted: dt.datetime, body: str) -> DataFrame:
         label = f"{query_id}L AS query_id"
         try:
-            result = store.evaluate(Query.parse(body), submitted)
+            query = Query.parse(body)
+            if interp and query.geofilter:
+                query = replace(query, geofilter=replace(query.geofilter, interp=interp))
+            result = store.evaluate(query, submitted, layers.named_by(query))
         except _REFUSALS as error:
             return requests.sparkSession.sql(f"SELECT {label}, {_refusal(error)}")
         return in_long_form(result, result.frame.selectExpr("*", label), result.variables)

@@ -2,30 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from swellframe.functions.geojson import box_rings, parts_to_geojson
 from swellframe.functions.projections import convert_rings
-from swellframe.functions.sql import all_of, any_of, literal, quote, quoted
-from swellframe.limits import BROADCAST_BYTES
+from swellframe.functions.sql import all_of, any_of, computed_once, literal, quote, quoted
+from swellframe.limits import BOX_OVERLAP, BROADCAST_BYTES
 from swellframe.model.crs import Crs
 from swellframe.model.dataset import Dataset
-from swellframe.model.datasource import FEATURES, GRID
-from swellframe.model.query import Query
+from swellframe.model.datasource import GRID
+from swellframe.model.query import BY_AREA, Query
 from swellframe.operators import spatial
 from swellframe.operators.aggregate import grouped
 from swellframe.operators.axes import Axis, read_axes
-from swellframe.operators.clip import clip_to_box
-from swellframe.operators.columns import is_numeric, present_values, read_as, with_columns
+from swellframe.operators.block_totals import summarise_many
+from swellframe.operators.clip import box_in_degrees, clip_to_box, converted_into, is_cut_in_degrees
+from swellframe.operators.columns import named, present_values, read_as, with_columns
 from swellframe.operators.interpolate import fraction_of_step, nearest_node
 from swellframe.operators.joins import join_summary, row_bytes, sized, spread, union_all
 from swellframe.operators.reproject import reproject
 from swellframe.operators.simplify import simplify
+from swellframe.plans.batch_areas import means_by_filter, squares_by_filter
 from swellframe.plans.batch_settings import FILTER_SETTINGS
+from swellframe.plans.batch_shapes import Layers, box_sides
+from swellframe.plans.documents import WIDEST_RANGE
 from swellframe.plans.places import in_crs
-from swellframe.plans.sampling import sample_by_own_method
+from swellframe.plans.sampling import sample_by_own_method, sample_positions
 from swellframe.session import checkpointed, measured, side_by_side
 
 # Queries without a place meet the rows on the number of the day, counted in a cycle of this length.
@@ -36,64 +42,87 @@ _SLICES = 64
 
 _AT_TICKS = "_length IS NOT NULL AND _resample != 'mean'"
 _IS_SHORT = "(NOT _in_months AND _length < 3600000000)"
+_TIME_RANGE = {name: f"IF(_t_listed, NULL, get(_t_values, {n}))" for n, name in enumerate(("_from", "_to"))}
+_METHOD = "IF(_interp = 'nearest', 'nearest', 'linear')"
+_DEGREES = ("_degrees[0]", "_degrees[1]", "_degrees[2]", "_degrees[3]")
 
 # The steps that a query may take, each with the condition under which it does. They become columns of the queries,
 # and a condition on queries may use only these.
 STEPS = {
-    "_downsamples": "_is_coarser AND _masks <=> TRUE",
+    "_downsamples": "_is_coarser AND _masks <=> TRUE AND NOT _weighs",
     "_lists_levels": "_z_listed",
     "_lists_times": "_t_listed",
     "_takes_means": "_length IS NOT NULL AND _resample = 'mean'",
     "_reads_long_ticks": f"{_AT_TICKS} AND NOT {_IS_SHORT}",
     "_reads_short_ticks": f"{_AT_TICKS} AND {_IS_SHORT}",
     "_aggregates": "_spatial OR _temporal",
+    "_only_aggregates": "(_spatial OR _temporal) AND _takes_positions AND NOT (_z_listed OR _t_listed)"
+    " AND _length IS NULL",
     "_is_only_cut": "NOT (_spatial OR _temporal) AND _limit IS NOT NULL",
 }
 
-_PLANE_BOX = ("_box[0]", "_box[1]", "_box[2]", "_box[3]")
-_EAST = "least(IF(_box[0] > _box[2], _box[2] + 360, _box[2]), _box[0] + 360)"
-_GEOGRAPHIC_BOX = ("_box[0]", "_box[1]", _EAST, "_box[3]")
+# What the queries of a selection do in space, as aggregates over them.
+_USES = {
+    "everywhere": "bool_or(_filter IS NULL)",
+    "masks": "bool_or(_masks AND NOT _weighs)",
+    "means": "bool_or(_weighs AND _box IS NULL)",
+    "warps": "bool_or(_weighs AND _box IS NOT NULL)",
+    "point_methods": f"collect_set(IF(NOT _masks, {_METHOD}, NULL))",
+}
 
 
 class Selection:
     """Relates the rows of a dataset to ``queries`` of one shape, whose settings are columns that begin with ``_``.
 
-    ``common`` holds what the queries share, and ``layers`` the datasets whose geometries they may filter by. Places
-    are searched once per distinct ``_filter``. ``steps`` has those of the `STEPS` that some query takes.
+    ``common`` holds what the queries share, and ``layers`` the geometries that they may filter by. Places are searched
+    once per distinct ``_filter``. ``steps`` has those of the `STEPS` that some query takes. ``is_crowded`` says that
+    the queries which only aggregate overlap so much that `block_statistics` is the cheaper way to answer them.
     """
 
-    def __init__(self, queries: DataFrame, dataset: Dataset, common: Query, layers: Mapping[str, Dataset]):
+    def __init__(self, queries: DataFrame, dataset: Dataset, common: Query, layers: Layers):
         spark, crs = queries.sparkSession, Crs.parse(common.crs or dataset.crs)
         self._stored, self.is_grid, self._geographic = dataset, dataset.container == GRID, crs.is_geographic
         self.dataset, self._is_converted = in_crs(dataset.with_frame(spread(dataset.frame)), crs), crs != dataset.crs
-        self.common, self._box = common, _GEOGRAPHIC_BOX if crs.is_geographic else _PLANE_BOX
+        self.common, self._box, self._layers, self.is_crowded = common, box_sides(crs), layers, False
         self._ranged = [key for key in "zt" if dataset.has(key)]
         self._selectable = dataset.columns_without("x", "y", "z", "t", "g")
+        filtered = queries.where("_filter IS NOT NULL")
+        self._filters = filtered.select("_filter", *FILTER_SETTINGS).dropDuplicates(["_filter"])
+        with_axes = dataset.columns_without(*(() if dataset.is_rectilinear else dataset.space_keys))
         self.axes, shapes = side_by_side(
             spark,
-            lambda: read_axes(dataset.frame, list(dataset.coordinates.values()) if self.is_grid else []),
-            lambda: checkpointed(self._shapes_of(queries, layers)),
+            lambda: read_axes(dataset.frame, with_axes if self.is_grid else []),
+            lambda: checkpointed(self._shapes_in(crs)),
         )
         kinds = grouped(shapes, ["_filter"], {"_masks": "bool_or(geom_type = 'Polygon')"})
-        queries = with_columns(self._with_lookups(join_summary(queries, kinds, ["_filter"])), STEPS)
-        uses = {"everywhere": "_filter IS NULL", "polygons": "_masks", "points": "NOT _masks", **{s: s for s in STEPS}}
-        queries, found = measured(
-            queries, size=f"sum({row_bytes(queries)})", **{name: f"bool_or({test})" for name, test in uses.items()}
-        )
+        queries = with_columns(self._with_lookups(self._with_kinds(queries, kinds)), STEPS)
+        taken = {step: f"bool_or({step})" for step in STEPS}
+        queries, found = measured(queries, size=f"sum({row_bytes(queries)})", **_USES, **taken)
         self._queries, self.steps = sized(queries, found["size"] or 0), {step for step in STEPS if found[step]}
         # Rows that already have their query, and (rows, keys, queries by key) for those that are joined when needed.
         self._found = [self.dataset.frame.limit(0).selectExpr("*", "bigint(NULL) AS query_id")]
         self._joins: list[tuple[DataFrame, list[str], DataFrame]] = []
-        searches = self._place_searches(join_summary(shapes, kinds, ["_filter"]), found["polygons"], found["points"])
+        self._positions: DataFrame | None = None
+        searches = self._place_searches(self._with_kinds(shapes, kinds), found)
         side_by_side(spark, *searches, *([lambda: self._find_everywhere(queries)] if found["everywhere"] else []))
 
     def block_sizes(self) -> list[str]:
         """SQL for a query's resolution along a grid's y and x; null where the axis is no finer than that."""
-        if self._is_converted:
+        if self._is_converted or not self.dataset.is_rectilinear:
             return ["nullif(_spacing, 0)"] * 2
         steps = (self.axes[self.dataset.column(key)].step or None for key in "yx")
         return [f"IF(_spacing > {literal(step)}, _spacing, NULL)" for step in steps]
 
+    def block_statistics(self) -> DataFrame:
+        """All statistics of the queries that take no step but to aggregate, from the totals of blocks of rows."""
+        kept = [name for name in self._queries.columns if name.startswith(("_allowed", "_z_", "_limit"))]
+        described = {"_everywhere": "_filter IS NULL", "_timed": f"{self.dataset.has('t')} AND _t_values IS NOT NULL"}
+        asked = self._queries.where("_only_aggregates").selectExpr(
+            "query_id", "_spatial", "_temporal", *kept, *named(described | _TIME_RANGE)
+        )
+        condition = self._along_coordinates([key for key in self._ranged if key != "t"])
+        return summarise_many(self.dataset, asked, self._positions, condition)
+
     def of(self, rows: DataFrame, condition: str) -> DataFrame:
         """Those ``rows`` whose query meets a condition, with the settings of that query."""
         return rows.join(self._queries.where(condition), "query_id")
@@ -107,10 +136,15 @@ class Selection:
         time = quote(self.dataset.column("t")) if self.dataset.has("t") else "NULL"
         timely = (pairs.where(f"({time} < _from OR {time} > _to) IS NOT TRUE") for pairs in joined)
         selected = self.of(union_all([*timely, *self._found]).drop("_day", "_slice", "_from", "_to"), condition)
-        selected = selected.where(self._along_coordinates())
+        selected = selected.where(self._along_coordinates(self._ranged))
         wanted = {name: f"IF(_wants{n}, {quote(name)}, NULL)" for n, name in enumerate(self.dataset.variables)}
         return with_columns(selected, wanted)
 
+    def _with_kinds(self, filtered: DataFrame, kinds: DataFrame) -> DataFrame:
+        """Add whether each row's filter ``_masks``, for having any polygon, and whether it ``_weighs`` by area."""
+        weighs = f"{self.is_grid} AND _interp = '{BY_AREA}' AND _masks <=> TRUE AS _weighs"
+        return join_summary(filtered, kinds, ["_filter"]).selectExpr("*", weighs)
+
     def _with_lookups(self, queries: DataFrame) -> DataFrame:
         """Work out once per query what would otherwise be worked out for each of its rows."""
         for key in self._ranged if self.is_grid else ():
@@ -126,16 +160,25 @@ class Selection:
                 f"aggregate({lists}, get({lists}, 0), (_all, _one) -> array_intersect(_all, _one))"
             )
         lookups["_is_coarser"] = f"{self.dataset.has('x', 'y')} AND _spacing > 0 AND _box IS NOT NULL"
-        if self.dataset.is_rectilinear:
+        if self.is_grid and self.dataset.has("x", "y"):
             lookups["_is_coarser"] = any_of(f"{size} IS NOT NULL" for size in self.block_sizes())
+        lookups["_takes_positions"] = self._takes_positions(lookups["_is_coarser"])
         return with_columns(queries.drop("_geometry", "_members"), lookups)
 
-    def _along_coordinates(self) -> str:
+    def _takes_positions(self, is_coarser: str) -> str:
+        """The condition that all a query does in space is to take the rows at some positions as they are."""
+        selects = f"{self.dataset.has('x', 'y')} AND (_masks <=> TRUE OR NOT {self.is_grid})"
+        placeless = self.dataset.columns_without(*self.dataset.space_keys)
+        names_places = any_of(f"_s.coord = {literal(name)}" for name in self._selectable if name not in placeless)
+        is_plain = f"_filter IS NULL OR {selects} AND NOT (_weighs OR {is_coarser})"
+        return all_of([is_plain, f"NOT exists(_selectors, _s -> {names_places})"])
+
+    def _along_coordinates(self, ranged: Sequence[str]) -> str:
         conditions = [
             f"_allowed{n} IS NULL OR array_contains(_allowed{n}, {quote(name)})"
             for n, name in enumerate(self._selectable)
         ]
-        for key in self._ranged:
+        for key in ranged:
             (value,), ends = present_values(self.dataset.frame, [self.dataset.column(key)]).values(), f"_{key}_values"
             in_range = f"{value} >= coalesce(get({ends}, 0), {value}) AND {value} <= coalesce(get({ends}, 1), {value})"
             # A limit also counts rows without a value, and only all cells together tell which rows there are.
@@ -146,10 +189,16 @@ class Selection:
 
     def _add_join(self, rows: DataFrame, keys: list[str], by_key: DataFrame) -> None:
         """Queries bring their time range along, so that pairs outside it end in the join."""
-        ends = (f"IF(_t_listed, NULL, get(_t_values, {n})) AS {name}" for n, name in enumerate(("_from", "_to")))
-        settings = self._queries.selectExpr("query_id", "_filter", *ends, *STEPS)
-        by_key = by_key.join(settings, "_filter" if "_filter" in by_key.columns else "query_id").drop("_filter")
-        by_key, found = measured(by_key, size=f"coalesce(sum({row_bytes(by_key)}), 0)")
+        settings = self._queries.selectExpr("query_id", "_filter", *named(_TIME_RANGE), *STEPS)
+        is_placed = "_filter" in by_key.columns
+        by_key = by_key.join(settings, "_filter" if is_placed else "query_id").drop("_filter")
+        n_keys = f"approx_count_distinct(IF(_only_aggregates, xxhash64({', '.join(quoted(keys))}), NULL))"
+        overlap = f"try_divide(count_if(_only_aggregates), {n_keys})"
+        by_key, found = measured(by_key, size=f"coalesce(sum({row_bytes(by_key)}), 0)", overlap=overlap)
+        if (found["overlap"] or 0) > BOX_OVERLAP.of(rows):
+            self.is_crowded = True
+        if is_placed:
+            self._positions = by_key.where("_only_aggregates").select("query_id", *quoted(keys))
         if (size := found["size"] or 0) > BROADCAST_BYTES.of(rows):
             own_slice = f"pmod(hash({', '.join(quoted(self.dataset.ordering))}), {_SLICES}) AS _slice"
             rows, keys = rows.selectExpr("*", own_slice), [*keys, "_slice"]
@@ -166,41 +215,25 @@ class Selection:
         by_day = asked.selectExpr("query_id", f"pmod(_day, {_CYCLE_DAYS}) AS _day")
         self._add_join(self.dataset.frame.selectExpr("*", f"pmod({day}, {_CYCLE_DAYS}) AS _day"), ["_day"], by_day)
 
-    def _shapes_of(self, queries: DataFrame, layers: Mapping[str, Dataset]) -> DataFrame:
-        """The parsed geometries of each ``_filter`` in the queries' reference system, with the settings that it has.
-
-        Those of a layer or a collection say from which ``_feature`` they are.
-        """
-        box, crs = self._box, self.dataset.crs
-        filters = queries.where("_filter IS NOT NULL").select("_filter", *FILTER_SETTINGS).dropDuplicates(["_filter"])
-        filters, found = measured(filters, layers="collect_set(_layer)", n_collections="count(_members)")
-        boxes = filters.where(f"{box[0]} <= {box[2]} AND {box[1]} <= {box[3]}")
-        parts = [
-            spatial.valid_geometries(filters, "_geometry", geographic=False, multipart=True),
-            boxes.selectExpr("*", "'Polygon' AS geom_type", f"{box_rings(*box)} AS rings", "array(1) AS part_sizes"),
-        ]
-        for key in found["layers"] or ():
-            features = _features_of(in_crs(layers[key], crs), [f"{literal(key)} AS _layer"])
-            parts.append(features.join(filters.drop("_geometry", "_members"), "_layer"))
-        if found["n_collections"]:
-            members = Dataset(filters.selectExpr("_filter", "inline(_members)"), {"g": "geom"}, FEATURES, row_id="id")
-            parts.append(_features_of(in_crs(members, crs), ["_filter"]).join(filters.drop("_members"), "_filter"))
-        shapes = union_all(parts)
+    def _shapes_in(self, crs: Crs) -> DataFrame:
+        """The parsed geometries of each ``_filter`` in a reference system, with the settings that it has."""
         settings = {
             "_reach": f"IF({self.is_grid} OR _box IS NOT NULL, 0, _spacing)",
-            "_touched": f"{self.is_grid} AND _touched AND _box IS NULL",
+            "_touched": f"{self.dataset.is_rectilinear} AND _touched AND _box IS NULL",
         }
-        return with_columns(shapes, settings).drop("_box", "_geometry", "_layer", "_members")
-
-    def _place_searches(self, shapes: DataFrame, has_polygons: bool, has_points: bool) -> list[Callable[[], None]]:
-        if not (has_polygons or has_points):
-            return []
-        if not self.dataset.has("x", "y"):
-            return [lambda: self._found.append(self._features_in(shapes))]
-        if not self.is_grid:
-            return [lambda: self._mask_table(shapes)]
-        masking = [lambda: self._mask_grid(shapes.where("_masks"))] if has_polygons else []
-        return masking + ([lambda: self._found.append(self._sampled(shapes.where("NOT _masks")))] if has_points else [])
+        return with_columns(self._layers.shapes_of(self._filters, self.dataset.crs, crs), settings)
+
+    def _place_searches(self, shapes: DataFrame, uses: Mapping[str, Any]) -> Iterator[Callable[[], None]]:
+        if self.is_grid:
+            searches = {
+                "masks": partial(self._mask_grid, shapes.where("_masks AND NOT _weighs")),
+                "means": partial(self._average_grid, shapes),
+                "warps": partial(self._warp_grid, shapes.where("_box IS NOT NULL")),
+                "point_methods": partial(self._sample_grid, shapes.where("NOT _masks"), uses["point_methods"]),
+            }
+            yield from (search for use, search in searches.items() if uses[use])
+        elif uses["masks"] or uses["point_methods"]:
+            yield partial(self._mask_table if self.dataset.has("x", "y") else self._find_features, shapes)
 
     def _mask_table(self, shapes: DataFrame) -> None:
         """Along a track, a row comes once for each point that it is near."""
@@ -212,7 +245,7 @@ class Selection:
     def _mask_grid(self, shapes: DataFrame) -> None:
         grid, crs = self._stored, self.dataset.crs
         x, y = grid.column("x"), grid.column("y")
-        half_cell = self.axes[x].step / 2, self.axes[y].step / 2
+        half_cell = (self.axes[x].step / 2, self.axes[y].step / 2) if grid.is_rectilinear else (0.0, 0.0)
         if not self._is_converted:
             return self._add_join(self.dataset.frame, [x, y], _positions_reached(grid, shapes, ["_filter"], half_cell))
         # Cells are rectangles only in the grid's own reference system, so the shapes that touch them are brought there.
@@ -221,34 +254,58 @@ class Selection:
         covered = _positions_reached(in_crs(grid, crs), shapes.where("NOT _touched"), ["_filter"])
         self._add_join(self.dataset.frame, [x, y], covered.unionByName(touched))
 
-    def _sampled(self, shapes: DataFrame) -> DataFrame:
+    def _sample_grid(self, shapes: DataFrame, methods: Sequence[str]) -> None:
+        grid, crs = self._stored, self.dataset.crs
         own = [name for name in ("_filter", "_interp", "_feature") if name in shapes.columns]
-        points = spatial.point_positions(shapes, own, self.dataset.column("x"), self.dataset.column("y")).distinct()
-        sampled = sample_by_own_method(self._stored, checkpointed(points), self.dataset.crs, self.axes).frame
-        return checkpointed(sampled).join(self._queries.select("query_id", "_filter"), "_filter").drop("_filter")
-
-    def _features_in(self, shapes: DataFrame) -> DataFrame:
-        frame, column = self.dataset.frame, self.dataset.column("g")
-        features = spatial.geometries_of(self.dataset)
-        features = checkpointed(features.selectExpr("*", f"sha2({quote(column)}, 224) AS _digest"))
-        pairs = spatial.intersecting_pairs(shapes, ["_filter"], features, ["_digest"], self._geographic)
-        met = checkpointed(features.join(pairs, "_digest")).join(self._queries, "_filter")
-        clipped = clip_to_box(met.where("_box IS NOT NULL"), self._box, self._geographic)
+        points = checkpointed(spatial.point_positions(shapes, own, grid.column("x"), grid.column("y")).distinct())
+        if grid.is_rectilinear:
+            return self._add_by_filter(sample_by_own_method(grid, points, crs, self.axes))
+        for method in methods:
+            alike = points.where(f"{_METHOD} = {literal(method)}").drop("_interp")
+            self._add_by_filter(sample_positions(grid, alike, crs, method, lambda _: self.axes))
+
+    def _average_grid(self, shapes: DataFrame) -> None:
+        shapes = self._shapes_in(self._stored.crs) if self._is_converted else shapes
+        polygons = self._weighing(shapes.where("_box IS NULL AND geom_type = 'Polygon'"))
+        self._add_by_filter(means_by_filter(self._stored, polygons, self.axes))
+
+    def _warp_grid(self, boxes: DataFrame) -> None:
+        self._add_by_filter(squares_by_filter(self._stored, self._weighing(boxes), self.dataset.crs, self.axes))
+
+    def _weighing(self, shapes: DataFrame) -> DataFrame:
+        """The shapes of the filters that weigh by area, with the widest time range of each filter's queries."""
+        ranges = self._queries.where("_weighs").selectExpr("_filter", *named(_TIME_RANGE))
+        return shapes.join(grouped(ranges, ["_filter"], WIDEST_RANGE), "_filter")
+
+    def _add_by_filter(self, made: Dataset) -> None:
+        """Give rows that were made for a ``_filter`` to every query that has it."""
+        asking = self._queries.select("query_id", "_filter")
+        self._found.append(checkpointed(made.frame).join(asking, "_filter").drop("_filter"))
+
+    def _find_features(self, shapes: DataFrame) -> None:
+        frame, column, systems = self.dataset.frame, self.dataset.column("g"), (self._stored.crs, self.dataset.crs)
+        if is_cut_in_degrees(*systems):
+            boxes = shapes.where("_box IS NOT NULL")
+            boxes = boxes.selectExpr("*", computed_once(_degrees=box_in_degrees(self._box, *systems)))
+            boxes = with_columns(boxes, {"rings": box_rings(*_DEGREES)})
+            cut = clip_to_box(self._features_meeting(self._stored, boxes, ["_degrees"]), _DEGREES)
+            clipped = converted_into(cut, self._box, *systems)
+            met = self._features_meeting(self.dataset, shapes.where("_box IS NULL"))
+        else:
+            met = self._features_meeting(self.dataset, shapes)
+            clipped = clip_to_box(met.where("_box IS NOT NULL"), self._box, self._geographic)
         changed = union_all([clipped, met.where("_box IS NULL AND _spacing > 0")])
         changed = simplify(changed, "IF(geom_type = 'Polygon' AND _spacing > 0, _spacing, -1D)")
         changed = with_columns(changed, {column: parts_to_geojson("geom_type", "rings", "part_sizes")})
         parts = [changed, met.where("_box IS NULL AND _spacing = 0")]
-        return checkpointed(union_all(part.selectExpr("query_id", *quoted(frame.columns)) for part in parts))
-
-
-def _features_of(layer: Dataset, more: list[str]) -> DataFrame:
-    """A layer's parsed geometries, each with a ``_feature`` that holds its row ``id`` and sorts as that does."""
-    key = quote(layer.row_id) if layer.row_id else "NULL"
-    number = key if layer.row_id and is_numeric(layer.frame, layer.row_id) else "NULL"
-    others = quoted(name for name in layer.frame.columns if name != layer.column("g"))
-    digest = f"xxhash64(to_json(struct({', '.join(others)})))" if others else "0L"
-    feature = f"struct(double({number}) AS number, string({key}) AS id, {digest} AS digest) AS _feature"
-    return spatial.geometries_of(layer).selectExpr(*more, feature, "geom_type", "rings", "part_sizes")
+        self._found.append(checkpointed(union_all(part.select("query_id", *quoted(frame.columns)) for part in parts)))
+
+    def _features_meeting(self, layer: Dataset, shapes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Each parsed feature once per query that has a shape which it meets, with that query's settings."""
+        digest = f"sha2({quote(layer.column('g'))}, 224) AS _digest"
+        features = checkpointed(spatial.geometries_of(layer).selectExpr("*", digest))
+        pairs = spatial.intersecting_pairs(shapes, ["_filter", *keep], features, ["_digest"], layer.crs.is_geographic)
+        return checkpointed(features.join(pairs, "_digest")).join(self._queries, "_filter")
 
 
 def _positions_reached(

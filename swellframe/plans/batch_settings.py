@@ -15,14 +15,17 @@ from swellframe.functions.positions import valid_position
 from swellframe.functions.sql import all_of, any_of, computed_once, constant, first_broken, let, literal, one_of
 from swellframe.model.dataset import Dataset
 from swellframe.model.datasource import GRID
-from swellframe.model.query import INTERPOLATIONS, RESAMPLINGS, Query
+from swellframe.model.query import BY_AREA, INTERPOLATIONS, RESAMPLINGS, Query
 from swellframe.model.times import Frequency
 from swellframe.operators.aggregate import grouped
 from swellframe.operators.columns import named
 from swellframe.operators.joins import join_summary
 from swellframe.operators.named_functions import TAKE_PER_ROW, PerRow
 from swellframe.plans import documents
+from swellframe.plans.areas import NEEDS_AXES, NEEDS_RESOLUTION
+from swellframe.plans.batch_shapes import Layers
 from swellframe.plans.documents import field, setting
+from swellframe.plans.sampling import NEEDS_DEGREES
 from swellframe.session import checkpointed, ship_with_tasks
 
 ship_with_tasks(Frequency.__module__)
@@ -32,7 +35,6 @@ _LEVELS = as_list(field("levelfilter.levels"))
 _CALLS = as_list(field("functions"))
 _RESOLUTION = as_double(field("geofilter.resolution"))
 _ALL_TOUCHED = f"to_json({field('geofilter.alltouched')}) <=> 'true'"
-_SHARED_KEYS = ("datasource", "parameters", "crs")
 _PERIOD = "_in_months boolean, _length bigint, _origin bigint"
 
 # A geofilter is one of these: four numbers, GeoJSON text, the id of a datasource, or the members of a collection.
@@ -43,7 +45,8 @@ FILTER_SETTINGS = (*_PLACES, "_interp", "_spacing", "_touched", "_is_track")
 def common_query(shape: str) -> Query:
     """What the queries of one ``_shape`` have in common: their datasource, parameters, reference system and functions.
 
-    Numbers that the functions take are left to each query's ``_arguments``.
+    Numbers that the functions take are left to each query's ``_arguments``. There is a geofilter only if the queries
+    give their layer parameters.
     """
     common = json.loads(shape)
     for n, call in enumerate(common.get("functions", ())):
@@ -51,12 +54,13 @@ def common_query(shape: str) -> Query:
     return Query.parse(common)
 
 
-def with_settings(requests: DataFrame) -> DataFrame:
+def with_settings(requests: DataFrame, interp: str | None = None) -> DataFrame:
     """Each document's ``verdict``, its settings as columns, and whether those columns say all that it asks for.
 
     ``_filter`` is a digest of the settings that decide which places a query gets, or null if it has no geofilter.
+    ``interp`` overrules that of every geofilter.
     """
-    settings = _settings()
+    settings = _settings(interp)
     as_json = f"to_json(struct({', '.join(settings)}), map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS'))"
     has_place = any_of(f"{name} IS NOT NULL" for name in _PLACES)
     digests = {
@@ -67,9 +71,9 @@ def with_settings(requests: DataFrame) -> DataFrame:
     parsed = documents.with_document(requests).selectExpr("*", computed_once(**others, **settings))
     parsed = parsed.selectExpr("*", computed_once(drawn=parse_geometry("_geometry", geographic=False)))
     on_globe = f"forall(flatten(drawn.rings), _p -> {valid_position('_p.x', '_p.y')}) IS NOT FALSE AS is_on_globe"
-    return checkpointed(
-        parsed.selectExpr("query_id", *others, *settings, on_globe, f"{_is_common()} AS is_common", *named(digests))
-    )
+    kind = "IF(_box IS NULL, drawn.geom_type, 'Polygon') AS drawn_type"
+    described = [on_globe, kind, f"{_is_common()} AS is_common", *named(digests)]
+    return checkpointed(parsed.selectExpr("query_id", *others, *settings, *described))
 
 
 def _arguments(are_own: bool) -> str:
@@ -86,8 +90,14 @@ def _shape() -> str:
     calls = f"transform({_CALLS}, _call -> struct({members}, {arguments}))"
     with_calls = {"functions": calls, "variables": field("variables")}
     optional = ", ".join(f"IF(array_size({_CALLS}) > 0, {sql}, NULL) AS {name}" for name, sql in with_calls.items())
-    given = ", ".join(f"IF({is_absent(field(key))}, NULL, {field(key)}) AS {key}" for key in _SHARED_KEYS)
-    return f"to_json(struct({given}, {optional}))"
+    code = f"regexp_extract({as_string(field('crs'))}, '^EPSG:([1-9][0-9]*)$', 1)"
+    shared = {key: field(key) for key in ("datasource", "parameters")}
+    shared["crs"] = f"coalesce(try_parse_json(nullif({code}, '')), {field('crs')})"
+    given = ", ".join(f"IF({is_absent(field(key))}, NULL, {value}) AS {key}" for key, value in shared.items())
+    layer, parameters = documents.layer_id(), field("geofilter.geom.parameters")
+    is_set = f"{layer} IS NOT NULL AND to_json({parameters}) NOT IN ('null', '{{}}')"
+    geofilter = f"IF({is_set}, struct(struct({layer} AS id, {parameters} AS parameters) AS geom), NULL) AS geofilter"
+    return f"to_json(struct({given}, {optional}, {geofilter}))"
 
 
 def _members() -> str:
@@ -105,7 +115,7 @@ def _members() -> str:
     return f"IF({as_string(field('geofilter.geom.type'))} = 'MultiPolygon', {parts}, {listed})"
 
 
-def _settings() -> dict[str, str]:
+def _settings(interp: str | None) -> dict[str, str]:
     def text(path: str, default: str) -> str:
         return f"IF({is_absent(field(path))}, '{default}', {as_string(field(path))})"
 
@@ -115,6 +125,7 @@ def _settings() -> dict[str, str]:
     def is_type(part: str, *types: str) -> str:
         return one_of(setting(part, "type"), types)
 
+    method = literal(interp) if interp else text("geofilter.interp", "linear")
     has_members = one_of(as_string(field("geofilter.geom.type")), ["FeatureCollection", "MultiPolygon"])
     # Functions may read any variable; which ones stay after them is part of the shape.
     variables = f"IF(array_size({_CALLS}) > 0, NULL, try_cast({field('variables')} AS ARRAY<STRING>))"
@@ -131,14 +142,14 @@ def _settings() -> dict[str, str]:
         "_geometry": f"IF({documents.layer_id()} IS NOT NULL OR {has_members}, NULL, {documents.geometry_text()})",
         "_layer": documents.layer_id(),
         "_members": _members(),
-        "_interp": text("geofilter.interp", "linear"),
+        "_interp": method,
         "_spacing": f"coalesce({_RESOLUTION}, 0)",
         "_touched": _ALL_TOUCHED,
         "_is_track": f"({is_type('timefilter', 'trajectory')} OR {is_type('levelfilter', 'trajectory')})",
         "_t_listed": is_type("timefilter", "series", "trajectory"),
         "_t_per_point": is_type("timefilter", "trajectory"),
         "_t_values": f"{documents.resolved_times()}.time_utc",
-        "_t_interp": f"IF({is_type('timefilter', 'trajectory')}, {text('geofilter.interp', 'linear')}, 'linear')",
+        "_t_interp": f"IF({is_type('timefilter', 'trajectory')}, {method}, 'linear')",
         "_resolution": text("timefilter.resolution", "native"),
         "_resample": text("timefilter.resample", "linear"),
         "_z_listed": is_type("levelfilter", "series", "trajectory"),
@@ -164,7 +175,6 @@ def _is_common() -> str:
             f"{is_null_or('geofilter.resolution')} OR {_RESOLUTION} = 0 OR {_RESOLUTION} BETWEEN 1e-9 AND 1e300",
             f"{is_null_or('geofilter.alltouched', 'false')} OR _touched",
             f"{is_null_or('geofilter')} OR {any_of(f'{name} IS NOT NULL' for name in _PLACES)}",
-            f"_layer IS NULL OR {is_null_or('geofilter.geom.parameters', '{}')}",
             f"_members IS NULL OR forall(_members, _own -> {parse_geometry('_own.geom')}.geom_problem IS NULL)",
             *(is_null_or(f"aggregate.{name}", "true", "false") for name in ("spatial", "temporal")),
             *(f"NOT _{key}_per_point OR size(_{key}_values) = {n_points}" for key in "tz"),
@@ -176,14 +186,14 @@ def _is_common() -> str:
             f"_z_values IS NULL OR forall({_LEVELS}, _z -> {is_absent('_z')} OR {as_double('_z')} IS NOT NULL)",
             "_geometry IS NULL OR drawn.geom_problem IS NULL",
             "NOT _t_listed OR _resolution = 'native'",
-            one_of("_interp", INTERPOLATIONS),
+            one_of("_interp", [*INTERPOLATIONS, BY_AREA]),
             one_of("_z_interp", INTERPOLATIONS),
             one_of("_resample", RESAMPLINGS),
         ]
     )
 
 
-def with_status(queries: DataFrame, datasets: Mapping[str, Dataset]) -> DataFrame:
+def with_status(queries: DataFrame, datasets: Mapping[str, Dataset], layers: Layers) -> DataFrame:
     """Add each query's periods, ``result_id`` and ``status``, which is ``alone`` if it needs a plan of its own."""
 
     def for_its_dataset(condition: Callable[[Dataset], str]) -> str:
@@ -195,22 +205,37 @@ def with_status(queries: DataFrame, datasets: Mapping[str, Dataset]) -> DataFram
     def suits_joins(dataset: Dataset) -> str:
         conditions = [all_among("_selectors.coord", dataset.columns_without("x", "y", "z", "t", "g"))]
         if not dataset.has("x", "y"):
-            conditions.append(f"{dataset.has('g')} AND NOT (_has_crs AND _box IS NOT NULL OR _is_track)")
+            has_features = dataset.has("g") and dataset.container != GRID
+            conditions.append(f"NOT _is_track AND ({has_features} OR _filter IS NULL)")
         if dataset.crs.is_geographic:
             conditions.append("_has_crs OR is_on_globe")
-        if dataset.container == GRID and not dataset.is_rectilinear:
-            conditions.append("_filter IS NULL")
+        # Whether a layer or a collection asks for what a grid cannot give depends on what it holds.
+        conditions.append(f"{can_weigh(dataset)} AND {can_find_nearest(dataset)} OR drawn_type IS NOT NULL")
         return all_of(conditions)
 
+    def can_weigh(dataset: Dataset) -> str:
+        is_fit = dataset.container != GRID or dataset.is_rectilinear and bool(dataset.numeric_variables)
+        return f"({is_fit} OR _interp != '{BY_AREA}' OR _filter IS NULL)"
+
+    def can_find_nearest(dataset: Dataset) -> str:
+        has_stations = dataset.container == GRID and not (dataset.is_rectilinear or dataset.is_curvilinear)
+        return f"({dataset.crs.is_geographic or not has_stations} OR _interp != 'nearest' OR _filter IS NULL)"
+
+    def can_warp(dataset: Dataset) -> str:
+        return f"({dataset.container != GRID} OR _interp != '{BY_AREA}' OR _box IS NULL OR _spacing > 0)"
+
     def has_numbers(dataset: Dataset) -> str:
         numbers = dataset.numeric_variables
         return any_of(f"size(_variables) = 0 OR array_contains(_variables, {literal(name)})" for name in numbers)
 
     rules = [
         ("unknown_datasource", one_of("_datasource", datasets)),
-        ("unknown_layer", f"_layer IS NULL OR {one_of('_layer', [key for key in datasets if datasets[key].has('g')])}"),
+        ("unknown_layer", "is_layer_known"),
         ("alone", f"is_common AND (_resolution = 'native' OR _length IS NOT NULL) AND {for_its_dataset(suits_joins)}"),
         ("unknown_variable", for_its_dataset(lambda dataset: all_among("_variables", dataset.frame.columns))),
+        (f"refused: {NEEDS_AXES}", f"drawn_type != 'Polygon' OR {for_its_dataset(can_weigh)}"),
+        (f"refused: {NEEDS_RESOLUTION}", for_its_dataset(can_warp)),
+        (f"refused: {NEEDS_DEGREES}", f"drawn_type = 'Polygon' OR {for_its_dataset(can_find_nearest)}"),
         (
             "nothing_to_aggregate",
             f"NOT (_spatial OR _temporal) OR size(_operations) > 0 AND {for_its_dataset(has_numbers)}",
@@ -218,7 +243,7 @@ def with_status(queries: DataFrame, datasets: Mapping[str, Dataset]) -> DataFram
     ]
     resolutions = queries.select("_resolution").where("_resolution != 'native'").distinct()
     resolutions = resolutions.select("_resolution", F.inline(F.array(F.arrow_udf(_periods, _PERIOD)("_resolution"))))
-    periods = queries.join(resolutions, "_resolution", "left")
+    periods = layers.with_known(queries).join(resolutions, "_resolution", "left")
     firsts = grouped(queries.where("verdict = 'ok'"), ["identity"], {"first_id": "min(query_id)"})
     return join_summary(periods, firsts, ["identity"]).selectExpr(
         "query_id",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from swellframe.functions.sql import any_of, literal, quote, quoted
 from swellframe.functions.times import period_start
-from swellframe.functions.values import blend
+from swellframe.functions.values import blend, nearer
 from swellframe.model.dataset import Dataset
 from swellframe.model.query import OPERATIONS, Query
 from swellframe.model.times import Frequency
@@ -24,6 +24,7 @@ from swellframe.operators.directions import as_angles, as_vectors
 from swellframe.operators.downsample import coarsen, thin
 from swellframe.operators.joins import union_all
 from swellframe.plans.batch_selection import Selection
+from swellframe.plans.batch_shapes import Layers
 from swellframe.plans.evaluate import with_functions
 from swellframe.session import checkpointed
 
@@ -37,10 +38,11 @@ _SLICES = 256
 def in_long_form(dataset: Dataset, rows: DataFrame, variables: Sequence[str] | Mapping[str, str]) -> DataFrame:
     """Rows of ``dataset`` that have a ``query_id``, in the form that the results of all datasources share.
 
-    There is one row per ``variable``, with a numeric ``value`` or a ``text``, or neither if it is missing; a geometry
-    counts as a variable. It lies at ``time_utc``, ``level``, ``x`` and ``y``, at the ``others`` of its coordinates as
-    JSON, and has a ``row_id`` and a ``point_no``. What a result does not have is null. ``variables`` may give for each
-    the condition under which a row has it.
+    There is one row per ``variable``, with a numeric ``value`` or a ``text``, or neither if it is missing; a feature's
+    geometry counts as a variable. It lies at ``time_utc``, ``level``, ``x`` and ``y``, at the ``others`` of its
+    coordinates as JSON, and has a ``row_id`` and a ``point_no``. For values that were read from a grid, those two name
+    the geofilter's feature. What a result does not have is null. ``variables`` may give for each the condition under
+    which a row has it.
     """
 
     def column(name: str | None, data_type: str) -> str:
@@ -58,7 +60,8 @@ def in_long_form(dataset: Dataset, rows: DataFrame, variables: Sequence[str] | M
         "row_id": "_feature.id" if "_feature" in rows.columns else column(dataset.row_id, "STRING"),
     }
     asked, items = variables if isinstance(variables, Mapping) else {}, []
-    for name, value in present_values(rows, [*variables, *filter(None, [own.get("g")])]).items():
+    geometry = [own["g"]] if "g" in own and own["g"] not in dataset.companions else []
+    for name, value in present_values(rows, [*variables, *geometry]).items():
         content = f"double({value}), string(NULL)" if is_numeric(rows, name) else f"double(NULL), string({value})"
         items.append(f"{asked.get(name, 'TRUE')}, {literal(name)}, {content}")
     items = items or ["FALSE, string(NULL), double(NULL), string(NULL)"]
@@ -68,7 +71,7 @@ def in_long_form(dataset: Dataset, rows: DataFrame, variables: Sequence[str] | M
     return stacked.where("_is_asked").drop("_is_asked")
 
 
-def answer_together(queries: DataFrame, dataset: Dataset, common: Query, layers: Mapping[str, Dataset]) -> DataFrame:
+def answer_together(queries: DataFrame, dataset: Dataset, common: Query, layers: Layers) -> DataFrame:
     """The results in long form of ``queries``, whose settings are columns but for those that ``common`` holds."""
     return _Steps(Selection(queries, dataset, common, layers)).results()
 
@@ -106,8 +109,10 @@ class _Steps:
             parts.append(self._with_functions(self._current("_is_only_cut")))
             variables |= {name: f"_is_only_cut AND {test}" for name, test in asked.items()}
         if "_aggregates" in self.selection.steps:
-            rows = self._with_functions(self._current("_aggregates"))
+            by_blocks = self.selection.is_crowded and not self.common.functions
+            rows = self._with_functions(self._current(f"_aggregates AND NOT (_only_aggregates AND {by_blocks})"))
             parts += [self._aggregate(rows)] if (numbers := self._view(rows).numeric_variables) else []
+            parts += [self.selection.of(self.selection.block_statistics(), "TRUE")] if by_blocks else []
             variables |= {
                 f"{name}_{op}": f"_aggregates AND {asked[name]} AND array_contains(_operations, '{op}')"
                 for name in numbers
@@ -116,10 +121,11 @@ class _Steps:
         return (checkpointed(self._first_rows(union_all(parts))), variables) if parts else None
 
     def _is_asked(self, name: str) -> str:
-        """The condition that a query's result has a variable. A mean over periods leaves only the numeric ones."""
+        """The condition that a query's result has a variable. Means over time or space leave only numeric ones."""
         if name not in self.dataset.variables:
             return "TRUE"
-        lasts = "TRUE" if name in self.dataset.numeric_variables else "(_length IS NULL OR _resample != 'mean')"
+        averages = f"_takes_means OR _weighs OR _downsamples AND {self.is_grid}"
+        lasts = "TRUE" if name in self.dataset.numeric_variables else f"NOT ({averages})"
         return f"_wants{self.dataset.variables.index(name)} AND {lasts}"
 
     def _with_functions(self, rows: DataFrame) -> DataFrame:
@@ -155,7 +161,7 @@ class _Steps:
 
     def _coarsen(self, rows: DataFrame) -> DataFrame:
         view, along = self._view(rows), [self.dataset.column(key) for key in "yx"]
-        others = [name for name in view.columns_without() if name not in along]
+        others = view.columns_without(*view.space_keys)
         return coarsen(rows, along, others, view.numeric_variables, self.selection.block_sizes()).drop("n_cells")
 
     def _thin(self, rows: DataFrame) -> DataFrame:
@@ -171,7 +177,7 @@ class _Steps:
             own_steps = f"IF(_{key}_per_point, slice(_{key}_steps, point_no + 1, 1), _{key}_steps)"
             paired = rows.selectExpr("*", f"inline({own_steps if 'point_no' in rows.columns else f'_{key}_steps'})")
             paired = paired.where(f"{along} IN (_lower, _upper) OR _target IS NULL OR _limit IS NOT NULL")
-            results = {variable: _read_from_axis(along, quote(variable)) for variable in variables}
+            results = {v: _read_from_axis(along, quote(v), is_numeric(rows, v)) for v in variables}
         else:
             readings = series.current_readings(rows, others, name, variables, view.row_id)
             readings = self.selection.of(readings.where(any_of(f"{v} IS NOT NULL" for v in quoted(variables))), "TRUE")
@@ -228,9 +234,10 @@ def _period(time: str) -> str:
     return f"IF(_in_months, {months}, {fixed})"
 
 
-def _read_from_axis(along: str, value: str) -> str:
-    """The aggregate that reads a grid between ``_lower`` and ``_upper``."""
-    return blend(*(f"max(IF({along} = {side}, {value}, NULL))" for side in ("_lower", "_upper")), "max(_fraction)")
+def _read_from_axis(along: str, value: str, is_number: bool) -> str:
+    """The aggregate that reads a grid between ``_lower`` and ``_upper``; what is no number comes from the nearer."""
+    lower, upper = (f"max(IF({along} = {side}, {value}, NULL))" for side in ("_lower", "_upper"))
+    return (blend if is_number else nearer)(lower, upper, "max(_fraction)")
 
 
 def _read_between(key: str, along: str, value: str, is_number: bool) -> str:

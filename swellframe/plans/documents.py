@@ -44,6 +44,11 @@ DEFAULT_SETTINGS = {
 }
 _EMPTY_VALUES = ('""', "[]", "{}", "0", "false")
 
+# The earliest start and the latest end of some queries' time ranges; null is an open end.
+WIDEST_RANGE = {
+    end: f"IF(count({end}) < count(1), NULL, {extreme}({end}))" for end, extreme in (("_from", "min"), ("_to", "max"))
+}
+
 # This many unknown keys get a warning each; any more are only listed in a table.
 _WARNINGS_OF_KEYS = 20
 
@@ -258,6 +263,13 @@ def _canonical_member(entry: str) -> str:
     )
 
 
+def polygon_requests(requests: DataFrame, datasource_ids: Sequence[str]) -> DataFrame:
+    """The requests whose geofilter draws a Polygon or a MultiPolygon on one of the datasources."""
+    kind = f"coalesce({as_string(field('geofilter.geom.geometry.type'))}, {as_string(field('geofilter.geom.type'))})"
+    is_asked = [one_of(as_string(field("datasource")), datasource_ids), one_of(kind, ["Polygon", "MultiPolygon"])]
+    return with_document(requests).where(all_of(is_asked)).drop("document")
+
+
 def box_requests(requests: DataFrame, datasource: str, timed: bool = False) -> DataFrame:
     """The requests for a box of ``datasource``, with ``xmin``, ``ymin``, ``xmax`` and ``ymax`` in place of ``body``.
 

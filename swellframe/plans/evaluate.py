@@ -107,7 +107,9 @@ def _along_coordinates(query: Query, dataset: Dataset, now: dt.datetime) -> tupl
 
     filters = []
     if query.timefilter:
-        filters.append(("t", query.timefilter.type, query.timefilter.resolved(now), "linear"))
+        is_nearest = query.timefilter.type == "trajectory" and query.geofilter and query.geofilter.interp == "nearest"
+        method = "nearest" if is_nearest else "linear"
+        filters.append(("t", query.timefilter.type, query.timefilter.resolved(now), method))
     if query.levelfilter:
         filters.append(("z", query.levelfilter.type, query.levelfilter.levels, query.levelfilter.interp))
     for key, kind, values, method in filters:

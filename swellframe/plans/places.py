@@ -12,11 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from swellframe.errors import CrsError, QueryError
-from swellframe.functions.geojson import bounds, map_positions, parts_to_geojson
+from swellframe.functions.geojson import bounds, parts_to_geojson
 from swellframe.functions.positions import extent_meets, in_box
-from swellframe.functions.projections import convert_rings
-from swellframe.functions.sql import computed_once, literal, quote, quoted
-from swellframe.functions.values import clamped
+from swellframe.functions.sql import literal, quote, quoted
 from swellframe.model.crs import Crs
 from swellframe.model.dataset import Dataset
 from swellframe.model.datasource import FEATURES, GRID, Datasource
@@ -24,7 +22,7 @@ from swellframe.model.geometry import Box, Geometry
 from swellframe.model.query import BY_AREA, FeatureCollection, GeoFilter, Query
 from swellframe.operators import spatial
 from swellframe.operators.axes import AxisReader
-from swellframe.operators.clip import clip_to_box
+from swellframe.operators.clip import box_in_degrees, clip_to_box, converted_into, is_cut_in_degrees
 from swellframe.operators.columns import named, with_columns
 from swellframe.operators.directions import on_unit_vectors
 from swellframe.operators.downsample import coarsen, finer_than, thin
@@ -248,20 +246,9 @@ def _geometries_near(dataset: Dataset, box: Box) -> DataFrame:
 
 
 def _clipped(dataset: Dataset, box: Box, crs: Crs) -> DataFrame:
-    """The parsed features in ``crs``, clipped to a box in it.
-
-    Where that is a box in degrees as well, they are cut in degrees, so that a shape across the edge of the map is
-    parted there rather than stretched over the whole of it.
-    """
-    if not (dataset.crs.is_geographic and crs.is_cylindrical and crs.towgs84 == dataset.crs.towgs84):
+    """The parsed features in ``crs``, clipped to a box in it."""
+    if not is_cut_in_degrees(dataset.crs, crs):
         return clip_to_box(_geometries_near(in_crs(dataset, crs), box), box, crs.is_geographic)
-    centre = crs.x_0 / crs.to_meter
-    marks = Geometry("MultiPoint", (((centre, box.ymin), (centre + 1e6 / crs.to_meter, box.ymax)),))
-    (_, south), (east, north) = reproject_geometry(dataset.frame.sparkSession, marks, crs, dataset.crs).positions
-    turned = np.clip((np.array([box.xmin, box.xmax]) - centre) * crs.to_meter / 1e6 * (east - crs.lon_0), -180, 180)
-    degrees = Box(crs.lon_0 + turned[0], south, crs.lon_0 + turned[1], north)
-    cut = clip_to_box(_geometries_near(dataset.where(literal(box.xmin <= box.xmax)), degrees), degrees)
-    # Rounding must not leave a position just outside the box.
-    x, y = (clamped(f"_p.{axis}", literal(box[n]), literal(box[n + 2])) for n, axis in enumerate("xy"))
-    rings = map_positions(convert_rings("rings", dataset.crs, crs), f"named_struct('x', {x}, 'y', {y})")
-    return cut.selectExpr("*", computed_once(_converted=rings)).drop("rings").withColumnRenamed("_converted", "rings")
+    (sides,) = dataset.frame.sparkSession.sql(f"SELECT {box_in_degrees(box, dataset.crs, crs)} FROM VALUES (0)").first()
+    near = _geometries_near(dataset.where(literal(box.xmin <= box.xmax)), Box(*sides))
+    return converted_into(clip_to_box(near, Box(*sides)), box, dataset.crs, crs)

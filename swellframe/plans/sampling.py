@@ -29,6 +29,8 @@ from swellframe.operators.spatial import POINT_TYPES, point_positions, valid_geo
 from swellframe.operators.triangulation import sample_sites
 from swellframe.operators.weights import for_every_target
 
+NEEDS_DEGREES = "The nearest station is only found among longitudes and latitudes"
+
 # Where a point lies in the grid's reference system.
 _POSITION = ("_east", "_north")
 
@@ -204,7 +206,7 @@ def _between_stations(
     if method != "nearest":
         return placed, sample_sites(frame, x, y, placed, _POSITION, stations.variables, across)
     if not stations.crs.is_geographic:
-        raise QueryError("The nearest station is only found among longitudes and latitudes")
+        raise QueryError(NEEDS_DEGREES)
     frame = frame.dropna(subset=[quote(x)]).selectExpr(
         "*", f"struct({quote(x)} AS x, double({quote(y)}) AS y) AS _site"
     )

@@ -173,14 +173,14 @@ class Store:
             return self._cache.fetch(query, lambda: self.evaluate(query, now).frame, cache_timeout, now and to_utc(now))
         return Answer(self.evaluate(query, now).frame, from_cache=False)
 
-    def evaluate(self, query: Query, now: Any = None) -> Dataset:
-        """The result of a query with the meaning of its columns."""
+    def evaluate(self, query: Query, now: Any = None, layer: Dataset | None = None) -> Dataset:
+        """The result of a query with the meaning of its columns. ``layer`` stands in for one that it names."""
         now, timefilter = self._now(now), query.timefilter
         times = tuple(timefilter.resolved(now)) if timefilter and timefilter.type == "range" else (None, None)
         box = needed_box(query, self.get_datasource(query.datasource))
         dataset = self.dataset(query.datasource, query.parameters, times, box)
         axes = self._axes_of(query, dataset.frame) if dataset.container == GRID else None
-        return evaluate(query, dataset, now, self.layer(query.geofilter and query.geofilter.geom), axes)
+        return evaluate(query, dataset, now, layer or self.layer(query.geofilter and query.geofilter.geom), axes)
 
     def layer(self, geom: Any) -> Dataset | None:
         """The features that a geofilter's ``geom`` stands for, if it is a collection or names another datasource."""
@@ -196,9 +196,15 @@ class Store:
         workspace = workspace if isinstance(workspace, Workspace) else Workspace(**workspace)
         return {key: self.query(query) for key, query in workspace.queries.items()}
 
-    def answer_all(self, requests: DataFrame, datasource_ids: Sequence[str]) -> Answers:
+    def answer_all(
+        self,
+        requests: DataFrame,
+        datasource_ids: Sequence[str],
+        filters: DataFrame | None = None,
+        interp: str | None = None,
+    ) -> Answers:
         """The results of a whole table of query documents on these datasources; see `swellframe.plans.batch`."""
-        return answer_all(requests, self, datasource_ids)
+        return answer_all(requests, self, datasource_ids, filters, interp)
 
     def deliver(self, folder: str, query: QueryLike = None, /, **settings: Any) -> Delivery:
         """Write the result of a query into a new folder as Parquet, warning if it is empty or a very large table."""

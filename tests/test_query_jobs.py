@@ -11,6 +11,7 @@ from itertools import product
 import pandas as pd
 import pytest
 
+from swellframe import Geometry
 from swellframe.jobs import queries, write_log
 from swellframe.model.times import EPOCH, QUERY_PERIOD, TIME_TEXT, to_time_or_period
 from tests import brute_force
@@ -99,6 +100,38 @@ def test_submitted_documents_get_the_digests_worked_out_by_hand(spark, tmp_path)
     assert_rows(shown, [(0, "ok", "hs", 2, 1, 5.0), (1, "ok", "hs", 2, 1, 1.5), (2, "refused", None, 0, 0, None)])
 
 
+def two_cells(folder, table: str, geofilters: list[dict], **others: list[dict]) -> str:
+    """Tables with wave heights of 1 at 10 degrees east and 3 at 11, and a document for each geofilter."""
+    cells = product([0.0, 1.0], {10.0: 1.0, 11.0: 3.0}.items())
+    bodies = ({"datasource": "wave_grid", "variables": ["hs"], "geofilter": own} for own in geofilters)
+    tables = {
+        "wave_grid": [dict(time_utc=hours(0), latitude=y, longitude=x, hs=hs) for y, (x, hs) in cells],
+        table: [dict(query_id=n, submitted=hours(0), body=json.dumps(body)) for n, body in enumerate(bodies)],
+    }
+    return write_tables(folder, tables | others)
+
+
+def test_submitted_polygons_get_the_means_worked_out_by_hand(spark, tmp_path):
+    between_nodes = {"type": "Feature", "geometry": Geometry.of_box((10.2, 0.1, 10.6, 0.9)).__geo_interface__}
+    geofilters = [{"type": "feature", "geom": between_nodes}] * 2 + [{"geom": [9, 0, 12, 1]}]
+    series = queries.run_area_queries(spark, two_cells(tmp_path, "query_requests", geofilters))
+    assert_rows(series, [(n, hours(0), None, None, "hs", 1.5) for n in (0, 1)])
+
+
+def test_mixed_requests_filter_by_a_layer_a_footprint_or_a_box(spark, tmp_path):
+    west, east = (json.dumps(Geometry.of_box((x - 0.1, 0, x + 0.1, 1)).__geo_interface__) for x in (10, 11))
+    geofilters = [{"type": "feature", "geom": {"id": key}} for key in ("leases", "survey", "nowhere")]
+    tables = two_cells(
+        tmp_path,
+        "layer_requests",
+        [*geofilters, {"geom": [9, 0, 12, 1], "resolution": 2}],
+        features=[dict(feature_id=1, layer="leases", geom=west)],
+        datasources=[dict(datasource_id="survey", geom=east)],
+    )
+    digests = queries.run_mixed_requests(spark, tables).select("query_id", "status", "n_rows", "value_mean")
+    assert_rows(digests, [(0, "ok", 2, 1.0), (1, "ok", 2, 3.0), (2, "unknown_layer", 0, None), (3, "ok", 1, 2.0)])
+
+
 def test_the_catalog_log_takes_effect_in_order(spark, data_dir, any_limits):
     catalog = {row["datasource_id"]: row for row in table_rows(data_dir, "datasources")}
     for request in brute_force.in_order(table_rows(data_dir, "write_requests")):
