@@ -12,6 +12,7 @@ from swellframe import Datasource, Geometry, Query
 from swellframe.errors import QueryError
 from swellframe.plans.areas import NEEDS_AXES, NEEDS_RESOLUTION
 from swellframe.plans.batch_steps import in_long_form
+from swellframe.plans.evaluate import NEEDS_POINTS
 from swellframe.plans.sampling import NEEDS_DEGREES
 from swellframe.session import side_by_side
 from tests.support import NAN, assert_rows, frame_of, hours, rows_of
@@ -177,3 +178,18 @@ def test_ids_name_further_geometries_and_one_method_overrules_all(spark, service
     assert_rows(answers.results.select("result_id", "row_id", "value"), bay + zones)
     with pytest.raises(QueryError, match="cubic"):
         service.answer_all(requests_of(spark, documents), ["globe"], interp="cubic")
+
+
+def test_members_off_the_globe_and_trajectories_without_points_need_no_plans_of_their_own(service, monkeypatch):
+    def refuse_to_plan(requests, *_):
+        assert requests.isEmpty()
+        return []
+
+    monkeypatch.setattr("swellframe.plans.batch._answer_alone", refuse_to_plan)
+    far_point, far_square = {"type": "Point", "coordinates": [10, 95]}, square(400, 0, 410, 5)
+    places = [collection(far_point, square(-7, 1, 12, 6)), collection(far_square, SITES), collection(SITES, far_point)]
+    times = [None, {"times": ["2024-02-10 05:00:00", None]}, {"type": "series", "times": ["2024-02-10 02:00:00"]}]
+    documents = [{"datasource": "globe", "geofilter": feature(at), "timefilter": own} for at, own in zip(places, times)]
+    track = {"timefilter": {"type": "trajectory", "times": ["-PT20H", "-PT19H"]}}
+    misfits = [documents[1] | track, documents[1] | track | {"geofilter": feature(SITES)}]
+    assert_answered_like_each_alone(service, documents, [(own, NEEDS_POINTS) for own in misfits])
