@@ -1,9 +1,10 @@
 """A stored index that finds catalog entries by substrings of their id, name, description and tags.
 
 A searched word holds no white space, so it occurs in an entry just if it occurs in one of the entry's *terms*, the
-lower-cased pieces between white space. The index therefore has two levels of posting lists: trigrams lead to terms, and
-terms lead to entries. Entries are numbered in the order of their ids and taken 64 to a *block*, so that a posting is a
-bit mask, and one row of an intersection decides 64 entries.
+lower-cased pieces between white space. The index therefore has two levels of posting lists: *grams*, which are runs of
+eight characters, lead to terms, and terms lead to entries. Entries are numbered in the order of their ids and taken 64
+to a *block*, so that a posting is a bit mask. Lists are intersected in *slices* of many blocks, of which only a count
+and the first matches leave the task.
 
 The index is a list of *segments*, folders that never change. A change to the catalog adds a segment that holds the
 changed entries and retires their older versions.
@@ -11,25 +12,34 @@ changed entries and retires their older versions.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import lru_cache, partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from swellframe.catalog.search import SEARCHED_TEXTS
 from swellframe.errors import QueryError
 from swellframe.functions.sql import literal, one_of, quote, quoted
-from swellframe.limits import POSTINGS_PER_SLICE, PUSHED_KEYS
+from swellframe.limits import POSTINGS_PER_SLICE, PUSHED_KEYS, SEARCHES_PER_TASK
 from swellframe.operators.aggregate import grouped
 from swellframe.operators.joins import join_summary, row_bytes, sized, union_all, weighed
-from swellframe.session import checkpointed, measured, side_by_side
+from swellframe.session import checkpointed, measured, ship_with_tasks, side_by_side
+
+ship_with_tasks(__name__)
 
 _BLOCK = 64
+_BLOCK_AND_SLOT = f"_number DIV {_BLOCK} AS block", f"int(_number % {_BLOCK}) AS slot"
+
+# Much shorter runs are too few to tell numbered ids apart: each would lead to a fixed share of all terms.
+_GRAM = 8
 
-# The terms that hold this many of a word's rarest trigrams are compared with the word itself.
-_PROBED_TRIGRAMS = 3
+# A task keeps the masks of this many words unpacked.
+_UNPACKED_WORDS = 4096
 
 _WHITE_SPACE = literal(r"[\p{IsWhite_Space}\x1c-\x1f]+")
 
@@ -37,7 +47,7 @@ _WHITE_SPACE = literal(r"[\p{IsWhite_Space}\x1c-\x1f]+")
 _TABLES = {
     "slots": "datasource_id string, segment int, block bigint, slot int",
     "postings": "term_key bigint, term string, segment int, block bigint, mask bigint",
-    "trigrams": "trigram string, term_key bigint",
+    "grams": "gram string, term_key bigint",
     "retired": "segment int, block bigint, mask bigint",
 }
 _PLACE = ["segment", "block"]
@@ -80,9 +90,11 @@ class TextIndex:
             raise QueryError("The limit of a search cannot be negative")
         asked = searches.selectExpr("*", f"{words_of(quote(text))} AS _words").where("size(_words) > 0")
         asked = checkpointed(asked.selectExpr("*", "unhex(sha2(concat_ws(' ', _words), 224)) AS _search"))
-        distinct = grouped(asked, ["_search", "_words"], {})
-        postings = checkpointed(self._postings_of(distinct.selectExpr("explode(_words) AS word").distinct()))
-        pages = self._first_pages(checkpointed(_intersections(distinct, postings)), limit)
+        distinct, found = measured(grouped(asked, ["_search", "_words"], {}), n_searches="count(1)")
+        n_batches = math.ceil((found["n_searches"] or 1) / SEARCHES_PER_TASK.of(searches))
+        batches = distinct.selectExpr("*", f"pmod(hash(_search), {n_batches}) AS _batch")
+        postings = self._postings_of(distinct.selectExpr("explode(_words) AS word").distinct())
+        pages = self._first_pages(checkpointed(_intersections(batches, postings, limit)), limit)
         own = quoted(name for name in searches.columns if name not in pages.columns)
         return join_summary(asked, pages, ["_search"]).selectExpr(
             *own, "coalesce(n_matches, 0) AS n_matches", "coalesce(first_ids, array()) AS first_ids"
@@ -95,8 +107,7 @@ class TextIndex:
             ordered.selectExpr("*", "monotonically_increasing_id() AS _number").selectExpr(
                 "datasource_id",
                 f"{len(self.segments)} AS segment",
-                f"_number DIV {_BLOCK} AS block",
-                f"int(_number % {_BLOCK}) AS slot",
+                *_BLOCK_AND_SLOT,
                 "texts",
             )
         )
@@ -109,10 +120,10 @@ class TextIndex:
 
         def write_both_levels() -> None:
             write("postings", postings.selectExpr("xxhash64(term) AS term_key", *postings.columns))
-            # The last two are shorter, so that a word of one or two letters is the start of a trigram wherever it is.
-            trigrams = "array_distinct(transform(sequence(1, length(term)), _at -> substr(term, _at, 3)))"
+            # The last ones are shorter, so that a short word is the start of a gram wherever it is.
+            grams = f"array_distinct(transform(sequence(1, length(term)), _at -> substr(term, _at, {_GRAM})))"
             vocabulary = alone._read("postings").select("term_key", "term").distinct()
-            write("trigrams", vocabulary.selectExpr(f"explode({trigrams}) AS trigram", "term_key"))
+            write("grams", vocabulary.selectExpr(f"explode({grams}) AS gram", "term_key"))
 
         more = [] if retired is None else [partial(write, "retired", retired)]
         side_by_side(self.spark, write_both_levels, partial(write, "slots", numbered.drop("texts")), *more)
@@ -132,9 +143,7 @@ class TextIndex:
 
     def _postings_of(self, words: DataFrame) -> DataFrame:
         """Per ``word`` and block in which it occurs, the ``mask`` of the live entries that hold it."""
-        listed = self._looked_up("trigrams", self._probes(words), "trigram")
-        met = grouped(listed, ["word", "term_key", "_n_probes"], {"_met": "bit_count(bit_or(_probe))"})
-        candidates = met.where("_met = _n_probes").select("word", "term_key")
+        candidates = grouped(self._looked_up("grams", self._probes(words), "gram"), ["word", "term_key"], {})
         found = self._looked_up("postings", candidates, "term_key").where("contains(term, word)")
         masks = grouped(found, ["word", *_PLACE], {"mask": "bit_or(mask)"})
         if len(self.segments) == 1:
@@ -144,53 +153,77 @@ class TextIndex:
         return live.where("mask != 0")
 
     def _probes(self, words: DataFrame) -> DataFrame:
-        """The trigrams to look up for each word. A term is a candidate once it has ``_n_probes`` different ``_probe``.
+        """The grams to look up for each word: its rarest one or, for a short word, all that begin with it.
 
-        These are the word's rarest trigrams; for a shorter word, all that begin with it count as one probe.
+        A word with a gram that no term has gets none.
         """
-        lengths = grouped(self._read("trigrams"), ["trigram"], {"_n_terms": "count(1)"})
-        beginnings = "transform(sequence(1, length(trigram)), _n -> left(trigram, _n))"
-        starts = lengths.selectExpr("*", f"explode({beginnings}) AS _piece")
-        pieces = "array_distinct(transform(sequence(1, greatest(length(word) - 2, 1)), _at -> substr(word, _at, 3)))"
-        known = words.selectExpr("word", f"explode({pieces}) AS _piece").join(starts.hint("merge"), "_piece")
-        rank = "IF(length(word) < 3, 1, row_number() OVER (PARTITION BY word ORDER BY _n_terms, trigram))"
-        rarest = known.selectExpr("word", "trigram", f"{rank} AS _rank").where(f"_rank <= {_PROBED_TRIGRAMS}")
-        return rarest.selectExpr(
-            "word", "trigram", "shiftleft(1, _rank) AS _probe", "max(_rank) OVER (PARTITION BY word) AS _n_probes"
-        )
+        lengths = grouped(self._read("grams"), ["gram"], {"_n_terms": "count(1)"})
+        beginnings = f"transform(sequence(1, least(length(gram), {_GRAM - 1})), _n -> left(gram, _n))"
+        starts = lengths.selectExpr("gram", f"explode({beginnings}) AS word")
+        of_short_words = starts.join(weighed(words.where(f"length(word) < {_GRAM}")), "word")
+        pieces = f"transform(sequence(1, length(word) - {_GRAM - 1}), _at -> substr(word, _at, {_GRAM}))"
+        own = words.where(f"length(word) >= {_GRAM}").selectExpr("word", f"explode({pieces}) AS gram")
+        rank = "row_number() OVER (PARTITION BY word ORDER BY _n_terms NULLS FIRST, gram) AS _rank"
+        ranked = join_summary(own, lengths.hint("merge"), ["gram"]).selectExpr("*", rank)
+        return union_all([of_short_words, ranked.where("_rank = 1 AND _n_terms > 0").select("word", "gram")])
 
     def _first_pages(self, matches: DataFrame, limit: int) -> DataFrame:
-        """Per search, the number of entries in its masks and their first ids, which lie in a segment's first blocks."""
-
-        def first(rows: DataFrame, window: str) -> DataFrame:
-            return rows.selectExpr("*", f"row_number() OVER ({window}) AS _n").where(f"_n <= {limit}").drop("_n")
-
-        blocks = first(matches, "PARTITION BY _search, segment ORDER BY block")
-        slots = f"slice(filter(sequence(0, {_BLOCK - 1}), _slot -> getbit(mask, _slot) = 1), 1, {limit})"
-        places = blocks.selectExpr("_search", *_PLACE, f"explode({slots}) AS slot")
+        """Per search, the number of its matches and their first ids, which lie in a segment's first slices."""
+        earlier = "sum(_n_matches) OVER (PARTITION BY _search, segment ORDER BY _first[0]) - _n_matches AS _earlier"
+        slices = matches.selectExpr("*", earlier).where(f"_earlier < {limit}")
+        numbers = slices.selectExpr("_search", "segment", "explode(_first) AS _number")
+        places = numbers.selectExpr("_search", "segment", *_BLOCK_AND_SLOT)
         named = self._looked_up("slots", places, "block", "segment", "slot")
-        pages = first(named, "PARTITION BY _search ORDER BY datasource_id").select("_search", "datasource_id")
-        totals = {"n_matches": "sum(bit_count(mask))", "first_ids": "sort_array(collect_list(datasource_id))"}
-        return grouped(union_all([matches.select("_search", "mask"), pages]), ["_search"], totals)
+        ranked = named.selectExpr("*", "row_number() OVER (PARTITION BY _search ORDER BY datasource_id) AS _n")
+        pages = ranked.where(f"_n <= {limit}").select("_search", "datasource_id")
+        totals = {"n_matches": "sum(_n_matches)", "first_ids": "sort_array(collect_list(datasource_id))"}
+        return grouped(union_all([matches.select("_search", "_n_matches"), pages]), ["_search"], totals)
 
 
-def _intersections(searches: DataFrame, postings: DataFrame) -> DataFrame:
-    """Per search and block, the ``mask`` of the entries that hold all its words.
+def _intersections(searches: DataFrame, postings: DataFrame, limit: int) -> DataFrame:
+    """Per search and slice with entries that hold all its words: how many, and the numbers of the first ``limit``.
 
-    Only the blocks of a search's rarest word are looked at. A long posting list meets its searches in slices.
+    Only the slices of a search's rarest word are looked at. A group is one slice and one ``_batch`` of the searches.
     """
-    lengths = grouped(postings, ["word"], {"_n_blocks": "count(1)"})
-    lengths = lengths.selectExpr("*", f"int(ceil(_n_blocks / {POSTINGS_PER_SLICE.of(postings)})) AS _n_slices")
-    sized_words = searches.selectExpr("*", "explode(_words) AS word").join(lengths, "word", "left")
+    width, group = POSTINGS_PER_SLICE.of(postings), ["segment", "_slice", "_batch"]
+    sliced = postings.selectExpr("*", f"block DIV {width} AS _slice")
+    lists = checkpointed(grouped(sliced, ["word", "segment", "_slice"], {"_list": "collect_list(struct(block, mask))"}))
+    lengths = grouped(lists, ["word"], {"_n_blocks": "sum(size(_list))"})
+    words = searches.selectExpr("*", "explode(_words) AS word")
     rank = "row_number() OVER (PARTITION BY _search ORDER BY _n_blocks NULLS FIRST, word) AS _rank"
-    rarest = sized_words.selectExpr("*", rank).where("_rank = 1").selectExpr(
-        "_search", "_words", "word", "explode(sequence(0, _n_slices - 1)) AS _slice"
-    )
-    sliced = postings.join(lengths, "word").selectExpr(
-        "word", *_PLACE, "pmod(hash(segment, block), _n_slices) AS _slice"
-    )
-    visits = sliced.join(weighed(rarest), ["word", "_slice"]).selectExpr(
-        "_search", *_PLACE, "size(_words) AS _n_words", "explode(_words) AS word"
+    rarest = join_summary(words, lengths, ["word"]).selectExpr("*", rank).where("_rank = 1")
+    visits = rarest.join(lists.drop("_list"), "word").select(*group, "_search", "_words")
+    needed = lists.join(weighed(grouped(words, ["word", "_batch"], {})), "word").selectExpr(
+        *(f"{key} AS {key}_of_list" for key in group), "word", "_list"
     )
-    common = {"mask": "IF(count(mask) = max(_n_words), bit_and(mask), 0)"}
-    return grouped(visits.join(postings, ["word", *_PLACE], "left"), ["_search", *_PLACE], common).where("mask != 0")
+    return visits.groupBy(*group).cogroup(needed.groupBy(*needed.columns[: len(group)])).applyInArrow(
+        lambda some_visits, some_lists: _intersect_slice(some_visits, some_lists, width, limit),
+        "_search binary, segment int, _n_matches bigint, _first array<bigint>",
+    ).where("_n_matches > 0")
+
+
+def _intersect_slice(visits: pa.Table, lists: pa.Table, width: int, limit: int) -> pa.Table:
+    """The rows of `_intersections` for the searches that visit one slice of ``width`` blocks."""
+    row_of = {word: row for row, word in enumerate(lists["word"].to_pylist())}
+
+    @lru_cache(_UNPACKED_WORDS)
+    def masks_of(word: str) -> np.ndarray:
+        unpacked = np.zeros(width, "<i8")
+        if word in row_of:
+            own = lists["_list"][row_of[word]].values
+            unpacked[own.field("block").to_numpy() % width] = own.field("mask").to_numpy()
+        return unpacked
+
+    def bits_of(masks: np.ndarray) -> np.ndarray:
+        return np.unpackbits(masks.view(np.uint8), bitorder="little").view(bool)
+
+    n_matches, first = [], []
+    for words, number in zip(visits["_words"].to_pylist(), visits["_slice"].to_pylist()):
+        common = reduce(np.bitwise_and, map(masks_of, words))
+        (blocks,) = common.nonzero()
+        bits = bits_of(common[blocks])
+        places = bits[: limit * _BLOCK].nonzero()[0][:limit]
+        n_matches.append(np.count_nonzero(bits))
+        first.append((number * width + blocks[places // _BLOCK]) * _BLOCK + places % _BLOCK)
+    found = {"_n_matches": pa.array(n_matches, pa.int64()), "_first": pa.array(first, pa.list_(pa.int64()))}
+    return pa.table({"_search": visits["_search"], "segment": visits["segment"], **found})

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from swellframe import limits
 from swellframe.catalog.registry import Registry
 from swellframe.catalog.text_index import TextIndex
 from swellframe.errors import QueryError
 from swellframe.jobs.tables import NOW, read_table
 from swellframe.sources.files import Files
 from tests.support import assert_rows, frame_of, rows_of
+from tests.workload import workload
 
 ENTRIES = "datasource_id string, name string, description string, tags array<string>"
 SEARCHES = [
@@ -99,3 +102,23 @@ def test_a_stop_leaves_catalog_and_index_as_they_were(spark, registry, awkward_t
         registry.apply_log(read_table(spark, awkward_tables, "write_requests"))
     assert_is_current(registry)
     assert files < set(Path(registry.root, "text_index").rglob("*.parquet"))
+
+
+def test_common_words_do_not_shuffle_a_row_per_search_and_block(spark, tmp_path):
+    words = [f"word{letter}" for letter in "abcdefghi"]
+    entries = [(f"{n:05d}", None, " ".join(words[n % 2 :]), None) for n in range(64 * 200)]
+    searches = [" ".join(some) for size in range(1, 10) for some in combinations(words, size)]
+    index = TextIndex(spark, str(tmp_path)).rebuilt(frame_of(spark, entries, ENTRIES))
+    with workload(spark, {limits.SEARCHES_PER_TASK.setting: 100}) as work:
+        found = rows_of(index.search(table_of(spark, searches), "words", 2))
+    steps = {search: 2 if words[0] in search else 1 for search in searches}
+    assert_rows(found, [(search, len(entries) // step, ["00000", f"{step:05d}"]) for search, step in steps.items()])
+    assert max(work.shuffles) < len(searches) * 200 / 2
+
+
+def test_a_numbered_id_is_not_compared_with_a_share_of_all_ids(spark, tmp_path):
+    ids = [f"run-{n:011b}" for n in range(2048)]
+    index = TextIndex(spark, str(tmp_path)).rebuilt(frame_of(spark, [(key, None, None, None) for key in ids], ENTRIES))
+    with workload(spark) as work:
+        assert_rows(index.search(table_of(spark, ids), "words", 2), [(key, 1, [key]) for key in ids])
+    assert max(work.shuffles) < 40 * len(ids)
