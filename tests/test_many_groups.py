@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import product
 
 from swellframe import limits
+from swellframe.operators.interpolate import At, sample_grid
 from swellframe.operators.weights import weighted_means
 from tests.support import assert_rows, rows_of
 from tests.workload import workload
@@ -27,3 +28,8 @@ def assert_halfway_values_in_small_tasks(spark, compute):
 def test_many_weighted_means_are_dealt_over_many_tasks(spark, any_limits):
     weights = spark.range(100).selectExpr("id AS n", "explode(array(id + 0D, id + 1D)) AS x", "2D AS weight")
     assert_halfway_values_in_small_tasks(spark, lambda: weighted_means(ramp(spark), weights, ["x"], ["t"], ["v"]))
+
+
+def test_many_samples_at_few_points_are_dealt_over_many_tasks(spark):
+    points, at = spark.range(100).toDF("n"), [At("x", "n + 0.5D")]
+    assert_halfway_values_in_small_tasks(spark, lambda: sample_grid(ramp(spark), points, at, ["v"], ["t"]))
